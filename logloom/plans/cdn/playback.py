@@ -80,21 +80,21 @@ def peak_viewers(requests: DataFrame) -> DataFrame:
     return peak_level(changes, ["request_host"], totals=["sessions"]).withColumnRenamed("peak", "peak_viewers")
 
 
-def player_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def player_log(logs: Logs, *columns: str) -> DataFrame:
     """CDN requests with what ``player_requests`` needs, and ``columns``."""
     needed = ("edge_request_id", "cmcd_session_id", "cmcd_object_type", "cmcd_buffer_starvation")
-    return Logs(spark, data_dir).rows(CDN, *needed, *columns)
+    return logs.rows(CDN, *needed, *columns)
 
 
 def cdn_playback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the playback quality of every video session."""
     columns = ("cmcd_content_id", "response_content_bytes", "cmcd_encoded_bitrate")
-    return playback_sessions(player_log(spark, data_dir, *columns))
+    return playback_sessions(player_log(Logs(spark, data_dir), *columns))
 
 
 def cdn_bitrate_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count players' moves between bitrates and the stalls that come with them."""
-    return bitrate_switches(player_log(spark, data_dir, "cmcd_encoded_bitrate"))
+    return bitrate_switches(player_log(Logs(spark, data_dir), "cmcd_encoded_bitrate"))
 
 
 def cdn_peak_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
