@@ -123,6 +123,10 @@ class Feed:
         names = [column.name.lower() for column in self.columns if not isinstance(column, Derived)]
         if len(set(names)) != len(names):
             raise DeclarationError(f"feed {self.name!r} reads two columns of one name")
+        if any(isinstance(column, Derived) and column.name.lower() == primaries[0].lower() for column in self.columns):
+            raise DeclarationError(f"feed {self.name!r} must not replace its primary time once it is checked")
+        if self.delimiter is not None and any(isinstance(column, CatchAll) for column in self.columns):
+            raise DeclarationError(f"feed {self.name!r} has no named members for a catch-all")
         if self.delimiter is not None and (len(self.delimiter) != 1 or not self.width):
             raise DeclarationError(f"feed {self.name!r} needs a one-character delimiter and a width")
         for column in self.fields:

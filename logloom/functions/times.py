@@ -41,9 +41,12 @@ def _cut_to_millis(instant: str) -> str:
 
 def read_datetime(text: str, pattern: str) -> str:
     """The instant written in a Spark datetime ``pattern``; UTC unless the pattern has a zone."""
+    # Spark's parser ignores case, which would let 't' pass for a quoted 'T'.
+    as_written = [f"contains({text}, {literal(quoted[1:-1])})" for quoted in _QUOTED_TEXT.findall(pattern)]
     if not _ZONE_LETTERS.search(_QUOTED_TEXT.sub("", pattern)):
         text, pattern = f"concat({text}, ' Z')", f"{pattern} X"
-    return _cut_to_millis(f"try_to_timestamp({text}, {literal(pattern)})")
+    instant = _cut_to_millis(f"try_to_timestamp({text}, {literal(pattern)})")
+    return f"if({' AND '.join(as_written)}, {instant}, NULL)" if as_written else instant
 
 
 def read_datetime_parts(text: str, regex: str) -> str:

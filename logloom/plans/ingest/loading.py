@@ -43,7 +43,8 @@ def load_records(
     named = ["table_name"] if "table_name" in records.kept else []
     written = write_sorted(table, rows, feed.primary.name, named)
     if tally:
-        _check_complete(written, feed, tally["records"])
+        # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
+        _check_complete(written, feed, tally["records"] or records.frame.count())
     quarantine(warehouse, written.rejected, load.part(feed.name))
     table.publish(written.accepted, load)
     return table

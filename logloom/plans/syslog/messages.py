@@ -56,8 +56,8 @@ def learn_templates(shapes: DataFrame, max_variants: int = 5, min_word_share: fl
 
     A program's shapes of equal length and first word form a family, and one place in a family is a
     slot. A slot that is filled by more than ``max_variants`` different words holds a parameter, such
-    as a user name. Its words become wildcards, except those that have ``min_word_share`` of it. The
-    first word's own slot is shared by all shapes of that length.
+    as a user name. Its words become wildcards, except those that have ``min_word_share`` of it. For
+    the first word's own slot, the second word stands in for it.
     """
     words = shapes.selectExpr("*", "split(shape, ' ') AS words", "md5(concat(program, ' ', shape)) AS shape_id")
     words = words.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
@@ -65,7 +65,7 @@ def learn_templates(shapes: DataFrame, max_variants: int = 5, min_word_share: fl
         "messages",
         "place",
         "word",
-        "struct(program, size(words) AS length, if(place = 0, '', words[0]) AS lead, place) AS slot",
+        "struct(program, size(words) AS length, get(words, int(place = 0)) AS lead, place) AS slot",
     )
     fillers = summarize(words, ["slot", "word"], uses="sum(messages)")
     slots = summarize(fillers, ["slot"], variants="count(*)", slot_uses="sum(uses)")
