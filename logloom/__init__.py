@@ -1,0 +1,21 @@
+"""Turns raw CDN, firewall, video, API and syslog records into typed tables, and reports on them."""
+
+from logloom.feeds.declaration import CatchAll, Derived, Each, Feed, Field
+from logloom.feeds.normalize import normalize
+from logloom.plans.logs import Logs
+from logloom.session import build_session
+from logloom.storage.tables import Load, Table, Warehouse
+
+__all__ = [
+    "CatchAll",
+    "Derived",
+    "Each",
+    "Feed",
+    "Field",
+    "Load",
+    "Logs",
+    "Table",
+    "Warehouse",
+    "build_session",
+    "normalize",
+]

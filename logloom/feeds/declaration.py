@@ -181,7 +181,8 @@ class Feed:
         columns = [column for column in self.columns if column.name in needed]
         if any(isinstance(column, CatchAll) for column in columns):
             return self
-        return replace(self, columns=columns)
+        each = self.each and replace(self.each, fields=[one for one in self.each.fields if one.name in needed])
+        return replace(self, columns=columns, each=each)
 
 
 def _column(declaration: dict[str, Any]) -> Column:

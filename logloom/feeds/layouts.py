@@ -38,7 +38,9 @@ class DelimitedLayout:
         """Add ``DOCUMENT``. Only lines with a quote pay for regular expressions."""
         mark = self.delimiter if self.delimiter.isalnum() else "\\" + self.delimiter
         plain = f"split({TEXT}, {literal(mark)})"
-        frame = evaluate_once(frame, "_fields", f"""if(contains({TEXT}, '"'), {self._unquoted(mark)}, {plain})""")
+        # split() finds a single character many times faster than contains() does.
+        has_quote = f"""size(split({TEXT}, '"', 2)) = 2"""
+        frame = evaluate_once(frame, "_fields", f"if({has_quote}, {self._unquoted(mark)}, {plain})")
         return evaluate_once(frame, DOCUMENT, f"if(size(_fields) = {self.width}, _fields, NULL)")
 
     def _unquoted(self, mark: str) -> str:

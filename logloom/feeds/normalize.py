@@ -17,12 +17,11 @@ from logloom.feeds.types import convert, raw_type
 from logloom.functions import json
 from logloom.functions.sql import identifier, literal, literals
 from logloom.operators.derive import derive
-from logloom.operators.frames import evaluate_once, with_columns
+from logloom.operators.frames import evaluate_once
 from logloom.sources.records import FAULT, RAW, TEXT, Records
 
 REJECT = "_reject"
-
-_TIME = "_time"
+EVENT_TIME = "_time"
 
 Layout = DelimitedLayout | JsonLayout
 
@@ -35,46 +34,38 @@ def normalize(records: Records, feed: Feed, *, keep_rejects: bool = False) -> Da
     """
     layout = _layout(feed)
     carried = records.frame.columns
-    frame = evaluate_once(layout.parse(records.frame), _TIME, _time(feed, layout, carried))
+    frame = evaluate_once(layout.parse(records.frame), EVENT_TIME, _time(feed, layout, carried))
     if keep_rejects:
         entry = quarantine_entry(records, literal(feed.name), _reason(layout))
-        frame = evaluate_once(frame, REJECT, f"if({_TIME} IS NULL, {entry}, NULL)")
+        frame = evaluate_once(frame, REJECT, f"if({EVENT_TIME} IS NULL, {entry}, NULL)")
     else:
-        frame = frame.where(f"{_TIME} IS NOT NULL")
+        frame = frame.where(f"{EVENT_TIME} IS NOT NULL")
 
     frame = derive(frame, _steps(feed, layout, carried), feed.functions)
     position, stored = list(records.position), feed.stored
     if each := feed.each:
-        # A rejected event stays one row, however long its list is.
-        listed = f"if({_TIME} IS NULL, NULL, {identifier(each.column)})"
-        frame = one_row_each(with_columns(frame.drop(TEXT, DOCUMENT), **{each.column: listed}), feed)
+        frame = _one_row_each(frame.drop(TEXT, DOCUMENT), feed)
         position.append(each.position)
         stored = [name for name in stored if name != each.column] + [field.name for field in each.fields]
     names = dict.fromkeys([*position, *records.kept, *stored, *([REJECT] if keep_rejects else [])])
     return frame.selectExpr(*map(identifier, names))
 
 
-def one_row_each(events: DataFrame, feed: Feed) -> DataFrame:
-    """Spread the list that ``feed.each`` names over rows, adding each element's position and fields."""
-    each, layout = feed.each, JsonLayout(feed.each.fields)
-    elements = events.selectExpr(
-        "*", f"posexplode_outer({identifier(each.column)}) AS ({identifier(each.position)}, {TEXT})"
-    )
-    steps = [(field.name, _value(field, layout, feed.null_markers, events.columns)) for field in each.fields]
-    return derive(layout.parse(elements), steps).drop(TEXT, DOCUMENT)
-
-
-def rejects(records: Records, feeds: Sequence[Feed]) -> DataFrame:
-    """The quarantine entries of records that belong to ``feeds``, in one pass that reads only times.
+def with_event_time(records: Records, feeds: Sequence[Feed]) -> DataFrame:
+    """The records with ``EVENT_TIME``, null where their feed rejects them, in one pass that reads only times.
 
     Several feeds must all be JSON, and the records must name theirs in a ``feed`` column.
     """
     carried = records.frame.columns
     layout = _layout(feeds[0].only([])) if len(feeds) == 1 else JsonLayout(feed.primary for feed in feeds)
-    name = "feed" if "feed" in carried else literal(feeds[0].name)
     times = " ".join(f"WHEN {literal(feed.name)} THEN {_time(feed, layout, carried)}" for feed in feeds)
-    rejected = layout.parse(records.frame).where(f"CASE {name} {times} END IS NULL")
-    return rejected.selectExpr(f"inline(array({quarantine_entry(records, name, _reason(layout))}))")
+    return evaluate_once(layout.parse(records.frame), EVENT_TIME, f"CASE {_feed_name(records, feeds)} {times} END")
+
+
+def rejects(records: Records, feeds: Sequence[Feed]) -> DataFrame:
+    """The quarantine entries of the records that ``feeds`` turn down; see ``with_event_time``."""
+    entry = quarantine_entry(records, _feed_name(records, feeds), _reason(_layout(feeds[0])))
+    return with_event_time(records, feeds).where(f"{EVENT_TIME} IS NULL").selectExpr(f"inline(array({entry}))")
 
 
 def quarantine_entry(records: Records, feed: str, reason: str) -> str:
@@ -88,6 +79,10 @@ def quarantine_entry(records: Records, feed: str, reason: str) -> str:
         {reason} AS reason, {RAW} AS raw, string({feed}) AS feed)"""
 
 
+def _feed_name(records: Records, feeds: Sequence[Feed]) -> str:
+    return "feed" if "feed" in records.frame.columns else literal(feeds[0].name)
+
+
 def _layout(feed: Feed) -> Layout:
     return DelimitedLayout(feed.delimiter, feed.width) if feed.delimiter else JsonLayout(feed.fields)
 
@@ -100,14 +95,14 @@ def _steps(feed: Feed, layout: Layout, carried: Sequence[str]) -> Iterator[tuple
     """Every column with its SQL: first those read from the record, then the derived ones."""
     for column in feed.columns:
         if isinstance(column, Field):
-            yield column.name, _TIME if column.primary else _value(column, layout, feed.null_markers, carried)
+            yield column.name, EVENT_TIME if column.primary else _value(column, layout, feed.null_markers, carried)
         elif isinstance(column, CatchAll):
             yield column.name, json.other_members(TEXT, layout.top_level_keys)
     yield from ((column.name, column.sql) for column in feed.columns if isinstance(column, Derived))
 
 
 def _time(feed: Feed, layout: Layout, carried: Sequence[str]) -> str:
-    return _value(feed.primary, layout, feed.null_markers, carried)
+    return f"if({DOCUMENT} IS NULL, NULL, {_value(feed.primary, layout, feed.null_markers, carried)})"
 
 
 def _value(field: Field, layout: Layout, null_markers: Sequence[str], carried: Sequence[str]) -> str:
@@ -137,3 +132,12 @@ def _typed(field: Field, raw: str) -> str:
     if raw_type(field.type) != "string":
         default = f"from_json({default}, '{raw_type(field.type)}')"
     return f"coalesce({value}, {convert(default, field.type, field.format)})"
+
+
+def _one_row_each(events: DataFrame, feed: Feed) -> DataFrame:
+    """Spread the list that ``feed.each`` names over rows. A rejected event stays one row."""
+    each, layout = feed.each, JsonLayout(feed.each.fields)
+    listed = f"if({EVENT_TIME} IS NULL, NULL, {identifier(each.column)})"
+    elements = events.selectExpr("*", f"posexplode_outer({listed}) AS ({identifier(each.position)}, {TEXT})")
+    steps = [(field.name, _value(field, layout, feed.null_markers, events.columns)) for field in each.fields]
+    return derive(layout.parse(elements), steps) if steps else elements

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from logloom.functions.sql import let, literal
 
+ENTRIES = "array<struct<key:string,value:string>>"
+
 # How a free-text message spells a pair with a colon; it is rewritten to key=value.
 COLON_PAIR = r"([A-Za-z]+):\s*(\S+)"
 
@@ -19,9 +21,11 @@ def lookup_entry(entries: str, key: str) -> str:
 
 def first_entries(entries: str) -> str:
     """The first entry of every non-null key, sorted by key."""
-    ordered = f"sort_array(transform({entries}, (e, i) -> struct(e.key AS key, i, e.value AS value)))"
+    numbered = "sort_array(transform(_all, (e, i) -> struct(e.key AS key, i, e.value AS value)))"
     firsts = "filter(_sorted, (e, i) -> e.key IS NOT NULL AND NOT e.key <=> get(_sorted, i - 1).key)"
-    return let("_sorted", ordered, f"transform({firsts}, e -> struct(e.key AS key, e.value AS value))")
+    thinned = let("_sorted", numbered, f"transform({firsts}, e -> struct(e.key AS key, e.value AS value))")
+    all_count = "size(array_except(_all.key, array(NULL))) = size(_all)"
+    return let("_all", entries, f"if({all_count}, sort_array(_all), {thinned})")
 
 
 def entries_by_position(objects: str) -> str:

@@ -21,10 +21,10 @@ _BLANKS = literal(" \t\r\n")
 
 
 def _parse_before_mark(text: str, opening: str, value_type: str, mark: str) -> str:
-    opens = literal(rf"^[ \t\r\n]*\{opening}")
+    opens = f"startswith({text}, '{opening}') OR startswith(trim(LEADING {_BLANKS} FROM {text}), '{opening}')"
     wrapped = f"""concat('{{"items":[', {text}, ',{mark}]}}')"""
     schema = literal(f"items array<{value_type}>, error string")
-    return f"if({text} RLIKE {opens}, from_json({wrapped}, {schema}, {_STRICT}), NULL)"
+    return f"if({opens}, from_json({wrapped}, {schema}, {_STRICT}), NULL)"
 
 
 def parse_object(text: str, fields: Sequence[str] = ()) -> str:

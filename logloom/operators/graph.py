@@ -8,13 +8,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import literal
-from logloom.operators.frames import summarize, union_all
+from logloom.operators.frames import summarize
 from logloom.operators.lookup import lookup
 from logloom.storage.folders import materialize, materialize_counted
 
 # A graph of up to this many links is searched within one task.
 LINKS_PER_TASK = 500_000
 
+_LEVELS_PER_PLAN = 16
+
 
 def components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, each ``node`` that has a neighbour and a ``component`` naming one member.
@@ -84,11 +86,13 @@ def _search_in_tasks(links: DataFrame, root: str) -> DataFrame:
 
 
 def _search_by_level(links: DataFrame, graphs: DataFrame, root: str) -> DataFrame:
-    levels = [graphs.selectExpr("graph", f"{literal(root)} AS node", "0 AS hops")]
+    frontier = known = graphs.selectExpr("graph", f"{literal(root)} AS node", "0 AS hops")
     for hops in count(1):
-        leaving = links.join(levels[-1].selectExpr("graph", "node AS source"), ["graph", "source"])
+        leaving = links.join(frontier.selectExpr("graph", "node AS source"), ["graph", "source"])
         reached = leaving.selectExpr("graph", "target AS node", f"{hops} AS hops").distinct()
-        level, found = materialize_counted(reached.join(union_all(levels), ["graph", "node"], "left_anti"))
+        frontier, found = materialize_counted(reached.join(known, ["graph", "node"], "left_anti"))
         if not found:
-            return union_all(levels)
-        levels.append(level)
+            return known
+        known = known.union(frontier)
+        if hops % _LEVELS_PER_PLAN == 0:
+            known = materialize(known)

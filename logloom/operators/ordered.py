@@ -8,8 +8,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logloom.functions.sql import identifiers
+from logloom.functions.sql import identifier, identifiers
 from logloom.functions.times import MINUTE, time_bucket
 from logloom.operators.frames import summarize, with_columns
 
@@ -64,18 +65,27 @@ def latest_before(events: DataFrame, states: DataFrame, keys: Sequence[str], max
     """An as-of join: add ``latest``, the key's newest state at or before each event, if recent enough.
 
     Both frames have a ``timestamp``, and a key has one state per instant. Null keys match nothing.
-    A state can only matter in its own slice and the next, so it is copied there and the two frames are
-    sorted together within slices; events and states are never paired.
+    Each state is listed under the minutes in which it holds, so events take part only in an equi-join,
+    which Spark can split however many of them share a key and an instant.
     """
-    slice_of = f"unix_seconds({time_bucket('timestamp', max_age_seconds)})"
-    known = states.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).selectExpr(
+    max_age, minute = max_age_seconds * 1_000_000, MINUTE * 1_000_000
+    # A state can only be cut short from its own slice or the next, so each also visits the slice before.
+    visits = states.selectExpr(
         *keys,
-        "timestamp",
-        f"struct({identifiers(name for name in states.columns if name not in keys)}) AS _state",
-        f"explode(array({slice_of}, {slice_of} + {max_age_seconds})) AS _slice",
+        f"struct({identifiers(name for name in states.columns if name not in keys)}) AS latest",
+        "unix_micros(timestamp) AS _since",
+        "explode(array(0, 1)) AS _back",
     )
-    both = with_columns(events, _slice=slice_of).unionByName(known, allowMissingColumns=True)
-    so_far = f"PARTITION BY {identifiers(keys)}, _slice ORDER BY timestamp, _state IS NULL ROWS UNBOUNDED PRECEDING"
-    seen = with_columns(both, latest=f"last(_state, true) OVER ({so_far})").where("_state IS NULL")
-    fresh = f"unix_micros(timestamp) - unix_micros(latest.timestamp) <= {max_age_seconds * 1_000_000}"
-    return with_columns(seen, latest=f"if({fresh}, latest, NULL)").drop("_slice", "_state")
+    successor = f"lead(_since) OVER (PARTITION BY {identifiers(keys)}, _since div {max_age} - _back ORDER BY _since)"
+    holding = with_columns(visits, _until=f"least({successor} - 1, _since + {max_age})").where("_back = 0")
+    listed = holding.selectExpr(
+        *(f"{key} AS _state_{key}" for key in keys),
+        "latest",
+        "_since",
+        "_until",
+        f"explode(sequence(_since div {minute}, _until div {minute})) AS _minute",
+    )
+    now = "unix_micros(timestamp)"
+    same = [*(f"{key} = _state_{key}" for key in keys), f"{now} div {minute} = _minute"]
+    holds = F.expr(" AND ".join([*same, f"{now} >= _since", f"{now} <= _until"]))
+    return events.join(listed, holds, "left").selectExpr(*map(identifier, events.columns), "latest")

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds.ads import AD, AD_BREAKS, per_creative
+from logloom.feeds.ads import AD, per_creative
 from logloom.feeds.declaration import Field
-from logloom.feeds.normalize import one_row_each
 from logloom.functions.times import utc_date
-from logloom.operators.dedupe import first_per_id
 from logloom.operators.frames import summarize, with_columns
 from logloom.plans.logs import Logs
 from logloom.sources.http import POSITION
@@ -16,46 +14,42 @@ from logloom.sources.http import POSITION
 _TRACKED = per_creative(Field("creativeUniqueId"), Field("trackingEvents", "map<string,string>"))
 
 
-def _first_posts(events: DataFrame, *columns: str) -> DataFrame:
-    """Each event once, however often its sender retried."""
-    return first_per_id(events.selectExpr("requestId", *POSITION, *columns), "requestId", POSITION)
+def first_posts(slots: DataFrame) -> DataFrame:
+    """The rows of each event's first post, however often its sender retried, identified by ``event``.
 
+    Spark applies the rank limit in every task before it shuffles, so a flood of retries stays local.
+    """
+    position = ", ".join(POSITION)
+    identified = with_columns(slots, event=f"struct(requestId, if(requestId IS NULL, struct({position}), NULL))")
+    ranked = with_columns(identified, _post=f"rank() OVER (PARTITION BY event ORDER BY {position})")
+    return ranked.where("_post = 1").drop("_post")
 
-def fill_rates(events: DataFrame) -> DataFrame:
+
+def fill_rates(slots: DataFrame) -> DataFrame:
     """Per origin, session type and day: breaks, creatives, and the share of offered time that was filled."""
-    breaks = _first_posts(
-        events,
-        "availId",
-        "originId",
-        "sessionType",
-        f"{utc_date('timestamp')} AS event_date",
-        "if(creatives IS NULL, 0, size(creatives)) AS creatives",
-        "originAvailDuration AS offered",
-        "filledDuration AS filled",
-    )
+    once_per_break = "coalesce(creative_pos, 0) = 0"
+    measured = f"FILTER (WHERE {once_per_break} AND originAvailDuration IS NOT NULL AND filledDuration IS NOT NULL)"
     totals = summarize(
-        breaks.where("availId IS NOT NULL"),
-        ["originId", "sessionType", "event_date"],
-        breaks="count(*)",
-        empty_breaks="count_if(creatives = 0)",
-        creatives="sum(creatives)",
-        offered_seconds="coalesce(sum(if(filled IS NULL, NULL, offered)), 0)",
-        filled_seconds="coalesce(sum(if(offered IS NULL, NULL, filled)), 0)",
+        first_posts(slots).where("availId IS NOT NULL"),
+        ["originId", "sessionType", f"{utc_date('timestamp')} AS event_date"],
+        breaks=f"count_if({once_per_break})",
+        empty_breaks="count_if(creative_pos IS NULL)",
+        creatives="count(creative_pos)",
+        offered_seconds=f"coalesce(sum(originAvailDuration) {measured}, 0)",
+        filled_seconds=f"coalesce(sum(filledDuration) {measured}, 0)",
     )
     return with_columns(totals, fill_rate="try_divide(filled_seconds, offered_seconds)")
 
 
-def creative_frequency(events: DataFrame) -> DataFrame:
+def creative_frequency(slots: DataFrame) -> DataFrame:
     """Per creative: its plays, the sessions it reached, and how often one viewer had to see it."""
-    slots = one_row_each(_first_posts(events, "sessionId", "creatives"), AD)
-    in_break = f"PARTITION BY {', '.join(POSITION)} ORDER BY creative_pos"
-    slots = with_columns(slots, repeated=f"creativeUniqueId = lag(creativeUniqueId) OVER ({in_break})")
+    before = "lag(creativeUniqueId) OVER (PARTITION BY event ORDER BY creative_pos)"
     per_session = summarize(
-        slots.where("creativeUniqueId != ''"),
+        with_columns(first_posts(slots), before=before).where("creativeUniqueId != ''"),
         ["creativeUniqueId", "sessionId"],
         plays="count(*)",
         seconds="sum(coalesce(transcodedAdDuration, 0))",
-        repeats="count_if(repeated)",
+        repeats="count_if(creativeUniqueId = before)",
     )
     return summarize(
         per_session,
@@ -78,15 +72,16 @@ def tracking_beacons(creatives: DataFrame) -> DataFrame:
 
 def ad_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of the offered ad time was filled."""
-    columns = ("requestId", "availId", "originId", "sessionType", "creatives", "originAvailDuration", "filledDuration")
-    return fill_rates(Logs(spark, data_dir).rows(AD_BREAKS, *columns))
+    columns = ("requestId", "availId", "originId", "sessionType", "originAvailDuration", "filledDuration")
+    return fill_rates(Logs(spark, data_dir).rows(AD, *columns))
 
 
 def ad_creative_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each creative's reach and repetition across viewing sessions."""
-    return creative_frequency(Logs(spark, data_dir).rows(AD_BREAKS, "requestId", "sessionId", "creatives"))
+    columns = ("requestId", "sessionId", "creativeUniqueId", "transcodedAdDuration")
+    return creative_frequency(Logs(spark, data_dir).rows(AD, *columns))
 
 
 def ad_tracking_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every tracking address, for checking against the ad servers' own counts."""
-    return tracking_beacons(Logs(spark, data_dir).rows(_TRACKED, "sessionId"))
+    return tracking_beacons(Logs(spark, data_dir).rows(_TRACKED, "sessionId", "creativeUniqueId", "trackingEvents"))

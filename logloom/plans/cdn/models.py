@@ -38,6 +38,9 @@ _SIGNALS = (
     "try_divide(cmcd_encoded_bitrate, cmcd_measured_throughput)",
     f"try_divide({_FETCH_MS}, cmcd_buffer_length)",
 )
+# Signals are cut into logarithmic steps, about 19% apart.
+STEPS_PER_DOUBLING = 4
+_NO_SIGNAL = "-99D"
 
 # A day counts half as much as one this many days later.
 HALF_LIFE_DAYS = 14
@@ -54,19 +57,31 @@ def stall_examples(requests: DataFrame) -> DataFrame:
     steps = video_steps(requests, *PLAYER_STATE).selectExpr(
         "cmcd_session_id", "timestamp AS next_time", "cmcd_buffer_starvation <=> true AS next_stalled", "previous.*"
     )
-    signals = ", ".join(f"coalesce(double({signal}), -1)" for signal in _SIGNALS)
+    steps_of = f"floor(log2({{}} + 0.01) * {STEPS_PER_DOUBLING})"
+    signals = ", ".join(f"coalesce(double({steps_of.format(signal)}), {_NO_SIGNAL})" for signal in _SIGNALS)
     return steps.selectExpr(
         "record_id", "cmcd_session_id", "timestamp", "next_time", "next_stalled", f"array({signals}) AS signals"
     )
 
 
 def train_stall_model(examples: DataFrame) -> RandomForestRegressionModel:
-    """Fit a forest whose leaves hold the share of stalls among their examples."""
+    """Fit a forest whose leaves hold the share of stalls among their examples.
+
+    Examples with equal signals are counted up first, so the log is read once and not once per level.
+    """
+    cells = summarize(examples, ["signals"], label="count_if(next_stalled) / count(*)", examples="count(*)")
     # An even guess for a request without any signal, which also keeps the fit defined on no examples.
-    prior = examples.sparkSession.range(0, 1, 1, 1).selectExpr("0.5D", f"array_repeat(-1D, {len(_SIGNALS)})")
-    training = examples.selectExpr("double(next_stalled) AS label", "signals").union(prior)
-    forest = RandomForestRegressor(numTrees=20, maxDepth=5, minInstancesPerNode=3, featureSubsetStrategy="3", seed=0)
-    return forest.fit(training.withColumn("features", array_to_vector("signals")))
+    prior = examples.sparkSession.sql(f"SELECT array_repeat({_NO_SIGNAL}, {len(_SIGNALS)}), 0.5D, 1L")
+    forest = RandomForestRegressor(
+        weightCol="examples",
+        numTrees=10,
+        maxDepth=4,
+        minWeightFractionPerNode=0.002,
+        featureSubsetStrategy="3",
+        bootstrap=False,
+        seed=0,
+    )
+    return forest.fit(cells.union(prior).withColumn("features", array_to_vector("signals")))
 
 
 def forecast_day(requests: DataFrame, day: date) -> DataFrame:

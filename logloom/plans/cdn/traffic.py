@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds.cdn import CDN
+from logloom.functions.entries import ENTRIES
 from logloom.functions.times import HOUR, MINUTE, time_bucket
 from logloom.operators.frames import summarize, with_columns
 from logloom.operators.ranking import top_per_group
 from logloom.plans.logs import Logs
+from logloom.plans.waf.headers import header_inventory
 
 BYTES = "coalesce(response_content_bytes, 0)"
 HIT = "cache_edge_result_type IN ('Hit', 'RefreshHit')"
@@ -129,3 +131,10 @@ def cdn_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdn_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch how late, and how often twice, CDN records arrive."""
     return ingest_lag(Logs(spark, data_dir).rows(CDN, "edge_request_id", "ingest_latency"))
+
+
+def cdn_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each header reaches the CDN and how varied it is, to choose what a cache key may hold."""
+    requests = Logs(spark, data_dir).rows(CDN, "request_header_names", "request_header_values")
+    pairs = "arrays_zip(request_header_names, request_header_values)"
+    return header_inventory(with_columns(requests, http_headers=f"CAST({pairs} AS {ENTRIES})"))

@@ -12,7 +12,7 @@ from logloom.feeds.declaration import Feed
 from logloom.feeds.gateway import GATEWAY
 from logloom.feeds.media import ENCODER, ENCODER_METRICS, PACKAGER_EGRESS, PACKAGER_INGRESS, PACKAGER_METRICS
 from logloom.feeds.normalize import normalize
-from logloom.feeds.waf import WAF
+from logloom.feeds.waf import WAF, waf_feed
 from logloom.functions.sql import identifiers, literal
 from logloom.operators.frames import union_all
 from logloom.plans.ingest.loading import load_feeds, load_records
@@ -38,6 +38,11 @@ def ingest_waf(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return _ingest(spark, data_dir, output_dir, WAF)
 
 
+def ingest_waf_by_delivery_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like ``ingest_waf``, but timed by the envelope, for firewalls whose own clock cannot be trusted."""
+    return _ingest(spark, data_dir, output_dir, waf_feed("@envelope_timestamp"))
+
+
 def ingest_encoder_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn encoder log deliveries into messages with a level, region, account and channel."""
     return _ingest(spark, data_dir, output_dir, ENCODER)

@@ -68,7 +68,7 @@ def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Lo
 
     def load_feed(feed: Feed) -> None:
         tally = Tally() if check else None
-        load_records(warehouse, logs.records(feed.name, tally), feed, load, tally)
+        load_records(warehouse, logs.records(feed.name, tally, use_idle_cores=True), feed, load, tally)
 
     def set_aside_unrouted(source: str) -> None:
         quarantine(warehouse, logs.unrouted(source), load.part(source))
@@ -78,6 +78,15 @@ def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Lo
     run_together(logs.spark, [*actions, *(partial(set_aside_unrouted, source) for source in routed)])
 
 
+def read_posted_table(warehouse: Warehouse, table_name: str) -> DataFrame:
+    """The table that senders know by this name, with the rows of every transform that writes to it."""
+    tables = {feed.name: warehouse.table(feed.name) for feed in FEEDS_BY_SOURCE["http_batches"]}
+    parts = [table.read().selectExpr(f"{literal(name)} AS feed", "*") for name, table in tables.items() if table.exists()]
+    if not parts:
+        raise FileNotFoundError(f"nothing has been posted to {warehouse.path}")
+    return union_all(parts).where(f"table_name = {literal(table_name)}")
+
+
 def ingest_all_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Sequence[str] = tuple(FEEDS)
 ) -> DataFrame:

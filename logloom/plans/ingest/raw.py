@@ -12,7 +12,7 @@ from logloom.operators.frames import union_all
 from logloom.operators.processing import FAILED, process_records
 from logloom.plans.logs import Logs, has_known_feed
 from logloom.sources import envelopes, http
-from logloom.sources.records import RAW, Records, stream_lines
+from logloom.sources.records import RAW, Records
 from logloom.storage.quarantine import QUARANTINE, quarantine
 from logloom.storage.tables import Load, Warehouse
 
@@ -22,17 +22,13 @@ def unwrap_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.unwrap(Logs(spark, data_dir).table("deliveries"))
 
 
-def _posted(logs: Logs) -> Records:
-    return http.posted_records(logs.table("http_batches"), logs.table("feed_routes"))
-
-
 def route_http_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split posted batches into events and file them by table and transform; quarantine the rest.
 
     The table ``posted_events`` has one folder per destination, and ``rejected`` for all that has none.
     """
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    records, load = _posted(logs), Load(logs.folder)
+    records, load = logs.mixed_records("http_batches"), Load(logs.folder)
     columns = (*http.POSITION, "table_name", "transform_name", "feed", "status", "event")
     events = http.with_status(records).selectExpr(
         *columns,
@@ -49,23 +45,18 @@ def route_http_batches(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def flatten_http_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value of every posted event under a path such as ``a.b[1].c``, ten steps deep."""
-    events = http.with_status(_posted(Logs(spark, data_dir))).where("status = 'ok'")
+    events = http.with_status(Logs(spark, data_dir).mixed_records("http_batches")).where("status = 'ok'")
     return flatten_json(events, "event", keep=http.POSITION)
 
 
 def all_rejects(logs: Logs) -> DataFrame:
     """Quarantine entries for all input of a landing folder that its feed or processor turns down."""
-    records = [
-        stream_lines(logs.table("cdn_records")),
-        envelopes.delivery_records(logs.table("deliveries").where(has_known_feed("deliveries"))),
-        _posted(logs),
-    ]
     failed = process_records(logs.table("syslog_records").selectExpr("*", f"data AS {RAW}"), syslog_rule)
     failed = failed.where(f"result = '{FAILED}'")
     syslog_entry = quarantine_entry(Records(failed, "syslog_records", ("record_id",)), "'syslog'", "result")
     return union_all(
         [
-            *(rejects(part, FEEDS_BY_SOURCE[part.source]) for part in records),
+            *(rejects(logs.mixed_records(source), feeds) for source, feeds in FEEDS_BY_SOURCE.items()),
             logs.unrouted("deliveries"),
             failed.selectExpr(f"inline(array({syslog_entry}))"),
         ]

@@ -1,4 +1,4 @@
--- Typed firewall events from both deliveries and files.
+-- Typed firewall events from both deliveries and files, including those without a valid time.
 WITH contents AS (
     SELECT file_path, [
         part FOR part IN if(json_type(try_cast(content AS JSON)) = 'OBJECT', [content], split(content, E'\n'))
@@ -6,7 +6,7 @@ WITH contents AS (
     ] AS pieces
     FROM waf_files
 ), events AS (
-    SELECT delivery_id, record_pos, piece_pos, envelope_id, event FROM delivered_events WHERE feed = 'waf'
+    SELECT delivery_id, record_pos, piece_pos, envelope_id, envelope_time, event FROM delivered_events WHERE feed = 'waf'
     UNION ALL BY NAME
     SELECT file_path, (place - 1)::INT AS piece_pos, try_cast(piece AS JSON) AS event
     FROM contents, unnest(pieces) WITH ORDINALITY AS listed(piece, place)
@@ -25,7 +25,7 @@ WITH contents AS (
            try(make_timestamptz(regexp_extract(event ->> '$.timestamp', '^-?\d{1,14}$')::BIGINT * 1000)) AS timestamp
     FROM events
 )
-SELECT delivery_id, record_pos, file_path, piece_pos,
+SELECT delivery_id, record_pos, file_path, piece_pos, envelope_time,
        'firehose' AS ingest_source, 'waf' AS ingest_cdn, 'edge' AS ingest_layer, 'waf' AS ingest_transform,
        event ->> '$.formatVersion' AS version,
        timestamp,
@@ -55,4 +55,3 @@ SELECT delivery_id, record_pos, file_path, piece_pos,
        maps['captchaResponse'] AS waf_captcharesponse,
        maps['challengeResponse'] AS waf_challengeresponse
 FROM opened
-WHERE timestamp IS NOT NULL

@@ -11,25 +11,37 @@ from logloom.feeds import FEEDS_BY_SOURCE, SOURCE_OF_FEED
 from logloom.feeds.declaration import Feed
 from logloom.feeds.normalize import normalize, quarantine_entry
 from logloom.functions.sql import literal, literals
-from logloom.operators.frames import Tally
+from logloom.operators.frames import Tally, spread
 from logloom.sources.envelopes import delivery_records
 from logloom.sources.http import posted_records, route
-from logloom.sources.landing import Landing
+from logloom.sources.landing import ROW_IDS, Landing
 from logloom.sources.records import RAW, Records, stream_lines
 
 
 class Logs(Landing):
     """Finds each feed's raw input in the landing tables and reads it."""
 
-    def records(self, feed_name: str, tally: Tally | None = None) -> Records:
-        """The raw records that were sent to one of the built-in feeds."""
+    def records(self, feed_name: str, tally: Tally | None = None, *, use_idle_cores: bool = False) -> Records:
+        """The raw records that were sent to one of the built-in feeds.
+
+        ``use_idle_cores`` spreads a small input over more tasks, which pays if every column is needed.
+        """
         source = SOURCE_OF_FEED[feed_name]
         raw = self.table(source)
         if source == "deliveries":
-            return delivery_records(raw.where(f"feed = {literal(feed_name)}"), tally)
+            raw = raw.where(f"feed = {literal(feed_name)}")
+        if use_idle_cores:
+            raw = spread(raw, ROW_IDS[source])
         if source == "http_batches":
             return posted_records(raw, self.table("feed_routes"), feed_name, tally)
-        return stream_lines(raw, tally)
+        return delivery_records(raw, tally) if source == "deliveries" else stream_lines(raw, tally)
+
+    def mixed_records(self, source: str) -> Records:
+        """The raw records of all feeds in one landing table. Posted batches without a route are among them."""
+        raw = self.table(source)
+        if source == "http_batches":
+            return posted_records(raw, self.table("feed_routes"))
+        return delivery_records(raw.where(has_known_feed(source))) if source == "deliveries" else stream_lines(raw)
 
     def rows(self, feed: Feed, *columns: str, also: Sequence[str] = ()) -> DataFrame:
         """A feed's typed rows: their position and time, and the named columns or else all.
@@ -42,11 +54,10 @@ class Logs(Landing):
     def unrouted(self, source: str) -> DataFrame:
         """Quarantine entries for the ``deliveries`` or ``http_batches`` that belong to no feed."""
         raw = self.table(source)
-        row_id = raw.columns[0]
         if source == "http_batches":
             raw = route(raw, self.table("feed_routes"))
         strays = raw.where(f"NOT {has_known_feed(source)}").withColumnRenamed("body", RAW)
-        entry = quarantine_entry(Records(strays, source, (row_id,)), "feed", "'unrouted'")
+        entry = quarantine_entry(Records(strays, source, (ROW_IDS[source],)), "feed", "'unrouted'")
         return strays.selectExpr(f"inline(array({entry}))")
 
 

@@ -22,12 +22,12 @@ _VALUE_WORD = literal(r"(?<!\S)((?:[A-Za-z_]+=)?+)[^\s0-9]*+[0-9]\S*")
 
 
 def parsed_messages(records: DataFrame) -> DataFrame:
-    """The records that parse, each once. Copies are dropped first, so they are not parsed."""
-    return process_records(records.distinct(), syslog_rule).where(f"result = '{OK}'")
+    """The records that parse, with their fields."""
+    return process_records(records, syslog_rule).where(f"result = '{OK}'")
 
 
 def program_activity(messages: DataFrame) -> DataFrame:
-    """Messages and processes per hour, host and program.
+    """Messages and processes per hour, host and program; a retried record counts once.
 
     Syslog times have no year, so they take that of their arrival, or the one before around New Year. A
     date that does not exist gives a null ``bucket``.
@@ -38,12 +38,8 @@ def program_activity(messages: DataFrame) -> DataFrame:
     year = "year(arrival) - int(month = 12 AND month(arrival) = 1)"
     day = f"try_cast(concat_ws('-', {year}, month, words[1]) AS DATE)"
     bucket = f"timestamp_seconds(unix_date({day}) * {DAY}L + int(substring_index(words[2], ':', 1)) * {HOUR})"
-    return summarize(
-        parts,
-        [f"{bucket} AS bucket", "hostname", "program"],
-        messages="count(*)",
-        processes="count(DISTINCT processid)",
-    )
+    once = parts.selectExpr("record_id", f"{bucket} AS bucket", "hostname", "program", "processid").distinct()
+    return summarize(once, ["bucket", "hostname", "program"], messages="count(*)", processes="count(DISTINCT processid)")
 
 
 def message_shape(message: str) -> str:
@@ -81,10 +77,9 @@ def learn_templates(shapes: DataFrame, max_variants: int = 5, min_word_share: fl
 
 
 def assign_templates(messages: DataFrame, rare_percent: float = 0.5) -> DataFrame:
-    """Each message with its template, that template's number and percentage of all messages, and ``rare``."""
-    shaped = materialize(
-        messages.selectExpr("record_id", "hostname", "program", "message", f"{message_shape('message')} AS shape")
-    )
+    """Each record once, with its template, how many and what percentage of all have that, and ``rare``."""
+    once = messages.selectExpr("record_id", "hostname", "program", "message").distinct()
+    shaped = materialize(with_columns(once, shape=message_shape("message")))
     shapes = materialize(summarize(shaped, ["program", "shape"], messages="count(*)"))
     learned = materialize(learn_templates(shapes))
     usage = with_percent(summarize(learned, ["template"], template_messages="sum(messages)"), "template_messages")

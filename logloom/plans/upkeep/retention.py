@@ -106,7 +106,7 @@ def compact_and_expire_waf_log(
     archive(Logs(spark, data_dir), warehouse, "logs.waf")
     table = warehouse.table("logs.waf")
     before = table.read().selectExpr(EVENT_DATE, "false AS maintained")
-    maintain(table, keep_from)
+    maintain(table, keep_from, drop_repeats=True)
     after = table.read().selectExpr(EVENT_DATE, "true AS maintained")
     days = summarize(
         before.union(after), [EVENT_DATE], rows_before="count_if(NOT maintained)", rows_after="count_if(maintained)"

@@ -63,7 +63,7 @@ def train_block_model(decided: DataFrame) -> LogisticRegressionModel:
     prior = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=FEATURE_SLOTS).transform(blank)
     with cached(examples.union(prior.drop("_tokens"))) as training:
         penalty = PRIOR_STRENGTH / training.count()
-        return LogisticRegression(regParam=penalty, standardization=False, maxIter=60, tol=1e-4).fit(training)
+        return LogisticRegression(regParam=penalty, standardization=False, maxIter=20).fit(training)
 
 
 def score_blocks(log: DataFrame, model: LogisticRegressionModel) -> DataFrame:

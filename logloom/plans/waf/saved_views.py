@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.sql import literal, literals
 from logloom.functions.times import epoch_day, time_bucket, utc_date
-from logloom.operators.frames import summarize, with_columns
+from logloom.operators.frames import evaluate_once, summarize, with_columns
 from logloom.operators.lookup import lookup
 from logloom.operators.ranking import top_per_group
 from logloom.plans.logs import Logs
@@ -49,15 +49,16 @@ def rows_in_range(log: DataFrame, views: DataFrame) -> DataFrame:
         *(f"{_active_values(name)} AS _chosen_{name}" for name in SELECTIONS),
         f"explode(transform({days}, day -> pmod(day, {_CYCLE_DAYS}))) AS _day",
     )
-    rows = with_columns(
-        _within_any_view(log, views),
-        _day=f"pmod({epoch_day('timestamp')}, {_CYCLE_DAYS})",
-        host=SELECTIONS["host"],
-    )
+    # Headers are looked up once per row here, and not once per row and view in the join.
+    tested = ", ".join(f"{value} AS {name}" for name, value in SELECTIONS.items())
+    rows = evaluate_once(_within_any_view(log, views), "_tested", f"struct({tested})")
+    rows = with_columns(rows, _day=f"pmod({epoch_day('timestamp')}, {_CYCLE_DAYS})")
     paired = lookup(rows, listed, ["_day"], "inner", "timestamp >= range_start AND timestamp <= range_end")
-    passes = (f"(_chosen_{name} IS NULL OR array_contains(_chosen_{name}, {value}))" for name, value in SELECTIONS.items())
+    passes = " AND ".join(
+        f"(_chosen_{name} IS NULL OR array_contains(_chosen_{name}, _tested.{name}))" for name in SELECTIONS
+    )
     return paired.selectExpr(
-        "view_id", "interval_seconds", *log.columns, "host", f"coalesce({' AND '.join(passes)}, false) AS selected"
+        "view_id", "interval_seconds", *log.columns, "_tested.host", f"coalesce({passes}, false) AS selected"
     )
 
 

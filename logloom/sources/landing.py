@@ -7,10 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.functions.entries import ENTRIES
 from logloom.session import REPEATED_JSON_KEYS
 
-_ENTRIES = "array<struct<key:string,value:string>>"
-
 SCHEMAS = {
     "cdn_records": "record_id bigint, distribution_id string, arrived_at timestamp, line string",
     "deliveries": "delivery_id bigint, feed string, received_at timestamp, body string",
@@ -28,7 +27,7 @@ SCHEMAS = {
         waf_rulegrouplist array<string>, waf_requestid string, waf_terminatingruleid string,
         waf_terminatingrulematchdetails array<string>, waf_excludedrules array<string>,
         waf_requestheadersinserted array<string>, waf_terminatingruletype string, waf_webaclid string,
-        http_headers {_ENTRIES}, waf_captcharesponse {_ENTRIES}, waf_challengeresponse {_ENTRIES}""",
+        http_headers {ENTRIES}, waf_captcharesponse {ENTRIES}, waf_challengeresponse {ENTRIES}""",
     "feed_routes": """
         route_id bigint, table_name string, transform_name string, feed string, is_default boolean""",
     "locations": """
@@ -46,6 +45,9 @@ SCHEMAS = {
         waf_requestid array<string>, x_amz_cf_id array<string>, user_agent array<string>""",
 }
 
+# The unique ids of the raw tables that feeds read. They grow with the time of arrival.
+ROW_IDS = {"cdn_records": "record_id", "deliveries": "delivery_id", "http_batches": "batch_id"}
+
 
 class Landing:
     """Reads ``<folder>/<table>.parquet`` with the declared schema; nothing is inferred."""

@@ -9,17 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.session import run_together
-from logloom.sources.landing import Landing
+from logloom.sources.landing import ROW_IDS, Landing
 from logloom.storage.folders import scratch_folder
 
 # For each table that arrives as a stream, a number that is never null and grows with the arrival time.
-ARRIVAL_ORDER = {
-    "cdn_records": "record_id",
-    "deliveries": "delivery_id",
-    "http_batches": "batch_id",
-    "syslog_records": "unix_micros(arrived_at)",
-    "waf_log": "unix_micros(timestamp)",
-}
+ARRIVAL_ORDER = {**ROW_IDS, "syslog_records": "unix_micros(arrived_at)", "waf_log": "unix_micros(timestamp)"}
 
 
 def portions(rows: DataFrame, order: str, count: int) -> list[DataFrame]:

@@ -52,7 +52,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._fs.rename(draft, self._child(name))
+        if not self.has(name) and self._fs.rename(draft, self._child(name)):
+            return True
+        if not self.has(name):
+            raise OSError(f"cannot create {self.path}/{name}")
+        return False
 
     def create_temporary(self) -> None:
         """Make this new folder, and have it removed when the application ends."""

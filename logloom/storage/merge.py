@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from logloom.functions.sql import identifier, identifiers
 from logloom.functions.times import utc_date
 from logloom.operators.frames import cached, with_columns
-from logloom.storage.tables import EVENT_DATE, Load, Partitions, Table, Version, partition_date
+from logloom.storage.tables import EVENT_DATE, Draft, Load, Partitions, Table, Version
 
 KEY_BUCKET = "key_bucket"
 
@@ -32,27 +32,31 @@ def merge_by_date(
     time_column: str,
     combine: Combine,
     load: Load | None = None,
+    reach_back_to: str | None = None,
 ) -> None:
     """Merge changes into a table divided by date, rewriting only the dates that they touch.
 
-    If the time is not part of the key, a key's earlier rows may lie on any date. They are then found
-    from the table's key columns alone, which must not be null.
+    If the time is not part of the key, a key's stored rows are found from the table's key columns,
+    which must not be null. ``reach_back_to``, an expression over a change, limits that search to rows
+    from that time on.
     """
     version = table.version()
     if version.has(load):
         return
-    if not version.partitions:
-        table.append(combine(changes), load, time_column=time_column)
-        return
-    with cached(changes):
+
+    def touched() -> Partitions:
         dates = changes.selectExpr(f"{utc_date(identifier(time_column))} AS {EVENT_DATE}")
         if time_column not in keys:
-            changed_keys = changes.selectExpr(*map(identifier, keys)).distinct()
-            known = table.read(version.partitions).join(changed_keys, list(keys), "left_semi")
+            first = reach_back_to and changes.selectExpr(f"min({utc_date(reach_back_to)})").collect()[0][0]
+            stored = table.read(version.between(first or date.min, date.max))
+            known = stored.join(changes.selectExpr(*map(identifier, keys)).distinct(), list(keys), "left_semi")
             dates = dates.union(known.selectExpr(EVENT_DATE))
-        touched = partitions_of(version, dates)
-        rows = combine(table.read(touched).drop(EVENT_DATE).unionByName(changes))
-        table.publish(table.draft(rows, time_column=time_column), load, replacing=touched)
+        return partitions_of(version, dates)
+
+    def write(rows: DataFrame) -> Draft:
+        return table.draft(combine(rows), time_column=time_column)
+
+    _rewrite(table, version, changes, touched, write, load)
 
 
 def merge_by_key(table: Table, changes: DataFrame, keys: Sequence[str], combine: Combine, buckets: int) -> None:
@@ -60,40 +64,55 @@ def merge_by_key(table: Table, changes: DataFrame, keys: Sequence[str], combine:
 
     A table's number of buckets must never change.
     """
+    version = table.version()
     bucket = f"int(pmod(xxhash64({identifiers(keys)}), {buckets}))"
 
-    def write(rows: DataFrame, replacing: Partitions) -> None:
-        bucketed = with_columns(combine(rows), **{KEY_BUCKET: bucket}).hint("rebalance", KEY_BUCKET)
-        table.publish(table.draft(bucketed, partition_by=[KEY_BUCKET]), replacing=replacing)
+    def touched() -> Partitions:
+        return partitions_of(version, changes.selectExpr(f"{bucket} AS {KEY_BUCKET}"))
 
-    version = table.version()
+    def write(rows: DataFrame) -> Draft:
+        bucketed = with_columns(combine(rows), **{KEY_BUCKET: bucket})
+        return table.draft(bucketed.hint("rebalance", KEY_BUCKET), partition_by=[KEY_BUCKET])
+
+    _rewrite(table, version, changes, touched, write)
+
+
+def _rewrite(
+    table: Table,
+    version: Version,
+    changes: DataFrame,
+    touched: Callable[[], Partitions],
+    write: Callable[[DataFrame], Draft],
+    load: Load | None = None,
+) -> None:
+    """Replace the touched partitions by what ``write`` makes of their rows and the changes."""
     if not version.partitions:
-        write(changes, {})
+        table.publish(write(changes), load, based_on=version)
         return
     with cached(changes):
-        touched = partitions_of(version, changes.selectExpr(f"{bucket} AS {KEY_BUCKET}"))
-        write(table.read(touched).drop(KEY_BUCKET).unionByName(changes), touched)
+        partitions = touched()
+        rows = table.read(partitions).drop(*version.partition_by).unionByName(changes)
+        table.publish(write(rows), load, replacing=partitions, based_on=version)
 
 
-def maintain(table: Table, keep_from: date = date.min) -> None:
-    """Drop the dates before ``keep_from``, and rewrite the others in few files without repeated rows.
+def maintain(table: Table, keep_from: date = date.min, *, drop_repeats: bool = False) -> None:
+    """Drop the dates before ``keep_from`` and rewrite the others in few files.
 
-    Dates that took no load since they were last rewritten are left alone. Old and new rows swap in
-    one step at the very end, so a stop midway changes nothing.
+    With ``drop_repeats``, rows equal in every column become one. Dates that took no load since they
+    were last rewritten that way are left alone. Old and new rows swap in one step at the very end, so
+    a stop midway changes nothing, and a stream may go on appending meanwhile.
     """
     version = table.version()
     if version.time_column is None:
         raise ValueError(f"there is no table with a primary time at {table.folder.path}")
-    expired = version.select(name for name in version.partitions if partition_date(name) < keep_from)
-    untidy = version.select(
-        name
-        for name, writes in version.partitions.items()
-        if name not in expired and not all(write.startswith(_COMPACTED) for write in writes)
-    )
+    label = f"{_COMPACTED}-distinct" if drop_repeats else _COMPACTED
+    kept = version.between(keep_from, date.max)
+    expired = version.select(name for name in version.partitions if name not in kept)
+    untidy = version.select(name for name, writes in kept.items() if len(writes) > 1 or not writes[0].startswith(label))
     if not expired and not untidy:
         return
-    columns = [part.partition("=")[0] for part in next(iter(version.partitions)).split("/")]
+    rows = table.read(untidy).distinct() if drop_repeats else table.read(untidy)
     # Rebalancing joins small dates and splits large ones into tasks of the advisory size.
-    rows = table.read(untidy).distinct().hint("rebalance", *columns)
-    draft = table.draft(rows, time_column=version.time_column, partition_by=columns[:-1], label=_COMPACTED)
+    rows = rows.hint("rebalance", *version.partition_by)
+    draft = table.draft(rows, time_column=version.time_column, partition_by=version.partition_by[:-1], label=label)
     table.publish(draft, replacing={**expired, **untidy})

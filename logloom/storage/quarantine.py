@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -47,4 +47,4 @@ def write_sorted(
     accepted = {name: writes for name, writes in draft.partitions.items() if name not in rejected}
     schema = StructType([column for column in draft.schema if column.name != REJECT])
     entries = table.read(rejected, StructType([draft.schema[REJECT]])).selectExpr(f"{REJECT}.*")
-    return Sorted(table, Draft(schema, time_column, accepted), entries)
+    return Sorted(table, replace(draft, schema=schema, partitions=accepted), entries)

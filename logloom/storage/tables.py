@@ -53,6 +53,7 @@ class Version:
     number: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     time_column: str | None = None
+    partition_by: Sequence[str] = ()
     partitions: Partitions = field(default_factory=dict)
     loads: Mapping[str, int] = field(default_factory=dict)
 
@@ -64,6 +65,11 @@ class Version:
         """Those of the named partitions that exist."""
         return {name: self.partitions[name] for name in names if name in self.partitions}
 
+    def between(self, first: date, last: date) -> Partitions:
+        """The partitions of the event dates from ``first`` to ``last``."""
+        dates = {name: date.fromisoformat(name.rpartition("=")[2]) for name in self.partitions}
+        return self.select(name for name, day in dates.items() if first <= day <= last)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -71,6 +77,7 @@ class Draft:
 
     schema: StructType
     time_column: str | None
+    partition_by: Sequence[str]
     partitions: Partitions
 
 
@@ -78,11 +85,6 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the partitions that this one was rewriting; run it again."""
 
 
-def partition_date(partition: str) -> date:
-    """The event date of a partition."""
-    return date.fromisoformat(partition.rpartition("=")[2])
-
-
 class Table:
     """One table. A table with a time column is divided by that column's UTC date, ``event_date``."""
 
@@ -113,7 +115,8 @@ class Table:
         if schema is None and not version.number:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         schema = schema or StructType.fromJson(version.schema)
-        paths = self._paths(version.partitions if partitions is None else partitions)
+        partitions = version.partitions if partitions is None else partitions
+        paths = [self._path(write, name) for name, writes in partitions.items() for write in writes]
         reader = self.spark.read.schema(schema)
         rows = (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
         return rows.selectExpr(*map(identifier, schema.names))
@@ -123,11 +126,8 @@ class Table:
         version = self.version()
         if version.number and version.time_column is None:
             raise ValueError(f"the table at {self.folder.path} has no primary time")
-        first, last = as_utc(start).date(), as_utc(end).date()
-        days = version.select(name for name in version.partitions if first <= partition_date(name) <= last)
-        return self.read(days).where(
-            f"{identifier(version.time_column)} BETWEEN {literal(start)} AND {literal(end)}"
-        )
+        days = self.read(version.between(as_utc(start).date(), as_utc(end).date()))
+        return days.where(f"{identifier(version.time_column)} BETWEEN {literal(start)} AND {literal(end)}")
 
     def append(
         self,
@@ -162,57 +162,79 @@ class Table:
         merge_schemas([StructType.fromJson(self.version().schema), rows.schema])
         write = f"{label}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{_WRITE}={write}")
-        partitions = [""]
-        for column in partition_by:
-            partitions = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in partitions
-                for name in self.folder.names(f"{_WRITE}={write}/{parent}")
-                if name.startswith(f"{column}=")
-            ]
-        return Draft(rows.schema, time_column, {partition: [write] for partition in partitions})
+        partitions = self._partitions_in(write, len(partition_by))
+        return Draft(rows.schema, time_column, partition_by, {partition: [write] for partition in partitions})
 
-    def publish(self, draft: Draft, load: Load | None = None, replacing: Partitions | None = None) -> None:
-        """Add a draft to the table, and in the same step take out the partitions it is ``replacing``."""
+    def publish(
+        self,
+        draft: Draft,
+        load: Load | None = None,
+        replacing: Partitions | None = None,
+        based_on: Version | None = None,
+    ) -> None:
+        """Add a draft to the table, and in the same step take out the folders it is ``replacing``.
+
+        Rows that others appended meanwhile stay. If the draft is only right for the version it is
+        ``based_on``, any change since raises ``ConcurrentChange``.
+        """
         with _PUBLISHING:
             while not (current := self.version()).has(load):
+                if based_on and based_on.number != current.number:
+                    raise ConcurrentChange(f"{self.folder.path} changed during a merge")
                 following = _apply(current, draft, load, replacing or {})
                 if self.folder.publish_text(_version_file(following.number), json.dumps(asdict(following))):
                     self._seen = following
                     return
 
     def unused_folders(self) -> list[str]:
-        """Write folders that the table does not use. They can be removed while no job is running."""
-        used = {f"{_WRITE}={write}" for writes in self.version().partitions.values() for write in writes}
-        written = [name for name in self.folder.names("") if name.startswith(f"{_WRITE}=")]
-        return [f"{self.folder.path}/{name}" for name in written if name not in used]
-
-    def _paths(self, partitions: Partitions) -> list[str]:
+        """Folders of expired, rewritten and unpublished rows. They can go while no job is running."""
+        version = self.version()
+        writes = [name.partition("=")[2] for name in self.folder.names("") if name.startswith(f"{_WRITE}=")]
         return [
-            f"{self.folder.path}/{_WRITE}={write}/{partition}"
-            for partition, writes in partitions.items()
+            self._path(write, partition)
             for write in writes
+            for partition in self._partitions_in(write, len(version.partition_by))
+            if write not in version.partitions.get(partition, [])
         ]
 
+    def _partitions_in(self, write: str, depth: int) -> list[str]:
+        partitions = [""]
+        for _ in range(depth):
+            partitions = [
+                f"{parent}/{name}".lstrip("/")
+                for parent in partitions
+                for name in self.folder.names(f"{_WRITE}={write}/{parent}")
+                if "=" in name
+            ]
+        return partitions
+
+    def _path(self, write: str, partition: str) -> str:
+        return f"{self.folder.path}/{_WRITE}={write}/{partition}"
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
 def _apply(current: Version, draft: Draft, load: Load | None, replacing: Partitions) -> Version:
-    if any(list(current.partitions.get(name, [])) != list(writes) for name, writes in replacing.items()):
-        raise ConcurrentChange(f"partitions changed while they were rewritten: {sorted(replacing)}")
-    if current.number and current.time_column != draft.time_column:
-        raise ValueError(f"the table's primary time is {current.time_column!r}, not {draft.time_column!r}")
-    partitions = {name: writes for name, writes in current.partitions.items() if name not in replacing}
-    for name, writes in draft.partitions.items():
-        partitions[name] = [*partitions.get(name, []), *writes]
+    if any(not set(writes) <= set(current.partitions.get(name, [])) for name, writes in replacing.items()):
+        raise ConcurrentChange(f"another job rewrote some of {sorted(replacing)}")
+    layouts = [(part.time_column, list(part.partition_by)) for part in (current, draft)]
+    if current.number and layouts[0] != layouts[1]:
+        raise ValueError(f"the table's primary time and partition columns are {layouts[0]}, not {layouts[1]}")
+    partitions = {}
+    for name in {**current.partitions, **draft.partitions}:
+        replaced = set(replacing.get(name, []))
+        kept = [write for write in current.partitions.get(name, []) if write not in replaced]
+        if writes := [*kept, *draft.partitions.get(name, [])]:
+            partitions[name] = writes
     return Version(
-        current.number + 1,
-        merge_schemas([StructType.fromJson(current.schema), draft.schema]).jsonValue(),
-        draft.time_column,
-        partitions,
-        {**current.loads, load.name: load.number} if load else current.loads,
+        number=current.number + 1,
+        schema=merge_schemas([StructType.fromJson(current.schema), draft.schema]).jsonValue(),
+        time_column=draft.time_column,
+        partition_by=list(draft.partition_by),
+        partitions=partitions,
+        loads={**current.loads, load.name: load.number} if load else current.loads,
     )
 
 

@@ -118,18 +118,27 @@ def stream_ingest_cdn(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.table(CDN.name).read().drop(EVENT_DATE)
 
 
-def stream_route_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fan a stream of mixed deliveries out to six tables, and report what became of each feed's records."""
-    warehouse, feeds = Warehouse(spark, output_dir), FEEDS_BY_SOURCE["deliveries"]
-    _replay_feeds(Logs(spark, data_dir), warehouse, feeds)
+def _fan_out(logs: Logs, warehouse: Warehouse, source: str) -> DataFrame:
+    """Stream a landing table into all its feeds, then count each feed's stored and quarantined rows."""
+    feeds = FEEDS_BY_SOURCE[source]
+    _replay_feeds(logs, warehouse, feeds)
     stored = [
-        warehouse.table(feed.name).read().selectExpr(f"{literal(feed.name)} AS feed", "'stored' AS outcome", "timestamp")
+        warehouse.table(feed.name).read().selectExpr(f"{literal(feed.name)} AS feed", "'stored' AS reason", "timestamp")
         for feed in feeds
     ]
-    rejected = warehouse.table(QUARANTINE).read().where("source = 'deliveries'").selectExpr("feed", "reason AS outcome")
-    return summarize(
-        union_all([*stored, rejected]), ["feed", "outcome"], row_count="count(*)", last_time="max(timestamp)"
-    )
+    rejected = warehouse.table(QUARANTINE).read().where(f"source = {literal(source)}").selectExpr("feed", "reason")
+    outcomes = union_all([*stored, rejected])
+    return summarize(outcomes, ["feed", "reason AS outcome"], row_count="count(*)", last_time="max(timestamp)")
+
+
+def stream_route_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fan a stream of mixed deliveries out to six tables, and report what became of each feed's records."""
+    return _fan_out(Logs(spark, data_dir), Warehouse(spark, output_dir), "deliveries")
+
+
+def stream_route_http_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Route a stream of posted batches to the gateway and ad tables, and report what became of them."""
+    return _fan_out(Logs(spark, data_dir), Warehouse(spark, output_dir), "http_batches")
 
 
 def stream_process_syslog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -90,7 +90,9 @@ def start_viewing_spells(
 
     def handle(batch: DataFrame, load: Load) -> None:
         pieces = spans(batch, session, gap_seconds, **measures).drop("slice")
-        merge_by_date(warehouse.table(SPELLS_TABLE), pieces, session, "started_at", join_up, load)
+        # Spells are filed by their end, so those that ended long before the batch are never read.
+        reach = f"timestamp_seconds(unix_seconds(started_at) - {gap_seconds})"
+        merge_by_date(warehouse.table(SPELLS_TABLE), pieces, session, "ended_at", join_up, load, reach)
 
     return for_each_load(requests.where(IN_SESSION), warehouse, SPELLS_TABLE, handle, interval)
 

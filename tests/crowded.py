@@ -51,6 +51,7 @@ class Crowd(Random):
             response_time_to_first_byte=self.one("1.001", "-", "-0.5", f"{self.uniform(0, 9):.4f}", "5000000"),
             response_time_to_last_byte=self.one("0.25", "-", "7"),
             origin_first_byte_latency=self.one("0.1", "-"),
+            request_headers_string="".join(self.some("host:a%0A", "host:b%0A", "Host:a%20b%0A", ":path:/%0A", "cut")),
             pop=self.hot("X", "Y", "-"),
             cache_edge_result_type=self.one("Hit", "RefreshHit", "hit", "Miss", "-"),
             cmcd_session_id=self.hot("s%201", "s 1", "s2", "s3", "s4", "s5", "-"),

@@ -1,0 +1,22 @@
+"""Every job runs on a landing folder without rows, and returns none."""
+
+from __future__ import annotations
+
+import pytest
+
+from logloom.jobs import all_jobs
+from tests.builders import write_landing
+from tests.together import started
+
+JOBS = all_jobs()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    folder = write_landing(tmp_path_factory.mktemp("empty"), {})
+    yield from started(request, lambda name: JOBS[name](spark, folder).collect())
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_rows_in_no_rows_out(outcomes, name):
+    assert outcomes[name,].result() == []

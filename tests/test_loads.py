@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.feeds.gateway import GATEWAY
 from logloom.plans.ingest import loading
-from logloom.plans.ingest.loading import LostRecords, ingest_all_feeds
+from logloom.plans.ingest.loading import LostRecords, ingest_all_feeds, read_posted_table
 from logloom.plans.ingest.raw import quarantine_rejects
 from logloom.plans.syslog.processor import FAILED_TABLE, PROCESSED_TABLE, Counts, replay_failed, store_processed
 from logloom.plans.upkeep.retention import backfill, backfill_waf_from_files
@@ -55,6 +55,14 @@ def test_an_ingest_that_drops_records_publishes_nothing(spark, landing, warehous
     assert not warehouse.table("cdn").exists()
 
 
+def test_a_posted_table_holds_the_rows_of_all_its_transforms(spark, landing, warehouse):
+    request, spot = {"timestamp": iso(0), "routePath": "/v1"}, {"eventTimestamp": iso(0), "originId": "o"}
+    batches = [batch(1, request), batch(2, spot, transform="spots"), batch(3, spot, table="ads")]
+    ingest_all_feeds(spark, landing(http_batches=batches, feed_routes=ROUTES).folder, warehouse.path, ["gateway", "ad"])
+    rows = read_posted_table(warehouse, "api").select("feed", "routePath", "originId")
+    assert sorted(rows.collect()) == [("ad", None, "o"), ("gateway", "/v1", None)]
+
+
 def test_the_quarantine_is_divided_by_source_and_reason(spark, landing, warehouse):
     logs = landing(cdn_records=cdn_records(None), syslog_records=syslog_records("?"), http_batches=[batch(1)])
     quarantine_rejects(spark, logs.folder, warehouse.path)

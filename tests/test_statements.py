@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from logloom.jobs import all_jobs
@@ -11,27 +9,24 @@ from logloom.statements import statement, statement_names
 from tests.builders import write_landing
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.crowded import crowded_tables
+from tests.together import started
 
 JOBS = {name: job for name, job in all_jobs().items() if name in statement_names()}
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample, tmp_path_factory):
-    """Starts all selected comparisons, four at a time; small jobs leave most cores idle."""
     folders = {"sample": sample, "crowded": write_landing(tmp_path_factory.mktemp("crowded"), crowded_tables())}
 
     def both_results(name: str, logs: str):
         return rows_of(JOBS[name](spark, folders[logs])), run_sql(folders[logs], statement(name))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["logs"]): pool.submit(both_results, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from started(request, both_results)
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("logs", ["sample", "crowded"])
 def test_job_matches_its_statement(outcomes, name, logs):
-    actual, expected = outcomes[name, logs].result()
+    actual, expected = outcomes[logs, name].result()
     assert expected
     assert_same_rows(actual, expected)

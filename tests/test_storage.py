@@ -84,12 +84,15 @@ def test_a_merge_rewrites_only_the_dates_it_touches(events, warehouse):
 def test_a_rewrite_does_not_swallow_a_load_that_came_meanwhile(events, warehouse):
     table = warehouse.table("t")
     table.append(events(("a", 0)), time_column="t")
-    read = table.version().partitions
-    rewritten = table.draft(table.read(read), time_column="t")
+    read = table.version()
+    rewritten = table.draft(table.read(), time_column="t")
     table.append(events(("b", 0)), time_column="t")
     with pytest.raises(ConcurrentChange):
-        table.publish(rewritten, replacing=read)
-    assert table.read().count() == 2
+        table.publish(rewritten, replacing=read.partitions, based_on=read)
+    table.publish(rewritten, replacing=read.partitions)
+    with pytest.raises(ConcurrentChange):
+        table.publish(rewritten, replacing=read.partitions)
+    assert sorted(row.key for row in table.read().collect()) == ["a", "b"]
 
 
 def test_maintenance(events, warehouse):
@@ -98,14 +101,17 @@ def test_maintenance(events, warehouse):
         table.append(events(("old", -DAY), ("a", 0), ("a", 1), (None, 0)), time_column="t")
     written = files_in(warehouse.path)
     with stop_before_publishing("t"), pytest.raises(Stop):
-        maintain(table, date(2024, 3, 2))
+        maintain(table, date(2024, 3, 2), drop_repeats=True)
     assert table.read().count() == 8
 
-    maintain(table, date(2024, 3, 2))
+    maintain(table)
+    assert (table.read().count(), len(table.read().inputFiles())) == (8, 2)
+    maintain(table, date(2024, 3, 2), drop_repeats=True)
     assert (table.read().count(), len(table.read().inputFiles())) == (3, 1)
-    assert written <= files_in(warehouse.path)
+    unused = {file for folder in table.unused_folders() for file in files_in(folder)}
+    assert written <= unused and len(files_in(warehouse.path) - unused) == 1
     version = table.version()
-    maintain(table, date(2024, 3, 2))
+    maintain(table, date(2024, 3, 2), drop_repeats=True)
     assert table.version() == version
     maintain(table, date(2024, 3, 3))
     assert table.read().count() == 0
