@@ -8,7 +8,7 @@ from logloom.feeds.declaration import Each, Feed, Field
 from logloom.feeds.media import ISO_TIME_UTC
 
 # One row per event, with its creatives still as a list of JSON texts.
-AD_BREAKS = Feed(
+_BREAKS = Feed(
     "ad",
     (
         Field("timestamp", "datetime", "/eventTimestamp", ISO_TIME_UTC, primary=True),
@@ -36,7 +36,7 @@ AD_BREAKS = Feed(
 
 def per_creative(*fields: Field) -> Feed:
     """The ad feed with one row per creative, from which ``fields`` are read."""
-    return replace(AD_BREAKS, each=Each("creatives", "creative_pos", fields))
+    return replace(_BREAKS, each=Each("creatives", "creative_pos", fields))
 
 
 AD = per_creative(

@@ -51,13 +51,18 @@ class DelimitedLayout:
         undoubled = f"""regexp_replace({marked}, '"(")|{_PLAIN_PART}([^{_QUOTED_PART}]*+)', '$1$2')"""
         return f"split(substr({undoubled}, 2), '{_QUOTED_PART}')"
 
-    def value(self, source: Source, type_name: str) -> str:
+    def value(self, source: Source, spark_type: str = "string") -> str:
         """The text at a position; null past the end of the line."""
         return f"get({DOCUMENT}, {source})"
 
+    scalar = value
+
 
 class JsonLayout:
-    """JSON objects, read in one streaming pass with a schema made from the fields' pointers."""
+    """JSON objects, read in one streaming pass with a schema made from the fields' pointers.
+
+    A pointer that no schema can express, such as one into a list, is looked up in a variant instead.
+    """
 
     fault = "bad_json"
 
@@ -77,15 +82,16 @@ class JsonLayout:
         frame = evaluate_once(frame, "_attempt", json.parse_object(TEXT, _ddl_fields(self._tree)))
         return evaluate_once(frame, DOCUMENT, json.parsed_object("_attempt", TEXT)).drop("_attempt")
 
-    def value(self, source: Source, type_name: str) -> str:
-        """The raw value at a pointer. One that no schema can express is looked up in a variant."""
-        steps, wanted = _steps(source), raw_type(type_name)
-        if (source, wanted) in self._in_schema:
-            raw = ".".join([DOCUMENT, *map(identifier, steps)])
-        else:
-            variant = json.variant_at(TEXT, steps)
-            raw = f"if({DOCUMENT} IS NULL, NULL, try_variant_get({variant}, '$', '{wanted}'))"
-        return json.scalar_text(raw, TEXT, steps) if type_name == "string" else raw
+    def value(self, source: Source, spark_type: str = "string") -> str:
+        """The value at a pointer; a nested one read as a string is its JSON text."""
+        steps = _steps(source)
+        if (source, spark_type) in self._in_schema:
+            return ".".join([DOCUMENT, *map(identifier, steps)])
+        return f"if({DOCUMENT} IS NULL, NULL, try_variant_get({json.variant_at(TEXT, steps)}, '$', '{spark_type}'))"
+
+    def scalar(self, source: Source) -> str:
+        """The text at a pointer; null if an object or a list is there."""
+        return json.scalar_text(self.value(source), TEXT, _steps(source))
 
 
 def _steps(pointer: str) -> list[str]:

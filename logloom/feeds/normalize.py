@@ -51,6 +51,11 @@ def normalize(records: Records, feed: Feed, *, keep_rejects: bool = False) -> Da
     return frame.selectExpr(*map(identifier, names))
 
 
+def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows and the quarantine entries in what ``normalize`` gave with ``keep_rejects``."""
+    return rows.where(f"{REJECT} IS NULL").drop(REJECT), rows.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*")
+
+
 def with_event_time(records: Records, feeds: Sequence[Feed]) -> DataFrame:
     """The records with ``EVENT_TIME``, null where their feed rejects them, in one pass that reads only times.
 
@@ -114,11 +119,12 @@ def _raw(field: Field, layout: Layout, null_markers: Sequence[str], carried: Seq
     values = []
     for source in field.sources:
         if isinstance(source, str) and source.startswith("@"):
-            value = f"string({identifier(source[1:]) if source[1:] in carried else 'NULL'})"
+            found = value = f"string({identifier(source[1:]) if source[1:] in carried else 'NULL'})"
         else:
-            value = layout.value(source, field.type)
+            found = layout.value(source, raw_type(field.type))
+            value = layout.scalar(source) if field.type == "string" else found
         if null_markers and raw_type(field.type) == "string":
-            value = f"if({value} IN ({literals(null_markers)}), NULL, {value})"
+            value = f"if({found} IN ({literals(null_markers)}), NULL, {value})"
         values.append(value)
     return values[0] if len(values) == 1 else f"coalesce({', '.join(values)})"
 

@@ -1,13 +1,26 @@
-"""Choosing one row among those that describe the same thing."""
+"""Choosing one row among those that describe the same thing.
+
+These are aggregations, so every task thins its own rows out before any are shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import identifier, identifiers
-from logloom.operators.frames import summarize
+from logloom.operators.frames import summarize, with_columns
+
+
+def first_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The first row of every key, whole and with its nulls."""
+    return _one_per_key(frame, keys, "min_by", order_by, {})
+
+
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
+    """The last row of every key, whole and with its nulls; ``totals`` are aggregates over all its rows."""
+    return _one_per_key(frame, keys, "max_by", order_by, totals)
 
 
 def first_per_id(frame: DataFrame, id_column: str, order_by: Sequence[str]) -> DataFrame:
@@ -15,15 +28,14 @@ def first_per_id(frame: DataFrame, id_column: str, order_by: Sequence[str]) -> D
 
     Rows without an id are grouped by their own position, so they never meet in one task.
     """
-    row_id, order = identifier(id_column), f"struct({identifiers(order_by)})"
-    others = identifiers(name for name in frame.columns if name != id_column)
-    by = [row_id, *(f"if({row_id} IS NULL, {identifier(name)}, NULL)" for name in order_by)]
-    return summarize(frame, by, _first=f"min_by(struct({others}), {order})").selectExpr(row_id, "_first.*")
+    own = {f"_own_{name}": f"if({identifier(id_column)} IS NULL, {identifier(name)}, NULL)" for name in order_by}
+    return first_per_key(with_columns(frame, **own), [id_column, *own], order_by).drop(*own)
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
-    """The last row of every key, whole and with its nulls; ``totals`` are aggregates over all its rows."""
+def _one_per_key(
+    frame: DataFrame, keys: Sequence[str], choose: str, order_by: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
     others = identifiers(name for name in frame.columns if name not in (*keys, *totals))
-    latest = f"max_by(struct({others}), struct({identifiers(order_by)}))"
-    chosen = summarize(frame, [identifier(key) for key in keys], _latest=latest, **totals)
-    return chosen.selectExpr(*map(identifier, keys), "_latest.*", *map(identifier, totals))
+    by = [identifier(key) for key in keys]
+    chosen = summarize(frame, by, _row=f"{choose}(struct({others}), struct({identifiers(order_by)}))", **totals)
+    return chosen.selectExpr(*by, "_row.*", *map(identifier, totals))

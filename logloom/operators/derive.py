@@ -58,4 +58,4 @@ def _project(frame: DataFrame, steps: Iterable[tuple[str, str]]) -> DataFrame:
             frame, length = evaluate_once(frame, "_next_method", "0").drop("_next_method"), 0
         stage[name] = sql
         length += len(sql)
-    return with_columns(frame, **stage) if stage else frame
+    return with_columns(frame, **stage)

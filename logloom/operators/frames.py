@@ -15,7 +15,7 @@ from logloom.functions.sql import identifier
 
 def with_columns(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns in one projection; every expression sees the input's columns."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else frame
 
 
 def summarize(frame: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
@@ -85,6 +85,9 @@ class Tally:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame's rows for the length of a block. Lost blocks are recomputed from lineage."""
+    if frame.is_cached:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

@@ -14,8 +14,9 @@ from logloom.operators.frames import with_columns
 MAX_BROADCAST_BYTES = "spark.logloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 2**20
 
-_MAX_SALTS = 64
-_MAX_SALTED_BYTES = 64 * 2**30
+# Salting repeats the dictionary, so a very large one gets fewer salts; adaptive execution splits the rest.
+_MAX_SALTS = 32
+_MAX_SALTED_BYTES = 32 * 2**30
 _BLOCK_WIDTH = 2**14
 
 

@@ -7,5 +7,6 @@ WITH plays AS (
     WHERE this.creativeUniqueId != ''
 )
 SELECT creativeUniqueId, count(*) AS plays, coalesce(sum(transcodedAdDuration), 0) AS played_seconds,
-       count(DISTINCT sessionId) AS sessions, max(in_session) AS max_per_session, count(*) FILTER (repeated) AS back_to_back
+       count(DISTINCT sessionId) AS sessions, max(in_session) AS max_per_session,
+       count(*) FILTER (repeated) AS back_to_back
 FROM plays GROUP BY creativeUniqueId

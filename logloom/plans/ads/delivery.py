@@ -11,6 +11,8 @@ from logloom.operators.frames import summarize, with_columns
 from logloom.plans.logs import Logs
 from logloom.sources.http import POSITION
 
+ONCE_PER_BREAK = "coalesce(creative_pos, 0) = 0"
+
 _TRACKED = per_creative(Field("creativeUniqueId"), Field("trackingEvents", "map<string,string>"))
 
 
@@ -27,12 +29,11 @@ def first_posts(slots: DataFrame) -> DataFrame:
 
 def fill_rates(slots: DataFrame) -> DataFrame:
     """Per origin, session type and day: breaks, creatives, and the share of offered time that was filled."""
-    once_per_break = "coalesce(creative_pos, 0) = 0"
-    measured = f"FILTER (WHERE {once_per_break} AND originAvailDuration IS NOT NULL AND filledDuration IS NOT NULL)"
+    measured = f"FILTER (WHERE {ONCE_PER_BREAK} AND originAvailDuration IS NOT NULL AND filledDuration IS NOT NULL)"
     totals = summarize(
         first_posts(slots).where("availId IS NOT NULL"),
         ["originId", "sessionType", f"{utc_date('timestamp')} AS event_date"],
-        breaks=f"count_if({once_per_break})",
+        breaks=f"count_if({ONCE_PER_BREAK})",
         empty_breaks="count_if(creative_pos IS NULL)",
         creatives="count(creative_pos)",
         offered_seconds=f"coalesce(sum(originAvailDuration) {measured}, 0)",

@@ -110,7 +110,8 @@ def forecast_day(requests: DataFrame, day: date) -> DataFrame:
     first = int(start.timestamp())
     hours = f"explode(transform(sequence(0, 23), h -> timestamp_seconds({first} + h * {HOUR}L))) AS bucket"
     level = f"volume / 24 / double({literal(weighted_days)})"
-    forecasts = cycles.selectExpr("*", hours).selectExpr("pop", "bucket", f"{level} * greatest(1 + {cycle}, 0) AS forecast")
+    forecast = f"{level} * greatest(1 + {cycle}, 0) AS forecast"
+    forecasts = cycles.selectExpr("*", hours).selectExpr("pop", "bucket", forecast)
     both = union_all([forecasts, hourly.where(f"{utc_date('bucket')} = {literal(day)}")])
     compared = summarize(both, ["pop", "bucket"], actual="coalesce(sum(actual), 0)", forecast="max(forecast)")
     return compared.where("forecast IS NOT NULL")

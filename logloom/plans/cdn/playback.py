@@ -8,7 +8,7 @@ from logloom.feeds.cdn import CDN
 from logloom.operators.dedupe import first_per_id
 from logloom.operators.frames import summarize, with_columns
 from logloom.operators.ordered import peak_level, with_previous
-from logloom.plans.cdn.traffic import BYTES
+from logloom.plans.cdn.traffic import BYTES_SENT
 from logloom.plans.logs import Logs
 
 IN_SESSION = "cmcd_session_id != ''"
@@ -45,7 +45,7 @@ def playback_sessions(requests: DataFrame) -> DataFrame:
         ended_at="max(timestamp)",
         content_id="min_by(cmcd_content_id, struct(timestamp, record_id)) FILTER (WHERE cmcd_content_id IS NOT NULL)",
         requests="count(*)",
-        bytes_sent=f"sum({BYTES})",
+        bytes_sent=BYTES_SENT,
         stalls="count_if(cmcd_buffer_starvation)",
         mean_bitrate=f"avg(if({VIDEO}, cmcd_encoded_bitrate, NULL))",
         startup_ms=f"unix_millis(min(if({VIDEO}, timestamp, NULL))) - unix_millis(min(timestamp))",
@@ -76,7 +76,9 @@ def peak_viewers(requests: DataFrame) -> DataFrame:
         # A session is still active at its last request, so it leaves just after.
         over_at="timestamp_micros(unix_micros(max(timestamp)) + 1)",
     )
-    changes = sessions.selectExpr("request_host", "stack(2, started_at, 1, 1, over_at, -1, 0) AS (at, change, sessions)")
+    changes = sessions.selectExpr(
+        "request_host", "stack(2, started_at, 1, 1, over_at, -1, 0) AS (at, change, sessions)"
+    )
     return peak_level(changes, ["request_host"], totals=["sessions"]).withColumnRenamed("peak", "peak_viewers")
 
 

@@ -13,6 +13,8 @@ from logloom.plans.logs import Logs
 from logloom.plans.waf.headers import header_inventory
 
 BYTES = "coalesce(response_content_bytes, 0)"
+# Absurd sizes that overflow the total make it null instead of failing the job.
+BYTES_SENT = f"try_sum({BYTES})"
 HIT = "cache_edge_result_type IN ('Hit', 'RefreshHit')"
 LATE_SECONDS = MINUTE
 
@@ -23,7 +25,7 @@ def traffic_hourly(requests: DataFrame) -> DataFrame:
         requests,
         [f"{time_bucket('timestamp', HOUR)} AS bucket", "request_host"],
         requests="count(*)",
-        bytes_sent=f"sum({BYTES})",
+        bytes_sent=BYTES_SENT,
         client_errors="count_if(response_status_code div 100 = 4)",
         server_errors="count_if(response_status_code div 100 = 5)",
         client_count="count(DISTINCT client_ip)",
@@ -68,11 +70,17 @@ def top_paths(requests: DataFrame, k: int = 10) -> DataFrame:
     spreads it sees ``k + 1`` rows and not all paths.
     """
     both = requests.where("request_host IS NOT NULL").selectExpr(
-        "request_host", f"{BYTES} AS bytes", "stack(2, true, NULL, false, request_path) AS (is_total, request_path)"
+        "* EXCEPT (request_path)", "stack(2, true, NULL, false, request_path) AS (is_total, request_path)"
     )
-    sums = summarize(both, ["request_host", "is_total", "request_path"], requests="count(*)", bytes_sent="sum(bytes)")
-    top = top_per_group(sums, ["request_host"], "is_total DESC, bytes_sent DESC, request_path", k + 1)
-    shares = with_columns(top, byte_share="try_divide(bytes_sent, max(bytes_sent) OVER (PARTITION BY request_host))")
+    sums = summarize(
+        both,
+        ["request_host", "is_total", "request_path"],
+        requests="count(*)",
+        bytes_sent=BYTES_SENT,
+        volume=f"sum(double({BYTES}))",
+    )
+    top = top_per_group(sums, ["request_host"], "is_total DESC, bytes_sent DESC NULLS FIRST, request_path", k + 1)
+    shares = with_columns(top, byte_share="try_divide(volume, max(volume) OVER (PARTITION BY request_host))")
     return shares.where("NOT is_total").selectExpr(
         "request_host", "rank - 1 AS rank", "request_path", "requests", "bytes_sent", "byte_share"
     )

@@ -22,7 +22,8 @@ WITH objects AS (
     (['ad'], 'eventTimestamp awsAccountId originId customerId eventType sessionType requestId eventDescription
         sessionId source_sessionId avail')
 ), declared AS (
-    SELECT feed, unnest(regexp_split_to_array(names, '\s+')) AS json_key FROM declarations, unnest(feeds) AS listed(feed)
+    SELECT feed, unnest(regexp_split_to_array(names, '\s+')) AS json_key
+    FROM declarations, unnest(feeds) AS listed(feed)
 )
 SELECT feed, json_key, count(*) AS events, min(received_at) AS first_seen, max(received_at) AS last_seen
 FROM (SELECT *, unnest(list_distinct(json_keys(event))) AS json_key FROM objects)

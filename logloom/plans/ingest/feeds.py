@@ -15,7 +15,7 @@ from logloom.feeds.normalize import normalize
 from logloom.feeds.waf import WAF, waf_feed
 from logloom.functions.sql import identifiers, literal
 from logloom.operators.frames import union_all
-from logloom.plans.ingest.loading import load_feeds, load_records
+from logloom.plans.ingest.loading import POSTED_TO, load_feeds, load_records
 from logloom.plans.logs import Logs
 from logloom.sources.files import file_records, read_folder
 from logloom.storage.quarantine import quarantine, write_sorted
@@ -25,7 +25,7 @@ from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
     load_feeds(logs, warehouse, [feed], Load(logs.folder))
-    return warehouse.table(feed.name).read().drop(EVENT_DATE, "received_at")
+    return warehouse.table(feed.name).read().drop(EVENT_DATE, POSTED_TO, "received_at")
 
 
 def ingest_cdn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ WITH events AS (
         IF json_type(json_extract(event, name)) NOT IN ('OBJECT', 'ARRAY') AND (event ->> name) NOT IN ('-', 'null')
     ]) AS top, [
         split(word, '=')
-        FOR word IN split(regexp_replace(coalesce(top['hashmap_message'], ''), '([A-Za-z]+):\s*(\S+)', '\1=\2', 'g'), ' ')
+        FOR word IN split(regexp_replace(coalesce(top['hashmap_message'], ''), '([A-Za-z]+):\s*(\S+)', '\1=\2', 'g'),
+            ' ')
         IF len(split(word, '=')) = 2
     ] AS pairs
     FROM events

@@ -4,7 +4,8 @@ WITH lines AS (
            [try_cast(floor(try_cast(f[place] AS DECIMAL(30, 12)) * 1000) AS UINTEGER)::BIGINT
             FOR place IN [3, 14, 43, 44]] AS ms,
            split(coalesce(f[38], ''), '%0A')[:-2] AS headers,
-           try(make_timestamptz(floor(regexp_extract(f[1], '^\d{1,11}(\.\d+)?$')::DECIMAL(30, 12) * 1000)::BIGINT * 1000))
+           try(make_timestamptz(floor(regexp_extract(f[1], '^\d{1,11}(\.\d+)?$')::DECIMAL(30,
+               12) * 1000)::BIGINT * 1000))
                AS timestamp
     FROM cdn_fields WHERE len(f) = 63
 )
@@ -16,7 +17,8 @@ SELECT record_id, arrived_at,
        f[11] AS pop, f[12] AS edge_request_id, f[13] AS cf_distribution_domain_name,
        ms[2] AS response_time_to_last_byte, f[15] AS http_request_protocol_version,
        -- DuckDB refuses a lone Latin-1 byte, which some agents send, so it is replaced beforehand.
-       url_decode(regexp_replace(coalesce(f[17], ''), '%[C-F][0-9A-F]([^%]|$)', '%EF%BF%BD\1', 'g')) AS request_user_agent,
+       url_decode(regexp_replace(coalesce(f[17], ''), '%[C-F][0-9A-F]([^%]|$)', '%EF%BF%BD\1', 'g'))
+           AS request_user_agent,
        url_decode(coalesce(f[18], '')) AS request_referer,
        f[19] AS request_cookie, url_decode(url_decode(coalesce(f[20], ''))) AS request_query_string,
        f[21] AS cache_edge_response_result_type, f[22] AS request_x_forwarded_for, f[23] AS request_ssl_protocol,
@@ -39,7 +41,8 @@ SELECT record_id, arrived_at,
        f[16] IS NOT DISTINCT FROM 'IPv6' AS client_is_ipv6,
        f[30] || '-' || f[31] AS response_range,
        try_cast(epoch_us(arrived_at) // 1000000 - epoch_us(timestamp) // 1000000 AS UINTEGER)::BIGINT AS ingest_latency,
-       regexp_replace(url_decode(url_decode(coalesce(f[9], ''))), '^[a-z]+://[^/?#]*|(?s:[?#].*)', '', 'g') AS request_path,
+       regexp_replace(url_decode(url_decode(coalesce(f[9], ''))), '^[a-z]+://[^/?#]*|(?s:[?#].*)', '', 'g')
+           AS request_path,
        [split(header, ':')[1] FOR header IN headers] AS request_header_names,
        [url_decode(coalesce(array_to_string(split(header[2:], ':')[2:], ':'), '')) FOR header IN headers]
            AS request_header_values

@@ -12,16 +12,18 @@ from logloom.feeds import FEEDS, FEEDS_BY_SOURCE, SOURCE_OF_FEED
 from logloom.feeds.declaration import Feed
 from logloom.feeds.normalize import normalize
 from logloom.functions.sql import literal
-from logloom.operators.frames import Tally, summarize, union_all
+from logloom.operators.frames import Tally, summarize, union_all, with_columns
 from logloom.plans.logs import Logs, has_known_feed
 from logloom.session import run_together
 from logloom.sources.records import Records
 from logloom.storage.folders import materialize
 from logloom.storage.quarantine import Sorted, quarantine, write_sorted
-from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
+from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse, folder_name
 
 log = logging.getLogger(__name__)
 
+POSTED_TO = "posted_to"
+
 
 class LostRecords(RuntimeError):
     """What was written does not add up to what was read, so none of it was published."""
@@ -40,8 +42,8 @@ def load_records(
         log.info("%s already has %s", feed.name, load)
         return table
     rows = normalize(records, feed, keep_rejects=True)
-    named = ["table_name"] if "table_name" in records.kept else []
-    written = write_sorted(table, rows, feed.primary.name, named)
+    folders = {POSTED_TO: folder_name("table_name")} if "table_name" in records.kept else {}
+    written = write_sorted(table, with_columns(rows, **folders), feed.primary.name, list(folders))
     if tally:
         # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
         _check_complete(written, feed, tally["records"] or records.frame.count())
@@ -80,11 +82,12 @@ def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Lo
 
 def read_posted_table(warehouse: Warehouse, table_name: str) -> DataFrame:
     """The table that senders know by this name, with the rows of every transform that writes to it."""
-    tables = {feed.name: warehouse.table(feed.name) for feed in FEEDS_BY_SOURCE["http_batches"]}
-    parts = [table.read().selectExpr(f"{literal(name)} AS feed", "*") for name, table in tables.items() if table.exists()]
-    if not parts:
+    feeds = [feed.name for feed in FEEDS_BY_SOURCE["http_batches"] if warehouse.table(feed.name).exists()]
+    if not feeds:
         raise FileNotFoundError(f"nothing has been posted to {warehouse.path}")
-    return union_all(parts).where(f"table_name = {literal(table_name)}")
+    rows = union_all(warehouse.table(name).read().selectExpr(f"{literal(name)} AS feed", "*") for name in feeds)
+    wanted = literal(table_name)
+    return rows.where(f"{POSTED_TO} = {folder_name(wanted)} AND table_name = {wanted}").drop(POSTED_TO)
 
 
 def ingest_all_feeds(
@@ -113,6 +116,8 @@ def ingest_all_feeds(
 
 
 def _sorted_by_feed(deliveries: DataFrame) -> DataFrame:
-    """The deliveries in files of one feed each, so that every feed reads its own share and skips the rest."""
-    shelved = deliveries.selectExpr("*", f"if({has_known_feed('deliveries')}, feed, 'unknown') AS shelf")
-    return materialize(shelved, "shelf").drop("shelf")
+    """The deliveries in one folder per feed, so that every feed reads only its own share."""
+    shelf = f"if({has_known_feed('deliveries')}, feed, 'unknown') AS shelf"
+    shelved = materialize(deliveries.selectExpr("*", shelf), "shelf")
+    known = with_columns(shelved.where("shelf != 'unknown'"), feed="shelf")
+    return known.union(shelved.where("shelf = 'unknown'")).drop("shelf")

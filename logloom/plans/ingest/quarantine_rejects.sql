@@ -17,7 +17,8 @@ UNION ALL
 SELECT 'deliveries', delivery_id::VARCHAR, NULL, NULL, 'unrouted', body FROM strays
 UNION ALL
 SELECT 'deliveries', delivery_id::VARCHAR, record_pos, piece_pos, if(status = 'ok', 'bad_time', status), piece
-FROM unwrap_deliveries ANTI JOIN strays USING (delivery_id) ANTI JOIN stored_pieces USING (delivery_id, record_pos, piece_pos)
+FROM unwrap_deliveries ANTI JOIN strays USING (delivery_id)
+ANTI JOIN stored_pieces USING (delivery_id, record_pos, piece_pos)
 UNION ALL
 SELECT 'http_batches', batch_id::VARCHAR, event_pos, NULL, if(status = 'ok', 'bad_time', status), body
 FROM route_http_batches JOIN http_batches USING (batch_id) ANTI JOIN stored_events USING (batch_id, event_pos)

@@ -10,11 +10,11 @@ from logloom.feeds.syslog import syslog_rule
 from logloom.operators.flatten import flatten_json
 from logloom.operators.frames import union_all
 from logloom.operators.processing import FAILED, process_records
-from logloom.plans.logs import Logs, has_known_feed
+from logloom.plans.logs import Logs
 from logloom.sources import envelopes, http
 from logloom.sources.records import RAW, Records
 from logloom.storage.quarantine import QUARANTINE, quarantine
-from logloom.storage.tables import Load, Warehouse
+from logloom.storage.tables import Load, Warehouse, folder_name
 
 
 def unwrap_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,10 @@ def route_http_batches(spark: SparkSession, data_dir: str, output_dir: str | Non
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
     records, load = logs.mixed_records("http_batches"), Load(logs.folder)
     columns = (*http.POSITION, "table_name", "transform_name", "feed", "status", "event")
+    destination = folder_name("concat(table_name, '+', transform_name)")
     events = http.with_status(records).selectExpr(
         *columns,
-        "if(status = 'ok', concat(table_name, '+', transform_name), 'rejected') AS destination",
+        f"if(status = 'ok', {destination}, 'rejected') AS destination",
         f"if(status = 'ok', NULL, {quarantine_entry(records, 'feed', 'status')}) AS {REJECT}",
     )
     table = warehouse.table("posted_events")

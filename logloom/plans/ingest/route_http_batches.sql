@@ -1,6 +1,7 @@
 WITH routed AS (
     SELECT b.batch_id, b.table_name, r.transform_name, r.feed, b.body, try_cast(b.body AS JSON) AS posted,
-           CASE WHEN r.feed IS NULL THEN 'unrouted' WHEN json_type(posted) IS DISTINCT FROM 'ARRAY' THEN 'bad_body' END AS fault
+           CASE WHEN r.feed IS NULL THEN 'unrouted'
+               WHEN json_type(posted) IS DISTINCT FROM 'ARRAY' THEN 'bad_body' END AS fault
     FROM http_batches b
     LEFT JOIN feed_routes r ON r.table_name = b.table_name
         AND if(coalesce(b.transform_name, '') = '', r.is_default, r.transform_name = b.transform_name)

@@ -3,7 +3,8 @@ WITH envelopes AS (
     FROM (SELECT *, try_cast(body AS JSON) AS envelope FROM deliveries)
 ), records AS (
     SELECT delivery_id, feed, (place - 1)::INT AS record_pos, record ->> '$.data' AS data,
-           if(json_type(envelope, '$.requestId') IN ('OBJECT', 'ARRAY'), NULL, envelope ->> '$.requestId') AS envelope_id,
+           if(json_type(envelope, '$.requestId') IN ('OBJECT', 'ARRAY'), NULL, envelope ->> '$.requestId')
+               AS envelope_id,
            try(make_timestamptz(regexp_extract(envelope ->> '$.timestamp', '^-?\d+$')::BIGINT * 1000)) AS envelope_time,
            try(decode(from_base64(record ->> '$.data'))) AS payload
     FROM envelopes, unnest(envelope -> '$.records[*]') WITH ORDINALITY AS listed(record, place)

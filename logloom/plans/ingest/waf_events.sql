@@ -6,7 +6,8 @@ WITH contents AS (
     ] AS pieces
     FROM waf_files
 ), events AS (
-    SELECT delivery_id, record_pos, piece_pos, envelope_id, envelope_time, event FROM delivered_events WHERE feed = 'waf'
+    SELECT delivery_id, record_pos, piece_pos, envelope_id, envelope_time, event
+    FROM delivered_events WHERE feed = 'waf'
     UNION ALL BY NAME
     SELECT file_path, (place - 1)::INT AS piece_pos, try_cast(piece AS JSON) AS event
     FROM contents, unnest(pieces) WITH ORDINALITY AS listed(piece, place)
@@ -16,7 +17,8 @@ WITH contents AS (
                json_type(event, '$.httpRequest.headers') = 'ARRAY',
                json_extract(event, '$.httpRequest.headers[*]'), ['{"none":"true"}'::JSON])] AS headers,
            map_from_entries([
-               (name, json_extract_string(json_extract(event, name), '$[*]')) FOR name IN list_distinct(json_keys(event))
+               (name, json_extract_string(json_extract(event, name), '$[*]'))
+                   FOR name IN list_distinct(json_keys(event))
                IF json_type(json_extract(event, name)) = 'ARRAY']) AS lists,
            map_from_entries([
                (name, [{key: member, value: json_extract(event, name) ->> member}

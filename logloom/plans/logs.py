@@ -1,4 +1,4 @@
-"""A landing folder seen as typed logs."""
+"""A folder seen as typed logs, whether it holds raw input or the tables made from that."""
 
 from __future__ import annotations
 
@@ -10,16 +10,34 @@ from pyspark.sql import DataFrame
 from logloom.feeds import FEEDS_BY_SOURCE, SOURCE_OF_FEED
 from logloom.feeds.declaration import Feed
 from logloom.feeds.normalize import normalize, quarantine_entry
+from logloom.feeds.waf import WAF
 from logloom.functions.sql import literal, literals
 from logloom.operators.frames import Tally, spread
 from logloom.sources.envelopes import delivery_records
 from logloom.sources.http import posted_records, route
 from logloom.sources.landing import ROW_IDS, Landing
 from logloom.sources.records import RAW, Records, stream_lines
+from logloom.storage.tables import EVENT_DATE, Warehouse
 
 
 class Logs(Landing):
-    """Finds each feed's raw input in the landing tables and reads it."""
+    """Gives each feed's rows: parsed from its landing table or, if there is none, from its stored table.
+
+    So a report can look at a fresh delivery, and the same job can run on a warehouse without parsing.
+    """
+
+    def table(self, name: str) -> DataFrame:
+        """A landing table. In a warehouse, the table that the firewall feed fills serves as ``waf_log``."""
+        stored = self._stored(WAF.name, instead_of=name) if name == "waf_log" else None
+        if stored is None:
+            return super().table(name)
+        return stored.selectExpr(*WAF.stored, EVENT_DATE)
+
+    def _stored(self, name: str, instead_of: str) -> DataFrame | None:
+        if self.has(instead_of):
+            return None
+        table = Warehouse(self.spark, self.folder).table(name)
+        return table.read() if table.exists() else None
 
     def records(self, feed_name: str, tally: Tally | None = None, *, use_idle_cores: bool = False) -> Records:
         """The raw records that were sent to one of the built-in feeds.
@@ -44,10 +62,12 @@ class Logs(Landing):
         return delivery_records(raw.where(has_known_feed(source))) if source == "deliveries" else stream_lines(raw)
 
     def rows(self, feed: Feed, *columns: str, also: Sequence[str] = ()) -> DataFrame:
-        """A feed's typed rows: their position and time, and the named columns or else all.
+        """A feed's typed rows: their position and time, and at least the named columns, or else all.
 
         ``also`` names columns that came with the records, such as ``received_at``.
         """
+        if (stored := self._stored(feed.name, instead_of=SOURCE_OF_FEED[feed.name])) is not None:
+            return stored
         records = self.records(feed.name)
         return normalize(replace(records, kept=(*records.kept, *also)), feed.only(columns) if columns else feed)
 

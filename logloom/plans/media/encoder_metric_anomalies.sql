@@ -1,5 +1,6 @@
 WITH centered AS (
-    SELECT *, quantile_disc(reading, 0.5) OVER (PARTITION BY account_id, region, namespace, metric_name, labels) AS center
+    SELECT *, quantile_disc(reading, 0.5) OVER (PARTITION BY account_id, region, namespace, metric_name, labels)
+               AS center
     FROM encoder_readings
 )
 SELECT delivery_id, record_pos, piece_pos, metric_name, labels, timestamp, reading, center,

@@ -1,6 +1,7 @@
 WITH points AS (
     SELECT *, map_from_entries(value) AS stats
-    FROM (SELECT DISTINCT account_id, region, namespace, metric_name, labels, timestamp, value FROM ingest_encoder_metrics)
+    FROM (SELECT DISTINCT account_id, region, namespace, metric_name, labels, timestamp, value
+        FROM ingest_encoder_metrics)
 )
 SELECT account_id, region, namespace, metric_name, labels, time_bucket(INTERVAL 5 MINUTE, timestamp) AS bucket,
        count(*) AS points, min(stats['min']) AS value_min, max(stats['max']) AS value_max,

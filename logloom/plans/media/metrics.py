@@ -46,7 +46,9 @@ def gaps(points: DataFrame, due_seconds: int = MINUTE) -> DataFrame:
     """The pauses of each series that are longer than its reporting interval."""
     pauses = with_pauses(spans(points, SERIES, due_seconds), SERIES, due_seconds).where("after_gap")
     missing = f"(unix_micros(started_at) - unix_micros(previous_end) - 1) div {due_seconds * 1_000_000}"
-    return pauses.selectExpr(*SERIES, "previous_end AS gap_start", "started_at AS gap_end", f"{missing} AS missing_points")
+    return pauses.selectExpr(
+        *SERIES, "previous_end AS gap_start", "started_at AS gap_end", f"{missing} AS missing_points"
+    )
 
 
 def anomalies(points: DataFrame) -> DataFrame:

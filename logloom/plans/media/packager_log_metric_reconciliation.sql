@@ -14,7 +14,8 @@ WITH requests AS (
     SELECT direction, channel, time_bucket(INTERVAL 1 MINUTE, timestamp) AS bucket, sum(n) AS n, sum(bytes) AS bytes
     FROM points GROUP BY ALL
 )
-SELECT direction, channel, bucket, coalesce(logged.n, 0) AS logged_requests, coalesce(logged.bytes, 0)::BIGINT AS logged_bytes,
+SELECT direction, channel, bucket, coalesce(logged.n, 0) AS logged_requests,
+       coalesce(logged.bytes, 0)::BIGINT AS logged_bytes,
        coalesce(counted.n, 0) AS metric_requests, coalesce(counted.bytes, 0) AS metric_bytes,
        ['logs_short', 'match', 'metrics_short'][2 + sign(logged_requests - metric_requests)] AS status
 FROM logged FULL JOIN counted USING (direction, channel, bucket)

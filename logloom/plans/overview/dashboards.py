@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds.ads import AD_BREAKS
+from logloom.feeds.ads import AD
 from logloom.feeds.cdn import CDN
 from logloom.feeds.declaration import Feed
 from logloom.feeds.gateway import GATEWAY
@@ -15,6 +15,7 @@ from logloom.feeds.media import ENCODER, ENCODER_METRICS, PACKAGER_EGRESS, PACKA
 from logloom.functions.sql import literal, mentions
 from logloom.functions.times import HOUR, time_bucket
 from logloom.operators.frames import summarize, union_all
+from logloom.plans.ads.delivery import ONCE_PER_BREAK
 from logloom.plans.cdn.playback import IN_SESSION
 from logloom.plans.cdn.traffic import BYTES, HIT
 from logloom.plans.logs import Logs
@@ -38,15 +39,16 @@ class Panel:
 
 @dataclass(frozen=True)
 class Section:
-    """The panels of one dashboard that read the same feed."""
+    """The panels of one dashboard that read the same feed, or its rows that pass ``where``."""
 
     dashboard: str
     feed: Feed
     panels: Sequence[Panel]
+    where: str = "true"
 
     def columns(self) -> list[str]:
         """The feed's columns that the panels read."""
-        sql = " ".join(f"{panel.label} {panel.amount} {panel.per}" for panel in self.panels)
+        sql = " ".join([self.where, *(f"{panel.label} {panel.amount} {panel.per}" for panel in self.panels)])
         return [self.feed.primary.name, *(name for name in self.feed.stored if mentions(sql, name))]
 
 
@@ -108,7 +110,7 @@ SECTIONS = (
     ),
     Section(
         "ad",
-        AD_BREAKS,
+        AD,
         (
             Panel("events_by_type", "eventType"),
             Panel(
@@ -119,6 +121,7 @@ SECTIONS = (
             ),
             Panel("mean_drift_ms_by_origin", "originId", "driftMillisecondsAtAvailStart", "1", over_time=False),
         ),
+        where=ONCE_PER_BREAK,
     ),
 )
 
@@ -131,7 +134,9 @@ def chart(rows: DataFrame, section: Section, bucket_seconds: int = HOUR) -> Data
         f"string({panel.label}), double({panel.amount}), double({panel.per})"
         for panel in section.panels
     )
-    points = rows.selectExpr(f"stack({len(section.panels)}, {entries}) AS (panel, bucket, label, amount, per)")
+    points = rows.where(section.where).selectExpr(
+        f"stack({len(section.panels)}, {entries}) AS (panel, bucket, label, amount, per)"
+    )
     return summarize(
         points.where("amount IS NOT NULL"),
         [f"{literal(section.dashboard)} AS dashboard", "panel", "bucket", "label"],

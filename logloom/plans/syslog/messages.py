@@ -39,7 +39,8 @@ def program_activity(messages: DataFrame) -> DataFrame:
     day = f"try_cast(concat_ws('-', {year}, month, words[1]) AS DATE)"
     bucket = f"timestamp_seconds(unix_date({day}) * {DAY}L + int(substring_index(words[2], ':', 1)) * {HOUR})"
     once = parts.selectExpr("record_id", f"{bucket} AS bucket", "hostname", "program", "processid").distinct()
-    return summarize(once, ["bucket", "hostname", "program"], messages="count(*)", processes="count(DISTINCT processid)")
+    by = ["bucket", "hostname", "program"]
+    return summarize(once, by, messages="count(*)", processes="count(DISTINCT processid)")
 
 
 def message_shape(message: str) -> str:

@@ -5,4 +5,5 @@ SELECT record_id, batch_id, 'Ok' AS result,
        timestamp, hostname, program, processid, message
 FROM syslog_lines WHERE is_line AND priority IS NULL
 UNION ALL BY NAME
-SELECT record_id, batch_id, 'ProcessingFailed' AS result, data FROM syslog_lines WHERE NOT is_line OR priority IS NOT NULL
+SELECT record_id, batch_id, 'ProcessingFailed' AS result, data
+FROM syslog_lines WHERE NOT is_line OR priority IS NOT NULL

@@ -1,7 +1,8 @@
 -- Every record's text with its optional priority tag and, if the rest is a syslog line, its fields.
 WITH decoded AS (
     SELECT *, array_to_string(
-        [chr(('0x' || octet)::INT & 127) FOR octet IN regexp_extract_all(hex(try(from_base64(data))), '..')], '') AS text
+        [chr(('0x' || octet)::INT & 127) FOR octet IN regexp_extract_all(hex(try(from_base64(data))), '..')], '')
+            AS text
     FROM syslog_records
 ), matched AS (
     SELECT *, regexp_extract(text,

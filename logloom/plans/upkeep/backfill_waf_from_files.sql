@@ -3,4 +3,5 @@ SELECT if(file_path IS NULL, 'delivery', 'file') AS origin, request_id, timestam
 FROM waf_events
 WHERE timestamp IS NOT NULL
 QUALIFY file_path IS NULL
-    OR request_id IS NOT NULL AND row_number() OVER (PARTITION BY request_id ORDER BY file_path NULLS FIRST, piece_pos) = 1
+    OR request_id IS NOT NULL AND row_number() OVER (PARTITION BY request_id ORDER BY file_path NULLS FIRST,
+        piece_pos) = 1

@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds.normalize import REJECT, normalize
+from logloom.feeds.normalize import normalize, split_rejects
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifier, literal
-from logloom.operators.dedupe import first_per_id
+from logloom.operators.dedupe import first_per_key
 from logloom.operators.frames import summarize, union_all, with_columns
 from logloom.plans.ingest.loading import load_feeds
 from logloom.plans.logs import Logs
@@ -59,18 +59,17 @@ def backfill(warehouse: Warehouse, backup_files: DataFrame, load: Load) -> None:
     Rows without a request id cannot be matched and go to ``waf.unidentified``.
     """
     table = warehouse.table(WAF.name)
-    parsed = materialize(normalize(files.file_records(backup_files, "waf_files"), WAF, keep_rejects=True))
-    rows = parsed.where(f"{REJECT} IS NULL").drop(REJECT)
-    unknown = rows.where("request_id IS NOT NULL").join(
-        table.read().selectExpr("request_id").distinct(), "request_id", "left_anti"
-    )
+    parsed = normalize(files.file_records(backup_files, "waf_files"), WAF, keep_rejects=True)
+    rows, rejected = split_rejects(materialize(parsed))
+    candidates = first_per_key(rows.where("request_id IS NOT NULL"), ["request_id"], files.POSITION)
+    missing = candidates.join(table.read().selectExpr("request_id").distinct(), "request_id", "left_anti")
     aside = warehouse.table("waf.unidentified")
     run_together(
         warehouse.spark,
         [
-            lambda: table.append(first_per_id(unknown, "request_id", files.POSITION), time_column="timestamp"),
+            lambda: table.append(missing, time_column="timestamp"),
             lambda: aside.append(rows.where("request_id IS NULL"), load, time_column="timestamp"),
-            lambda: quarantine(warehouse, parsed.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*"), load),
+            lambda: quarantine(warehouse, rejected, load),
         ],
     )
 

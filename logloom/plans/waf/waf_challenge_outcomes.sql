@@ -2,7 +2,8 @@ WITH responses AS (
     SELECT *, unnest(['captcha', 'challenge']) AS kind, unnest([waf_captcharesponse, waf_challengeresponse]) AS response
     FROM waf_log
 ), tests AS (
-    SELECT *, timezone('UTC', timestamp)::DATE AS event_date, [e.value FOR e IN response IF e.key = 'status'][1] AS status
+    SELECT *, timezone('UTC', timestamp)::DATE AS event_date,
+           [e.value FOR e IN response IF e.key = 'status'][1] AS status
     FROM responses WHERE len(response) > 0
 )
 SELECT event_date, kind, status, count(*) AS tests,

@@ -1,6 +1,7 @@
 WITH newest AS (
     SELECT *, map_from_entries([
-        (name, [e.value FOR e IN http_headers IF e.key = name][1]) FOR name IN list_distinct([e.key FOR e IN http_headers])
+        (name, [e.value FOR e IN http_headers IF e.key = name][1])
+            FOR name IN list_distinct([e.key FOR e IN http_headers])
     ]) AS h
     FROM waf_last_two_days ORDER BY timestamp DESC, request_id NULLS LAST LIMIT 100
 )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.entries import ENTRIES
 from logloom.session import REPEATED_JSON_KEYS
+from logloom.storage.folders import Folder
 
 SCHEMAS = {
     "cdn_records": "record_id bigint, distribution_id string, arrived_at timestamp, line string",
@@ -68,6 +69,10 @@ class Landing:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the table is there."""
+        return name in self._given or Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """All rows of one of the tables in ``SCHEMAS``."""
         if name in self._given:

@@ -85,6 +85,11 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the partitions that this one was rewriting; run it again."""
 
 
+def folder_name(text: str) -> str:
+    """A partition value for any text, short and plain enough for every file system. Two texts may share one."""
+    return f"left(regexp_replace({text}, '[^A-Za-z0-9_.+-]', '_'), 120)"
+
+
 class Table:
     """One table. A table with a time column is divided by that column's UTC date, ``event_date``."""
 
@@ -246,6 +251,15 @@ class Warehouse:
         self.path = str(path or scratch_folder(spark)).rstrip("/")
         self._tables: dict[str, Table] = {}
 
+    @classmethod
+    def new(cls, spark: SparkSession, path: str | None = None) -> Warehouse:
+        """A warehouse that must be empty, for a job that would add all its rows to it once more."""
+        warehouse = cls(spark, path)
+        folder = Folder(spark, warehouse.path)
+        if folder.has("") and folder.names(""):
+            raise FileExistsError(f"{warehouse.path} is not empty")
+        return warehouse
+
     def table(self, name: str) -> Table:
         """The table of this name, such as ``waf`` or ``logs.waf``, whether or not it exists yet."""
         if not _TABLE_NAME.fullmatch(name):

@@ -4,5 +4,6 @@ Each ``start_*`` function takes streaming DataFrames from any source, writes to
 the running query. It runs until it has caught up, or for good if it is given an ``interval``. Stopped
 at any point and started again, it loses and repeats nothing, and no row is dropped for being late.
 
-Each ``stream_*`` job replays a landing folder through one of them and returns what it wrote.
+Each ``stream_*`` job replays a landing folder through one of them, into an empty warehouse, and
+returns what it wrote.
 """

@@ -12,17 +12,18 @@ from logloom.feeds import FEEDS_BY_SOURCE, SOURCE_OF_FEED
 from logloom.feeds.cdn import CDN
 from logloom.feeds.declaration import Feed
 from logloom.feeds.gateway import GATEWAY
-from logloom.feeds.normalize import REJECT, normalize
+from logloom.feeds.normalize import normalize, split_rejects
 from logloom.feeds.syslog import syslog_rule
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifiers, literal
 from logloom.functions.times import utc_date
-from logloom.operators.dedupe import first_per_id
-from logloom.operators.frames import cached, summarize, union_all, with_columns
+from logloom.operators.dedupe import first_per_key
+from logloom.operators.frames import cached, summarize, union_all
 from logloom.operators.processing import Rule
 from logloom.plans.ingest.loading import load_feeds
 from logloom.plans.logs import Logs
 from logloom.plans.syslog.processor import Counts, all_results, store_processed
+from logloom.sources.http import POSITION
 from logloom.sources.replay import replay
 from logloom.storage.merge import partitions_of
 from logloom.storage.quarantine import QUARANTINE, quarantine
@@ -79,22 +80,21 @@ def start_distinct_gateway(
     def handle(batch: DataFrame, load: Load) -> None:
         posted = logs.with_table("http_batches", batch)
         with cached(normalize(posted.records(GATEWAY.name), GATEWAY, keep_rejects=True)) as rows:
-            rejected = rows.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*")
+            events, rejected = split_rejects(rows)
             quarantine(warehouse, rejected.union(posted.unrouted("http_batches")), load)
-            fresh = _not_yet_written(rows.where(f"{REJECT} IS NULL").drop(REJECT), table)
-            table.append(fresh, load, time_column="timestamp")
+            table.append(_not_yet_written(events, table), load, time_column="timestamp")
 
     return for_each_load(batches, warehouse, DISTINCT_GATEWAY_TABLE, handle, interval)
 
 
 def _not_yet_written(events: DataFrame, table: Table) -> DataFrame:
     """The event time is part of an event's identity, so only the batch's own dates are searched."""
-    identity = f"if(requestId IS NULL, NULL, struct({identifiers(GATEWAY_IDENTITY)}))"
-    fresh = first_per_id(with_columns(events, _identity=identity), "_identity", ["batch_id", "event_pos"])
+    own_position = f"if(requestId IS NULL, struct({identifiers(POSITION)}), NULL)"
+    identity = f"struct({identifiers(GATEWAY_IDENTITY)}, {own_position}) AS _identity"
+    fresh = first_per_key(events.selectExpr("*", identity), ["_identity"], POSITION)
     if table.exists():
         days = partitions_of(table.version(), events.selectExpr(f"{utc_date('timestamp')} AS {EVENT_DATE}"))
-        written = table.read(days).selectExpr(f"{identity} AS _identity").where("_identity IS NOT NULL")
-        fresh = fresh.join(written, "_identity", "left_anti")
+        fresh = fresh.join(table.read(days).selectExpr(identity), "_identity", "left_anti")
     return fresh.drop("_identity")
 
 
@@ -105,7 +105,7 @@ def _replay_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed]) -> Ca
 
 def stream_resume_waf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest firewall deliveries as a stream that is stopped, resumed, and run once more on nothing new."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.new(spark, output_dir)
     run_again = _replay_feeds(Logs(spark, data_dir), warehouse, [WAF])
     run_again()
     return warehouse.table(WAF.name).read().drop(EVENT_DATE)
@@ -113,7 +113,7 @@ def stream_resume_waf(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_ingest_cdn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the CDN's real-time log as the stream that it is."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.new(spark, output_dir)
     _replay_feeds(Logs(spark, data_dir), warehouse, [CDN])
     return warehouse.table(CDN.name).read().drop(EVENT_DATE)
 
@@ -133,23 +133,23 @@ def _fan_out(logs: Logs, warehouse: Warehouse, source: str) -> DataFrame:
 
 def stream_route_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fan a stream of mixed deliveries out to six tables, and report what became of each feed's records."""
-    return _fan_out(Logs(spark, data_dir), Warehouse(spark, output_dir), "deliveries")
+    return _fan_out(Logs(spark, data_dir), Warehouse.new(spark, output_dir), "deliveries")
 
 
 def stream_route_http_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route a stream of posted batches to the gateway and ad tables, and report what became of them."""
-    return _fan_out(Logs(spark, data_dir), Warehouse(spark, output_dir), "http_batches")
+    return _fan_out(Logs(spark, data_dir), Warehouse.new(spark, output_dir), "http_batches")
 
 
 def stream_process_syslog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Process syslog records continuously into separate tables of processed and failed ones."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.new(spark, output_dir)
     replay(Logs(spark, data_dir), ["syslog_records"], partial(start_syslog, warehouse=warehouse))
     return all_results(warehouse)
 
 
 def stream_dedupe_gateway(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest gateway posts as a stream, writing each event once although senders retry."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
+    logs, warehouse = Logs(spark, data_dir), Warehouse.new(spark, output_dir)
     replay(logs, ["http_batches"], partial(start_distinct_gateway, logs=logs, warehouse=warehouse))
     return warehouse.table(DISTINCT_GATEWAY_TABLE).read().selectExpr(*GATEWAY_IDENTITY)

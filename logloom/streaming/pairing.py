@@ -86,7 +86,7 @@ def start_pairing(
 
 def stream_join_waf_cdn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair firewall decisions with CDN responses, whichever arrives first and however late the other is."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
+    logs, warehouse = Logs(spark, data_dir), Warehouse.new(spark, output_dir)
 
     def start(waf_rows: DataFrame, lines: DataFrame) -> StreamingQuery:
         requests = logs.with_table("cdn_records", lines).rows(CDN, "edge_request_id", "response_status_code", "pop")

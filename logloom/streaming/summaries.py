@@ -14,7 +14,7 @@ from logloom.operators.dedupe import latest_per_key
 from logloom.operators.frames import summarize
 from logloom.operators.sessions import link_spans, spans
 from logloom.plans.cdn.playback import IN_SESSION
-from logloom.plans.cdn.traffic import BYTES
+from logloom.plans.cdn.traffic import BYTES_SENT
 from logloom.plans.logs import Logs
 from logloom.plans.media.metrics import SERIES
 from logloom.sources.envelopes import POSITION
@@ -78,14 +78,16 @@ def start_viewing_spells(
     merged with the stored spells of its sessions, so a record of any age can still join two of them.
     """
     session = ["cmcd_session_id"]
-    measures = {"requests": "count(*)", "stalls": "count_if(cmcd_buffer_starvation)", "bytes_sent": f"sum({BYTES})"}
+    measures = {"requests": "count(*)", "stalls": "count_if(cmcd_buffer_starvation)", "bytes_sent": BYTES_SENT}
 
     def join_up(pieces: DataFrame) -> DataFrame:
         return summarize(
             link_spans(pieces, session, gap_seconds),
             [*session, "session_start AS started_at"],
             ended_at="max(ended_at)",
-            **{name: f"sum({name})" for name in measures},
+            requests="sum(requests)",
+            stalls="sum(stalls)",
+            bytes_sent="if(count(bytes_sent) = count(*), try_sum(bytes_sent), NULL)",
         )
 
     def handle(batch: DataFrame, load: Load) -> None:
@@ -99,14 +101,14 @@ def start_viewing_spells(
 
 def stream_waf_action_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the dashboard's hourly requests per action current as firewall rows arrive."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.new(spark, output_dir)
     replay(Logs(spark, data_dir), ["waf_log"], partial(start_action_counts, warehouse=warehouse))
     return warehouse.table(ACTION_COUNTS_TABLE).read().drop(EVENT_DATE)
 
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest point of every encoder metric current from the stream of deliveries."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
+    logs, warehouse = Logs(spark, data_dir), Warehouse.new(spark, output_dir)
 
     def start(deliveries: DataFrame) -> StreamingQuery:
         points = logs.with_table("deliveries", deliveries).rows(ENCODER_METRICS, *SERIES, "unit", "value")
@@ -118,7 +120,7 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_playback_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track spells of continuous viewing as CDN records arrive."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
+    logs, warehouse = Logs(spark, data_dir), Warehouse.new(spark, output_dir)
 
     def start(lines: DataFrame) -> StreamingQuery:
         columns = ("cmcd_session_id", "cmcd_buffer_starvation", "response_content_bytes")

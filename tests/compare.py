@@ -48,7 +48,9 @@ def _same(one, other) -> bool:
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Both hold the same rows, repeats included, in any order."""
-    found, wanted = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected))
+    found, wanted = (
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected)
+    )
     for one, other in zip(found, wanted):
         assert set(one) == set(other), set(one) ^ set(other)
         differing = {name: (one[name], other[name]) for name in one if not _same(one[name], other[name])}

@@ -38,13 +38,14 @@ class Crowd(Random):
     def cdn(self, number: int) -> dict:
         host = self.hot("a.example", "a.example.net", "A.example", "-")
         pages = ["/", *(f"/p{n}" for n in range(14))]
+        site = self.one("https://a.example", f"http://{host}", "ftp://a.example")
         line = cdn_line(
             self.moment(),
             client_ip=self.client() or "-",
             edge_request_id=self.request_id() or "",
             request_host=host,
             request_full_path=self.one(*pages, "-", "/%2570%31?x=1", "https://a.example/p2#top"),
-            request_referer=self.one("https://a.example", f"http://{host}", "ftp://a.example") + self.one(*pages, "", "?x"),
+            request_referer=site + self.one(*pages, "", "?x"),
             response_content_type=self.hot("text/html;%20charset=utf-8", "video/mp4", "-"),
             response_status_code=self.one(200, 399, 400, 499, 500, 599, 600, "x"),
             response_content_bytes=self.one(0, 10, 10, 5_000_000_000, -1),
@@ -100,7 +101,8 @@ class Crowd(Random):
             }
         if feed in ("encoder_metrics", "packager_metrics"):
             labels = [("ChannelId", channel), ("Pipeline", self.one("0", "1")), ("Channel", self.hot("p1", "p1", "p2"))]
-            values = {"sum": self.one(30.0, 30.5, "31", 29.0, -900.0, "n/a"), "count": self.one(1, 1, 1, 2, 0), "min": 1}
+            total = self.one(30.0, 30.5, "31", 29.0, -900.0, "n/a")
+            values = {"sum": total, "count": self.one(1, 1, 1, 2, 0), "min": 1}
             names = ("SourceFrameRate", None) if feed == "encoder_metrics" else ("ServedBytes", "TakenBytes", "Other")
             return {
                 time_key: self.one(int, str)(millis(self.moment())),
@@ -172,7 +174,8 @@ class Crowd(Random):
 
     def syslog(self, number: int) -> dict:
         start = self.hot("", "", "<34>", "<192>") + self.one("Dec 31", "February  30", "Feb 29", "jan 1", "May 05")
-        line = f"{start} {self.one('23:59:60', '1:02:3.5')} h{number % 2} p{self.one('', '[7]', '[0]')}: \"ü\"\tok\nmore"
+        sender = f"h{number % 2} p{self.one('', '[7]', '[0]')}"
+        line = f"{start} {self.one('23:59:60', '1:02:3.5')} {sender}: \"ü\"\tok\nmore"
         arrived = at(self.one(0, -61 * DAY))
         data = self.one(*[encoded(line)] * 9, None, "!!")
         return {"record_id": f"r{number}", "batch_id": self.hot(1, 2, 3), "arrived_at": arrived, "data": data}
@@ -201,7 +204,8 @@ def crowded_tables(seed: int = 0) -> dict[str, list[dict]]:
     ]
     batches = [crowd.posted(number) for number in range(120)]
     # The log panel leaves the order of rows with equal time and id open, so only copies have both equal.
-    waf_log = list({(row["timestamp"], row["request_id"]): row for row in (crowd.waf_row() for _ in range(700))}.values())
+    drawn = [crowd.waf_row() for _ in range(700)]
+    waf_log = list({(row["timestamp"], row["request_id"]): row for row in drawn}.values())
     syslog = [crowd.syslog(number) for number in range(80)]
     backups = ["\n".join(json.dumps(crowd.delivered_event("waf")) for _ in range(30)) for _ in range(4)]
     return {

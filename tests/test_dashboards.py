@@ -106,11 +106,13 @@ def test_every_header_becomes_a_column(spark, sample):
 def test_headers_beyond_the_column_limit_stay_in_their_list(landing):
     rows = [{"timestamp": at(n), "http_headers": entries(("it's", "a"), (f"rare{n}", "b"))} for n in range(3)]
     promoted = rows_of(promote_all_headers(landing(waf_log=rows).table("waf_log"), max_columns=1))
-    assert [(row["header_it_s"], row["http_headers"]) for row in promoted] == [("a", row["http_headers"]) for row in rows]
+    assert [row["header_it_s"] for row in promoted] == ["a"] * 3
+    assert [row["http_headers"] for row in promoted] == [row["http_headers"] for row in rows]
     assert "header_rare0" not in promoted[0]
 
 
 def test_every_feed_panel_is_filled_and_replaced_by_the_next_refresh(spark, sample, landing, warehouse):
     panels = feed_dashboards_refresh(spark, sample, warehouse.path).select("dashboard", "panel").distinct()
-    assert set(panels.collect()) == {(section.dashboard, panel.name) for section in SECTIONS for panel in section.panels}
+    declared = {(section.dashboard, panel.name) for section in SECTIONS for panel in section.panels}
+    assert set(panels.collect()) == declared
     assert feed_dashboards_refresh(spark, landing().folder, warehouse.path).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from math import ceil, cos, pi
 from pathlib import Path
 from random import Random
@@ -142,7 +143,8 @@ def test_stall_scores_need_no_history(spark, landing):
 def test_the_forecast_beats_yesterday_and_nothing(spark, data_root):
     folder = str(data_root / "sf0.1")
     hourly = "SELECT pop, time_bucket(INTERVAL 1 HOUR, timestamp) AS bucket, count(*) AS n FROM ({}) GROUP BY ALL"
-    counts = Counter({(row["pop"], row["bucket"]): row["n"] for row in run_sql(folder, hourly.format(statement("ingest_cdn")))})
+    hours = run_sql(folder, hourly.format(statement("ingest_cdn")))
+    counts = Counter({(row["pop"], row["bucket"]): row["n"] for row in hours})
     rows = rows_of(cdn_traffic_forecast(spark, folder))
     assert len(rows) == 24 * len({pop for pop, bucket in counts if pop and bucket < at(86_400)})
     assert all(row["actual"] == counts[row["pop"], row["bucket"]] and row["forecast"] >= 0 for row in rows)
@@ -157,7 +159,8 @@ def test_the_forecast_learns_local_cycles_and_never_peeks(spark):
 
     peaks = {"east": 6, "west": 18}
     past = [(pop, at(hour * 3600), volume(hour, peak)) for pop, peak in peaks.items() for hour in range(-24 * 14, 0)]
-    hours = spark.createDataFrame([*past, ("east", at(0), 9000), ("new", at(0), 1)], "pop string, timestamp timestamp, n int")
+    future = [("east", at(0), 9000), ("new", at(0), 1)]
+    hours = spark.createDataFrame(past + future, "pop string, timestamp timestamp, n int")
     rows = rows_of(forecast_day(hours.selectExpr("*", "explode(sequence(1, n))"), START.date()))
     assert len(rows) == 48
     assert all(abs(row["forecast"] - volume(row["bucket"].hour, peaks[row["pop"]])) < 10 for row in rows)
@@ -203,11 +206,11 @@ def test_equal_clients_share_a_segment_and_unequal_ones_fill_them(spark, landing
 def test_planted_templates_are_recovered(spark, landing):
     # The users and logins in these messages are made up for the test.
     random = Random(5)
-    users = ["ada", "bo", "cy", "di", "ed", "flo", "gus", "hal", "ivy", "jo"]
+    user = partial(random.choice, ["ada", "bo", "cy", "di", "ed", "flo", "gus", "hal", "ivy", "jo"])
     planted = {
-        "session opened for <*> by <*>": lambda: f"session opened for {random.choice(users)} by {random.choice(users)}",
-        "session closed for <*> by <*>": lambda: f"session closed for {random.choice(users)}  by {random.choice(users)}",
-        "<*> logged out": lambda: f"{random.choice(users)} logged out",
+        "session opened for <*> by <*>": lambda: f"session opened for {user()} by {user()}",
+        "session closed for <*> by <*>": lambda: f"session closed for {user()}  by {user()}",
+        "<*> logged out": lambda: f"{user()} logged out",
         "queued id=<*> from <*>": lambda: f"queued id=a{random.randrange(999)} from 10.0.0.{random.randrange(99)}",
     }
     messages = [(template, make()) for template, make in planted.items() for _ in range(100)]

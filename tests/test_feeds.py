@@ -66,7 +66,8 @@ def test_cdn_rejects(landing):
     short_with_quoted_tab = cdn_line(request_cookie='"a\tb"').rpartition("\t")[0]
     lines = [good, None, "#Version: 1.0", good + "\t-", short_with_quoted_tab, cdn_line(timestamp="soon")]
     found = rejects(landing(cdn_records=cdn_records(*lines)).records("cdn"), [CDN]).collect()
-    assert [(row.reason, row.raw) for row in found] == [*(("bad_fields", line) for line in lines[1:5]), ("bad_time", lines[5])]
+    assert [row.reason for row in found] == ["bad_fields"] * 4 + ["bad_time"]
+    assert [row.raw for row in found] == lines[1:]
 
 
 def test_a_misfit_costs_only_its_own_column(landing):
@@ -153,7 +154,8 @@ def test_packager_tables_keep_every_undeclared_field(spark, sample, job, stated,
             if row["feed"] == "packager_ingress":
                 declared -= {"endpointArn", "endpointId"}
             others = {key: value for key, value in json.loads(pieces[place(row)]).items() if key not in declared}
-            row[column] = json.dumps(others, sort_keys=True, separators=(",", ":"), ensure_ascii=False) if others else None
+            compact = json.dumps(others, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+            row[column] = compact if others else None
             expected.append({name: row[name] for name in table.columns})
     assert any(row[column] for row in expected)
     assert_same_rows(table, expected)
@@ -205,7 +207,11 @@ def test_declared_json_feed(spark, landing):
 
 
 def test_declared_delimited_feed(landing):
-    columns = [Field("t", "epoch_seconds", 0, primary=True), Field("note", source=1), Field("far", source=9, default="d")]
+    columns = [
+        Field("t", "epoch_seconds", 0, primary=True),
+        Field("note", source=1),
+        Field("far", source=9, default="d"),
+    ]
     feed = Feed("lines", columns, delimiter="|", width=2)
     records = landing(cdn_records=cdn_records('1|"a|""b"""', "2|", "3|a|b")).records("cdn")
     assert normalize(records, feed).select("note", "far").collect() == [('a|"b"', "d"), ("", "d")]

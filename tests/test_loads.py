@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from itertools import permutations
 from unittest.mock import patch
 
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.feeds.gateway import GATEWAY
+from logloom.plans.cdn.traffic import cdn_top_paths, cdn_traffic_hourly
 from logloom.plans.ingest import loading
+from logloom.plans.ingest.feeds import ingest_gateway
 from logloom.plans.ingest.loading import LostRecords, ingest_all_feeds, read_posted_table
 from logloom.plans.ingest.raw import quarantine_rejects
 from logloom.plans.syslog.processor import FAILED_TABLE, PROCESSED_TABLE, Counts, replay_failed, store_processed
@@ -18,6 +21,7 @@ from logloom.plans.upkeep.retention import backfill, backfill_waf_from_files
 from logloom.plans.upkeep.upserts import merge_locations, merge_requests, upsert_waf_hourly_summary
 from logloom.storage.tables import Load, Warehouse
 from tests.builders import ROUTES, at, batch, cdn_line, cdn_records, delivery, encoded, iso, millis, syslog_records
+from tests.compare import rows_of
 from tests.stops import Stop, stop_before_publishing
 
 DAY = 86_400
@@ -63,6 +67,23 @@ def test_a_posted_table_holds_the_rows_of_all_its_transforms(spark, landing, war
     assert sorted(rows.collect()) == [("ad", None, "o"), ("gateway", "/v1", None)]
 
 
+def test_any_table_name_and_any_year_survive_being_stored(spark, landing):
+    names = ["", "x" * 400, "../{a,b}*"]
+    routes = [{**ROUTES[0], "route_id": number, "table_name": name} for number, name in enumerate(names)]
+    times = ["0001-01-01T00:00:00.000Z", "1582-10-10T12:00:00.000Z", "9999-12-31T23:59:59.999Z"]
+    batches = [batch(number, {"timestamp": times[number]}, table=name) for number, name in enumerate(names)]
+    rows = rows_of(ingest_gateway(spark, landing(http_batches=batches, feed_routes=routes).folder).orderBy("batch_id"))
+    assert [row["table_name"] for row in rows] == names
+    assert [row["timestamp"] for row in rows] == [datetime.fromisoformat(time) for time in times]
+
+
+def test_absurd_sizes_do_not_fail_a_report(spark, landing):
+    lines = [cdn_line(request_host="h", request_full_path=path, response_content_bytes=2**63 - 1) for path in "ab"]
+    folder = landing(cdn_records=cdn_records(*lines)).folder
+    assert [row.bytes_sent for row in cdn_traffic_hourly(spark, folder).collect()] == [None]
+    assert [row.byte_share for row in cdn_top_paths(spark, folder).collect()] == [0.5, 0.5]
+
+
 def test_the_quarantine_is_divided_by_source_and_reason(spark, landing, warehouse):
     logs = landing(cdn_records=cdn_records(None), syslog_records=syslog_records("?"), http_batches=[batch(1)])
     quarantine_rejects(spark, logs.folder, warehouse.path)

@@ -117,7 +117,8 @@ def test_hops_agree_in_one_task_and_level_by_level(spark, links_per_task):
 
 
 def test_flattening(spark):
-    event = {"a": {"b": [1.5, {"c": "2"}, None, []], "e": {}}, "a.e": True, "d": {"1": {"2": {"3": {"z": 1, "y": "é"}}}}}
+    deep = {"1": {"2": {"3": {"z": 1, "y": "é"}}}}
+    event = {"a": {"b": [1.5, {"c": "2"}, None, []], "e": {}}, "a.e": True, "d": deep}
     frame = spark.createDataFrame([(json.dumps(event),), ("{}",)], "text string")
     assert sorted(flatten_json(frame, "text", [], depth=4).collect(), key=lambda row: row[:2]) == [
         ("a.b[0]", "number", None, 1.5),

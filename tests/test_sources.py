@@ -5,17 +5,19 @@ from __future__ import annotations
 import gzip
 import json
 
+from logloom.feeds.cdn import CDN
 from logloom.plans.ingest.feeds import ingest_waf_folder
 from logloom.plans.ingest.raw import route_http_batches
-from logloom.sources.envelopes import unwrap
+from logloom.sources.envelopes import POSITION, unwrap
+from logloom.sources.files import read_lines
 from logloom.sources.replay import portions
-from tests.builders import ROUTES, at, batch, encoded, envelope, millis
+from tests.builders import ROUTES, at, batch, cdn_line, encoded, envelope, millis
 from tests.compare import rows_of
 
 
 def unwrapped(landing, *bodies) -> list[dict]:
     rows = [{"delivery_id": n, "feed": "f", "received_at": at(0), "body": body} for n, body in enumerate(bodies)]
-    return rows_of(unwrap(landing(deliveries=rows).table("deliveries")).orderBy("delivery_id", "record_pos", "piece_pos"))
+    return rows_of(unwrap(landing(deliveries=rows).table("deliveries")).orderBy(*POSITION))
 
 
 def test_a_broken_envelope_keeps_its_body(landing):
@@ -89,6 +91,13 @@ def test_a_folder_of_json_files(spark, tmp_path, warehouse):
     assert quarantined.collect() == [("day=1/a b%20.log", 1, "bad_json", "cut {")]
 
 
+def test_cdn_lines_from_files(spark, landing, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a.tsv").write_text(f"#Version: 1.0\n{cdn_line(1, pop='X')}\r\n{cdn_line(2, pop='Y')}\n")
+    rows = landing().with_table("cdn_records", read_lines(spark, str(tmp_path / "lines"))).rows(CDN, "pop").collect()
+    assert [row.pop for row in rows] == ["X", "Y"] and rows[0].record_id < rows[1].record_id
+
+
 def test_portions_hold_every_row_once(spark):
     numbers = [-(2**63), -1, 0, 0, 5, 2**63 - 1]
     frame = spark.createDataFrame([(number,) for number in numbers], "n bigint")

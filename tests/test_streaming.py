@@ -130,3 +130,9 @@ def test_pairing(logs, warehouse, run, holds):
 
     run(start, ["waf_log", "cdn_records"], f"{pairing.PAIRS_TABLE}.cdn")
     holds(pairing.PAIRS_TABLE, "stream_join_waf_cdn")
+
+
+def test_a_replay_refuses_a_warehouse_in_use(spark, logs, warehouse):
+    warehouse.table("t").append(spark.range(1))
+    with pytest.raises(FileExistsError):
+        ingest.stream_resume_waf(spark, logs.folder, warehouse.path)
