@@ -26,6 +26,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return [_plain(row) for row in frame.toArrow().to_pylist()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC)

@@ -17,8 +17,6 @@ from tests.builders import write_landing
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
-    # The tests run many short jobs, on which the JVM's optimizing compiler only wastes time.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # An awkward zone, to show that no result depends on the session's.

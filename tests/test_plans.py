@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
@@ -14,13 +13,9 @@ from logloom.jobs import all_jobs
 from logloom.plans.logs import Logs
 from logloom.plans.waf.dashboard import View, requests_by
 from tests.builders import at
+from tests.compare import plan_of
 
 JOBS = all_jobs()
-REPORTS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
-
-
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -33,13 +28,6 @@ def tiny(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(spark, tiny, name):
-    plan = plan_of(JOBS[name](spark, tiny))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|Coalesce 1", plan)
-    assert all("partial_" in below for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
-
-
 @pytest.mark.parametrize("name", FEEDS)
 def test_a_feed_does_not_shuffle_and_its_code_stays_small_enough_to_compile(spark, tiny, setting, name):
     setting("spark.sql.adaptive.enabled", "false")

@@ -10,7 +10,8 @@ import pytest
 
 def started(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[tuple, Future]]:
     """Start ``work`` for each selected case. Futures are keyed by its values, in order of parameter name."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {tuple(case[name] for name in sorted(case)): pool.submit(work, **case) for case in cases}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = {tuple(case[name] for name in sorted(case)): case for case in selected}
+    pool = ThreadPoolExecutor(6)
+    yield {key: pool.submit(work, **case) for key, case in cases.items()}
     pool.shutdown(cancel_futures=True)
