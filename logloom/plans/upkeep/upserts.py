@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.feeds.gateway import GATEWAY
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import literal
-from logloom.functions.times import HOUR, time_bucket, utc_date
+from logloom.functions.times import DAY, HOUR, time_bucket, utc_date
 from logloom.operators.dedupe import latest_per_key
 from logloom.operators.frames import summarize, with_columns
 from logloom.plans.gateway.geography import current_locations
@@ -62,10 +62,14 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return summarize(counts, SUMMARY_KEY, requests="sum(requests)", last_seen="max(last_seen)")
 
 
-def merge_hourly_summary(table: Table, rows: DataFrame, load: Load) -> None:
-    """Add firewall rows to the stored counts of their hours, however late they are."""
-    by = [f"{time_bucket('timestamp', HOUR)} AS bucket", *SUMMARY_KEY[1:]]
-    counts = summarize(rows, by, requests="count(*)", last_seen="max(timestamp)")
+def hourly_counts(rows: DataFrame, *also_by: str) -> DataFrame:
+    """Firewall requests and their latest time per hour, action and country."""
+    by = [f"{time_bucket('timestamp', HOUR)} AS bucket", *SUMMARY_KEY[1:], *also_by]
+    return summarize(rows, by, requests="count(*)", last_seen="max(timestamp)")
+
+
+def merge_hourly_summary(table: Table, counts: DataFrame, load: Load) -> None:
+    """Add ``hourly_counts`` to the stored counts of their hours, however late they are."""
     merge_by_date(table, counts, SUMMARY_KEY, "bucket", _add_up, load)
 
 
@@ -94,8 +98,9 @@ def upsert_gateway_requests(spark: SparkSession, data_dir: str, output_dir: str
 def upsert_waf_hourly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start an hourly summary from the stored firewall log, then add each day's new deliveries to it."""
     logs, table = Logs(spark, data_dir), Warehouse(spark, output_dir).table("waf_hourly")
-    merge_hourly_summary(table, logs.table("waf_log"), Load(logs.path("waf_log")))
+    merge_hourly_summary(table, hourly_counts(logs.table("waf_log")), Load(logs.path("waf_log")))
     delivered = logs.rows(WAF, *SUMMARY_KEY[1:], also=["received_at"])
-    for load, rows in daily_loads(delivered, Load(logs.folder)):
-        merge_hourly_summary(table, rows, load)
+    per_day = hourly_counts(delivered, f"{time_bucket('received_at', DAY)} AS received_at")
+    for load, counts in daily_loads(per_day, Load(logs.folder)):
+        merge_hourly_summary(table, counts.drop("received_at"), load)
     return table.read().drop(EVENT_DATE)

@@ -16,7 +16,7 @@ from logloom.operators.frames import cached, summarize, with_columns
 from logloom.plans.logs import Logs
 from logloom.plans.waf.threats import BLOCKED
 from logloom.session import run_together
-from logloom.storage.folders import materialize
+from logloom.storage.folders import materialize, materialize_counted
 from logloom.storage.models import saved_copy
 from logloom.storage.tables import Warehouse
 
@@ -84,7 +84,7 @@ def client_profiles(log: DataFrame) -> DataFrame:
     )
 
 
-def with_segments(profiles: DataFrame, segments: int = 5, restarts: int = 4) -> DataFrame:
+def with_segments(profiles: DataFrame, segments: int = 5, restarts: int = 8) -> DataFrame:
     """Add ``segment`` from the best of several k-means runs on the standardized ``BEHAVIOUR``."""
     profiles = materialize(profiles)
     moments = ", ".join(f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS deviation)" for axis in BEHAVIOUR)
@@ -99,12 +99,12 @@ def with_segments(profiles: DataFrame, segments: int = 5, restarts: int = 4) ->
     placed = with_columns(profiles, _point=f"array({', '.join(axes)})")
     # Most clients share their point with many others, so the distinct points are clustered, weighted.
     weighted = summarize(placed, ["_point"], clients="count(*)").withColumn("features", array_to_vector("_point"))
-    points = materialize(weighted)
-    runs = (
-        KMeans(k=segments, weightCol="clients", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed)
-        for seed in range(restarts)
-    )
-    models = run_together(profiles.sparkSession, [partial(run.fit, points) for run in runs])
+    points, distinct = materialize_counted(weighted)
+    # Among few points, the usual two sampling steps may find fewer starting centres than are needed.
+    init_steps = 2 if distinct > 20 * segments else segments
+    options = {"k": segments, "weightCol": "clients", "predictionCol": "segment", "initSteps": init_steps}
+    runs = [partial(KMeans(maxIter=100, tol=1e-3, seed=seed, **options).fit, points) for seed in range(restarts)]
+    models = run_together(profiles.sparkSession, runs)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(placed.withColumn("features", array_to_vector("_point"))).drop("_point", "features")
 
