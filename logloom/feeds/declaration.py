@@ -8,6 +8,7 @@ from typing import Any
 
 from logloom.feeds.types import FORMATTED_TYPES, TIME_TYPES, TYPES, raw_type
 from logloom.functions.sql import mentions
+from logloom.storage.tables import EVENT_DATE
 
 Source = str | int
 
@@ -123,7 +124,9 @@ class Feed:
         names = [column.name.lower() for column in self.columns if not isinstance(column, Derived)]
         if len(set(names)) != len(names):
             raise DeclarationError(f"feed {self.name!r} reads two columns of one name")
-        if any(isinstance(column, Derived) and column.name.lower() == primaries[0].lower() for column in self.columns):
+        if any(column.name.startswith("_") or column.name.lower() == EVENT_DATE for column in self.columns):
+            raise DeclarationError(f"feed {self.name!r}: {EVENT_DATE!r} and names that start with '_' are reserved")
+        if any(column.name.lower() == primaries[0].lower() for column in self.derived):
             raise DeclarationError(f"feed {self.name!r} must not replace its primary time once it is checked")
         if self.delimiter is not None and any(isinstance(column, CatchAll) for column in self.columns):
             raise DeclarationError(f"feed {self.name!r} has no named members for a catch-all")
@@ -158,6 +161,11 @@ class Feed:
         """The columns that are read from the record."""
         return [column for column in self.columns if isinstance(column, Field)]
 
+    @property
+    def derived(self) -> list[Derived]:
+        """The columns that are computed, in order."""
+        return [column for column in self.columns if isinstance(column, Derived)]
+
     @property
     def primary(self) -> Field:
         """The event time."""
@@ -175,9 +183,11 @@ class Feed:
         It accepts the same records, but the parser can skip all other values.
         """
         needed = {self.primary.name, *names, *([self.each.column] if self.each else [])}
-        for column in reversed(self.columns):
-            if column.name in needed and isinstance(column, Derived):
-                needed |= {other.name for other in self.columns if mentions(column.sql, other.name)}
+        size_before = 0
+        while len(needed) > size_before:
+            size_before = len(needed)
+            sql = " ".join(step.sql for step in self.derived if step.name in needed)
+            needed |= {column.name for column in self.columns if mentions(sql, column.name)}
         columns = [column for column in self.columns if column.name in needed]
         if any(isinstance(column, CatchAll) for column in columns):
             return self

@@ -11,7 +11,7 @@ from json import dumps
 
 from pyspark.sql import DataFrame
 
-from logloom.feeds.declaration import CatchAll, Derived, Feed, Field
+from logloom.feeds.declaration import CatchAll, Feed, Field
 from logloom.feeds.layouts import DOCUMENT, DelimitedLayout, JsonLayout
 from logloom.feeds.types import convert, raw_type
 from logloom.functions import json
@@ -19,8 +19,8 @@ from logloom.functions.sql import identifier, literal, literals
 from logloom.operators.derive import derive
 from logloom.operators.frames import evaluate_once
 from logloom.sources.records import FAULT, RAW, TEXT, Records
+from logloom.storage.quarantine import REJECT
 
-REJECT = "_reject"
 EVENT_TIME = "_time"
 
 Layout = DelimitedLayout | JsonLayout
@@ -51,11 +51,6 @@ def normalize(records: Records, feed: Feed, *, keep_rejects: bool = False) -> Da
     return frame.selectExpr(*map(identifier, names))
 
 
-def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed rows and the quarantine entries in what ``normalize`` gave with ``keep_rejects``."""
-    return rows.where(f"{REJECT} IS NULL").drop(REJECT), rows.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*")
-
-
 def with_event_time(records: Records, feeds: Sequence[Feed]) -> DataFrame:
     """The records with ``EVENT_TIME``, null where their feed rejects them, in one pass that reads only times.
 
@@ -103,7 +98,7 @@ def _steps(feed: Feed, layout: Layout, carried: Sequence[str]) -> Iterator[tuple
             yield column.name, EVENT_TIME if column.primary else _value(column, layout, feed.null_markers, carried)
         elif isinstance(column, CatchAll):
             yield column.name, json.other_members(TEXT, layout.top_level_keys)
-    yield from ((column.name, column.sql) for column in feed.columns if isinstance(column, Derived))
+    yield from ((column.name, column.sql) for column in feed.derived)
 
 
 def _time(feed: Feed, layout: Layout, carried: Sequence[str]) -> str:

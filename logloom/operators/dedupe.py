@@ -5,7 +5,7 @@ These are aggregations, so every task thins its own rows out before any are shuf
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,29 +13,29 @@ from logloom.functions.sql import identifier, identifiers
 from logloom.operators.frames import summarize, with_columns
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The first row of every key, whole and with its nulls."""
-    return _one_per_key(frame, keys, "min_by", order_by, {})
+def first_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], where: str = "true") -> DataFrame:
+    """The first row of every key, whole and with its nulls, if that row passes ``where``.
 
-
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
-    """The last row of every key, whole and with its nulls; ``totals`` are aggregates over all its rows."""
-    return _one_per_key(frame, keys, "max_by", order_by, totals)
+    Rows that do not pass still compete, but only their keys and order are shuffled.
+    """
+    by = [identifier(key) for key in keys]
+    row = f"if({where}, struct({identifiers(name for name in frame.columns if name not in keys)}), NULL)"
+    firsts = summarize(frame, by, _row=f"min_by({row}, struct({identifiers(order_by)}))")
+    return firsts.where("_row IS NOT NULL").selectExpr(*by, "_row.*")
 
 
-def first_per_id(frame: DataFrame, id_column: str, order_by: Sequence[str]) -> DataFrame:
-    """The first row of every id, and all rows that have none. ``order_by`` must identify a row.
+def first_per_id(frame: DataFrame, id_column: str, order_by: Sequence[str], where: str = "true") -> DataFrame:
+    """Like ``first_per_key``, but all rows without an id count. ``order_by`` must identify a row.
 
     Rows without an id are grouped by their own position, so they never meet in one task.
     """
     own = {f"_own_{name}": f"if({identifier(id_column)} IS NULL, {identifier(name)}, NULL)" for name in order_by}
-    return first_per_key(with_columns(frame, **own), [id_column, *own], order_by).drop(*own)
+    return first_per_key(with_columns(frame, **own), [id_column, *own], order_by, where).drop(*own)
 
 
-def _one_per_key(
-    frame: DataFrame, keys: Sequence[str], choose: str, order_by: Sequence[str], totals: Mapping[str, str]
-) -> DataFrame:
-    others = identifiers(name for name in frame.columns if name not in (*keys, *totals))
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
+    """The last row of every key, whole and with its nulls; ``totals`` are aggregates over all its rows."""
     by = [identifier(key) for key in keys]
-    chosen = summarize(frame, by, _row=f"{choose}(struct({others}), struct({identifiers(order_by)}))", **totals)
-    return chosen.selectExpr(*by, "_row.*", *map(identifier, totals))
+    row = f"struct({identifiers(name for name in frame.columns if name not in (*keys, *totals))})"
+    lasts = summarize(frame, by, _row=f"max_by({row}, struct({identifiers(order_by)}))", **totals)
+    return lasts.selectExpr(*by, "_row.*", *map(identifier, totals))

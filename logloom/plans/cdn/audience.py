@@ -68,7 +68,7 @@ def click_depths(requests: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
 def cdn_distinct_clients_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each host's daily and trailing-week audience from stored daily sketches."""
     logs, table = Logs(spark, data_dir), Warehouse(spark, output_dir).table("cdn_daily_clients")
-    add_daily_summaries(table, logs.rows(CDN, "request_host", "client_ip"), Load(logs.folder))
+    add_daily_summaries(table, logs.rows(CDN, "request_host", "client_ip"), logs.load)
     return audiences(table.read())
 
 

@@ -42,7 +42,7 @@ def network_quality(requests: DataFrame, asn_ranges: DataFrame, city_ranges: Dat
 def enrich_cdn_by_ip_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the client's network and city to every CDN request."""
     logs = Logs(spark, data_dir)
-    requests = logs.rows(CDN, "client_ip").drop("arrived_at")
+    requests = logs.rows(CDN, "client_ip").selectExpr("record_id", "timestamp", "client_ip")
     return enrich_by_address(requests, logs.table("asn_ranges"), logs.table("city_ranges"))
 
 

@@ -16,15 +16,15 @@ VIDEO = "cmcd_object_type = 'v'"
 PLAY_ORDER = ("timestamp", "record_id")
 
 
-def player_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """The requests that belong to a session, each once however often it was sent, with ``columns``."""
+def player_requests(requests: DataFrame, *columns: str, where: str = "true") -> DataFrame:
+    """The requests of sessions that pass ``where``, each once however often it was sent, with ``columns``."""
     narrow = requests.selectExpr("edge_request_id", "cmcd_session_id", *PLAY_ORDER, *columns)
-    return first_per_id(narrow, "edge_request_id", ["record_id"]).where(IN_SESSION).drop("edge_request_id")
+    return first_per_id(narrow, "edge_request_id", ["record_id"], f"{IN_SESSION} AND {where}").drop("edge_request_id")
 
 
 def video_steps(requests: DataFrame, *columns: str, where: str = "true") -> DataFrame:
     """Each video request that follows another in its session, with that one as ``previous``."""
-    video = player_requests(requests, "cmcd_object_type", *columns).where(f"{VIDEO} AND {where}")
+    video = player_requests(requests, "cmcd_object_type", *columns, where=f"{VIDEO} AND {where}")
     linked = with_previous(video.drop("cmcd_object_type"), ["cmcd_session_id"], PLAY_ORDER)
     return linked.where("previous IS NOT NULL")
 

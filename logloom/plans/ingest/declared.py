@@ -16,7 +16,7 @@ from logloom.operators.derive import derive
 from logloom.plans.ingest.loading import load_records
 from logloom.plans.logs import Logs
 from logloom.sources import http
-from logloom.storage.tables import EVENT_DATE, Load, Warehouse
+from logloom.storage.tables import EVENT_DATE, Warehouse
 
 GATEWAY_FUNCTIONS = {
     "class_of_status": """(code BIGINT) RETURNS STRING
@@ -47,7 +47,7 @@ def ingest_declared_feed(
         declaration = json.loads(files(__package__).joinpath("waf_decisions.json").read_text())
     feed = Feed.from_dict(declaration)
     logs = Logs(spark, data_dir)
-    table = load_records(Warehouse(spark, output_dir), logs.records(records_of), feed, Load(logs.folder))
+    table = load_records(Warehouse(spark, output_dir), logs.records(records_of), feed, logs.load)
     return table.read().drop(EVENT_DATE)
 
 

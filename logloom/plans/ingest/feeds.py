@@ -18,13 +18,14 @@ from logloom.operators.frames import union_all
 from logloom.plans.ingest.loading import POSTED_TO, load_feeds, load_records
 from logloom.plans.logs import Logs
 from logloom.sources.files import file_records, read_folder
-from logloom.storage.quarantine import quarantine, write_sorted
+from logloom.storage.folders import Folder
+from logloom.storage.quarantine import quarantine, write_apart
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    load_feeds(logs, warehouse, [feed], Load(logs.folder))
+    load_feeds(logs, warehouse, [feed], logs.load)
     return warehouse.table(feed.name).read().drop(EVENT_DATE, POSTED_TO, "received_at")
 
 
@@ -39,7 +40,7 @@ def ingest_waf(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def ingest_waf_by_delivery_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Like ``ingest_waf``, but timed by the envelope, for firewalls whose own clock cannot be trusted."""
+    """Fill the firewall table by delivery time instead, for a firewall whose clock cannot be trusted."""
     return _ingest(spark, data_dir, output_dir, waf_feed("@envelope_timestamp"))
 
 
@@ -81,7 +82,8 @@ def ingest_ad_avails(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_waf_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of firewall JSON files, line-delimited or pretty-printed, into the firewall table."""
     records = file_records(read_folder(spark, folder), "waf_files")
-    return load_records(Warehouse(spark, output_dir), records, WAF, Load(str(folder))).read().drop(EVENT_DATE)
+    table = load_records(Warehouse(spark, output_dir), records, WAF, Load(Folder(spark, folder).uri()))
+    return table.read().drop(EVENT_DATE)
 
 
 def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequence[Feed]) -> Table:
@@ -95,9 +97,9 @@ def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequ
         rest = f"* EXCEPT ({identifiers(records.position)})"
         rows = normalize(records, feed, keep_rejects=True)
         parts.append(rows.selectExpr(*records.position, f"{literal(feed.name)} AS feed", rest))
-    table, load = warehouse.table(name), Load(logs.folder)
+    table, load = warehouse.table(name), logs.load
     if not table.version().has(load):
-        written = write_sorted(table, union_all(parts), feeds[0].primary.name)
+        written = write_apart(table, union_all(parts), feeds[0].primary.name)
         quarantine(warehouse, written.rejected, load.part(name))
         table.publish(written.accepted, load)
     return table

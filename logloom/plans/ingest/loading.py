@@ -17,7 +17,7 @@ from logloom.plans.logs import Logs, has_known_feed
 from logloom.session import run_together
 from logloom.sources.records import Records
 from logloom.storage.folders import materialize
-from logloom.storage.quarantine import Sorted, quarantine, write_sorted
+from logloom.storage.quarantine import Written, quarantine, write_apart
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse, folder_name
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def load_records(
         return table
     rows = normalize(records, feed, keep_rejects=True)
     folders = {POSTED_TO: folder_name("table_name")} if "table_name" in records.kept else {}
-    written = write_sorted(table, with_columns(rows, **folders), feed.primary.name, list(folders))
+    written = write_apart(table, with_columns(rows, **folders), feed.primary.name, list(folders))
     if tally:
         # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
         _check_complete(written, feed, tally["records"] or records.frame.count())
@@ -52,7 +52,7 @@ def load_records(
     return table
 
 
-def _check_complete(written: Sorted, feed: Feed, expected: int) -> None:
+def _check_complete(written: Written, feed: Feed, expected: int) -> None:
     events = written.accepted_rows()
     if feed.each:
         events = events.where(f"coalesce({feed.each.position}, 0) = 0")
@@ -100,7 +100,7 @@ def ingest_all_feeds(
     if unknown := set(feeds) - set(FEEDS):
         raise ValueError(f"unknown feeds {sorted(unknown)}; there are {list(FEEDS)}")
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    load = Load(logs.folder)
+    load = logs.load
     pending = [FEEDS[name] for name in feeds if not warehouse.table(name).version().has(load)]
     if sum(feed in FEEDS_BY_SOURCE["deliveries"] for feed in pending) > 2:
         logs = logs.with_table("deliveries", _sorted_by_feed(logs.table("deliveries")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds import FEEDS_BY_SOURCE
-from logloom.feeds.normalize import REJECT, quarantine_entry, rejects
+from logloom.feeds.normalize import quarantine_entry, rejects
 from logloom.feeds.syslog import syslog_rule
 from logloom.operators.flatten import flatten_json
 from logloom.operators.frames import union_all
@@ -13,8 +13,8 @@ from logloom.operators.processing import FAILED, process_records
 from logloom.plans.logs import Logs
 from logloom.sources import envelopes, http
 from logloom.sources.records import RAW, Records
-from logloom.storage.quarantine import QUARANTINE, quarantine
-from logloom.storage.tables import Load, Warehouse, folder_name
+from logloom.storage.quarantine import QUARANTINE, REJECT, quarantine
+from logloom.storage.tables import Warehouse, folder_name
 
 
 def unwrap_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def route_http_batches(spark: SparkSession, data_dir: str, output_dir: str | Non
     The table ``posted_events`` has one folder per destination, and ``rejected`` for all that has none.
     """
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    records, load = logs.mixed_records("http_batches"), Load(logs.folder)
+    records, load = logs.mixed_records("http_batches"), logs.load
     columns = (*http.POSITION, "table_name", "transform_name", "feed", "status", "event")
     destination = folder_name("concat(table_name, '+', transform_name)")
     events = http.with_status(records).selectExpr(
@@ -67,5 +67,5 @@ def all_rejects(logs: Logs) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all rejected input with its reason and original text, without typing the good records."""
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    quarantine(warehouse, all_rejects(logs), Load(logs.folder))
+    quarantine(warehouse, all_rejects(logs), logs.load)
     return warehouse.table(QUARANTINE).read().drop("feed")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,9 @@ from logloom.operators.frames import Tally, spread
 from logloom.sources.envelopes import delivery_records
 from logloom.sources.http import posted_records, route
 from logloom.sources.landing import ROW_IDS, Landing
-from logloom.sources.records import RAW, Records, stream_lines
-from logloom.storage.tables import EVENT_DATE, Warehouse
+from logloom.sources.records import RAW, Records, line_records
+from logloom.storage.folders import Folder
+from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 
 
 class Logs(Landing):
@@ -26,6 +28,11 @@ class Logs(Landing):
     So a report can look at a fresh delivery, and the same job can run on a warehouse without parsing.
     """
 
+    @cached_property
+    def load(self) -> Load:
+        """The name under which tables remember this folder, however its path was spelled."""
+        return Load(Folder(self.spark, self.folder).uri())
+
     def table(self, name: str) -> DataFrame:
         """A landing table. In a warehouse, the table that the firewall feed fills serves as ``waf_log``."""
         stored = self._stored(WAF.name, instead_of=name) if name == "waf_log" else None
@@ -52,21 +59,22 @@ class Logs(Landing):
             raw = spread(raw, ROW_IDS[source])
         if source == "http_batches":
             return posted_records(raw, self.table("feed_routes"), feed_name, tally)
-        return delivery_records(raw, tally) if source == "deliveries" else stream_lines(raw, tally)
+        return delivery_records(raw, tally) if source == "deliveries" else line_records(raw, tally)
 
     def mixed_records(self, source: str) -> Records:
         """The raw records of all feeds in one landing table. Posted batches without a route are among them."""
         raw = self.table(source)
         if source == "http_batches":
             return posted_records(raw, self.table("feed_routes"))
-        return delivery_records(raw.where(has_known_feed(source))) if source == "deliveries" else stream_lines(raw)
+        return delivery_records(raw.where(has_known_feed(source))) if source == "deliveries" else line_records(raw)
 
     def rows(self, feed: Feed, *columns: str, also: Sequence[str] = ()) -> DataFrame:
         """A feed's typed rows: their position and time, and at least the named columns, or else all.
 
         ``also`` names columns that came with the records, such as ``received_at``.
         """
-        if (stored := self._stored(feed.name, instead_of=SOURCE_OF_FEED[feed.name])) is not None:
+        stored = self._stored(feed.name, instead_of=SOURCE_OF_FEED[feed.name])
+        if stored is not None and {*columns, *also} <= set(stored.columns):
             return stored
         records = self.records(feed.name)
         return normalize(replace(records, kept=(*records.kept, *also)), feed.only(columns) if columns else feed)

@@ -7,13 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds.normalize import REJECT
 from logloom.feeds.syslog import prioritized_syslog_rule, syslog_rule
 from logloom.operators.frames import Tally, summarize, union_all, with_columns
 from logloom.operators.processing import FAILED, OK, Rule, process_records
 from logloom.plans.logs import Logs
 from logloom.storage.folders import materialize
-from logloom.storage.quarantine import write_sorted
+from logloom.storage.quarantine import REJECT, write_apart
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +45,7 @@ def store_processed(warehouse: Warehouse, records: DataFrame, load: Load, rule:
     marked = with_columns(
         results, arrived_at=f"if({_PASSED}, arrived_at, NULL)", **{REJECT: f"if({_PASSED}, NULL, {original})"}
     )
-    written = write_sorted(table, marked, "arrived_at")
+    written = write_apart(table, marked, "arrived_at")
     warehouse.table(FAILED_TABLE).append(written.rejected, load, time_column="arrived_at")
     table.publish(written.accepted, load)
     counts = Counts(tally["processed"], tally["failed"])
@@ -84,14 +83,14 @@ def process_syslog_records(
 ) -> DataFrame:
     """Parse base64 syslog records into JSON records; one that does not parse fails alone."""
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    store_processed(warehouse, logs.table("syslog_records"), Load(logs.folder), rule)
+    store_processed(warehouse, logs.table("syslog_records"), logs.load, rule)
     return all_results(warehouse)
 
 
 def replay_failed_syslog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the failed syslog records whose only fault is a leading priority tag."""
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    store_processed(warehouse, logs.table("syslog_records"), Load(logs.folder))
+    store_processed(warehouse, logs.table("syslog_records"), logs.load)
     return replay_failed(warehouse).drop("batch_id", "arrived_at", "data")
 
 

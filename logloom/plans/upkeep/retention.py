@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds.normalize import normalize, split_rejects
+from logloom.feeds.normalize import normalize
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifier, literal
 from logloom.operators.dedupe import first_per_key
@@ -18,7 +18,7 @@ from logloom.session import run_together
 from logloom.sources import files
 from logloom.storage.folders import materialize
 from logloom.storage.merge import maintain
-from logloom.storage.quarantine import quarantine
+from logloom.storage.quarantine import quarantine, split_rejects
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 
 # The archive's tables: the landing table that each one copies, and its primary time.
@@ -37,7 +37,7 @@ DEFAULT_KEEP_FROM = date(2024, 2, 28)
 def archive(logs: Logs, warehouse: Warehouse, name: str) -> None:
     """Store a landing table whole as one of the ``ARCHIVE`` tables."""
     source, time_column = ARCHIVE[name]
-    warehouse.table(name).append(logs.table(source), Load(logs.folder), time_column=time_column)
+    warehouse.table(name).append(logs.table(source), logs.load, time_column=time_column)
 
 
 def daily_extent(warehouse: Warehouse, name: str, start: datetime, end: datetime) -> DataFrame:
@@ -90,8 +90,8 @@ def read_tables_by_primary_time(
 def backfill_waf_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load firewall deliveries, then fill the holes they left from the backup files."""
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    load_feeds(logs, warehouse, [WAF], Load(logs.folder))
-    backfill(warehouse, logs.table("waf_files"), Load(logs.path("waf_files")))
+    load_feeds(logs, warehouse, [WAF], logs.load)
+    backfill(warehouse, logs.table("waf_files"), logs.load.part("waf_files"))
     origin = "if(file_path IS NULL, 'delivery', 'file') AS origin"
     columns = ("request_id", "timestamp", "waf_action", "client_ip", "request_path", "waf_requestid")
     return warehouse.table(WAF.name).read().selectExpr(origin, *columns)

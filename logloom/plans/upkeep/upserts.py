@@ -88,19 +88,19 @@ def upsert_gateway_requests(spark: SparkSession, data_dir: str, output_dir: str
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
     table = warehouse.table("gateway_requests")
     rows = logs.rows(GATEWAY, "requestId", *REQUEST_FACTS)
-    for load, requests in daily_loads(rows, Load(logs.folder)):
+    for load, requests in daily_loads(rows, logs.load):
         merge_requests(warehouse, requests, load)
     if not table.exists():
-        merge_requests(warehouse, rows, Load(logs.folder))
+        merge_requests(warehouse, rows, logs.load)
     return table.read().drop("received_at", EVENT_DATE)
 
 
 def upsert_waf_hourly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start an hourly summary from the stored firewall log, then add each day's new deliveries to it."""
     logs, table = Logs(spark, data_dir), Warehouse(spark, output_dir).table("waf_hourly")
-    merge_hourly_summary(table, hourly_counts(logs.table("waf_log")), Load(logs.path("waf_log")))
+    merge_hourly_summary(table, hourly_counts(logs.table("waf_log")), logs.load.part("waf_log"))
     delivered = logs.rows(WAF, *SUMMARY_KEY[1:], also=["received_at"])
     per_day = hourly_counts(delivered, f"{time_bucket('received_at', DAY)} AS received_at")
-    for load, counts in daily_loads(per_day, Load(logs.folder)):
+    for load, counts in daily_loads(per_day, logs.load):
         merge_hourly_summary(table, counts.drop("received_at"), load)
     return table.read().drop(EVENT_DATE)

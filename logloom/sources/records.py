@@ -35,7 +35,7 @@ class Records:
     kept: tuple[str, ...] = ()
 
 
-def stream_lines(lines: DataFrame, tally: Tally | None = None) -> Records:
+def line_records(lines: DataFrame, tally: Tally | None = None) -> Records:
     """Records from a stream of log lines with ``record_id``, ``arrived_at`` and ``line``."""
     if tally:
         lines = tally.watch(lines, records="1")

@@ -24,6 +24,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address."""
+        return self._fs.makeQualified(self._root).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self._fs.makeQualified(self._root).toUri().getPath()

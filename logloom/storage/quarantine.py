@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logloom.feeds.normalize import REJECT
 from logloom.storage.tables import Draft, Load, Table, Warehouse
 
 QUARANTINE = "quarantine"
+# The column in which a rejected row carries what is to be set aside; it is null in every other row.
+REJECT = "_reject"
 
 _NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
 
@@ -21,9 +22,14 @@ def quarantine(warehouse: Warehouse, entries: DataFrame, load: Load | None = Non
     warehouse.table(QUARANTINE).append(entries, load, partition_by=["source", "reason"])
 
 
+def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, and the content of the others' ``REJECT`` column. Both read ``rows``."""
+    return rows.where(f"{REJECT} IS NULL").drop(REJECT), rows.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*")
+
+
 @dataclass(frozen=True)
-class Sorted:
-    """Written rows, told apart into those for the table and those for the quarantine."""
+class Written:
+    """Written but unpublished rows, told apart into those for the table and those to set aside."""
 
     table: Table
     accepted: Draft
@@ -34,17 +40,15 @@ class Sorted:
         return self.table.read(self.accepted.partitions, self.accepted.schema)
 
 
-def write_sorted(
-    table: Table, rows: DataFrame, time_column: str | None, partition_by: Sequence[str] = ()
-) -> Sorted:
+def write_apart(table: Table, rows: DataFrame, time_column: str, partition_by: Sequence[str] = ()) -> Written:
     """Write rows that have a ``REJECT`` column, without publishing them.
 
-    A rejected row has null in the last partition column, so Spark's own partitioned write puts the
-    few rejects in folders of their own, and the input need not be parsed again to find them.
+    A rejected row has no time, so Spark's own partitioned write puts the few rejects in folders of
+    their own, and the input need not be parsed again to find them.
     """
     draft = table.draft(rows, time_column=time_column, partition_by=partition_by)
     rejected = {name: writes for name, writes in draft.partitions.items() if name.endswith(_NULL_PARTITION)}
     accepted = {name: writes for name, writes in draft.partitions.items() if name not in rejected}
     schema = StructType([column for column in draft.schema if column.name != REJECT])
     entries = table.read(rejected, StructType([draft.schema[REJECT]])).selectExpr(f"{REJECT}.*")
-    return Sorted(table, replace(draft, schema=schema, partitions=accepted), entries)
+    return Written(table, replace(draft, schema=schema, partitions=accepted), entries)

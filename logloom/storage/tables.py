@@ -160,6 +160,8 @@ class Table:
         label: str = "load",
     ) -> Draft:
         """Write rows into a new folder without a shuffle, in time order within each file."""
+        if _WRITE in map(str.lower, rows.columns):
+            raise ValueError(f"a table cannot have a column {_WRITE!r}; its folders are named so")
         if time_column:
             rows = with_columns(rows, **{EVENT_DATE: utc_date(identifier(time_column))})
             partition_by = [*partition_by, EVENT_DATE]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from logloom.feeds import FEEDS_BY_SOURCE, SOURCE_OF_FEED
 from logloom.feeds.cdn import CDN
 from logloom.feeds.declaration import Feed
 from logloom.feeds.gateway import GATEWAY
-from logloom.feeds.normalize import normalize, split_rejects
+from logloom.feeds.normalize import normalize
 from logloom.feeds.syslog import syslog_rule
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifiers, literal
@@ -26,7 +27,7 @@ from logloom.plans.syslog.processor import Counts, all_results, store_processed
 from logloom.sources.http import POSITION
 from logloom.sources.replay import replay
 from logloom.storage.merge import partitions_of
-from logloom.storage.quarantine import QUARANTINE, quarantine
+from logloom.storage.quarantine import QUARANTINE, quarantine, split_rejects
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
 from logloom.streaming.sink import for_each_load
 
@@ -45,7 +46,8 @@ def start_feeds(
     (source,) = {SOURCE_OF_FEED[feed.name] for feed in feeds}
 
     def handle(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
+        # A routed batch is read once per feed and once more for what has no route.
+        with nullcontext() if source == "cdn_records" else cached(batch):
             load_feeds(logs.with_table(source, batch), warehouse, feeds, load)
 
     return for_each_load(raw, warehouse, "+".join(sorted(feed.name for feed in feeds)), handle, interval)

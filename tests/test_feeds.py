@@ -8,7 +8,7 @@ import pytest
 
 from logloom.feeds.ads import AD
 from logloom.feeds.cdn import CDN
-from logloom.feeds.declaration import DeclarationError, Feed, Field
+from logloom.feeds.declaration import DeclarationError, Derived, Feed, Field
 from logloom.feeds.gateway import GATEWAY
 from logloom.feeds.media import ENCODER, ENCODER_METRICS, PACKAGER_EGRESS
 from logloom.feeds.normalize import normalize, rejects
@@ -175,6 +175,12 @@ def test_a_cut_down_feed_gives_the_same_values(landing):
     assert (full["level"], full["region"], full["account_id"], full["message"]) == ("warning", "r1", "42", "[x] y")
 
 
+def test_a_cut_down_feed_keeps_what_its_later_steps_need():
+    steps = [Derived("x", "upper(a)"), Derived("a", "b")]
+    feed = Feed("f", [Field(**TIME), *map(Field, "abc"), *steps])
+    assert feed.only(["x"]).stored == ["t", "a", "b", "x"]
+
+
 def test_declared_json_feed(spark, landing):
     declaration = {
         "name": "custom",
@@ -229,6 +235,8 @@ def test_declared_delimited_feed(landing):
         {"columns": [TIME, {"name": "a", "source": 3}]},
         {"columns": [TIME, {"name": "a", "colour": "red"}]},
         {"columns": [TIME, {"name": "t", "sql": "NULL"}]},
+        {"columns": [TIME, {"name": "event_date"}]},
+        {"columns": [TIME, {"name": "_text"}]},
         {"columns": [{**TIME, "source": 0}], "delimiter": ","},
         {"columns": [{**TIME, "source": 0}, {"name": "rest", "catch_all": True}], "delimiter": ",", "width": 1},
         {},

@@ -39,8 +39,8 @@ def test_a_restarted_ingest_loses_and_repeats_nothing(spark, landing, warehouse)
     )
     with stop_before_publishing("waf"), pytest.raises(Stop):
         ingest_all_feeds(spark, logs.folder, warehouse.path, ["cdn", "waf"])
-    for _ in range(2):
-        report = ingest_all_feeds(spark, logs.folder, warehouse.path, ["cdn", "waf"])
+    for spelling in (logs.folder, f"file:{logs.folder}/"):
+        report = ingest_all_feeds(spark, spelling, warehouse.path, ["cdn", "waf"])
         assert sorted((row.feed, row.event_date.day, row.row_count) for row in report.collect()) == [
             ("cdn", 2, 1),
             ("waf", 1, 1),
