@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.storage.folders import Folder
 from logloom.storage.tables import Load, Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 def for_each_load(
     stream: DataFrame,
@@ -35,3 +40,18 @@ def for_each_load(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(handle_batch).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A query started in this block keeps its state in ``count`` parts, whatever the session shuffles with.
+
+    Every part costs a task and a file per batch, which thousands of parts make slow for a small state.
+    """
+    with _STARTING:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)

@@ -21,12 +21,13 @@ from logloom.sources.envelopes import POSITION
 from logloom.sources.replay import replay
 from logloom.storage.merge import KEY_BUCKET, merge_by_date, merge_by_key
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
-from logloom.streaming.sink import for_each_load
+from logloom.streaming.sink import for_each_load, state_partitions
 
 ACTION_COUNTS_TABLE = "waf_action_counts"
 LATEST_POINTS_TABLE = "latest_metrics"
 SPELLS_TABLE = "viewing_spells"
 
+COUNT_STATE_PARTS = 8
 SERIES_BUCKETS = 16
 
 
@@ -55,7 +56,8 @@ def start_action_counts(
         # Counts only grow, so merging a batch twice is harmless, and Spark needs it run to save its state.
         merge_by_date(warehouse.table(ACTION_COUNTS_TABLE), changed, keys, "window_start", newest)
 
-    return for_each_load(counts, warehouse, ACTION_COUNTS_TABLE, handle, interval, output_mode="update")
+    with state_partitions(waf_rows.sparkSession, COUNT_STATE_PARTS):
+        return for_each_load(counts, warehouse, ACTION_COUNTS_TABLE, handle, interval, output_mode="update")
 
 
 def start_latest_points(points: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -26,7 +26,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", TEST_SETTINGS)
+    # A task may fail once and is then tried again, as on a cluster.
+    session = build_session("local[*,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -8,17 +8,21 @@ from itertools import permutations
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from logloom.feeds.cdn import CDN
 from logloom.feeds.gateway import GATEWAY
+from logloom.operators.frames import Tally
 from logloom.plans.cdn.traffic import cdn_top_paths, cdn_traffic_hourly
 from logloom.plans.ingest import loading
 from logloom.plans.ingest.feeds import ingest_gateway
-from logloom.plans.ingest.loading import LostRecords, ingest_all_feeds, read_posted_table
+from logloom.plans.ingest.loading import LostRecords, ingest_all_feeds, load_records, read_posted_table
 from logloom.plans.ingest.raw import quarantine_rejects
 from logloom.plans.syslog.processor import FAILED_TABLE, PROCESSED_TABLE, Counts, replay_failed, store_processed
 from logloom.plans.upkeep.retention import backfill, backfill_waf_from_files
 from logloom.plans.upkeep.upserts import merge_locations, merge_requests, upsert_waf_hourly_summary
+from logloom.sources.records import line_records
 from logloom.storage.tables import Load, Warehouse
 from tests.builders import ROUTES, at, batch, cdn_line, cdn_records, delivery, encoded, iso, millis, syslog_records
 from tests.compare import rows_of
@@ -50,6 +54,20 @@ def test_a_restarted_ingest_loses_and_repeats_nothing(spark, landing, warehouse)
         assert sorted(reasons) == ["bad_fields", "bad_time", "unrouted"]
 
 
+def test_a_task_that_dies_midway_costs_and_repeats_nothing(spark, landing, warehouse, setting):
+    def dies_once(batches):
+        for number, rows in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("the executor is gone")
+            yield rows
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    raw = landing(cdn_records=cdn_records(*[cdn_line(), "short"] * 50)).table("cdn_records")
+    tally = Tally()
+    table = load_records(warehouse, line_records(raw.mapInArrow(dies_once, raw.schema), tally), CDN, Load("in"), tally)
+    assert table.read().count() == warehouse.table("quarantine").read().count() == 50
+
+
 def test_an_ingest_that_drops_records_publishes_nothing(spark, landing, warehouse):
     logs = landing(cdn_records=cdn_records(cdn_line(), cdn_line()))
     normalize = loading.normalize
