@@ -18,7 +18,7 @@ from logloom.functions import json
 from logloom.functions.sql import identifier, literal, literals
 from logloom.operators.derive import derive
 from logloom.operators.frames import evaluate_once
-from logloom.sources.records import FAULT, RAW, TEXT, Records
+from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
 from logloom.storage.quarantine import REJECT
 
 EVENT_TIME = "_time"
@@ -36,7 +36,9 @@ def normalize(records: Records, feed: Feed, *, keep_rejects: bool = False) -> Da
     carried = records.frame.columns
     frame = evaluate_once(layout.parse(records.frame), EVENT_TIME, _time(feed, layout, carried))
     if keep_rejects:
-        entry = quarantine_entry(records, literal(feed.name), _reason(layout))
+        name = literal(feed.name)
+        owner = f"if({FAULT} = '{UNROUTED}', feed, {name})" if records.has_unrouted else name
+        entry = quarantine_entry(records, owner, _reason(layout))
         frame = evaluate_once(frame, REJECT, f"if({EVENT_TIME} IS NULL, {entry}, NULL)")
     else:
         frame = frame.where(f"{EVENT_TIME} IS NOT NULL")

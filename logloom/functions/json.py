@@ -41,11 +41,8 @@ def fits_object(attempt: str) -> str:
 
 def is_object(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON object."""
-    return f"({parse_object(text)} <=> named_struct('items', {_marked_object()}, 'error', string(NULL)))"
-
-
-def _marked_object() -> str:
-    return f"array(named_struct('{_END}', string(NULL)), named_struct('{_END}', ''))"
+    object_then_mark = f"array(named_struct('{_END}', string(NULL)), named_struct('{_END}', ''))"
+    return f"({parse_object(text)} <=> named_struct('items', {object_then_mark}, 'error', string(NULL)))"
 
 
 def parsed_object(attempt: str, text: str) -> str:

@@ -57,8 +57,9 @@ def stall_examples(requests: DataFrame) -> DataFrame:
     steps = video_steps(requests, *PLAYER_STATE).selectExpr(
         "cmcd_session_id", "timestamp AS next_time", "cmcd_buffer_starvation <=> true AS next_stalled", "previous.*"
     )
-    steps_of = f"floor(log2({{}} + 0.01) * {STEPS_PER_DOUBLING})"
-    signals = ", ".join(f"coalesce(double({steps_of.format(signal)}), {_NO_SIGNAL})" for signal in _SIGNALS)
+    signals = ", ".join(
+        f"coalesce(double(floor(log2({signal} + 0.01) * {STEPS_PER_DOUBLING})), {_NO_SIGNAL})" for signal in _SIGNALS
+    )
     return steps.selectExpr(
         "record_id", "cmcd_session_id", "timestamp", "next_time", "next_stalled", f"array({signals}) AS signals"
     )
@@ -100,6 +101,7 @@ def forecast_day(requests: DataFrame, day: date) -> DataFrame:
     )
     cycles = materialize(_own_cycles(history))
     shared, variety = _network_cycle(cycles)
+    # Every day has a weight of its own.
     ((weighted_days,),) = history.selectExpr("sum(DISTINCT weight)").collect()
 
     trust = f"coalesce(try_divide({literal(variety)}, {literal(variety)} + noise), 0)"
@@ -149,7 +151,8 @@ def cdn_stall_predictor(
     trained = train_stall_model(examples.where(f"next_time < {literal(cutoff)}"))
     model = saved_copy(Warehouse(spark, output_dir), "cdn_stalls", trained)
     unseen = examples.where(f"timestamp >= {literal(cutoff)}").withColumn("features", array_to_vector("signals"))
-    return model.transform(unseen).selectExpr("record_id", "cmcd_session_id", "next_stalled", "prediction AS score")
+    score = "least(greatest(prediction, 0), 1) AS score"
+    return model.transform(unseen).selectExpr("record_id", "cmcd_session_id", "next_stalled", score)
 
 
 def cdn_traffic_forecast(spark: SparkSession, data_dir: str, day: date = DEFAULT_FORECAST_DAY) -> DataFrame:

@@ -15,7 +15,7 @@ from logloom.functions.sql import literal
 from logloom.operators.frames import Tally, summarize, union_all, with_columns
 from logloom.plans.logs import Logs, has_known_feed
 from logloom.session import run_together
-from logloom.sources.records import Records
+from logloom.sources.records import UNROUTED, Records
 from logloom.storage.folders import materialize
 from logloom.storage.quarantine import Written, quarantine, write_apart
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse, folder_name
@@ -47,7 +47,14 @@ def load_records(
     if tally:
         # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
         _check_complete(written, feed, tally["records"] or records.frame.count())
-    quarantine(warehouse, written.rejected, load.part(feed.name))
+    shares = {feed.name: f"reason != '{UNROUTED}'"}
+    if records.has_unrouted:
+        # Filed under the source's name, so that it is set aside once whichever feeds come across it.
+        shares[records.source] = f"reason = '{UNROUTED}'"
+    run_together(
+        warehouse.spark,
+        [partial(quarantine, warehouse, written.rejected.where(shares[name]), load.part(name)) for name in shares],
+    )
     table.publish(written.accepted, load)
     return table
 
@@ -67,17 +74,15 @@ def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Lo
 
     After a stop, the same call finishes the tables that were still missing the load.
     """
+    # One feed of each source picks up its unrouted input, which then needs no pass of its own.
+    sweepers = {SOURCE_OF_FEED[feed.name]: feed.name for feed in feeds}.values()
 
     def load_feed(feed: Feed) -> None:
         tally = Tally() if check else None
-        load_records(warehouse, logs.records(feed.name, tally, use_idle_cores=True), feed, load, tally)
-
-    def set_aside_unrouted(source: str) -> None:
-        quarantine(warehouse, logs.unrouted(source), load.part(source))
+        records = logs.records(feed.name, tally, with_unrouted=feed.name in sweepers, use_idle_cores=True)
+        load_records(warehouse, records, feed, load, tally)
 
-    routed = {SOURCE_OF_FEED[feed.name] for feed in feeds} - {"cdn_records"}
-    actions = [partial(load_feed, feed) for feed in feeds]
-    run_together(logs.spark, [*actions, *(partial(set_aside_unrouted, source) for source in routed)])
+    run_together(logs.spark, [partial(load_feed, feed) for feed in feeds])
 
 
 def read_posted_table(warehouse: Warehouse, table_name: str) -> DataFrame:

@@ -55,13 +55,8 @@ def all_rejects(logs: Logs) -> DataFrame:
     failed = process_records(logs.table("syslog_records").selectExpr("*", f"data AS {RAW}"), syslog_rule)
     failed = failed.where(f"result = '{FAILED}'")
     syslog_entry = quarantine_entry(Records(failed, "syslog_records", ("record_id",)), "'syslog'", "result")
-    return union_all(
-        [
-            *(rejects(logs.mixed_records(source), feeds) for source, feeds in FEEDS_BY_SOURCE.items()),
-            logs.unrouted("deliveries"),
-            failed.selectExpr(f"inline(array({syslog_entry}))"),
-        ]
-    )
+    of_feeds = [rejects(logs.mixed_records(source), feeds) for source, feeds in FEEDS_BY_SOURCE.items()]
+    return union_all([*of_feeds, failed.selectExpr(f"inline(array({syslog_entry}))")])
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

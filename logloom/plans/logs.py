@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from logloom.feeds import FEEDS_BY_SOURCE, SOURCE_OF_FEED
 from logloom.feeds.declaration import Feed
-from logloom.feeds.normalize import normalize, quarantine_entry
+from logloom.feeds.normalize import normalize
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import literal, literals
 from logloom.operators.frames import Tally, spread
 from logloom.sources.envelopes import delivery_records
 from logloom.sources.http import posted_records, route
 from logloom.sources.landing import ROW_IDS, Landing
-from logloom.sources.records import RAW, Records, line_records
+from logloom.sources.records import Records, line_records
 from logloom.storage.folders import Folder
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 
@@ -46,27 +46,30 @@ class Logs(Landing):
         table = Warehouse(self.spark, self.folder).table(name)
         return table.read() if table.exists() else None
 
-    def records(self, feed_name: str, tally: Tally | None = None, *, use_idle_cores: bool = False) -> Records:
+    def records(
+        self, feed_name: str, tally: Tally | None = None, *, with_unrouted: bool = False, use_idle_cores: bool = False
+    ) -> Records:
         """The raw records that were sent to one of the built-in feeds.
 
+        ``with_unrouted`` adds the input of the same landing table that belongs to no feed at all.
         ``use_idle_cores`` spreads a small input over more tasks, which pays if every column is needed.
         """
         source = SOURCE_OF_FEED[feed_name]
-        raw = self.table(source)
-        if source == "deliveries":
-            raw = raw.where(f"feed = {literal(feed_name)}")
+        raw = self._with_feed(source)
+        if "feed" in raw.columns:
+            own = f"feed = {literal(feed_name)}"
+            raw = raw.where(f"{own} OR NOT {has_known_feed(source)}" if with_unrouted else own)
         if use_idle_cores:
-            raw = spread(raw, ROW_IDS[source])
-        if source == "http_batches":
-            return posted_records(raw, self.table("feed_routes"), feed_name, tally)
-        return delivery_records(raw, tally) if source == "deliveries" else line_records(raw, tally)
+            raw = spread(raw, ROW_IDS[source], self.table(source))
+        return _cut(raw, source, tally, with_unrouted)
 
     def mixed_records(self, source: str) -> Records:
-        """The raw records of all feeds in one landing table. Posted batches without a route are among them."""
+        """All raw records of one landing table, whichever feed they belong to, if any."""
+        return _cut(self._with_feed(source), source, None, with_unrouted=True)
+
+    def _with_feed(self, source: str) -> DataFrame:
         raw = self.table(source)
-        if source == "http_batches":
-            return posted_records(raw, self.table("feed_routes"))
-        return delivery_records(raw.where(has_known_feed(source))) if source == "deliveries" else line_records(raw)
+        return route(raw, self.table("feed_routes")) if source == "http_batches" else raw
 
     def rows(self, feed: Feed, *columns: str, also: Sequence[str] = ()) -> DataFrame:
         """A feed's typed rows: their position and time, and at least the named columns, or else all.
@@ -79,14 +82,12 @@ class Logs(Landing):
         records = self.records(feed.name)
         return normalize(replace(records, kept=(*records.kept, *also)), feed.only(columns) if columns else feed)
 
-    def unrouted(self, source: str) -> DataFrame:
-        """Quarantine entries for the ``deliveries`` or ``http_batches`` that belong to no feed."""
-        raw = self.table(source)
-        if source == "http_batches":
-            raw = route(raw, self.table("feed_routes"))
-        strays = raw.where(f"NOT {has_known_feed(source)}").withColumnRenamed("body", RAW)
-        entry = quarantine_entry(Records(strays, source, (ROW_IDS[source],)), "feed", "'unrouted'")
-        return strays.selectExpr(f"inline(array({entry}))")
+
+def _cut(raw: DataFrame, source: str, tally: Tally | None, with_unrouted: bool) -> Records:
+    if source == "cdn_records":
+        return line_records(raw, tally)
+    cut = delivery_records if source == "deliveries" else posted_records
+    return replace(cut(raw, tally, has_known_feed(source)), has_unrouted=with_unrouted)
 
 
 def has_known_feed(source: str) -> str:

@@ -51,12 +51,13 @@ def message_shape(message: str) -> str:
 def learn_templates(shapes: DataFrame, max_variants: int = 5, min_word_share: float = 0.2) -> DataFrame:
     """The ``template`` of each ``(program, shape)``, given the number of ``messages`` that have it.
 
-    A program's shapes of equal length and first word form a family, and one place in a family is a
-    slot. A slot that is filled by more than ``max_variants`` different words holds a parameter, such
-    as a user name. Its words become wildcards, except those that have ``min_word_share`` of it. For
-    the first word's own slot, the second word stands in for it.
+    A slot is one word position among a program's shapes of equal length and first word; for the first
+    position itself, of equal second word. A slot that more than ``max_variants`` different words fill
+    holds a parameter, such as a user name. Its words become wildcards, except those that fill it in at
+    least ``min_word_share`` of the messages.
     """
-    words = shapes.selectExpr("*", "split(shape, ' ') AS words", "md5(concat(program, ' ', shape)) AS shape_id")
+    keyed = with_columns(shapes, shape_id="md5(concat(program, ' ', shape))")
+    words = with_columns(keyed, words="split(shape, ' ')")
     words = words.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
         "shape_id",
         "messages",
@@ -73,7 +74,6 @@ def learn_templates(shapes: DataFrame, max_variants: int = 5, min_word_share: fl
     # The list gathered here is the words of a single message.
     in_order = f"sort_array(collect_list(struct(place, coalesce(constant, '{WILDCARD}') AS word))).word"
     templates = summarize(marked, ["shape_id"], template=f"array_join({in_order}, ' ')")
-    keyed = with_columns(shapes, shape_id="md5(concat(program, ' ', shape))")
     return keyed.join(templates, "shape_id").drop("shape_id")
 
 

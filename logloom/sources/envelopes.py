@@ -8,22 +8,23 @@ from logloom.functions import json
 from logloom.functions.encoding import from_base64, utf8_text
 from logloom.functions.times import read_epoch_millis
 from logloom.operators.frames import Tally, evaluate_once
-from logloom.sources.records import FAULT, RAW, TEXT, Records
+from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
 
 POSITION = ("delivery_id", "record_pos", "piece_pos")
 
 _FIELDS = ("requestId: string", "timestamp: string", "records: array<struct<data: string>>")
 
 
-def delivery_records(deliveries: DataFrame, tally: Tally | None = None) -> Records:
+def delivery_records(deliveries: DataFrame, tally: Tally | None = None, routed: str = "true") -> Records:
     """Cut envelopes into the JSON events they carry, without a shuffle and without losing any input.
 
     Each row also has the delivery's ``feed`` and ``received_at``, and the envelope's own id and time
     as ``envelope_id`` and ``envelope_timestamp``. A broken envelope gives one ``bad_envelope`` row,
-    and a record that is not base64 of UTF-8 one ``bad_record`` row.
+    a record that is not base64 of UTF-8 one ``bad_record`` row, and a delivery whose ``feed`` fails the
+    condition ``routed`` one ``unrouted`` row.
     """
     context = ("delivery_id", "feed", "received_at", "envelope_id", "envelope_timestamp")
-    records = _open(deliveries).selectExpr(
+    records = _open(deliveries, routed).selectExpr(
         *context,
         "payloads IS NULL AS broken",
         "posexplode(coalesce(payloads, array(body))) AS (record_pos, data)",
@@ -32,7 +33,8 @@ def delivery_records(deliveries: DataFrame, tally: Tally | None = None) -> Recor
     pieces = records.selectExpr(
         *context,
         "if(broken, NULL, record_pos) AS record_pos",
-        f"CASE WHEN broken THEN 'bad_envelope' WHEN payload IS NULL THEN 'bad_record' END AS {FAULT}",
+        f"""CASE WHEN NOT {routed} THEN '{UNROUTED}' WHEN broken THEN 'bad_envelope'
+                 WHEN payload IS NULL THEN 'bad_record' END AS {FAULT}""",
         f"if(payload IS NULL, array(data), {json.split_payload('payload')}) AS pieces",
     )
     if tally:
@@ -51,7 +53,7 @@ def delivery_records(deliveries: DataFrame, tally: Tally | None = None) -> Recor
     return Records(frame, "deliveries", POSITION)
 
 
-def _open(deliveries: DataFrame) -> DataFrame:
+def _open(deliveries: DataFrame, routed: str) -> DataFrame:
     """Add the envelope's id, time and list of base64 ``payloads``; all null if it is broken."""
     parsed = evaluate_once(deliveries, "attempt", json.parse_object("body", _FIELDS))
     found = "get(attempt.items, 0)"
@@ -69,7 +71,7 @@ def _open(deliveries: DataFrame) -> DataFrame:
         "*",
         f"if(envelope.records IS NULL, NULL, {envelope_id}) AS envelope_id",
         "if(envelope.records IS NULL, NULL, envelope.timestamp) AS envelope_timestamp",
-        "envelope.records.data AS payloads",
+        f"if({routed}, envelope.records.data, NULL) AS payloads",
     )
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logloom.functions import json
-from logloom.functions.sql import literal
 from logloom.operators.frames import Tally, evaluate_once, summarize
-from logloom.sources.records import FAULT, RAW, TEXT, Records
+from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
 
 POSITION = ("batch_id", "event_pos")
 
@@ -30,32 +29,22 @@ def route(batches: DataFrame, routes: DataFrame) -> DataFrame:
     return asked.join(targets, ["table_name", "asked"], "left").drop("asked")
 
 
-def posted_records(
-    batches: DataFrame, routes: DataFrame, feed: str | None = None, tally: Tally | None = None
-) -> Records:
-    """Cut the batches, or those routed to ``feed``, into their events.
+def posted_records(batches: DataFrame, tally: Tally | None = None, routed: str = "(feed IS NOT NULL)") -> Records:
+    """Cut batches that went through ``route`` into their events.
 
-    A batch without a route gives one ``unrouted`` row, and one whose body is no JSON array a
-    ``bad_body`` row. The quarantine keeps the whole body, which is what a sender can post again.
+    A batch whose ``feed`` fails the condition ``routed`` gives one ``unrouted`` row, and one whose body
+    is no JSON array a ``bad_body`` row. The quarantine keeps the whole body, which is what a sender can
+    post again.
     """
-    routed = route(batches, routes)
-    if feed is not None:
-        routed = routed.where(f"feed = {literal(feed)}")
     context = ("batch_id", "table_name", "transform_name", "feed", "received_at")
-    opened = evaluate_once(routed, "events", f"if(feed IS NULL, NULL, {json.array_elements('body')})")
+    opened = evaluate_once(batches, "events", f"if({routed}, {json.array_elements('body')}, NULL)")
     if tally:
         opened = tally.watch(opened, records="if(events IS NULL, 1, size(events))")
-    events = opened.selectExpr(
-        *context,
-        f"CASE WHEN feed IS NULL THEN 'unrouted' WHEN events IS NULL THEN 'bad_body' END AS {FAULT}",
-        f"body AS {RAW}",
-        "events",
-    ).selectExpr(
+    fault = f"CASE WHEN NOT {routed} THEN '{UNROUTED}' WHEN events IS NULL THEN 'bad_body' END"
+    events = opened.selectExpr(*context, f"{fault} AS {FAULT}", f"body AS {RAW}", "events").selectExpr(
         *context, FAULT, RAW, f"posexplode(coalesce(events, array(string(NULL)))) AS (event_pos, {TEXT})"
     )
-    frame = events.selectExpr(
-        *context, f"if({FAULT} IS NULL, event_pos, NULL) AS event_pos", TEXT, FAULT, RAW
-    )
+    frame = events.selectExpr(*context, f"if({FAULT} IS NULL, event_pos, NULL) AS event_pos", TEXT, FAULT, RAW)
     return Records(frame, "http_batches", POSITION, kept=("table_name", "received_at"))
 
 

@@ -15,6 +15,9 @@ TEXT = "_text"
 FAULT = "_fault"
 RAW = "_raw"
 
+# The fault of input that belongs to no feed.
+UNROUTED = "unrouted"
+
 
 @dataclass(frozen=True)
 class Records:
@@ -27,12 +30,14 @@ class Records:
         source: What the quarantine calls this input.
         position: One to three columns that identify a record: an id and positions within it.
         kept: Further columns that are stored with the typed row.
+        has_unrouted: Whether all of the source's ``UNROUTED`` input is among the rows.
     """
 
     frame: DataFrame
     source: str
     position: tuple[str, ...]
     kept: tuple[str, ...] = ()
+    has_unrouted: bool = False
 
 
 def line_records(lines: DataFrame, tally: Tally | None = None) -> Records:

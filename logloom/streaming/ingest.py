@@ -46,8 +46,7 @@ def start_feeds(
     (source,) = {SOURCE_OF_FEED[feed.name] for feed in feeds}
 
     def handle(batch: DataFrame, load: Load) -> None:
-        # A routed batch is read once per feed and once more for what has no route.
-        with nullcontext() if source == "cdn_records" else cached(batch):
+        with cached(batch) if len(feeds) > 1 else nullcontext():
             load_feeds(logs.with_table(source, batch), warehouse, feeds, load)
 
     return for_each_load(raw, warehouse, "+".join(sorted(feed.name for feed in feeds)), handle, interval)
@@ -80,10 +79,10 @@ def start_distinct_gateway(
     table = warehouse.table(DISTINCT_GATEWAY_TABLE)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        posted = logs.with_table("http_batches", batch)
-        with cached(normalize(posted.records(GATEWAY.name), GATEWAY, keep_rejects=True)) as rows:
+        records = logs.with_table("http_batches", batch).records(GATEWAY.name, with_unrouted=True)
+        with cached(normalize(records, GATEWAY, keep_rejects=True)) as rows:
             events, rejected = split_rejects(rows)
-            quarantine(warehouse, rejected.union(posted.unrouted("http_batches")), load)
+            quarantine(warehouse, rejected, load)
             table.append(_not_yet_written(events, table), load, time_column="timestamp")
 
     return for_each_load(batches, warehouse, DISTINCT_GATEWAY_TABLE, handle, interval)

@@ -68,7 +68,8 @@ def test_fan_out(logs, warehouse, run, holds):
     run(partial(ingest.start_feeds, logs=logs, warehouse=warehouse, feeds=feeds), ["deliveries"], "encoder")
     holds("waf", "ingest_waf")
     holds("encoder", "ingest_encoder_logs")
-    expected = logs.unrouted("deliveries")
+    expected = rejects(logs.mixed_records("deliveries"), feeds).where("reason = 'unrouted'")
+    assert expected.count() == 3
     for feed in feeds:
         expected = expected.union(rejects(logs.records(feed.name), [feed]))
     assert_same_rows(warehouse.table("quarantine").read(), expected)
