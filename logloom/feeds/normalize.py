@@ -6,6 +6,7 @@ frames. Values pass through null markers, then typing, then defaults, then the d
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from json import dumps
 
@@ -60,8 +61,12 @@ def with_event_time(records: Records, feeds: Sequence[Feed]) -> DataFrame:
     """
     carried = records.frame.columns
     layout = _layout(feeds[0].only([])) if len(feeds) == 1 else JsonLayout(feed.primary for feed in feeds)
-    times = " ".join(f"WHEN {literal(feed.name)} THEN {_time(feed, layout, carried)}" for feed in feeds)
-    return evaluate_once(layout.parse(records.frame), EVENT_TIME, f"CASE {_feed_name(records, feeds)} {times} END")
+    readers = defaultdict(list)
+    for feed in feeds:
+        readers[_time(feed, layout, carried)].append(feed.name)
+    name = _feed_name(records, feeds)
+    cases = " ".join(f"WHEN {name} IN ({literals(users)}) THEN {time}" for time, users in readers.items())
+    return evaluate_once(layout.parse(records.frame), EVENT_TIME, f"CASE {cases} END")
 
 
 def rejects(records: Records, feeds: Sequence[Feed]) -> DataFrame:

@@ -30,19 +30,25 @@ def flatten_json(
     ``keep`` columns a row has ``path``, ``kind``, and ``number_value`` for a number or ``text_value``
     for a string, boolean or container, the last as compact JSON with sorted keys.
     """
-    members = "try_variant_get({}, '$', 'map<string,variant>')"
-    elements = "try_variant_get(_node, '$', 'array<variant>')"
-    nodes = frame.selectExpr(*keep, f"explode({members.format(f'try_parse_json({text})')}) AS (path, _node)")
+
+    def members(node: str) -> str:
+        return f"try_variant_get({node}, '$', 'map<string,variant>')"
+
+    # Only a node that the last step produced can have children; the others are leaves already.
+    fresh = "if(_is_new, _node, NULL)"
+    top_level = members(f"try_parse_json({text})")
+    nodes = frame.selectExpr(*keep, f"explode({top_level}) AS (path, _node)", "true AS _is_new")
     to_member = f"concat(path, {literal(key_marks[0])}, _key, {literal(key_marks[1])})"
     to_element = f"concat(path, {literal(index_marks[0])}, _index, {literal(index_marks[1])})"
     for _ in range(depth - 1):
         nodes = (
-            nodes.selectExpr("*", f"explode_outer({members.format('_node')}) AS (_key, _member)")
-            .selectExpr("*", f"posexplode_outer({elements}) AS (_index, _element)")
+            nodes.selectExpr("*", f"explode_outer({members(fresh)}) AS (_key, _member)")
+            .selectExpr("*", f"posexplode_outer(try_variant_get({fresh}, '$', 'array<variant>')) AS (_index, _element)")
             .selectExpr(
                 *keep,
                 f"coalesce({to_member}, {to_element}, path) AS path",
                 "coalesce(_member, _element, _node) AS _node",
+                "_key IS NOT NULL OR _index IS NOT NULL AS _is_new",
             )
         )
     leaves = evaluate_once(nodes, "_type", "schema_of_variant(_node)").selectExpr("*", f"{_KIND} AS kind")

@@ -32,6 +32,8 @@ from logloom.storage.tables import EVENT_DATE, Warehouse
 # Rows meet views on their day's place in a cycle of this many days, so even a view of all time is
 # listed a bounded number of times.
 _CYCLE_DAYS = 64
+# A selection's values are shelved by hash, so a row is compared with a few of them and not with all.
+_SHELVES = 64
 
 
 def rows_in_range(log: DataFrame, views: DataFrame) -> DataFrame:
@@ -41,31 +43,39 @@ def rows_in_range(log: DataFrame, views: DataFrame) -> DataFrame:
     """
     first_day, last_day = epoch_day("range_start"), epoch_day("range_end")
     days = f"sequence({first_day}, least({last_day}, {first_day} + {_CYCLE_DAYS - 1}))"
-    listed = views.where("range_start <= range_end").selectExpr(
+    chosen = views.where("range_start <= range_end").selectExpr(
         "view_id",
         "range_start",
         "range_end",
         "interval_seconds",
-        *(f"{_active_values(name)} AS _chosen_{name}" for name in SELECTIONS),
-        f"explode(transform({days}, day -> pmod(day, {_CYCLE_DAYS}))) AS _day",
+        *(f"{_shelved_values(name)} AS _chosen_{name}" for name in SELECTIONS),
     )
-    # Headers are looked up once per row here, and not once per row and view in the join.
+    listed = chosen.selectExpr("*", f"explode(transform({days}, day -> pmod(day, {_CYCLE_DAYS}))) AS _day")
+    # Headers are looked up and hashed once per row here, and not once per row and view in the join.
     tested = ", ".join(f"{value} AS {name}" for name, value in SELECTIONS.items())
+    shelves = ", ".join(f"{_shelf(f'_tested.{name}')} AS {name}" for name in SELECTIONS)
     rows = evaluate_once(_within_any_view(log, views), "_tested", f"struct({tested})")
-    rows = with_columns(rows, _day=f"pmod({epoch_day('timestamp')}, {_CYCLE_DAYS})")
+    rows = evaluate_once(rows, "_shelves", f"struct({shelves})")
+    rows = evaluate_once(rows, "_day", f"pmod({epoch_day('timestamp')}, {_CYCLE_DAYS})")
     paired = lookup(rows, listed, ["_day"], "inner", "timestamp >= range_start AND timestamp <= range_end")
     passes = " AND ".join(
-        f"(_chosen_{name} IS NULL OR array_contains(_chosen_{name}, _tested.{name}))" for name in SELECTIONS
+        f"(_chosen_{name} IS NULL OR array_contains(get(_chosen_{name}, _shelves.{name}), _tested.{name}))"
+        for name in SELECTIONS
     )
     return paired.selectExpr(
         "view_id", "interval_seconds", *log.columns, "_tested.host", f"coalesce({passes}, false) AS selected"
     )
 
 
-def _active_values(selection: str) -> str:
-    """A selection's values, or null if it is off."""
+def _shelf(value: str) -> str:
+    return f"pmod(hash({value}), {_SHELVES})"
+
+
+def _shelved_values(selection: str) -> str:
+    """A selection's values as one list per shelf, or null if it is off."""
     values = f"array_except({selection}, array('', NULL))"
-    return f"if(size({values}) > 0 AND NOT array_contains({values}, {literal(ALL)}), {values}, NULL)"
+    shelves = f"transform(sequence(0, {_SHELVES - 1}), shelf -> filter({values}, value -> {_shelf('value')} = shelf))"
+    return f"if(size({values}) > 0 AND NOT array_contains({values}, {literal(ALL)}), {shelves}, NULL)"
 
 
 def _within_any_view(log: DataFrame, views: DataFrame) -> DataFrame:

@@ -10,12 +10,21 @@ from pyspark.sql import DataFrame
 from logloom.feeds import FEEDS
 from logloom.feeds.normalize import normalize
 from logloom.jobs import all_jobs
+from logloom.plans.ingest.raw import all_rejects
 from logloom.plans.logs import Logs
 from logloom.plans.waf.dashboard import View, requests_by
+from logloom.plans.waf.saved_views import view_counts
 from tests.builders import at
 from tests.compare import plan_of
 
 JOBS = all_jobs()
+# The JVM only interprets a method of more bytes than this.
+JIT_LIMIT = 8000
+
+
+def longest_method(frame: DataFrame) -> int:
+    generated = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated)))
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -33,8 +42,15 @@ def test_a_feed_does_not_shuffle_and_its_code_stays_small_enough_to_compile(spar
     setting("spark.sql.adaptive.enabled", "false")
     rows = normalize(Logs(spark, tiny).records(name), FEEDS[name], keep_rejects=True)
     assert all("asked" in exchange for exchange in re.findall(r"Exchange hash.*", plan_of(rows)))
-    generated = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8000
+    assert longest_method(rows) <= JIT_LIMIT
+
+
+def test_the_widest_report_steps_stay_small_enough_to_compile(spark, tiny, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    logs = Logs(spark, tiny)
+    counts = view_counts(logs.table("waf_log"), logs.table("dashboard_views"))
+    for frame in (counts, all_rejects(logs), JOBS["feed_arrival_lag"](spark, tiny)):
+        assert longest_method(frame) <= JIT_LIMIT
 
 
 @pytest.mark.parametrize("name", ["cdn_latency_percentiles", "cdn_bitrate_switches", "gateway_route_health"])
