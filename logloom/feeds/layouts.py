@@ -67,15 +67,14 @@ class JsonLayout:
     fault = "bad_json"
 
     def __init__(self, fields: Iterable[Field]) -> None:
+        wanted = [
+            (pointer, raw_type(field.type)) for field in fields for pointer in field.sources if pointer.startswith("/")
+        ]
+        self.top_level_keys = [_steps(pointer)[0] for pointer, _ in wanted]
         self._tree: Tree = {}
-        self._in_schema: set[tuple[str, str]] = set()
-        self.top_level_keys: list[str] = []
-        for field in fields:
-            for pointer in field.sources:
-                if pointer.startswith("/"):
-                    self.top_level_keys.append(_steps(pointer)[0])
-                    if _plant(self._tree, _steps(pointer), raw_type(field.type)):
-                        self._in_schema.add((pointer, raw_type(field.type)))
+        self._in_schema = {(pointer, leaf) for pointer, leaf in wanted if _plant(self._tree, _steps(pointer), leaf)}
+        # Where a lookup's top-level member is read as text too, rows without that member skip the lookup.
+        self._as_text = {key for key in self.top_level_keys if _plant(self._tree, [key], "string")}
 
     def parse(self, frame: DataFrame) -> DataFrame:
         """Add ``DOCUMENT``."""
@@ -87,7 +86,8 @@ class JsonLayout:
         steps = _steps(source)
         if (source, spark_type) in self._in_schema:
             return ".".join([DOCUMENT, *map(identifier, steps)])
-        return f"if({DOCUMENT} IS NULL, NULL, try_variant_get({json.variant_at(TEXT, steps)}, '$', '{spark_type}'))"
+        start = f"{DOCUMENT}.{identifier(steps[0])}" if steps[0] in self._as_text else DOCUMENT
+        return f"if({start} IS NULL, NULL, try_variant_get({json.variant_at(TEXT, steps)}, '$', '{spark_type}'))"
 
     def scalar(self, source: Source) -> str:
         """The text at a pointer; null if an object or a list is there."""

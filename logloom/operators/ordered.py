@@ -1,6 +1,6 @@
 """Calculations along a key's rows in time order, without sorting all of them in one task.
 
-Each works within slices of time and then stitches the slices together from one summary row each.
+Each works within slices of that order and then stitches the slices together from one summary row each.
 """
 
 from __future__ import annotations
@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 from logloom.functions.sql import identifier, identifiers
 from logloom.functions.times import MINUTE, time_bucket
 from logloom.operators.frames import summarize, with_columns
+from logloom.storage.folders import materialize
 
 SLICE_SECONDS = 2 * MINUTE
 
 
 def with_previous(
-    frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], slice_seconds: int = SLICE_SECONDS
+    frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], slices: int | None = None
 ) -> DataFrame:
     """Add ``previous``: the key's preceding row as a struct, or null for its first row.
 
-    ``order_by`` starts with a time column and must be unique within a key. The frame is read twice,
-    so it should end in an aggregation, whose shuffle Spark then reuses.
+    ``order_by`` must be unique within a key. The slices are ranges of about equally many rows, one per
+    shuffle partition unless ``slices`` says otherwise, so even a burst at a single instant is split.
     """
     key = identifiers(keys)
+    ranged = frame.repartitionByRange(*([slices] if slices else []), *keys, *order_by)
+    # The ranges come from a sample. Writing them out makes both readers below see the same ones.
     rows = with_columns(
-        frame,
-        _slice=time_bucket(order_by[0], slice_seconds),
+        materialize(with_columns(ranged, _slice="spark_partition_id()")),
         _order=f"struct({identifiers(order_by)})",
         _row=f"struct({identifiers(name for name in frame.columns if name not in keys)})",
     )

@@ -39,7 +39,7 @@ def ingest_declared_feed(
     declaration: Mapping[str, Any] | None = None,
     records_of: str = "waf",
 ) -> DataFrame:
-    """Load the records sent to a built-in feed into a table that the user declares as plain data.
+    """Load the records sent to any feed into a table that the user declares as plain data.
 
     Without a ``declaration`` this uses ``waf_decisions.json``, a slim table of the firewall's decisions.
     """

@@ -49,11 +49,13 @@ class Logs(Landing):
     def records(
         self, feed_name: str, tally: Tally | None = None, *, with_unrouted: bool = False, use_idle_cores: bool = False
     ) -> Records:
-        """The raw records that were sent to one of the built-in feeds.
+        """The raw records that were sent to a feed. A feed that is not built in is looked for in ``deliveries``.
 
         ``with_unrouted`` adds the input of the same landing table that belongs to no feed at all.
         ``use_idle_cores`` spreads a small input over more tasks, which pays if every column is needed.
         """
+        if feed_name not in SOURCE_OF_FEED:
+            return delivery_records(self.table("deliveries").where(f"feed = {literal(feed_name)}"), tally)
         source = SOURCE_OF_FEED[feed_name]
         raw = self._with_feed(source)
         if "feed" in raw.columns:
@@ -76,7 +78,7 @@ class Logs(Landing):
 
         ``also`` names columns that came with the records, such as ``received_at``.
         """
-        stored = self._stored(feed.name, instead_of=SOURCE_OF_FEED[feed.name])
+        stored = self._stored(feed.name, instead_of=SOURCE_OF_FEED.get(feed.name, "deliveries"))
         if stored is not None and {*columns, *also} <= set(stored.columns):
             return stored
         records = self.records(feed.name)

@@ -212,6 +212,26 @@ def test_declared_json_feed(spark, landing):
     ]
 
 
+def test_the_declaration_in_the_readme(spark, landing):
+    declaration = {
+        "name": "logins",
+        "null_markers": ["-"],
+        "functions": {"domain": "(mail STRING) RETURNS STRING RETURN substring_index(mail, '@', -1)"},
+        "columns": [
+            {"name": "timestamp", "type": "epoch_millis", "primary": True},
+            {"name": "user", "source": ["/user/mail", "/mail"], "hidden": True},
+            {"name": "attempts", "type": "uint8", "default": 1},
+            {"name": "organization", "sql": "domain(user)"},
+            {"name": "rest", "catch_all": True},
+        ],
+    }
+    # This login is made up for the test.
+    event = {"timestamp": millis(0), "user": {"mail": "-"}, "mail": "someone@a.example", "via": "web"}
+    logs = landing(deliveries=[delivery(1, "logins", event), delivery(2, "waf", event)])
+    rows = ingest_declared_feed(spark, logs.folder, declaration=declaration, records_of="logins")
+    assert rows.select("attempts", "organization", "rest").collect() == [(1, "a.example", '{"via":"web"}')]
+
+
 def test_declared_delimited_feed(landing):
     columns = [
         Field("t", "epoch_seconds", 0, primary=True),

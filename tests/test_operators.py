@@ -21,14 +21,15 @@ from tests.compare import assert_same_rows, rows_of
 KEYS = ["hot"] * 5 + ["a", "b", None]
 
 
-def test_previous_row_across_slices(spark):
+@pytest.mark.parametrize("instants", [40, 1])
+def test_previous_row_across_slices(spark, instants):
     random = Random(1)
-    rows = [(random.choice(KEYS), at(random.randrange(40) * 30), number) for number in range(300)]
+    rows = [(random.choice(KEYS), at(random.randrange(instants) * 30), number) for number in range(300)]
     frame = spark.createDataFrame(rows, "key string, timestamp timestamp, id int")
     expected, last = {}, {}
     for key, _, number in sorted(rows, key=lambda row: row[1:]):
         expected[number], last[key] = last.get(key), number
-    linked = with_previous(frame, ["key"], ["timestamp", "id"], slice_seconds=60)
+    linked = with_previous(frame, ["key"], ["timestamp", "id"], slices=20)
     assert sorted(linked.select("id", "previous.id").collect()) == sorted(expected.items())
 
 

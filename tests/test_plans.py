@@ -53,11 +53,15 @@ def test_the_widest_report_steps_stay_small_enough_to_compile(spark, tiny, setti
         assert longest_method(frame) <= JIT_LIMIT
 
 
-@pytest.mark.parametrize("name", ["cdn_latency_percentiles", "cdn_bitrate_switches", "gateway_route_health"])
+@pytest.mark.parametrize("name", ["cdn_latency_percentiles", "gateway_route_health"])
 def test_raw_input_is_scanned_once_although_the_plan_forks(spark, sample, name):
     assert len(re.findall(r"FileScan parquet \[[^]]*(?:line|body)#", final_plan(JOBS[name](spark, sample)))) == 1
 
 
+def test_neighbouring_requests_are_linked_without_parsing_again(spark, tiny):
+    assert "line#" not in plan_of(JOBS["cdn_bitrate_switches"](spark, tiny))
+
+
 @pytest.mark.parametrize("name", ["cdn_top_paths", "waf_picker_top_values", "ad_fill_rates", "ad_creative_frequency"])
 def test_rank_limits_apply_before_the_shuffle(spark, tiny, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, tiny)))
