@@ -86,13 +86,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once into scratch Parquet and read it back.
 
     This cuts its lineage in a way that survives lost executors, and gives the optimizer its true size.
     """
     path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
