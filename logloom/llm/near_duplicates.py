@@ -150,25 +150,45 @@ def _connect(nodes: DataFrame, similarity: Similarity, nodes_per_chunk: int) ->
     chunked = _members(nodes, nodes_per_chunk).selectExpr("*", f"explode({chunks}) AS chunk")
     labels = roots(_verify(with_columns(chunked, tile="xxhash64(cell, chunk)"), similarity))
 
-    members = _with_root(nodes.where("size(cells) > 0"), labels).selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    members = _with_root(nodes, labels).selectExpr("explode(cells) AS cell", "node", "root", "n_shingles", "text")
+    divided, any_divided = _divided_cells(members, nodes_per_chunk)
+    if not any_divided:
+        return labels
+    members = materialize(_within_reach(join_groups(members, divided, ["cell"], "node"), nodes, similarity))
     parts = summarize(members, ["cell", "root"], n="count(*)", shingles="sum(n_shingles)")
     cells = summarize(parts, ["cell"], n="sum(n)", shingles="sum(shingles)", core="max(struct(n, shingles, root))")
-    divided, any_divided = materialize_counted(
-        cells.where(f"n > core.n AND {_chunks('n', 'shingles', nodes_per_chunk)} > 1").selectExpr(
-            "cell",
-            "core.root AS core_root",
-            f"{_chunks('core.n', 'core.shingles', nodes_per_chunk)} AS core_chunks",
-            f"{_chunks('(n - core.n)', '(shingles - core.shingles)', nodes_per_chunk)} AS open_chunks",
-        )
+    layouts = cells.where("n > core.n").selectExpr(
+        "cell",
+        "core.root AS core_root",
+        f"{_chunks('core.n', 'core.shingles', nodes_per_chunk)} AS core_chunks",
+        f"{_chunks('(n - core.n)', '(shingles - core.shingles)', nodes_per_chunk)} AS open_chunks",
     )
-    if not any_divided:
-        return labels
     chunk = "IF(root = core_root, open_chunks + pmod(xxhash64(node), core_chunks), pmod(xxhash64(node), open_chunks))"
-    members = join_groups(members, divided, ["cell"], "node")
-    remaining = tiles(members, chunk, "open_chunks + core_chunks", "open_chunks")
+    remaining = tiles(join_groups(members, layouts, ["cell"], "node"), chunk, "open_chunks + core_chunks", "open_chunks")
     return roots(_verify(remaining, similarity).union(labels))
 
 
+def _divided_cells(members: DataFrame, nodes_per_chunk: int) -> tuple[DataFrame, int]:
+    """The cells that have several chunks and still several roots, and their number."""
+    chunks = _chunks("count(*)", "sum(n_shingles)", nodes_per_chunk)
+    cells = summarize(members, ["cell"], divided=f"{chunks} > 1 AND min(root) < max(root)")
+    return materialize_counted(cells.where("divided").select("cell"))
+
+
+def _within_reach(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members with too many shingles of their own to be similar to any other of their cell.
+
+    Short texts around one long passage meet in a cell without being alike, and this spares comparing them.
+    """
+    texts = nodes.join(members, "node", "left_semi").select("node", "text")
+    listed = texts.mapInArrow(partial(_list_shingles, words=similarity.words), "shingle bigint, low bigint, high bigint")
+    holders = summarize(listed, ["shingle"], node="min(low)", last="max(high)")
+    own = summarize(holders.where("node = last"), ["node"], n_own="count(*)")
+    slack = f"n_shingles * {100 - similarity.percent} - coalesce(n_own, 0) * {100 + similarity.percent}"
+    rated = with_columns(members.join(own, "node", "left"), slack=slack)
+    return with_group(rated, ["cell"], "node", most="max(slack)").where("slack + most >= 0").select(members.columns)
+
+
 def _with_root(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return with_columns(nodes.join(labels, "node", "left"), root="coalesce(root, node)")
 
@@ -221,6 +241,16 @@ def _list_blocks(batches: Batches, similarity: Similarity, buckets: int) -> Batc
     return pack(entries(), buckets)
 
 
+def _list_shingles(batches: Batches, words: int) -> Batches:
+    """Each shingle of a block with the least and the greatest node that has it."""
+    for block in text_blocks(batches):
+        sets = shingle_sets(block["text"], words)
+        nodes = np.repeat(block["node"].to_numpy(), list(map(len, sets)))
+        listed = pa.table({"shingle": np.concatenate(sets).view(np.int64), "node": nodes})
+        holders = listed.group_by("shingle", use_threads=False).aggregate([("node", "min"), ("node", "max")])
+        yield from holders.rename_columns(["shingle", "low", "high"]).to_batches()
+
+
 def _link_tiles(batches: Batches, similarity: Similarity, spanning: bool) -> Batches:
     for block in group_blocks(batches, "tile"):
         sets = [found for part in text_blocks([block]) for found in shingle_sets(part["text"], similarity.words)]
