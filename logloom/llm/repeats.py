@@ -68,19 +68,20 @@ def remove_repeats(
 
 def _repeated_triggers(texts: DataFrame, depth: int, phrases_per_shard: int) -> DataFrame:
     """Per document, its ``triggers`` that close several phrases of the corpus, with the shards that those need."""
-    listed = texts.mapInArrow(partial(_list_triggers, depth=depth), "_id bigint, _hash bigint, triggers array<bigint>")
-    uses = listed.selectExpr(*KEY, "explode(triggers) AS trigger")
-    repeated = with_group(uses, ["trigger"], "_hash", having="uses > 1", uses="count(*)")
-    return summarize(repeated, KEY, triggers=f"collect_set(struct(trigger, ceil(uses / {phrases_per_shard}) AS shards))")
+    listed = texts.mapInArrow(partial(_list_triggers, depth=depth), "_id bigint, _hash bigint, trigger bigint, n bigint")
+    repeated = with_group(listed, ["trigger"], "_hash", having="uses > 1", uses="sum(n)")
+    shards = f"ceil(uses / {phrases_per_shard}) AS shards"
+    return summarize(repeated, KEY, triggers=f"collect_set(struct(trigger, {shards}))")
 
 
 def _list_triggers(batches: Batches, depth: int) -> Batches:
     for block in text_blocks(batches):
         texts = Texts.of(block["text"])
-        phrases = find_phrases(texts, depth)
-        bounds = np.searchsorted(phrases.owners, np.arange(block.num_rows + 1))
-        triggers = pa.ListArray.from_arrays(bounds, trigger_hashes(texts, phrases.triggers, trigger_width(depth)))
-        yield block.select(KEY).append_column("triggers", triggers)
+        owners, _, triggers = find_phrases(texts, depth)
+        uses = pa.table({"owner": owners, "trigger": trigger_hashes(texts, triggers, trigger_width(depth))})
+        for counted in uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches():
+            keys = block.select(KEY).take(counted["owner"])
+            yield keys.append_column("trigger", counted["trigger"]).append_column("n", counted["count_all"])
 
 
 def _cut_phrases(batches: Batches, depth: int) -> Batches:
@@ -96,17 +97,27 @@ def _cut_phrases(batches: Batches, depth: int) -> Batches:
         found = np.flatnonzero(wanted[slots] == hashes)
         # Periodic text has a phrase in every period, so one block can give many.
         for chosen in np.array_split(found, len(found) * depth // 2**21 + 1):
+            excerpts = texts.excerpts(starts[chosen], ends[chosen])
+            needed = _first_and_last(excerpts, starts[chosen] // depth + owners[chosen])
+            chosen = chosen[needed]
             yield pa.record_batch(
                 {
                     **{name: block[name].take(owners[chosen]) for name in KEY},
                     "start": starts[chosen] - texts.offsets[owners[chosen]],
                     "trigger": hashes[chosen],
                     "shards": listed.field("shards").take(entries[slots[chosen]]),
-                    "excerpt": texts.excerpts(starts[chosen], ends[chosen]),
+                    "excerpt": excerpts.take(needed),
                 }
             )
 
 
+def _first_and_last(excerpts: pa.Array, stretches: np.ndarray) -> np.ndarray:
+    """Of equal excerpts that start in one short stretch, the outer two, which repeat and cover the others."""
+    groups = excerpts.dictionary_encode().indices.to_numpy().astype(np.int64) << 32 | stretches
+    firsts, from_behind = (np.unique(order, return_index=True)[1] for order in (groups, groups[::-1]))
+    return np.union1d(firsts, len(groups) - 1 - from_behind)
+
+
 def _compare_neighbours(batches: Batches, depth: int) -> Batches:
     """The ranges that repeats cover and, for sharded triggers, one place and a digest of each distinct string."""
     for block in group_blocks(batches, "part"):
