@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.sql import literal
+from logloom.storage.folders import materialize
 
 # A word is a run of anything but ASCII white space.
 WORD = literal(r"[^\x20\x09-\x0D]+")
@@ -16,12 +17,28 @@ KEY = ["_id", "_hash"]
 # Stands for a null id, and sorts after all others.
 NO_ID = 2**63 - 1
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in ``data_dir``."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def finish_phase(frame: DataFrame) -> DataFrame:
+    """``materialize`` a frame, and have Spark drop the shuffle files that led to it.
+
+    They would otherwise share the executors' disks with those of the next phase until a garbage collection.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def hash_of(*values: str) -> str:
     """A 64-bit hash that also tells which of the values are null."""
     return f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"

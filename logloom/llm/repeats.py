@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from logloom.llm.arrays import Texts, group_blocks, text_blocks
-from logloom.llm.corpus import KEY, keyed
+from logloom.llm.corpus import KEY, finish_phase, keyed
 from logloom.llm.groups import with_group
 from logloom.llm.prefix_free import GRAM, find_phrases, sorted_suffixes, trigger_hashes, trigger_width
 from logloom.operators.frames import summarize, with_columns
@@ -43,9 +43,10 @@ def remove_repeats(
     """
     if min_bytes < 2 * GRAM:
         raise ValueError(f"min_bytes must be at least {2 * GRAM}")
-    # Both joins take exactly this frame, so Spark shuffles the texts once and reads that shuffle twice.
     texts = keyed(documents, "bigint(doc_id) AS doc_id", "text")
-    phrases = texts.join(_repeated_triggers(texts, min_bytes, phrases_per_shard), KEY).mapInArrow(
+    triggers = finish_phase(_repeated_triggers(texts, min_bytes, phrases_per_shard))
+    # Both joins below take the same texts, so Spark shuffles them once and reads that shuffle twice.
+    phrases = texts.join(triggers, KEY).mapInArrow(
         partial(_cut_phrases, depth=min_bytes),
         "_id bigint, _hash bigint, start bigint, trigger bigint, shards bigint, excerpt binary",
     )
