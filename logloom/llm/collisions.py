@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.llm.arrays import Texts, binary_array, group_blocks, is_new
 from logloom.llm.groups import with_group
@@ -18,7 +19,7 @@ from logloom.storage.folders import materialize
 
 PACKETS = "route bigint, keys binary, holders binary"
 
-_KEYS_PER_BUCKET = 500_000
+_KEYS_PER_BUCKET = 1_000_000
 _KEYS_PER_FLUSH = 1_000_000
 
 # A key that comes more often than this in one flush might flood its bucket. Its holders take a detour
@@ -28,8 +29,9 @@ _MARKER = -(2**63)
 
 
 def bucket_count(spark: SparkSession, expected_keys: int) -> int:
-    """Enough buckets for each to fit in a task's memory, and for all tasks to get about equally many."""
-    return max(expected_keys // _KEYS_PER_BUCKET, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough buckets for each to fit in a task's memory, and equally many for every task."""
+    tasks = _shuffle_partitions(spark)
+    return (expected_keys // (_KEYS_PER_BUCKET * tasks) + 1) * tasks
 
 
 def pack(entries: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -54,8 +56,9 @@ def shared_keys(packets: DataFrame) -> DataFrame:
     Only keys with two or more different holders count. The same combination may come in several rows.
     Keys are compared by their bucket and 32 more bits, so about one in ten thousand is shared by chance.
     """
+    tasks = _shuffle_partitions(packets.sparkSession)
     found = materialize(
-        packets.repartition("route")
+        packets.repartitionById(tasks, F.expr(f"int((route % {2**32} + route div {2**32}) % {tasks})"))
         .sortWithinPartitions("route")
         .mapInArrow(_match, "holder bigint, leader bigint, uses bigint, n_keys bigint, frequent_key bigint")
     )
@@ -72,6 +75,10 @@ def shared_keys(packets: DataFrame) -> DataFrame:
     return found.where("frequent_key IS NULL").select(columns).union(frequent.select(columns))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _packets(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
     distinct, inverse, uses = np.unique(keys, return_inverse=True, return_counts=True)
     marked = distinct[uses > _MAX_USES]

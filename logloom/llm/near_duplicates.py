@@ -67,8 +67,8 @@ def similar_pairs(
     ``near_duplicate_groups`` for a raw corpus. Odd rows are treated as they are there.
     """
     rows, candidates = _candidates(documents, similarity)
-    members = _members(candidates, nodes_per_chunk)
-    links = _verify(tiles(members, "pmod(xxhash64(node, cell), chunks)", "chunks"), similarity, spanning=False)
+    members = tiles(_members(candidates, nodes_per_chunk), "pmod(xxhash64(node, cell), chunks)", "chunks")
+    links = _verify(members, candidates, similarity, spanning=False)
     ids = rows.where("row = node")
     named = (
         links.distinct()
@@ -124,7 +124,7 @@ def _choose_cells(nodes: DataFrame, shared: DataFrame) -> DataFrame:
 
 def _members(nodes: DataFrame, nodes_per_chunk: int) -> DataFrame:
     """A row per node and ``cell``, with the cell's least node as ``anchor`` and the ``chunks`` that it needs."""
-    listed = nodes.selectExpr("explode(cells) AS cell", "node", "node AS root", "n_shingles", "text")
+    listed = nodes.selectExpr("explode(cells) AS cell", "node", "node AS root", "n_shingles")
     return with_group(
         listed,
         ["cell"],
@@ -148,9 +148,9 @@ def _connect(nodes: DataFrame, similarity: Similarity, nodes_per_chunk: int) ->
     """
     chunks = "IF(node = anchor, sequence(0L, chunks - 1), array(pmod(xxhash64(node, cell), chunks)))"
     chunked = _members(nodes, nodes_per_chunk).selectExpr("*", f"explode({chunks}) AS chunk")
-    labels = roots(_verify(with_columns(chunked, tile="xxhash64(cell, chunk)"), similarity))
+    labels = roots(_verify(with_columns(chunked, tile="xxhash64(cell, chunk)"), nodes, similarity))
 
-    members = _with_root(nodes, labels).selectExpr("explode(cells) AS cell", "node", "root", "n_shingles", "text")
+    members = _with_root(nodes, labels).selectExpr("explode(cells) AS cell", "node", "root", "n_shingles")
     divided, any_divided = _divided_cells(members, nodes_per_chunk)
     if not any_divided:
         return labels
@@ -165,7 +165,7 @@ def _connect(nodes: DataFrame, similarity: Similarity, nodes_per_chunk: int) ->
     )
     chunk = "IF(root = core_root, open_chunks + pmod(xxhash64(node), core_chunks), pmod(xxhash64(node), open_chunks))"
     remaining = tiles(join_groups(members, layouts, ["cell"], "node"), chunk, "open_chunks + core_chunks", "open_chunks")
-    return roots(_verify(remaining, similarity).union(labels))
+    return roots(_verify(remaining, nodes, similarity).union(labels))
 
 
 def _divided_cells(members: DataFrame, nodes_per_chunk: int) -> tuple[DataFrame, int]:
@@ -193,10 +193,12 @@ def _with_root(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return with_columns(nodes.join(labels, "node", "left"), root="coalesce(root, node)")
 
 
-def _verify(members: DataFrame, similarity: Similarity, spanning: bool = True) -> DataFrame:
+def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, spanning: bool = True) -> DataFrame:
     """Links ``(a, b)`` within each ``tile``: all of them, or with ``spanning`` just enough to unite its roots."""
     return (
-        members.select("tile", "node", "root", "text")
+        summarize(members, ["node", "root"], tiles="collect_list(tile)")
+        .join(nodes, "node")
+        .selectExpr("explode(tiles) AS tile", "node", "root", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
         .mapInArrow(partial(_link_tiles, similarity=similarity, spanning=spanning), "a bigint, b bigint")
