@@ -13,8 +13,10 @@ from pathlib import Path
 from typing import Any
 
 from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
+from logloom.feeds.declaration import Feed
 from logloom.jobs import Job, all_jobs
-from logloom.plans.ingest.loading import ingest_all_feeds
+from logloom.operators.period import Period
+from logloom.plans.ingest.loading import load_arrivals, stored_days
 from logloom.plans.logs import Logs
 from logloom.plans.waf.dashboard import View
 from logloom.session import build_session
@@ -51,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=function)
         return sub
 
+    repeated = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
     command(_list)
     run, ingest, stream, upkeep = map(command, (_run, _ingest, _stream, _maintain))
     for sub in (run, ingest, stream):
@@ -58,13 +61,13 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (run, ingest, stream, upkeep):
         sub.add_argument("--warehouse", required=sub is not run, help="the folder of stored tables")
     for sub in (ingest, stream):
-        sub.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS), metavar="FEED", help="default: all")
+        sub.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), metavar="FEED", help="default: all")
+        sub.add_argument("--declare", help="a landing table, and the JSON file of a further feed in it", **repeated)
 
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the list command")
     run.add_argument("--save", help="a new folder for the result as Parquet; without it, its first rows are shown")
     run.add_argument("--start", type=datetime.fromisoformat, help="the start of a time range; UTC unless it has a zone")
     run.add_argument("--end", type=datetime.fromisoformat, help="the end of a time range")
-    repeated = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
     run.add_argument("--select", help="a value for one of the dashboard's selections", **repeated)
     run.add_argument("--set", help="any other parameter of the job; @FILE reads the value from a file", **repeated)
 
@@ -94,6 +97,8 @@ def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     try:
         if given and "view" in parameters:
             given = {"view": View(**given)}
+        elif given and not selections and "period" in parameters:
+            given = {"period": Period(**given)}
         for name, value in options.set:
             read = _READERS.get(parameters[name].annotation, json.loads) if name in parameters else str
             given[name] = read(Path(value[1:]).read_text() if value.startswith("@") else value)
@@ -123,20 +128,38 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _feeds(options: argparse.Namespace) -> tuple[Logs, list[Feed]]:
+    """The landing folder, and the chosen built-in feeds followed by the declared ones."""
+    logs, feeds = Logs(build_session(), options.input), [FEEDS[name] for name in options.feeds]
+    for source, file in options.declare:
+        if source not in FEEDS_BY_SOURCE:
+            raise UsageError(f"feeds arrive in {list(FEEDS_BY_SOURCE)}, not in {source!r}")
+        try:
+            feeds.append(Feed.from_dict(json.loads(Path(file).read_text())))
+        except (ValueError, OSError) as error:
+            raise UsageError(error) from error
+        logs = logs.with_feed(feeds[-1], source)
+    if not feeds:
+        raise UsageError("there is no feed to load")
+    return logs, feeds
+
+
 def _ingest(options: argparse.Namespace) -> None:
-    """Load a landing folder into typed tables, once."""
-    report = ingest_all_feeds(build_session(), options.input, options.warehouse, options.feeds)
-    report.orderBy("event_date", "feed", ascending=[False, True]).show(100, truncate=False)
+    """Load the files of a landing folder that are new into typed tables."""
+    logs, feeds = _feeds(options)
+    warehouse = Warehouse(logs.spark, options.warehouse)
+    load_arrivals(logs, warehouse, feeds, check=True)
+    stored_days(warehouse, feeds).orderBy("event_date", "feed", ascending=[False, True]).show(100, truncate=False)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Load the files that keep arriving in a landing folder."""
-    spark = build_session()
-    logs, warehouse = Logs(spark, options.input), Warehouse(spark, options.warehouse)
+    logs, feeds = _feeds(options)
+    warehouse = Warehouse(logs.spark, options.warehouse)
     queries = [
         start_feeds(logs.stream(source, options.bytes_per_batch), logs, warehouse, chosen, options.interval)
-        for source, feeds in FEEDS_BY_SOURCE.items()
-        if (chosen := [feed for feed in feeds if feed.name in options.feeds])
+        for source in FEEDS_BY_SOURCE
+        if (chosen := [feed for feed in feeds if logs.source_of_feed[feed.name] == source])
     ]
     # Waiting on each in turn raises any query's failure within seconds.
     while queries := [query for query in queries if not query.awaitTermination(1)]:

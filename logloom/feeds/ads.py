@@ -29,7 +29,7 @@ _BREAKS = Feed(
         Field("driftMillisecondsAtAvailStart", "int64", "/avail/driftMillisecondsAtAvailStart"),
         Field("slate_uri", "string", "/avail/slateAd/uri"),
         Field("slate_duration", "double", "/avail/slateAd/transcodedAdDuration"),
-        Field("creatives", "array<string>", "/avail/creativeAds"),
+        Field("creatives", "array<json>", "/avail/creativeAds"),
     ),
 )
 

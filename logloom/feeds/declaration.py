@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -53,7 +54,7 @@ class Field:
     def sources(self) -> tuple[Source, ...]:
         """The places to look, in order."""
         if self.source is None:
-            return ("/" + self.name.replace("~", "~0").replace("/", "~1"),)
+            return (_pointer(self.name),)
         return (self.source,) if isinstance(self.source, Source) else tuple(self.source)
 
 
@@ -85,7 +86,7 @@ class Each:
     """Turns an event into one row per object of a list, or one row with nulls if there are none.
 
     Attributes:
-        column: An ``array<string>`` field of the feed; it is not stored.
+        column: An ``array<json>`` field of the feed; it is not stored.
         position: The name of the column that counts the elements from 0.
         fields: What is read from each element.
     """
@@ -107,6 +108,8 @@ class Feed:
         width: The number of fields in a valid delimited line.
         functions: Named SQL definitions that derived columns may call; see ``operators.derive``.
         each: Set if an event gives several rows.
+        flatten: A name such as ``a.b[1].c``, as a column's name or as its source, is also read as a path
+            into nested objects and lists.
     """
 
     name: str
@@ -116,8 +119,13 @@ class Feed:
     width: int | None = None
     functions: Mapping[str, str] = field(default_factory=dict)
     each: Each | None = None
+    flatten: bool = False
 
     def __post_init__(self) -> None:
+        if self.flatten:
+            object.__setattr__(self, "columns", [_with_flat_paths(column) for column in self.columns])
+        if self.each and (self.each.column, "array<json>") not in [(one.name, one.type) for one in self.fields]:
+            raise DeclarationError(f"feed {self.name!r} needs the array<json> field {self.each.column!r}")
         primaries = [column.name for column in self.fields if column.primary]
         if len(primaries) != 1:
             raise DeclarationError(f"feed {self.name!r} needs exactly one primary time, not {primaries}")
@@ -195,6 +203,23 @@ class Feed:
         return replace(self, columns=columns, each=each)
 
 
+def _with_flat_paths(column: Column) -> Column:
+    """Turn each flat name into two pointers: to a key that is spelled so, and along the path that it spells."""
+    if not isinstance(column, Field):
+        return column
+    sources = []
+    for source in [column.name] if column.source is None else column.sources:
+        if isinstance(source, int) or source.startswith(("/", "@")):
+            sources.append(source)
+        else:
+            sources += [_pointer(source), re.sub(r"\.|\[(\d+)\]", r"/\1", _pointer(source))]
+    return replace(column, source=tuple(dict.fromkeys(sources)))
+
+
+def _pointer(key: str) -> str:
+    return "/" + key.replace("~", "~0").replace("/", "~1")
+
+
 def _column(declaration: dict[str, Any]) -> Column:
     if declaration.pop("catch_all", False):
         return CatchAll(**declaration)

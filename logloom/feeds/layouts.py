@@ -55,7 +55,7 @@ class DelimitedLayout:
         """The text at a position; null past the end of the line."""
         return f"get({DOCUMENT}, {source})"
 
-    scalar = value
+    fitting = value
 
 
 class JsonLayout:
@@ -67,6 +67,8 @@ class JsonLayout:
     fault = "bad_json"
 
     def __init__(self, fields: Iterable[Field]) -> None:
+        fields = list(fields)
+        self._reads_text = any("string" in field.type or "json" in field.type for field in fields)
         wanted = [
             (pointer, raw_type(field.type)) for field in fields for pointer in field.sources if pointer.startswith("/")
         ]
@@ -78,7 +80,8 @@ class JsonLayout:
 
     def parse(self, frame: DataFrame) -> DataFrame:
         """Add ``DOCUMENT``."""
-        frame = evaluate_once(frame, "_attempt", json.parse_object(TEXT, _ddl_fields(self._tree)))
+        attempt = json.parse_object(TEXT, _ddl_fields(self._tree), exact_numbers=self._reads_text)
+        frame = evaluate_once(frame, "_attempt", attempt)
         return evaluate_once(frame, DOCUMENT, json.parsed_object("_attempt", TEXT)).drop("_attempt")
 
     def value(self, source: Source, spark_type: str = "string") -> str:
@@ -87,11 +90,20 @@ class JsonLayout:
         if (source, spark_type) in self._in_schema:
             return ".".join([DOCUMENT, *map(identifier, steps)])
         start = f"{DOCUMENT}.{identifier(steps[0])}" if steps[0] in self._as_text else DOCUMENT
-        return f"if({start} IS NULL, NULL, try_variant_get({json.variant_at(TEXT, steps)}, '$', '{spark_type}'))"
-
-    def scalar(self, source: Source) -> str:
-        """The text at a pointer; null if an object or a list is there."""
-        return json.scalar_text(self.value(source), TEXT, _steps(source))
+        found = json.variant_at(json.quote_numbers(TEXT), steps)
+        return f"if({start} IS NULL, NULL, try_variant_get({found}, '$', '{spark_type}'))"
+
+    def fitting(self, source: Source, type_name: str) -> str:
+        """The ``value`` for a declared type, with null for an object or a list that stands in the place of text."""
+        value, steps = self.value(source, raw_type(type_name)), _steps(source)
+        match type_name:
+            case "string":
+                return json.scalar_text(value, TEXT, steps)
+            case "array<string>":
+                return json.scalar_elements(value, json.variant_at(TEXT, steps))
+            case "map<string,string>":
+                return json.scalar_members(value, json.variant_at(TEXT, steps))
+        return value
 
 
 def _steps(pointer: str) -> list[str]:

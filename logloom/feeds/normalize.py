@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from json import dumps
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,13 @@ from logloom.feeds.declaration import CatchAll, Feed, Field
 from logloom.feeds.layouts import DOCUMENT, DelimitedLayout, JsonLayout
 from logloom.feeds.types import convert, raw_type
 from logloom.functions import json
-from logloom.functions.sql import identifier, literal, literals
+from logloom.functions.sql import identifier, identifiers, literal, literals
+from logloom.functions.times import utc_date
 from logloom.operators.derive import derive
 from logloom.operators.frames import evaluate_once
+from logloom.operators.period import ALL_TIME, Period
 from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
-from logloom.storage.quarantine import REJECT
+from logloom.storage.quarantine import BAD_TIME, REJECT
 
 EVENT_TIME = "_time"
 
@@ -54,16 +57,44 @@ def normalize(records: Records, feed: Feed, *, keep_rejects: bool = False) -> Da
     return frame.selectExpr(*map(identifier, names))
 
 
+def normalize_together(records: Records, feeds: Sequence[Feed], period: Period = ALL_TIME) -> DataFrame:
+    """Type the records of several JSON feeds without ``each``, which they name in ``feed``, with one parse.
+
+    A row has its ``feed``, its position, and its typed columns in a struct that is named after that feed.
+    """
+    layout, carried = JsonLayout(field for feed in feeds for field in feed.fields), records.frame.columns
+    frame = period.in_range(_timed(records, feeds, layout).where(f"{EVENT_TIME} IS NOT NULL"), EVENT_TIME)
+    for feed in feeds:
+        typed = f"if(feed = {literal(feed.name)}, struct({identifiers(feed.stored)}), NULL) AS {identifier(feed.name)}"
+        derived = derive(frame, _steps(feed, layout, carried), feed.functions)
+        frame = derived.selectExpr(*map(identifier, frame.columns), typed)
+    return frame.selectExpr("feed", *records.position, *(identifier(feed.name) for feed in feeds))
+
+
+def by_event_date(records: Records, feed: Feed) -> Records:
+    """The same records, dealt to tasks by their date, so that a table gets few files and all tasks equal work.
+
+    Only the time is read for this. Raw records are smaller to shuffle than typed rows.
+    """
+    columns, layout = records.frame.columns, _layout(feed.only([]))
+    timed = evaluate_once(layout.parse(records.frame), EVENT_TIME, _time(feed, layout, columns))
+    dated = timed.selectExpr(*map(identifier, columns), f"{utc_date(EVENT_TIME)} AS _date")
+    return replace(records, frame=dated.hint("rebalance", "_date").drop("_date"))
+
+
 def with_event_time(records: Records, feeds: Sequence[Feed]) -> DataFrame:
     """The records with ``EVENT_TIME``, null where their feed rejects them, in one pass that reads only times.
 
     Several feeds must all be JSON, and the records must name theirs in a ``feed`` column.
     """
-    carried = records.frame.columns
     layout = _layout(feeds[0].only([])) if len(feeds) == 1 else JsonLayout(feed.primary for feed in feeds)
+    return _timed(records, feeds, layout)
+
+
+def _timed(records: Records, feeds: Sequence[Feed], layout: Layout) -> DataFrame:
     readers = defaultdict(list)
     for feed in feeds:
-        readers[_time(feed, layout, carried)].append(feed.name)
+        readers[_time(feed, layout, records.frame.columns)].append(feed.name)
     name = _feed_name(records, feeds)
     cases = " ".join(f"WHEN {name} IN ({literals(users)}) THEN {time}" for time, users in readers.items())
     return evaluate_once(layout.parse(records.frame), EVENT_TIME, f"CASE {cases} END")
@@ -72,7 +103,8 @@ def with_event_time(records: Records, feeds: Sequence[Feed]) -> DataFrame:
 def rejects(records: Records, feeds: Sequence[Feed]) -> DataFrame:
     """The quarantine entries of the records that ``feeds`` turn down; see ``with_event_time``."""
     entry = quarantine_entry(records, _feed_name(records, feeds), _reason(_layout(feeds[0])))
-    return with_event_time(records, feeds).where(f"{EVENT_TIME} IS NULL").selectExpr(f"inline(array({entry}))")
+    entries = with_event_time(records, feeds).where(f"{EVENT_TIME} IS NULL").selectExpr(f"inline(array({entry}))")
+    return records.with_originals(entries)
 
 
 def quarantine_entry(records: Records, feed: str, reason: str) -> str:
@@ -95,7 +127,7 @@ def _layout(feed: Feed) -> Layout:
 
 
 def _reason(layout: Layout) -> str:
-    return f"coalesce({FAULT}, if({DOCUMENT} IS NULL, {literal(layout.fault)}, 'bad_time'))"
+    return f"coalesce({FAULT}, if({DOCUMENT} IS NULL, {literal(layout.fault)}, '{BAD_TIME}'))"
 
 
 def _steps(feed: Feed, layout: Layout, carried: Sequence[str]) -> Iterator[tuple[str, str]]:
@@ -124,7 +156,7 @@ def _raw(field: Field, layout: Layout, null_markers: Sequence[str], carried: Seq
             found = value = f"string({identifier(source[1:]) if source[1:] in carried else 'NULL'})"
         else:
             found = layout.value(source, raw_type(field.type))
-            value = layout.scalar(source) if field.type == "string" else found
+            value = layout.fitting(source, field.type)
         if null_markers and raw_type(field.type) == "string":
             value = f"if({found} IN ({literals(null_markers)}), NULL, {value})"
         values.append(value)

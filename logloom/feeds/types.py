@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from logloom.functions import numbers, times
+from logloom.functions import json, numbers, times
 from logloom.functions.entries import first_entries
+from logloom.functions.sql import literal
 
 TIME_TYPES = ("epoch_seconds", "epoch_millis", "datetime", "datetime_parts")
 FORMATTED_TYPES = ("datetime", "datetime_parts")
@@ -13,6 +14,9 @@ _CONTAINERS = {
     "array<string>": "array<string>",
     "map<string,string>": "map<string,string>",
     "map<string,double>": "map<string,string>",
+    # These keep nested values as JSON text, where the others read them as null.
+    "array<json>": "array<string>",
+    "map<string,json>": "map<string,string>",
 }
 TYPES = (
     "string",
@@ -24,6 +28,8 @@ TYPES = (
     "array<map<string,string>>",
 )
 
+_NESTED_MEMBER = literal(r'"\s*:\s*[\[{]')
+
 
 def raw_type(type_name: str) -> str:
     """The Spark type of the value that ``convert`` expects."""
@@ -33,7 +39,7 @@ def raw_type(type_name: str) -> str:
 def convert(raw: str, type_name: str, time_format: str | None = None) -> str:
     """The typed value of ``raw``, or null if it does not fit. Maps become entries sorted by key."""
     match type_name:
-        case "string" | "array<string>":
+        case "string" | "array<string>" | "array<json>":
             return raw
         case "boolean":
             return numbers.read_boolean(raw)
@@ -47,12 +53,14 @@ def convert(raw: str, type_name: str, time_format: str | None = None) -> str:
             return times.read_datetime(raw, time_format)
         case "datetime_parts":
             return times.read_datetime_parts(raw, time_format)
-        case "map<string,string>":
+        case "map<string,string>" | "map<string,json>":
             return first_entries(f"map_entries({raw})")
         case "map<string,double>":
             entry = f"struct(e.key AS key, {numbers.read_double('e.value')} AS value)"
             return first_entries(f"transform(map_entries({raw}), e -> {entry})")
         case "array<map<string,string>>":
-            one_by_one = f"transform(from_json({raw}, 'array<string>'), e -> from_json(e, 'map<string,string>'))"
-            return f"if(startswith({raw}, '['), coalesce(from_json({raw}, '{type_name}'), {one_by_one}), NULL)"
+            at_once = f"if({raw} RLIKE {_NESTED_MEMBER}, NULL, from_json({raw}, '{type_name}'))"
+            members = json.scalar_members("from_json(e, 'map<string,string>')", "try_parse_json(e)")
+            one_by_one = f"transform(from_json({raw}, 'array<string>'), e -> {members})"
+            return f"if(startswith({raw}, '['), coalesce({at_once}, {one_by_one}), NULL)"
     return numbers.read_integer(raw, type_name)

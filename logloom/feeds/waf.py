@@ -7,10 +7,10 @@ from logloom.functions.entries import entries_by_position
 from logloom.functions.web import percent_decode
 
 
-def waf_feed(time_source: str = "/timestamp") -> Feed:
-    """The firewall feed. Pass ``"@envelope_timestamp"`` to key rows on their delivery time instead."""
+def waf_feed(name: str, time_source: str) -> Feed:
+    """A feed that fills the table ``name`` with firewall rows, keyed on the time at ``time_source``."""
     return Feed(
-        "waf",
+        name,
         (
             # Provenance, stamped on every row.
             Derived("ingest_source", "'firehose'"),
@@ -55,4 +55,5 @@ def waf_feed(time_source: str = "/timestamp") -> Feed:
     )
 
 
-WAF = waf_feed()
+WAF = waf_feed("waf", "/timestamp")
+WAF_BY_DELIVERY_TIME = waf_feed("waf_by_delivery_time", "@envelope_timestamp")

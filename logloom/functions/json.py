@@ -19,18 +19,35 @@ _STRICT = (
 )
 _BLANKS = literal(" \t\r\n")
 
+# From the end of the last match, skips strings and plain integers up to a number that Spark might respell.
+_NEXT_FRACTION = literal(
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,\]}])"
+)
+# A Unicode noncharacter, which marks a number while it passes through the parser as a string.
+_NUMBER_MARK = "\ufdd2"
+_MARKED_NUMBER = literal(rf'"?{_NUMBER_MARK}([\d.eE+-]++)"?')
+
+
+def quote_numbers(text: str, mark: str = "") -> str:
+    """``text`` with its fractional numbers as strings. Spark would hand ``1.10`` over as ``1.1``."""
+    return f"""regexp_replace({text}, {_NEXT_FRACTION}, '$1"{mark}$2"')"""
+
 
-def _parse_before_mark(text: str, opening: str, value_type: str, mark: str) -> str:
+def _parse_before_mark(text: str, spelled: str, opening: str, value_type: str, mark: str) -> str:
     opens = f"startswith({text}, '{opening}') OR startswith(trim(LEADING {_BLANKS} FROM {text}), '{opening}')"
-    wrapped = f"""concat('{{"items":[', {text}, ',{mark}]}}')"""
+    wrapped = f"""concat('{{"items":[', {spelled}, ',{mark}]}}')"""
     schema = literal(f"items array<{value_type}>, error string")
     return f"if({opens}, from_json({wrapped}, {schema}, {_STRICT}), NULL)"
 
 
-def parse_object(text: str, fields: Sequence[str] = ()) -> str:
-    """An attempt to read ``text`` as one object with these DDL ``fields``; see ``parsed_object``."""
+def parse_object(text: str, fields: Sequence[str] = (), *, exact_numbers: bool = False) -> str:
+    """An attempt to read ``text`` as one object with these DDL ``fields``; see ``parsed_object``.
+
+    With ``exact_numbers``, a number that is read as a string keeps its spelling.
+    """
     value_type = f"struct<{', '.join([*fields, f'{_END}: string'])}>"
-    return _parse_before_mark(text, "{", value_type, f'{{"{_END}":""}}')
+    return _parse_before_mark(text, quote_numbers(text) if exact_numbers else text, "{", value_type, f'{{"{_END}":""}}')
 
 
 def fits_object(attempt: str) -> str:
@@ -56,10 +73,11 @@ def parsed_object(attempt: str, text: str) -> str:
 
 
 def array_elements(text: str) -> str:
-    """The JSON text of each element, or null if ``text`` is not exactly one array."""
-    attempt = _parse_before_mark(text, "[", "array<string>", f'["{_END}"]')
+    """The JSON text of each element, numbers as written, or null if ``text`` is not exactly one array."""
+    attempt = _parse_before_mark(text, quote_numbers(text, _NUMBER_MARK), "[", "array<string>", f'["{_END}"]')
     whole = f"_list.error IS NULL AND size(_list.items) = 2 AND get(_list.items, 1) = array('{_END}')"
-    elements = "get(_list.items, 0)"
+    unmarked = f"if(contains(e, '{_NUMBER_MARK}'), regexp_replace(e, {_MARKED_NUMBER}, '$1'), e)"
+    elements = f"transform(get(_list.items, 0), e -> {unmarked})"
     # Spark strips the quotes of string elements. They are put back unless there cannot be any.
     only_objects = f"""NOT contains({text}, '"{{') AND forall({elements}, e -> startswith(e, '{{'))"""
     requoted = (
@@ -73,13 +91,17 @@ def _trim(text: str) -> str:
     return f"if(startswith({text}, '{{') AND endswith({text}, '}}'), {text}, btrim({text}, {_BLANKS}))"
 
 
+def filled_lines(payload: str) -> str:
+    """The trimmed lines that are not blank."""
+    return rf"filter(transform(split({payload}, '\n'), line -> {_trim('line')}), line -> line != '')"
+
+
 def split_payload(payload: str) -> str:
     """The trimmed pieces of a payload: itself if it is one object, otherwise its non-blank lines."""
-    lines = rf"filter(transform(split({payload}, '\n'), line -> {_trim('line')}), line -> line != '')"
     # A closing brace followed by an opening one cannot occur inside one object.
     by_line = "size(_lines) < 2 OR endswith(get(_lines, 0), '}') AND startswith(get(_lines, 1), '{')"
     whole = f"array({_trim(payload)})"
-    return let("_lines", lines, f"if({by_line}, _lines, if({is_object(payload)}, {whole}, _lines))")
+    return let("_lines", filled_lines(payload), f"if({by_line}, _lines, if({is_object(payload)}, {whole}, _lines))")
 
 
 def variant_at(text: str, steps: Iterable[str]) -> str:
@@ -102,8 +124,29 @@ def scalar_text(value: str, text: str, steps: Iterable[str]) -> str:
     Spark hands over nested values as their JSON text. Only a value that starts with a bracket is
     looked up again, to see whether it was written as a string.
     """
-    quoted = f"schema_of_variant({variant_at(text, steps)}) = 'STRING'"
-    return f"if(startswith({value}, '[') OR startswith({value}, '{{'), if({quoted}, {value}, NULL), {value})"
+    return _unless_nested(value, variant_at(text, steps))
+
+
+def scalar_elements(values: str, variant: str) -> str:
+    """A list parsed as strings, with null for the objects and lists in it. ``variant`` is the same list."""
+    typed = f"try_variant_get({variant}, '$', 'array<variant>')"
+    checked = f"zip_with({values}, {typed}, (_v, _t) -> {_unless_nested('_v', '_t')})"
+    return f"if(exists({values}, _v -> {_looks_nested('_v')}), {checked}, {values})"
+
+
+def scalar_members(values: str, variant: str) -> str:
+    """Like ``scalar_elements``, for an object parsed as a map of strings."""
+    typed = f"try_variant_get({variant}, '$', 'map<string,variant>')"
+    checked = f"map_zip_with({values}, {typed}, (_key, _v, _t) -> {_unless_nested('_v', '_t')})"
+    return f"if(exists(map_values({values}), _v -> {_looks_nested('_v')}), {checked}, {values})"
+
+
+def _looks_nested(value: str) -> str:
+    return f"(startswith({value}, '[') OR startswith({value}, '{{'))"
+
+
+def _unless_nested(value: str, variant: str) -> str:
+    return f"if({_looks_nested(value)}, if(schema_of_variant({variant}) = 'STRING', {value}, NULL), {value})"
 
 
 def other_members(text: str, known_keys: Iterable[str]) -> str:

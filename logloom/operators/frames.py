@@ -33,16 +33,6 @@ def evaluate_once(frame: DataFrame, name: str, sql: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({sql})) AS {identifier(name)}")
 
 
-def spread(frame: DataFrame, order: str, scan: DataFrame, fan_out: int = 4) -> DataFrame:
-    """Cut a frame into more ranges of ``order`` if its ``scan`` has far fewer splits than there are cores.
-
-    Any larger input is returned as it is, so nothing big is ever shuffled for this.
-    """
-    wanted = scan.rdd.getNumPartitions() * fan_out
-    idle_cores = 0 < wanted <= frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartitionByRange(wanted, order) if idle_cores else frame
-
-
 def merge_schemas(schemas: Iterable[StructType]) -> StructType:
     """All columns of the schemas in order of first appearance; one name must have one type."""
     merged: dict[str, StructField] = {}

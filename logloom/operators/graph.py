@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import literal
-from logloom.operators.frames import summarize
-from logloom.operators.lookup import lookup
+from logloom.operators.frames import cached, summarize
 from logloom.storage.folders import materialize, materialize_counted
 
-# A graph of up to this many links is searched within one task.
-LINKS_PER_TASK = 500_000
-
 _LEVELS_PER_PLAN = 16
 
 
@@ -49,50 +44,21 @@ def _rename(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.selectExpr(f"* EXCEPT ({column}, _new)", f"coalesce(_new, {column}) AS {column}")
 
 
-def hops_from(links: DataFrame, root: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def hops_from(links: DataFrame, root: str) -> DataFrame:
     """For links ``(graph, source, target)``, the fewest ``hops`` from ``root`` to each reachable ``node``.
 
-    All three columns are text, and the frame is read several times. Most graphs are small, and each is
-    searched in one task however deep it is. Those with more than ``links_per_task`` links are searched
-    level by level with joins.
+    All three columns are text. All graphs are searched together, level by level. The links are partitioned
+    and sorted once, so a level shuffles its frontier to them and not the other way round.
     """
-    links = links.selectExpr("graph", "source", "target")
-    large, any_large = materialize_counted(
-        summarize(links, ["graph"], links="count(*)").where(f"links > {links_per_task}").drop("links")
-    )
-    if not any_large:
-        return _search_in_tasks(links, root)
-    small_ones = _search_in_tasks(lookup(links, large, ["graph"], "left_anti"), root)
-    return small_ones.union(_search_by_level(materialize(lookup(links, large, ["graph"], "left_semi")), large, root))
-
-
-def _search_in_tasks(links: DataFrame, root: str) -> DataFrame:
-    def search(graph):
-        import pandas
-
-        targets = defaultdict(list)
-        for source, target in zip(graph["source"], graph["target"]):
-            targets[source].append(target)
-        hops, queue = {root: 0}, deque([root])
-        while queue:
-            node = queue.popleft()
-            for target in targets[node]:
-                if target not in hops:
-                    hops[target] = hops[node] + 1
-                    queue.append(target)
-        return pandas.DataFrame({"graph": graph["graph"].iat[0], "node": hops.keys(), "hops": hops.values()})
-
-    return links.groupBy("graph").applyInPandas(search, "graph string, node string, hops int")
-
-
-def _search_by_level(links: DataFrame, graphs: DataFrame, root: str) -> DataFrame:
-    frontier = known = graphs.selectExpr("graph", f"{literal(root)} AS node", "0 AS hops")
-    for hops in count(1):
-        leaving = links.join(frontier.selectExpr("graph", "node AS source"), ["graph", "source"])
-        reached = leaving.selectExpr("graph", "target AS node", f"{hops} AS hops").distinct()
-        frontier, found = materialize_counted(reached.join(known, ["graph", "node"], "left_anti"))
-        if not found:
-            return known
-        known = known.union(frontier)
-        if hops % _LEVELS_PER_PLAN == 0:
-            known = materialize(known)
+    arranged = links.select("graph", "source", "target").repartition("graph", "source")
+    with cached(arranged.sortWithinPartitions("graph", "source")) as links:
+        frontier = known = materialize(links.selectExpr("graph", f"{literal(root)} AS node", "0 AS hops").distinct())
+        for hops in count(1):
+            leaving = links.join(frontier.selectExpr("graph", "node AS source"), ["graph", "source"], "left_semi")
+            reached = leaving.selectExpr("graph", "target AS node", f"{hops} AS hops").distinct()
+            frontier, found = materialize_counted(reached.join(known, ["graph", "node"], "left_anti"))
+            if not found:
+                return known
+            known = known.union(frontier)
+            if hops % _LEVELS_PER_PLAN == 0:
+                known = materialize(known)

@@ -1,4 +1,4 @@
-"""Joins of a large log with a dictionary, by key or by number range."""
+"""Joins that stay balanced under hot keys: with a dictionary, by key or number range, and between two logs."""
 
 from __future__ import annotations
 
@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.sql import identifier
-from logloom.operators.frames import with_columns
+from logloom.operators.frames import summarize, with_columns
+from logloom.storage.folders import materialize
 
 # The Spark setting that bounds a broadcast dictionary, measured as JSON text, and its default.
 MAX_BROADCAST_BYTES = "spark.logloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 2**20
 
-# Salting repeats the dictionary, so a very large one gets fewer salts; adaptive execution splits the rest.
-_MAX_SALTS = 32
-_MAX_SALTED_BYTES = 32 * 2**30
 _BLOCK_WIDTH = 2**14
 
 
@@ -26,14 +24,12 @@ def lookup(
     """Join on equal ``on`` columns and an optional further ``condition``, however skewed the facts are.
 
     The dictionary is measured first. If it is small it is broadcast, and the facts are not shuffled.
-    Otherwise it is repeated under several salts, so that a hot key's facts spread over as many tasks.
+    Otherwise the facts of each hot key are spread over as many tasks as their share calls for.
     """
     size = dictionary.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
     small = size <= int(facts.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
     if not small:
-        salts = max(1, min(_MAX_SALTS, _MAX_SALTED_BYTES // size))
-        facts = with_columns(facts, _salt=f"pmod(spark_partition_id(), {salts})")
-        dictionary = dictionary.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+        facts, dictionary = _salt_hot_keys(facts, dictionary, on, "_salt")
         on = [*on, "_salt"]
     theirs = {name: f"_their_{name}" for name in on}
     dictionary = dictionary.withColumnsRenamed(theirs)
@@ -43,6 +39,32 @@ def lookup(
     return joined.drop("_salt", *theirs.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], *, both_sides: bool = False) -> DataFrame:
+    """An inner join of two large frames that splits the keys which are hot on the left, or on ``both_sides``."""
+    salts = ["_left_salt", "_right_salt"][: 1 + both_sides]
+    left, right = _salt_hot_keys(left, right, on, salts[0])
+    if both_sides:
+        right, left = _salt_hot_keys(right, left, [*on, salts[0]], salts[1])
+    return left.join(right, [*on, *salts]).drop(*salts)
+
+
+def _salt_hot_keys(split: DataFrame, repeated: DataFrame, on: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt``: one of a hot key's salts to each row of ``split``, and all of them to ``repeated``.
+
+    A key is hot if it has more than one task's share of the rows, so there are fewer such keys than tasks.
+    """
+    tasks = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = summarize(split, list(map(identifier, on)), _rows="count(*)")
+    shares = counts.select(*on, F.ceil(F.col("_rows") * tasks / counts.agg(F.sum("_rows")).scalar()).alias("_salts"))
+    hot = F.broadcast(materialize(shares.where("_salts > 1")))
+    one = "if(_salts IS NULL, 0, pmod(xxhash64(spark_partition_id(), *), _salts))"
+    every = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
+    return tuple(
+        frame.join(hot, list(on), "left").selectExpr(*map(identifier, frame.columns), f"{salts} AS {salt}")
+        for frame, salts in ((split, one), (repeated, every))
+    )
+
+
 def lookup_range(facts: DataFrame, number: str, ranges: DataFrame, low: str, high: str) -> DataFrame:
     """Add the columns of the range from ``low`` to ``high`` (inclusive) that holds the 32-bit ``number``.
 

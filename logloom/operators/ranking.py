@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.sql import identifier, identifiers, literal, literals
+from logloom.functions.sql import identifier, identifiers, literal
 from logloom.operators.frames import summarize, with_columns
-from logloom.storage.folders import materialize
 
-# A frequent-items sketch of this size is off by less than one five-thousandth of its input.
-TRACKED_VALUES = 20_000
+# A frequent-items sketch of this size is off by less than a thousandth of its input.
+TRACKED_VALUES = 3000
+
+_MIN_SKETCHES = 16
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
@@ -33,33 +34,29 @@ def with_percent(counts: DataFrame, column: str) -> DataFrame:
 
 def top_values(frame: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-null values of each text column, counted exactly in one pass."""
-    pairs = ", ".join(f"{literal(column)}, {identifier(column)}" for column in columns)
-    values = frame.selectExpr(f"stack({len(columns)}, {pairs}) AS (field, value)").where("value IS NOT NULL")
-    return _ranked(summarize(values, ["field", "value"], requests="count(*)"), k)
+    return _ranked(summarize(_values(frame, columns), ["field", "value"], requests="count(*)"), k)
 
 
 def top_values_approx(frame: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
-    """Like ``top_values``, from one sketch of fixed size per column instead of a shuffle of all values.
+    """Like ``top_values``, in one pass that shuffles a fixed number of sketches instead of all values.
 
-    A sketch reports only values that are surely frequent. A column so even that it has fewer than
-    ``k`` of those is counted exactly instead.
+    A column's values are hashed to several sketches, which report only those that are surely frequent. A
+    sketch without any offers its least value, which is as rare as all its others, so a column without
+    frequent values still fills its ``k`` places.
     """
-    sketches = ", ".join(
-        f"struct({literal(column)} AS field, count({identifier(column)}) AS filled, "
-        f"approx_top_k({identifier(column)}, {k + 1}, {TRACKED_VALUES}) AS items)"
-        for column in columns
-    )
-    listed = materialize(
-        frame.selectExpr(f"array({sketches}) AS sketches")
-        .selectExpr("inline(sketches)")
-        .selectExpr("field", "filled", "filter(items, entry -> entry.item IS NOT NULL) AS items")
+    sketches = summarize(
+        _values(frame, columns),
+        ["field", f"pmod(xxhash64(value), {max(_MIN_SKETCHES, 2 * k)})"],
+        items=f"approx_top_k(value, {k}, {TRACKED_VALUES})",
+        least="min(value)",
     )
-    incomplete = f"size(items) < {k} AND aggregate(items.count, 0L, (a, b) -> a + b) < filled"
-    even = [row.field for row in listed.where(incomplete).select("field").collect()]
-    estimates = listed.selectExpr("field", "inline(items) AS (value, requests)")
-    if not even:
-        return _ranked(estimates, k)
-    return _ranked(estimates.where(f"field NOT IN ({literals(even)})"), k).union(top_values(frame, even, k))
+    offered = "if(size(items) > 0, items, array(struct(least AS item, 1L AS count)))"
+    return _ranked(sketches.selectExpr("field", f"inline({offered}) AS (value, requests)"), k)
+
+
+def _values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    pairs = ", ".join(f"{literal(column)}, {identifier(column)}" for column in columns)
+    return frame.selectExpr(f"stack({len(columns)}, {pairs}) AS (field, value)").where("value IS NOT NULL")
 
 
 def _ranked(counts: DataFrame, k: int) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds.ads import AD, per_creative
 from logloom.feeds.declaration import Field
+from logloom.functions.json import scalar_elements
 from logloom.functions.times import utc_date
 from logloom.operators.frames import summarize, with_columns
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.sources.http import POSITION
 
 ONCE_PER_BREAK = "coalesce(creative_pos, 0) = 0"
 
-_TRACKED = per_creative(Field("creativeUniqueId"), Field("trackingEvents", "map<string,string>"))
+_TRACKED = per_creative(Field("creativeUniqueId"), Field("trackingEvents", "map<string,json>"))
 
 
 def first_posts(slots: DataFrame) -> DataFrame:
@@ -67,22 +69,23 @@ def tracking_beacons(creatives: DataFrame) -> DataFrame:
     """One row per tracking address of every creative."""
     place, facts = (*POSITION, "creative_pos"), ("timestamp", "sessionId", "creativeUniqueId")
     lists = creatives.selectExpr(*place, *facts, "inline_outer(trackingEvents) AS (event_name, urls)")
-    urls = "posexplode(if(startswith(urls, '['), from_json(urls, 'array<string>'), NULL)) AS (url_pos, url)"
+    addresses = scalar_elements("from_json(urls, 'array<string>')", "try_parse_json(urls)")
+    urls = f"posexplode(if(startswith(urls, '['), {addresses}, NULL)) AS (url_pos, url)"
     return lists.selectExpr(*place, "event_name", urls, *facts).where("url IS NOT NULL")
 
 
-def ad_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_fill_rates(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report how much of the offered ad time was filled."""
     columns = ("requestId", "availId", "originId", "sessionType", "originAvailDuration", "filledDuration")
-    return fill_rates(Logs(spark, data_dir).rows(AD, *columns))
+    return fill_rates(Logs(spark, data_dir, period).rows(AD, *columns))
 
 
-def ad_creative_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_creative_frequency(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report each creative's reach and repetition across viewing sessions."""
     columns = ("requestId", "sessionId", "creativeUniqueId", "transcodedAdDuration")
-    return creative_frequency(Logs(spark, data_dir).rows(AD, *columns))
+    return creative_frequency(Logs(spark, data_dir, period).rows(AD, *columns))
 
 
-def ad_tracking_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_tracking_beacons(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List every tracking address, for checking against the ad servers' own counts."""
-    return tracking_beacons(Logs(spark, data_dir).rows(_TRACKED, "sessionId", "creativeUniqueId", "trackingEvents"))
+    return tracking_beacons(Logs(spark, data_dir, period).rows(_TRACKED, "sessionId", "creativeUniqueId", "trackingEvents"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.feeds.cdn import CDN
 from logloom.functions.times import DAY, time_bucket, utc_date
 from logloom.operators.frames import summarize, with_columns
-from logloom.operators.graph import LINKS_PER_TASK, hops_from
+from logloom.operators.graph import hops_from
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.storage.folders import materialize
 from logloom.storage.merge import merge_by_date
@@ -49,7 +50,7 @@ def audiences(summaries: DataFrame, days: int = 7) -> DataFrame:
     return periods.where("requests > 0")
 
 
-def click_depths(requests: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def click_depths(requests: DataFrame) -> DataFrame:
     """Each viewed page with the fewest same-site clicks that lead to it from the home page."""
     views = with_columns(
         requests.where("request_host IS NOT NULL AND startswith(response_content_type, 'text/html')"),
@@ -58,7 +59,7 @@ def click_depths(requests: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     source = "if(startswith(came_from, concat(request_host, '/')), substr(came_from, length(request_host) + 1), NULL)"
     by = ["request_host AS graph", f"{source} AS source", "request_path AS target"]
     arrivals = materialize(summarize(views, by, views="count(*)"))
-    depths = hops_from(arrivals.where("source IS NOT NULL"), HOME_PAGE, links_per_task)
+    depths = hops_from(arrivals.where("source IS NOT NULL"), HOME_PAGE)
     pages = summarize(arrivals, ["graph", "target AS node"], views="sum(views)")
     return pages.join(depths, ["graph", "node"], "left").selectExpr(
         "graph AS request_host", "node AS request_path", "views", f"if(node = '{HOME_PAGE}', 0, hops) AS depth"
@@ -67,12 +68,14 @@ def click_depths(requests: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
 
 def cdn_distinct_clients_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each host's daily and trailing-week audience from stored daily sketches."""
-    logs, table = Logs(spark, data_dir), Warehouse(spark, output_dir).table("cdn_daily_clients")
-    add_daily_summaries(table, logs.rows(CDN, "request_host", "client_ip"), logs.load)
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("cdn_daily_clients")
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "cdn_records", "cdn_daily_clients"):
+        add_daily_summaries(table, logs.rows(CDN, "request_host", "client_ip"), logs.load)
     return audiences(table.read())
 
 
-def cdn_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_click_depth(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find how many observed clicks each page lies from its site's home page."""
     columns = ("request_host", "request_path", "request_referer", "response_content_type")
-    return click_depths(Logs(spark, data_dir).rows(CDN, *columns))
+    return click_depths(Logs(spark, data_dir, period).rows(CDN, *columns))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.feeds.cdn import CDN
 from logloom.operators.frames import summarize
 from logloom.operators.percentiles import exact_percentiles
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 
 # An estimated quantile is off by at most this fraction of the values, in rank: one in 2,000.
@@ -31,12 +32,12 @@ def last_byte_quantiles(requests: DataFrame) -> DataFrame:
     return sketched.selectExpr("request_host", "requests", "ms[0] AS p50_ms", "ms[1] AS p90_ms", "ms[2] AS p99_ms")
 
 
-def cdn_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_latency_percentiles(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report exact percentiles of the time to first byte per edge location and cache result."""
     columns = ("pop", "cache_edge_result_type", "response_time_to_first_byte")
-    return first_byte_percentiles(Logs(spark, data_dir).rows(CDN, *columns))
+    return first_byte_percentiles(Logs(spark, data_dir, period).rows(CDN, *columns))
 
 
-def cdn_latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_latency_quantiles_approx(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Estimate each host's median and slow response times."""
-    return last_byte_quantiles(Logs(spark, data_dir).rows(CDN, "request_host", "response_time_to_last_byte"))
+    return last_byte_quantiles(Logs(spark, data_dir, period).rows(CDN, "request_host", "response_time_to_last_byte"))

@@ -8,6 +8,7 @@ from logloom.feeds.cdn import CDN
 from logloom.functions.web import ipv4_number
 from logloom.operators.frames import evaluate_once, summarize
 from logloom.operators.lookup import lookup_range
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.cdn.playback import IN_SESSION
 from logloom.plans.logs import Logs
 
@@ -39,16 +40,16 @@ def network_quality(requests: DataFrame, asn_ranges: DataFrame, city_ranges: Dat
     )
 
 
-def enrich_cdn_by_ip_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_cdn_by_ip_range(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Add the client's network and city to every CDN request."""
-    logs = Logs(spark, data_dir)
+    logs = Logs(spark, data_dir, period)
     requests = logs.rows(CDN, "client_ip").selectExpr("record_id", "timestamp", "client_ip")
     return enrich_by_address(requests, logs.table("asn_ranges"), logs.table("city_ranges"))
 
 
-def cdn_network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_network_quality(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Compare delivery and playback quality across access networks and countries."""
-    logs = Logs(spark, data_dir)
+    logs = Logs(spark, data_dir, period)
     columns = (
         "client_ip",
         "cmcd_session_id",

@@ -8,6 +8,7 @@ from logloom.feeds.cdn import CDN
 from logloom.operators.dedupe import first_per_id
 from logloom.operators.frames import summarize, with_columns
 from logloom.operators.ordered import peak_level, with_previous
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.cdn.traffic import BYTES_SENT
 from logloom.plans.logs import Logs
 
@@ -88,17 +89,17 @@ def player_log(logs: Logs, *columns: str) -> DataFrame:
     return logs.rows(CDN, *needed, *columns)
 
 
-def cdn_playback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_playback_sessions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report the playback quality of every video session."""
     columns = ("cmcd_content_id", "response_content_bytes", "cmcd_encoded_bitrate")
-    return playback_sessions(player_log(Logs(spark, data_dir), *columns))
+    return playback_sessions(player_log(Logs(spark, data_dir, period), *columns))
 
 
-def cdn_bitrate_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_bitrate_switches(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Count players' moves between bitrates and the stalls that come with them."""
-    return bitrate_switches(player_log(Logs(spark, data_dir), "cmcd_encoded_bitrate"))
+    return bitrate_switches(player_log(Logs(spark, data_dir, period), "cmcd_encoded_bitrate"))
 
 
-def cdn_peak_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_peak_viewers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find each host's greatest number of simultaneous viewers, and when it was reached."""
-    return peak_viewers(Logs(spark, data_dir).rows(CDN, "request_host", "cmcd_session_id"))
+    return peak_viewers(Logs(spark, data_dir, period).rows(CDN, "request_host", "cmcd_session_id"))

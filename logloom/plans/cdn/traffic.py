@@ -8,6 +8,7 @@ from logloom.feeds.cdn import CDN
 from logloom.functions.entries import ENTRIES
 from logloom.functions.times import HOUR, MINUTE, time_bucket
 from logloom.operators.frames import summarize, with_columns
+from logloom.operators.period import ALL_TIME, Period
 from logloom.operators.ranking import top_per_group
 from logloom.plans.logs import Logs
 from logloom.plans.waf.headers import header_inventory
@@ -119,30 +120,30 @@ def ingest_lag(requests: DataFrame) -> DataFrame:
     )
 
 
-def cdn_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_traffic_hourly(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report each host's requests, bytes, errors and clients by the hour."""
     columns = ("request_host", "response_content_bytes", "response_status_code", "client_ip")
-    return traffic_hourly(Logs(spark, data_dir).rows(CDN, *columns))
+    return traffic_hourly(Logs(spark, data_dir, period).rows(CDN, *columns))
 
 
-def cdn_cache_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_cache_efficiency(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report how many requests and bytes the cache serves, per host and edge location."""
     columns = ("request_host", "pop", "cache_edge_result_type", "response_content_bytes", "origin_first_byte_latency")
-    return cache_efficiency(Logs(spark, data_dir).rows(CDN, *columns))
+    return cache_efficiency(Logs(spark, data_dir, period).rows(CDN, *columns))
 
 
-def cdn_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_top_paths(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List the ten paths that cost each host the most bytes."""
-    return top_paths(Logs(spark, data_dir).rows(CDN, "request_host", "request_path", "response_content_bytes"))
+    return top_paths(Logs(spark, data_dir, period).rows(CDN, "request_host", "request_path", "response_content_bytes"))
 
 
-def cdn_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_ingest_lag(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Watch how late, and how often twice, CDN records arrive."""
-    return ingest_lag(Logs(spark, data_dir).rows(CDN, "edge_request_id", "ingest_latency"))
+    return ingest_lag(Logs(spark, data_dir, period).rows(CDN, "edge_request_id", "ingest_latency"))
 
 
-def cdn_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdn_header_inventory(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Count how often each header reaches the CDN and how varied it is, to choose what a cache key may hold."""
-    requests = Logs(spark, data_dir).rows(CDN, "request_header_names", "request_header_values")
+    requests = Logs(spark, data_dir, period).rows(CDN, "request_header_names", "request_header_values")
     pairs = "arrays_zip(request_header_names, request_header_values)"
     return header_inventory(with_columns(requests, http_headers=f"CAST({pairs} AS {ENTRIES})"))

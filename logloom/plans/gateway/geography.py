@@ -11,6 +11,7 @@ from logloom.functions.sql import identifier, literal
 from logloom.operators.dedupe import latest_per_key
 from logloom.operators.frames import with_columns
 from logloom.operators.lookup import lookup
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.sources.http import POSITION
 
@@ -39,16 +40,16 @@ def within_areas(requests: DataFrame, entries: DataFrame, areas: Mapping[str, st
     return lookup(requests, codes.where("selection IS NOT NULL"), ["postalCode"], "inner")
 
 
-def enrich_gateway_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_gateway_by_postal_code(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Add the dictionary's location to every gateway request."""
-    logs, columns = Logs(spark, data_dir), ("timestamp", "requestId", "postalCode")
+    logs, columns = Logs(spark, data_dir, period), ("timestamp", "requestId", "postalCode")
     return with_location(logs.rows(GATEWAY, *columns).selectExpr(*POSITION, *columns), logs.table("locations"))
 
 
 def filter_gateway_by_geography(
-    spark: SparkSession, data_dir: str, areas: Mapping[str, str] = DEFAULT_AREAS
+    spark: SparkSession, data_dir: str, areas: Mapping[str, str] = DEFAULT_AREAS, period: Period = ALL_TIME
 ) -> DataFrame:
     """Keep the gateway requests whose postal code lies in a chosen continent or country."""
-    logs, columns = Logs(spark, data_dir), ("timestamp", "requestId", "postalCode", "routePath", "statusCode")
+    logs, columns = Logs(spark, data_dir, period), ("timestamp", "requestId", "postalCode", "routePath", "statusCode")
     kept = within_areas(logs.rows(GATEWAY, *columns), logs.table("locations"), areas)
     return kept.selectExpr("selection", *POSITION, *columns)

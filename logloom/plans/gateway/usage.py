@@ -10,6 +10,7 @@ from logloom.functions.times import utc_date
 from logloom.operators.dedupe import first_per_id
 from logloom.operators.frames import summarize, with_columns
 from logloom.operators.percentiles import exact_percentiles
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.sources.http import POSITION
 
@@ -66,17 +67,17 @@ def message_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def gateway_route_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def gateway_route_health(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report each API route's daily traffic, error rate and slow-request time."""
     columns = ("routePath", "method", "statusCode", "userSub", "durationMs")
-    return route_health(Logs(spark, data_dir).rows(GATEWAY, *columns))
+    return route_health(Logs(spark, data_dir, period).rows(GATEWAY, *columns))
 
 
-def gateway_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def gateway_account_usage(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Meter each account's API requests by day and month."""
-    return account_usage(Logs(spark, data_dir).rows(GATEWAY, "requestId", "accountName", "durationMs"))
+    return account_usage(Logs(spark, data_dir, period).rows(GATEWAY, "requestId", "accountName", "durationMs"))
 
 
-def gateway_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def gateway_message_keys(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Profile the key-value pairs in gateway messages."""
-    return message_keys(Logs(spark, data_dir).rows(GATEWAY, "auto_key_value_map"))
+    return message_keys(Logs(spark, data_dir, period).rows(GATEWAY, "auto_key_value_map"))

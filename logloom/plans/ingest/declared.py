@@ -46,9 +46,10 @@ def ingest_declared_feed(
     if declaration is None:
         declaration = json.loads(files(__package__).joinpath("waf_decisions.json").read_text())
     feed = Feed.from_dict(declaration)
-    logs = Logs(spark, data_dir)
-    table = load_records(Warehouse(spark, output_dir), logs.records(records_of), feed, logs.load)
-    return table.read().drop(EVENT_DATE)
+    warehouse, landing = Warehouse(spark, output_dir), Logs(spark, data_dir)
+    for logs in landing.arrivals(warehouse, landing.source_of_feed.get(records_of, "deliveries"), feed.name):
+        load_records(warehouse, logs.records(records_of), feed, logs.load)
+    return warehouse.table(feed.name).read().drop(EVENT_DATE)
 
 
 def derive_with_feed_functions(

@@ -12,20 +12,21 @@ from logloom.feeds.declaration import Feed
 from logloom.feeds.gateway import GATEWAY
 from logloom.feeds.media import ENCODER, ENCODER_METRICS, PACKAGER_EGRESS, PACKAGER_INGRESS, PACKAGER_METRICS
 from logloom.feeds.normalize import normalize
-from logloom.feeds.waf import WAF, waf_feed
+from logloom.feeds.waf import WAF, WAF_BY_DELIVERY_TIME
 from logloom.functions.sql import identifiers, literal
 from logloom.operators.frames import union_all
-from logloom.plans.ingest.loading import POSTED_TO, load_feeds, load_records
+from logloom.plans.ingest.loading import POSTED_TO, load_arrivals, load_records
 from logloom.plans.logs import Logs
-from logloom.sources.files import file_records, read_folder
+from logloom.sources.files import folder_records, list_files
+from logloom.storage.arrivals import arrivals
 from logloom.storage.folders import Folder
-from logloom.storage.quarantine import quarantine, write_apart
+from logloom.storage.quarantine import quarantine, rejected_by, write_apart
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    load_feeds(logs, warehouse, [feed], logs.load)
+    warehouse = Warehouse(spark, output_dir)
+    load_arrivals(Logs(spark, data_dir), warehouse, [feed])
     return warehouse.table(feed.name).read().drop(EVENT_DATE, POSTED_TO, "received_at")
 
 
@@ -40,8 +41,11 @@ def ingest_waf(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def ingest_waf_by_delivery_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the firewall table by delivery time instead, for a firewall whose clock cannot be trusted."""
-    return _ingest(spark, data_dir, output_dir, waf_feed("@envelope_timestamp"))
+    """Fill a firewall table of its own by delivery time, for a firewall whose clock cannot be trusted."""
+    warehouse, feed = Warehouse(spark, output_dir), WAF_BY_DELIVERY_TIME
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "deliveries", feed.name):
+        load_records(warehouse, logs.records(WAF.name), feed, logs.load)
+    return warehouse.table(feed.name).read().drop(EVENT_DATE)
 
 
 def ingest_encoder_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,10 +84,12 @@ def ingest_ad_avails(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def ingest_waf_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of firewall JSON files, line-delimited or pretty-printed, into the firewall table."""
-    records = file_records(read_folder(spark, folder), "waf_files")
-    table = load_records(Warehouse(spark, output_dir), records, WAF, Load(Folder(spark, folder).uri()))
-    return table.read().drop(EVENT_DATE)
+    """Load the new firewall JSON files of a folder, line-delimited or pretty-printed, into the firewall table."""
+    warehouse, source, sizes = Warehouse(spark, output_dir), Folder(spark, folder).uri(), list_files(spark, folder)
+    for number, names in arrivals(warehouse, source, sizes, WAF.name):
+        records = folder_records(spark, folder, {name: sizes[name] for name in names}, "waf_files")
+        load_records(warehouse, records, WAF, Load(source, number))
+    return warehouse.table(WAF.name).read().drop(EVENT_DATE)
 
 
 def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequence[Feed]) -> Table:
@@ -100,13 +106,14 @@ def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequ
     table, load = warehouse.table(name), logs.load
     if not table.version().has(load):
         written = write_apart(table, union_all(parts), feeds[0].primary.name)
-        quarantine(warehouse, written.rejected, load.part(name))
+        quarantine(warehouse, written.rejected, load, rejected_by(*(feed.name for feed in feeds)))
         table.publish(written.accepted, load)
     return table
 
 
 def union_packager_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the packager's playback and upload requests together in the table ``packager``."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    table = load_into_one_table(logs, warehouse, "packager", [PACKAGER_EGRESS, PACKAGER_INGRESS])
-    return table.read().drop(EVENT_DATE)
+    warehouse = Warehouse(spark, output_dir)
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "deliveries", "packager"):
+        load_into_one_table(logs, warehouse, "packager", [PACKAGER_EGRESS, PACKAGER_INGRESS])
+    return warehouse.table("packager").read().drop(EVENT_DATE)

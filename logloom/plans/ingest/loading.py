@@ -8,16 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds import FEEDS, FEEDS_BY_SOURCE, SOURCE_OF_FEED
+from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
 from logloom.feeds.declaration import Feed
-from logloom.feeds.normalize import normalize
-from logloom.functions.sql import literal
+from logloom.feeds.normalize import by_event_date, normalize
+from logloom.functions.sql import identifier, literal
 from logloom.operators.frames import Tally, summarize, union_all, with_columns
-from logloom.plans.logs import Logs, has_known_feed
+from logloom.plans.logs import Logs
 from logloom.session import run_together
-from logloom.sources.records import UNROUTED, Records
+from logloom.sources.records import Records
 from logloom.storage.folders import materialize
-from logloom.storage.quarantine import Written, quarantine, write_apart
+from logloom.storage.quarantine import Written, quarantine, rejected_by, unrouted, write_apart
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse, folder_name
 
 log = logging.getLogger(__name__)
@@ -41,20 +41,14 @@ def load_records(
     if table.version().has(load):
         log.info("%s already has %s", feed.name, load)
         return table
-    rows = normalize(records, feed, keep_rejects=True)
+    rows = normalize(by_event_date(records, feed), feed, keep_rejects=True)
     folders = {POSTED_TO: folder_name("table_name")} if "table_name" in records.kept else {}
-    written = write_apart(table, with_columns(rows, **folders), feed.primary.name, list(folders))
+    written = write_apart(table, with_columns(rows, **folders), feed.primary.name, list(folders), rebalance=False)
     if tally:
         # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
         _check_complete(written, feed, tally["records"] or records.frame.count())
-    shares = {feed.name: f"reason != '{UNROUTED}'"}
-    if records.has_unrouted:
-        # Filed under the source's name, so that it is set aside once whichever feeds come across it.
-        shares[records.source] = f"reason = '{UNROUTED}'"
-    run_together(
-        warehouse.spark,
-        [partial(quarantine, warehouse, written.rejected.where(shares[name]), load.part(name)) for name in shares],
-    )
+    shares = rejected_by(feed.name) | (unrouted(records.source) if records.has_unrouted else {})
+    quarantine(warehouse, records.with_originals(written.rejected), load, shares)
     table.publish(written.accepted, load)
     return table
 
@@ -70,21 +64,36 @@ def _check_complete(written: Written, feed: Feed, expected: int) -> None:
 
 
 def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Load, *, check: bool = False) -> None:
-    """Load built-in feeds side by side, and quarantine what their sources hold for no feed at all.
+    """Load feeds side by side, and quarantine what their sources hold for no feed at all.
 
     After a stop, the same call finishes the tables that were still missing the load.
     """
     # One feed of each source picks up its unrouted input, which then needs no pass of its own.
-    sweepers = {SOURCE_OF_FEED[feed.name]: feed.name for feed in feeds}.values()
+    sweepers = {logs.source_of_feed[feed.name]: feed.name for feed in feeds}.values()
 
     def load_feed(feed: Feed) -> None:
         tally = Tally() if check else None
-        records = logs.records(feed.name, tally, with_unrouted=feed.name in sweepers, use_idle_cores=True)
+        records = logs.records(feed.name, tally, with_unrouted=feed.name in sweepers)
         load_records(warehouse, records, feed, load, tally)
 
     run_together(logs.spark, [partial(load_feed, feed) for feed in feeds])
 
 
+def load_arrivals(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], *, check: bool = False) -> None:
+    """``load_feeds`` for every file of the landing folder that they have not taken yet."""
+
+    def load_source(source: str) -> None:
+        own = [feed for feed in feeds if logs.source_of_feed[feed.name] == source]
+        for part in logs.arrivals(warehouse, source, "+".join(sorted(feed.name for feed in own))):
+            pending = [feed for feed in own if not warehouse.table(feed.name).version().has(part.load)]
+            if source == "deliveries" and len(pending) > 2:
+                part = part.with_table(source, _sorted_by_feed(part))
+            load_feeds(part, warehouse, pending, part.load, check=check)
+
+    sources = {logs.source_of_feed[feed.name] for feed in feeds}
+    run_together(logs.spark, [partial(load_source, source) for source in sources])
+
+
 def read_posted_table(warehouse: Warehouse, table_name: str) -> DataFrame:
     """The table that senders know by this name, with the rows of every transform that writes to it."""
     feeds = [feed.name for feed in FEEDS_BY_SOURCE["http_batches"] if warehouse.table(feed.name).exists()]
@@ -100,29 +109,31 @@ def ingest_all_feeds(
 ) -> DataFrame:
     """Take the named feeds from raw input to typed tables, and report what is stored per feed and day.
 
-    The landing folder is one load: a run that is repeated, or restarted after a stop, adds nothing twice.
+    A run that is repeated, or restarted after a stop, takes the files that are new and adds nothing twice.
     """
     if unknown := set(feeds) - set(FEEDS):
         raise ValueError(f"unknown feeds {sorted(unknown)}; there are {list(FEEDS)}")
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    load = logs.load
-    pending = [FEEDS[name] for name in feeds if not warehouse.table(name).version().has(load)]
-    if sum(feed in FEEDS_BY_SOURCE["deliveries"] for feed in pending) > 2:
-        logs = logs.with_table("deliveries", _sorted_by_feed(logs.table("deliveries")))
-    load_feeds(logs, warehouse, pending, load, check=True)
+    warehouse, chosen = Warehouse(spark, output_dir), [FEEDS[name] for name in feeds]
+    load_arrivals(Logs(spark, data_dir), warehouse, chosen, check=True)
+    return stored_days(warehouse, chosen)
+
 
+def stored_days(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
+    """The rows and the first and last time that the feeds' tables hold of each day."""
     stored = union_all(
-        warehouse.table(name).read().selectExpr(f"{literal(name)} AS feed", EVENT_DATE, "timestamp")
-        for name in feeds
+        warehouse.table(feed.name)
+        .read()
+        .selectExpr(f"{literal(feed.name)} AS feed", EVENT_DATE, f"{identifier(feed.primary.name)} AS timestamp")
+        for feed in feeds
     )
     return summarize(
         stored, ["feed", EVENT_DATE], row_count="count(*)", first_time="min(timestamp)", last_time="max(timestamp)"
     )
 
 
-def _sorted_by_feed(deliveries: DataFrame) -> DataFrame:
+def _sorted_by_feed(logs: Logs) -> DataFrame:
     """The deliveries in one folder per feed, so that every feed reads only its own share."""
-    shelf = f"if({has_known_feed('deliveries')}, feed, 'unknown') AS shelf"
-    shelved = materialize(deliveries.selectExpr("*", shelf), "shelf")
+    shelf = f"if({logs.has_known_feed('deliveries')}, feed, 'unknown') AS shelf"
+    shelved = materialize(logs.table("deliveries").selectExpr("*", shelf), "shelf")
     known = with_columns(shelved.where("shelf != 'unknown'"), feed="shelf")
     return known.union(shelved.where("shelf = 'unknown'")).drop("shelf")

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds import FEEDS_BY_SOURCE
+from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
 from logloom.feeds.normalize import quarantine_entry, rejects
 from logloom.feeds.syslog import syslog_rule
+from logloom.functions.sql import literals
 from logloom.operators.flatten import flatten_json
-from logloom.operators.frames import union_all
 from logloom.operators.processing import FAILED, process_records
 from logloom.plans.logs import Logs
+from logloom.session import run_together
 from logloom.sources import envelopes, http
-from logloom.sources.records import RAW, Records
-from logloom.storage.quarantine import QUARANTINE, REJECT, quarantine
+from logloom.sources.records import RAW, UNROUTED, Records
+from logloom.storage.quarantine import QUARANTINE, REJECT, malformed, quarantine, rejected_by, unrouted
 from logloom.storage.tables import Warehouse, folder_name
 
+POSTED_EVENTS = "posted_events"
+
+_POSTED_COLUMNS = (*http.POSITION, "table_name", "transform_name", "feed", "status", "event")
+# For each raw table, the names under which its input is turned down.
+_READERS = {source: [feed.name for feed in feeds] for source, feeds in FEEDS_BY_SOURCE.items()}
+_READERS["syslog_records"] = ["syslog"]
+
 
 def unwrap_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every event in the delivery envelopes as JSON text, and everything that is not one."""
@@ -27,21 +37,25 @@ def route_http_batches(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The table ``posted_events`` has one folder per destination, and ``rejected`` for all that has none.
     """
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    records, load = logs.mixed_records("http_batches"), logs.load
-    columns = (*http.POSITION, "table_name", "transform_name", "feed", "status", "event")
-    destination = folder_name("concat(table_name, '+', transform_name)")
+    warehouse = Warehouse(spark, output_dir)
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "http_batches", POSTED_EVENTS):
+        _file_posted_events(logs, warehouse)
+    return warehouse.table(POSTED_EVENTS).read().select(*_POSTED_COLUMNS)
+
+
+def _file_posted_events(logs: Logs, warehouse: Warehouse) -> None:
+    records, table = logs.mixed_records("http_batches"), warehouse.table(POSTED_EVENTS)
+    destination = f"concat({folder_name('table_name')}, '+', {folder_name('transform_name')})"
     events = http.with_status(records).selectExpr(
-        *columns,
+        *_POSTED_COLUMNS,
         f"if(status = 'ok', {destination}, 'rejected') AS destination",
         f"if(status = 'ok', NULL, {quarantine_entry(records, 'feed', 'status')}) AS {REJECT}",
     )
-    table = warehouse.table("posted_events")
-    table.append(events, load, partition_by=["destination"])
-    stored = table.read()
-    rejected = stored.where("destination = 'rejected'").selectExpr(f"{REJECT}.*")
-    quarantine(warehouse, rejected, load.part("posted_events"))
-    return stored.selectExpr(*columns)
+    draft = table.draft(events, partition_by=["destination"])
+    rejected = table.read(draft.partitions, draft.schema).where("destination = 'rejected'").selectExpr(f"{REJECT}.*")
+    shares = malformed(*_READERS[records.source]) | unrouted(records.source)
+    quarantine(warehouse, records.with_originals(rejected), logs.load, shares)
+    table.publish(draft, logs.load)
 
 
 def flatten_http_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +64,26 @@ def flatten_http_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_json(events, "event", keep=http.POSITION)
 
 
-def all_rejects(logs: Logs) -> DataFrame:
-    """Quarantine entries for all input of a landing folder that its feed or processor turns down."""
-    failed = process_records(logs.table("syslog_records").selectExpr("*", f"data AS {RAW}"), syslog_rule)
+def rejects_of(logs: Logs, source: str) -> DataFrame:
+    """Quarantine entries for all input of a landing table that its feed or processor turns down."""
+    if source in FEEDS_BY_SOURCE:
+        return rejects(logs.mixed_records(source), FEEDS_BY_SOURCE[source])
+    failed = process_records(logs.table(source).selectExpr("*", f"data AS {RAW}"), syslog_rule)
     failed = failed.where(f"result = '{FAILED}'")
-    syslog_entry = quarantine_entry(Records(failed, "syslog_records", ("record_id",)), "'syslog'", "result")
-    of_feeds = [rejects(logs.mixed_records(source), feeds) for source, feeds in FEEDS_BY_SOURCE.items()]
-    return union_all([*of_feeds, failed.selectExpr(f"inline(array({syslog_entry}))")])
+    entry = quarantine_entry(Records(failed, source, ("record_id",)), "'syslog'", "result")
+    return failed.selectExpr(f"inline(array({entry}))")
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all rejected input with its reason and original text, without typing the good records."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    quarantine(warehouse, all_rejects(logs), logs.load)
-    return warehouse.table(QUARANTINE).read().drop("feed")
+    warehouse = Warehouse(spark, output_dir)
+
+    def set_aside(source: str) -> None:
+        for logs in Logs(spark, data_dir).arrivals(warehouse, source, QUARANTINE):
+            shares = rejected_by(*_READERS[source]) | unrouted(source)
+            quarantine(warehouse, rejects_of(logs, source), logs.load, shares)
+
+    run_together(spark, [partial(set_aside, source) for source in _READERS])
+    # Other tables that are filled from the same input, such as declared ones, have entries of their own.
+    built_in = f"reason = '{UNROUTED}' OR feed IN ({literals([*FEEDS, 'syslog'])})"
+    return warehouse.table(QUARANTINE).read().where(f"source IN ({literals(_READERS)}) AND ({built_in})").drop("feed")

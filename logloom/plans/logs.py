@@ -2,43 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from copy import copy
 from dataclasses import replace
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds import FEEDS_BY_SOURCE, SOURCE_OF_FEED
+from logloom.feeds import SOURCE_OF_FEED
 from logloom.feeds.declaration import Feed
-from logloom.feeds.normalize import normalize
+from logloom.feeds.normalize import normalize, normalize_together
 from logloom.feeds.waf import WAF
-from logloom.functions.sql import literal, literals
-from logloom.operators.frames import Tally, spread
+from logloom.functions.sql import identifier, literal, literals
+from logloom.operators.frames import Tally
+from logloom.operators.period import ALL_TIME, Period
 from logloom.sources.envelopes import delivery_records
 from logloom.sources.http import posted_records, route
-from logloom.sources.landing import ROW_IDS, Landing
+from logloom.sources.landing import Landing
 from logloom.sources.records import Records, line_records
-from logloom.storage.folders import Folder
+from logloom.storage.arrivals import arrivals
+from logloom.storage.folders import Folder, materialize
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 
 
+class MissingInput(FileNotFoundError):
+    """A job needs columns that only the raw input has, and was given stored tables."""
+
+
 class Logs(Landing):
     """Gives each feed's rows: parsed from its landing table or, if there is none, from its stored table.
 
     So a report can look at a fresh delivery, and the same job can run on a warehouse without parsing.
+    Typed rows are limited to the ``period``.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, period: Period = ALL_TIME) -> None:
+        super().__init__(spark, folder)
+        self.period = period
+        self.source_of_feed = SOURCE_OF_FEED
+
     @cached_property
     def load(self) -> Load:
         """The name under which tables remember this folder, however its path was spelled."""
         return Load(Folder(self.spark, self.folder).uri())
 
+    def with_feed(self, feed: Feed, source: str = "deliveries") -> Self:
+        """The same folder, knowing that the landing table ``source`` also carries a declared feed."""
+        changed = copy(self)
+        changed.source_of_feed = {**self.source_of_feed, feed.name: source}
+        return changed
+
+    def arrivals(self, warehouse: Warehouse, name: str, consumer: str) -> Iterator[Self]:
+        """The folder once for each group of a landing table's files that ``consumer`` has not stored yet.
+
+        Each has only those files in that table, and a ``load`` of its own. A warehouse comes once, whole.
+        """
+        if not self.has(name):
+            yield self
+            return
+        source = f"{self.load.name}/{name}"
+        for number, files in arrivals(warehouse, source, self.files(name), consumer):
+            part = self.with_files(name, files)
+            part.load = Load(self.load.name, number)
+            yield part
+
     def table(self, name: str) -> DataFrame:
         """A landing table. In a warehouse, the table that the firewall feed fills serves as ``waf_log``."""
-        stored = self._stored(WAF.name, instead_of=name) if name == "waf_log" else None
-        if stored is None:
+        if name != "waf_log":
             return super().table(name)
-        return stored.selectExpr(*WAF.stored, EVENT_DATE)
+        stored = self._stored(WAF.name, instead_of=name)
+        return self.period.in_range(super().table(name) if stored is None else stored.select(*WAF.stored, EVENT_DATE))
 
     def _stored(self, name: str, instead_of: str) -> DataFrame | None:
         if self.has(instead_of):
@@ -46,52 +80,60 @@ class Logs(Landing):
         table = Warehouse(self.spark, self.folder).table(name)
         return table.read() if table.exists() else None
 
-    def records(
-        self, feed_name: str, tally: Tally | None = None, *, with_unrouted: bool = False, use_idle_cores: bool = False
-    ) -> Records:
-        """The raw records that were sent to a feed. A feed that is not built in is looked for in ``deliveries``.
+    def records(self, feed_name: str, tally: Tally | None = None, *, with_unrouted: bool = False) -> Records:
+        """The raw records that were sent to a feed. An unknown feed is looked for in ``deliveries``.
 
         ``with_unrouted`` adds the input of the same landing table that belongs to no feed at all.
-        ``use_idle_cores`` spreads a small input over more tasks, which pays if every column is needed.
         """
-        if feed_name not in SOURCE_OF_FEED:
+        if feed_name not in self.source_of_feed:
             return delivery_records(self.table("deliveries").where(f"feed = {literal(feed_name)}"), tally)
-        source = SOURCE_OF_FEED[feed_name]
-        raw = self._with_feed(source)
+        source = self.source_of_feed[feed_name]
+        raw = self._routed(source)
         if "feed" in raw.columns:
             own = f"feed = {literal(feed_name)}"
-            raw = raw.where(f"{own} OR NOT {has_known_feed(source)}" if with_unrouted else own)
-        if use_idle_cores:
-            raw = spread(raw, ROW_IDS[source], self.table(source))
-        return _cut(raw, source, tally, with_unrouted)
+            raw = raw.where(f"{own} OR NOT {self.has_known_feed(source)}" if with_unrouted else own)
+        return self._cut(raw, source, tally, with_unrouted)
 
     def mixed_records(self, source: str) -> Records:
         """All raw records of one landing table, whichever feed they belong to, if any."""
-        return _cut(self._with_feed(source), source, None, with_unrouted=True)
+        return self._cut(self._routed(source), source, None, with_unrouted=True)
 
-    def _with_feed(self, source: str) -> DataFrame:
+    def has_known_feed(self, source: str) -> str:
+        """Whether a row's ``feed`` is one of those that read the landing table ``source``."""
+        names = (name for name, own in self.source_of_feed.items() if own == source)
+        return f"(feed IS NOT NULL AND feed IN ({literals(names)}))"
+
+    def _routed(self, source: str) -> DataFrame:
         raw = self.table(source)
         return route(raw, self.table("feed_routes")) if source == "http_batches" else raw
 
+    def _cut(self, raw: DataFrame, source: str, tally: Tally | None, with_unrouted: bool) -> Records:
+        if source == "cdn_records":
+            return line_records(raw, tally)
+        cut = delivery_records if source == "deliveries" else posted_records
+        return replace(cut(raw, tally, self.has_known_feed(source)), has_unrouted=with_unrouted)
+
     def rows(self, feed: Feed, *columns: str, also: Sequence[str] = ()) -> DataFrame:
         """A feed's typed rows: their position and time, and at least the named columns, or else all.
 
         ``also`` names columns that came with the records, such as ``received_at``.
         """
-        stored = self._stored(feed.name, instead_of=SOURCE_OF_FEED.get(feed.name, "deliveries"))
-        if stored is not None and {*columns, *also} <= set(stored.columns):
-            return stored
-        records = self.records(feed.name)
-        return normalize(replace(records, kept=(*records.kept, *also)), feed.only(columns) if columns else feed)
-
-
-def _cut(raw: DataFrame, source: str, tally: Tally | None, with_unrouted: bool) -> Records:
-    if source == "cdn_records":
-        return line_records(raw, tally)
-    cut = delivery_records if source == "deliveries" else posted_records
-    return replace(cut(raw, tally, has_known_feed(source)), has_unrouted=with_unrouted)
-
-
-def has_known_feed(source: str) -> str:
-    """Whether a row's ``feed`` is one of those that read the landing table ``source``."""
-    return f"(feed IS NOT NULL AND feed IN ({literals(feed.name for feed in FEEDS_BY_SOURCE[source])}))"
+        source = self.source_of_feed.get(feed.name, "deliveries")
+        rows = self._stored(feed.name, instead_of=source)
+        if rows is None:
+            records = self.records(feed.name)
+            rows = normalize(replace(records, kept=(*records.kept, *also)), feed.only(columns) if columns else feed)
+        elif missing := {*columns, *also} - set(rows.columns):
+            raise MissingInput(f"the table {feed.name} does not store {sorted(missing)}; this job needs the raw {source}")
+        return self.period.in_range(rows, feed.primary.name)
+
+    def delivered_rows(self, *feeds: Feed) -> list[DataFrame]:
+        """The ``rows`` of several feeds from one pass over ``deliveries``. Cut the feeds down with ``only`` first."""
+        if not self.has("deliveries"):
+            return [self.rows(feed) for feed in feeds]
+        records = delivery_records(self.table("deliveries").where(f"feed IN ({literals(feed.name for feed in feeds)})"))
+        typed = materialize(normalize_together(records, feeds, self.period), "feed")
+        return [
+            typed.where(f"feed = {literal(feed.name)}").selectExpr(*records.position, f"{identifier(feed.name)}.*")
+            for feed in feeds
+        ]

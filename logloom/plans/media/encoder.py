@@ -10,6 +10,7 @@ from logloom.functions.sql import literal
 from logloom.functions.times import MINUTE
 from logloom.operators.frames import summarize
 from logloom.operators.ordered import latest_before
+from logloom.operators.period import ALL_TIME, Period
 from logloom.operators.sessions import link_spans, spans
 from logloom.plans.logs import Logs
 from logloom.plans.media.metrics import COUNT, HAS_READING, SUM
@@ -71,20 +72,20 @@ def errors_with_frame_rate(messages: DataFrame, points: DataFrame, max_age_secon
     return matched.selectExpr(*columns, "latest.timestamp AS metric_time", "latest.frame_rate")
 
 
-def encoder_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoder_error_incidents(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Group each channel's encoder errors into incidents."""
     columns = ("level", "channel_id", "encoder_pipeline", "logger_name", "message")
-    return error_incidents(Logs(spark, data_dir).rows(ENCODER, *columns))
+    return error_incidents(Logs(spark, data_dir, period).rows(ENCODER, *columns))
 
 
-def encoder_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoder_message_patterns(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Reduce encoder messages to patterns, with how often and on how many channels each occurs."""
-    return message_patterns(Logs(spark, data_dir).rows(ENCODER, "level", "channel_id", "logger_name", "message"))
+    return message_patterns(Logs(spark, data_dir, period).rows(ENCODER, "level", "channel_id", "logger_name", "message"))
 
 
-def encoder_errors_with_frame_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoder_errors_with_frame_rate(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Show beside each encoder error the frame rate of its source just before."""
-    logs = Logs(spark, data_dir)
+    logs = Logs(spark, data_dir, period)
     return errors_with_frame_rate(
         logs.rows(ENCODER, "level", "channel_id", "encoder_pipeline"),
         logs.rows(ENCODER_METRICS, "metric_name", "labels", "value"),

@@ -11,6 +11,7 @@ from logloom.functions.times import MINUTE, time_bucket
 from logloom.operators.frames import summarize, with_columns
 from logloom.operators.lookup import lookup
 from logloom.operators.percentiles import exact_percentiles
+from logloom.operators.period import ALL_TIME, Period
 from logloom.operators.sessions import spans, with_pauses
 from logloom.plans.logs import Logs
 from logloom.sources.envelopes import POSITION
@@ -74,20 +75,20 @@ def _with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
     return lookup(rows, materialize(medians), ["series"], "inner")
 
 
-def _points(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return Logs(spark, data_dir).rows(ENCODER_METRICS, *SERIES, *columns)
+def _points(spark: SparkSession, data_dir: str, period: Period, *columns: str) -> DataFrame:
+    return Logs(spark, data_dir, period).rows(ENCODER_METRICS, *SERIES, *columns)
 
 
-def encoder_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoder_metric_rollup(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Roll encoder metrics up to five-minute points."""
-    return rollup(_points(spark, data_dir, "value"))
+    return rollup(_points(spark, data_dir, period, "value"))
 
 
-def encoder_metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoder_metric_gaps(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find the spells in which an encoder metric stopped reporting."""
-    return gaps(_points(spark, data_dir))
+    return gaps(_points(spark, data_dir, period))
 
 
-def encoder_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoder_metric_anomalies(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Flag encoder metric points that are unusual for their own series."""
-    return anomalies(_points(spark, data_dir, "value"))
+    return anomalies(_points(spark, data_dir, period, "value"))

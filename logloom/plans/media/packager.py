@@ -8,6 +8,7 @@ from logloom.feeds.media import ENCODER, PACKAGER_EGRESS, PACKAGER_INGRESS, PACK
 from logloom.functions.entries import lookup_entry
 from logloom.functions.times import HOUR, MINUTE, time_bucket
 from logloom.operators.frames import summarize, union_all, with_columns
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.plans.media.encoder import ERROR
 from logloom.plans.media.metrics import COUNT, SUM
@@ -98,28 +99,28 @@ def channel_health(
     return summarize(union_all([encoded, packaged]), ["channel_id", "bucket"], **totals)
 
 
-def packager_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def packager_endpoint_health(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report the hourly load, errors and speed of each playback endpoint."""
     columns = ("channelId", "endpointId", "statusCode", "sentBytes", "clientIp", "processingTime")
-    return endpoint_health(Logs(spark, data_dir).rows(PACKAGER_EGRESS, *columns))
+    return endpoint_health(Logs(spark, data_dir, period).rows(PACKAGER_EGRESS, *columns))
 
 
-def packager_log_metric_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def packager_log_metric_reconciliation(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Check the packager's access logs against its own metrics to find lost events."""
-    logs = Logs(spark, data_dir)
-    return reconcile(
-        logs.rows(PACKAGER_EGRESS, "channelId", "requestId", "sentBytes"),
-        logs.rows(PACKAGER_INGRESS, "channelId", "requestId", "receivedBytes"),
-        logs.rows(PACKAGER_METRICS, "metric_name", "labels", "value"),
+    plays, uploads, points = Logs(spark, data_dir, period).delivered_rows(
+        PACKAGER_EGRESS.only(["channelId", "requestId", "sentBytes"]),
+        PACKAGER_INGRESS.only(["channelId", "requestId", "receivedBytes"]),
+        PACKAGER_METRICS.only(["metric_name", "labels", "value"]),
     )
+    return reconcile(plays, uploads, points)
 
 
-def media_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_channel_health(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Follow each live channel from the encoder through upload to playback."""
-    logs = Logs(spark, data_dir)
-    return channel_health(
-        logs.rows(ENCODER, "channel_id", "level"),
-        logs.rows(PACKAGER_INGRESS, "channelId", "statusCode"),
-        logs.rows(PACKAGER_EGRESS, "channelId", "statusCode"),
-        logs.rows(PACKAGER_METRICS, "labels"),
+    messages, uploads, plays, points = Logs(spark, data_dir, period).delivered_rows(
+        ENCODER.only(["channel_id", "level"]),
+        PACKAGER_INGRESS.only(["channelId", "statusCode"]),
+        PACKAGER_EGRESS.only(["channelId", "statusCode"]),
+        PACKAGER_METRICS.only(["labels"]),
     )
+    return channel_health(messages, uploads, plays, points)

@@ -12,6 +12,7 @@ from logloom.feeds.cdn import CDN
 from logloom.feeds.gateway import GATEWAY
 from logloom.feeds.media import PACKAGER_EGRESS
 from logloom.operators.frames import summarize, union_all
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.plans.waf.threats import BLOCKED
 
@@ -72,15 +73,15 @@ def client_activity(cdn: DataFrame, waf: DataFrame, gateway: DataFrame, packager
     )
 
 
-def waf_cdn_request_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_cdn_request_trace(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Match firewall decisions with CDN responses, and show the requests that only one side logged."""
-    logs = Logs(spark, data_dir)
+    logs = Logs(spark, data_dir, period)
     return request_trace(logs.table("waf_log"), logs.rows(CDN, "edge_request_id", *RESPONSE))
 
 
-def client_activity_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_activity_across_feeds(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Profile every client address across the CDN, firewall, gateway and packager."""
-    logs = Logs(spark, data_dir)
+    logs = Logs(spark, data_dir, period)
     return client_activity(
         logs.rows(CDN, "client_ip"),
         logs.table("waf_log"),

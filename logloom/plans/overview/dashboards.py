@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.feeds import FEEDS_BY_SOURCE
 from logloom.feeds.ads import AD
 from logloom.feeds.cdn import CDN
 from logloom.feeds.declaration import Feed
@@ -15,6 +16,7 @@ from logloom.feeds.media import ENCODER, ENCODER_METRICS, PACKAGER_EGRESS, PACKA
 from logloom.functions.sql import literal, mentions
 from logloom.functions.times import HOUR, time_bucket
 from logloom.operators.frames import summarize, union_all
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.ads.delivery import ONCE_PER_BREAK
 from logloom.plans.cdn.playback import IN_SESSION
 from logloom.plans.cdn.traffic import BYTES, HIT
@@ -145,10 +147,19 @@ def chart(rows: DataFrame, section: Section, bucket_seconds: int = HOUR) -> Data
 
 
 def feed_dashboards_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, bucket_seconds: int = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_seconds: int = HOUR,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Recompute and store the panels of the CDN, encoder, packager, gateway and ad dashboards."""
-    logs, table = Logs(spark, data_dir), Warehouse(spark, output_dir).table("feed_dashboards")
-    charts = (chart(logs.rows(section.feed, *section.columns()), section, bucket_seconds) for section in SECTIONS)
+    logs, table = Logs(spark, data_dir, period), Warehouse(spark, output_dir).table("feed_dashboards")
+    delivered = [section for section in SECTIONS if section.feed in FEEDS_BY_SOURCE["deliveries"]]
+    inputs = [
+        *zip(logs.delivered_rows(*(section.feed.only(section.columns()) for section in delivered)), delivered),
+        *((logs.rows(section.feed, *section.columns()), section) for section in SECTIONS if section not in delivered),
+    ]
+    charts = (chart(rows, section, bucket_seconds) for rows, section in inputs)
     table.overwrite(union_all(charts), partition_by=["dashboard"])
     return table.read()

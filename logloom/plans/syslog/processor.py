@@ -82,15 +82,17 @@ def process_syslog_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: Rule = syslog_rule
 ) -> DataFrame:
     """Parse base64 syslog records into JSON records; one that does not parse fails alone."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    store_processed(warehouse, logs.table("syslog_records"), logs.load, rule)
+    warehouse = Warehouse(spark, output_dir)
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "syslog_records", PROCESSED_TABLE):
+        store_processed(warehouse, logs.table("syslog_records"), logs.load, rule)
     return all_results(warehouse)
 
 
 def replay_failed_syslog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the failed syslog records whose only fault is a leading priority tag."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    store_processed(warehouse, logs.table("syslog_records"), logs.load)
+    warehouse = Warehouse(spark, output_dir)
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "syslog_records", PROCESSED_TABLE):
+        store_processed(warehouse, logs.table("syslog_records"), logs.load)
     return replay_failed(warehouse).drop("batch_id", "arrived_at", "data")
 
 

@@ -12,13 +12,13 @@ from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifier, literal
 from logloom.operators.dedupe import first_per_key
 from logloom.operators.frames import summarize, union_all, with_columns
-from logloom.plans.ingest.loading import load_feeds
+from logloom.plans.ingest.loading import load_arrivals
 from logloom.plans.logs import Logs
 from logloom.session import run_together
 from logloom.sources import files
 from logloom.storage.folders import materialize
 from logloom.storage.merge import maintain
-from logloom.storage.quarantine import quarantine, split_rejects
+from logloom.storage.quarantine import quarantine, rejected_by, split_rejects
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 
 # The archive's tables: the landing table that each one copies, and its primary time.
@@ -37,7 +37,8 @@ DEFAULT_KEEP_FROM = date(2024, 2, 28)
 def archive(logs: Logs, warehouse: Warehouse, name: str) -> None:
     """Store a landing table whole as one of the ``ARCHIVE`` tables."""
     source, time_column = ARCHIVE[name]
-    warehouse.table(name).append(logs.table(source), logs.load, time_column=time_column)
+    for part in logs.arrivals(warehouse, source, name):
+        warehouse.table(name).append(part.table(source), part.load, time_column=time_column)
 
 
 def daily_extent(warehouse: Warehouse, name: str, start: datetime, end: datetime) -> DataFrame:
@@ -69,7 +70,7 @@ def backfill(warehouse: Warehouse, backup_files: DataFrame, load: Load) -> None:
         [
             lambda: table.append(missing, time_column="timestamp"),
             lambda: aside.append(rows.where("request_id IS NULL"), load, time_column="timestamp"),
-            lambda: quarantine(warehouse, rejected, load),
+            lambda: quarantine(warehouse, rejected, load, rejected_by(WAF.name)),
         ],
     )
 
@@ -90,8 +91,9 @@ def read_tables_by_primary_time(
 def backfill_waf_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load firewall deliveries, then fill the holes they left from the backup files."""
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
-    load_feeds(logs, warehouse, [WAF], logs.load)
-    backfill(warehouse, logs.table("waf_files"), logs.load.part("waf_files"))
+    load_arrivals(logs, warehouse, [WAF])
+    for part in logs.arrivals(warehouse, "waf_files", WAF.name):
+        backfill(warehouse, part.table("waf_files"), part.load.part("waf_files"))
     origin = "if(file_path IS NULL, 'delivery', 'file') AS origin"
     columns = ("request_id", "timestamp", "waf_action", "client_ip", "request_path", "waf_requestid")
     return warehouse.table(WAF.name).read().selectExpr(origin, *columns)
@@ -104,10 +106,8 @@ def compact_and_expire_waf_log(
     warehouse = Warehouse(spark, output_dir)
     archive(Logs(spark, data_dir), warehouse, "logs.waf")
     table = warehouse.table("logs.waf")
-    before = table.read().selectExpr(EVENT_DATE, "false AS maintained")
+    before = materialize(summarize(table.read(), [EVENT_DATE], rows_before="count(*)"))
     maintain(table, keep_from, drop_repeats=True)
-    after = table.read().selectExpr(EVENT_DATE, "true AS maintained")
-    days = summarize(
-        before.union(after), [EVENT_DATE], rows_before="count_if(NOT maintained)", rows_after="count_if(maintained)"
-    )
+    table.remove_own_unused()
+    days = before.join(summarize(table.read(), [EVENT_DATE], rows_after="count(*)"), EVENT_DATE, "left").fillna(0)
     return with_columns(days, expired=f"{EVENT_DATE} < {literal(keep_from)}")

@@ -13,11 +13,12 @@ from logloom.functions.times import DAY, HOUR, time_bucket, utc_date
 from logloom.operators.dedupe import latest_per_key
 from logloom.operators.frames import summarize, with_columns
 from logloom.plans.gateway.geography import current_locations
-from logloom.plans.logs import Logs
+from logloom.plans.logs import Logs, MissingInput
 from logloom.session import run_together
 from logloom.sources.http import POSITION
 from logloom.sources.replay import portions
 from logloom.storage.folders import materialize
+from logloom.storage.hours import EVENT_HOUR
 from logloom.storage.merge import KEY_BUCKET, merge_by_date, merge_by_key
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
 
@@ -52,7 +53,7 @@ def merge_requests(warehouse: Warehouse, requests: DataFrame, load: Load) -> Non
     run_together(
         warehouse.spark,
         [
-            lambda: merge_by_date(current, changes, REQUEST_KEY, "received_at", _latest_versions, load),
+            lambda: merge_by_date(current, changes, REQUEST_KEY, "received_at", _latest_versions, load, hourly=True),
             lambda: aside.append(rows.where("requestId IS NULL"), load, time_column="received_at"),
         ],
     )
@@ -85,22 +86,28 @@ def upsert_location_dictionary(
 
 def upsert_gateway_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of the latest version of each gateway request, merging a day of posts at a time."""
-    logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("gateway_requests")
-    rows = logs.rows(GATEWAY, "requestId", *REQUEST_FACTS)
-    for load, requests in daily_loads(rows, logs.load):
-        merge_requests(warehouse, requests, load)
-    if not table.exists():
-        merge_requests(warehouse, rows, logs.load)
-    return table.read().drop("received_at", EVENT_DATE)
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "http_batches", "gateway_requests"):
+        rows = logs.rows(GATEWAY, "requestId", *REQUEST_FACTS)
+        for load, requests in daily_loads(rows, logs.load):
+            merge_requests(warehouse, requests, load)
+        if not table.exists():
+            merge_requests(warehouse, rows, logs.load)
+    return table.read().drop("received_at", EVENT_HOUR, EVENT_DATE)
 
 
 def upsert_waf_hourly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start an hourly summary from the stored firewall log, then add each day's new deliveries to it."""
-    logs, table = Logs(spark, data_dir), Warehouse(spark, output_dir).table("waf_hourly")
-    merge_hourly_summary(table, hourly_counts(logs.table("waf_log")), logs.load.part("waf_log"))
-    delivered = logs.rows(WAF, *SUMMARY_KEY[1:], also=["received_at"])
-    per_day = hourly_counts(delivered, f"{time_bucket('received_at', DAY)} AS received_at")
-    for load, counts in daily_loads(per_day, logs.load):
-        merge_hourly_summary(table, counts.drop("received_at"), load)
+    landing, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
+    table = warehouse.table("waf_hourly")
+    if not landing.has("deliveries"):
+        raise MissingInput("the hourly summary needs the raw deliveries, which tell when each row was received")
+    for logs in landing.arrivals(warehouse, "waf_log", "waf_hourly"):
+        merge_hourly_summary(table, hourly_counts(logs.table("waf_log")), logs.load.part("waf_log"))
+    for logs in landing.arrivals(warehouse, "deliveries", "waf_hourly"):
+        delivered = logs.rows(WAF, *SUMMARY_KEY[1:], also=["received_at"])
+        per_day = hourly_counts(delivered, f"{time_bucket('received_at', DAY)} AS received_at")
+        for load, counts in daily_loads(per_day, logs.load):
+            merge_hourly_summary(table, counts.drop("received_at"), load)
     return table.read().drop(EVENT_DATE)

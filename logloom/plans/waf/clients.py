@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.times import MINUTE
 from logloom.operators.frames import summarize, with_columns
+from logloom.operators.lookup import salted_join
 from logloom.operators.ordered import peak_level
+from logloom.operators.period import ALL_TIME, Period
 from logloom.operators.sessions import link_spans, spans, time_slice
 from logloom.plans.logs import Logs
 from logloom.plans.waf.threats import BLOCKED
@@ -37,7 +39,7 @@ def visits(log: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame:
         "min(first_block) OVER (PARTITION BY client_ip, session_start) AS first_block_at",
     )
     return summarize(
-        with_columns(requests, slice=time_slice(gap_seconds)).join(visit_of_slice, ["client_ip", "slice"]),
+        salted_join(with_columns(requests, slice=time_slice(gap_seconds)), visit_of_slice, ["client_ip", "slice"]),
         ["client_ip", "started_at"],
         ended_at="max(timestamp)",
         requests="count(*)",
@@ -48,11 +50,11 @@ def visits(log: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame:
     )
 
 
-def waf_client_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_client_peak_rate(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find each client's highest request count in any five minutes, for setting rate limits."""
-    return peak_rates(Logs(spark, data_dir).table("waf_log"))
+    return peak_rates(Logs(spark, data_dir, period).table("waf_log"))
 
 
-def waf_client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_client_visits(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Cut each client's requests into visits, and show how soon each was first blocked."""
-    return visits(Logs(spark, data_dir).table("waf_log"))
+    return visits(Logs(spark, data_dir, period).table("waf_log"))

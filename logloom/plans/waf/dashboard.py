@@ -9,15 +9,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.feeds.waf import WAF
 from logloom.functions.entries import lookup_entry
-from logloom.functions.sql import as_utc, literal, literals
+from logloom.functions.sql import identifier, literals
 from logloom.functions.times import HOUR, MINUTE, time_bucket
 from logloom.operators.frames import summarize
+from logloom.operators.period import Period
 from logloom.operators.ranking import top_values, top_values_approx, with_percent
 from logloom.plans.ingest.feeds import ingest_waf
 from logloom.plans.logs import Logs
 from logloom.plans.waf.headers import promote_headers
-from logloom.storage.tables import EVENT_DATE
 
 # The nine selections and the value of a log row that each one tests.
 SELECTIONS = {
@@ -39,6 +40,7 @@ PICKER_VALUES = 10
 PICKER_HOSTS = 100
 LATEST_ROWS = 100
 
+PANEL_COLUMNS = tuple(name for name in WAF.stored if name != "http_headers")
 # The request headers that the log panel shows as columns.
 PANEL_HEADERS = (
     "accept",
@@ -68,14 +70,12 @@ PANEL_HEADERS = (
 
 
 @dataclass(frozen=True)
-class View:
+class View(Period):
     """What the dashboard shows: a time range with inclusive bounds, and any of the ``SELECTIONS``.
 
     A selection lists exact values. It is off if it has no value other than blanks, or has ``ALL``.
     """
 
-    start: datetime | None = None
-    end: datetime | None = None
     selections: Mapping[str, Sequence[str | None] | None] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -89,15 +89,6 @@ class View:
         """The dashboard's usual range."""
         return cls(end - timedelta(days=2), end, selections)
 
-    def in_range(self, log: DataFrame) -> DataFrame:
-        """The rows in the time range. A stored table's other dates are not read."""
-        for comparison, bound in ((">=", self.start), ("<=", self.end)):
-            if bound is not None:
-                log = log.where(f"timestamp {comparison} {literal(bound)}")
-                if EVENT_DATE in log.columns:
-                    log = log.where(f"{EVENT_DATE} {comparison} {literal(as_utc(bound).date())}")
-        return log
-
     def matching(self, log: DataFrame) -> DataFrame:
         """The rows in the time range that pass every active selection."""
         log = self.in_range(log)
@@ -125,10 +116,18 @@ def requests_by(log: DataFrame, view: View, column: str) -> DataFrame:
     return with_percent(summarize(view.matching(log), [column], requests="count(*)"), "requests")
 
 
-def latest_rows(log: DataFrame, view: View, limit: int = LATEST_ROWS) -> DataFrame:
-    """The newest matching rows, newest first, with the panel's headers as columns."""
+def latest_rows(
+    log: DataFrame,
+    view: View,
+    limit: int = LATEST_ROWS,
+    columns: Sequence[str] = PANEL_COLUMNS,
+    headers: Sequence[str] = PANEL_HEADERS,
+) -> DataFrame:
+    """The newest matching rows, newest first: those of the ``columns`` that the log has, and the ``headers``."""
     newest = view.matching(log).orderBy(F.desc("timestamp"), F.asc_nulls_last("request_id")).limit(limit)
-    return promote_headers(newest, PANEL_HEADERS).drop("http_headers")
+    promoted = promote_headers(newest, headers)
+    allowed = [name for name in columns if name in log.columns] + promoted.columns[len(log.columns) :]
+    return promoted.selectExpr(*map(identifier, allowed))
 
 
 def hosts(log: DataFrame, view: View, limit: int = PICKER_HOSTS) -> DataFrame:
@@ -165,9 +164,15 @@ def waf_requests_by_action(spark: SparkSession, data_dir: str, view: View = DEFA
     return requests_by(_log(spark, data_dir), view, "waf_action")
 
 
-def waf_latest_logs(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:
+def waf_latest_logs(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = DEFAULT_VIEW,
+    columns: Sequence[str] = PANEL_COLUMNS,
+    headers: Sequence[str] = PANEL_HEADERS,
+) -> DataFrame:
     """Show the newest hundred firewall rows with their common headers as columns."""
-    return latest_rows(_log(spark, data_dir), view)
+    return latest_rows(_log(spark, data_dir), view, columns=columns, headers=headers)
 
 
 def waf_host_picker(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:

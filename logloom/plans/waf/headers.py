@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logloom.functions.entries import first_entries, lookup_entry
-from logloom.operators.derive import derive
-from logloom.operators.frames import summarize
+from logloom.functions.entries import first_entries
+from logloom.functions.sql import identifier, literal
+from logloom.operators.frames import evaluate_once, summarize
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 
-log = logging.getLogger(__name__)
-
-# Clients can invent header names at will, and a table with more columns than this is of no use.
-MAX_HEADER_COLUMNS = 2000
-
 
 def header_columns(keys: Sequence[str], taken: Sequence[str] = ()) -> dict[str, str]:
     """A column name for each key: ``header_user_agent`` for ``user-agent``.
@@ -38,8 +32,9 @@ def header_columns(keys: Sequence[str], taken: Sequence[str] = ()) -> dict[str,
 
 def promote_headers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add one column per header key, holding the value of the row's first such header."""
-    columns = header_columns(keys, rows.columns)
-    return derive(rows, [(name, lookup_entry("http_headers", key)) for key, name in columns.items()])
+    values = (f"_headers[{literal(key)}] AS {name}" for key, name in header_columns(keys, rows.columns).items())
+    mapped = evaluate_once(rows, "_headers", f"map_from_entries({first_entries('http_headers')})")
+    return mapped.selectExpr(*map(identifier, rows.columns), *values)
 
 
 def header_inventory(rows: DataFrame) -> DataFrame:
@@ -55,24 +50,17 @@ def header_inventory(rows: DataFrame) -> DataFrame:
     )
 
 
-def promote_all_headers(rows: DataFrame, max_columns: int = MAX_HEADER_COLUMNS) -> DataFrame:
-    """Add a column for every header key that occurs.
-
-    Beyond ``max_columns`` keys the rarest get none. ``http_headers`` stays, so no value is lost.
-    """
-    keys = rows.selectExpr("explode(http_headers.key) AS key").where("key IS NOT NULL")
-    common = summarize(keys, ["key"], uses="count(*)").orderBy(F.desc("uses"), "key").limit(max_columns + 1)
-    found = [row.key for row in common.collect()]
-    if len(found) > max_columns:
-        log.warning("over %d header keys; the rarest are left in http_headers", max_columns)
-    return promote_headers(rows, sorted(found[:max_columns]))
+def promote_all_headers(rows: DataFrame) -> DataFrame:
+    """Add a column for every header key that occurs."""
+    keys = rows.selectExpr("explode(http_headers.key) AS key").where("key IS NOT NULL").distinct()
+    return promote_headers(rows, sorted(row.key for row in keys.collect()))
 
 
-def waf_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_header_inventory(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Count how often each request header occurs, to choose those that deserve a column."""
-    return header_inventory(Logs(spark, data_dir).table("waf_log"))
+    return header_inventory(Logs(spark, data_dir, period).table("waf_log"))
 
 
-def waf_expand_all_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_expand_all_headers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Give every firewall row a column for each header key in the table."""
-    return promote_all_headers(Logs(spark, data_dir).table("waf_log"))
+    return promote_all_headers(Logs(spark, data_dir, period).table("waf_log"))

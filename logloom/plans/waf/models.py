@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.sql import literal
 from logloom.operators.frames import cached, summarize, with_columns
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.plans.waf.threats import BLOCKED
 from logloom.session import run_together
-from logloom.storage.folders import materialize, materialize_counted
+from logloom.storage.folders import materialize
 from logloom.storage.models import saved_copy
 from logloom.storage.tables import Warehouse
 
@@ -99,10 +100,9 @@ def with_segments(profiles: DataFrame, segments: int = 5, restarts: int = 8) ->
     placed = with_columns(profiles, _point=f"array({', '.join(axes)})")
     # Most clients share their point with many others, so the distinct points are clustered, weighted.
     weighted = summarize(placed, ["_point"], clients="count(*)").withColumn("features", array_to_vector("_point"))
-    points, distinct = materialize_counted(weighted)
+    points = materialize(weighted)
     # Among few points, the usual two sampling steps may find fewer starting centres than are needed.
-    init_steps = 2 if distinct > 20 * segments else segments
-    options = {"k": segments, "weightCol": "clients", "predictionCol": "segment", "initSteps": init_steps}
+    options = {"k": segments, "weightCol": "clients", "predictionCol": "segment", "initSteps": segments}
     runs = [partial(KMeans(maxIter=100, tol=1e-3, seed=seed, **options).fit, points) for seed in range(restarts)]
     models = run_together(profiles.sparkSession, runs)
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -120,6 +120,6 @@ def waf_block_classifier(
     return scored.selectExpr("request_id", "timestamp", f"{BLOCKED} AS blocked", "score")
 
 
-def waf_client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_client_segments(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Sort clients into five groups of like behaviour, to tell viewers, browsers and bots apart."""
-    return with_segments(client_profiles(Logs(spark, data_dir).table("waf_log")))
+    return with_segments(client_profiles(Logs(spark, data_dir, period).table("waf_log")))

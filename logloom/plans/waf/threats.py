@@ -10,6 +10,7 @@ from logloom.functions.times import DAY, HOUR, time_bucket, utc_date
 from logloom.operators.frames import summarize, with_columns
 from logloom.operators.graph import components
 from logloom.operators.lookup import lookup
+from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 from logloom.storage.folders import materialize
 
@@ -101,21 +102,21 @@ def attack_clusters(log: DataFrame) -> DataFrame:
     return clustered.union(alone)
 
 
-def waf_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_rule_hits(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Show which firewall rules fire, in which role, and on how many requests and clients."""
-    return rule_hits(Logs(spark, data_dir).table("waf_log"))
+    return rule_hits(Logs(spark, data_dir, period).table("waf_log"))
 
 
-def waf_challenge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_challenge_outcomes(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Show how captchas and silent challenges end, day by day."""
-    return challenge_outcomes(Logs(spark, data_dir).table("waf_log"))
+    return challenge_outcomes(Logs(spark, data_dir, period).table("waf_log"))
 
 
-def waf_block_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_block_spikes(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Spot attacks as hours with far more blocks than the day before them."""
-    return block_spikes(Logs(spark, data_dir).table("waf_log"))
+    return block_spikes(Logs(spark, data_dir, period).table("waf_log"))
 
 
-def waf_attack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def waf_attack_clusters(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Group blocked addresses into campaigns by the TLS fingerprints they share."""
-    return attack_clusters(Logs(spark, data_dir).table("waf_log"))
+    return attack_clusters(Logs(spark, data_dir, period).table("waf_log"))

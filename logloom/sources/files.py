@@ -2,31 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions import json
-from logloom.functions.sql import literal
-from logloom.functions.web import percent_decode
+from logloom.sources.ranges import COMPRESSED, count_lines, locate, read_blocks
 from logloom.sources.records import FAULT, RAW, TEXT, Records
 from logloom.storage.folders import Folder
 
 POSITION = ("file_path", "piece_pos")
 
-_SCHEME_AND_HOST = literal(r"^[^:/]+:(?://[^/]*)?")
+BYTES_PER_TASK = 2**26
+
+# Opening a file takes about as long as reading this much.
+_OPEN_COST_BYTES = 2**19
+
+
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The relative path and size of every file below ``folder``, but for Hadoop's checksums of those files."""
+    store, root = locate(Folder(spark, folder).uri())
+    found = [entry for entry in store.get_file_info(FileSelector(root, recursive=True)) if entry.is_file]
+    checksums = {"{0}{1}.{2}.crc".format(*entry.path.rpartition("/")) for entry in found}
+    return {entry.path[len(root) + 1 :]: entry.size for entry in found if entry.path not in checksums}
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``: its relative ``file_path``, ``modified_at`` and ``content``.
+def folder_records(
+    spark: SparkSession, folder: str, files: Mapping[str, int], source: str, bytes_per_task: int = BYTES_PER_TASK
+) -> Records:
+    """The events in those of a folder's files that are listed with their sizes. Compressed files are unpacked.
 
-    Files are read whole, because an object may span lines; compressed ones are unpacked.
+    A large file of lines is shared by several tasks. Its lines are counted first, so that each knows its place.
     """
-    root = Folder(spark, folder).absolute_path().rstrip("/")
-    path = percent_decode(f"regexp_replace(_metadata.file_path, {_SCHEME_AND_HOST}, '')")
-    return spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"substr({path}, {len(root) + 2}) AS file_path",
-        "_metadata.file_modification_time AS modified_at",
-        "value AS content",
+    uri = Folder(spark, folder).uri()
+    tasks = (sum(files.values()) + len(files) * min(_OPEN_COST_BYTES, bytes_per_task)) // bytes_per_task + 1
+    last_bytes = [0 if name.endswith(COMPRESSED) else max(size - 1, 0) for name, size in files.items()]
+    listing = pa.table({"file_path": pa.array(list(files), pa.string()), "last": pa.array(last_bytes, pa.int64())})
+    ranges = (
+        spark.createDataFrame(listing)
+        .selectExpr("*", f"explode(sequence(0L, last, {bytes_per_task}L)) AS start")
+        .selectExpr("file_path", "start", f"if(start + {bytes_per_task} <= last, start + {bytes_per_task}, NULL) AS end")
+        .repartition(tasks, "file_path", "start")
+        .mapInArrow(partial(count_lines, folder=uri), "file_path string, start bigint, end bigint, lines bigint")
+        .selectExpr("* EXCEPT (lines)", "sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines AS lines_before")
     )
+    blocks = ranges.repartition(tasks, "file_path", "start").mapInArrow(
+        partial(read_blocks, folder=uri), "file_path string, lines_before bigint, content binary, whole boolean"
+    )
+    pieces = f"if(whole, {json.split_payload('string(content)')}, {json.filled_lines('string(content)')})"
+    return _as_records(blocks, pieces, "lines_before", source)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +68,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_records(files: DataFrame, source: str) -> Records:
     """Cut files with ``file_path`` and ``content`` into their events. Empty files give nothing."""
-    pieces = files.selectExpr("file_path", f"posexplode({json.split_payload('content')}) AS (piece_pos, piece)")
-    frame = pieces.selectExpr(*POSITION, f"piece AS {TEXT}", f"string(NULL) AS {FAULT}", f"piece AS {RAW}")
+    return _as_records(files, json.split_payload("content"), "0", source)
+
+
+def _as_records(files: DataFrame, pieces: str, first_position: str, source: str) -> Records:
+    frame = files.selectExpr("file_path", f"{first_position} AS first", f"posexplode({pieces}) AS (n, piece)").selectExpr(
+        "file_path", "int(first + n) AS piece_pos", f"piece AS {TEXT}", f"string(NULL) AS {FAULT}", f"piece AS {RAW}"
+    )
     return Records(frame, source, POSITION)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from logloom.functions import json
 from logloom.operators.frames import Tally, evaluate_once, summarize
+from logloom.operators.lookup import lookup
 from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
 
 POSITION = ("batch_id", "event_pos")
 
+_BODY_HASH = "string(xxhash64(body))"
+
 
 def route(batches: DataFrame, routes: DataFrame) -> DataFrame:
     """Give each batch the ``transform_name`` and ``feed`` of its route; both null if it has none.
@@ -26,7 +29,7 @@ def route(batches: DataFrame, routes: DataFrame) -> DataFrame:
         feed="min_by(feed, route_id)",
     )
     asked = batches.selectExpr("* EXCEPT (transform_name)", "coalesce(transform_name, '') AS asked")
-    return asked.join(targets, ["table_name", "asked"], "left").drop("asked")
+    return lookup(asked, targets, ["table_name", "asked"]).drop("asked")
 
 
 def posted_records(batches: DataFrame, tally: Tally | None = None, routed: str = "(feed IS NOT NULL)") -> Records:
@@ -34,18 +37,25 @@ def posted_records(batches: DataFrame, tally: Tally | None = None, routed: str =
 
     A batch whose ``feed`` fails the condition ``routed`` gives one ``unrouted`` row, and one whose body
     is no JSON array a ``bad_body`` row. The quarantine keeps the whole body, which is what a sender can
-    post again.
+    post again. Events carry only a hash of it, since Spark holds all events of a body in memory at once.
     """
     context = ("batch_id", "table_name", "transform_name", "feed", "received_at")
     opened = evaluate_once(batches, "events", f"if({routed}, {json.array_elements('body')}, NULL)")
     if tally:
         opened = tally.watch(opened, records="if(events IS NULL, 1, size(events))")
     fault = f"CASE WHEN NOT {routed} THEN '{UNROUTED}' WHEN events IS NULL THEN 'bad_body' END"
-    events = opened.selectExpr(*context, f"{fault} AS {FAULT}", f"body AS {RAW}", "events").selectExpr(
-        *context, FAULT, RAW, f"posexplode(coalesce(events, array(string(NULL)))) AS (event_pos, {TEXT})"
+    events = evaluate_once(opened, "reference", _BODY_HASH).selectExpr(
+        *context, "reference", f"{fault} AS {FAULT}", "coalesce(events, array(body)) AS events"
+    )
+    frame = events.selectExpr("* EXCEPT (events)", "posexplode(events) AS (event_pos, event)").selectExpr(
+        *context,
+        f"if({FAULT} IS NULL, event_pos, NULL) AS event_pos",
+        f"if({FAULT} IS NULL, event, NULL) AS {TEXT}",
+        FAULT,
+        f"if({FAULT} IS NULL, reference, event) AS {RAW}",
     )
-    frame = events.selectExpr(*context, f"if({FAULT} IS NULL, event_pos, NULL) AS event_pos", TEXT, FAULT, RAW)
-    return Records(frame, "http_batches", POSITION, kept=("table_name", "received_at"))
+    originals = batches.selectExpr("string(batch_id) AS source_id", f"{_BODY_HASH} AS raw", "body AS original")
+    return Records(frame, "http_batches", POSITION, kept=("table_name", "received_at"), originals=originals)
 
 
 def with_status(records: Records) -> DataFrame:

@@ -1,0 +1,77 @@
+"""Reads byte ranges of log files inside tasks, through ``pyarrow.fs``.
+
+Spark's own readers pass over every name that starts with ``_`` or ``.``, which are ordinary in an object store.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# The task functions travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
+
+_BLOCK_BYTES = 2**20
+# This cannot occur inside one object, so a file that has it is read by line.
+_TWO_OBJECTS = re.compile(rb"\}[ \t\r]*\n\s*\{")
+_FILLED_LINE = re.compile(rb"[^ \t\r\n][^\n]*")
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of an address as Hadoop spells it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+
+
+def count_lines(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Add to each ``file_path``, ``start`` and ``end`` the non-blank ``lines`` that start there, or 0 if ``end`` is null."""
+    store, root = locate(folder)
+    for batch in batches:
+        counts = [
+            sum(len(_FILLED_LINE.findall(block)) for block, _ in _blocks(store, root, **place)) if place["end"] else 0
+            for place in batch.to_pylist()
+        ]
+        yield batch.append_column("lines", pa.array(counts, pa.int64()))
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Turn ranges with their ``lines_before`` into rows of ``file_path``, ``lines_before``, ``content`` and ``whole``."""
+    store, root = locate(folder)
+    rows, size = [], 0
+    for place in (place for batch in batches for place in batch.to_pylist()):
+        lines = place.pop("lines_before")
+        for block, whole in _blocks(store, root, **place):
+            rows.append({"file_path": place["file_path"], "lines_before": lines, "content": block, "whole": whole})
+            lines, size = lines + len(_FILLED_LINE.findall(block)), size + len(block)
+            if size >= _BLOCK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _blocks(store: FileSystem, root: str, file_path: str, start: int, end: int | None) -> Iterator[tuple[bytes, bool]]:
+    """The lines that start in a range, in blocks. A file that may be one object comes whole with its first range."""
+    opener = store.open_input_stream if file_path.endswith(COMPRESSED) else store.open_input_file
+    with io.BufferedReader(opener(f"{root}/{file_path}"), _BLOCK_BYTES) as stream:
+        head = stream.peek(_BLOCK_BYTES)
+        if head.lstrip()[:1] in b"{" and not _TWO_OBJECTS.search(head):
+            if not start:
+                yield stream.read(), True
+            return
+        if start:
+            stream.seek(start - 1)
+            start += len(stream.readline()) - 1
+        while block := stream.read(_BLOCK_BYTES if end is None else max(min(end - start, _BLOCK_BYTES), 0)):
+            if not block.endswith(b"\n"):
+                block += stream.readline()
+            start += len(block)
+            yield block, False

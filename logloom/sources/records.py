@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from logloom.operators.frames import Tally
+from logloom.operators.frames import Tally, with_columns
+from logloom.storage.folders import materialize
 
 TEXT = "_text"
 FAULT = "_fault"
@@ -31,6 +32,8 @@ class Records:
         position: One to three columns that identify a record: an id and positions within it.
         kept: Further columns that are stored with the typed row.
         has_unrouted: Whether all of the source's ``UNROUTED`` input is among the rows.
+        originals: Set where many records come from one large input. ``RAW`` of a record with a position is
+            then only a reference, and this frame has its ``source_id``, that ``raw`` and the ``original``.
     """
 
     frame: DataFrame
@@ -38,6 +41,17 @@ class Records:
     position: tuple[str, ...]
     kept: tuple[str, ...] = ()
     has_unrouted: bool = False
+    originals: DataFrame | None = None
+
+    def with_originals(self, entries: DataFrame) -> DataFrame:
+        """Quarantine entries of these records, with the input itself where ``raw`` only refers to it."""
+        if self.originals is None:
+            return entries
+        # Stored entries have a known size, so Spark need not shuffle all originals to find the few.
+        entries, reference = materialize(entries), ["source_id", "raw"]
+        needed = self.originals.join(entries.where("record_pos IS NOT NULL"), reference, "left_semi")
+        found = entries.join(needed.distinct(), reference, "left")
+        return with_columns(found, raw="coalesce(original, raw)").select(entries.columns)
 
 
 def line_records(lines: DataFrame, tally: Tally | None = None) -> Records:

@@ -1,0 +1,45 @@
+"""Remembers which files of a growing folder a warehouse has seen, so that a scheduled job takes each once."""
+
+from __future__ import annotations
+
+import hashlib
+import json
+from collections.abc import Iterator, Mapping
+from itertools import count
+
+from logloom.storage.folders import Folder
+from logloom.storage.tables import Warehouse
+
+
+class ChangedInput(RuntimeError):
+    """A file that was loaded before has changed, so its new rows cannot be told from its old ones."""
+
+
+def arrivals(
+    warehouse: Warehouse, source: str, files: Mapping[str, int | None], consumer: str
+) -> Iterator[tuple[int, list[str]]]:
+    """The numbered groups of files from ``source`` that ``consumer`` has not finished, oldest first.
+
+    ``files`` are those that are there now, with their sizes where known. The new ones become the next group,
+    which is the same for every consumer. A group counts as finished when the next is asked for.
+    """
+    ledger = Folder(warehouse.spark, f"{warehouse.path}/_arrivals/{_plain(source)}")
+    seen: dict[str, int | None] = {}
+    for number in count():
+        listing, receipt = f"{number}.json", f"{number}.{_plain(consumer)}.done"
+        if not ledger.has(listing):
+            new = {name: size for name, size in files.items() if name not in seen}
+            if number and not new:
+                break
+            ledger.publish_text(listing, json.dumps(new))
+        group = json.loads(ledger.read_text(listing))
+        seen |= group
+        if not ledger.has(receipt):
+            yield number, list(group)
+            ledger.publish_text(receipt, consumer)
+    if changed := [name for name, size in files.items() if seen[name] != size]:
+        raise ChangedInput(f"{len(changed)} loaded files have changed, such as {changed[0]}; land new rows as new files")
+
+
+def _plain(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()[:32]

@@ -40,6 +40,10 @@ class Folder:
         """The names of the entries of a subfolder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file."""
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -62,6 +66,10 @@ class Folder:
             raise OSError(f"cannot create {self.path}/{name}")
         return False
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder, which the caller must have made in this run."""
+        self._fs.delete(self._child(name), True)
+
     def create_temporary(self) -> None:
         """Make this new folder, and have it removed when the application ends."""
         if self._fs.exists(self._root):

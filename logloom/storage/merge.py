@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from logloom.functions.sql import identifier, identifiers
 from logloom.functions.times import utc_date
 from logloom.operators.frames import cached, with_columns
+from logloom.storage.hours import draft_by_hour, hour_partition
 from logloom.storage.tables import EVENT_DATE, Draft, Load, Partitions, Table, Version
 
 KEY_BUCKET = "key_bucket"
@@ -33,8 +34,10 @@ def merge_by_date(
     combine: Combine,
     load: Load | None = None,
     reach_back_to: str | None = None,
+    *,
+    hourly: bool = False,
 ) -> None:
-    """Merge changes into a table divided by date, rewriting only the dates that they touch.
+    """Merge changes into a table divided by date or, if ``hourly``, by hour, rewriting only those that they touch.
 
     If the time is not part of the key, a key's stored rows are found from the table's key columns,
     which must not be null. ``reach_back_to``, an expression over a change, limits that search to rows
@@ -44,21 +47,32 @@ def merge_by_date(
     if version.has(load):
         return
 
+    time = identifier(time_column)
+    partition = hour_partition(time) if hourly else f"concat('{EVENT_DATE}=', {utc_date(time)})"
+
     def touched() -> Partitions:
-        dates = changes.selectExpr(f"{utc_date(identifier(time_column))} AS {EVENT_DATE}")
-        if time_column not in keys:
-            first = reach_back_to and changes.selectExpr(f"min({utc_date(reach_back_to)})").collect()[0][0]
-            stored = table.read(version.between(first or date.min, date.max))
-            known = stored.join(changes.selectExpr(*map(identifier, keys)).distinct(), list(keys), "left_semi")
-            dates = dates.union(known.selectExpr(EVENT_DATE))
-        return partitions_of(version, dates)
+        rows = changes if time_column in keys else _stored_rows_of(table, changes, keys, reach_back_to)
+        return version.select(name for (name,) in rows.selectExpr(partition).distinct().collect())
 
     def write(rows: DataFrame) -> Draft:
+        if hourly:
+            return draft_by_hour(table, combine(rows), time_column)
         return table.draft(combine(rows), time_column=time_column)
 
     _rewrite(table, version, changes, touched, write, load)
 
 
+def _stored_rows_of(table: Table, changes: DataFrame, keys: Sequence[str], reach_back_to: str | None) -> DataFrame:
+    version = table.version()
+    if reach_back_to:
+        day, micros = changes.selectExpr(f"min({utc_date(reach_back_to)})", f"min(unix_micros({reach_back_to}))").first()
+        since = f"{identifier(version.time_column)} >= timestamp_micros({micros or 0})"
+        stored = table.read(version.between(day or date.max, date.max)).where(since)
+    else:
+        stored = table.read()
+    return stored.join(changes.selectExpr(*map(identifier, keys)).distinct(), list(keys), "left_semi")
+
+
 def merge_by_key(table: Table, changes: DataFrame, keys: Sequence[str], combine: Combine, buckets: int) -> None:
     """Merge changes into a table divided into hash buckets, rewriting only those that they touch.
 
@@ -72,7 +86,7 @@ def merge_by_key(table: Table, changes: DataFrame, keys: Sequence[str], combine:
 
     def write(rows: DataFrame) -> Draft:
         bucketed = with_columns(combine(rows), **{KEY_BUCKET: bucket})
-        return table.draft(bucketed.hint("rebalance", KEY_BUCKET), partition_by=[KEY_BUCKET])
+        return table.draft(bucketed, partition_by=[KEY_BUCKET])
 
     _rewrite(table, version, changes, touched, write)
 
@@ -112,7 +126,5 @@ def maintain(table: Table, keep_from: date = date.min, *, drop_repeats: bool = F
     if not expired and not untidy:
         return
     rows = table.read(untidy).distinct() if drop_repeats else table.read(untidy)
-    # Rebalancing joins small dates and splits large ones into tasks of the advisory size.
-    rows = rows.hint("rebalance", *version.partition_by)
     draft = table.draft(rows, time_column=version.time_column, partition_by=version.partition_by[:-1], label=label)
     table.publish(draft, replacing={**expired, **untidy})

@@ -2,24 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from logloom.functions.sql import literal
+from logloom.sources.records import UNROUTED
 from logloom.storage.tables import Draft, Load, Table, Warehouse
 
 QUARANTINE = "quarantine"
 # The column in which a rejected row carries what is to be set aside; it is null in every other row.
 REJECT = "_reject"
+BAD_TIME = "bad_time"
 
 _NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
 
 
-def quarantine(warehouse: Warehouse, entries: DataFrame, load: Load | None = None) -> None:
-    """Add entries to the warehouse's quarantine, which is divided by source and reason."""
-    warehouse.table(QUARANTINE).append(entries, load, partition_by=["source", "reason"])
+def malformed(*feeds: str) -> dict[str, str]:
+    """The shares of a load's rejects that were sent to one of the ``feeds`` but do not have its layout."""
+    reason = f"reason NOT IN ('{BAD_TIME}', '{UNROUTED}')"
+    return {f"{feed}/malformed": f"feed = {literal(feed)} AND {reason}" for feed in feeds}
+
+
+def rejected_by(*feeds: str) -> dict[str, str]:
+    """The shares that together are all of a load that the ``feeds`` turn down."""
+    untimed = {f"{feed}/{BAD_TIME}": f"feed = {literal(feed)} AND reason = '{BAD_TIME}'" for feed in feeds}
+    return malformed(*feeds) | untimed
+
+
+def unrouted(source: str) -> dict[str, str]:
+    """The share of a load from ``source`` that belongs to no feed."""
+    return {f"{source}/{UNROUTED}": f"reason = '{UNROUTED}'"}
+
+
+def quarantine(warehouse: Warehouse, entries: DataFrame, load: Load, shares: Mapping[str, str]) -> None:
+    """Add entries to the warehouse's quarantine, which is divided by source and reason.
+
+    ``shares`` names the parts of the load's rejects that the entries cover, each with its condition. A share
+    is stored once, whichever jobs come across it.
+    """
+    table = warehouse.table(QUARANTINE)
+    version = table.version()
+    if missing := [name for name in shares if not version.has(load.part(name))]:
+        new = entries.where(" OR ".join(f"({shares[name]})" for name in missing))
+        table.publish(table.draft(new, partition_by=["source", "reason"]), *map(load.part, missing))
 
 
 def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,13 +68,15 @@ class Written:
         return self.table.read(self.accepted.partitions, self.accepted.schema)
 
 
-def write_apart(table: Table, rows: DataFrame, time_column: str, partition_by: Sequence[str] = ()) -> Written:
+def write_apart(
+    table: Table, rows: DataFrame, time_column: str, partition_by: Sequence[str] = (), *, rebalance: bool = True
+) -> Written:
     """Write rows that have a ``REJECT`` column, without publishing them.
 
     A rejected row has no time, so Spark's own partitioned write puts the few rejects in folders of
     their own, and the input need not be parsed again to find them.
     """
-    draft = table.draft(rows, time_column=time_column, partition_by=partition_by)
+    draft = table.draft(rows, time_column=time_column, partition_by=partition_by, rebalance=rebalance)
     rejected = {name: writes for name, writes in draft.partitions.items() if name.endswith(_NULL_PARTITION)}
     accepted = {name: writes for name, writes in draft.partitions.items() if name not in rejected}
     schema = StructType([column for column in draft.schema if column.name != REJECT])

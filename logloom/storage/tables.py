@@ -3,7 +3,7 @@
 Spark writes every change into a new folder, ``<table>/write=<id>/<partition>/``. A small JSON file
 in ``<table>/_versions`` then names the folders that make up the table and the loads it has taken. A
 job that stops midway leaves the table as it was, and a load that is run again is skipped. No file is
-ever overwritten or removed; ``Table.unused_folders`` tells an operator what can go.
+ever overwritten, and none of an earlier run is removed; ``Table.unused_folders`` tells an operator what can go.
 """
 
 from __future__ import annotations
@@ -86,8 +86,9 @@ class ConcurrentChange(RuntimeError):
 
 
 def folder_name(text: str) -> str:
-    """A partition value for any text, short and plain enough for every file system. Two texts may share one."""
-    return f"left(regexp_replace({text}, '[^A-Za-z0-9_.+-]', '_'), 120)"
+    """A partition value that suits every file system: the text if it is short and plain, or else ends in its hash."""
+    hashed = f"concat(left(regexp_replace({text}, '[^A-Za-z0-9_.-]', '_'), 64), '~', left(sha2({text}, 256), 32))"
+    return rf"if({text} RLIKE '^[A-Za-z0-9_.-]{{1,96}}\\z', {text}, {hashed})"
 
 
 class Table:
@@ -97,6 +98,7 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._seen = Version()
+        self._own_writes: set[str] = set()
 
     def version(self) -> Version:
         """The latest version, found in logarithmically many probes however many there are."""
@@ -158,37 +160,46 @@ class Table:
         time_column: str | None = None,
         partition_by: Sequence[str] = (),
         label: str = "load",
+        rebalance: bool = True,
     ) -> Draft:
-        """Write rows into a new folder without a shuffle, in time order within each file."""
+        """Write rows into a new folder, in time order within each file.
+
+        Rebalancing joins small partitions and splits large ones into tasks of the advisory size, so the
+        number of files follows the data. Turn it off for rows that are dealt out that way already.
+        """
         if _WRITE in map(str.lower, rows.columns):
             raise ValueError(f"a table cannot have a column {_WRITE!r}; its folders are named so")
         if time_column:
             rows = with_columns(rows, **{EVENT_DATE: utc_date(identifier(time_column))})
             partition_by = [*partition_by, EVENT_DATE]
+        if rebalance:
+            rows = rows.hint("rebalance", *partition_by)
+        if time_column:
             rows = rows.sortWithinPartitions(*map(identifier, [*partition_by, time_column]))
         merge_schemas([StructType.fromJson(self.version().schema), rows.schema])
         write = f"{label}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{_WRITE}={write}")
+        self._own_writes.add(write)
         partitions = self._partitions_in(write, len(partition_by))
         return Draft(rows.schema, time_column, partition_by, {partition: [write] for partition in partitions})
 
     def publish(
         self,
         draft: Draft,
-        load: Load | None = None,
+        *loads: Load | None,
         replacing: Partitions | None = None,
         based_on: Version | None = None,
     ) -> None:
-        """Add a draft to the table, and in the same step take out the folders it is ``replacing``.
+        """Add a draft that holds the ``loads``, and in the same step take out the folders it is ``replacing``.
 
         Rows that others appended meanwhile stay. If the draft is only right for the version it is
         ``based_on``, any change since raises ``ConcurrentChange``.
         """
         with _PUBLISHING:
-            while not (current := self.version()).has(load):
+            while not any(map((current := self.version()).has, loads)):
                 if based_on and based_on.number != current.number:
                     raise ConcurrentChange(f"{self.folder.path} changed during a merge")
-                following = _apply(current, draft, load, replacing or {})
+                following = _apply(current, draft, loads, replacing or {})
                 if self.folder.publish_text(_version_file(following.number), json.dumps(asdict(following))):
                     self._seen = following
                     return
@@ -204,6 +215,13 @@ class Table:
             if write not in version.partitions.get(partition, [])
         ]
 
+    def remove_own_unused(self) -> None:
+        """Remove the folders that this very object wrote and that the table no longer uses."""
+        unused = self._own_writes.difference(*self.version().partitions.values())
+        for write in unused:
+            self.folder.remove(f"{_WRITE}={write}")
+        self._own_writes -= unused
+
     def _partitions_in(self, write: str, depth: int) -> list[str]:
         partitions = [""]
         for _ in range(depth):
@@ -223,7 +241,7 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _apply(current: Version, draft: Draft, load: Load | None, replacing: Partitions) -> Version:
+def _apply(current: Version, draft: Draft, loads: Iterable[Load | None], replacing: Partitions) -> Version:
     if any(not set(writes) <= set(current.partitions.get(name, [])) for name, writes in replacing.items()):
         raise ConcurrentChange(f"another job rewrote some of {sorted(replacing)}")
     layouts = [(part.time_column, list(part.partition_by)) for part in (current, draft)]
@@ -241,7 +259,7 @@ def _apply(current: Version, draft: Draft, load: Load | None, replacing: Partiti
         time_column=draft.time_column,
         partition_by=list(draft.partition_by),
         partitions=partitions,
-        loads={**current.loads, load.name: load.number} if load else current.loads,
+        loads={**current.loads, **{load.name: load.number for load in loads if load}},
     )
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.feeds import FEEDS_BY_SOURCE, SOURCE_OF_FEED
+from logloom.feeds import FEEDS_BY_SOURCE
 from logloom.feeds.cdn import CDN
 from logloom.feeds.declaration import Feed
 from logloom.feeds.gateway import GATEWAY
@@ -17,7 +17,6 @@ from logloom.feeds.normalize import normalize
 from logloom.feeds.syslog import syslog_rule
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifiers, literal
-from logloom.functions.times import utc_date
 from logloom.operators.dedupe import first_per_key
 from logloom.operators.frames import cached, summarize, union_all
 from logloom.operators.processing import Rule
@@ -26,8 +25,8 @@ from logloom.plans.logs import Logs
 from logloom.plans.syslog.processor import Counts, all_results, store_processed
 from logloom.sources.http import POSITION
 from logloom.sources.replay import replay
-from logloom.storage.merge import partitions_of
-from logloom.storage.quarantine import QUARANTINE, quarantine, split_rejects
+from logloom.storage.hours import append_by_hour, read_around
+from logloom.storage.quarantine import QUARANTINE, quarantine, rejected_by, split_rejects, unrouted
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
 from logloom.streaming.sink import for_each_load
 
@@ -41,9 +40,9 @@ def start_feeds(
 ) -> StreamingQuery:
     """Append a stream of one landing table's rows to the tables of its ``feeds`` and to the quarantine.
 
-    ``logs`` supplies the static tables, such as the routes.
+    ``logs`` supplies the static tables, such as the routes, and knows any declared feeds.
     """
-    (source,) = {SOURCE_OF_FEED[feed.name] for feed in feeds}
+    (source,) = {logs.source_of_feed[feed.name] for feed in feeds}
 
     def handle(batch: DataFrame, load: Load) -> None:
         with cached(batch) if len(feeds) > 1 else nullcontext():
@@ -82,26 +81,26 @@ def start_distinct_gateway(
         records = logs.with_table("http_batches", batch).records(GATEWAY.name, with_unrouted=True)
         with cached(normalize(records, GATEWAY, keep_rejects=True)) as rows:
             events, rejected = split_rejects(rows)
-            quarantine(warehouse, rejected, load)
-            table.append(_not_yet_written(events, table), load, time_column="timestamp")
+            shares = rejected_by(GATEWAY.name) | unrouted(records.source)
+            quarantine(warehouse, records.with_originals(rejected), load, shares)
+            append_by_hour(table, _not_yet_written(events, table), load, "timestamp")
 
     return for_each_load(batches, warehouse, DISTINCT_GATEWAY_TABLE, handle, interval)
 
 
 def _not_yet_written(events: DataFrame, table: Table) -> DataFrame:
-    """The event time is part of an event's identity, so only the batch's own dates are searched."""
+    """The event time is part of an event's identity, so only the batch's own times are searched."""
     own_position = f"if(requestId IS NULL, struct({identifiers(POSITION)}), NULL)"
     identity = f"struct({identifiers(GATEWAY_IDENTITY)}, {own_position}) AS _identity"
     fresh = first_per_key(events.selectExpr("*", identity), ["_identity"], POSITION)
     if table.exists():
-        days = partitions_of(table.version(), events.selectExpr(f"{utc_date('timestamp')} AS {EVENT_DATE}"))
-        fresh = fresh.join(table.read(days).selectExpr(identity), "_identity", "left_anti")
+        fresh = fresh.join(read_around(table, events, "timestamp").selectExpr(identity), "_identity", "left_anti")
     return fresh.drop("_identity")
 
 
 def _replay_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed]) -> Callable[[], None]:
     start = partial(start_feeds, logs=logs, warehouse=warehouse, feeds=feeds)
-    return replay(logs, [SOURCE_OF_FEED[feeds[0].name]], start)
+    return replay(logs, [logs.source_of_feed[feeds[0].name]], start)
 
 
 def stream_resume_waf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Pairs firewall decisions with CDN responses while both logs arrive.
 
 Spark's own stream-stream join must either drop rows behind a watermark or keep every row in its state
-for good. Here each side is stored by date instead, and a batch reads only the dates it can match.
+for good. Here each side is stored by hour instead, and a batch reads only the times it can match.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.feeds.cdn import CDN
-from logloom.functions.times import MINUTE, utc_date
+from logloom.functions.times import MINUTE
 from logloom.operators.frames import cached, union_all, with_columns
+from logloom.operators.lookup import salted_join
 from logloom.plans.logs import Logs
 from logloom.session import run_together
 from logloom.sources.replay import replay
-from logloom.storage.merge import partitions_of
+from logloom.storage.folders import materialize
+from logloom.storage.hours import append_by_hour, read_around
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
 from logloom.streaming.sink import for_each_load
 
@@ -26,24 +28,29 @@ PAIR = ("request_id", "waf_time", "cdn_time", "waf_action", "record_id", "respon
 
 
 def pair_up(decisions: DataFrame, responses: DataFrame, within_seconds: int) -> DataFrame:
-    """Decisions and responses of one request id that lie at most ``within_seconds`` apart.
+    """Decisions and responses of one request id, at most ``within_seconds`` apart, of which either ``is_new``.
 
-    A slice of time is part of the join key, so an id that is reused all week is spread over many tasks
-    and its rows are compared only with their neighbours in time.
+    A slice of time is part of the join key, so an id that is reused all week meets only its neighbours in
+    time. An id that floods one slice is salted.
     """
     reach = within_seconds * 1_000_000
     first_slice = f"floor((unix_seconds(waf_time) - {within_seconds}) / {2 * within_seconds})"
     decisions = decisions.selectExpr("*", f"explode(array({first_slice}, {first_slice} + 1)) AS _slice")
     responses = with_columns(responses, _slice=f"floor(unix_seconds(cdn_time) / {2 * within_seconds})")
     near = f"abs(unix_micros(waf_time) - unix_micros(cdn_time)) <= {reach}"
-    return decisions.join(responses, ["request_id", "_slice"]).where(near).selectExpr(*PAIR)
+    decisions = decisions.withColumnRenamed("is_new", "new_decision")
+    met = salted_join(decisions, responses, ["request_id", "_slice"], both_sides=True)
+    return met.where(f"{near} AND (new_decision OR is_new)").selectExpr(*PAIR)
 
 
-def _earlier_rows(table: Table, others: DataFrame, time: str, within_seconds: int) -> DataFrame:
-    """The stored rows on the dates that ``others`` can reach."""
-    first, last = (utc_date(f"timestamp_seconds(unix_seconds({time}) {sign} {within_seconds})") for sign in "-+")
-    dates = others.selectExpr(f"explode(sequence({first}, {last})) AS {EVENT_DATE}")
-    return table.read(partitions_of(table.version(), dates)).drop(EVENT_DATE)
+def _with_earlier(new: DataFrame, table: Table, others: DataFrame, time: str, within_seconds: int) -> DataFrame:
+    """A batch's rows of one side, and the stored ones that have the id and about the time of one of the ``others``."""
+    rows = with_columns(new, is_new="true")
+    if not table.exists():
+        return rows
+    ids = others.select("request_id").distinct()
+    earlier = read_around(table, others, time, within_seconds).join(ids, "request_id", "left_semi")
+    return rows.unionByName(with_columns(materialize(earlier), is_new="false"))
 
 
 def start_pairing(
@@ -64,19 +71,18 @@ def start_pairing(
         with cached(batch):
             decisions = batch.where("waf_time IS NOT NULL").selectExpr(*waf.columns)
             responses = batch.where("cdn_time IS NOT NULL").selectExpr(*cdn.columns)
-            meetings = [(decisions, responses)]
-            if seen_cdn.exists():
-                meetings.append((decisions, _earlier_rows(seen_cdn, decisions, "waf_time", within_seconds)))
-            if seen_waf.exists():
-                meetings.append((_earlier_rows(seen_waf, responses, "cdn_time", within_seconds), responses))
-            pairs = union_all(pair_up(*meeting, within_seconds) for meeting in meetings)
+            pairs = pair_up(
+                _with_earlier(decisions, seen_waf, responses, "cdn_time", within_seconds),
+                _with_earlier(responses, seen_cdn, decisions, "waf_time", within_seconds),
+                within_seconds,
+            )
             # Pairs come first: once the batch is among the earlier rows, it would meet itself twice.
             warehouse.table(PAIRS_TABLE).append(pairs, load, time_column="waf_time")
             run_together(
                 warehouse.spark,
                 [
-                    partial(seen_waf.append, decisions, load, time_column="waf_time"),
-                    partial(seen_cdn.append, responses, load, time_column="cdn_time"),
+                    partial(append_by_hour, seen_waf, decisions, load, "waf_time"),
+                    partial(append_by_hour, seen_cdn, responses, load, "cdn_time"),
                 ],
             )
 

@@ -19,6 +19,7 @@ from logloom.plans.logs import Logs
 from logloom.plans.media.metrics import SERIES
 from logloom.sources.envelopes import POSITION
 from logloom.sources.replay import replay
+from logloom.storage.hours import EVENT_HOUR
 from logloom.storage.merge import KEY_BUCKET, merge_by_date, merge_by_key
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 from logloom.streaming.sink import for_each_load, state_partitions
@@ -94,9 +95,9 @@ def start_viewing_spells(
 
     def handle(batch: DataFrame, load: Load) -> None:
         pieces = spans(batch, session, gap_seconds, **measures).drop("slice")
-        # Spells are filed by their end, so those that ended long before the batch are never read.
+        # Spells are filed by the hour of their end, so those that ended long before the batch are never read.
         reach = f"timestamp_seconds(unix_seconds(started_at) - {gap_seconds})"
-        merge_by_date(warehouse.table(SPELLS_TABLE), pieces, session, "ended_at", join_up, load, reach)
+        merge_by_date(warehouse.table(SPELLS_TABLE), pieces, session, "ended_at", join_up, load, reach, hourly=True)
 
     return for_each_load(requests.where(IN_SESSION), warehouse, SPELLS_TABLE, handle, interval)
 
@@ -129,4 +130,4 @@ def stream_playback_sessions(spark: SparkSession, data_dir: str, output_dir: str
         return start_viewing_spells(logs.with_table("cdn_records", lines).rows(CDN, *columns), warehouse)
 
     replay(logs, ["cdn_records"], start)
-    return warehouse.table(SPELLS_TABLE).read().drop(EVENT_DATE)
+    return warehouse.table(SPELLS_TABLE).read().drop(EVENT_HOUR, EVENT_DATE)

@@ -80,9 +80,10 @@ def as_text(value, **options) -> str | None:
 
 def typed(value, type_name: str):
     if type_name == "array<string>":
-        return [as_text(element) for element in value] if isinstance(value, list) else None
+        return [typed(element, "string") for element in value] if isinstance(value, list) else None
     if type_name == "map<string,string>":
-        return entries(*((key, as_text(value[key])) for key in sorted(value))) if isinstance(value, dict) else None
+        members = sorted(value.items()) if isinstance(value, dict) else None
+        return None if members is None else entries(*((key, typed(member, "string")) for key, member in members))
     text = None if isinstance(value, list | dict) else as_text(value)
     if text is None or type_name == "string":
         return text

@@ -103,12 +103,17 @@ def test_every_header_becomes_a_column(spark, sample):
     assert_same_rows(waf_expand_all_headers(spark, sample), expected)
 
 
-def test_headers_beyond_the_column_limit_stay_in_their_list(landing):
-    rows = [{"timestamp": at(n), "http_headers": entries(("it's", "a"), (f"rare{n}", "b"))} for n in range(3)]
-    promoted = rows_of(promote_all_headers(landing(waf_log=rows).table("waf_log"), max_columns=1))
-    assert [row["header_it_s"] for row in promoted] == ["a"] * 3
-    assert [row["http_headers"] for row in promoted] == [row["http_headers"] for row in rows]
-    assert "header_rare0" not in promoted[0]
+def test_thousands_of_header_keys_each_get_a_column(landing):
+    rows = [{"timestamp": at(n), "http_headers": entries(("it's", "a"), (f"rare{n}", str(n)))} for n in range(2500)]
+    promoted = promote_all_headers(landing(waf_log=rows).table("waf_log")).toArrow()
+    assert promoted["header_it_s"].to_pylist() == ["a"] * 2500
+    assert all(promoted[f"header_rare{n}"].drop_null().to_pylist() == [str(n)] for n in range(2500))
+
+
+def test_the_log_panel_shows_only_the_allowed_fields(spark, landing):
+    folder = landing(waf_log=[{"timestamp": at(0), "client_ip": "x", "http_headers": entries(("own", "1"))}]).folder
+    shown = waf_latest_logs(spark, folder, columns=["client_ip", "absent"], headers=["own"])
+    assert rows_of(shown) == [{"client_ip": "x", "header_own": "1"}]
 
 
 def test_every_feed_panel_is_filled_and_replaced_by_the_next_refresh(spark, sample, landing, warehouse):

@@ -11,7 +11,7 @@ import pytest
 from logloom.operators.flatten import flatten_json
 from logloom.operators.frames import Tally
 from logloom.operators.graph import components, hops_from
-from logloom.operators.lookup import MAX_BROADCAST_BYTES, lookup, lookup_range
+from logloom.operators.lookup import MAX_BROADCAST_BYTES, lookup, lookup_range, salted_join
 from logloom.operators.ordered import latest_before, peak_level, with_previous
 from logloom.operators.percentiles import exact_percentiles
 from logloom.operators.ranking import top_values, top_values_approx
@@ -96,6 +96,16 @@ def test_lookups_agree_whether_or_not_the_dictionary_is_broadcast(spark, setting
     assert [lookup(facts, keys, ["n"], how).count() for how in ("inner", "left_semi", "left_anti")] == [52, 52, 7]
 
 
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_many_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "24")
+    left, right = (spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
+    pairs = salted_join(left, right, ["key"], both_sides=True).selectExpr("a", "b", "spark_partition_id()").collect()
+    assert len(pairs) == len({(a, b) for a, b, _ in pairs}) == 300 * 300 + 600
+    assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 6
+
+
 def test_components_of_a_long_chain_a_hub_and_strays(spark):
     groups = [[f"c{n:03}" for n in range(200)], ["hub", *(f"s{n}" for n in range(100))], ["x", "y"]]
     edges = [*zip(groups[0], groups[0][1:]), *(("hub", spoke) for spoke in groups[1]), ("x", "y"), ("y", "x")]
@@ -106,11 +116,10 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark):
     assert all(component in members for component, members in found.items())
 
 
-@pytest.mark.parametrize("links_per_task", [100, 2])
-def test_hops_agree_in_one_task_and_level_by_level(spark, links_per_task):
+def test_hops_in_graphs_with_loops_and_strays(spark):
     pairs = ["/a", "ab", "bc", "ca", "/b", "cc", "cd", "xy", "d/"]
     links = [*(("big", *pair) for pair in pairs), ("small", "/", "a"), ("rootless", "a", "b")]
-    found = hops_from(spark.createDataFrame(links, "graph string, source string, target string"), "/", links_per_task)
+    found = hops_from(spark.createDataFrame(links, "graph string, source string, target string"), "/")
     assert {(graph, node): hops for graph, node, hops in found.collect() if node != "/"} == {
         **{("big", node): hops for node, hops in {"a": 1, "b": 1, "c": 2, "d": 3}.items()},
         ("small", "a"): 1,

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
-from logloom.feeds import FEEDS
-from logloom.feeds.normalize import normalize
+from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
+from logloom.feeds.normalize import normalize, with_event_time
 from logloom.jobs import all_jobs
-from logloom.plans.ingest.raw import all_rejects
+from logloom.plans.ingest.raw import rejects_of
 from logloom.plans.logs import Logs
 from logloom.plans.waf.dashboard import View, requests_by
 from logloom.plans.waf.saved_views import view_counts
+from logloom.sources.envelopes import delivery_records
 from tests.builders import at
 from tests.compare import plan_of
 
@@ -42,6 +44,7 @@ def test_a_feed_does_not_shuffle_and_its_code_stays_small_enough_to_compile(spar
     setting("spark.sql.adaptive.enabled", "false")
     rows = normalize(Logs(spark, tiny).records(name), FEEDS[name], keep_rejects=True)
     assert all("asked" in exchange for exchange in re.findall(r"Exchange hash.*", plan_of(rows)))
+    assert "SortMergeJoin" not in plan_of(rows)
     assert longest_method(rows) <= JIT_LIMIT
 
 
@@ -49,7 +52,9 @@ def test_the_widest_report_steps_stay_small_enough_to_compile(spark, tiny, setti
     setting("spark.sql.adaptive.enabled", "false")
     logs = Logs(spark, tiny)
     counts = view_counts(logs.table("waf_log"), logs.table("dashboard_views"))
-    for frame in (counts, all_rejects(logs), JOBS["feed_arrival_lag"](spark, tiny)):
+    rejects = [rejects_of(logs, source) for source in ("cdn_records", "deliveries", "syslog_records")]
+    posted = with_event_time(logs.mixed_records("http_batches"), FEEDS_BY_SOURCE["http_batches"])
+    for frame in (counts, *rejects, posted, JOBS["feed_arrival_lag"](spark, tiny)):
         assert longest_method(frame) <= JIT_LIMIT
 
 
@@ -58,6 +63,13 @@ def test_raw_input_is_scanned_once_although_the_plan_forks(spark, sample, name):
     assert len(re.findall(r"FileScan parquet \[[^]]*(?:line|body)#", final_plan(JOBS[name](spark, sample)))) == 1
 
 
+@pytest.mark.parametrize("name", ["feed_dashboards_refresh", "media_channel_health", "packager_log_metric_reconciliation"])
+def test_reports_on_several_feeds_unwrap_the_deliveries_once(spark, tiny, name):
+    with patch("logloom.plans.logs.delivery_records", wraps=delivery_records) as unwrap:
+        assert "body#" not in plan_of(JOBS[name](spark, tiny))
+    assert unwrap.call_count == 1
+
+
 def test_neighbouring_requests_are_linked_without_parsing_again(spark, tiny):
     assert "line#" not in plan_of(JOBS["cdn_bitrate_switches"](spark, tiny))
 

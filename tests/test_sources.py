@@ -5,12 +5,16 @@ from __future__ import annotations
 import gzip
 import json
 
+import pytest
+
 from logloom.feeds.cdn import CDN
 from logloom.plans.ingest.feeds import ingest_waf_folder
 from logloom.plans.ingest.raw import route_http_batches
 from logloom.sources.envelopes import POSITION, unwrap
-from logloom.sources.files import read_lines
+from logloom.sources.files import folder_records, list_files, read_lines
+from logloom.sources.records import TEXT
 from logloom.sources.replay import portions
+from logloom.storage.arrivals import ChangedInput
 from tests.builders import ROUTES, at, batch, cdn_line, encoded, envelope, millis
 from tests.compare import rows_of
 
@@ -91,6 +95,30 @@ def test_a_folder_of_json_files(spark, tmp_path, warehouse):
     assert quarantined.collect() == [("day=1/a b%20.log", 1, "bad_json", "cut {")]
 
 
+def test_a_growing_folder_loses_no_file_whatever_its_name(spark, tmp_path, warehouse):
+    folder, names = tmp_path / "files", ["a.log", "_b.log", ".c.log", "_day/d.log", "late.log"]
+    (folder / "_day").mkdir(parents=True)
+    for present in (4, 5, 5):
+        for name in names[:present]:
+            (folder / name).write_text(json.dumps({"timestamp": millis(0)}))
+        rows = ingest_waf_folder(spark, str(folder), warehouse.path)
+        assert sorted(row.file_path for row in rows.collect()) == sorted(names[:present])
+    (folder / "a.log").write_text("rewritten")
+    with pytest.raises(ChangedInput, match="a.log"):
+        ingest_waf_folder(spark, str(folder), warehouse.path)
+
+
+def test_a_large_file_is_shared_by_tasks_and_keeps_its_positions(spark, tmp_path):
+    lines = [json.dumps({"n": "é" * (n % 40)}, ensure_ascii=False) for n in range(300)]
+    pretty = json.dumps({"list": [{"n": n} for n in range(300)]}, indent=1)
+    (tmp_path / "lines.log").write_bytes("".join(line + ("\n", "\r\n \n")[n % 2] for n, line in enumerate(lines)).encode())
+    (tmp_path / "pretty.json").write_text(pretty)
+    records = folder_records(spark, str(tmp_path), list_files(spark, str(tmp_path)), "files", bytes_per_task=997)
+    rows = records.frame.selectExpr("file_path", "piece_pos", TEXT, "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in rows) == [*(("lines.log", *line) for line in enumerate(lines)), ("pretty.json", 0, pretty)]
+    assert len({row.task for row in rows}) > 5
+
+
 def test_cdn_lines_from_files(spark, landing, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "a.tsv").write_text(f"#Version: 1.0\n{cdn_line(1, pop='X')}\r\n{cdn_line(2, pop='Y')}\n")

@@ -9,9 +9,11 @@ from types import SimpleNamespace
 import pytest
 
 from logloom.storage.folders import SHARED_FOLDER, materialize, scratch_folder
+from logloom.storage.hours import append_by_hour, read_around
 from logloom.storage.merge import maintain, merge_by_date
-from logloom.storage.tables import ConcurrentChange, Load, Table, Warehouse
+from logloom.storage.tables import ConcurrentChange, Load, Table, Warehouse, folder_name
 from tests.builders import at
+from tests.compare import rows_of
 from tests.stops import Stop, stop_before_publishing
 
 DAY = 86_400
@@ -61,6 +63,27 @@ def test_a_time_range_reads_only_its_dates(spark, events, warehouse):
     assert warehouse.table("db.t").read_between(at(-9 * DAY), at(-8 * DAY)).count() == 0
 
 
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(events, warehouse):
+    table = warehouse.table("t")
+    table.append(events(*((str(n), n % 8 * DAY) for n in range(2000))).repartition(32), time_column="t")
+    assert len(files_in(warehouse.path)) == 8
+
+
+def test_different_texts_get_different_folders(spark):
+    texts = ["", "a b", "a/b", "a_b", "x" * 200, "x" * 201]
+    names = spark.createDataFrame([(text,) for text in texts], "text string").selectExpr(folder_name("text")).collect()
+    assert len(set(names)) == len(texts) and ("a_b",) in names and all(0 < len(name) < 100 for (name,) in names)
+
+
+def test_looking_back_reads_no_more_as_the_day_fills(events, warehouse):
+    table = warehouse.table("t")
+    append_by_hour(table, events(*(("a", second) for second in range(0, DAY, 60))), Load("day"), "t")
+    near = read_around(table, events(("now", DAY - 3600), ("late", 7300)), "t", 60)
+    assert sorted(row["t"] for row in rows_of(near)) == [at(n) for n in (7260, 7320, DAY - 3660, DAY - 3600, DAY - 3540)]
+    assert len(near.inputFiles()) == 3
+    assert read_around(table, events(), "t").count() == 0
+
+
 def test_bad_names_and_missing_tables(warehouse):
     with pytest.raises(ValueError):
         warehouse.table("../elsewhere")
