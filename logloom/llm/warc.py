@@ -6,7 +6,6 @@ Tasks stream the files through ``pyarrow.fs``, so a folder may be on any file sy
 from __future__ import annotations
 
 import io
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
@@ -15,7 +14,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +24,7 @@ from logloom.llm.corpus import KEY, keyed
 from logloom.llm.groups import with_group
 from logloom.llm.warc_format import MAX_RECORD_BYTES, digest, encode_record, read_records
 from logloom.operators.frames import with_columns
+from logloom.sources.ranges import locate
 from logloom.storage.folders import Folder, materialize
 
 # The size of an archive that the standard recommends.
@@ -152,11 +151,6 @@ def index_pages(records: DataFrame) -> DataFrame:
     )
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of an address as Hadoop spells it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def _record_id(date: str, row: dict, copy: int) -> str:
     name = f"{date}/{row['_id']}/{row['_hash']}/{copy}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
@@ -191,7 +185,7 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
 
 
 def _write_files(batches: Batches, folder: str, date: str, file_bytes: int, level: int) -> Batches:
-    files, path = _locate(folder)
+    files, path = locate(folder)
     task = TaskContext.get()
     pages = (page for block in text_blocks(batches, column="payload") for page in block.to_pylist())
     members = (_page_record(page, date, level) for page in pages)
@@ -213,7 +207,7 @@ def _write_files(batches: Batches, folder: str, date: str, file_bytes: int, leve
 def _read_files(batches: Batches, max_record_bytes: int) -> Batches:
     rows, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        files, path = _locate(uri)
+        files, path = locate(uri)
         with io.BufferedReader(files.open_input_file(path), _BATCH_BYTES) as stream:
             for record in read_records(stream, max_record_bytes):
                 rows.append({"file": uri, **record._asdict()})
