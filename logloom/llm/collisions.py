@@ -7,6 +7,7 @@ row per bucket, and the task that receives a bucket drops the unique ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import Texts, binary_array, group_blocks, is_new
+from logloom.llm.corpus import finish_phase
 from logloom.llm.groups import with_group
-from logloom.storage.folders import materialize
 
 PACKETS = "route bigint, keys binary, holders binary"
 
 _KEYS_PER_BUCKET = 1_000_000
-_KEYS_PER_FLUSH = 1_000_000
+_KEYS_PER_FLUSH = 500_000
 
 # A key that comes more often than this in one flush might flood its bucket. Its holders take a detour
 # through a salted join, and the bucket only gets this marker, upon which it sends the rest after them.
 _MAX_USES = 7
-_MARKER = -(2**63)
+_MARKER = -1
 
 
 def bucket_count(spark: SparkSession, expected_keys: int) -> int:
@@ -34,9 +35,12 @@ def bucket_count(spark: SparkSession, expected_keys: int) -> int:
     return (expected_keys // (_KEYS_PER_BUCKET * tasks) + 1) * tasks
 
 
-def pack(entries: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Turn arrays of well-mixed unsigned 64-bit keys and of their signed holders into ``PACKETS``.
+def pack(
+    entries: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int, holder_bytes: int = 8
+) -> Iterator[pa.RecordBatch]:
+    """Turn arrays of well-mixed unsigned 64-bit keys and of their holders into ``PACKETS``.
 
+    A holder is not negative and fits a signed number of ``holder_bytes``.
     A task that is run again must give its entries in the same order, so that they take the same routes.
     """
     held, size = [], 0
@@ -44,29 +48,31 @@ def pack(entries: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iter
         held.append((keys, holders))
         size += len(keys)
         if size >= _KEYS_PER_FLUSH:
-            yield _packets(*map(np.concatenate, zip(*held)), buckets)
+            yield _packets(*map(np.concatenate, zip(*held)), buckets, holder_bytes)
             held, size = [], 0
     if size:
-        yield _packets(*map(np.concatenate, zip(*held)), buckets)
+        yield _packets(*map(np.concatenate, zip(*held)), buckets, holder_bytes)
 
 
-def shared_keys(packets: DataFrame) -> DataFrame:
+def shared_keys(packets: DataFrame, between_holders: bool = True) -> DataFrame:
     """Rows saying that a ``holder`` has ``n_keys`` keys with ``uses`` entries each and the least holder ``leader``.
 
-    Only keys with two or more different holders count. The same combination may come in several rows.
-    Keys are compared by their bucket and 32 more bits, so about one in ten thousand is shared by chance.
+    Only keys with several entries count, and with ``between_holders`` only those of several holders. The same
+    combination may come in several rows. Keys are compared by their bucket and 32 more bits, so about one in
+    five thousand is shared by chance.
     """
     tasks = _shuffle_partitions(packets.sparkSession)
-    found = materialize(
+    match = partial(_match, between_holders=between_holders)
+    found = finish_phase(
         packets.repartitionById(tasks, F.expr(f"int((route % {2**32} + route div {2**32}) % {tasks})"))
         .sortWithinPartitions("route")
-        .mapInArrow(_match, "holder bigint, leader bigint, uses bigint, n_keys bigint, frequent_key bigint")
+        .mapInArrow(match, "holder bigint, leader bigint, uses bigint, n_keys bigint, frequent_key bigint")
     )
     frequent = with_group(
         found.where("frequent_key IS NOT NULL").select("frequent_key", "holder", "n_keys"),
         ["frequent_key"],
         "holder",
-        having="leader != last",
+        having="leader != last" if between_holders else "true",
         leader="min(holder)",
         last="max(holder)",
         uses="sum(n_keys)",
@@ -79,7 +85,7 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _packets(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _packets(keys: np.ndarray, holders: np.ndarray, buckets: int, holder_bytes: int) -> pa.RecordBatch:
     distinct, inverse, uses = np.unique(keys, return_inverse=True, return_counts=True)
     marked = distinct[uses > _MAX_USES]
     # The low half of a route is the bucket. The high half sets this flush's detour apart from the others.
@@ -90,29 +96,39 @@ def _packets(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBa
 
     order = np.argsort(routes, kind="stable")
     bounds = np.append(np.flatnonzero(is_new(routes[order])), len(order))
+    narrow = holders[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :holder_bytes].flatten()
     return pa.record_batch(
         {
             "route": routes[order[bounds[:-1]]],
             "keys": binary_array(keys[order].astype("<u4"), 4 * bounds),
-            "holders": binary_array(holders[order].astype("<i8"), 8 * bounds),
+            "holders": binary_array(narrow, holder_bytes * bounds),
         }
     )
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in group_blocks(batches, "route"):
-        packed = Texts.of(block["keys"], 0)
-        routes = np.repeat(block["route"].to_numpy(), np.diff(packed.offsets) // 4)
-        keys = routes << 32 | packed.data.view("<u4")
-        holders = Texts.of(block["holders"], 0).data.view("<i8")
-        order = np.argsort(keys)
-        keys, holders, on_detour = keys[order], holders[order], (routes >= 2**32)[order]
+def _repeated_entries(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys that are not known to be unique, sorted, with their holders and whether they came by a detour."""
+    packed = Texts.of(packets["keys"], 0)
+    routes, sizes = packets["route"].to_numpy(), np.diff(packed.offsets) // 4
+    keys, on_detour = np.repeat(routes << 32, sizes) | packed.data.view("<u4"), np.repeat(routes >= 2**32, sizes)
+    order = np.argsort(keys)
+    new = is_new(keys[order])
+    order = order[~(new & np.roll(new, -1)) | on_detour[order]]
+
+    narrow = Texts.of(packets["holders"])
+    width = int(narrow.offsets[-1]) // len(keys)
+    unused_bits = 64 - 8 * width
+    return keys[order], (narrow.octets()[order * width] << unused_bits).view(np.int64) >> unused_bits, on_detour[order]
 
+
+def _match(batches: Iterator[pa.RecordBatch], between_holders: bool) -> Iterator[pa.RecordBatch]:
+    for block in group_blocks(batches, "route"):
+        keys, holders, on_detour = _repeated_entries(block)
         starts = np.flatnonzero(is_new(keys))
         uses = np.diff(np.append(starts, len(keys)))
         leaders, lasts = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
         frequent = np.repeat(leaders == _MARKER, uses) | on_detour
-        shared = np.repeat(leaders != lasts, uses) & ~frequent
+        shared = np.repeat((leaders != lasts) | (not between_holders), uses) & ~frequent
         frequent &= holders != _MARKER
         kept = shared | frequent
         entries = pa.table(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from logloom.llm.arrays import group_blocks, runs, text_blocks
 from logloom.llm.collisions import PACKETS, bucket_count, pack, shared_keys
 from logloom.llm.components import roots
-from logloom.llm.corpus import KEY, NO_ID, boxed, keyed
+from logloom.llm.corpus import KEY, NO_ID, boxed, finish_phase, keyed
 from logloom.llm.groups import fetch, join_groups, tiles, with_group
 from logloom.llm.parity_sketch import Similarity, blocks, folded, shingle_sets
 from logloom.operators.frames import Tally, summarize, with_columns
@@ -92,31 +92,36 @@ def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame
     described = texts.mapInArrow(
         partial(_describe, similarity=similarity),
         """_id bigint, _hash bigint, doc_id bigint, digest binary, n_shingles bigint,
-        bands array<struct<band: bigint, holder: bigint, n_blocks: bigint, difference: bigint>>""",
+        bands array<struct<band: bigint, name: bigint, n_blocks: bigint, difference: bigint>>""",
     )
     tally = Tally()
     numbered = with_columns(described, row="monotonically_increasing_id()")
-    numbered = materialize(tally.watch(numbered, n_blocks="aggregate(bands.n_blocks, 0L, (sum, n) -> sum + n)"))
+    n_blocks = "aggregate(bands.n_blocks, 0L, (sum, n) -> sum + n)"
+    numbered = materialize(tally.watch(numbered, n_rows="1", n_blocks=n_blocks))
     copies = with_group(numbered, ["digest"], "row", node="min(struct(_id, row)).row", copies="count(*)")
     rows = materialize(with_columns(copies, node="IF(n_shingles > 0, node, row)").drop("digest"))
 
     buckets = bucket_count(documents.sparkSession, tally["n_blocks"])
+    # Enough bits of a name that at most one sketch in a thousand shares them with another.
+    holder_bytes = (tally["n_rows"].bit_length() + 19) // 8
     packets = texts.sortWithinPartitions(*KEY).mapInArrow(
-        partial(_list_blocks, similarity=similarity, buckets=buckets), PACKETS
+        partial(_list_blocks, similarity=similarity, buckets=buckets, holder_bytes=holder_bytes), PACKETS
     )
-    cells = materialize(_choose_cells(rows.where("row = node"), shared_keys(packets)))
+    shared = shared_keys(packets, between_holders=False)
+    cells = finish_phase(_choose_cells(rows.where("row = node"), shared, holder_bytes))
     return rows, materialize(fetch(cells, texts.drop("doc_id"), KEY).dropDuplicates(KEY).drop(*KEY))
 
 
-def _choose_cells(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+def _choose_cells(nodes: DataFrame, shared: DataFrame, holder_bytes: int) -> DataFrame:
     """The ``cells`` of each node's rarest blocks. All ``copies`` of a node have listed their blocks."""
     node = [*KEY, "node", "n_shingles"]
     sketches = nodes.selectExpr(*node, "copies", "inline(bands)")
+    sketches = with_columns(sketches, holder=f"name & {_holder_mask(holder_bytes)}")
     ranked = with_columns(
         summarize(shared, ["holder", "uses", "leader div 2 AS cell"], n_keys="sum(n_keys)"),
         not_rarer="sum(n_keys) OVER (PARTITION BY holder ORDER BY uses DESC, cell DESC)",
     )
-    taken = ranked.join(sketches, "holder").where("n_blocks - not_rarer div copies <= difference")
+    taken = ranked.join(sketches, "holder").where("uses > copies AND n_blocks - not_rarer div copies <= difference")
     # Two sketches with so few blocks can be similar without sharing one, so each band has a cell for them.
     sparse = sketches.where("n_blocks <= difference").selectExpr(*node, "-1 - band AS cell")
     return summarize(taken.select(*node, "cell").union(sparse), node, cells="collect_set(cell)")
@@ -205,19 +210,24 @@ def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, spanni
     )
 
 
-def _holder(digest: bytes, band: int) -> int:
-    """Names a set in one of its two bands at most. Should two sets get one name, they only take more blocks."""
+def _sketch_name(digest: bytes, band: int) -> int:
+    """Names a set in one of its two bands at most."""
     return int.from_bytes(digest) % 2**62 * 2 + band % 2
 
 
+def _holder_mask(holder_bytes: int) -> int:
+    """The part of a name that travels with each block. Sketches that agree in it only take more blocks."""
+    return 2 ** (8 * holder_bytes - 1) - 1
+
+
 def _describe(batches: Batches, similarity: Similarity) -> Batches:
-    band_list = pa.list_(pa.struct(dict.fromkeys(("band", "holder", "n_blocks", "difference"), pa.int64())))
+    band_list = pa.list_(pa.struct(dict.fromkeys(("band", "name", "n_blocks", "difference"), pa.int64())))
     for block in text_blocks(batches):
         sets = shingle_sets(block["text"], similarity.words)
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         bands = [
             [
-                (band, _holder(digest, band), len(blocks(shingles, band)), difference)
+                (band, _sketch_name(digest, band), len(blocks(shingles, band)), difference)
                 for band, difference in similarity.bands(len(shingles)).items()
             ]
             for shingles, digest in zip(sets, digests)
@@ -232,15 +242,15 @@ def _describe(batches: Batches, similarity: Similarity) -> Batches:
         )
 
 
-def _list_blocks(batches: Batches, similarity: Similarity, buckets: int) -> Batches:
+def _list_blocks(batches: Batches, similarity: Similarity, buckets: int, holder_bytes: int) -> Batches:
     def entries() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for block in text_blocks(batches):
             for shingles in shingle_sets(block["text"], similarity.words):
                 for band in similarity.bands(len(shingles)):
-                    keys = blocks(shingles, band)
-                    yield keys, np.full(len(keys), _holder(xxhash.xxh3_128_digest(shingles), band))
+                    keys, name = blocks(shingles, band), _sketch_name(xxhash.xxh3_128_digest(shingles), band)
+                    yield keys, np.full(len(keys), name & _holder_mask(holder_bytes))
 
-    return pack(entries(), buckets)
+    return pack(entries(), buckets, holder_bytes)
 
 
 def _list_shingles(batches: Batches, words: int) -> Batches:
