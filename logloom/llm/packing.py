@@ -68,13 +68,13 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
             raise ValueError(f"{row['n']} pieces have no length from 1 to {window}")
         histogram[row["size"]] = row["n"]
 
-    # Both broadcasts are bounded by the number of sizes, whatever the number of pieces.
     earlier = counts.selectExpr("size", "shard", "sum(n) OVER (PARTITION BY size ORDER BY shard) - n AS earlier")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_windows(histogram)))
     ranked = with_columns(
-        sharded.join(F.broadcast(earlier), ["size", "shard"]),
+        sharded.join(earlier, ["size", "shard"]),
         rank="earlier + row_number() OVER (PARTITION BY size, shard ORDER BY number) - 1",
     )
+    # The number of slots is bounded by that of the sizes, however many pieces there are.
     placed = ranked.join(F.broadcast(slots), "size").where("rank >= first_rank AND rank < end_rank")
     placed = placed.selectExpr("number", "length", "first_sequence + (rank - first_rank) div each AS sequence_id")
     offsets = placed.selectExpr(
@@ -105,7 +105,7 @@ def _slots(plan: Plan) -> pa.Table:
 
 def _tokenize(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(definition)
-    for block in text_blocks(batches, 2**23):
+    for block in text_blocks(batches, 2**22):
         encoded = encoder.encode(block["text"])
         bounds = encoded.offsets.to_numpy().astype(np.int64)
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
