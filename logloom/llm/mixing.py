@@ -15,8 +15,8 @@ from logloom.storage.folders import materialize
 
 LEVELS = ("domain", "lang", "source")
 
-# An epoch's order is cut into 4,096 slices by the leading bits of its hash.
-_SLICE = "shiftright(position, 52)"
+# The end of a prefix is narrowed down by this many leading bits of a position, step by step.
+_LEADING_BITS = (8, 16, 64)
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def _placed(sized: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Per ``leaf``: its ``budget``, its ``whole_epochs``, and the ``last_position`` drawn from the next one.
 
-    No leaf is sorted. Token sums per slice show where its prefix ends, and only that slice is put in order.
+    No leaf is sorted. Token sums per slice of positions show where its prefix ends, and only that slice is cut finer.
     """
     leaves = materialize(summarize(sized.where("n_tokens > 0"), LEVELS, tokens="sum(n_tokens)"))
     leaves = materialize(
@@ -144,10 +144,13 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
             f"{hash_of('lang', 'source')} AS leaf", "budget", "budget div tokens AS whole_epochs", "budget % tokens AS rest"
         )
     )
-    slices = _last_within_rest(_placed(sized, leaves, recipe), _SLICE)
-    slices = materialize(slices.selectExpr("leaf", "whole_epochs", "step AS last_slice", "rest - before AS rest"))
-    positions = _last_within_rest(_placed(sized, slices, recipe).where(f"{_SLICE} = last_slice"), "position")
-    return materialize(leaves.join(positions.selectExpr("leaf", "step AS last_position"), "leaf", "left"))
+    ends, in_last_slice = leaves, "true"
+    for bits in _LEADING_BITS:
+        step = f"shiftright(position, {64 - bits})"
+        ends = _last_within_rest(_placed(sized, ends, recipe).where(in_last_slice), step)
+        ends = materialize(ends.selectExpr("leaf", "whole_epochs", "step AS last_step", "rest - before AS rest"))
+        in_last_slice = f"{step} = last_step"
+    return materialize(leaves.join(ends.selectExpr("leaf", "last_step AS last_position"), "leaf", "left"))
 
 
 def _last_within_rest(placed: DataFrame, step: str) -> DataFrame:
