@@ -42,7 +42,9 @@ class Template:
         return self.opening, self.divider, self.closing, *self.reserved
 
     def _heads(self, backslashes: str) -> str:
-        return "|".join(f"{re.escape(control[0])}(?={backslashes}{re.escape(control[1:])})" for control in self._controls())
+        return "|".join(
+            f"{re.escape(control[0])}(?={backslashes}{re.escape(control[1:])})" for control in self._controls()
+        )
 
     def escape(self, text: str) -> str:
         """SQL for ``text`` with its control strings broken up."""
@@ -84,7 +86,9 @@ def format_conversations(
     )
     in_order = "PARTITION BY conv_id, part ORDER BY turn, role, text ROWS UNBOUNDED PRECEDING"
     closing = len(template.closing)
-    placed = with_columns(messages, end=f"int(sum(length(head) + length(body) + {closing}) OVER ({in_order})) - {closing}")
+    placed = with_columns(
+        messages, end=f"int(sum(length(head) + length(body) + {closing}) OVER ({in_order})) - {closing}"
+    )
     turns = f"sort_array(collect_list(struct(end, concat(head, body, {literal(template.closing)}) AS rendered)))"
     trained = f"array_contains(array({literals(template.trained_roles)}), role)"
     return summarize(

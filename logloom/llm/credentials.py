@@ -74,7 +74,9 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     found = summarize(reported, KEY, found="sort_array(collect_list(struct(start, rule, end)))")
     kind = f"array({literals(rule.kind for rule in rules)})[span.rule]"
     spans = f"transform(found, span -> struct({kind} AS kind, span.start AS start, span.end AS end))"
-    return keyed(documents, "doc_id").join(found, KEY, "left").selectExpr("doc_id", f"coalesce({spans}, array()) AS spans")
+    return keyed(documents, "doc_id").join(found, KEY, "left").selectExpr(
+        "doc_id", f"coalesce({spans}, array()) AS spans"
+    )
 
 
 def _matches(rule: Rule, number: int) -> str:
@@ -90,7 +92,9 @@ def _matches(rule: Rule, number: int) -> str:
 def _candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A row per candidate. Spark's patterns give no positions, so these are summed up from the lengths."""
     matches = f"concat({', '.join(_matches(rule, number) for number, rule in enumerate(rules))})"
-    scoped = let("matches", matches, f"IF(size(matches) > 0, concat(matches, {_matches(_SCOPE_END, len(rules))}), matches)")
+    scoped = let(
+        "matches", matches, f"IF(size(matches) > 0, concat(matches, {_matches(_SCOPE_END, len(rules))}), matches)"
+    )
     rows = texts.selectExpr(*KEY, f"inline({scoped})").distinct()
     rows = with_columns(rows, end="sum(gap + length) OVER (PARTITION BY _id, _hash, rule ORDER BY n)")
     rows = with_columns(

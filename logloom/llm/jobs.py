@@ -26,7 +26,7 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 
 TRAINING_MIX = Recipe(
-    domains={f"src{number}": "books" for number in range(1, 7)} | {f"src{number}": "manuals" for number in range(7, 10)},
+    domains={f"src{number}": "books" if number < 7 else "manuals" for number in range(1, 10)},
     domain_weights={"web": 0.5, "books": 0.3, "manuals": 0.2},
     lang_weights={"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0},
     source_weights={"src0": 4.0},

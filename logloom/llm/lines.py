@@ -87,13 +87,17 @@ def _clean(documents: DataFrame, max_edits: int, min_chars: int, lines_per_chunk
     texts = keyed(documents, "text")
     lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, text)")
     lines = with_columns(lines.where(_takes_part("text", min_chars)), line_hash=_line_hash("text"))
-    firsts = summarize(lines, ["line_hash", "xxhash64(1, text) AS second_hash"], first="min(struct(_id, _hash, line_no))")
+    firsts = summarize(
+        lines, ["line_hash", "xxhash64(1, text) AS second_hash"], first="min(struct(_id, _hash, line_no))"
+    )
     firsts, n_distinct = materialize_counted(firsts.select("line_hash", "first.*"))
 
     cells = _cells(with_columns(lines, scope="0L"), n_distinct, max_edits)
     wanted = summarize(cells.join(firsts, "line_hash"), KEY, wanted="collect_list(struct(cell, line_hash, line_no))")
     fetched = fetch(materialize(wanted), texts, KEY).dropDuplicates(KEY)
-    with_text = let("lines", r"split(text, '\n')", "transform(wanted, line -> struct(line, lines[line.line_no] AS text))")
+    with_text = let(
+        "lines", r"split(text, '\n')", "transform(wanted, line -> struct(line, lines[line.line_no] AS text))"
+    )
     members = materialize(fetched.selectExpr(*KEY, f"inline({with_text})").select(*KEY, "line.*", "text"))
     near = _verify(_refine(members, max_edits, lines_per_chunk), max_edits, lines_per_chunk)
 

@@ -83,7 +83,9 @@ def allot_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """
     weights = {f"{level}_weight": f"double({_mapped(level, recipe.weights(level), 1.0)})" for level in LEVELS}
     leaves = with_columns(leaves, **weights, **{f"node{n}": hash_of("0", *LEVELS[:n]) for n in range(len(LEVELS) + 1)})
-    leaves = with_columns(leaves, capacity=f"IF(least({', '.join(weights)}) > 0, tokens * double({recipe.max_epochs}), 0)")
+    leaves = with_columns(
+        leaves, capacity=f"IF(least({', '.join(weights)}) > 0, tokens * double({recipe.max_epochs}), 0)"
+    )
 
     total = f"sum(tokens) * {recipe.corpus_multiple}" if recipe.total_tokens is None else recipe.total_tokens
     budgets = summarize(leaves, ["node0 AS node"], budget=f"double({total})")
@@ -141,7 +143,10 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = materialize(summarize(sized.where("n_tokens > 0"), LEVELS, tokens="sum(n_tokens)"))
     leaves = materialize(
         allot_budgets(leaves, recipe).selectExpr(
-            f"{hash_of('lang', 'source')} AS leaf", "budget", "budget div tokens AS whole_epochs", "budget % tokens AS rest"
+            f"{hash_of('lang', 'source')} AS leaf",
+            "budget",
+            "budget div tokens AS whole_epochs",
+            "budget % tokens AS rest",
         )
     )
     ends, in_last_slice = leaves, "true"

@@ -169,7 +169,9 @@ def _connect(nodes: DataFrame, similarity: Similarity, nodes_per_chunk: int) ->
         f"{_chunks('(n - core.n)', '(shingles - core.shingles)', nodes_per_chunk)} AS open_chunks",
     )
     chunk = "IF(root = core_root, open_chunks + pmod(xxhash64(node), core_chunks), pmod(xxhash64(node), open_chunks))"
-    remaining = tiles(join_groups(members, layouts, ["cell"], "node"), chunk, "open_chunks + core_chunks", "open_chunks")
+    remaining = tiles(
+        join_groups(members, layouts, ["cell"], "node"), chunk, "open_chunks + core_chunks", "open_chunks"
+    )
     return roots(_verify(remaining, nodes, similarity).union(labels))
 
 
@@ -186,7 +188,9 @@ def _within_reach(members: DataFrame, nodes: DataFrame, similarity: Similarity)
     Short texts around one long passage meet in a cell without being alike, and this spares comparing them.
     """
     texts = nodes.join(members, "node", "left_semi").select("node", "text")
-    listed = texts.mapInArrow(partial(_list_shingles, words=similarity.words), "shingle bigint, low bigint, high bigint")
+    listed = texts.mapInArrow(
+        partial(_list_shingles, words=similarity.words), "shingle bigint, low bigint, high bigint"
+    )
     holders = summarize(listed, ["shingle"], node="min(low)", last="max(high)")
     own = summarize(holders.where("node = last"), ["node"], n_own="count(*)")
     slack = f"n_shingles * {100 - similarity.percent} - coalesce(n_own, 0) * {100 + similarity.percent}"

@@ -84,11 +84,13 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """A row per ``sequence_id`` of ``pack_documents``: its ``ids``, padded to the window, and the pieces' ``lengths``."""
+    """A row per ``sequence_id`` of ``pack_documents``: its padded ``ids`` and its pieces' ``lengths``."""
     pieces = summarize(packed, ["sequence_id"], pieces="sort_array(collect_list(struct(offset, length, ids)))")
     joined = "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"
     padding = f"X'{pad_id.to_bytes(4, 'little').hex()}'"
-    return pieces.selectExpr("sequence_id", f"rpad({joined}, {4 * window}, {padding}) AS ids", "pieces.length AS lengths")
+    return pieces.selectExpr(
+        "sequence_id", f"rpad({joined}, {4 * window}, {padding}) AS ids", "pieces.length AS lengths"
+    )
 
 
 def _slots(plan: Plan) -> pa.Table:

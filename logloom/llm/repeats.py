@@ -69,7 +69,9 @@ def remove_repeats(
 
 def _repeated_triggers(texts: DataFrame, depth: int, phrases_per_shard: int) -> DataFrame:
     """Per document, its ``triggers`` that close several phrases of the corpus, with the shards that those need."""
-    listed = texts.mapInArrow(partial(_list_triggers, depth=depth), "_id bigint, _hash bigint, trigger bigint, n bigint")
+    listed = texts.mapInArrow(
+        partial(_list_triggers, depth=depth), "_id bigint, _hash bigint, trigger bigint, n bigint"
+    )
     repeated = with_group(listed, ["trigger"], "_hash", having="uses > 1", uses="sum(n)")
     shards = f"ceil(uses / {phrases_per_shard}) AS shards"
     return summarize(repeated, KEY, triggers=f"collect_set(struct(trigger, {shards}))")

@@ -81,7 +81,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (
         settings["normalizer"]
-        or (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) != ("ByteLevel", True, False)
+        or (splitter.get("type"), splitter.get("use_regex")) != ("ByteLevel", True)
+        or splitter["add_prefix_space"]
         or model.get("type") != "BPE"
         or any(model.get(option) for option in options)
         or any(

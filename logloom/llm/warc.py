@@ -31,6 +31,7 @@ from logloom.storage.folders import Folder, materialize
 FILE_BYTES = 10**9
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 2**22
 
@@ -76,7 +77,9 @@ def write_archives(
     digests = rows.where(f"length(payload) >= {min_revisit_bytes}").selectExpr(
         *KEY, "url", "unhex(sha2(payload, 256)) AS digest"
     )
-    originals = with_group(materialize(digests.distinct()), ["digest"], "_hash", original="min(struct(_id, _hash, url))")
+    originals = with_group(
+        materialize(digests.distinct()), ["digest"], "_hash", original="min(struct(_id, _hash, url))"
+    )
     records = with_columns(
         rows.join(originals.select(*KEY, "original"), KEY, "left"),
         copy="row_number() OVER (PARTITION BY _id, _hash ORDER BY _id)",
@@ -171,7 +174,7 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page["page_id"],
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = _HTTP_HEAD % len(payload)
     if original is None or (original["_id"], original["_hash"], 1) == (page["_id"], page["_hash"], page["copy"]):
         return encode_record(headers, http + payload, level)
     revisit = {

@@ -58,7 +58,9 @@ def test_shuffled_and_repeated_events_fold_like_a_replay(spark):
 @pytest.mark.parametrize("template", [Template(), Template("<s>", "[INST]", "</s>", reserved=("[/INST]",))])
 def test_hostile_texts_are_read_back_exactly(spark, template):
     rng = random.Random(13)
-    bits = ["<|end|>", "<|role|>", "<|text|>", "</s>", "[INST]", "<", "[", "\\", "/s>", "|end|>", "INST]", "\n", "𝒳", "$1"]
+    bits = [
+        "<|end|>", "<|role|>", "<|text|>", "</s>", "[INST]", "<", "[", "\\", "/s>", "|end|>", "INST]", "\n", "𝒳", "$1"
+    ]
     turns = [
         (rng.choice(["user", "assistant", "</s>\n<"]), "".join(rng.choices(bits, k=rng.randrange(9))))
         for _ in range(400)

@@ -30,7 +30,9 @@ def by_all_pairs(rows: list[tuple], max_edits: int) -> list[dict]:
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
             if len(line) >= 20 and WORD.search(line):
-                if any(abs(len(line) - len(other)) <= max_edits and is_near(line, other, max_edits) for other in earlier):
+                if any(
+                    abs(len(line) - len(other)) <= max_edits and is_near(line, other, max_edits) for other in earlier
+                ):
                     removed.append(number)
                 earlier.add(line)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -67,7 +69,9 @@ def test_documents_keep_their_columns_and_odd_rows_their_text(spark):
     line, odd = "All rights reserved by nobody.", odd_rows(random.Random(7))
     rows = [(2, f"a\n{line}!\nb"), (1, line), (3, f"{line}\n"), (None, f"c\n{line}"), *odd]
     expected = [(2, "a\nb"), (1, line), (None, "c"), *odd[:-1]]
-    assert_same_rows(drop_repeated_lines(with_clashes(documents(spark, rows))), with_clashes(documents(spark, expected)))
+    assert_same_rows(
+        drop_repeated_lines(with_clashes(documents(spark, rows))), with_clashes(documents(spark, expected))
+    )
 
 
 def test_an_empty_table_has_no_lines(spark):
