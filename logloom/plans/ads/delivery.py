@@ -88,4 +88,5 @@ def ad_creative_frequency(spark: SparkSession, data_dir: str, period: Period = A
 
 def ad_tracking_beacons(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List every tracking address, for checking against the ad servers' own counts."""
-    return tracking_beacons(Logs(spark, data_dir, period).rows(_TRACKED, "sessionId", "creativeUniqueId", "trackingEvents"))
+    columns = ("sessionId", "creativeUniqueId", "trackingEvents")
+    return tracking_beacons(Logs(spark, data_dir, period).rows(_TRACKED, *columns))

@@ -124,7 +124,9 @@ class Logs(Landing):
             records = self.records(feed.name)
             rows = normalize(replace(records, kept=(*records.kept, *also)), feed.only(columns) if columns else feed)
         elif missing := {*columns, *also} - set(rows.columns):
-            raise MissingInput(f"the table {feed.name} does not store {sorted(missing)}; this job needs the raw {source}")
+            raise MissingInput(
+                f"the table {feed.name} does not store {sorted(missing)}; this job needs the raw {source}"
+            )
         return self.period.in_range(rows, feed.primary.name)
 
     def delivered_rows(self, *feeds: Feed) -> list[DataFrame]:

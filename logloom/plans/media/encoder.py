@@ -80,7 +80,9 @@ def encoder_error_incidents(spark: SparkSession, data_dir: str, period: Period =
 
 def encoder_message_patterns(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Reduce encoder messages to patterns, with how often and on how many channels each occurs."""
-    return message_patterns(Logs(spark, data_dir, period).rows(ENCODER, "level", "channel_id", "logger_name", "message"))
+    return message_patterns(
+        Logs(spark, data_dir, period).rows(ENCODER, "level", "channel_id", "logger_name", "message")
+    )
 
 
 def encoder_errors_with_frame_rate(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:

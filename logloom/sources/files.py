@@ -44,10 +44,14 @@ def folder_records(
     ranges = (
         spark.createDataFrame(listing)
         .selectExpr("*", f"explode(sequence(0L, last, {bytes_per_task}L)) AS start")
-        .selectExpr("file_path", "start", f"if(start + {bytes_per_task} <= last, start + {bytes_per_task}, NULL) AS end")
+        .selectExpr(
+            "file_path", "start", f"if(start + {bytes_per_task} <= last, start + {bytes_per_task}, NULL) AS end"
+        )
         .repartition(tasks, "file_path", "start")
         .mapInArrow(partial(count_lines, folder=uri), "file_path string, start bigint, end bigint, lines bigint")
-        .selectExpr("* EXCEPT (lines)", "sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines AS lines_before")
+        .selectExpr(
+            "* EXCEPT (lines)", "sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines AS lines_before"
+        )
     )
     blocks = ranges.repartition(tasks, "file_path", "start").mapInArrow(
         partial(read_blocks, folder=uri), "file_path string, lines_before bigint, content binary, whole boolean"
@@ -72,7 +76,9 @@ def file_records(files: DataFrame, source: str) -> Records:
 
 
 def _as_records(files: DataFrame, pieces: str, first_position: str, source: str) -> Records:
-    frame = files.selectExpr("file_path", f"{first_position} AS first", f"posexplode({pieces}) AS (n, piece)").selectExpr(
+    frame = files.selectExpr(
+        "file_path", f"{first_position} AS first", f"posexplode({pieces}) AS (n, piece)"
+    ).selectExpr(
         "file_path", "int(first + n) AS piece_pos", f"piece AS {TEXT}", f"string(NULL) AS {FAULT}", f"piece AS {RAW}"
     )
     return Records(frame, source, POSITION)

@@ -32,7 +32,7 @@ def locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def count_lines(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Add to each ``file_path``, ``start`` and ``end`` the non-blank ``lines`` that start there, or 0 if ``end`` is null."""
+    """Add the non-blank ``lines`` that start in each range. A file's last range has no ``end`` and counts 0."""
     store, root = locate(folder)
     for batch in batches:
         counts = [
@@ -43,7 +43,7 @@ def count_lines(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Turn ranges with their ``lines_before`` into rows of ``file_path``, ``lines_before``, ``content`` and ``whole``."""
+    """Turn ranges into blocks of ``content``, each with the ``lines_before`` it and whether it is a ``whole`` file."""
     store, root = locate(folder)
     rows, size = [], 0
     for place in (place for batch in batches for place in batch.to_pylist()):

@@ -38,7 +38,9 @@ def arrivals(
             yield number, list(group)
             ledger.publish_text(receipt, consumer)
     if changed := [name for name, size in files.items() if seen[name] != size]:
-        raise ChangedInput(f"{len(changed)} loaded files have changed, such as {changed[0]}; land new rows as new files")
+        raise ChangedInput(
+            f"{len(changed)} loaded files have changed, such as {changed[0]}; land new rows as new files"
+        )
 
 
 def _plain(name: str) -> str:

@@ -65,7 +65,9 @@ def merge_by_date(
 def _stored_rows_of(table: Table, changes: DataFrame, keys: Sequence[str], reach_back_to: str | None) -> DataFrame:
     version = table.version()
     if reach_back_to:
-        day, micros = changes.selectExpr(f"min({utc_date(reach_back_to)})", f"min(unix_micros({reach_back_to}))").first()
+        day, micros = changes.selectExpr(
+            f"min({utc_date(reach_back_to)})", f"min(unix_micros({reach_back_to}))"
+        ).first()
         since = f"{identifier(version.time_column)} >= timestamp_micros({micros or 0})"
         stored = table.read(version.between(day or date.max, date.max)).where(since)
     else:

@@ -100,7 +100,9 @@ def test_a_misfit_costs_only_its_own_column(landing):
     assert pick(first, expected) == expected
     expected = {"http_headers": entries(("true", None)), "waf_requestid": "own", "request_query_string": None}
     assert pick(second, expected) == expected
-    assert {row["timestamp"] for row in rows_of(logs.rows(waf_feed("waf", "@envelope_timestamp"), "timestamp"))} == {at(500)}
+    assert {
+        row["timestamp"] for row in rows_of(logs.rows(waf_feed("waf", "@envelope_timestamp"), "timestamp"))
+    } == {at(500)}
 
 
 def test_flat_data_keys_win_and_are_never_caught(landing):

@@ -63,7 +63,9 @@ def test_raw_input_is_scanned_once_although_the_plan_forks(spark, sample, name):
     assert len(re.findall(r"FileScan parquet \[[^]]*(?:line|body)#", final_plan(JOBS[name](spark, sample)))) == 1
 
 
-@pytest.mark.parametrize("name", ["feed_dashboards_refresh", "media_channel_health", "packager_log_metric_reconciliation"])
+@pytest.mark.parametrize(
+    "name", ["feed_dashboards_refresh", "media_channel_health", "packager_log_metric_reconciliation"]
+)
 def test_reports_on_several_feeds_unwrap_the_deliveries_once(spark, tiny, name):
     with patch("logloom.plans.logs.delivery_records", wraps=delivery_records) as unwrap:
         assert "body#" not in plan_of(JOBS[name](spark, tiny))

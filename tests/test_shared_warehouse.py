@@ -27,7 +27,9 @@ DAY = 86_400
 
 def test_every_reject_is_stored_once_whichever_jobs_meet_it(spark, landing, warehouse):
     logs = landing(
-        deliveries=[delivery(1, "waf", {"timestamp": millis(0)}, {}, []), delivery(2, "packager_egress", {}), delivery(3, "?")],
+        deliveries=[
+            delivery(1, "waf", {"timestamp": millis(0)}, {}, []), delivery(2, "packager_egress", {}), delivery(3, "?")
+        ],
         http_batches=[batch(1, {"timestamp": iso(0)}, {}, "ping"), batch(2, {}, table="unknown")],
         feed_routes=ROUTES,
     )
@@ -111,7 +113,9 @@ def test_nested_values_in_the_place_of_text_are_null(landing):
 
 
 def test_a_declared_feed_takes_a_route_flattens_and_streams(spark, landing, tmp_path):
-    columns = [{"name": "t", "type": "epoch_millis", "primary": True}, {"name": "a.b[1].c"}, {"name": "n", "source": "a.n"}]
+    columns = [
+        {"name": "t", "type": "epoch_millis", "primary": True}, {"name": "a.b[1].c"}, {"name": "n", "source": "a.n"}
+    ]
     declaration = {"name": "notes", "flatten": True, "columns": columns}
     assert Feed.from_dict(declaration).only(["n"]).stored == ["t", "n"]
     (tmp_path / "notes.json").write_text(json.dumps(declaration))

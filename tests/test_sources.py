@@ -111,11 +111,15 @@ def test_a_growing_folder_loses_no_file_whatever_its_name(spark, tmp_path, wareh
 def test_a_large_file_is_shared_by_tasks_and_keeps_its_positions(spark, tmp_path):
     lines = [json.dumps({"n": "é" * (n % 40)}, ensure_ascii=False) for n in range(300)]
     pretty = json.dumps({"list": [{"n": n} for n in range(300)]}, indent=1)
-    (tmp_path / "lines.log").write_bytes("".join(line + ("\n", "\r\n \n")[n % 2] for n, line in enumerate(lines)).encode())
+    (tmp_path / "lines.log").write_bytes(
+        "".join(line + ("\n", "\r\n \n")[n % 2] for n, line in enumerate(lines)).encode()
+    )
     (tmp_path / "pretty.json").write_text(pretty)
     records = folder_records(spark, str(tmp_path), list_files(spark, str(tmp_path)), "files", bytes_per_task=997)
     rows = records.frame.selectExpr("file_path", "piece_pos", TEXT, "spark_partition_id() AS task").collect()
-    assert sorted(row[:3] for row in rows) == [*(("lines.log", *line) for line in enumerate(lines)), ("pretty.json", 0, pretty)]
+    assert sorted(row[:3] for row in rows) == [
+        *(("lines.log", *line) for line in enumerate(lines)), ("pretty.json", 0, pretty)
+    ]
     assert len({row.task for row in rows}) > 5
 
 

@@ -79,7 +79,9 @@ def test_looking_back_reads_no_more_as_the_day_fills(events, warehouse):
     table = warehouse.table("t")
     append_by_hour(table, events(*(("a", second) for second in range(0, DAY, 60))), Load("day"), "t")
     near = read_around(table, events(("now", DAY - 3600), ("late", 7300)), "t", 60)
-    assert sorted(row["t"] for row in rows_of(near)) == [at(n) for n in (7260, 7320, DAY - 3660, DAY - 3600, DAY - 3540)]
+    assert sorted(row["t"] for row in rows_of(near)) == [
+        at(n) for n in (7260, 7320, DAY - 3660, DAY - 3600, DAY - 3540)
+    ]
     assert len(near.inputFiles()) == 3
     assert read_around(table, events(), "t").count() == 0
 
