@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from logloom.llm.groups import with_group
 
 PACKETS = "route bigint, keys binary, holders binary"
 
+_SHARES = "holder bigint, leader bigint, uses bigint, n_keys bigint"
+
 _KEYS_PER_BUCKET = 1_000_000
 _KEYS_PER_FLUSH = 500_000
 
@@ -59,26 +62,31 @@ def shared_keys(packets: DataFrame, between_holders: bool = True) -> DataFrame:
 
     Only keys with several entries count, and with ``between_holders`` only those of several holders. The same
     combination may come in several rows. Keys are compared by their bucket and 32 more bits, so about one in
-    five thousand is shared by chance.
+    five thousand is shared by chance. The ``uses`` of a frequent key are rounded up to a power of two, so that
+    the many keys which a large group has in common give each member only a few rows.
     """
     tasks = _shuffle_partitions(packets.sparkSession)
     match = partial(_match, between_holders=between_holders)
     found = finish_phase(
         packets.repartitionById(tasks, F.expr(f"int((route % {2**32} + route div {2**32}) % {tasks})"))
         .sortWithinPartitions("route")
-        .mapInArrow(match, "holder bigint, leader bigint, uses bigint, n_keys bigint, frequent_key bigint")
+        .mapInArrow(match, f"{_SHARES}, frequent_key bigint, detour bigint, holders array<bigint>")
     )
     frequent = with_group(
-        found.where("frequent_key IS NOT NULL").select("frequent_key", "holder", "n_keys"),
+        found.where("frequent_key IS NOT NULL").select("frequent_key", "detour", "holders"),
         ["frequent_key"],
-        "holder",
+        "detour",
         having="leader != last" if between_holders else "true",
-        leader="min(holder)",
-        last="max(holder)",
-        uses="sum(n_keys)",
+        leader="min(array_min(holders))",
+        last="max(array_max(holders))",
+        uses="shiftleft(1L, length(bin(sum(size(holders)))))",
+    )
+    counted = (
+        frequent.repartition(F.expr("if(detour = 0, frequent_key, detour)"))
+        .sortWithinPartitions("detour")
+        .mapInArrow(_count_frequent, _SHARES)
     )
-    columns = ["holder", "leader", "uses", "n_keys"]
-    return found.where("frequent_key IS NULL").select(columns).union(frequent.select(columns))
+    return found.where("frequent_key IS NULL").select(counted.columns).union(counted)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -107,38 +115,48 @@ def _packets(keys: np.ndarray, holders: np.ndarray, buckets: int, holder_bytes:
 
 
 def _repeated_entries(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys that are not known to be unique, sorted, with their holders and whether they came by a detour."""
+    """The keys that are not known to be unique, sorted, with their holders and their detour or 0."""
     packed = Texts.of(packets["keys"], 0)
     routes, sizes = packets["route"].to_numpy(), np.diff(packed.offsets) // 4
-    keys, on_detour = np.repeat(routes << 32, sizes) | packed.data.view("<u4"), np.repeat(routes >= 2**32, sizes)
+    keys = np.repeat(routes << 32, sizes) | packed.data.view("<u4")
+    detours = np.repeat((routes >> 32).astype(np.int32), sizes)
     order = np.argsort(keys)
     new = is_new(keys[order])
-    order = order[~(new & np.roll(new, -1)) | on_detour[order]]
+    order = order[~(new & np.roll(new, -1)) | (detours[order] > 0)]
 
     narrow = Texts.of(packets["holders"])
     width = int(narrow.offsets[-1]) // len(keys)
     unused_bits = 64 - 8 * width
-    return keys[order], (narrow.octets()[order * width] << unused_bits).view(np.int64) >> unused_bits, on_detour[order]
+    return keys[order], (narrow.octets()[order * width] << unused_bits).view(np.int64) >> unused_bits, detours[order]
 
 
 def _match(batches: Iterator[pa.RecordBatch], between_holders: bool) -> Iterator[pa.RecordBatch]:
     for block in group_blocks(batches, "route"):
-        keys, holders, on_detour = _repeated_entries(block)
+        keys, holders, detours = _repeated_entries(block)
         starts = np.flatnonzero(is_new(keys))
         uses = np.diff(np.append(starts, len(keys)))
         leaders, lasts = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
-        frequent = np.repeat(leaders == _MARKER, uses) | on_detour
+        frequent = np.repeat(leaders == _MARKER, uses) | (detours > 0)
         shared = np.repeat((leaders != lasts) | (not between_holders), uses) & ~frequent
         frequent &= holders != _MARKER
-        kept = shared | frequent
-        entries = pa.table(
-            {
-                "holder": holders[kept],
-                "leader": pa.array(np.repeat(leaders, uses)[kept], mask=frequent[kept]),
-                "uses": pa.array(np.repeat(uses, uses)[kept], mask=frequent[kept]),
-                "frequent_key": pa.array(keys[kept], mask=shared[kept]),
-            }
+        shares = _shares(holders[shared], np.repeat(leaders, uses)[shared], np.repeat(uses, uses)[shared])
+        passed_on = (
+            pa.table({"frequent_key": keys, "detour": detours.astype(np.int64), "holder": holders})
+            .filter(frequent)
+            .group_by(["frequent_key", "detour"], use_threads=False)
+            .aggregate([("holder", "list")])
+            .rename_columns({"holder_list": "holders"})
         )
-        counted = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
-        counted = counted.rename_columns({"count_all": "n_keys"})
-        yield from counted.select(["holder", "leader", "uses", "n_keys", "frequent_key"]).to_batches()
+        yield from pa.concat_tables([shares, passed_on], promote_options="default").to_batches()
+
+
+def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.select(["leader", "uses"]).take(batch["holders"].value_parent_indices())
+        yield from _shares(batch["holders"].flatten(), keys["leader"], keys["uses"]).to_batches()
+
+
+def _shares(holders: ArrayLike, leaders: ArrayLike, uses: ArrayLike) -> pa.Table:
+    entries = pa.table({"holder": holders, "leader": leaders, "uses": uses})
+    counted = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counted.rename_columns({"count_all": "n_keys"})
