@@ -39,11 +39,13 @@ def fetch(wanted: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     The rows first pass a bitmap of the wanted keys. It has at most 2**25 bits whatever the input, and
     merely lets more rows through to the join as it fills up. ``wanted`` is read twice.
     """
-    word = f"pmod(shiftright(xxhash64({', '.join(on)}), 6), {_BITMAP_WORDS})"
-    bit = f"shiftleft(1L, int(xxhash64({', '.join(on)}) & 63))"
-    bitmap = summarize(wanted, [f"{word} AS _word"], _bits=f"bit_or({bit})")
-    likely = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} != 0"), "left_semi")
-    return wanted.join(likely, list(on))
+    return wanted.join(_sift(rows, wanted, on, "left_semi"), list(on))
+
+
+def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only the ``rows`` which pass the bitmap of ``fetch``. Both frames are read twice."""
+    doubtful = _sift(rows, unwanted, on, "left_semi").join(unwanted, list(on), "left_anti")
+    return _sift(rows, unwanted, on, "left_anti").unionByName(doubtful)
 
 
 def tiles(members: DataFrame, chunk: str, chunks: str, open_chunks: str | None = None) -> DataFrame:
@@ -59,6 +61,13 @@ def tiles(members: DataFrame, chunk: str, chunks: str, open_chunks: str | None =
     )
 
 
+def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    word = f"pmod(shiftright(xxhash64({', '.join(on)}), 6), {_BITMAP_WORDS})"
+    bit = f"shiftleft(1L, int(xxhash64({', '.join(on)}) & 63))"
+    bitmap = summarize(keys, [f"{word} AS _word"], _bits=f"bit_or({bit})")
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} != 0"), how)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return with_columns(rows, _salt=f"int(pmod(xxhash64({spread_by}), {_SALTS}))")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from logloom.functions.sql import let, literal
 from logloom.llm.corpus import KEY, WORD, boxed, hash_of, keyed
+from logloom.llm.groups import without
 from logloom.llm.robust_covariance import chi_square_quantile, robust_distances
 from logloom.operators.frames import with_columns
 from logloom.storage.folders import materialize
@@ -54,7 +55,7 @@ def judge_quality(documents: DataFrame, false_alarms: float = FALSE_ALARMS) -> D
 def drop_low_quality(documents: DataFrame, false_alarms: float = FALSE_ALARMS) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = _verdicts(documents, false_alarms).where("NOT kept").select(KEY)
-    return boxed(documents, _JUDGED).join(materialize(rejected), KEY, "left_anti").select("_row.*")
+    return without(boxed(documents, _JUDGED), materialize(rejected), KEY).select("_row.*")
 
 
 def _verdicts(documents: DataFrame, false_alarms: float) -> DataFrame:
