@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Logs compress so well that the default of 1 MB is seconds of parsing for one task, while other cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
 

@@ -16,7 +16,7 @@ from logloom.feeds.gateway import GATEWAY
 from logloom.operators.frames import Tally
 from logloom.plans.cdn.traffic import cdn_top_paths, cdn_traffic_hourly
 from logloom.plans.ingest import loading
-from logloom.plans.ingest.feeds import ingest_gateway
+from logloom.plans.ingest.feeds import ingest_cdn, ingest_gateway
 from logloom.plans.ingest.loading import LostRecords, ingest_all_feeds, load_records, read_posted_table
 from logloom.plans.ingest.raw import quarantine_rejects
 from logloom.plans.syslog.processor import FAILED_TABLE, PROCESSED_TABLE, Counts, replay_failed, store_processed
@@ -77,6 +77,14 @@ def test_an_ingest_that_drops_records_publishes_nothing(spark, landing, warehous
     assert not warehouse.table("cdn").exists()
 
 
+def test_several_tasks_share_a_load_and_each_date_gets_one_file(spark, sample, tmp_path):
+    ingest_cdn(spark, sample, str(tmp_path))
+    files = list((tmp_path / CDN.name).glob("write=*/event_date=*/part-*.parquet"))
+    tasks = {file.name.split("-")[1] for file in files}
+    assert len(files) == len({file.parent for file in files})
+    assert len(tasks) > 2
+
+
 def test_a_posted_table_holds_the_rows_of_all_its_transforms(spark, landing, warehouse):
     request, spot = {"timestamp": iso(0), "routePath": "/v1"}, {"eventTimestamp": iso(0), "originId": "o"}
     batches = [batch(1, request), batch(2, spot, transform="spots"), batch(3, spot, table="ads")]
