@@ -48,7 +48,7 @@ def load_records(
         # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
         _check_complete(written, feed, tally["records"] or records.frame.count())
     shares = rejected_by(feed.name) | (unrouted(records.source) if records.has_unrouted else {})
-    quarantine(warehouse, records.with_originals(written.rejected), load, shares)
+    quarantine(warehouse, records.with_originals(written.rejected, stored=True), load, shares)
     table.publish(written.accepted, load)
     return table
 

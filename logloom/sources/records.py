@@ -43,12 +43,15 @@ class Records:
     has_unrouted: bool = False
     originals: DataFrame | None = None
 
-    def with_originals(self, entries: DataFrame) -> DataFrame:
-        """Quarantine entries of these records, with the input itself where ``raw`` only refers to it."""
+    def with_originals(self, entries: DataFrame, *, stored: bool = False) -> DataFrame:
+        """Quarantine entries of these records, with the input itself where ``raw`` only refers to it.
+
+        The entries are written out first, unless they are ``stored`` in files already.
+        """
         if self.originals is None:
             return entries
         # Stored entries have a known size, so Spark need not shuffle all originals to find the few.
-        entries, reference = materialize(entries), ["source_id", "raw"]
+        entries, reference = entries if stored else materialize(entries), ["source_id", "raw"]
         needed = self.originals.join(entries.where("record_pos IS NOT NULL"), reference, "left_semi")
         found = entries.join(needed.distinct(), reference, "left")
         return with_columns(found, raw="coalesce(original, raw)").select(entries.columns)
