@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import identifier, mentions
-from logloom.operators.frames import evaluate_once, with_columns
+from logloom.operators.frames import with_columns
 
 # Whole-stage code generation puts a chain of projections into one Java method, and the JVM never
 # compiles a method of over 8,000 bytes. A generator starts a new method; this much SQL fits in one.
 _SQL_PER_METHOD = 2000
+_NEXT_METHOD = "_next_method"
 _DEFINING = threading.Lock()
 
 
@@ -55,7 +56,7 @@ def _project(frame: DataFrame, steps: Iterable[tuple[str, str]]) -> DataFrame:
         if too_long or any(mentions(f"{name} {sql}", earlier) for earlier in stage):
             frame, stage = with_columns(frame, **stage), {}
         if too_long:
-            frame, length = evaluate_once(frame, "_next_method", "0").drop("_next_method"), 0
+            stage[_NEXT_METHOD], length = "explode(array(0))", 0
         stage[name] = sql
         length += len(sql)
-    return with_columns(frame, **stage)
+    return with_columns(frame, **stage).drop(_NEXT_METHOD)
