@@ -79,7 +79,7 @@ def array_elements(text: str) -> str:
     unmarked = f"if(contains(e, '{_NUMBER_MARK}'), regexp_replace(e, {_MARKED_NUMBER}, '$1'), e)"
     elements = f"transform(get(_list.items, 0), e -> {unmarked})"
     # Spark strips the quotes of string elements. They are put back unless there cannot be any.
-    only_objects = f"""NOT contains({text}, '"{{') AND forall({elements}, e -> startswith(e, '{{'))"""
+    only_objects = f"""NOT contains({text}, '"{{') AND forall(get(_list.items, 0), e -> startswith(e, '{{'))"""
     requoted = (
         f"zip_with({elements}, try_variant_get(try_parse_json({text}), '$', 'array<variant>'), "
         "(e, typed) -> if(schema_of_variant(typed) = 'STRING', to_json(typed), coalesce(e, 'null')))"
