@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, ingest once or continuously, and maintain tables."""
+"""The command line: list and run jobs, ingest once or continuously, run reports and maintain tables."""
 
 from __future__ import annotations
 
@@ -16,8 +16,10 @@ from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
 from logloom.feeds.declaration import Feed
 from logloom.jobs import Job, all_jobs
 from logloom.operators.period import Period
+from logloom.plans.ingest.folders import ingest_folder
 from logloom.plans.ingest.loading import load_arrivals, stored_days
 from logloom.plans.logs import Logs
+from logloom.plans.overview.scheduled import DEFAULT_REPORTS, REPORTS, run_reports, store_dictionaries
 from logloom.plans.waf.dashboard import View
 from logloom.session import build_session
 from logloom.storage.merge import maintain
@@ -55,25 +57,33 @@ def _parser() -> argparse.ArgumentParser:
 
     repeated = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
     command(_list)
-    run, ingest, stream, upkeep = map(command, (_run, _ingest, _stream, _maintain))
+    run, ingest, stream, files, report, upkeep = map(command, (_run, _ingest, _stream, _files, _report, _maintain))
     for sub in (run, ingest, stream):
         sub.add_argument("--input", required=True, help="the landing folder")
-    for sub in (run, ingest, stream, upkeep):
+    for sub in (run, ingest, stream, files, report, upkeep):
         sub.add_argument("--warehouse", required=sub is not run, help="the folder of stored tables")
     for sub in (ingest, stream):
         sub.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), metavar="FEED", help="default: all")
         sub.add_argument("--declare", help="a landing table, and the JSON file of a further feed in it", **repeated)
+    for sub in (run, report):
+        sub.add_argument("--start", type=datetime.fromisoformat, help="a time range's start; UTC unless it has a zone")
+        sub.add_argument("--end", type=datetime.fromisoformat, help="a time range's end, which belongs to it")
 
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the list command")
     run.add_argument("--save", help="a new folder for the result as Parquet; without it, its first rows are shown")
-    run.add_argument("--start", type=datetime.fromisoformat, help="the start of a time range; UTC unless it has a zone")
-    run.add_argument("--end", type=datetime.fromisoformat, help="the end of a time range")
     run.add_argument("--select", help="a value for one of the dashboard's selections", **repeated)
     run.add_argument("--set", help="any other parameter of the job; @FILE reads the value from a file", **repeated)
 
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when everything is read")
     stream.add_argument("--bytes-per-batch", type=int, help="the most input that one micro-batch takes")
 
+    files.add_argument("folder", help="the folder that receives log files")
+    files.add_argument("--feed", required=True, help="the name of a built-in feed, or the JSON file of a declared one")
+    files.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for new files this often")
+
+    report.add_argument("--reports", nargs="+", choices=REPORTS, default=list(DEFAULT_REPORTS), metavar="REPORT")
+    report.add_argument("--dictionaries", help="a landing folder whose dictionaries are copied to the warehouse first")
+
     upkeep.add_argument("table")
     upkeep.add_argument("--keep-from", type=date.fromisoformat, default=date.min, help="expire earlier dates")
     upkeep.add_argument("--drop-repeats", action="store_true", help="reduce rows equal in every column to one")
@@ -128,16 +138,20 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _declared_in(file: str) -> Feed:
+    try:
+        return Feed.from_dict(json.loads(Path(file).read_text()))
+    except (ValueError, OSError) as error:
+        raise UsageError(error) from error
+
+
 def _feeds(options: argparse.Namespace) -> tuple[Logs, list[Feed]]:
     """The landing folder, and the chosen built-in feeds followed by the declared ones."""
     logs, feeds = Logs(build_session(), options.input), [FEEDS[name] for name in options.feeds]
     for source, file in options.declare:
         if source not in FEEDS_BY_SOURCE:
             raise UsageError(f"feeds arrive in {list(FEEDS_BY_SOURCE)}, not in {source!r}")
-        try:
-            feeds.append(Feed.from_dict(json.loads(Path(file).read_text())))
-        except (ValueError, OSError) as error:
-            raise UsageError(error) from error
+        feeds.append(_declared_in(file))
         logs = logs.with_feed(feeds[-1], source)
     if not feeds:
         raise UsageError("there is no feed to load")
@@ -166,6 +180,21 @@ def _stream(options: argparse.Namespace) -> None:
         pass
 
 
+def _files(options: argparse.Namespace) -> None:
+    """Load the new JSON or delimited log files of a folder, once or continuously."""
+    feed = FEEDS.get(options.feed) or _declared_in(options.feed)
+    ingest_folder(build_session(), options.folder, feed, options.warehouse, every_seconds=options.every)
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Answer reports for a time range from the stored tables, and store them beside those."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    if options.dictionaries:
+        store_dictionaries(Logs(warehouse.spark, options.dictionaries), warehouse)
+    for name, rows in run_reports(warehouse, Period(options.start, options.end), options.reports).items():
+        print(f"{name:36}{rows.count()} rows")
+
+
 def _maintain(options: argparse.Namespace) -> None:
     """Compact and expire a table, and print the folders that it no longer uses."""
     table = Warehouse(build_session(), options.warehouse).table(options.table)

@@ -33,16 +33,13 @@ _BREAKS = Feed(
     ),
 )
 
-
-def per_creative(*fields: Field) -> Feed:
-    """The ad feed with one row per creative, from which ``fields`` are read."""
-    return replace(_BREAKS, each=Each("creatives", "creative_pos", fields))
-
-
-AD = per_creative(
+_CREATIVE = (
     Field("uri"),
     Field("creativeUniqueId"),
     Field("adSystem"),
     Field("vastDuration", "double"),
     Field("transcodedAdDuration", "double"),
+    Field("trackingEvents", "map<string,json>"),
 )
+
+AD = replace(_BREAKS, each=Each("creatives", "creative_pos", _CREATIVE))

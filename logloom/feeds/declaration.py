@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from logloom.feeds.types import FORMATTED_TYPES, TIME_TYPES, TYPES, raw_type
+from logloom.functions.json import flat_steps
 from logloom.functions.sql import mentions
 from logloom.storage.tables import EVENT_DATE
 
@@ -110,6 +110,8 @@ class Feed:
         each: Set if an event gives several rows.
         flatten: A name such as ``a.b[1].c``, as a column's name or as its source, is also read as a path
             into nested objects and lists.
+        takes_over: Names of feeds whose HTTP routes lead to this one instead.
+        routes: Further pairs of a table and a transform name under which events are posted to this feed.
     """
 
     name: str
@@ -120,8 +122,12 @@ class Feed:
     functions: Mapping[str, str] = field(default_factory=dict)
     each: Each | None = None
     flatten: bool = False
+    takes_over: Sequence[str] = ()
+    routes: Sequence[Sequence[str]] = ()
 
     def __post_init__(self) -> None:
+        if isinstance(self.takes_over, str) or any(isinstance(pair, str) or len(pair) != 2 for pair in self.routes):
+            raise DeclarationError(f"feed {self.name!r} needs a list in takes_over, and pairs of names in routes")
         if self.flatten:
             object.__setattr__(self, "columns", [_with_flat_paths(column) for column in self.columns])
         if self.each and (self.each.column, "array<json>") not in [(one.name, one.type) for one in self.fields]:
@@ -148,7 +154,9 @@ class Feed:
         is_text = raw_type(column.type) == "string"
         if isinstance(source, int):
             return is_text and self.delimiter is not None and source >= 0
-        return is_text if source.startswith("@") else self.delimiter is None and source.startswith("/")
+        if source.startswith("@"):
+            return is_text
+        return self.delimiter is None and (self.flatten or source.startswith("/"))
 
     @classmethod
     def from_dict(cls, declaration: Mapping[str, Any]) -> Feed:
@@ -157,13 +165,20 @@ class Feed:
         A column with ``sql`` is derived, and one with ``"catch_all": true`` is the catch-all.
         """
         try:
-            parts = {"columns": [_column(dict(column)) for column in declaration["columns"]]}
-            if each := declaration.get("each"):
-                parts["each"] = Each(**{**each, "fields": [Field(**column) for column in each["fields"]]})
-            return cls(**{**declaration, **parts})
+            return cls(**_arguments(declaration))
         except (KeyError, TypeError) as error:
             raise DeclarationError(f"malformed feed declaration: {error}") from error
 
+    def revised(self, changes: Mapping[str, Any]) -> Feed:
+        """The feed with ``changes``, written as for ``from_dict``. A column replaces its namesake or comes last."""
+        try:
+            arguments = _arguments(changes)
+            changed = {(type(column), column.name): column for column in arguments["columns"]}
+            kept = [changed.pop((type(column), column.name), column) for column in self.columns]
+            return replace(self, **{**arguments, "columns": [*kept, *changed.values()]})
+        except (KeyError, TypeError) as error:
+            raise DeclarationError(f"malformed change of feed {self.name!r}: {error}") from error
+
     @property
     def fields(self) -> list[Field]:
         """The columns that are read from the record."""
@@ -185,6 +200,13 @@ class Feed:
         hidden = {column.name: column.hidden for column in self.columns}
         return [name for name in hidden if not hidden[name]]
 
+    @property
+    def row_columns(self) -> list[str]:
+        """The ``stored`` columns, with the fields of ``each`` in the place of its list."""
+        if not self.each:
+            return self.stored
+        return [name for name in self.stored if name != self.each.column] + [one.name for one in self.each.fields]
+
     def only(self, names: Iterable[str]) -> Feed:
         """The feed cut down to the event time, ``names`` and what those are derived from.
 
@@ -203,23 +225,36 @@ class Feed:
         return replace(self, columns=columns, each=each)
 
 
+def is_flat_path(source: Source) -> bool:
+    """Whether a source is a flattened name such as ``a.b[1].c``."""
+    return isinstance(source, str) and not source.startswith(("/", "@"))
+
+
+def pointer_steps(pointer: str) -> list[str]:
+    """The keys and list positions that a JSON pointer spells."""
+    return [step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")[1:]]
+
+
 def _with_flat_paths(column: Column) -> Column:
-    """Turn each flat name into two pointers: to a key that is spelled so, and along the path that it spells."""
+    """Let a field without a source read its name as a path. A path of one step becomes a pointer, which is faster."""
     if not isinstance(column, Field):
         return column
-    sources = []
-    for source in [column.name] if column.source is None else column.sources:
-        if isinstance(source, int) or source.startswith(("/", "@")):
-            sources.append(source)
-        else:
-            sources += [_pointer(source), re.sub(r"\.|\[(\d+)\]", r"/\1", _pointer(source))]
-    return replace(column, source=tuple(dict.fromkeys(sources)))
+    named = [column.name] if column.source is None else column.sources
+    sources = (_pointer(one) if is_flat_path(one) and len(flat_steps(one)) == 1 else one for one in named)
+    return replace(column, source=tuple(sources))
 
 
 def _pointer(key: str) -> str:
     return "/" + key.replace("~", "~0").replace("/", "~1")
 
 
+def _arguments(declaration: Mapping[str, Any]) -> dict[str, Any]:
+    arguments = {**declaration, "columns": [_column(dict(column)) for column in declaration.get("columns", ())]}
+    if each := declaration.get("each"):
+        arguments["each"] = Each(**{**each, "fields": [Field(**column) for column in each["fields"]]})
+    return arguments
+
+
 def _column(declaration: dict[str, Any]) -> Column:
     if declaration.pop("catch_all", False):
         return CatchAll(**declaration)

@@ -7,13 +7,14 @@ not have the layout, and says where in it a field's raw value is found.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from logloom.feeds.declaration import Field, Source
+from logloom.feeds.declaration import Field, Source, is_flat_path, pointer_steps
 from logloom.feeds.types import raw_type
 from logloom.functions import json
-from logloom.functions.sql import identifier, literal
+from logloom.functions.sql import identifier, let, literal
 from logloom.operators.frames import evaluate_once
 from logloom.sources.records import TEXT
 
@@ -22,6 +23,12 @@ DOCUMENT = "_document"
 # Unicode noncharacters, which mark the two parts of every field while a line is being unquoted.
 _QUOTED_PART, _PLAIN_PART = "\ufdd0", "\ufdd1"
 
+_WITHOUT_NESTED = {
+    "string": json.unless_nested,
+    "array<string>": json.scalar_elements,
+    "map<string,string>": json.scalar_members,
+}
+
 Tree = dict[str, "Tree | str"]
 
 
@@ -61,7 +68,8 @@ class DelimitedLayout:
 class JsonLayout:
     """JSON objects, read in one streaming pass with a schema made from the fields' pointers.
 
-    A pointer that no schema can express, such as one into a list, is looked up in a variant instead.
+    A pointer that no schema can express, such as one into a list, is looked up in a variant instead, and so
+    is a flattened name.
     """
 
     fault = "bad_json"
@@ -72,9 +80,9 @@ class JsonLayout:
         wanted = [
             (pointer, raw_type(field.type)) for field in fields for pointer in field.sources if pointer.startswith("/")
         ]
-        self.top_level_keys = [_steps(pointer)[0] for pointer, _ in wanted]
+        self.top_level_keys = [key for field in fields for source in field.sources for key in _first_keys(source)]
         self._tree: Tree = {}
-        self._in_schema = {(pointer, leaf) for pointer, leaf in wanted if _plant(self._tree, _steps(pointer), leaf)}
+        self._in_schema = {(place, leaf) for place, leaf in wanted if _plant(self._tree, pointer_steps(place), leaf)}
         # Where a lookup's top-level member is read as text too, rows without that member skip the lookup.
         self._as_text = {key for key in self.top_level_keys if _plant(self._tree, [key], "string")}
 
@@ -85,29 +93,37 @@ class JsonLayout:
         return evaluate_once(frame, DOCUMENT, json.parsed_object("_attempt", TEXT)).drop("_attempt")
 
     def value(self, source: Source, spark_type: str = "string") -> str:
-        """The value at a pointer; a nested one read as a string is its JSON text."""
-        steps = _steps(source)
+        """The value at a source; a nested one read as a string is its JSON text."""
         if (source, spark_type) in self._in_schema:
-            return ".".join([DOCUMENT, *map(identifier, steps)])
-        start = f"{DOCUMENT}.{identifier(steps[0])}" if steps[0] in self._as_text else DOCUMENT
-        found = json.variant_at(json.quote_numbers(TEXT), steps)
-        return f"if({start} IS NULL, NULL, try_variant_get({found}, '$', '{spark_type}'))"
+            return ".".join([DOCUMENT, *map(identifier, pointer_steps(source))])
+        return f"try_variant_get({self._looked_up(source)}, '$', '{spark_type}')"
 
     def fitting(self, source: Source, type_name: str) -> str:
         """The ``value`` for a declared type, with null for an object or a list that stands in the place of text."""
-        value, steps = self.value(source, raw_type(type_name)), _steps(source)
-        match type_name:
-            case "string":
-                return json.scalar_text(value, TEXT, steps)
-            case "array<string>":
-                return json.scalar_elements(value, json.variant_at(TEXT, steps))
-            case "map<string,string>":
-                return json.scalar_members(value, json.variant_at(TEXT, steps))
-        return value
-
-
-def _steps(pointer: str) -> list[str]:
-    return [step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")[1:]]
+        spark_type = raw_type(type_name)
+        if type_name not in _WITHOUT_NESTED:
+            return self.value(source, spark_type)
+        without_nested = _WITHOUT_NESTED[type_name]
+        if (source, spark_type) in self._in_schema:
+            return without_nested(self.value(source, spark_type), json.variant_at(TEXT, pointer_steps(source)))
+        value = f"try_variant_get(_found, '$', '{spark_type}')"
+        return let("_found", self._looked_up(source), without_nested(value, "_found"))
+
+    def _looked_up(self, source: str) -> str:
+        text = json.quote_numbers(TEXT)
+        if is_flat_path(source):
+            found = json.variant_at_flat_path(text, source)
+        else:
+            found = json.variant_at(text, pointer_steps(source))
+        starts = (f"{DOCUMENT}.{identifier(key)}" if key in self._as_text else DOCUMENT for key in _first_keys(source))
+        return f"if({' AND '.join(f'{start} IS NULL' for start in starts)}, NULL, {found})"
+
+
+def _first_keys(source: str) -> list[str]:
+    """The top-level keys below which a source may find its value."""
+    if is_flat_path(source):
+        return [prefix[1:] for prefix in accumulate(json.flat_steps(source))]
+    return pointer_steps(source)[:1] if source.startswith("/") else []
 
 
 def _plant(tree: Tree, steps: list[str], leaf: str) -> bool:

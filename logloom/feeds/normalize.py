@@ -48,12 +48,11 @@ def normalize(records: Records, feed: Feed, *, keep_rejects: bool = False) -> Da
         frame = frame.where(f"{EVENT_TIME} IS NOT NULL")
 
     frame = derive(frame, _steps(feed, layout, carried), feed.functions)
-    position, stored = list(records.position), feed.stored
-    if each := feed.each:
+    position = list(records.position)
+    if feed.each:
         frame = _one_row_each(frame.drop(TEXT, DOCUMENT), feed)
-        position.append(each.position)
-        stored = [name for name in stored if name != each.column] + [field.name for field in each.fields]
-    names = dict.fromkeys([*position, *records.kept, *stored, *([REJECT] if keep_rejects else [])])
+        position.append(feed.each.position)
+    names = dict.fromkeys([*position, *records.kept, *feed.row_columns, *([REJECT] if keep_rejects else [])])
     return frame.selectExpr(*map(identifier, names))
 
 
@@ -71,13 +70,15 @@ def normalize_together(records: Records, feeds: Sequence[Feed], period: Period =
     return frame.selectExpr("feed", *records.position, *(identifier(feed.name) for feed in feeds))
 
 
-def by_event_date(records: Records, feed: Feed) -> Records:
+def by_event_date(records: Records, feed: Feed, period: Period = ALL_TIME) -> Records:
     """The same records, dealt to tasks by their date, so that a table gets few files and all tasks equal work.
 
-    Only the time is read for this. Raw records are smaller to shuffle than typed rows.
+    Only the time is read for this. Raw records are smaller to shuffle than typed rows. Those outside a
+    bounded ``period`` are left out before the shuffle.
     """
     columns, layout = records.frame.columns, _layout(feed.only([]))
     timed = evaluate_once(layout.parse(records.frame), EVENT_TIME, _time(feed, layout, columns))
+    timed = period.in_range(timed, EVENT_TIME)
     dated = timed.selectExpr(*map(identifier, columns), f"{utc_date(EVENT_TIME)} AS _date")
     return replace(records, frame=dated.hint("rebalance", "_date").drop("_date"))
 
@@ -109,13 +110,17 @@ def rejects(records: Records, feeds: Sequence[Feed]) -> DataFrame:
 
 def quarantine_entry(records: Records, feed: str, reason: str) -> str:
     """A struct with the quarantine's columns for one of ``records``."""
+    return f"""struct(
+        {literal(records.source)} AS source, {quarantine_place(records)},
+        {reason} AS reason, {RAW} AS raw, string({feed}) AS feed)"""
+
+
+def quarantine_place(records: Records) -> str:
+    """A record's position as the quarantine spells it: ``source_id``, ``record_pos`` and ``piece_pos``."""
     source_id, *places = records.position
     record_pos = next((place for place in places if place != "piece_pos"), "NULL")
     piece_pos = "piece_pos" if "piece_pos" in places else "NULL"
-    return f"""struct(
-        {literal(records.source)} AS source, string({source_id}) AS source_id,
-        int({record_pos}) AS record_pos, int({piece_pos}) AS piece_pos,
-        {reason} AS reason, {RAW} AS raw, string({feed}) AS feed)"""
+    return f"string({source_id}) AS source_id, int({record_pos}) AS record_pos, int({piece_pos}) AS piece_pos"
 
 
 def _feed_name(records: Records, feeds: Sequence[Feed]) -> str:

@@ -20,6 +20,7 @@ _CONTAINERS = {
 }
 TYPES = (
     "string",
+    "json",
     "boolean",
     "double",
     *numbers.INTEGER_TYPES,
@@ -39,7 +40,7 @@ def raw_type(type_name: str) -> str:
 def convert(raw: str, type_name: str, time_format: str | None = None) -> str:
     """The typed value of ``raw``, or null if it does not fit. Maps become entries sorted by key."""
     match type_name:
-        case "string" | "array<string>" | "array<json>":
+        case "string" | "json" | "array<string>" | "array<json>":
             return raw
         case "boolean":
             return numbers.read_boolean(raw)

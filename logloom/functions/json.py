@@ -28,6 +28,9 @@ _NEXT_FRACTION = literal(
 _NUMBER_MARK = "\ufdd2"
 _MARKED_NUMBER = literal(rf'"?{_NUMBER_MARK}([\d.eE+-]++)"?')
 
+_KEY_FIT_FOR_A_PATH = re.compile(r"[\w.\[\]-]+")
+_LIST_POSITION = re.compile(r"\[(?:0|[1-9][0-9]{0,8})\]")
+
 
 def quote_numbers(text: str, mark: str = "") -> str:
     """``text`` with its fractional numbers as strings. Spark would hand ``1.10`` over as ``1.1``."""
@@ -106,16 +109,47 @@ def split_payload(payload: str) -> str:
 
 def variant_at(text: str, steps: Iterable[str]) -> str:
     """The value reached by object keys and list positions, as a variant; null if there is none."""
-    value = f"try_parse_json({text})"
+    return descend(f"try_parse_json({text})", steps)
+
+
+def descend(variant: str, steps: Iterable[str]) -> str:
+    """``variant_at`` for a value that is parsed already."""
     for step in steps:
-        member = f"try_variant_get({value}, '$', 'map<string,variant>')[{literal(step)}]"
-        if step.isidentifier():
-            value = f"try_variant_get({value}, '$.{step}')"
-        elif re.fullmatch("[0-9]{1,9}", step):
-            value = f"coalesce(try_variant_get({value}, '$[{step}]'), {member})"
-        else:
-            value = member
-    return value
+        member = _member(variant, step)
+        may_index = re.fullmatch("[0-9]{1,9}", step)
+        variant = f"coalesce(try_variant_get({variant}, '$[{step}]'), {member})" if may_index else member
+    return variant
+
+
+def _member(variant: str, key: str) -> str:
+    if _KEY_FIT_FOR_A_PATH.fullmatch(key):
+        return f"""try_variant_get({variant}, '$["{key}"]')"""
+    return f"try_variant_get({variant}, '$', 'map<string,variant>')[{literal(key)}]"
+
+
+def flat_steps(path: str) -> list[str]:
+    """The parts of a flattened name: ``.a``, ``.b``, ``[1]`` and ``.c`` for ``a.b[1].c``."""
+    return re.split(r"(?=[.\[])", f".{path}")[1:]
+
+
+def variant_at_flat_path(text: str, path: str) -> str:
+    """The value that flattening would name ``path``, as a variant; any one of them if there are several.
+
+    Keys may hold dots and brackets themselves, so the values under each prefix of the path are gathered
+    from those under every shorter prefix.
+    """
+    steps = flat_steps(path)
+    found = f"get(_under{len(steps)}, 0)"
+    for end in range(len(steps), 0, -1):
+        reached = []
+        for start in range(end):
+            spelled = "".join(steps[start:end])
+            if spelled.startswith("."):
+                reached.append(f"transform(_under{start}, _node -> {_member('_node', spelled[1:])})")
+            elif _LIST_POSITION.fullmatch(spelled):
+                reached.append(f"transform(_under{start}, _node -> try_variant_get(_node, '${spelled}'))")
+        found = let(f"_under{end}", f"filter(concat({', '.join(reached)}), _node -> _node IS NOT NULL)", found)
+    return let("_under0", f"array(try_parse_json({text}))", found)
 
 
 def scalar_text(value: str, text: str, steps: Iterable[str]) -> str:
@@ -124,20 +158,20 @@ def scalar_text(value: str, text: str, steps: Iterable[str]) -> str:
     Spark hands over nested values as their JSON text. Only a value that starts with a bracket is
     looked up again, to see whether it was written as a string.
     """
-    return _unless_nested(value, variant_at(text, steps))
+    return unless_nested(value, variant_at(text, steps))
 
 
 def scalar_elements(values: str, variant: str) -> str:
     """A list parsed as strings, with null for the objects and lists in it. ``variant`` is the same list."""
     typed = f"try_variant_get({variant}, '$', 'array<variant>')"
-    checked = f"zip_with({values}, {typed}, (_v, _t) -> {_unless_nested('_v', '_t')})"
+    checked = f"zip_with({values}, {typed}, (_v, _t) -> {unless_nested('_v', '_t')})"
     return f"if(exists({values}, _v -> {_looks_nested('_v')}), {checked}, {values})"
 
 
 def scalar_members(values: str, variant: str) -> str:
     """Like ``scalar_elements``, for an object parsed as a map of strings."""
     typed = f"try_variant_get({variant}, '$', 'map<string,variant>')"
-    checked = f"map_zip_with({values}, {typed}, (_key, _v, _t) -> {_unless_nested('_v', '_t')})"
+    checked = f"map_zip_with({values}, {typed}, (_key, _v, _t) -> {unless_nested('_v', '_t')})"
     return f"if(exists(map_values({values}), _v -> {_looks_nested('_v')}), {checked}, {values})"
 
 
@@ -145,7 +179,8 @@ def _looks_nested(value: str) -> str:
     return f"(startswith({value}, '[') OR startswith({value}, '{{'))"
 
 
-def _unless_nested(value: str, variant: str) -> str:
+def unless_nested(value: str, variant: str) -> str:
+    """``scalar_text`` for a value that is also at hand as a variant."""
     return f"if({_looks_nested(value)}, if(schema_of_variant({variant}) = 'STRING', {value}, NULL), {value})"
 
 

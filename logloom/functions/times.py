@@ -45,6 +45,8 @@ def read_datetime(text: str, pattern: str) -> str:
     as_written = [f"contains({text}, {literal(quoted[1:-1])})" for quoted in _QUOTED_TEXT.findall(pattern)]
     if not _ZONE_LETTERS.search(_QUOTED_TEXT.sub("", pattern)):
         text, pattern = f"concat({text}, ' Z')", f"{pattern} X"
+    elif pattern.endswith("X"):
+        as_written.append(f"NOT endswith({text}, 'z')")
     instant = _cut_to_millis(f"try_to_timestamp({text}, {literal(pattern)})")
     return f"if({' AND '.join(as_written)}, {instant}, NULL)" if as_written else instant
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.feeds.ads import AD, per_creative
-from logloom.feeds.declaration import Field
+from logloom.feeds.ads import AD
 from logloom.functions.json import scalar_elements
 from logloom.functions.times import utc_date
 from logloom.operators.frames import summarize, with_columns
@@ -15,8 +14,6 @@ from logloom.sources.http import POSITION
 
 ONCE_PER_BREAK = "coalesce(creative_pos, 0) = 0"
 
-_TRACKED = per_creative(Field("creativeUniqueId"), Field("trackingEvents", "map<string,json>"))
-
 
 def first_posts(slots: DataFrame) -> DataFrame:
     """The rows of each event's first post, however often its sender retried, identified by ``event``.
@@ -89,4 +86,4 @@ def ad_creative_frequency(spark: SparkSession, data_dir: str, period: Period = A
 def ad_tracking_beacons(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List every tracking address, for checking against the ad servers' own counts."""
     columns = ("sessionId", "creativeUniqueId", "trackingEvents")
-    return tracking_beacons(Logs(spark, data_dir, period).rows(_TRACKED, *columns))
+    return tracking_beacons(Logs(spark, data_dir, period).rows(AD, *columns))

@@ -20,20 +20,24 @@ SKETCH_BITS = 14
 HOME_PAGE = "/"
 
 
-def add_daily_summaries(table: Table, requests: DataFrame, load: Load) -> None:
-    """Merge requests into a table of one request count and one client sketch per host and day."""
-    summaries = summarize(
+def daily_summaries(requests: DataFrame) -> DataFrame:
+    """One request count and one client sketch per host and day."""
+    return summarize(
         requests.where("request_host IS NOT NULL AND client_ip IS NOT NULL"),
         ["request_host", f"{time_bucket('timestamp', DAY)} AS day"],
         requests="count(*)",
         clients=f"theta_sketch_agg(client_ip, {SKETCH_BITS})",
     )
+
+
+def add_daily_summaries(table: Table, requests: DataFrame, load: Load) -> None:
+    """Merge requests into a table of ``daily_summaries``."""
     keys = ["request_host", "day"]
 
     def combine(rows: DataFrame) -> DataFrame:
         return summarize(rows, keys, requests="sum(requests)", clients=f"theta_union_agg(clients, {SKETCH_BITS})")
 
-    merge_by_date(table, summaries, keys, "day", combine, load)
+    merge_by_date(table, daily_summaries(requests), keys, "day", combine, load)
 
 
 def audiences(summaries: DataFrame, days: int = 7) -> DataFrame:

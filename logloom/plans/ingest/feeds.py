@@ -15,13 +15,11 @@ from logloom.feeds.normalize import normalize
 from logloom.feeds.waf import WAF, WAF_BY_DELIVERY_TIME
 from logloom.functions.sql import identifiers, literal
 from logloom.operators.frames import union_all
+from logloom.plans.ingest.folders import ingest_folder
 from logloom.plans.ingest.loading import POSTED_TO, load_arrivals, load_records
 from logloom.plans.logs import Logs
-from logloom.sources.files import folder_records, list_files
-from logloom.storage.arrivals import arrivals
-from logloom.storage.folders import Folder
 from logloom.storage.quarantine import quarantine, rejected_by, write_apart
-from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
+from logloom.storage.tables import EVENT_DATE, Table, Warehouse
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
@@ -80,16 +78,12 @@ def ingest_gateway(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def ingest_ad_avails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn posted ad-break events into one row per creative, each with the figures of its break."""
-    return _ingest(spark, data_dir, output_dir, AD).drop("table_name")
+    return _ingest(spark, data_dir, output_dir, AD).drop("table_name", "trackingEvents")
 
 
 def ingest_waf_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load the new firewall JSON files of a folder, line-delimited or pretty-printed, into the firewall table."""
-    warehouse, source, sizes = Warehouse(spark, output_dir), Folder(spark, folder).uri(), list_files(spark, folder)
-    for number, names in arrivals(warehouse, source, sizes, WAF.name):
-        records = folder_records(spark, folder, {name: sizes[name] for name in names}, "waf_files")
-        load_records(warehouse, records, WAF, Load(source, number))
-    return warehouse.table(WAF.name).read().drop(EVENT_DATE)
+    return ingest_folder(spark, folder, WAF, output_dir).read().drop(EVENT_DATE)
 
 
 def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequence[Feed]) -> Table:

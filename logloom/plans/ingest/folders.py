@@ -1,0 +1,66 @@
+"""Keeps tables current from object-store folders that go on receiving log files."""
+
+from __future__ import annotations
+
+from threading import Event
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logloom.feeds.cdn import CDN
+from logloom.feeds.declaration import Feed
+from logloom.feeds.waf import WAF
+from logloom.functions.sql import literal, literals
+from logloom.operators.frames import union_all
+from logloom.plans.ingest.loading import load_records
+from logloom.sources.files import folder_lines, folder_records, list_files
+from logloom.storage.arrivals import arrivals
+from logloom.storage.folders import Folder
+from logloom.storage.quarantine import QUARANTINE
+from logloom.storage.tables import Load, Table, Warehouse
+
+# The column in which each of the edge's logs names a request.
+_REQUEST_IDS = {WAF.name: "request_id", CDN.name: "edge_request_id"}
+
+
+def ingest_folder(
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    output_dir: str | None = None,
+    *,
+    every_seconds: float | None = None,
+    stop: Event | None = None,
+) -> Table:
+    """Load each file below ``folder`` into the feed's table exactly once, whatever its name or age.
+
+    The warehouse remembers the files, so a later or restarted run reads only those that it has not stored.
+    Rejects are quarantined under the source ``<feed>_files``, with their file as ``source_id``. With
+    ``every_seconds`` the folder is looked at again and again, until ``stop`` is set.
+    """
+    warehouse, stop = Warehouse(spark, output_dir), stop or Event()
+    _load_new_files(warehouse, folder, feed)
+    while every_seconds is not None and not stop.wait(every_seconds):
+        _load_new_files(warehouse, folder, feed)
+    return warehouse.table(feed.name)
+
+
+def _load_new_files(warehouse: Warehouse, folder: str, feed: Feed) -> None:
+    spark, read = warehouse.spark, folder_lines if feed.delimiter else folder_records
+    address, sizes = Folder(spark, folder).uri(), list_files(spark, folder)
+    for number, names in arrivals(warehouse, address, sizes, feed.name):
+        records = read(spark, folder, {name: sizes[name] for name in names}, f"{feed.name}_files")
+        load_records(warehouse, records, feed, Load(address, number))
+
+
+def edge_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What became of every firewall and CDN record: ``stored`` with its request, or why it was quarantined."""
+    request = ("timestamp", "request_id", "client_ip", "request_path")
+    stored = [
+        warehouse.table(name)
+        .read()
+        .withColumnRenamed(request_id, "request_id")
+        .selectExpr(f"{literal(name)} AS feed", "'stored' AS outcome", *request)
+        for name, request_id in _REQUEST_IDS.items()
+    ]
+    rejected = warehouse.table(QUARANTINE).read().where(f"feed IN ({literals(_REQUEST_IDS)})")
+    return union_all([*stored, rejected.selectExpr("feed", "reason AS outcome")])

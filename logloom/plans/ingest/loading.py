@@ -42,7 +42,7 @@ def load_records(
         log.info("%s already has %s", feed.name, load)
         return table
     rows = normalize(by_event_date(records, feed), feed, keep_rejects=True)
-    folders = {POSTED_TO: folder_name("table_name")} if "table_name" in records.kept else {}
+    folders = folder_columns(records)
     written = write_apart(table, with_columns(rows, **folders), feed.primary.name, list(folders), rebalance=False)
     if tally:
         # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
@@ -53,6 +53,11 @@ def load_records(
     return table
 
 
+def folder_columns(records: Records) -> dict[str, str]:
+    """The columns, with their SQL, that divide a table of these records above the event date."""
+    return {POSTED_TO: folder_name("table_name")} if "table_name" in records.kept else {}
+
+
 def _check_complete(written: Written, feed: Feed, expected: int) -> None:
     events = written.accepted_rows()
     if feed.each:

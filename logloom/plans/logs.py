@@ -18,13 +18,16 @@ from logloom.functions.sql import identifier, literal, literals
 from logloom.operators.frames import Tally
 from logloom.operators.period import ALL_TIME, Period
 from logloom.sources.envelopes import delivery_records
-from logloom.sources.http import posted_records, route
+from logloom.sources.http import posted_records, reroute, route
 from logloom.sources.landing import Landing
 from logloom.sources.records import Records, line_records
-from logloom.storage.arrivals import arrivals
+from logloom.storage.arrivals import arrivals, arrived
 from logloom.storage.folders import Folder, materialize
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
 
+# The landing tables that reports look values up in, and the tables that hold a warehouse's copies of them.
+DICTIONARIES = {name: f"dictionaries.{name}" for name in ("locations", "asn_ranges", "city_ranges")}
+
 
 class MissingInput(FileNotFoundError):
     """A job needs columns that only the raw input has, and was given stored tables."""
@@ -41,6 +44,7 @@ class Logs(Landing):
         super().__init__(spark, folder)
         self.period = period
         self.source_of_feed = SOURCE_OF_FEED
+        self._declared_posted: tuple[Feed, ...] = ()
 
     @cached_property
     def load(self) -> Load:
@@ -51,6 +55,8 @@ class Logs(Landing):
         """The same folder, knowing that the landing table ``source`` also carries a declared feed."""
         changed = copy(self)
         changed.source_of_feed = {**self.source_of_feed, feed.name: source}
+        if source == "http_batches":
+            changed._declared_posted = (*self._declared_posted, feed)
         return changed
 
     def arrivals(self, warehouse: Warehouse, name: str, consumer: str) -> Iterator[Self]:
@@ -67,8 +73,14 @@ class Logs(Landing):
             part.load = Load(self.load.name, number)
             yield part
 
+    def loaded_so_far(self, warehouse: Warehouse, name: str, last_load: int) -> Self:
+        """The folder with only those files of a landing table that its ``arrivals`` up to ``last_load`` held."""
+        return self.with_files(name, arrived(warehouse, f"{self.load.name}/{name}", last_load))
+
     def table(self, name: str) -> DataFrame:
-        """A landing table. In a warehouse, the table that the firewall feed fills serves as ``waf_log``."""
+        """A landing table. A warehouse offers its firewall table as ``waf_log``, and its copies of dictionaries."""
+        if name in DICTIONARIES and (stored := self._stored(DICTIONARIES[name], instead_of=name)) is not None:
+            return stored
         if name != "waf_log":
             return super().table(name)
         stored = self._stored(WAF.name, instead_of=name)
@@ -78,7 +90,10 @@ class Logs(Landing):
         if self.has(instead_of):
             return None
         table = Warehouse(self.spark, self.folder).table(name)
-        return table.read() if table.exists() else None
+        version = table.version()
+        if not version.number:
+            return None
+        return table.read(version.between(*self.period.dates()) if version.time_column else None)
 
     def records(self, feed_name: str, tally: Tally | None = None, *, with_unrouted: bool = False) -> Records:
         """The raw records that were sent to a feed. An unknown feed is looked for in ``deliveries``.
@@ -105,7 +120,12 @@ class Logs(Landing):
 
     def _routed(self, source: str) -> DataFrame:
         raw = self.table(source)
-        return route(raw, self.table("feed_routes")) if source == "http_batches" else raw
+        if source != "http_batches":
+            return raw
+        routes = self.table("feed_routes")
+        for feed in self._declared_posted:
+            routes = reroute(routes, feed.name, feed.takes_over, feed.routes)
+        return route(raw, routes)
 
     def _cut(self, raw: DataFrame, source: str, tally: Tally | None, with_unrouted: bool) -> Records:
         if source == "cdn_records":

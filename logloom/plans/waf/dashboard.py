@@ -13,6 +13,7 @@ from logloom.feeds.waf import WAF
 from logloom.functions.entries import lookup_entry
 from logloom.functions.sql import identifier, literals
 from logloom.functions.times import HOUR, MINUTE, time_bucket
+from logloom.operators.allow_list import allowed_fields
 from logloom.operators.frames import summarize
 from logloom.operators.period import Period
 from logloom.operators.ranking import top_values, top_values_approx, with_percent
@@ -122,9 +123,15 @@ def latest_rows(
     limit: int = LATEST_ROWS,
     columns: Sequence[str] = PANEL_COLUMNS,
     headers: Sequence[str] = PANEL_HEADERS,
+    allow_list: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The newest matching rows, newest first: those of the ``columns`` that the log has, and the ``headers``."""
+    """The newest matching rows, newest first: those of the ``columns`` that the log has, and the ``headers``.
+
+    An ``allow_list`` takes the place of both, and shows exactly what an export with that list would hold.
+    """
     newest = view.matching(log).orderBy(F.desc("timestamp"), F.asc_nulls_last("request_id")).limit(limit)
+    if allow_list is not None:
+        return allowed_fields(newest, "http_headers", allow_list)
     promoted = promote_headers(newest, headers)
     allowed = [name for name in columns if name in log.columns] + promoted.columns[len(log.columns) :]
     return promoted.selectExpr(*map(identifier, allowed))
@@ -170,9 +177,10 @@ def waf_latest_logs(
     view: View = DEFAULT_VIEW,
     columns: Sequence[str] = PANEL_COLUMNS,
     headers: Sequence[str] = PANEL_HEADERS,
+    allow_list: Sequence[str] | None = None,
 ) -> DataFrame:
     """Show the newest hundred firewall rows with their common headers as columns."""
-    return latest_rows(_log(spark, data_dir), view, columns=columns, headers=headers)
+    return latest_rows(_log(spark, data_dir), view, columns=columns, headers=headers, allow_list=allow_list)
 
 
 def waf_host_picker(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW) -> DataFrame:

@@ -10,6 +10,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions import json
+from logloom.functions.sql import literal
 from logloom.sources.ranges import COMPRESSED, count_lines, locate, read_blocks
 from logloom.sources.records import FAULT, RAW, TEXT, Records
 from logloom.storage.folders import Folder
@@ -33,11 +34,41 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
 def folder_records(
     spark: SparkSession, folder: str, files: Mapping[str, int], source: str, bytes_per_task: int = BYTES_PER_TASK
 ) -> Records:
-    """The events in those of a folder's files that are listed with their sizes. Compressed files are unpacked.
+    """The JSON events in those of a folder's files that are listed with their sizes. Compressed files are unpacked."""
+    blocks = _file_blocks(spark, folder, files, bytes_per_task, is_json=True)
+    pieces = f"if(whole, {json.split_payload('string(content)')}, {json.filled_lines('string(content)')})"
+    return _as_records(blocks, pieces, "lines_before", source)
 
-    A large file of lines is shared by several tasks. Its lines are counted first, so that each knows its place.
+
+def folder_lines(
+    spark: SparkSession, folder: str, files: Mapping[str, int], source: str, bytes_per_task: int = BYTES_PER_TASK
+) -> Records:
+    """Like ``folder_records`` for delimited text: every non-empty line, untrimmed, at its line number from 0.
+
+    As in a stream of lines, each has ``arrived_at``, which is when its file was written, and a ``record_id``,
+    which counts on from a hash of the file's address.
     """
-    uri = Folder(spark, folder).uri()
+    first_id = f"shiftrightunsigned(xxhash64({literal(Folder(spark, folder).uri())}, file_path), 2)"
+    lines = (
+        _file_blocks(spark, folder, files, bytes_per_task, is_json=False)
+        .selectExpr("* EXCEPT (content)", r"posexplode(split(string(content), '\n')) AS (n, line)")
+        .selectExpr(
+            "file_path",
+            "int(lines_before + n) AS piece_pos",
+            f"{first_id} + lines_before + n AS record_id",
+            "timestamp_millis(modified_ns div 1000000) AS arrived_at",
+            rf"trim(TRAILING '\r' FROM line) AS {TEXT}",
+        )
+    )
+    frame = lines.where(f"{TEXT} != ''").selectExpr("*", f"string(NULL) AS {FAULT}", f"{TEXT} AS {RAW}")
+    return Records(frame, source, POSITION, kept=("record_id", "arrived_at"))
+
+
+def _file_blocks(
+    spark: SparkSession, folder: str, files: Mapping[str, int], bytes_per_task: int, *, is_json: bool
+) -> DataFrame:
+    """A large file of lines is shared by several tasks. Its lines are counted first, so that each knows its place."""
+    reading = {"folder": Folder(spark, folder).uri(), "is_json": is_json}
     tasks = (sum(files.values()) + len(files) * min(_OPEN_COST_BYTES, bytes_per_task)) // bytes_per_task + 1
     last_bytes = [0 if name.endswith(COMPRESSED) else max(size - 1, 0) for name, size in files.items()]
     listing = pa.table({"file_path": pa.array(list(files), pa.string()), "last": pa.array(last_bytes, pa.int64())})
@@ -48,16 +79,15 @@ def folder_records(
             "file_path", "start", f"if(start + {bytes_per_task} <= last, start + {bytes_per_task}, NULL) AS end"
         )
         .repartition(tasks, "file_path", "start")
-        .mapInArrow(partial(count_lines, folder=uri), "file_path string, start bigint, end bigint, lines bigint")
+        .mapInArrow(partial(count_lines, **reading), "file_path string, start bigint, end bigint, lines bigint")
         .selectExpr(
             "* EXCEPT (lines)", "sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines AS lines_before"
         )
     )
-    blocks = ranges.repartition(tasks, "file_path", "start").mapInArrow(
-        partial(read_blocks, folder=uri), "file_path string, lines_before bigint, content binary, whole boolean"
+    return ranges.repartition(tasks, "file_path", "start").mapInArrow(
+        partial(read_blocks, **reading),
+        "file_path string, modified_ns bigint, lines_before bigint, content binary, whole boolean",
     )
-    pieces = f"if(whole, {json.split_payload('string(content)')}, {json.filled_lines('string(content)')})"
-    return _as_records(blocks, pieces, "lines_before", source)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from logloom.functions import json
-from logloom.operators.frames import Tally, evaluate_once, summarize
+from logloom.functions.sql import literal, literals
+from logloom.operators.frames import Tally, evaluate_once, summarize, with_columns
 from logloom.operators.lookup import lookup
 from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
 
@@ -32,6 +35,21 @@ def route(batches: DataFrame, routes: DataFrame) -> DataFrame:
     return lookup(asked, targets, ["table_name", "asked"]).drop("asked")
 
 
+def reroute(routes: DataFrame, feed: str, replaced: Sequence[str], addresses: Sequence[Sequence[str]]) -> DataFrame:
+    """The routes with ``feed`` in the place of the ``replaced`` feeds, and at each pair of table and transform name.
+
+    A route that changes hands stays its table's default if it was that.
+    """
+    pairs = [f"(table_name = {literal(table)} AND transform_name = {literal(name)})" for table, name in addresses]
+    taken = " OR ".join([f"feed IN ({literals([feed, *replaced])})", *pairs])
+    routes = with_columns(routes, feed=f"if({taken}, {literal(feed)}, feed)")
+    if not addresses:
+        return routes
+    rows = ", ".join(f"(0L, {literals([*address, feed])}, false)" for address in addresses)
+    added = routes.sparkSession.sql(f"VALUES {rows} AS added(route_id, table_name, transform_name, feed, is_default)")
+    return routes.unionByName(added)
+
+
 def posted_records(batches: DataFrame, tally: Tally | None = None, routed: str = "(feed IS NOT NULL)") -> Records:
     """Cut batches that went through ``route`` into their events.
 

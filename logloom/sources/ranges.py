@@ -31,26 +31,27 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
 
-def count_lines(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Add the non-blank ``lines`` that start in each range. A file's last range has no ``end`` and counts 0."""
+def count_lines(batches: Iterator[pa.RecordBatch], folder: str, is_json: bool) -> Iterator[pa.RecordBatch]:
+    """Add the ``lines`` that start in each range. A file's last range has no ``end`` and counts 0."""
     store, root = locate(folder)
     for batch in batches:
         counts = [
-            sum(len(_FILLED_LINE.findall(block)) for block, _ in _blocks(store, root, **place)) if place["end"] else 0
+            sum(_lines_in(block, is_json) for block, _ in _blocks(store, root, is_json, **place)) if place["end"] else 0
             for place in batch.to_pylist()
         ]
         yield batch.append_column("lines", pa.array(counts, pa.int64()))
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def read_blocks(batches: Iterator[pa.RecordBatch], folder: str, is_json: bool) -> Iterator[pa.RecordBatch]:
     """Turn ranges into blocks of ``content``, each with the ``lines_before`` it and whether it is a ``whole`` file."""
     store, root = locate(folder)
     rows, size = [], 0
     for place in (place for batch in batches for place in batch.to_pylist()):
-        lines = place.pop("lines_before")
-        for block, whole in _blocks(store, root, **place):
-            rows.append({"file_path": place["file_path"], "lines_before": lines, "content": block, "whole": whole})
-            lines, size = lines + len(_FILLED_LINE.findall(block)), size + len(block)
+        lines, name = place.pop("lines_before"), place["file_path"]
+        file = {"file_path": name, "modified_ns": store.get_file_info(f"{root}/{name}").mtime_ns or 0}
+        for block, whole in _blocks(store, root, is_json, **place):
+            rows.append({**file, "lines_before": lines, "content": block, "whole": whole})
+            lines, size = lines + _lines_in(block, is_json), size + len(block)
             if size >= _BLOCK_BYTES:
                 yield pa.RecordBatch.from_pylist(rows)
                 rows, size = [], 0
@@ -58,12 +59,19 @@ def read_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _blocks(store: FileSystem, root: str, file_path: str, start: int, end: int | None) -> Iterator[tuple[bytes, bool]]:
+def _lines_in(block: bytes, is_json: bool) -> int:
+    """Blank lines take no position in a JSON file."""
+    return len(_FILLED_LINE.findall(block)) if is_json else block.count(b"\n")
+
+
+def _blocks(
+    store: FileSystem, root: str, is_json: bool, file_path: str, start: int, end: int | None
+) -> Iterator[tuple[bytes, bool]]:
     """The lines that start in a range, in blocks. A file that may be one object comes whole with its first range."""
     opener = store.open_input_stream if file_path.endswith(COMPRESSED) else store.open_input_file
     with io.BufferedReader(opener(f"{root}/{file_path}"), _BLOCK_BYTES) as stream:
         head = stream.peek(_BLOCK_BYTES)
-        if head.lstrip()[:1] in b"{" and not _TWO_OBJECTS.search(head):
+        if is_json and head.lstrip()[:1] in b"{" and not _TWO_OBJECTS.search(head):
             if not start:
                 yield stream.read(), True
             return

@@ -23,7 +23,7 @@ def arrivals(
     ``files`` are those that are there now, with their sizes where known. The new ones become the next group,
     which is the same for every consumer. A group counts as finished when the next is asked for.
     """
-    ledger = Folder(warehouse.spark, f"{warehouse.path}/_arrivals/{_plain(source)}")
+    ledger = _ledger(warehouse, source)
     seen: dict[str, int | None] = {}
     for number in count():
         listing, receipt = f"{number}.json", f"{number}.{_plain(consumer)}.done"
@@ -43,5 +43,15 @@ def arrivals(
         )
 
 
+def arrived(warehouse: Warehouse, source: str, last: int) -> list[str]:
+    """The files of the groups from ``source`` up to number ``last``."""
+    ledger = _ledger(warehouse, source)
+    return [name for number in range(last + 1) for name in json.loads(ledger.read_text(f"{number}.json"))]
+
+
+def _ledger(warehouse: Warehouse, source: str) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.path}/_arrivals/{_plain(source)}")
+
+
 def _plain(name: str) -> str:
     return hashlib.sha256(name.encode()).hexdigest()[:32]

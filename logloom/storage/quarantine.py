@@ -13,6 +13,7 @@ from logloom.sources.records import UNROUTED
 from logloom.storage.tables import Draft, Load, Table, Warehouse
 
 QUARANTINE = "quarantine"
+QUARANTINE_FOLDERS = ("source", "reason")
 # The column in which a rejected row carries what is to be set aside; it is null in every other row.
 REJECT = "_reject"
 BAD_TIME = "bad_time"
@@ -47,7 +48,7 @@ def quarantine(warehouse: Warehouse, entries: DataFrame, load: Load, shares: Map
     version = table.version()
     if missing := [name for name in shares if not version.has(load.part(name))]:
         new = entries.where(" OR ".join(f"({shares[name]})" for name in missing))
-        table.publish(table.draft(new, partition_by=["source", "reason"]), *map(load.part, missing))
+        table.publish(table.draft(new, partition_by=QUARANTINE_FOLDERS), *map(load.part, missing))
 
 
 def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

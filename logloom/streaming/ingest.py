@@ -98,7 +98,8 @@ def _not_yet_written(events: DataFrame, table: Table) -> DataFrame:
     return fresh.drop("_identity")
 
 
-def _replay_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed]) -> Callable[[], None]:
+def replay_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed]) -> Callable[[], None]:
+    """``replay`` one landing table through ``start_feeds``."""
     start = partial(start_feeds, logs=logs, warehouse=warehouse, feeds=feeds)
     return replay(logs, [logs.source_of_feed[feeds[0].name]], start)
 
@@ -106,7 +107,7 @@ def _replay_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed]) -> Ca
 def stream_resume_waf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest firewall deliveries as a stream that is stopped, resumed, and run once more on nothing new."""
     warehouse = Warehouse.new(spark, output_dir)
-    run_again = _replay_feeds(Logs(spark, data_dir), warehouse, [WAF])
+    run_again = replay_feeds(Logs(spark, data_dir), warehouse, [WAF])
     run_again()
     return warehouse.table(WAF.name).read().drop(EVENT_DATE)
 
@@ -114,14 +115,14 @@ def stream_resume_waf(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_ingest_cdn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the CDN's real-time log as the stream that it is."""
     warehouse = Warehouse.new(spark, output_dir)
-    _replay_feeds(Logs(spark, data_dir), warehouse, [CDN])
+    replay_feeds(Logs(spark, data_dir), warehouse, [CDN])
     return warehouse.table(CDN.name).read().drop(EVENT_DATE)
 
 
 def _fan_out(logs: Logs, warehouse: Warehouse, source: str) -> DataFrame:
     """Stream a landing table into all its feeds, then count each feed's stored and quarantined rows."""
     feeds = FEEDS_BY_SOURCE[source]
-    _replay_feeds(logs, warehouse, feeds)
+    replay_feeds(logs, warehouse, feeds)
     stored = [
         warehouse.table(feed.name).read().selectExpr(f"{literal(feed.name)} AS feed", "'stored' AS reason", "timestamp")
         for feed in feeds

@@ -68,7 +68,8 @@ def test_reports_on_a_warehouse_prune_by_period_or_refuse_clearly(spark, landing
         assert sorted(row["bucket"] for row in rows_of(report)) == [at(DAY), at(2 * DAY)]
     assert re.search(r"PartitionFilters: \[[^]]*>= 2024-03-03[^]]*<= 2024-03-04", plan_of(report))
     assert JOBS["waf_latest_logs"](spark, warehouse.path).columns == JOBS["waf_latest_logs"](spark, logs.folder).columns
-    for name in ("ad_tracking_beacons", "upsert_waf_hourly_summary"):
+    assert JOBS["ad_tracking_beacons"](spark, warehouse.path).collect() == []
+    for name in ("feed_misfit_values", "upsert_waf_hourly_summary"):
         with pytest.raises(MissingInput, match="needs the raw"):
             JOBS[name](spark, warehouse.path)
 
