@@ -28,7 +28,7 @@ from logloom.sources.replay import replay
 from logloom.storage.hours import append_by_hour, read_around
 from logloom.storage.quarantine import QUARANTINE, quarantine, rejected_by, split_rejects, unrouted
 from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
-from logloom.streaming.sink import for_each_load
+from logloom.streaming.sink import for_each_load, stream_names
 
 # Gateway events that agree in all of these, and have a request id, are one event posted again.
 GATEWAY_IDENTITY = ("table_name", "requestId", "timestamp", "routePath", "statusCode", "durationMs")
@@ -40,15 +40,20 @@ def start_feeds(
 ) -> StreamingQuery:
     """Append a stream of one landing table's rows to the tables of its ``feeds`` and to the quarantine.
 
-    ``logs`` supplies the static tables, such as the routes, and knows any declared feeds.
+    ``logs`` supplies the static tables, such as the routes, and knows any declared feeds. The feeds share one
+    checkpoint, so a feed that was streamed in other company is refused: it would store all old input again.
     """
     (source,) = {logs.source_of_feed[feed.name] for feed in feeds}
+    names = sorted(feed.name for feed in feeds)
+    for earlier in (name.split("+") for name in stream_names(warehouse)):
+        if earlier != names and set(earlier) & set(names):
+            raise ValueError(f"{earlier} are streamed together; resume just those, and stream further feeds apart")
 
     def handle(batch: DataFrame, load: Load) -> None:
         with cached(batch) if len(feeds) > 1 else nullcontext():
             load_feeds(logs.with_table(source, batch), warehouse, feeds, load)
 
-    return for_each_load(raw, warehouse, "+".join(sorted(feed.name for feed in feeds)), handle, interval)
+    return for_each_load(raw, warehouse, "+".join(names), handle, interval)
 
 
 def start_syslog(

@@ -14,9 +14,16 @@ from logloom.storage.folders import Folder
 from logloom.storage.tables import Load, Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHECKPOINTS = "_checkpoints"
 _STARTING = threading.Lock()
 
 
+def stream_names(warehouse: Warehouse) -> list[str]:
+    """The names of the queries that keep their progress in the warehouse."""
+    root = Folder(warehouse.spark, warehouse.path)
+    return root.names(_CHECKPOINTS) if root.has(_CHECKPOINTS) else []
+
+
 def for_each_load(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -30,7 +37,7 @@ def for_each_load(
     Spark repeats a batch that was cut short. It comes with the same ``Load`` then, so the tables that
     already have it skip it.
     """
-    checkpoint = Folder(warehouse.spark, f"{warehouse.path}/_checkpoints/{name}")
+    checkpoint = Folder(warehouse.spark, f"{warehouse.path}/{_CHECKPOINTS}/{name}")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts from 0 again but has a new id, so its batches are not taken for old ones.

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from logloom.feeds.declaration import DeclarationError, Feed, Field
+from logloom.feeds.waf import WAF
 from logloom.plans.ingest.loading import load_arrivals
 from logloom.plans.ingest.misfits import feed_misfit_values
 from logloom.streaming.declared import declare_feeds, declared_rows
+from logloom.streaming.ingest import replay_feeds, start_feeds
 from tests.builders import ROUTES, at, batch, cdn_line, cdn_records, delivery, iso, millis
 from tests.compare import rows_of
 
@@ -50,6 +52,13 @@ def test_declared_feeds_take_their_routes_and_deliveries_in_a_batch_run(landing,
     assert sorted(rejects.collect()) == [("2", "bad_time"), ("3", "unrouted"), ("5", "bad_json")]
 
 
+def test_a_feed_cannot_join_a_stream_that_would_then_start_over(landing, warehouse):
+    logs, (_, flow_logs) = declare_feeds(landing())
+    replay_feeds(logs, warehouse, [flow_logs])
+    with pytest.raises(ValueError, match="streamed together"):
+        start_feeds(logs.stream("deliveries"), logs, warehouse, [WAF, flow_logs])
+
+
 @pytest.mark.parametrize("source, name", [("deliveries", "waf"), ("elsewhere", "notes")])
 def test_a_taken_name_or_an_unknown_source_is_refused(landing, source, name):
     columns = [{"name": "t", "type": "epoch_millis", "primary": True}]
