@@ -90,16 +90,6 @@ def _file_blocks(
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below ``folder`` in the shape of ``cdn_records``. Large files are split.
-
-    ``record_id`` is unique within this read, and a line counts as arrived when its file was written.
-    """
-    return spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
-        "monotonically_increasing_id() AS record_id", "_metadata.file_modification_time AS arrived_at", "value AS line"
-    )
-
-
 def file_records(files: DataFrame, source: str) -> Records:
     """Cut files with ``file_path`` and ``content`` into their events. Empty files give nothing."""
     return _as_records(files, json.split_payload("content"), "0", source)

@@ -8,10 +8,11 @@ import json
 import pytest
 
 from logloom.feeds.cdn import CDN
+from logloom.feeds.normalize import normalize
 from logloom.plans.ingest.feeds import ingest_waf_folder
 from logloom.plans.ingest.raw import route_http_batches
 from logloom.sources.envelopes import POSITION, unwrap
-from logloom.sources.files import folder_records, list_files, read_lines
+from logloom.sources.files import folder_lines, folder_records, list_files
 from logloom.sources.records import TEXT
 from logloom.sources.replay import portions
 from logloom.storage.arrivals import ChangedInput
@@ -123,10 +124,11 @@ def test_a_large_file_is_shared_by_tasks_and_keeps_its_positions(spark, tmp_path
     assert len({row.task for row in rows}) > 5
 
 
-def test_cdn_lines_from_files(spark, landing, tmp_path):
+def test_cdn_lines_from_files(spark, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "a.tsv").write_text(f"#Version: 1.0\n{cdn_line(1, pop='X')}\r\n{cdn_line(2, pop='Y')}\n")
-    rows = landing().with_table("cdn_records", read_lines(spark, str(tmp_path / "lines"))).rows(CDN, "pop").collect()
+    folder = str(tmp_path / "lines")
+    rows = normalize(folder_lines(spark, folder, list_files(spark, folder), "files"), CDN.only(["pop"])).collect()
     assert [row.pop for row in rows] == ["X", "Y"] and rows[0].record_id < rows[1].record_id
 
 
