@@ -24,9 +24,13 @@ def statement_names() -> list[str]:
     return sorted(_texts())
 
 
-def statement(name: str) -> str:
-    """One self-contained query: the named statement, after those that it reads."""
-    texts, reads, pending = _texts(), {}, [name]
+def statement(name: str, **conditions: str) -> str:
+    """One self-contained query: the named statement, after those that it reads.
+
+    Statements that are named in ``conditions`` give only their rows that meet the condition.
+    """
+    narrowed = {part: f"SELECT * FROM ({_texts()[part]}) WHERE {condition}" for part, condition in conditions.items()}
+    texts, reads, pending = _texts() | narrowed, {}, [name]
     while pending:
         current = pending.pop()
         reads[current] = sorted(set(_RELATION.findall(texts[current])) & set(texts))

@@ -1,4 +1,4 @@
-"""Reloading dates with a changed declaration. All events are made up."""
+"""Reloading dates with a changed declaration. The events written here are made up."""
 
 from __future__ import annotations
 
@@ -12,14 +12,21 @@ from logloom.feeds.media import PACKAGER_EGRESS
 from logloom.plans.ingest.loading import load_arrivals
 from logloom.plans.logs import Logs, MissingInput
 from logloom.plans.upkeep.reloads import reingest_changed_transform, reload_dates
+from logloom.statements import statement
 from logloom.storage.tables import Load
 from tests.builders import ROUTES, at, batch, delivery, iso, millis
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.stops import Stop, stop_before_publishing
 
 FIRST = date(2024, 3, 2)
 
 
+def test_the_reloaded_table_matches_its_statement_apart_from_the_catch_all(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    expected = run_sql(folder, statement("reloaded_playback_requests"))
+    assert_same_rows(reingest_changed_transform(spark, folder).drop("catch_all"), expected)
+
+
 def test_a_reload_swaps_its_dates_at_once_and_recovers_their_rejects(spark, landing, warehouse):
     extras = {"zone": "z", "cache": {"age": "7", "tiers": ["a", {}, 1.5]}, "other": 1}
     times = {

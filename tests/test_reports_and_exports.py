@@ -10,11 +10,18 @@ from logloom.operators.period import Period
 from logloom.plans.ingest.loading import ingest_all_feeds
 from logloom.plans.logs import Logs
 from logloom.plans.overview.exports import export_allowed_fields
-from logloom.plans.overview.scheduled import REPORTS, run_reports, store_dictionaries, warehouse_reports_in_range
+from logloom.plans.overview.scheduled import (
+    DEFAULT_REPORTS,
+    REPORTS,
+    run_reports,
+    store_dictionaries,
+    warehouse_reports_in_range,
+)
 from logloom.plans.waf.dashboard import waf_latest_logs
+from logloom.statements import statement
 from logloom.storage.tables import Warehouse
 from tests.builders import ROUTES, at, batch, cdn_line, cdn_records, entries, iso
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 DAY = 86_400
 ONE_DAY = Period(at(0), at(DAY))
@@ -43,6 +50,16 @@ def test_reports_see_only_the_events_of_their_period(spark, landing, warehouse):
     assert [row.asn for row in others["enrich_cdn_by_ip_range"].orderBy("record_id").collect()] == [64500, None, None]
 
 
+def test_stored_reports_match_their_statements_over_the_events_in_range(spark, sample, warehouse):
+    feeds = ("ingest_cdn", "ingest_encoder_logs", "metric_points", "packager_requests", "gateway_events", "ad_slots")
+    in_range = dict.fromkeys(feeds, "timestamp BETWEEN '2024-03-02 00:00:00+00' AND '2024-03-04 00:00:00+00'")
+    summary = warehouse_reports_in_range(spark, sample, warehouse.path).collect()
+    for name, (_, measure) in DEFAULT_REPORTS.items():
+        expected = run_sql(sample, statement(name, **in_range))
+        assert_same_rows(warehouse.table(f"reports.{name}").read().drop("report_period"), expected)
+        assert sum(row.total for row in summary if row.report == name) == sum(row[measure] for row in expected) > 0
+
+
 def test_a_second_run_replaces_the_rows_of_its_own_period_only(spark, landing, warehouse):
     logs = landing(cdn_records=cdn_records(cdn_line(-1), cdn_line(0)))
     ingest_all_feeds(spark, logs.folder, warehouse.path, ["cdn"])
