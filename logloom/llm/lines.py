@@ -1,6 +1,6 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Equal lines collapse into their first occurrence. The distinct ones are joined on segments (see
+Equal lines of any length collapse into their first occurrence. The distinct ones are joined on segments (see
 ``edit_distance``): the lines that meet at one index entry form a *cell*, and only their texts are fetched
 and verified.
 """
@@ -8,6 +8,7 @@ and verified.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,6 +26,7 @@ from logloom.operators.frames import evaluate_once, summarize, with_columns
 from logloom.storage.folders import materialize, materialize_counted
 
 MAX_EDITS = 2
+# The length from which a line is allowed all the edits.
 MIN_CHARS = 20
 LINES_PER_CHUNK = 512
 
@@ -36,6 +38,17 @@ _PROBE = 2**62
 Batches = Iterator[pa.RecordBatch]
 
 
+@dataclass(frozen=True)
+class _Allowance:
+    """The edits that a line is allowed: ``max_edits`` from ``min_chars`` on, and fewer in proportion below."""
+
+    max_edits: int
+    min_chars: int
+
+    def edits(self, lengths: np.ndarray) -> np.ndarray:
+        return np.minimum(lengths, self.min_chars) * self.max_edits // self.min_chars
+
+
 def drop_repeated_lines(
     documents: DataFrame,
     max_edits: int = MAX_EDITS,
@@ -67,8 +80,9 @@ def repeated_lines(
     """Per document: ``doc_id``, ``n_lines``, the numbers of its ``removed_lines`` from 0, and the ``text`` left.
 
     A line goes if an earlier line of the input, by id and then line number, is within ``max_edits`` inserted,
-    deleted or replaced code points of it. Blank lines and those shorter than ``min_chars`` take no part and
-    stay, since a few edits turn any short line into another. Null and empty texts stay as they are.
+    deleted or replaced code points of it. A few edits turn any short line into another, so if the shorter of the
+    two has fewer than ``min_chars``, the edits are lowered in proportion: by default to one below 20 code points
+    and to none below 10. Exact copies go at any length. Blank lines, null and empty texts stay as they are.
 
     Null ids come last, and different texts of one id are ordered by a hash. Rows that agree in both id and
     text are one document and give one row. Further columns are ignored, and an empty table gives no rows.
@@ -77,29 +91,27 @@ def repeated_lines(
     return cleaned.select("_row.doc_id", "n_lines", "removed_lines", "text")
 
 
-def _takes_part(line: str, min_chars: int) -> str:
-    return f"(length(left({line}, {min_chars})) = {min_chars} AND {line} RLIKE {WORD})"
-
-
 def _clean(documents: DataFrame, max_edits: int, min_chars: int, lines_per_chunk: int) -> DataFrame:
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must lie between 0 and min_chars - 1")
+    allowance = _Allowance(max_edits, min_chars)
     texts = keyed(documents, "text")
     lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, text)")
-    lines = with_columns(lines.where(_takes_part("text", min_chars)), line_hash=_line_hash("text"))
+    lines = with_columns(lines.where(f"text RLIKE {WORD}"), line_hash=_line_hash("text"))
     firsts = summarize(
         lines, ["line_hash", "xxhash64(1, text) AS second_hash"], first="min(struct(_id, _hash, line_no))"
     )
     firsts, n_distinct = materialize_counted(firsts.select("line_hash", "first.*"))
 
-    cells = _cells(with_columns(lines, scope="0L"), n_distinct, max_edits)
+    cells = _cells(with_columns(lines, scope="0L", line_chars="length(text)"), n_distinct, allowance)
     wanted = summarize(cells.join(firsts, "line_hash"), KEY, wanted="collect_list(struct(cell, line_hash, line_no))")
     fetched = fetch(materialize(wanted), texts, KEY).dropDuplicates(KEY)
     with_text = let(
         "lines", r"split(text, '\n')", "transform(wanted, line -> struct(line, lines[line.line_no] AS text))"
     )
     members = materialize(fetched.selectExpr(*KEY, f"inline({with_text})").select(*KEY, "line.*", "text"))
-    near = _verify(_refine(members, max_edits, lines_per_chunk), max_edits, lines_per_chunk)
+    members = with_columns(members, line_chars="length(text)")
+    near = _verify(_refine(members, allowance, lines_per_chunk), allowance, lines_per_chunk)
 
     staying = summarize(
         with_columns(firsts.select(_PLACE), stays="true").union(with_columns(near, stays="false")),
@@ -107,13 +119,13 @@ def _clean(documents: DataFrame, max_edits: int, min_chars: int, lines_per_chunk
         staying="array_except(collect_set(line_no), collect_set(line_no) FILTER (WHERE NOT stays))",
     )
     rows = boxed(documents).join(staying, KEY, "left").dropDuplicates(KEY)
-    return evaluate_once(rows, "cleaned", _cleaned(min_chars)).select("_row", "cleaned.*")
+    return evaluate_once(rows, "cleaned", _cleaned()).select("_row", "cleaned.*")
 
 
-def _cleaned(min_chars: int) -> str:
+def _cleaned() -> str:
     """A struct of ``n_lines``, ``removed_lines`` and ``text``, from ``_row.text`` and the ``staying`` lines."""
     numbers = "transform(lines, (line, n) -> n)"
-    removed = f"array_except(filter({numbers}, n -> {_takes_part('lines[n]', min_chars)}), coalesce(staying, array()))"
+    removed = f"array_except(filter({numbers}, n -> lines[n] RLIKE {WORD}), coalesce(staying, array()))"
     result = rf"""struct(
         bigint(coalesce(array_size(lines), 0)) AS n_lines,
         coalesce(removed, array()) AS removed_lines,
@@ -121,13 +133,13 @@ def _cleaned(min_chars: int) -> str:
     return let("lines", r"split(_row.text, '\n')", let("removed", removed, result))
 
 
-def _cells(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
+def _cells(lines: DataFrame, n_lines: int, allowance: _Allowance) -> DataFrame:
     """The ``cell``s of each ``line_hash``, named after their least indexed line. Lines meet within their ``scope``."""
-    buckets = bucket_count(lines.sparkSession, n_lines * ((max_edits + 1) ** 3 + 1) // 2)
+    buckets = bucket_count(lines.sparkSession, n_lines * ((allowance.max_edits + 1) ** 3 + 1) // 2)
     packets = (
-        lines.select("scope", "line_hash", "text")
+        lines.select("scope", "line_hash", "line_chars", "text")
         .sortWithinPartitions("line_hash", "scope")
-        .mapInArrow(partial(_list_segments, max_edits=max_edits, buckets=buckets), PACKETS)
+        .mapInArrow(partial(_list_segments, allowance=allowance, buckets=buckets), PACKETS)
     )
     return (
         shared_keys(packets)
@@ -137,10 +149,11 @@ def _cells(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
     )
 
 
-def _refine(members: DataFrame, max_edits: int, lines_per_chunk: int) -> DataFrame:
+def _refine(members: DataFrame, allowance: _Allowance, lines_per_chunk: int) -> DataFrame:
     """Split the large cells that templates make, by joining their lines again on the part that varies.
 
-    Taking off a prefix and a suffix that two lines share does not change their distance.
+    Taking off a prefix and a suffix that two lines share does not change their distance. ``line_chars`` remains
+    the length of the whole line, which decides the edits allowed.
     """
     sized = with_group(members, ["cell"], "line_hash", size="count(*)")
     crowded, n_crowded = materialize_counted(sized.where(f"size > {lines_per_chunk}").drop("size"))
@@ -156,9 +169,11 @@ def _refine(members: DataFrame, max_edits: int, lines_per_chunk: int) -> DataFra
     )
     varying = "substring(text, head + 1, length(text) - least(head + tail, shortest))"
     trimmed = materialize(
-        framed.selectExpr(*_PLACE, "cell AS scope", f"{varying} AS text", f"{_line_hash('cell, text')} AS line_hash")
+        framed.selectExpr(
+            *_PLACE, "line_chars", "cell AS scope", f"{varying} AS text", f"{_line_hash('cell, text')} AS line_hash"
+        )
     )
-    finer = _cells(trimmed, n_crowded, max_edits).join(trimmed, "line_hash")
+    finer = _cells(trimmed, n_crowded, allowance).join(trimmed, "line_hash")
     return sized.where(f"size <= {lines_per_chunk}").select(members.columns).union(finer.select(members.columns))
 
 
@@ -172,37 +187,46 @@ def _common_prefix(text: str) -> str:
     return f"int(array_position(array_append({differ}, true), true) - 1)"
 
 
-def _verify(members: DataFrame, max_edits: int, lines_per_chunk: int) -> DataFrame:
+def _verify(members: DataFrame, allowance: _Allowance, lines_per_chunk: int) -> DataFrame:
     """The places of the lines that have an earlier near line in one of their cells."""
     sized = with_group(members, ["cell"], "line_hash", chunks=f"ceil(count(*) / {lines_per_chunk})")
     return (
         tiles(sized, "line_hash % chunks", "chunks")
-        .select("tile", *_PLACE, "text")
+        .select("tile", *_PLACE, "line_chars", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", *_PLACE)
-        .mapInArrow(partial(_find_near, max_edits=max_edits), "_id bigint, _hash bigint, line_no int")
+        .mapInArrow(partial(_find_near, allowance=allowance), "_id bigint, _hash bigint, line_no int")
     )
 
 
-def _list_segments(batches: Batches, max_edits: int, buckets: int) -> Batches:
+def _list_segments(batches: Batches, allowance: _Allowance, buckets: int) -> Batches:
     def entries() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for block in text_blocks(batches, 2**18):
-            distinct = dict.fromkeys(zip(*(block[name].to_pylist() for name in ("scope", "line_hash", "text"))))
-            scopes, holders, texts = zip(*distinct)
-            keys, owners, probes = segment_keys(texts, max_edits)
-            yield mix(keys ^ np.array(scopes, np.uint64)[owners]), np.array(holders)[owners] + probes * _PROBE
+            columns = (block[name].to_pylist() for name in ("scope", "line_hash", "line_chars", "text"))
+            scopes, holders, lengths, texts = zip(*dict.fromkeys(zip(*columns)))
+            scopes, holders, lengths = np.array(scopes, np.uint64), np.array(holders), np.array(lengths)
+            for edits in range(1, allowance.max_edits + 1):
+                # A line is joined under its own allowance, and under those of the shorter lines that it can be near.
+                chosen = np.flatnonzero(
+                    (allowance.edits(lengths - edits) <= edits) & (edits <= allowance.edits(lengths))
+                )
+                if len(chosen):
+                    keys, owners, probes = segment_keys([texts[line] for line in chosen], edits)
+                    yield mix(keys ^ scopes[chosen][owners]), holders[chosen][owners] + probes * _PROBE
 
     return pack(entries(), buckets)
 
 
-def _find_near(batches: Batches, max_edits: int) -> Batches:
+def _find_near(batches: Batches, allowance: _Allowance) -> Batches:
     for block in group_blocks(batches, "tile", 2**20):
-        texts = block["text"].to_pylist()
+        texts, allowed = block["text"].to_pylist(), allowance.edits(block["line_chars"].to_numpy()).tolist()
         sketches, near = bigram_sketches(texts), np.zeros(len(texts), bool)
         for tile in runs(block["tile"].to_numpy()):
             for line in range(tile.start + 1, tile.stop):
                 flipped = np.bitwise_count(sketches[tile.start : line] ^ sketches[line])
-                likely = np.flatnonzero(flipped <= 4 * max_edits)
+                likely = np.flatnonzero(flipped <= 4 * allowed[line])
                 earlier = tile.start + likely[np.argsort(flipped[likely])]
-                near[line] = any(within_edits(texts[other], texts[line], max_edits) for other in earlier)
+                near[line] = any(
+                    within_edits(texts[other], texts[line], min(allowed[other], allowed[line])) for other in earlier
+                )
         yield block.select(_PLACE).filter(near)

@@ -29,9 +29,11 @@ def by_all_pairs(rows: list[tuple], max_edits: int) -> list[dict]:
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
-            if len(line) >= 20 and WORD.search(line):
+            if WORD.search(line):
                 if any(
-                    abs(len(line) - len(other)) <= max_edits and is_near(line, other, max_edits) for other in earlier
+                    abs(len(line) - len(other)) <= max_edits
+                    and is_near(line, other, min(len(line), len(other), 20) * max_edits // 20)
+                    for other in earlier
                 ):
                     removed.append(number)
                 earlier.add(line)
@@ -65,6 +67,24 @@ def test_removes_the_lines_with_an_earlier_near_line(spark, max_edits, lines_per
     assert_same_rows(found, by_all_pairs(rows, max_edits))
 
 
+def test_short_lines_go_too_but_are_allowed_fewer_edits(spark):
+    # Made-up page furniture, some of it mistyped on purpose.
+    rows = [
+        (1, "Read more\nPrivacy Policy\n-\n\n \n-\nTerms and condition"),
+        (2, "Read more\nPrivacy Policy\n-\n\n "),
+        (3, "Read mode\nPrivacy policy\nPrivate Policy\nTerms and conditions"),
+    ]
+    found = repeated_lines(documents(spark, rows)).collect()
+    assert {row.doc_id: row.removed_lines for row in found} == {1: [5], 2: [0, 1, 2], 3: [1, 3]}
+
+
+def test_crowded_short_lines_are_allowed_the_edits_of_their_whole_length(spark):
+    rng = random.Random(22)
+    lines = [mistyped(rng, "abcdefghijklmnopqrstuvw"[: rng.randint(1, 23)], rng.randint(0, 3)) for _ in range(400)]
+    rows = [(doc_id, "\n".join(lines[doc_id::40])) for doc_id in range(40)]
+    assert_same_rows(repeated_lines(documents(spark, rows), lines_per_chunk=6), by_all_pairs(rows, 2))
+
+
 def test_documents_keep_their_columns_and_odd_rows_their_text(spark):
     line, odd = "All rights reserved by nobody.", odd_rows(random.Random(7))
     rows = [(2, f"a\n{line}!\nb"), (1, line), (3, f"{line}\n"), (None, f"c\n{line}"), *odd]
