@@ -1,7 +1,7 @@
 """Finds secrets in text, including credentials whose parts mean something only together.
 
 A user name, a short password or a host name is harmless alone, and far too common to report. Such weak
-candidates are reported when the part that completes them stands close by.
+candidates are reported when the part that completes them stands in the same scope.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from logloom.llm.corpus import KEY, keyed
 from logloom.operators.frames import summarize, with_columns
 from logloom.storage.folders import materialize
 
-# Parts belong together if at most this many code points lie between them.
-REACH = 200
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -58,19 +55,19 @@ RULES = (
 _SCOPE_END = Rule("scope_end", "none", r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]*+\]\r?\n)")
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH) -> DataFrame:
+def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per input row, ``doc_id`` and its ``spans``: the ``kind``, ``start`` and exclusive ``end`` of each match.
 
     Positions are code points, and spans are sorted by start and then in the order of the rules. Every strong
-    candidate is reported. A weak one needs a complement within ``reach`` in the same scope: a secret needs an
-    identifier or an endpoint, and those need a secret. Candidates that overlap do not complete each other, and
-    a weak one that lies within a strong one is left out.
+    candidate is reported. A weak one needs a complement anywhere in its scope, which a blank line or a section
+    header ends: a secret needs an identifier or an endpoint, and those need a secret. Candidates that overlap do
+    not complete each other, and a weak one that lies within a strong one is left out.
 
     Null and empty texts have no spans. Ids may be null or repeat, and repeated rows each get the same spans.
     Further columns are ignored, and an empty table gives no rows.
     """
     candidates = materialize(_candidates(keyed(documents, "text"), rules))
-    reported = candidates.where("strong").select(*KEY, "start", "rule", "end").union(_completed(candidates, reach))
+    reported = candidates.where("strong").select(*KEY, "start", "rule", "end").union(_completed(candidates))
     found = summarize(reported, KEY, found="sort_array(collect_list(struct(start, rule, end)))")
     kind = f"array({literals(rule.kind for rule in rules)})[span.rule]"
     spans = f"transform(found, span -> struct({kind} AS kind, span.start AS start, span.end AS end))"
@@ -113,23 +110,20 @@ def _candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _completed(candidates: DataFrame, reach: int) -> DataFrame:
-    """The weak candidates to report. The interval join is an equi-join on the stretches of text that they touch."""
-    width = max(reach, 1)
-    weak = candidates.where("NOT strong").selectExpr(
-        "*", f"explode(sequence(greatest(start - {reach}, 0) div {width}, (end + {reach}) div {width})) AS stretch"
-    )
-    others = candidates.selectExpr(
-        *KEY,
-        "scope",
-        "struct(start, end, part, strong) AS other",
-        f"explode(sequence(start div {width}, end div {width})) AS stretch",
-    )
-    gap = "greatest(other.start - end, start - other.end)"
-    judged = summarize(
-        weak.join(others, [*KEY, "scope", "stretch"]),
-        [*KEY, "start", "rule", "end"],
-        completed=f"any({gap} BETWEEN 0 AND {reach} AND (part = 'secret') != (other.part = 'secret'))",
-        covered="any(other.strong AND other.start <= start AND end <= other.end)",
+def _completed(candidates: DataFrame) -> DataFrame:
+    """The weak candidates to report, found without forming pairs.
+
+    Some complement lies clear of a candidate if the one that ends first or the one that starts last does.
+    """
+
+    def clear_of(complement: str) -> str:
+        scope = "OVER (PARTITION BY _id, _hash, scope)"
+        return f"min(IF({complement}, end, NULL)) {scope} <= start OR max(IF({complement}, start, NULL)) {scope} >= end"
+
+    secret = "part = 'secret'"
+    judged = with_columns(
+        candidates,
+        completed=f"IF({secret}, {clear_of(f'NOT {secret}')}, {clear_of(secret)})",
+        covered="max(IF(strong, end, -1)) OVER (PARTITION BY _id, _hash, scope ORDER BY start) >= end",
     )
-    return judged.where("completed AND NOT covered").drop("completed", "covered")
+    return judged.where("NOT strong AND completed AND NOT covered").select(*KEY, "start", "rule", "end")

@@ -13,7 +13,7 @@ ACCESS_ID = "AKIA" + "EXAMPLE0" * 2
 RANDOM_TOKEN = "madeUp0/" * 5
 
 
-def by_all_pairs(text: str, reach: int) -> list[dict]:
+def by_all_pairs(text: str) -> list[dict]:
     candidates = [
         (match.start(), number, match.end(), rule)
         for number, rule in enumerate(RULES)
@@ -23,8 +23,8 @@ def by_all_pairs(text: str, reach: int) -> list[dict]:
     spans = []
     for start, _, end, rule in sorted(candidates):
         completed = any(
-            0 <= max(other_start - end, start - other_end) <= reach
-            and "\n\n" not in text[min(end, other_end) : max(start, other_start)]
+            0 <= max(other_start - end, start - other_end)
+            and not re.search(r"\n *\n", text[min(end, other_end) : max(start, other_start)])
             and (rule.part == "secret") != (other.part == "secret")
             for other_start, _, other_end, other in candidates
         )
@@ -44,7 +44,7 @@ def test_weak_parts_are_reported_only_together(spark):
         "user=alice\n \npwd=tiny!": [],
         "user=alice\n[other]\npwd=tiny!": [],
         f"user=alice{' ' * 200}pwd=tiny!": ["login", "passphrase"],
-        f"user=alice{' ' * 201}pwd=tiny!": [],
+        f"user=alice{' ' * 201}pwd=tiny!": ["login", "passphrase"],
         f"{ACCESS_ID} and {RANDOM_TOKEN}": ["access", "random_token"],
         "host: db.example.org:5432, Password = 'longenough'": ["host", "assign"],
         f"token={'0' * 32}": ["assign", "hex"],
@@ -54,14 +54,24 @@ def test_weak_parts_are_reported_only_together(spark):
     assert {text: [span.kind for span in found[n]] for n, text in enumerate(cases)} == cases
 
 
+def test_parts_complete_each_other_across_their_whole_scope(spark):
+    # A made-up credentials file with a long session token between its two keys.
+    head = f"[default]\naws_access_key_id = {ACCESS_ID}\naws_session_token = {RANDOM_TOKEN * 20}\n"
+    key = f"aws_secret_access_key = {RANDOM_TOKEN}"
+    texts = [head + key, head + "# note\n" * 5000 + key, f"{head}[other]\n{key}", f"{head}\n{key}"]
+    found = find_secrets(documents(spark, enumerate(texts))).collect()
+    after_head = {row.doc_id: [span.kind for span in row.spans if span.start >= len(head)] for row in found}
+    assert after_head == {0: ["passphrase", "random_token"], 1: ["passphrase", "random_token"], 2: [], 3: []}
+
+
 def test_spans_are_code_points_of_leftmost_matches(spark):
     rng = random.Random(17)
     bits = ["token=", "API_KEY: '", "pwd=", "user=", "host=", "https://", "AKIA", ACCESS_ID, RANDOM_TOKEN, "0f" * 16]
     bits += ["abcd", "𝒳é", " ", " ", " " * 15, "\n", "\n\n", ","]
     rows = [(n, "".join(rng.choices(bits, k=rng.randrange(50)))) for n in range(200)]
     rows += [rows[1], (None, rows[2][1]), (3, " ".join(text for _, text in rows[:60])), *odd_rows(rng)]
-    found = rows_of(find_secrets(with_clashes(documents(spark, rows)), reach=20))
-    assert_same_rows(found, [{"doc_id": row[0], "spans": by_all_pairs(row[1] or "", 20)} for row in rows])
+    found = rows_of(find_secrets(with_clashes(documents(spark, rows))))
+    assert_same_rows(found, [{"doc_id": row[0], "spans": by_all_pairs(row[1] or "")} for row in rows])
     assert {span["kind"] for row in found for span in row["spans"]} == {rule.kind for rule in RULES}
 
 
