@@ -19,13 +19,14 @@ FALSE_ALARMS = 1e-4
 
 # The statistics that are compared, each with the least spread that it is granted. Without that, a group in
 # which most documents have no symbol and no repeated line would reject every document that has one.
+# In such a group, either kind of repetition alone rejects from about 46%, below ``MAX_REPEAT_PERCENT``.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_non_letters / word_chars))": 0.05,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.14,
+    "asin(sqrt(n_repeat_words / n_words))": 0.14,
 }
 
 _JUDGED = ("text", "lang", "source")

@@ -59,6 +59,25 @@ def test_outliers_go_by_the_standard_of_their_own_group(spark):
     assert_same_rows(kept, with_clashes(documents(spark, clean)))
 
 
+def test_either_kind_of_repetition_alone_rejects_before_the_base_rule(spark):
+    rng = random.Random(23)
+
+    def with_duplicate_lines(percent: int) -> str:
+        # Lines of one word in random order, so that hardly a run of three words repeats.
+        lines = prose(rng, 200 - 2 * percent).split()
+        return "\n".join(lines + rng.choices(lines, k=2 * percent))
+
+    def with_repeated_words(percent: int) -> str:
+        passage = prose(rng, percent)
+        return f"{passage} {prose(rng, 200 - 2 * percent)} {passage}"
+
+    clean = [*(prose(rng, 200) for _ in range(80)), with_duplicate_lines(33), with_repeated_words(33)]
+    junk = [with_duplicate_lines(48), with_duplicate_lines(60), with_repeated_words(48)]
+    verdicts = rows_of(judge_quality(documents(spark, enumerate(junk + clean))))
+    assert not any(row["base_failed"] for row in verdicts)
+    assert sorted(row["doc_id"] for row in verdicts if not row["kept"]) == [0, 1, 2]
+
+
 def test_a_cluster_of_outliers_does_not_mask_itself(spark):
     rng = np.random.default_rng(10)
     covariance = np.array([[1, 0.95], [0.95, 1]])
