@@ -8,7 +8,7 @@ from __future__ import annotations
 import io
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,8 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
 
 _BLOCK_BYTES = 2**20
-# This cannot occur inside one object, so a file that has it is read by line.
-_TWO_OBJECTS = re.compile(rb"\}[ \t\r]*\n\s*\{")
+# Inside one object, punctuation joins every line to the next. A file with any other line break is read by line.
+_UNJOINED_LINES = re.compile(rb"[^\s{\[,:][ \t\r]*\n\s*[^\s}\],:]")
 _FILLED_LINE = re.compile(rb"[^ \t\r\n][^\n]*")
 
 
@@ -64,14 +64,29 @@ def _lines_in(block: bytes, is_json: bool) -> int:
     return len(_FILLED_LINE.findall(block)) if is_json else block.count(b"\n")
 
 
+def _may_be_one_object(head: bytes, opener: Callable[[str], pa.NativeFile], path: str) -> bool:
+    """Where the ``head`` of a file leaves this open, the file is searched block by block until it is settled."""
+    if head.lstrip()[:1] not in b"{" or _UNJOINED_LINES.search(head):
+        return False
+    if len(head) < _BLOCK_BYTES:
+        return True
+    with opener(path) as stream:
+        tail = b""
+        while block := stream.read(_BLOCK_BYTES):
+            if _UNJOINED_LINES.search(block := tail + block):
+                return False
+            filled = block.rstrip()
+            tail = filled[-1:] + (b"\n" if b"\n" in block[len(filled) :] else b"")
+    return True
+
+
 def _blocks(
     store: FileSystem, root: str, is_json: bool, file_path: str, start: int, end: int | None
 ) -> Iterator[tuple[bytes, bool]]:
     """The lines that start in a range, in blocks. A file that may be one object comes whole with its first range."""
     opener = store.open_input_stream if file_path.endswith(COMPRESSED) else store.open_input_file
     with io.BufferedReader(opener(f"{root}/{file_path}"), _BLOCK_BYTES) as stream:
-        head = stream.peek(_BLOCK_BYTES)
-        if is_json and head.lstrip()[:1] in b"{" and not _TWO_OBJECTS.search(head):
+        if is_json and _may_be_one_object(stream.peek(_BLOCK_BYTES), opener, f"{root}/{file_path}"):
             if not start:
                 yield stream.read(), True
             return

@@ -13,7 +13,7 @@ from logloom.cli import main
 from logloom.feeds.cdn import CDN
 from logloom.feeds.waf import WAF
 from logloom.plans.ingest.folders import ingest_folder
-from logloom.sources.files import folder_lines, list_files
+from logloom.sources.files import folder_lines, folder_records, list_files
 from logloom.sources.records import TEXT
 from tests.builders import at, cdn_line, millis
 from tests.stops import Stop, stop_before_publishing
@@ -52,6 +52,21 @@ def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path):
     assert found == [(number, line) for number, line in enumerate(lines) if line]
 
 
+@pytest.mark.parametrize(("first_bytes", "between"), [(2**20 + 9, []), (2**20 - 1, []), (20, ["cut off"])])
+def test_json_lines_are_shared_by_tasks_however_they_begin(spark, tmp_path, first_bytes, between):
+    # Made-up events: a first one that fills a block, or a damaged line after each.
+    events = [json.dumps({"n": "x" * (size - 9)}) for size in (first_bytes, *[2**15] * 40)]
+    lines = [line for event in events for line in (event, *between)]
+    (tmp_path / "lines.log").write_text("\n".join(lines))
+    pretty = json.dumps({"list": list(map(json.loads, events))}, indent=1)
+    (tmp_path / "pretty.json.gz").write_bytes(gzip.compress(pretty.encode()))
+    records = folder_records(spark, str(tmp_path), list_files(spark, str(tmp_path)), "files", bytes_per_task=2**17)
+    rows = records.frame.selectExpr("file_path", "piece_pos", TEXT, "spark_partition_id() AS task").collect()
+    expected = [*(("lines.log", *line) for line in enumerate(lines)), ("pretty.json.gz", 0, pretty)]
+    assert sorted(row[:3] for row in rows) == expected
+    assert len({row.task for row in rows if row.file_path == "lines.log"}) > 3
+
+
 def test_a_continuous_run_takes_the_files_that_land_meanwhile(spark, warehouse, tmp_path):
     folder = tmp_path / "waf"
     folder.mkdir()
