@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, ingest once or continuously, run reports and maintain tables."""
+"""The command line: list and run jobs, ingest once or continuously, run reports, maintain and publish tables."""
 
 from __future__ import annotations
 
@@ -16,14 +16,17 @@ from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
 from logloom.feeds.declaration import Feed
 from logloom.jobs import Job, all_jobs
 from logloom.operators.period import Period
-from logloom.plans.ingest.folders import ingest_folder
 from logloom.plans.ingest.loading import load_arrivals, stored_days
 from logloom.plans.logs import Logs
 from logloom.plans.overview.scheduled import DEFAULT_REPORTS, REPORTS, run_reports, store_dictionaries
 from logloom.plans.waf.dashboard import View
 from logloom.session import build_session
+from logloom.sources.files import FILES_PER_BATCH
+from logloom.storage.catalog import DEFAULT_DATABASE, publish_tables
 from logloom.storage.merge import maintain
 from logloom.storage.tables import Warehouse
+from logloom.streaming.bucket import start_bucket
+from logloom.streaming.folders import start_folder
 from logloom.streaming.ingest import start_feeds
 
 # How the value of --set is read, by the annotation of the job's parameter. Any other is JSON.
@@ -57,14 +60,21 @@ def _parser() -> argparse.ArgumentParser:
 
     repeated = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
     command(_list)
-    run, ingest, stream, files, report, upkeep = map(command, (_run, _ingest, _stream, _files, _report, _maintain))
+    run, ingest, stream, files, bucket = map(command, (_run, _ingest, _stream, _files, _bucket))
+    report, upkeep, publish = map(command, (_report, _maintain, _publish))
     for sub in (run, ingest, stream):
         sub.add_argument("--input", required=True, help="the landing folder")
-    for sub in (run, ingest, stream, files, report, upkeep):
+    for sub in (run, ingest, stream, files, bucket, report, upkeep, publish):
         sub.add_argument("--warehouse", required=sub is not run, help="the folder of stored tables")
     for sub in (ingest, stream):
         sub.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), metavar="FEED", help="default: all")
+    for sub in (ingest, stream, bucket):
         sub.add_argument("--declare", help="a landing table, and the JSON file of a further feed in it", **repeated)
+    for sub in (stream, files, bucket):
+        sub.add_argument("--interval", help="such as '1 minute'; without it, stop when everything is read")
+    for sub in (files, bucket):
+        sub.add_argument("folder", help="the folder that receives log files")
+        sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
     for sub in (run, report):
         sub.add_argument("--start", type=datetime.fromisoformat, help="a time range's start; UTC unless it has a zone")
         sub.add_argument("--end", type=datetime.fromisoformat, help="a time range's end, which belongs to it")
@@ -74,12 +84,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--select", help="a value for one of the dashboard's selections", **repeated)
     run.add_argument("--set", help="any other parameter of the job; @FILE reads the value from a file", **repeated)
 
-    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when everything is read")
     stream.add_argument("--bytes-per-batch", type=int, help="the most input that one micro-batch takes")
 
-    files.add_argument("folder", help="the folder that receives log files")
     files.add_argument("--feed", required=True, help="the name of a built-in feed, or the JSON file of a declared one")
-    files.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for new files this often")
+
+    bucket.add_argument("--routes", dest="input", required=True, help="the landing folder that holds feed_routes")
+    bucket.set_defaults(feeds=list(FEEDS))
 
     report.add_argument("--reports", nargs="+", choices=REPORTS, default=list(DEFAULT_REPORTS), metavar="REPORT")
     report.add_argument("--dictionaries", help="a landing folder whose dictionaries are copied to the warehouse first")
@@ -87,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     upkeep.add_argument("table")
     upkeep.add_argument("--keep-from", type=date.fromisoformat, default=date.min, help="expire earlier dates")
     upkeep.add_argument("--drop-repeats", action="store_true", help="reduce rows equal in every column to one")
+
+    publish.add_argument("--database", default=DEFAULT_DATABASE, help="for tables without one; default: %(default)s")
+    publish.add_argument("--sql", help="a query on the published tables, whose first rows are shown")
     return parser
 
 
@@ -183,7 +196,15 @@ def _stream(options: argparse.Namespace) -> None:
 def _files(options: argparse.Namespace) -> None:
     """Load the new JSON or delimited log files of a folder, once or continuously."""
     feed = FEEDS.get(options.feed) or _declared_in(options.feed)
-    ingest_folder(build_session(), options.folder, feed, options.warehouse, every_seconds=options.every)
+    warehouse = Warehouse(build_session(), options.warehouse)
+    start_folder(options.folder, feed, warehouse, options.interval, options.files_per_batch).awaitTermination()
+
+
+def _bucket(options: argparse.Namespace) -> None:
+    """Follow a bucket of raw lines, envelopes and posted batches into the tables of all feeds."""
+    logs, feeds = _feeds(options)
+    warehouse, declared = Warehouse(logs.spark, options.warehouse), feeds[len(FEEDS) :]
+    start_bucket(options.folder, logs, warehouse, declared, options.interval, options.files_per_batch).awaitTermination()
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -196,8 +217,14 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _maintain(options: argparse.Namespace) -> None:
-    """Compact and expire a table, and print the folders that it no longer uses."""
+    """Compact and expire a table. What it no longer holds moves to the warehouse's folder _replaced."""
     table = Warehouse(build_session(), options.warehouse).table(options.table)
     maintain(table, options.keep_from, drop_repeats=options.drop_repeats)
-    for folder in table.unused_folders():
-        print(folder)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Make a warehouse's tables known to the catalog by name."""
+    spark = build_session()
+    print(*publish_tables(spark, options.warehouse, options.database), sep="\n")
+    if options.sql:
+        spark.sql(options.sql).show(100, truncate=40)

@@ -9,7 +9,7 @@ from typing import Any
 from logloom.feeds.types import FORMATTED_TYPES, TIME_TYPES, TYPES, raw_type
 from logloom.functions.json import flat_steps
 from logloom.functions.sql import mentions
-from logloom.storage.tables import EVENT_DATE
+from logloom.operators.period import EVENT_DATE
 
 Source = str | int
 
@@ -112,6 +112,9 @@ class Feed:
             into nested objects and lists.
         takes_over: Names of feeds whose HTTP routes lead to this one instead.
         routes: Further pairs of a table and a transform name under which events are posted to this feed.
+        promoted: Further columns of the stored table, each with its SQL over the typed row. A filter on a map entry
+            must read the whole map, whereas one on such a copy of the entry reaches the Parquet scan.
+        indexed: Stored columns with very many values that are searched for a few; they get Bloom filters.
     """
 
     name: str
@@ -124,6 +127,8 @@ class Feed:
     flatten: bool = False
     takes_over: Sequence[str] = ()
     routes: Sequence[Sequence[str]] = ()
+    promoted: Mapping[str, str] = field(default_factory=dict)
+    indexed: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if isinstance(self.takes_over, str) or any(isinstance(pair, str) or len(pair) != 2 for pair in self.routes):
@@ -149,6 +154,10 @@ class Feed:
         for column in self.fields:
             if not column.sources or not all(self._can_read(column, source) for source in column.sources):
                 raise DeclarationError(f"column {column.name!r} cannot be read from {column.sources}")
+        if taken := {name.lower() for name in self.promoted} & {EVENT_DATE, *map(str.lower, self.row_columns)}:
+            raise DeclarationError(f"feed {self.name!r} promotes values to columns that it has already: {sorted(taken)}")
+        if unknown := set(self.indexed) - {*self.row_columns, *self.promoted}:
+            raise DeclarationError(f"feed {self.name!r} indexes columns that it does not store: {sorted(unknown)}")
 
     def _can_read(self, column: Field, source: Source) -> bool:
         is_text = raw_type(column.type) == "string"
@@ -222,7 +231,7 @@ class Feed:
         if any(isinstance(column, CatchAll) for column in columns):
             return self
         each = self.each and replace(self.each, fields=[one for one in self.each.fields if one.name in needed])
-        return replace(self, columns=columns, each=each)
+        return replace(self, columns=columns, each=each, promoted={}, indexed=())
 
 
 def is_flat_path(source: Source) -> bool:

@@ -18,11 +18,10 @@ from logloom.feeds.layouts import DOCUMENT, DelimitedLayout, JsonLayout
 from logloom.feeds.types import convert, raw_type
 from logloom.functions import json
 from logloom.functions.sql import identifier, identifiers, literal, literals
-from logloom.functions.times import utc_date
 from logloom.operators.derive import derive
 from logloom.operators.frames import evaluate_once
 from logloom.operators.period import ALL_TIME, Period
-from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
+from logloom.sources.records import FAULT, FILE_PATH, RAW, TEXT, UNROUTED, Records
 from logloom.storage.quarantine import BAD_TIME, REJECT
 
 EVENT_TIME = "_time"
@@ -70,19 +69,6 @@ def normalize_together(records: Records, feeds: Sequence[Feed], period: Period =
     return frame.selectExpr("feed", *records.position, *(identifier(feed.name) for feed in feeds))
 
 
-def by_event_date(records: Records, feed: Feed, period: Period = ALL_TIME) -> Records:
-    """The same records, dealt to tasks by their date, so that a table gets few files and all tasks equal work.
-
-    Only the time is read for this. Raw records are smaller to shuffle than typed rows. Those outside a
-    bounded ``period`` are left out before the shuffle.
-    """
-    columns, layout = records.frame.columns, _layout(feed.only([]))
-    timed = evaluate_once(layout.parse(records.frame), EVENT_TIME, _time(feed, layout, columns))
-    timed = period.in_range(timed, EVENT_TIME)
-    dated = timed.selectExpr(*map(identifier, columns), f"{utc_date(EVENT_TIME)} AS _date")
-    return replace(records, frame=dated.hint("rebalance", "_date").drop("_date"))
-
-
 def with_event_time(records: Records, feeds: Sequence[Feed]) -> DataFrame:
     """The records with ``EVENT_TIME``, null where their feed rejects them, in one pass that reads only times.
 
@@ -109,10 +95,11 @@ def rejects(records: Records, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def quarantine_entry(records: Records, feed: str, reason: str) -> str:
-    """A struct with the quarantine's columns for one of ``records``."""
+    """A struct with the quarantine's columns for one of ``records``, and its file if it came in one."""
+    file = f", {FILE_PATH}" if FILE_PATH in records.frame.columns else ""
     return f"""struct(
         {literal(records.source)} AS source, {quarantine_place(records)},
-        {reason} AS reason, {RAW} AS raw, string({feed}) AS feed)"""
+        {reason} AS reason, {RAW} AS raw, string({feed}) AS feed{file})"""
 
 
 def quarantine_place(records: Records) -> str:

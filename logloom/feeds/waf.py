@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from logloom.feeds.declaration import Derived, Feed, Field
-from logloom.functions.entries import entries_by_position
+from logloom.functions.entries import entries_by_position, lookup_entry
 from logloom.functions.web import percent_decode
 
+# The headers that the dashboard filters on, by the name of the column that holds each in a stored table.
+FILTERED_HEADERS = {"host": "host", "x_amz_cf_id": "x-amz-cf-id", "user_agent": "user-agent"}
+
 
 def waf_feed(name: str, time_source: str) -> Feed:
     """A feed that fills the table ``name`` with firewall rows, keyed on the time at ``time_source``."""
@@ -52,6 +55,8 @@ def waf_feed(name: str, time_source: str) -> Feed:
             Field("waf_captcharesponse", "map<string,string>", "/captchaResponse"),
             Field("waf_challengeresponse", "map<string,string>", "/challengeResponse"),
         ),
+        promoted={column: lookup_entry("http_headers", header) for column, header in FILTERED_HEADERS.items()},
+        indexed=("client_ip", "waf_requestid", "request_id", "x_amz_cf_id"),
     )
 
 

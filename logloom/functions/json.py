@@ -17,7 +17,7 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'error')"
 )
-_BLANKS = literal(" \t\r\n")
+BLANKS = literal(" \t\r\n")
 
 # From the end of the last match, skips strings and plain integers up to a number that Spark might respell.
 _NEXT_FRACTION = literal(
@@ -38,7 +38,7 @@ def quote_numbers(text: str, mark: str = "") -> str:
 
 
 def _parse_before_mark(text: str, spelled: str, opening: str, value_type: str, mark: str) -> str:
-    opens = f"startswith({text}, '{opening}') OR startswith(trim(LEADING {_BLANKS} FROM {text}), '{opening}')"
+    opens = f"startswith({text}, '{opening}') OR startswith(trim(LEADING {BLANKS} FROM {text}), '{opening}')"
     wrapped = f"""concat('{{"items":[', {spelled}, ',{mark}]}}')"""
     schema = literal(f"items array<{value_type}>, error string")
     return f"if({opens}, from_json({wrapped}, {schema}, {_STRICT}), NULL)"
@@ -91,10 +91,10 @@ def array_elements(text: str) -> str:
 
 
 def _trim(text: str) -> str:
-    return f"if(startswith({text}, '{{') AND endswith({text}, '}}'), {text}, btrim({text}, {_BLANKS}))"
+    return f"if(startswith({text}, '{{') AND endswith({text}, '}}'), {text}, btrim({text}, {BLANKS}))"
 
 
-def filled_lines(payload: str) -> str:
+def _filled_lines(payload: str) -> str:
     """The trimmed lines that are not blank."""
     return rf"filter(transform(split({payload}, '\n'), line -> {_trim('line')}), line -> line != '')"
 
@@ -104,7 +104,13 @@ def split_payload(payload: str) -> str:
     # A closing brace followed by an opening one cannot occur inside one object.
     by_line = "size(_lines) < 2 OR endswith(get(_lines, 0), '}') AND startswith(get(_lines, 1), '{')"
     whole = f"array({_trim(payload)})"
-    return let("_lines", filled_lines(payload), f"if({by_line}, _lines, if({is_object(payload)}, {whole}, _lines))")
+    return let("_lines", _filled_lines(payload), f"if({by_line}, _lines, if({is_object(payload)}, {whole}, _lines))")
+
+
+def open_braces(text: str) -> str:
+    """How many more braces ``text`` opens than it closes, outside of strings."""
+    bare = f"""regexp_replace({text}, {literal(r'"(?:[^"\\]++|\\.)*+"')}, '')"""
+    return f"(regexp_count({bare}, '[{{]') - regexp_count({bare}, '[}}]'))"
 
 
 def variant_at(text: str, steps: Iterable[str]) -> str:

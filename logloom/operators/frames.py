@@ -55,6 +55,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a scan that has fewer splits than there are cores out to all of them. A larger one is not shuffled."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 0 < frame.rdd.getNumPartitions() < cores else frame
+
+
 class Tally:
     """Adds up numbers while an action runs, at no extra pass over the rows."""
 

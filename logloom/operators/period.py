@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import as_utc, identifier, literal
-from logloom.storage.tables import EVENT_DATE
+
+# The column by which stored logs are divided: the UTC date of their primary time.
+EVENT_DATE = "event_date"
 
 
 @dataclass(frozen=True)
@@ -18,10 +20,6 @@ class Period:
     start: datetime | None = None
     end: datetime | None = None
 
-    def dates(self) -> tuple[date, date]:
-        """The first and the last UTC date that the range touches."""
-        return as_utc(self.start or datetime.min).date(), as_utc(self.end or datetime.max).date()
-
     def in_range(self, log: DataFrame, time_column: str = "timestamp") -> DataFrame:
         """The rows in the time range. A stored table's other dates are not read."""
         for comparison, bound in ((">=", self.start), ("<=", self.end)):

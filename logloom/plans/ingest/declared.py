@@ -13,10 +13,10 @@ from logloom.feeds.declaration import Feed
 from logloom.feeds.gateway import GATEWAY
 from logloom.functions.sql import identifier, mentions
 from logloom.operators.derive import derive
-from logloom.plans.ingest.loading import load_records
+from logloom.plans.ingest.loading import load_records, typed_rows
 from logloom.plans.logs import Logs
 from logloom.sources import http
-from logloom.storage.tables import EVENT_DATE, Warehouse
+from logloom.storage.tables import Warehouse
 
 GATEWAY_FUNCTIONS = {
     "class_of_status": """(code BIGINT) RETURNS STRING
@@ -49,7 +49,7 @@ def ingest_declared_feed(
     warehouse, landing = Warehouse(spark, output_dir), Logs(spark, data_dir)
     for logs in landing.arrivals(warehouse, landing.source_of_feed.get(records_of, "deliveries"), feed.name):
         load_records(warehouse, logs.records(records_of), feed, logs.load)
-    return warehouse.table(feed.name).read().drop(EVENT_DATE)
+    return typed_rows(warehouse, feed)
 
 
 def derive_with_feed_functions(

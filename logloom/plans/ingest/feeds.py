@@ -15,17 +15,16 @@ from logloom.feeds.normalize import normalize
 from logloom.feeds.waf import WAF, WAF_BY_DELIVERY_TIME
 from logloom.functions.sql import identifiers, literal
 from logloom.operators.frames import union_all
-from logloom.plans.ingest.folders import ingest_folder
-from logloom.plans.ingest.loading import POSTED_TO, load_arrivals, load_records
+from logloom.plans.ingest.loading import load_arrivals, load_records, typed_rows
 from logloom.plans.logs import Logs
-from logloom.storage.quarantine import quarantine, rejected_by, write_apart
-from logloom.storage.tables import EVENT_DATE, Table, Warehouse
+from logloom.storage.quarantine import quarantine, rejected_by, told_apart
+from logloom.storage.tables import EVENT_DATE, Layout, Table, Warehouse
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
     load_arrivals(Logs(spark, data_dir), warehouse, [feed])
-    return warehouse.table(feed.name).read().drop(EVENT_DATE, POSTED_TO, "received_at")
+    return typed_rows(warehouse, feed).drop("received_at")
 
 
 def ingest_cdn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +42,7 @@ def ingest_waf_by_delivery_time(spark: SparkSession, data_dir: str, output_dir:
     warehouse, feed = Warehouse(spark, output_dir), WAF_BY_DELIVERY_TIME
     for logs in Logs(spark, data_dir).arrivals(warehouse, "deliveries", feed.name):
         load_records(warehouse, logs.records(WAF.name), feed, logs.load)
-    return warehouse.table(feed.name).read().drop(EVENT_DATE)
+    return typed_rows(warehouse, feed)
 
 
 def ingest_encoder_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,11 +80,6 @@ def ingest_ad_avails(spark: SparkSession, data_dir: str, output_dir: str | None
     return _ingest(spark, data_dir, output_dir, AD).drop("table_name", "trackingEvents")
 
 
-def ingest_waf_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Load the new firewall JSON files of a folder, line-delimited or pretty-printed, into the firewall table."""
-    return ingest_folder(spark, folder, WAF, output_dir).read().drop(EVENT_DATE)
-
-
 def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequence[Feed]) -> Table:
     """Append several feeds to one table that has all their columns and names each row's ``feed``.
 
@@ -98,10 +92,9 @@ def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequ
         rows = normalize(records, feed, keep_rejects=True)
         parts.append(rows.selectExpr(*records.position, f"{literal(feed.name)} AS feed", rest))
     table, load = warehouse.table(name), logs.load
-    if not table.version().has(load):
-        written = write_apart(table, union_all(parts), feeds[0].primary.name)
-        quarantine(warehouse, written.rejected, load, rejected_by(*(feed.name for feed in feeds)))
-        table.publish(written.accepted, load)
+    with told_apart(union_all(parts)) as (accepted, rejected):
+        quarantine(warehouse, rejected, load, rejected_by(*(feed.name for feed in feeds)))
+        table.append(accepted, load, Layout(feeds[0].primary.name))
     return table
 
 

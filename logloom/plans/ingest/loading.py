@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
 from logloom.feeds.declaration import Feed
-from logloom.feeds.normalize import by_event_date, normalize
+from logloom.feeds.normalize import normalize
 from logloom.functions.sql import identifier, literal
-from logloom.operators.frames import Tally, summarize, union_all, with_columns
+from logloom.operators.frames import Tally, spread, summarize, union_all, with_columns
 from logloom.plans.logs import Logs
 from logloom.session import run_together
 from logloom.sources.records import Records
 from logloom.storage.folders import materialize
-from logloom.storage.quarantine import Written, quarantine, rejected_by, unrouted, write_apart
-from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse, folder_name
+from logloom.storage.quarantine import quarantine, rejected_by, told_apart, unrouted
+from logloom.storage.tables import EVENT_DATE, Layout, Load, Table, Warehouse, folder_name
 
 log = logging.getLogger(__name__)
 
@@ -26,46 +26,49 @@ POSTED_TO = "posted_to"
 
 
 class LostRecords(RuntimeError):
-    """What was written does not add up to what was read, so none of it was published."""
+    """The typed and the rejected records do not add up to what was read, so none of them were written."""
 
 
 def load_records(
     warehouse: Warehouse, records: Records, feed: Feed, load: Load, tally: Tally | None = None
 ) -> Table:
-    """Append records to their feed's table and their rejects to the quarantine, in one pass.
+    """Append records to their feed's table and their rejects to the quarantine, parsing each once.
 
-    The table is divided by event date, and posted records first by the table name they were sent to.
-    If a ``tally`` watched the records, the written files are checked against it before they count.
+    The table is divided by event date, and posted records also by the table name they were sent to.
+    If a ``tally`` watched the records, the parsed rows are checked against it before any is written.
     """
     table = warehouse.table(feed.name)
-    if table.version().has(load):
+    if table.has(load):
         log.info("%s already has %s", feed.name, load)
         return table
-    rows = normalize(by_event_date(records, feed), feed, keep_rejects=True)
-    folders = folder_columns(records)
-    written = write_apart(table, with_columns(rows, **folders), feed.primary.name, list(folders), rebalance=False)
-    if tally:
-        # A tally also reads 0 if Spark never ran the source, so that is confirmed by counting.
-        _check_complete(written, feed, tally["records"] or records.frame.count())
-    shares = rejected_by(feed.name) | (unrouted(records.source) if records.has_unrouted else {})
-    quarantine(warehouse, records.with_originals(written.rejected, stored=True), load, shares)
-    table.publish(written.accepted, load)
+    with told_apart(normalize(records, feed, keep_rejects=True)) as (accepted, rejected):
+        if tally:
+            _check_complete(accepted, rejected, records, feed, tally)
+        shares = rejected_by(feed.name) | (unrouted(records.source) if records.has_unrouted else {})
+        quarantine(warehouse, records.with_originals(rejected), load, shares)
+        rows, layout = for_storage(accepted, feed, records.kept)
+        table.append(rows, load, layout)
     return table
 
 
-def folder_columns(records: Records) -> dict[str, str]:
-    """The columns, with their SQL, that divide a table of these records above the event date."""
-    return {POSTED_TO: folder_name("table_name")} if "table_name" in records.kept else {}
+def for_storage(rows: DataFrame, feed: Feed, kept: Sequence[str] = ()) -> tuple[DataFrame, Layout]:
+    """A feed's typed rows with the columns that only its table has, and how that table is filed."""
+    folders = {POSTED_TO: folder_name("table_name")} if "table_name" in kept else {}
+    return with_columns(rows, **feed.promoted, **folders), Layout(feed.primary.name, list(folders), feed.indexed)
 
 
-def _check_complete(written: Written, feed: Feed, expected: int) -> None:
-    events = written.accepted_rows()
-    if feed.each:
-        events = events.where(f"coalesce({feed.each.position}, 0) = 0")
-    found = events.select().union(written.rejected.select()).count()
-    if found != expected:
-        raise LostRecords(f"{feed.name}: read {expected} records, but stored or quarantined {found}")
-    log.info("%s: all %d records are stored or quarantined", feed.name, found)
+def typed_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The rows of a feed's table without the columns that only serve its storage."""
+    return warehouse.table(feed.name).read().drop(EVENT_DATE, POSTED_TO, *feed.promoted)
+
+
+def _check_complete(accepted: DataFrame, rejected: DataFrame, records: Records, feed: Feed, tally: Tally) -> None:
+    events = accepted.where(f"coalesce({feed.each.position}, 0) = 0") if feed.each else accepted
+    found = events.select().union(rejected.select()).count()
+    # A tally misses rows if Spark never ran the source, and has too many if it ran some twice; a count settles it.
+    if found != tally["records"] and found != (expected := records.frame.count()):
+        raise LostRecords(f"{feed.name}: read {expected} records, but typed or rejected {found}")
+    log.info("%s: all %d records are typed or rejected", feed.name, found)
 
 
 def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Load, *, check: bool = False) -> None:
@@ -74,11 +77,13 @@ def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Lo
     After a stop, the same call finishes the tables that were still missing the load.
     """
     # One feed of each source picks up its unrouted input, which then needs no pass of its own.
-    sweepers = {logs.source_of_feed[feed.name]: feed.name for feed in feeds}.values()
+    sweepers = {logs.source_of_feed[feed.name]: feed.name for feed in feeds}
+    for source in sweepers:
+        logs = logs.with_table(source, spread(logs.table(source)))
 
     def load_feed(feed: Feed) -> None:
         tally = Tally() if check else None
-        records = logs.records(feed.name, tally, with_unrouted=feed.name in sweepers)
+        records = logs.records(feed.name, tally, with_unrouted=feed.name in sweepers.values())
         load_records(warehouse, records, feed, load, tally)
 
     run_together(logs.spark, [partial(load_feed, feed) for feed in feeds])
@@ -90,7 +95,7 @@ def load_arrivals(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], *, ch
     def load_source(source: str) -> None:
         own = [feed for feed in feeds if logs.source_of_feed[feed.name] == source]
         for part in logs.arrivals(warehouse, source, "+".join(sorted(feed.name for feed in own))):
-            pending = [feed for feed in own if not warehouse.table(feed.name).version().has(part.load)]
+            pending = [feed for feed in own if not warehouse.table(feed.name).has(part.load)]
             if source == "deliveries" and len(pending) > 2:
                 part = part.with_table(source, _sorted_by_feed(part))
             load_feeds(part, warehouse, pending, part.load, check=check)

@@ -11,13 +11,14 @@ from logloom.feeds.normalize import quarantine_entry, rejects
 from logloom.feeds.syslog import syslog_rule
 from logloom.functions.sql import literals
 from logloom.operators.flatten import flatten_json
+from logloom.operators.frames import cached
 from logloom.operators.processing import FAILED, process_records
 from logloom.plans.logs import Logs
 from logloom.session import run_together
 from logloom.sources import envelopes, http
-from logloom.sources.records import RAW, UNROUTED, Records
+from logloom.sources.records import FILE_PATH, RAW, UNROUTED, Records
 from logloom.storage.quarantine import QUARANTINE, REJECT, malformed, quarantine, rejected_by, unrouted
-from logloom.storage.tables import Warehouse, folder_name
+from logloom.storage.tables import Layout, Warehouse, folder_name
 
 POSTED_EVENTS = "posted_events"
 
@@ -51,11 +52,11 @@ def _file_posted_events(logs: Logs, warehouse: Warehouse) -> None:
         f"if(status = 'ok', {destination}, 'rejected') AS destination",
         f"if(status = 'ok', NULL, {quarantine_entry(records, 'feed', 'status')}) AS {REJECT}",
     )
-    draft = table.draft(events, partition_by=["destination"])
-    rejected = table.read(draft.partitions, draft.schema).where("destination = 'rejected'").selectExpr(f"{REJECT}.*")
     shares = malformed(*_READERS[records.source]) | unrouted(records.source)
-    quarantine(warehouse, records.with_originals(rejected), logs.load, shares)
-    table.publish(draft, logs.load)
+    with cached(events):
+        rejected = events.where("destination = 'rejected'").selectExpr(f"{REJECT}.*")
+        quarantine(warehouse, records.with_originals(rejected), logs.load, shares)
+        table.append(events.drop(REJECT), logs.load, Layout(partition_by=["destination"]))
 
 
 def flatten_http_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +87,5 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | Non
     run_together(spark, [partial(set_aside, source) for source in _READERS])
     # Other tables that are filled from the same input, such as declared ones, have entries of their own.
     built_in = f"reason = '{UNROUTED}' OR feed IN ({literals([*FEEDS, 'syslog'])})"
-    return warehouse.table(QUARANTINE).read().where(f"source IN ({literals(_READERS)}) AND ({built_in})").drop("feed")
+    entries = warehouse.table(QUARANTINE).read().where(f"source IN ({literals(_READERS)}) AND ({built_in})")
+    return entries.drop("feed", FILE_PATH)

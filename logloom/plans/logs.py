@@ -21,9 +21,9 @@ from logloom.sources.envelopes import delivery_records
 from logloom.sources.http import posted_records, reroute, route
 from logloom.sources.landing import Landing
 from logloom.sources.records import Records, line_records
-from logloom.storage.arrivals import arrivals, arrived
 from logloom.storage.folders import Folder, materialize
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
+from logloom.storage.taken import TakenFiles
 
 # The landing tables that reports look values up in, and the tables that hold a warehouse's copies of them.
 DICTIONARIES = {name: f"dictionaries.{name}" for name in ("locations", "asn_ranges", "city_ranges")}
@@ -67,33 +67,34 @@ class Logs(Landing):
         if not self.has(name):
             yield self
             return
-        source = f"{self.load.name}/{name}"
-        for number, files in arrivals(warehouse, source, self.files(name), consumer):
+        for number, files in TakenFiles(warehouse, f"{self.load.name}/{name}").groups(self.files(name), consumer):
             part = self.with_files(name, files)
             part.load = Load(self.load.name, number)
             yield part
 
-    def loaded_so_far(self, warehouse: Warehouse, name: str, last_load: int) -> Self:
-        """The folder with only those files of a landing table that its ``arrivals`` up to ``last_load`` held."""
-        return self.with_files(name, arrived(warehouse, f"{self.load.name}/{name}", last_load))
+    def loaded_so_far(self, warehouse: Warehouse, name: str, loads: int) -> Self:
+        """The folder with only those files of a landing table that its first so many ``arrivals`` held."""
+        return self.with_files(name, TakenFiles(warehouse, f"{self.load.name}/{name}").paths(range(loads)))
 
     def table(self, name: str) -> DataFrame:
         """A landing table. A warehouse offers its firewall table as ``waf_log``, and its copies of dictionaries."""
         if name in DICTIONARIES and (stored := self._stored(DICTIONARIES[name], instead_of=name)) is not None:
             return stored
-        if name != "waf_log":
-            return super().table(name)
-        stored = self._stored(WAF.name, instead_of=name)
-        return self.period.in_range(super().table(name) if stored is None else stored.select(*WAF.stored, EVENT_DATE))
+        return self.searchable_waf_log().drop(*WAF.promoted) if name == "waf_log" else super().table(name)
+
+    def searchable_waf_log(self) -> DataFrame:
+        """``waf_log`` and, if it is a stored table, the headers that were promoted to columns when it was written."""
+        stored = self._stored(WAF.name, instead_of="waf_log")
+        if stored is None:
+            return self.period.in_range(super().table("waf_log"))
+        promoted = (name for name in WAF.promoted if name in stored.columns)
+        return self.period.in_range(stored.select(*WAF.stored, *promoted, EVENT_DATE))
 
     def _stored(self, name: str, instead_of: str) -> DataFrame | None:
         if self.has(instead_of):
             return None
         table = Warehouse(self.spark, self.folder).table(name)
-        version = table.version()
-        if not version.number:
-            return None
-        return table.read(version.between(*self.period.dates()) if version.time_column else None)
+        return table.read() if table.exists() else None
 
     def records(self, feed_name: str, tally: Tally | None = None, *, with_unrouted: bool = False) -> Records:
         """The raw records that were sent to a feed. An unknown feed is looked for in ``deliveries``.

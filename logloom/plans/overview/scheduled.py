@@ -22,7 +22,7 @@ from logloom.plans.logs import DICTIONARIES, Logs
 from logloom.plans.media import encoder, metrics, packager
 from logloom.plans.overview.dashboards import feed_dashboards_refresh
 from logloom.session import run_together
-from logloom.storage.tables import Table, Warehouse
+from logloom.storage.tables import Layout, Table, Warehouse
 
 REPORT_PERIOD = "report_period"
 
@@ -93,7 +93,7 @@ def store_dictionaries(logs: Logs, warehouse: Warehouse) -> None:
 def run_reports(warehouse: Warehouse, period: Period, names: Iterable[str] = DEFAULT_REPORTS) -> dict[str, DataFrame]:
     """Run some of the ``REPORTS`` side by side, and return the rows that each has stored.
 
-    A report sees only the events in the period, and no folder of another date is listed. Its rows go to the table
+    A report sees only the events in the period, and no file of another date is opened. Its rows go to the table
     ``reports.<name>``, where they replace those of an earlier run for the same period and no others.
     """
     names = list(dict.fromkeys(names))
@@ -111,11 +111,9 @@ def run_reports(warehouse: Warehouse, period: Period, names: Iterable[str] = DEF
 
 def _store(table: Table, rows: DataFrame, period: Period) -> DataFrame:
     label = "-".join(f"{as_utc(bound):%Y%m%dT%H%M%S.%f}Z" if bound else "open" for bound in (period.start, period.end))
-    labelled = with_columns(rows.hint("rebalance"), **{REPORT_PERIOD: literal(label)})
-    draft = table.draft(labelled, partition_by=[REPORT_PERIOD], rebalance=False)
-    version = table.version()
-    table.publish(draft, replacing=version.select([f"{REPORT_PERIOD}={label}"]), based_on=version)
-    return table.read(draft.partitions, draft.schema).drop(REPORT_PERIOD)
+    partition, labelled = f"{REPORT_PERIOD}={label}", with_columns(rows, **{REPORT_PERIOD: literal(label)})
+    table.replace(table.load_folders([partition]), labelled, layout=Layout(partition_by=[REPORT_PERIOD]))
+    return table.read([partition]).drop(REPORT_PERIOD)
 
 
 def warehouse_reports_in_range(

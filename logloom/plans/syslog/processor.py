@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds.syslog import prioritized_syslog_rule, syslog_rule
-from logloom.operators.frames import Tally, summarize, union_all, with_columns
+from logloom.operators.frames import Tally, spread, summarize, union_all, with_columns
 from logloom.operators.processing import FAILED, OK, Rule, process_records
 from logloom.plans.logs import Logs
 from logloom.storage.folders import materialize
-from logloom.storage.quarantine import REJECT, write_apart
-from logloom.storage.tables import EVENT_DATE, Load, Warehouse
+from logloom.storage.quarantine import REJECT, told_apart
+from logloom.storage.tables import EVENT_DATE, Layout, Load, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,7 @@ PROCESSED_TABLE = "syslog.processed"
 FAILED_TABLE = "syslog.failed"
 
 _PASSED = f"result = '{OK}'"
+_BY_ARRIVAL = Layout("arrived_at")
 
 
 @dataclass(frozen=True)
@@ -37,18 +38,15 @@ def store_processed(warehouse: Warehouse, records: DataFrame, load: Load, rule:
     Returns and logs their numbers, or does nothing and returns None if the load was stored before.
     """
     table = warehouse.table(PROCESSED_TABLE)
-    if table.version().has(load):
+    if table.has(load):
         return None
-    tally = Tally()
-    results = tally.watch(process_records(records, rule), processed=f"int({_PASSED})", failed=f"int(NOT {_PASSED})")
     original = f"struct({', '.join(records.columns)}, result)"
-    marked = with_columns(
-        results, arrived_at=f"if({_PASSED}, arrived_at, NULL)", **{REJECT: f"if({_PASSED}, NULL, {original})"}
-    )
-    written = write_apart(table, marked, "arrived_at")
-    warehouse.table(FAILED_TABLE).append(written.rejected, load, time_column="arrived_at")
-    table.publish(written.accepted, load)
-    counts = Counts(tally["processed"], tally["failed"])
+    results = with_columns(process_records(spread(records), rule), **{REJECT: f"if({_PASSED}, NULL, {original})"})
+    with told_apart(results) as (processed, failed):
+        warehouse.table(FAILED_TABLE).append(failed, load, _BY_ARRIVAL)
+        tally = Tally()
+        table.append(tally.watch(processed, rows="1"), load, _BY_ARRIVAL)
+        counts = Counts(tally["rows"], failed.count())
     log.info("%s: %d records processed, %d failed", load, counts.processed, counts.failed)
     return counts
 
@@ -66,15 +64,14 @@ def replay_failed(warehouse: Warehouse, rule: Rule = prioritized_syslog_rule) ->
     table, so a replay can stop anywhere and be run again.
     """
     processed, failed = warehouse.table(PROCESSED_TABLE), warehouse.table(FAILED_TABLE)
-    days = failed.version().partitions
-    waiting = failed.read(days).drop(EVENT_DATE)
+    folders = failed.load_folders()
+    waiting = failed.read(folders).drop(EVENT_DATE)
     attempts = materialize(process_records(waiting.drop("result"), rule))
     results = attempts.distinct()
 
-    known = processed.read(processed.version().select(days)).selectExpr("record_id").distinct()
-    processed.append(results.where(_PASSED).join(known, "record_id", "left_anti"), time_column="arrived_at")
-    still_failed = attempts.where(f"NOT {_PASSED}").selectExpr(*waiting.columns)
-    failed.publish(failed.draft(still_failed, time_column="arrived_at"), replacing=days)
+    known = processed.read(failed.partitions()).selectExpr("record_id").distinct()
+    processed.append(results.where(_PASSED).join(known, "record_id", "left_anti"), layout=_BY_ARRIVAL)
+    failed.replace(folders, attempts.where(f"NOT {_PASSED}").selectExpr(*waiting.columns))
     return results
 
 

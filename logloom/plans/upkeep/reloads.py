@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds import FEEDS
 from logloom.feeds.declaration import Derived, Feed
-from logloom.feeds.normalize import by_event_date, normalize, quarantine_entry, quarantine_place
+from logloom.feeds.normalize import normalize, quarantine_entry, quarantine_place
 from logloom.functions.sql import literal
-from logloom.operators.frames import with_columns
+from logloom.operators.frames import cached
 from logloom.operators.period import Period
-from logloom.plans.ingest.loading import POSTED_TO, folder_columns, load_arrivals
+from logloom.plans.ingest.loading import for_storage, load_arrivals, typed_rows
 from logloom.plans.logs import Logs, MissingInput
 from logloom.sources.records import Records
 from logloom.storage.folders import materialize, materialize_counted
-from logloom.storage.quarantine import BAD_TIME, QUARANTINE, QUARANTINE_FOLDERS
-from logloom.storage.tables import EVENT_DATE, Table, Warehouse
+from logloom.storage.merge import date_partitions
+from logloom.storage.quarantine import BAD_TIME, QUARANTINE, QUARANTINE_LAYOUT
+from logloom.storage.tables import ConcurrentChange, Load, Table, Warehouse
 
 DEFAULT_FIRST_DATE = date(2024, 2, 29)
 
@@ -33,29 +34,29 @@ _ENTRY_KEY = "struct(feed, source_id, record_pos, piece_pos) AS _key"
 def reload_dates(logs: Logs, warehouse: Warehouse, feed: Feed, first: date, last: date = date.max) -> Table:
     """Make the dates from ``first`` to ``last`` of a feed's table hold what its changed declaration gives.
 
-    All of them change in one step. Other dates are not rewritten, and read as null in new columns. Exactly the files
+    Each date is swapped whole. Other dates are not rewritten, and read as null in new columns. Exactly the files
     that the table has taken are read again, so that a later ingest still adds every new file once.
 
     Events that now have a row leave the quarantine, and those that lose theirs enter it. The order of the steps
     lets a stop leave an event in both places but never in neither; running again completes the work.
     """
     table, quarantine = warehouse.table(feed.name), warehouse.table(QUARANTINE)
-    version = table.version()
-    if set(version.loads) != {logs.load.name}:
-        raise MissingInput(f"the table {feed.name} was filled from {sorted(version.loads)}, not just {logs.load.name}")
-    taken = logs.loaded_so_far(warehouse, logs.source_of_feed[feed.name], version.loads[logs.load.name])
-    records, replaced = taken.records(feed.name), version.between(first, last)
-
+    loads = set(table.input_loads())
+    if not loads or loads != {Load(logs.load.name, number).id for number in range(len(loads))}:
+        raise MissingInput(f"the table {feed.name} was not filled from {logs.load.name} alone")
+    records = logs.loaded_so_far(warehouse, logs.source_of_feed[feed.name], len(loads)).records(feed.name)
     period = Period(datetime.combine(first, time.min), datetime.combine(last, time.max))
-    folders = folder_columns(records)
-    rows = with_columns(normalize(by_event_date(records, feed, period), feed), **folders)
-    draft = table.draft(rows, time_column=feed.primary.name, partition_by=list(folders), rebalance=False)
+    rows, layout = for_storage(period.in_range(normalize(records, feed), feed.primary.name), feed, records.kept)
 
     key = f"struct({literal(feed.name)} AS feed, {quarantine_place(records)}) AS _key"
-    before, after = table.read(replaced).selectExpr(key), table.read(draft.partitions, draft.schema).selectExpr(key)
-    _set_aside(quarantine, records, feed, before.join(after, "_key", "left_anti"))
-    table.publish(draft, replacing=replaced, based_on=version)
-    _release(quarantine, records.source, after)
+    replaced = date_partitions(table, first, last)
+    with cached(rows):
+        lost = table.read(replaced).selectExpr(key).join(rows.selectExpr(key), "_key", "left_anti")
+        _set_aside(quarantine, records, feed, lost)
+        if set(table.input_loads()) != loads:
+            raise ConcurrentChange(f"the table {feed.name} took a load while it was being reloaded")
+        table.replace(replaced, rows, layout=layout)
+    _release(quarantine, records.source, table.read(date_partitions(table, first, last)).selectExpr(key))
     return table
 
 
@@ -70,16 +71,16 @@ def _set_aside(quarantine: Table, records: Records, feed: Feed, keys: DataFrame)
         entry = quarantine_entry(records, literal(feed.name), literal(BAD_TIME))
         entries = records.frame.selectExpr(f"inline(array({entry}))").selectExpr("*", _ENTRY_KEY)
         chosen = entries.join(lost, "_key", "left_semi").drop("_key")
-        quarantine.append(records.with_originals(chosen), partition_by=QUARANTINE_FOLDERS)
+        quarantine.append(records.with_originals(chosen), layout=QUARANTINE_LAYOUT)
 
 
 def _release(quarantine: Table, source: str, keys: DataFrame) -> None:
     """Take the entries with these keys out of the quarantine, rewriting only the folders that hold some."""
     recovered = materialize(_entries(quarantine, source).join(keys, "_key", "left_semi"))
     reasons = recovered.select("reason").distinct().collect()
-    if touched := quarantine.version().select(f"source={source}/reason={reason}" for (reason,) in reasons):
+    if touched := quarantine.load_folders(f"source={source}/reason={reason}" for (reason,) in reasons):
         staying = quarantine.read(touched).selectExpr("*", _ENTRY_KEY).join(recovered, "_key", "left_anti")
-        quarantine.publish(quarantine.draft(staying.drop("_key"), partition_by=QUARANTINE_FOLDERS), replacing=touched)
+        quarantine.replace(touched, staying.drop("_key"))
 
 
 def reingest_changed_transform(
@@ -102,4 +103,5 @@ def reingest_changed_transform(
     original = replace(FEEDS[feed], columns=[Derived("transform_version", "1"), *FEEDS[feed].columns])
     revised = original.revised(changes)
     load_arrivals(logs, warehouse, [original])
-    return reload_dates(logs, warehouse, revised, first, last).read().drop(EVENT_DATE, POSTED_TO)
+    reload_dates(logs, warehouse, revised, first, last)
+    return typed_rows(warehouse, revised)

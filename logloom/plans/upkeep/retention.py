@@ -12,14 +12,14 @@ from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifier, literal
 from logloom.operators.dedupe import first_per_key
 from logloom.operators.frames import summarize, union_all, with_columns
-from logloom.plans.ingest.loading import load_arrivals
+from logloom.plans.ingest.loading import for_storage, load_arrivals
 from logloom.plans.logs import Logs
 from logloom.session import run_together
 from logloom.sources import files
 from logloom.storage.folders import materialize
 from logloom.storage.merge import maintain
-from logloom.storage.quarantine import quarantine, rejected_by, split_rejects
-from logloom.storage.tables import EVENT_DATE, Load, Warehouse
+from logloom.storage.quarantine import quarantine, rejected_by, told_apart
+from logloom.storage.tables import EVENT_DATE, Layout, Load, Warehouse
 
 # The archive's tables: the landing table that each one copies, and its primary time.
 ARCHIVE = {
@@ -38,13 +38,15 @@ def archive(logs: Logs, warehouse: Warehouse, name: str) -> None:
     """Store a landing table whole as one of the ``ARCHIVE`` tables."""
     source, time_column = ARCHIVE[name]
     for part in logs.arrivals(warehouse, source, name):
-        warehouse.table(name).append(part.table(source), part.load, time_column=time_column)
+        rows = part.table(source)
+        rows, layout = for_storage(rows, WAF) if source == "waf_log" else (rows, Layout(time_column))
+        warehouse.table(name).append(rows, part.load, layout)
 
 
 def daily_extent(warehouse: Warehouse, name: str, start: datetime, end: datetime) -> DataFrame:
     """Rows and first and last time per day of any table, which only needs to be known by name."""
     table = warehouse.table(name)
-    time_column = table.version().time_column
+    time_column = table.layout().time_column
     return summarize(
         table.read_between(start, end),
         [f"{literal(name)} AS table_name", EVENT_DATE, f"{literal(time_column)} AS time_column"],
@@ -61,18 +63,13 @@ def backfill(warehouse: Warehouse, backup_files: DataFrame, load: Load) -> None:
     """
     table = warehouse.table(WAF.name)
     parsed = normalize(files.file_records(backup_files, "waf_files"), WAF, keep_rejects=True)
-    rows, rejected = split_rejects(materialize(parsed))
-    candidates = first_per_key(rows.where("request_id IS NOT NULL"), ["request_id"], files.POSITION)
-    missing = candidates.join(table.read().selectExpr("request_id").distinct(), "request_id", "left_anti")
-    aside = warehouse.table("waf.unidentified")
-    run_together(
-        warehouse.spark,
-        [
-            lambda: table.append(missing, time_column="timestamp"),
-            lambda: aside.append(rows.where("request_id IS NULL"), load, time_column="timestamp"),
-            lambda: quarantine(warehouse, rejected, load, rejected_by(WAF.name)),
-        ],
-    )
+    with told_apart(parsed) as (accepted, rejected):
+        quarantine(warehouse, rejected, load, rejected_by(WAF.name))
+        rows, layout = for_storage(accepted, WAF)
+        warehouse.table("waf.unidentified").append(rows.where("request_id IS NULL"), load, layout)
+        candidates = first_per_key(rows.where("request_id IS NOT NULL"), ["request_id"], files.POSITION)
+        known = table.read(finished_only=True).selectExpr("request_id").distinct()
+        table.append(candidates.join(known, "request_id", "left_anti"), load, layout)
 
 
 def read_tables_by_primary_time(
@@ -108,6 +105,5 @@ def compact_and_expire_waf_log(
     table = warehouse.table("logs.waf")
     before = materialize(summarize(table.read(), [EVENT_DATE], rows_before="count(*)"))
     maintain(table, keep_from, drop_repeats=True)
-    table.remove_own_unused()
     days = before.join(summarize(table.read(), [EVENT_DATE], rows_after="count(*)"), EVENT_DATE, "left").fillna(0)
     return with_columns(days, expired=f"{EVENT_DATE} < {literal(keep_from)}")

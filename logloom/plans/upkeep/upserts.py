@@ -20,7 +20,7 @@ from logloom.sources.replay import portions
 from logloom.storage.folders import materialize
 from logloom.storage.hours import EVENT_HOUR
 from logloom.storage.merge import KEY_BUCKET, merge_by_date, merge_by_key
-from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
+from logloom.storage.tables import EVENT_DATE, Layout, Load, Table, Warehouse
 
 LOCATION_BUCKETS = 8
 
@@ -53,8 +53,8 @@ def merge_requests(warehouse: Warehouse, requests: DataFrame, load: Load) -> Non
     run_together(
         warehouse.spark,
         [
-            lambda: merge_by_date(current, changes, REQUEST_KEY, "received_at", _latest_versions, load, hourly=True),
-            lambda: aside.append(rows.where("requestId IS NULL"), load, time_column="received_at"),
+            lambda: merge_by_date(current, changes, REQUEST_KEY, "timestamp", _latest_versions, load, hourly=True),
+            lambda: aside.append(rows.where("requestId IS NULL"), load, Layout("timestamp")),
         ],
     )
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.feeds.waf import WAF
-from logloom.functions.entries import lookup_entry
 from logloom.functions.sql import identifier, literals
 from logloom.functions.times import HOUR, MINUTE, time_bucket
 from logloom.operators.allow_list import allowed_fields
@@ -21,18 +20,18 @@ from logloom.plans.ingest.feeds import ingest_waf
 from logloom.plans.logs import Logs
 from logloom.plans.waf.headers import promote_headers
 
-# The nine selections and the value of a log row that each one tests.
-SELECTIONS = {
-    "host": lookup_entry("http_headers", "host"),
-    "request_method": "request_method",
-    "waf_action": "waf_action",
-    "request_path": "request_path",
-    "client_country_iso_code": "client_country_iso_code",
-    "client_ip": "client_ip",
-    "waf_requestid": "waf_requestid",
-    "x_amz_cf_id": lookup_entry("http_headers", "x-amz-cf-id"),
-    "user_agent": lookup_entry("http_headers", "user-agent"),
-}
+# The nine selections. Each tests the column of its name, or else the header that such a column would hold.
+SELECTIONS = (
+    "host",
+    "request_method",
+    "waf_action",
+    "request_path",
+    "client_country_iso_code",
+    "client_ip",
+    "waf_requestid",
+    "x_amz_cf_id",
+    "user_agent",
+)
 # The choice that switches a selection off.
 ALL = "All"
 
@@ -70,6 +69,11 @@ PANEL_HEADERS = (
 )
 
 
+def selected_value(log: DataFrame, selection: str) -> str:
+    """What one of the ``SELECTIONS`` tests. In a stored table that is always a column, so the test reaches the scan."""
+    return selection if selection in log.columns else WAF.promoted.get(selection, selection)
+
+
 @dataclass(frozen=True)
 class View(Period):
     """What the dashboard shows: a time range with inclusive bounds, and any of the ``SELECTIONS``.
@@ -96,7 +100,7 @@ class View(Period):
         for name, chosen in self.selections.items():
             values = [value for value in chosen or () if value]
             if values and ALL not in values:
-                log = log.where(f"{SELECTIONS[name]} IN ({literals(values)})")
+                log = log.where(f"{selected_value(log, name)} IN ({literals(values)})")
         return log
 
 
@@ -131,7 +135,7 @@ def latest_rows(
     """
     newest = view.matching(log).orderBy(F.desc("timestamp"), F.asc_nulls_last("request_id")).limit(limit)
     if allow_list is not None:
-        return allowed_fields(newest, "http_headers", allow_list)
+        return allowed_fields(newest.drop(*WAF.promoted), "http_headers", allow_list)
     promoted = promote_headers(newest, headers)
     allowed = [name for name in columns if name in log.columns] + promoted.columns[len(log.columns) :]
     return promoted.selectExpr(*map(identifier, allowed))
@@ -139,12 +143,12 @@ def latest_rows(
 
 def hosts(log: DataFrame, view: View, limit: int = PICKER_HOSTS) -> DataFrame:
     """The first distinct host headers in the view's range. Pickers ignore the selections."""
-    found = view.in_range(log).selectExpr(f"{SELECTIONS['host']} AS host").distinct()
+    found = view.in_range(log).selectExpr(f"{selected_value(log, 'host')} AS host").distinct()
     return found.orderBy(F.asc_nulls_last("host")).limit(limit)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Logs(spark, data_dir).table("waf_log")
+    return Logs(spark, data_dir).searchable_waf_log()
 
 
 def waf_requests_over_time(

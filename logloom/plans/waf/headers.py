@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.entries import first_entries
 from logloom.functions.sql import identifier, literal
-from logloom.operators.frames import evaluate_once, summarize
+from logloom.operators.frames import cached, evaluate_once, summarize
 from logloom.operators.period import ALL_TIME, Period
 from logloom.plans.logs import Logs
 
+# The time and memory that planning takes grow faster than a table's width.
+MAX_HEADER_COLUMNS = 10_000
+
+
+class TooManyHeaders(ValueError):
+    """The log has more header keys than a table can have columns."""
+
 
 def header_columns(keys: Sequence[str], taken: Sequence[str] = ()) -> dict[str, str]:
     """A column name for each key: ``header_user_agent`` for ``user-agent``.
@@ -50,10 +57,19 @@ def header_inventory(rows: DataFrame) -> DataFrame:
     )
 
 
-def promote_all_headers(rows: DataFrame) -> DataFrame:
-    """Add a column for every header key that occurs."""
-    keys = rows.selectExpr("explode(http_headers.key) AS key").where("key IS NOT NULL").distinct()
-    return promote_headers(rows, sorted(row.key for row in keys.collect()))
+def promote_all_headers(rows: DataFrame, max_columns: int = MAX_HEADER_COLUMNS) -> DataFrame:
+    """Add a column for every header key that occurs, or raise ``TooManyHeaders``; no key is ever left out.
+
+    Clients choose the names, so these are counted on the executors before any is collected.
+    """
+    found = rows.selectExpr("explode(http_headers.key) AS key").where("key IS NOT NULL").distinct()
+    with cached(found) as keys:
+        if (number := keys.count()) > max_columns:
+            raise TooManyHeaders(
+                f"{number} header keys are more than the {max_columns} columns allowed; shorten the period, "
+                "or choose keys with header_inventory and pass them to promote_headers"
+            )
+        return promote_headers(rows, sorted(row.key for row in keys.collect()))
 
 
 def waf_header_inventory(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
@@ -61,6 +77,8 @@ def waf_header_inventory(spark: SparkSession, data_dir: str, period: Period = AL
     return header_inventory(Logs(spark, data_dir, period).table("waf_log"))
 
 
-def waf_expand_all_headers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+def waf_expand_all_headers(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME, max_columns: int = MAX_HEADER_COLUMNS
+) -> DataFrame:
     """Give every firewall row a column for each header key in the table."""
-    return promote_all_headers(Logs(spark, data_dir, period).table("waf_log"))
+    return promote_all_headers(Logs(spark, data_dir, period).table("waf_log"), max_columns)

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.feeds.waf import WAF
 from logloom.functions.sql import literal, literals
 from logloom.functions.times import epoch_day, time_bucket, utc_date
 from logloom.operators.frames import evaluate_once, summarize, with_columns
@@ -23,6 +24,7 @@ from logloom.plans.waf.dashboard import (
     PICKER_HOSTS,
     PICKER_VALUES,
     SELECTIONS,
+    selected_value,
 )
 from logloom.plans.waf.headers import promote_headers
 from logloom.session import run_together
@@ -52,7 +54,7 @@ def rows_in_range(log: DataFrame, views: DataFrame) -> DataFrame:
     )
     listed = chosen.selectExpr("*", f"explode(transform({days}, day -> pmod(day, {_CYCLE_DAYS}))) AS _day")
     # Headers are looked up and hashed once per row here, and not once per row and view in the join.
-    tested = ", ".join(f"{value} AS {name}" for name, value in SELECTIONS.items())
+    tested = ", ".join(f"{selected_value(log, name)} AS {name}" for name in SELECTIONS)
     shelves = ", ".join(f"{_shelf(f'_tested.{name}')} AS {name}" for name in SELECTIONS)
     rows = evaluate_once(_within_any_view(log, views), "_tested", f"struct({tested})")
     rows = evaluate_once(rows, "_shelves", f"struct({shelves})")
@@ -62,8 +64,9 @@ def rows_in_range(log: DataFrame, views: DataFrame) -> DataFrame:
         f"(_chosen_{name} IS NULL OR array_contains(get(_chosen_{name}, _shelves.{name}), _tested.{name}))"
         for name in SELECTIONS
     )
+    columns = (name for name in log.columns if name not in WAF.promoted)
     return paired.selectExpr(
-        "view_id", "interval_seconds", *log.columns, "_tested.host", f"coalesce({passes}, false) AS selected"
+        "view_id", "interval_seconds", *columns, "_tested.host", f"coalesce({passes}, false) AS selected"
     )
 
 
@@ -165,7 +168,7 @@ def refresh(log: DataFrame, views: DataFrame, warehouse: Warehouse) -> DataFrame
 def waf_filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the firewall rows that each saved view selects."""
     logs = Logs(spark, data_dir)
-    rows = rows_in_range(logs.table("waf_log"), logs.table("dashboard_views")).where("selected")
+    rows = rows_in_range(logs.searchable_waf_log(), logs.table("dashboard_views")).where("selected")
     return rows.selectExpr(
         "view_id", "request_id", "timestamp", "client_ip", "request_method", "request_path", "waf_action", "host"
     )
@@ -174,4 +177,4 @@ def waf_filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def waf_dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh every part of the firewall dashboard for all saved views."""
     logs = Logs(spark, data_dir)
-    return refresh(logs.table("waf_log"), logs.table("dashboard_views"), Warehouse(spark, output_dir))
+    return refresh(logs.searchable_waf_log(), logs.table("dashboard_views"), Warehouse(spark, output_dir))

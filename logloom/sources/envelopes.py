@@ -8,7 +8,7 @@ from logloom.functions import json
 from logloom.functions.encoding import from_base64, utf8_text
 from logloom.functions.times import read_epoch_millis
 from logloom.operators.frames import Tally, evaluate_once
-from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
+from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records, origin_columns
 
 POSITION = ("delivery_id", "record_pos", "piece_pos")
 
@@ -23,7 +23,7 @@ def delivery_records(deliveries: DataFrame, tally: Tally | None = None, routed:
     a record that is not base64 of UTF-8 one ``bad_record`` row, and a delivery whose ``feed`` fails the
     condition ``routed`` one ``unrouted`` row.
     """
-    context = ("delivery_id", "feed", "received_at", "envelope_id", "envelope_timestamp")
+    context = ("delivery_id", "feed", "received_at", "envelope_id", "envelope_timestamp", *origin_columns(deliveries))
     records = _open(deliveries, routed).selectExpr(
         *context,
         "payloads IS NULL AS broken",
@@ -50,7 +50,7 @@ def delivery_records(deliveries: DataFrame, tally: Tally | None = None, routed:
         FAULT,
         f"piece AS {RAW}",
     )
-    return Records(frame, "deliveries", POSITION)
+    return Records(frame, "deliveries", POSITION, origin_columns(deliveries))
 
 
 def _open(deliveries: DataFrame, routed: str) -> DataFrame:

@@ -1,104 +1,215 @@
-"""Log files in an object store: delimited lines, JSON lines, or one pretty-printed object each."""
+"""Log files in an object store: delimited lines, JSON lines, or one pretty-printed object each.
+
+Spark's file source finds the files and its text source reads them. ``file_tasks`` checks them first, and reads only
+those that Spark would pass over or misread.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from logloom.functions import json
 from logloom.functions.sql import literal
-from logloom.sources.ranges import COMPRESSED, count_lines, locate, read_blocks
-from logloom.sources.records import FAULT, RAW, TEXT, Records
-from logloom.storage.folders import Folder
-
-POSITION = ("file_path", "piece_pos")
-
-BYTES_PER_TASK = 2**26
+from logloom.operators.frames import cached, summarize, with_columns
+from logloom.operators.lookup import lookup
+from logloom.sources import file_tasks
+from logloom.sources.records import FAULT, FILE_PATH, RAW, TEXT, Records
+from logloom.storage.folders import Folder, without_globs
+
+POSITION = (FILE_PATH, "piece_pos")
+
+FILES_PER_BATCH = 10_000
+
+# Paths that Spark's listing may leave out, or that Hadoop cannot open.
+_HIDDEN = f"""{FILE_PATH} RLIKE {literal(r"(^|/)[_.]|[.]_COPYING_(/|$)|:")}"""
+# The codec that Spark's text source infers from a file's name.
+_CODEC_BY_NAME = f"""CASE WHEN endswith({FILE_PATH}, '.gz') THEN 'gzip' WHEN endswith({FILE_PATH}, '.bz2') THEN 'bz2'
+    WHEN {FILE_PATH} RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$' THEN 'other' END"""
+_ORDINARY = f"NOT {_HIDDEN} AND codec <=> {_CODEC_BY_NAME}"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLIT = ["address", "split_start"]
+
+
+class LogFolder:
+    """A folder of log files, subfolders included. Files are named by their relative ``file_path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        folder = Folder(spark, path)
+        self.spark = spark
+        self.uri = folder.uri().rstrip("/")
+        self._root = folder.absolute_path().rstrip("/")
+        self._cores = spark.sparkContext.defaultParallelism
+
+    def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """A stream of the files that land, however old they are, but without those that are ``passed_over``."""
+        reader = self.spark.readStream.format("binaryFile").options(
+            recursiveFileLookup=True, ignoreMissingFiles=True, maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d"
+        )
+        found = reader.schema(_BINARY_FILES).load(without_globs(self.uri))
+        return found.selectExpr(f"substr(path, {len(self.uri) + 2}) AS {FILE_PATH}").where(f"NOT {_HIDDEN}")
+
+    def passed_over(self) -> DataFrame:
+        """The files that Spark's sources do not show: empty ones, and those with hidden names.
+
+        The executors list them, each some of the subfolders.
+        """
+        top = self._in_tasks(
+            self.spark.sql(f"SELECT '' AS {FILE_PATH}, bigint(NULL) AS size"),
+            partial(file_tasks.list_entries, recursive=False),
+            file_tasks.ENTRIES,
+        )
+        dealt = top.repartition(self._cores, FILE_PATH)
+        files = self._in_tasks(dealt, partial(file_tasks.list_entries, recursive=True), file_tasks.ENTRIES)
+        return files.where(f"size = 0 OR {_HIDDEN}").select(FILE_PATH)
+
+    def inspect(self, files: DataFrame) -> DataFrame:
+        """The files with the ``codec`` that their first bytes tell, and a ``problem`` if they cannot be read whole.
+
+        Hadoop's own checksum files drop out. Of a plain file only four bytes are read.
+        """
+        dealt = files.select(FILE_PATH).repartition(self._cores, FILE_PATH).distinct()
+        return self._in_tasks(dealt, file_tasks.inspect, file_tasks.INSPECTED)
+
+    def scan(self, files: DataFrame) -> DataFrame:
+        """The lines of the inspected files that have no problem, each with its file's ``address`` and split.
+
+        Spark's reader must be given the names of the ordinary files, so pass no more than a batch of those.
+        """
+        sound = files.where("problem IS NULL")
+        names = sound.selectExpr(f"if({_ORDINARY}, {FILE_PATH}, NULL)").distinct().collect()
+        paths = [without_globs(f"{self.uri}/{name}") for (name,) in names if name]
+        lines = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS address",
+            "_metadata.file_block_start AS split_start",
+            "_metadata.file_modification_time AS modified_at",
+            "value AS line",
+        )
+        if len(paths) == len(names):
+            return lines
+        others = sound.where(f"NOT ({_ORDINARY})").repartition(self._cores, FILE_PATH)
+        blocks = self._in_tasks(others, partial(file_tasks.read_blocks, address_prefix=self._root), file_tasks.BLOCKS)
+        return lines.union(
+            blocks.selectExpr(
+                "address", "0L", "timestamp_millis(modified_ns div 1000000)", r"explode(split(string(lines), '\n'))"
+            )
+        )
 
-# Opening a file takes about as long as reading this much.
-_OPEN_COST_BYTES = 2**19
+    @contextmanager
+    def lines(self, files: DataFrame) -> Iterator[DataFrame]:
+        """Every ``line`` of a ``scan``, which within the block happens once, with its place.
+
+        ``line_pos`` counts a file's lines from 0, ``piece_pos`` only those that are not blank, and ``line_id`` counts
+        on from a hash of the file's address. Tasks number the lines of their own splits, and one row per split tells
+        how many came before, so the lines are not shuffled and a large file is not sorted in one task.
+        """
+        numbered = self.scan(files).selectExpr(
+            "*",
+            "monotonically_increasing_id() AS _line",
+            f"if(btrim(line, {json.BLANKS}) = '', NULL, monotonically_increasing_id()) AS _piece",
+        )
+        with cached(numbered), cached(self._splits(numbered)) as splits:
+            yield lookup(numbered, splits, _SPLIT, "inner").selectExpr(
+                FILE_PATH,
+                "modified_at",
+                "may_be_one_object",
+                "_line + line_shift AS line_pos",
+                "_piece + piece_shift AS piece_pos",
+                "first_id + (_line + line_shift) AS line_id",
+                "line",
+            )
+
+    def _splits(self, numbered: DataFrame) -> DataFrame:
+        """Per split, what turns its tasks' numbers into positions, and whether the file's lines may be one object.
+
+        Inside an object, punctuation joins every line to the next, and the first line does not close the object.
+        """
+        filled = with_columns(numbered, text=f"nullif(btrim(line, {json.BLANKS}), '')")
+        # Lines that look like whole events are many and are told by their loose ends, so they skip the costly test.
+        opens = f"startswith(text, '{{') AND (endswith(text, '}}') OR {json.open_braces('text')} > 0)"
+        splits = summarize(
+            filled,
+            _SPLIT,
+            lines="count(*)",
+            pieces="count(_piece)",
+            first_line="min(_line)",
+            first_piece="min(_piece)",
+            loose_ends="count_if(right(text, 1) NOT IN ('{', '[', ',', ':')) "
+            "- count_if(left(text, 1) IN ('}', ']', ',', ':'))",
+            first_opening=f"min(if({opens}, _piece, NULL))",
+            last_closing="max(if(endswith(text, '}'), _piece, NULL))",
+        )
+        file = "OVER (PARTITION BY address)"
+        earlier = "OVER (PARTITION BY address ORDER BY split_start)"
+        filled_split = "if(pieces > 0, split_start, NULL)"
+        path = "url_decode(replace(regexp_replace(address, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
+        return splits.selectExpr(
+            *_SPLIT,
+            f"substr({path}, {len(self._root) + 2}) AS {FILE_PATH}",
+            f"shiftrightunsigned(xxhash64({literal(self.uri)}, {path}), 2) AS first_id",
+            f"sum(lines) {earlier} - lines - first_line AS line_shift",
+            f"sum(pieces) {earlier} - pieces - first_piece AS piece_shift",
+            f"""sum(pieces) {file} > 1 AND sum(loose_ends) {file} <= 1
+                AND min_by(first_opening <=> first_piece, {filled_split}) {file}
+                AND max_by(last_closing <=> first_piece + pieces - 1, {filled_split}) {file} AS may_be_one_object""",
+        )
 
+    def _in_tasks(self, files: DataFrame, work: Callable, result: pa.Schema) -> DataFrame:
+        return files.mapInArrow(partial(work, folder=self.uri), from_arrow_schema(result))
 
-def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The relative path and size of every file below ``folder``, but for Hadoop's checksums of those files."""
-    store, root = locate(Folder(spark, folder).uri())
-    found = [entry for entry in store.get_file_info(FileSelector(root, recursive=True)) if entry.is_file]
-    checksums = {"{0}{1}.{2}.crc".format(*entry.path.rpartition("/")) for entry in found}
-    return {entry.path[len(root) + 1 :]: entry.size for entry in found if entry.path not in checksums}
 
+def json_records(lines: DataFrame, source: str) -> Records:
+    """The events in ``LogFolder.lines``: a file that is exactly one JSON object, or else each line that is not blank.
 
-def folder_records(
-    spark: SparkSession, folder: str, files: Mapping[str, int], source: str, bytes_per_task: int = BYTES_PER_TASK
-) -> Records:
-    """The JSON events in those of a folder's files that are listed with their sizes. Compressed files are unpacked."""
-    blocks = _file_blocks(spark, folder, files, bytes_per_task, is_json=True)
-    pieces = f"if(whole, {json.split_payload('string(content)')}, {json.filled_lines('string(content)')})"
-    return _as_records(blocks, pieces, "lines_before", source)
+    Only the lines of a file that looks like one object are brought together.
+    """
+    by_line = lines.where("NOT may_be_one_object AND piece_pos IS NOT NULL").selectExpr(
+        FILE_PATH, "int(piece_pos) AS piece_pos", f"btrim(line, {json.BLANKS}) AS piece"
+    )
+    joined = summarize(
+        lines.where("may_be_one_object"),
+        [FILE_PATH],
+        content=r"array_join(sort_array(collect_list(struct(line_pos, line))).line, '\n')",
+    )
+    return _as_records(by_line.union(_pieces(joined)), source)
 
 
-def folder_lines(
-    spark: SparkSession, folder: str, files: Mapping[str, int], source: str, bytes_per_task: int = BYTES_PER_TASK
-) -> Records:
-    """Like ``folder_records`` for delimited text: every non-empty line, untrimmed, at its line number from 0.
+def delimited_records(lines: DataFrame, source: str) -> Records:
+    """Every one of ``LogFolder.lines`` that is not empty, untrimmed, at its line number.
 
-    As in a stream of lines, each has ``arrived_at``, which is when its file was written, and a ``record_id``,
-    which counts on from a hash of the file's address.
+    As in a stream of lines, each has a ``record_id`` and ``arrived_at``, which is when its file was written.
     """
-    first_id = f"shiftrightunsigned(xxhash64({literal(Folder(spark, folder).uri())}, file_path), 2)"
-    lines = (
-        _file_blocks(spark, folder, files, bytes_per_task, is_json=False)
-        .selectExpr("* EXCEPT (content)", r"posexplode(split(string(content), '\n')) AS (n, line)")
-        .selectExpr(
-            "file_path",
-            "int(lines_before + n) AS piece_pos",
-            f"{first_id} + lines_before + n AS record_id",
-            "timestamp_millis(modified_ns div 1000000) AS arrived_at",
-            rf"trim(TRAILING '\r' FROM line) AS {TEXT}",
-        )
+    frame = filled_lines(lines).selectExpr(
+        FILE_PATH,
+        "int(line_pos) AS piece_pos",
+        "line_id AS record_id",
+        "modified_at AS arrived_at",
+        f"line AS {TEXT}",
+        f"string(NULL) AS {FAULT}",
+        f"line AS {RAW}",
     )
-    frame = lines.where(f"{TEXT} != ''").selectExpr("*", f"string(NULL) AS {FAULT}", f"{TEXT} AS {RAW}")
     return Records(frame, source, POSITION, kept=("record_id", "arrived_at"))
 
 
-def _file_blocks(
-    spark: SparkSession, folder: str, files: Mapping[str, int], bytes_per_task: int, *, is_json: bool
-) -> DataFrame:
-    """A large file of lines is shared by several tasks. Its lines are counted first, so that each knows its place."""
-    reading = {"folder": Folder(spark, folder).uri(), "is_json": is_json}
-    tasks = (sum(files.values()) + len(files) * min(_OPEN_COST_BYTES, bytes_per_task)) // bytes_per_task + 1
-    last_bytes = [0 if name.endswith(COMPRESSED) else max(size - 1, 0) for name, size in files.items()]
-    listing = pa.table({"file_path": pa.array(list(files), pa.string()), "last": pa.array(last_bytes, pa.int64())})
-    ranges = (
-        spark.createDataFrame(listing)
-        .selectExpr("*", f"explode(sequence(0L, last, {bytes_per_task}L)) AS start")
-        .selectExpr(
-            "file_path", "start", f"if(start + {bytes_per_task} <= last, start + {bytes_per_task}, NULL) AS end"
-        )
-        .repartition(tasks, "file_path", "start")
-        .mapInArrow(partial(count_lines, **reading), "file_path string, start bigint, end bigint, lines bigint")
-        .selectExpr(
-            "* EXCEPT (lines)", "sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines AS lines_before"
-        )
-    )
-    return ranges.repartition(tasks, "file_path", "start").mapInArrow(
-        partial(read_blocks, **reading),
-        "file_path string, modified_ns bigint, lines_before bigint, content binary, whole boolean",
-    )
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines without the CR of a CRLF ending, unless that leaves nothing."""
+    return with_columns(lines, line=r"trim(TRAILING '\r' FROM line)").where("line != ''")
 
 
 def file_records(files: DataFrame, source: str) -> Records:
-    """Cut files with ``file_path`` and ``content`` into their events. Empty files give nothing."""
-    return _as_records(files, json.split_payload("content"), "0", source)
+    """``json_records`` for files that are at hand as rows of ``file_path`` and ``content``."""
+    return _as_records(_pieces(files), source)
 
 
-def _as_records(files: DataFrame, pieces: str, first_position: str, source: str) -> Records:
-    frame = files.selectExpr(
-        "file_path", f"{first_position} AS first", f"posexplode({pieces}) AS (n, piece)"
-    ).selectExpr(
-        "file_path", "int(first + n) AS piece_pos", f"piece AS {TEXT}", f"string(NULL) AS {FAULT}", f"piece AS {RAW}"
-    )
+def _pieces(files: DataFrame) -> DataFrame:
+    return files.selectExpr(FILE_PATH, f"posexplode({json.split_payload('content')}) AS (piece_pos, piece)")
+
+
+def _as_records(pieces: DataFrame, source: str) -> Records:
+    frame = pieces.selectExpr(*POSITION, f"piece AS {TEXT}", f"string(NULL) AS {FAULT}", f"piece AS {RAW}")
     return Records(frame, source, POSITION)

@@ -10,7 +10,7 @@ from logloom.functions import json
 from logloom.functions.sql import literal, literals
 from logloom.operators.frames import Tally, evaluate_once, summarize, with_columns
 from logloom.operators.lookup import lookup
-from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records
+from logloom.sources.records import FAULT, RAW, TEXT, UNROUTED, Records, origin_columns
 
 POSITION = ("batch_id", "event_pos")
 
@@ -57,7 +57,8 @@ def posted_records(batches: DataFrame, tally: Tally | None = None, routed: str =
     is no JSON array a ``bad_body`` row. The quarantine keeps the whole body, which is what a sender can
     post again. Events carry only a hash of it, since Spark holds all events of a body in memory at once.
     """
-    context = ("batch_id", "table_name", "transform_name", "feed", "received_at")
+    kept = ("table_name", "received_at", *origin_columns(batches))
+    context = ("batch_id", "transform_name", "feed", *kept)
     opened = evaluate_once(batches, "events", f"if({routed}, {json.array_elements('body')}, NULL)")
     if tally:
         opened = tally.watch(opened, records="if(events IS NULL, 1, size(events))")
@@ -73,7 +74,7 @@ def posted_records(batches: DataFrame, tally: Tally | None = None, routed: str =
         f"if({FAULT} IS NULL, reference, event) AS {RAW}",
     )
     originals = batches.selectExpr("string(batch_id) AS source_id", f"{_BODY_HASH} AS raw", "body AS original")
-    return Records(frame, "http_batches", POSITION, kept=("table_name", "received_at"), originals=originals)
+    return Records(frame, "http_batches", POSITION, kept, originals=originals)
 
 
 def with_status(records: Records) -> DataFrame:

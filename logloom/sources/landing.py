@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from copy import copy
 from typing import Self
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.entries import ENTRIES
 from logloom.session import REPEATED_JSON_KEYS
-from logloom.storage.folders import Folder
+from logloom.storage.folders import Folder, without_globs
 
 SCHEMAS = {
     "cdn_records": "record_id bigint, distribution_id string, arrived_at timestamp, line string",
@@ -70,18 +68,15 @@ class Landing:
 
     def with_files(self, name: str, files: Sequence[str]) -> Self:
         """The same folder with only some of a table's ``files``."""
-        if set(files) == set(self.files(name)):
-            return copy(self)
-        paths = (re.sub(r"[][*?{}\\]", r"\\\g<0>", f"{self.folder}/{file}") for file in files)
-        return self.with_table(name, self.spark.read.schema(SCHEMAS[name]).parquet(*paths, basePath=self.path(name)))
-
-    def files(self, name: str) -> dict[str, int | None]:
-        """The relative names of a table's files. A table that is a single file, and so may be replaced, has a size."""
-        folder, single = Folder(self.spark, self.folder), f"{name}.parquet"
-        root = f"{folder.absolute_path().rstrip('/')}/{single}"
-        uris = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).inputFiles()
-        names = sorted(single + unquote(uri).partition(root)[2] for uri in uris)
-        return {file: folder.size(file) if file == single else None for file in names}
+        paths = [without_globs(f"{self.folder}/{file}") for file in files]
+        in_folder = {"basePath": self.path(name)} if any("/" in file for file in files) else {}
+        return self.with_table(name, self.spark.read.schema(SCHEMAS[name]).options(**in_folder).parquet(*paths))
+
+    def files(self, name: str) -> DataFrame:
+        """The relative ``file_path`` and the ``size`` of each of a table's files."""
+        found = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        start = len(Folder(self.spark, self.folder).uri().rstrip("/")) + 2
+        return found.selectExpr(f"substr(path, {start}) AS file_path", "length AS size")
 
     def path(self, name: str) -> str:
         """Where the table lies."""

@@ -15,6 +15,8 @@ from logloom.storage.folders import materialize
 TEXT = "_text"
 FAULT = "_fault"
 RAW = "_raw"
+# The column in which input that was read from a log file names that file.
+FILE_PATH = "file_path"
 
 # The fault of input that belongs to no feed.
 UNROUTED = "unrouted"
@@ -43,25 +45,26 @@ class Records:
     has_unrouted: bool = False
     originals: DataFrame | None = None
 
-    def with_originals(self, entries: DataFrame, *, stored: bool = False) -> DataFrame:
-        """Quarantine entries of these records, with the input itself where ``raw`` only refers to it.
-
-        The entries are written out first, unless they are ``stored`` in files already.
-        """
+    def with_originals(self, entries: DataFrame) -> DataFrame:
+        """Quarantine entries of these records, with the input itself where ``raw`` only refers to it."""
         if self.originals is None:
             return entries
         # Stored entries have a known size, so Spark need not shuffle all originals to find the few.
-        entries, reference = entries if stored else materialize(entries), ["source_id", "raw"]
+        entries, reference = materialize(entries), ["source_id", "raw"]
         needed = self.originals.join(entries.where("record_pos IS NOT NULL"), reference, "left_semi")
         found = entries.join(needed.distinct(), reference, "left")
         return with_columns(found, raw="coalesce(original, raw)").select(entries.columns)
 
 
+def origin_columns(raw: DataFrame) -> tuple[str, ...]:
+    """``FILE_PATH`` if the raw input has it. It then stays with every record, whether stored or quarantined."""
+    return (FILE_PATH,) if FILE_PATH in raw.columns else ()
+
+
 def line_records(lines: DataFrame, tally: Tally | None = None) -> Records:
     """Records from a stream of log lines with ``record_id``, ``arrived_at`` and ``line``."""
     if tally:
         lines = tally.watch(lines, records="1")
-    frame = lines.selectExpr(
-        "record_id", "arrived_at", f"line AS {TEXT}", f"string(NULL) AS {FAULT}", f"line AS {RAW}"
-    )
-    return Records(frame, "cdn_records", ("record_id",), kept=("arrived_at",))
+    kept = ("arrived_at", *origin_columns(lines))
+    frame = lines.selectExpr("record_id", *kept, f"line AS {TEXT}", f"string(NULL) AS {FAULT}", f"line AS {RAW}")
+    return Records(frame, "cdn_records", ("record_id",), kept)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,10 +18,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._new_path = self._hadoop("Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
@@ -36,39 +41,51 @@ class Folder:
         """Whether a file or folder of this relative name exists."""
         return self._fs.exists(self._child(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names of the entries of a subfolder."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names of the entries of a subfolder; none if there is no such folder."""
+        if not self.has(subfolder):
+            return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder)))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file."""
-        return self._fs.getFileStatus(self._child(name)).getLen()
+    def matches(self, pattern: str) -> list[str]:
+        """The relative names of the entries that match a glob pattern."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
 
-    def read_text(self, name: str) -> str:
-        """The content of a UTF-8 file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a file."""
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Create a file that is never seen half-written. False if it exists already."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create or update a file, which is never seen half-written."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self.has(name) and self._fs.rename(draft, self._child(name)):
-            return True
         if not self.has(name):
-            raise OSError(f"cannot create {self.path}/{name}")
-        return False
-
-    def remove(self, name: str) -> None:
-        """Delete a subfolder, which the caller must have made in this run."""
-        self._fs.delete(self._child(name), True)
+            self.move(draft, f"{self.path}/{name}")
+            return
+        options = self._gateway.new_array(self._hadoop("Options$Rename"), 1)
+        options[0] = self._hadoop("Options$Rename").OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._child(draft), self._child(name), options)
+
+    def move(self, name: str, new_path: str) -> None:
+        """Rename a file or subfolder to a path of the same file system that is still free."""
+        target = self._new_path(new_path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"cannot move {self.path}/{name} to {new_path}")
 
     def create_temporary(self) -> None:
         """Make this new folder, and have it removed when the application ends."""
@@ -78,6 +95,11 @@ class Folder:
         self._fs.deleteOnExit(self._root)
 
 
+def without_globs(path: str) -> str:
+    """A path as Spark's readers must be given it, so that they take none of its characters for a wildcard."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends.
 

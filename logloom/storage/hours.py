@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from logloom.functions.sql import identifier
 from logloom.functions.times import DAY, HOUR, utc_date
 from logloom.operators.frames import summarize, with_columns
-from logloom.storage.tables import EVENT_DATE, Draft, Load, Table
+from logloom.storage.tables import EVENT_DATE, Layout, Load, Table
 
 EVENT_HOUR = "event_hour"
 
@@ -20,25 +20,24 @@ _MAX_RANGES = 32
 
 def hour_partition(instant: str) -> str:
     """The name of the partition that holds ``instant``."""
-    return f"concat('{EVENT_HOUR}=', {_hour_of_day(instant)}, '/{EVENT_DATE}=', {utc_date(instant)})"
+    return f"concat('{EVENT_DATE}=', {utc_date(instant)}, '/{EVENT_HOUR}=', {_hour_of_day(instant)})"
 
 
-def draft_by_hour(table: Table, rows: DataFrame, time_column: str) -> Draft:
-    """``Table.draft`` with a folder for each hour."""
-    hourly = with_columns(rows, **{EVENT_HOUR: _hour_of_day(identifier(time_column))})
-    return table.draft(hourly, time_column=time_column, partition_by=[EVENT_HOUR])
+def with_hour(rows: DataFrame, time_column: str) -> DataFrame:
+    """Add ``EVENT_HOUR``, the UTC hour of the day."""
+    return with_columns(rows, **{EVENT_HOUR: _hour_of_day(identifier(time_column))})
 
 
 def append_by_hour(table: Table, rows: DataFrame, load: Load, time_column: str) -> None:
     """``Table.append`` with a folder for each hour."""
-    if not table.version().has(load):
-        table.publish(draft_by_hour(table, rows, time_column), load)
+    table.append(with_hour(rows, time_column), load, Layout(time_column, [EVENT_HOUR]))
 
 
 def read_around(table: Table, events: DataFrame, time: str, within_seconds: int = 0) -> DataFrame:
     """At least the stored rows that lie within so many seconds of the ``time`` of one of the ``events``.
 
     Only their hours are opened, and the first and last second wanted from each go into the scan as a filter.
+    Unfinished loads are left out, so a batch that is repeated does not meet its own rows.
     """
     reach = events.selectExpr(
         f"unix_seconds({time}) - {within_seconds} AS first", f"unix_seconds({time}) + {within_seconds} AS last"
@@ -49,13 +48,12 @@ def read_around(table: Table, events: DataFrame, time: str, within_seconds: int
         first="min(greatest(first, hour))",
         last=f"max(least(last, hour + {HOUR - 1}))",
     ).collect()
-    version = table.version()
-    stored = identifier(version.time_column)
+    stored = identifier(table.layout().time_column)
     conditions = [
         f"{stored} >= timestamp_seconds({first}) AND {stored} < timestamp_seconds({last + 1})"
         for first, last in _few_ranges(sorted((hour["first"], hour["last"]) for hour in hours))
     ]
-    rows = table.read(version.select(hour["name"] for hour in hours))
+    rows = table.read((hour["name"] for hour in hours), finished_only=True)
     return rows.where(" OR ".join(conditions) or "false").drop(EVENT_HOUR, EVENT_DATE)
 
 

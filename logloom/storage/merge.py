@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from logloom.functions.sql import identifier, identifiers
 from logloom.functions.times import utc_date
 from logloom.operators.frames import cached, with_columns
-from logloom.storage.hours import draft_by_hour, hour_partition
-from logloom.storage.tables import EVENT_DATE, Draft, Load, Partitions, Table, Version
+from logloom.storage.hours import EVENT_HOUR, hour_partition, with_hour
+from logloom.storage.tables import EVENT_DATE, LOAD_ID, Layout, Load, Table
 
 KEY_BUCKET = "key_bucket"
 
@@ -21,9 +21,9 @@ _COMPACTED = "compacted"
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def partitions_of(version: Version, values: DataFrame) -> Partitions:
-    """The existing partitions named by the values of a frame's only column, the partition column."""
-    return version.select(f"{values.columns[0]}={value}" for (value,) in values.distinct().collect())
+def date_partitions(table: Table, first: date = date.min, last: date = date.max) -> list[str]:
+    """The table's partitions of the event dates from ``first`` to ``last``."""
+    return [name for name in table.partitions() if f"{EVENT_DATE}={first}" <= name <= f"{EVENT_DATE}={last}"]
 
 
 def merge_by_date(
@@ -43,33 +43,27 @@ def merge_by_date(
     which must not be null. ``reach_back_to``, an expression over a change, limits that search to rows
     from that time on.
     """
-    version = table.version()
-    if version.has(load):
-        return
-
     time = identifier(time_column)
     partition = hour_partition(time) if hourly else f"concat('{EVENT_DATE}=', {utc_date(time)})"
 
-    def touched() -> Partitions:
+    def touched() -> DataFrame:
         rows = changes if time_column in keys else _stored_rows_of(table, changes, keys, reach_back_to)
-        return version.select(name for (name,) in rows.selectExpr(partition).distinct().collect())
+        return rows.selectExpr(partition)
 
-    def write(rows: DataFrame) -> Draft:
-        if hourly:
-            return draft_by_hour(table, combine(rows), time_column)
-        return table.draft(combine(rows), time_column=time_column)
+    def merged(rows: DataFrame) -> DataFrame:
+        return with_hour(combine(rows), time_column) if hourly else combine(rows)
 
-    _rewrite(table, version, changes, touched, write, load)
+    if not table.has(load):
+        _rewrite(table, changes, touched, merged, Layout(time_column, [EVENT_HOUR] if hourly else []), load)
 
 
 def _stored_rows_of(table: Table, changes: DataFrame, keys: Sequence[str], reach_back_to: str | None) -> DataFrame:
-    version = table.version()
     if reach_back_to:
         day, micros = changes.selectExpr(
             f"min({utc_date(reach_back_to)})", f"min(unix_micros({reach_back_to}))"
         ).first()
-        since = f"{identifier(version.time_column)} >= timestamp_micros({micros or 0})"
-        stored = table.read(version.between(day or date.max, date.max)).where(since)
+        since = f"{identifier(table.layout().time_column)} >= timestamp_micros({micros or 0})"
+        stored = table.read(date_partitions(table, day or date.max)).where(since)
     else:
         stored = table.read()
     return stored.join(changes.selectExpr(*map(identifier, keys)).distinct(), list(keys), "left_semi")
@@ -80,53 +74,50 @@ def merge_by_key(table: Table, changes: DataFrame, keys: Sequence[str], combine:
 
     A table's number of buckets must never change.
     """
-    version = table.version()
     bucket = f"int(pmod(xxhash64({identifiers(keys)}), {buckets}))"
 
-    def touched() -> Partitions:
-        return partitions_of(version, changes.selectExpr(f"{bucket} AS {KEY_BUCKET}"))
+    def touched() -> DataFrame:
+        return changes.selectExpr(f"concat('{KEY_BUCKET}=', {bucket})")
 
-    def write(rows: DataFrame) -> Draft:
-        bucketed = with_columns(combine(rows), **{KEY_BUCKET: bucket})
-        return table.draft(bucketed, partition_by=[KEY_BUCKET])
+    def merged(rows: DataFrame) -> DataFrame:
+        return with_columns(combine(rows), **{KEY_BUCKET: bucket})
 
-    _rewrite(table, version, changes, touched, write)
+    _rewrite(table, changes, touched, merged, Layout(partition_by=[KEY_BUCKET]))
 
 
 def _rewrite(
     table: Table,
-    version: Version,
     changes: DataFrame,
-    touched: Callable[[], Partitions],
-    write: Callable[[DataFrame], Draft],
+    touched: Callable[[], DataFrame],
+    merged: Combine,
+    layout: Layout,
     load: Load | None = None,
 ) -> None:
-    """Replace the touched partitions by what ``write`` makes of their rows and the changes."""
-    if not version.partitions:
-        table.publish(write(changes), load, based_on=version)
+    """Replace the partitions that ``touched`` names by what ``merged`` makes of their rows and the changes."""
+    if not table.partitions():
+        table.replace([], merged(changes), load, layout)
         return
     with cached(changes):
-        partitions = touched()
-        rows = table.read(partitions).drop(*version.partition_by).unionByName(changes)
-        table.publish(write(rows), load, replacing=partitions, based_on=version)
+        partitions = [name for (name,) in touched().distinct().collect() if table.folder.has(name)]
+        stored = table.read(partitions).drop(EVENT_DATE, *layout.partition_by)
+        table.replace(partitions, merged(stored.unionByName(changes)), load, layout)
 
 
 def maintain(table: Table, keep_from: date = date.min, *, drop_repeats: bool = False) -> None:
-    """Drop the dates before ``keep_from`` and rewrite the others in few files.
+    """Take the dates before ``keep_from`` out of the table, and rewrite the others in few files.
 
     With ``drop_repeats``, rows equal in every column become one. Dates that took no load since they
-    were last rewritten that way are left alone. Old and new rows swap in one step at the very end, so
-    a stop midway changes nothing, and a stream may go on appending meanwhile.
+    were last rewritten that way are left alone. Only the folders of finished loads are rewritten, so
+    a stream may go on appending meanwhile, and may repeat a batch that was cut short.
     """
-    version = table.version()
-    if version.time_column is None:
+    if table.layout().time_column is None:
         raise ValueError(f"there is no table with a primary time at {table.folder.path}")
-    label = f"{_COMPACTED}-distinct" if drop_repeats else _COMPACTED
-    kept = version.between(keep_from, date.max)
-    expired = version.select(name for name in version.partitions if name not in kept)
-    untidy = version.select(name for name, writes in kept.items() if len(writes) > 1 or not writes[0].startswith(label))
-    if not expired and not untidy:
-        return
-    rows = table.read(untidy).distinct() if drop_repeats else table.read(untidy)
-    draft = table.draft(rows, time_column=version.time_column, partition_by=version.partition_by[:-1], label=label)
-    table.publish(draft, replacing={**expired, **untidy})
+    kind = f"{_COMPACTED}-distinct" if drop_repeats else _COMPACTED
+    kept, untidy = date_partitions(table, keep_from), []
+    expired = [name for name in table.partitions() if name < f"{EVENT_DATE}={keep_from}"]
+    for folders in (table.load_folders([name]) for name in kept):
+        if not all(f"{LOAD_ID}={kind}-" in folder for folder in folders):
+            untidy += folders
+    if expired or untidy:
+        rows = table.read(untidy)
+        table.replace([*expired, *untidy], rows.distinct() if drop_repeats else rows, Load(kind=kind))

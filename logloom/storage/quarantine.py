@@ -1,24 +1,23 @@
-"""Storing typed rows and setting rejected input aside, in a single pass over the input."""
+"""Setting rejected input aside, from the same pass over the input that gives the typed rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from logloom.functions.sql import literal
+from logloom.operators.frames import cached
 from logloom.sources.records import UNROUTED
-from logloom.storage.tables import Draft, Load, Table, Warehouse
+from logloom.storage.tables import Layout, Load, Warehouse
 
 QUARANTINE = "quarantine"
-QUARANTINE_FOLDERS = ("source", "reason")
+QUARANTINE_LAYOUT = Layout(partition_by=("source", "reason"))
 # The column in which a rejected row carries what is to be set aside; it is null in every other row.
 REJECT = "_reject"
 BAD_TIME = "bad_time"
-
-_NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
+BAD_FILE = "bad_file"
 
 
 def malformed(*feeds: str) -> dict[str, str]:
@@ -44,42 +43,14 @@ def quarantine(warehouse: Warehouse, entries: DataFrame, load: Load, shares: Map
     ``shares`` names the parts of the load's rejects that the entries cover, each with its condition. A share
     is stored once, whichever jobs come across it.
     """
-    table = warehouse.table(QUARANTINE)
-    version = table.version()
-    if missing := [name for name in shares if not version.has(load.part(name))]:
-        new = entries.where(" OR ".join(f"({shares[name]})" for name in missing))
-        table.publish(table.draft(new, partition_by=QUARANTINE_FOLDERS), *map(load.part, missing))
-
-
-def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows, and the content of the others' ``REJECT`` column. Both read ``rows``."""
-    return rows.where(f"{REJECT} IS NULL").drop(REJECT), rows.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*")
-
-
-@dataclass(frozen=True)
-class Written:
-    """Written but unpublished rows, told apart into those for the table and those to set aside."""
+    parts = {load.part(name): condition for name, condition in shares.items()}
+    warehouse.table(QUARANTINE).append_shares(entries, parts, QUARANTINE_LAYOUT)
 
-    table: Table
-    accepted: Draft
-    rejected: DataFrame
 
-    def accepted_rows(self) -> DataFrame:
-        """The accepted rows, read back from their files."""
-        return self.table.read(self.accepted.partitions, self.accepted.schema)
-
-
-def write_apart(
-    table: Table, rows: DataFrame, time_column: str, partition_by: Sequence[str] = (), *, rebalance: bool = True
-) -> Written:
-    """Write rows that have a ``REJECT`` column, without publishing them.
-
-    A rejected row has no time, so Spark's own partitioned write puts the few rejects in folders of
-    their own, and the input need not be parsed again to find them.
-    """
-    draft = table.draft(rows, time_column=time_column, partition_by=partition_by, rebalance=rebalance)
-    rejected = {name: writes for name, writes in draft.partitions.items() if name.endswith(_NULL_PARTITION)}
-    accepted = {name: writes for name, writes in draft.partitions.items() if name not in rejected}
-    schema = StructType([column for column in draft.schema if column.name != REJECT])
-    entries = table.read(rejected, StructType([draft.schema[REJECT]])).selectExpr(f"{REJECT}.*")
-    return Written(table, replace(draft, schema=schema, partitions=accepted), entries)
+@contextmanager
+def told_apart(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The accepted rows, and the content of the others' ``REJECT`` column. Within the block, both share one parse."""
+    # Spark caches a struct by copying its bytes, whereas it would encode every single column.
+    with cached(rows.selectExpr(f"struct(* EXCEPT ({REJECT})) AS _row", REJECT)) as boxed:
+        accepted, rejected = boxed.where(f"{REJECT} IS NULL"), boxed.where(f"{REJECT} IS NOT NULL")
+        yield accepted.select("_row.*"), rejected.select(f"{REJECT}.*")

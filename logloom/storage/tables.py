@@ -1,45 +1,60 @@
-"""Partitioned Parquet tables whose changes appear at once or not at all.
+"""Tables as plain partitioned Parquet: ``<table>/event_date=<day>/load_id=<load>/part-*.parquet``.
 
-Spark writes every change into a new folder, ``<table>/write=<id>/<partition>/``. A small JSON file
-in ``<table>/_versions`` then names the folders that make up the table and the loads it has taken. A
-job that stops midway leaves the table as it was, and a load that is run again is skipped. No file is
-ever overwritten, and none of an earlier run is removed; ``Table.unused_folders`` tells an operator what can go.
+A table's folder holds its current rows and no others, so any Parquet reader can use it. Every load is a partition
+of its own, which Spark commits by dynamic partition overwrite. Compaction and merges dissolve those partitions, so
+a load also leaves a marker in ``_loads``, by which it is known if it comes again.
+
+Nothing is deleted. Replaced and expired folders move to ``_replaced``, beside the table, and stay there.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import date, datetime
+from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from logloom.functions.sql import as_utc, identifier, literal
+from logloom.functions.sql import identifier, literal, literals
 from logloom.functions.times import utc_date
-from logloom.operators.frames import merge_schemas, with_columns
+from logloom.operators.period import EVENT_DATE, Period
 from logloom.storage.folders import Folder, scratch_folder
-
-EVENT_DATE = "event_date"
-
-_WRITE = "write"
+from logloom.storage.schemas import (
+    BLOOM_FILTER,
+    PARTITION,
+    PRIMARY_TIME,
+    SCHEMA_FILE,
+    columns_with,
+    stored_schema,
+    widen_schema,
+    with_roles,
+)
+
+LOAD_ID = "load_id"
+REPLACED = "_replaced"
+
+_FINISHED, _UNFINISHED, _SWAP = "_loads", "_unfinished", "_swap.json"
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_PUBLISHING = threading.Lock()
-
-# From a partition, such as "event_date=2024-03-01", to the ids of the writes that hold its rows.
-Partitions = Mapping[str, Sequence[str]]
+_SWAPPING = threading.RLock()
 
 
 @dataclass(frozen=True)
 class Load:
-    """Names one portion of input. A table takes the portions of a name once, in order of ``number``."""
+    """Names one portion of input, which a table takes once. Without a name it is unlike any other."""
 
-    name: str
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
     number: int = 0
+    kind: str = "input"
+
+    @property
+    def id(self) -> str:
+        """The value of ``LOAD_ID`` in the rows of this load."""
+        return f"{self.kind}-{self.number}-{hashlib.sha256(self.name.encode()).hexdigest()[:24]}"
 
     def part(self, name: str) -> Load:
         """A share of this load that reaches a table on its own."""
@@ -47,38 +62,18 @@ class Load:
 
 
 @dataclass(frozen=True)
-class Version:
-    """What a table consists of at one moment."""
+class Layout:
+    """How a table's rows are filed.
+
+    Attributes:
+        time_column: The primary time. The table is divided by its UTC date, and every file is in its order.
+        partition_by: Further columns that divide the table, below the date.
+        indexed: Columns that get Parquet Bloom filters, so that the search for one value skips most row groups.
+    """
 
-    number: int = 0
-    schema: dict = field(default_factory=lambda: StructType().jsonValue())
     time_column: str | None = None
     partition_by: Sequence[str] = ()
-    partitions: Partitions = field(default_factory=dict)
-    loads: Mapping[str, int] = field(default_factory=dict)
-
-    def has(self, load: Load | None) -> bool:
-        """Whether the load is already in the table."""
-        return load is not None and self.loads.get(load.name, -1) >= load.number
-
-    def select(self, names: Iterable[str]) -> Partitions:
-        """Those of the named partitions that exist."""
-        return {name: self.partitions[name] for name in names if name in self.partitions}
-
-    def between(self, first: date, last: date) -> Partitions:
-        """The partitions of the event dates from ``first`` to ``last``."""
-        dates = {name: date.fromisoformat(name.rpartition("=")[2]) for name in self.partitions}
-        return self.select(name for name, day in dates.items() if first <= day <= last)
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of the table."""
-
-    schema: StructType
-    time_column: str | None
-    partition_by: Sequence[str]
-    partitions: Partitions
+    indexed: Sequence[str] = ()
 
 
 class ConcurrentChange(RuntimeError):
@@ -92,175 +87,158 @@ def folder_name(text: str) -> str:
 
 
 class Table:
-    """One table. A table with a time column is divided by that column's UTC date, ``event_date``."""
+    """One table. Any number of jobs may append to it, while one at a time may replace rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._seen = Version()
-        self._own_writes: set[str] = set()
-
-    def version(self) -> Version:
-        """The latest version, found in logarithmically many probes however many there are."""
-        number, step = self._seen.number, 1
-        while step:
-            if self.folder.has(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > self._seen.number:
-            self._seen = Version(**json.loads(self.folder.read_text(_version_file(number))))
-        return self._seen
 
     def exists(self) -> bool:
-        """Whether anything was ever published, even if it had no rows."""
-        return self.version().number > 0
+        """Whether anything was ever written, even if it had no rows."""
+        return self.folder.has(SCHEMA_FILE)
 
-    def read(self, partitions: Partitions | None = None, schema: StructType | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions; other folders are not even listed."""
-        version = self.version()
-        if schema is None and not version.number:
+    def layout(self) -> Layout:
+        """How the table is filed, as its column metadata tells."""
+        schema = stored_schema(self.folder)
+        time_column = next(iter(columns_with(schema, PRIMARY_TIME)), None)
+        below_date = columns_with(schema, PARTITION)[1 if time_column else 0 : -1]
+        return Layout(time_column, below_date, columns_with(schema, BLOOM_FILTER))
+
+    def has(self, load: Load | None) -> bool:
+        """Whether the table has taken the whole load."""
+        self._finish_swap()
+        return load is not None and self.folder.has(f"{_FINISHED}/{load.id}")
+
+    def input_loads(self) -> list[str]:
+        """The ids of all portions of input that the table has taken."""
+        return [name for name in self.folder.names(_FINISHED) if name.startswith(f"{Load.kind}-")]
+
+    def read(self, partitions: Iterable[str] | None = None, *, finished_only: bool = False) -> DataFrame:
+        """The table's rows, or those of some ``partitions``, such as ``event_date=2024-03-01``, if they exist.
+
+        Like any reader, this sees the dates that a running or stopped load has committed, unless ``finished_only``.
+        """
+        self._finish_swap()
+        if not (schema := stored_schema(self.folder)).names:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        schema = schema or StructType.fromJson(version.schema)
-        partitions = version.partitions if partitions is None else partitions
-        paths = [self._path(write, name) for name, writes in partitions.items() for write in writes]
-        reader = self.spark.read.schema(schema)
+        names = [""] if partitions is None else filter(self.folder.has, partitions)
+        paths, reader = [f"{self.folder.path}/{name}" for name in names], self.spark.read.schema(schema)
         rows = (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
-        return rows.selectExpr(*map(identifier, schema.names))
+        if finished_only and (unfinished := self.folder.names(_UNFINISHED)):
+            rows = rows.where(f"{LOAD_ID} NOT IN ({literals(unfinished)})")
+        return rows.drop(LOAD_ID)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows whose primary time lies from ``start`` to ``end``, both inclusive."""
-        version = self.version()
-        if version.number and version.time_column is None:
+        """The rows whose primary time lies from ``start`` to ``end``, both inclusive. Spark prunes the other dates."""
+        rows = self.read()
+        if not (primary := columns_with(rows.schema, PRIMARY_TIME)):
             raise ValueError(f"the table at {self.folder.path} has no primary time")
-        days = self.read(version.between(as_utc(start).date(), as_utc(end).date()))
-        return days.where(f"{identifier(version.time_column)} BETWEEN {literal(start)} AND {literal(end)}")
-
-    def append(
-        self,
-        rows: DataFrame,
-        load: Load | None = None,
-        *,
-        time_column: str | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
+        return Period(start, end).in_range(rows, *primary)
+
+    def partitions(self) -> list[str]:
+        """The names of the topmost partitions."""
+        self._finish_swap()
+        return [name for name in self.folder.names() if "=" in name]
+
+    def load_folders(self, partitions: Iterable[str] = ("",)) -> list[str]:
+        """The folders that finished loads have in some partitions, or in all."""
+
+        def below(path: str) -> list[str]:
+            if f"{LOAD_ID}=" in path:
+                return [path]
+            children = (f"{path}/{name}".lstrip("/") for name in self.folder.names(path) if "=" in name)
+            return [found for child in children for found in below(child)]
+
+        self._finish_swap()
+        folders = [found for partition in filter(self.folder.has, partitions) for found in below(partition)]
+        unfinished = set(self.folder.names(_UNFINISHED))
+        return [folder for folder in folders if folder.rpartition("=")[2] not in unfinished]
+
+    def append(self, rows: DataFrame, load: Load | None = None, layout: Layout = Layout()) -> None:
         """Add rows, unless ``load`` was taken before. They may bring new columns but no new types."""
-        if not self.version().has(load):
-            self.publish(self.draft(rows, time_column=time_column, partition_by=partition_by), load)
-
-    def overwrite(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
-        before = self.version().partitions
-        self.publish(self.draft(rows, partition_by=partition_by), replacing=before)
-
-    def draft(
-        self,
-        rows: DataFrame,
-        *,
-        time_column: str | None = None,
-        partition_by: Sequence[str] = (),
-        label: str = "load",
-        rebalance: bool = True,
-    ) -> Draft:
-        """Write rows into a new folder, in time order within each file.
-
-        Rebalancing joins small partitions and splits large ones into tasks of the advisory size, so the
-        number of files follows the data. Turn it off for rows that are dealt out that way already.
-        """
-        if _WRITE in map(str.lower, rows.columns):
-            raise ValueError(f"a table cannot have a column {_WRITE!r}; its folders are named so")
-        if time_column:
-            rows = with_columns(rows, **{EVENT_DATE: utc_date(identifier(time_column))})
-            partition_by = [*partition_by, EVENT_DATE]
-        if rebalance:
-            rows = rows.hint("rebalance", *partition_by)
-        if time_column:
-            rows = rows.sortWithinPartitions(*map(identifier, [*partition_by, time_column]))
-        merge_schemas([StructType.fromJson(self.version().schema), rows.schema])
-        write = f"{label}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{_WRITE}={write}")
-        self._own_writes.add(write)
-        partitions = self._partitions_in(write, len(partition_by))
-        return Draft(rows.schema, time_column, partition_by, {partition: [write] for partition in partitions})
-
-    def publish(
-        self,
-        draft: Draft,
-        *loads: Load | None,
-        replacing: Partitions | None = None,
-        based_on: Version | None = None,
+        self.append_shares(rows, {load or Load(): "true"}, layout)
+
+    def append_shares(self, rows: DataFrame, shares: Mapping[Load, str], layout: Layout) -> None:
+        """``append`` several loads in one write. Each has the rows that meet its condition."""
+        shares = {load.id: condition for load, condition in shares.items() if not self.has(load)}
+        if not shares:
+            return
+        writer = self._writer(rows, shares, layout)
+        if stopped := shares.keys() & self.folder.names(_UNFINISHED):
+            self._withdraw(stopped)
+        for load_id in shares.keys() - stopped:
+            self.folder.write(f"{_UNFINISHED}/{load_id}", b"")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        for load_id in shares:
+            self._mark_finished(f"{_UNFINISHED}/{load_id}", load_id)
+
+    def replace(
+        self, partitions: Sequence[str], rows: DataFrame, load: Load | None = None, layout: Layout | None = None
     ) -> None:
-        """Add a draft that holds the ``loads``, and in the same step take out the folders it is ``replacing``.
+        """Take existing ``partitions`` or load folders out of the table, and add ``rows``, which may be read from them.
 
-        Rows that others appended meanwhile stay. If the draft is only right for the version it is
-        ``based_on``, any change since raises ``ConcurrentChange``.
+        Spark's own overwrite would lose a partition if it stopped between deleting and renaming. So the rows are
+        written beside the table first, and a marker lets whoever comes next finish a swap that was cut short.
         """
-        with _PUBLISHING:
-            while not any(map((current := self.version()).has, loads)):
-                if based_on and based_on.number != current.number:
-                    raise ConcurrentChange(f"{self.folder.path} changed during a merge")
-                following = _apply(current, draft, loads, replacing or {})
-                if self.folder.publish_text(_version_file(following.number), json.dumps(asdict(following))):
-                    self._seen = following
-                    return
-
-    def unused_folders(self) -> list[str]:
-        """Folders of expired, rewritten and unpublished rows. They can go while no job is running."""
-        version = self.version()
-        writes = [name.partition("=")[2] for name in self.folder.names("") if name.startswith(f"{_WRITE}=")]
-        return [
-            self._path(write, partition)
-            for write in writes
-            for partition in self._partitions_in(write, len(version.partition_by))
-            if write not in version.partitions.get(partition, [])
-        ]
-
-    def remove_own_unused(self) -> None:
-        """Remove the folders that this very object wrote and that the table no longer uses."""
-        unused = self._own_writes.difference(*self.version().partitions.values())
-        for write in unused:
-            self.folder.remove(f"{_WRITE}={write}")
-        self._own_writes -= unused
-
-    def _partitions_in(self, write: str, depth: int) -> list[str]:
-        partitions = [""]
-        for _ in range(depth):
-            partitions = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in partitions
-                for name in self.folder.names(f"{_WRITE}={write}/{parent}")
-                if "=" in name
-            ]
-        return partitions
-
-    def _path(self, write: str, partition: str) -> str:
-        return f"{self.folder.path}/{_WRITE}={write}/{partition}"
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _apply(current: Version, draft: Draft, loads: Iterable[Load | None], replacing: Partitions) -> Version:
-    if any(not set(writes) <= set(current.partitions.get(name, [])) for name, writes in replacing.items()):
-        raise ConcurrentChange(f"another job rewrote some of {sorted(replacing)}")
-    layouts = [(part.time_column, list(part.partition_by)) for part in (current, draft)]
-    if current.number and layouts[0] != layouts[1]:
-        raise ValueError(f"the table's primary time and partition columns are {layouts[0]}, not {layouts[1]}")
-    partitions = {}
-    for name in {**current.partitions, **draft.partitions}:
-        replaced = set(replacing.get(name, []))
-        kept = [write for write in current.partitions.get(name, []) if write not in replaced]
-        if writes := [*kept, *draft.partitions.get(name, [])]:
-            partitions[name] = writes
-    return Version(
-        number=current.number + 1,
-        schema=merge_schemas([StructType.fromJson(current.schema), draft.schema]).jsonValue(),
-        time_column=draft.time_column,
-        partition_by=list(draft.partition_by),
-        partitions=partitions,
-        loads={**current.loads, **{load.name: load.number for load in loads if load}},
-    )
+        load, aside, before = load or Load(kind="rewrite"), self._new_aside(), self.load_folders(partitions)
+        self._writer(rows, {load.id: "true"}, layout or self.layout()).parquet(f"{aside}/new")
+        with _SWAPPING:
+            if self.load_folders(partitions) != before:
+                raise ConcurrentChange(f"{self.folder.path} changed while some of it was rewritten")
+            self.folder.write(_SWAP, json.dumps({"aside": aside, "old": partitions, "load": load.id}).encode())
+            self._finish_swap()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of an undivided table."""
+        self.replace(self.load_folders(), rows, layout=Layout())
+
+    def _writer(self, rows: DataFrame, shares: Mapping[str, str], layout: Layout) -> DataFrameWriter:
+        """Rebalancing joins small partitions and splits large ones, so the number of files follows the data."""
+        if LOAD_ID in map(str.lower, rows.columns):
+            raise ValueError(f"a table cannot have a column {LOAD_ID!r}; its folders are named so")
+        time = layout.time_column
+        folders = {EVENT_DATE: utc_date(identifier(time))} if time else {}
+        folders |= {name: identifier(name) for name in layout.partition_by}
+        columns = {name: identifier(name) for name in rows.columns if name not in folders} | folders
+        rows = rows.where(" OR ".join(f"({condition})" for condition in shares.values()))
+        rows = rows.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in columns.items()))
+        # Catalyst drops a constant from a sort, and the writer would then sort again without the time.
+        cases = " ".join(f"WHEN {condition} THEN {literal(load_id)}" for load_id, condition in shares.items())
+        rows = rows.hint("rebalance", *folders).selectExpr("*", f"explode(array(CASE {cases} END)) AS {LOAD_ID}")
+        if time:
+            rows = rows.withMetadata(time, {PRIMARY_TIME: True})
+            rows = rows.sortWithinPartitions(*map(identifier, [*folders, LOAD_ID, time]))
+        roles = {PRIMARY_TIME: [time], PARTITION: [*folders, LOAD_ID], BLOOM_FILTER: layout.indexed}
+        schema = widen_schema(self.folder, with_roles(rows.schema, roles))
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in columns_with(schema, BLOOM_FILTER)}
+        writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+        return writer.partitionBy(*folders, LOAD_ID)
+
+    def _new_aside(self) -> str:
+        parent, _, name = self.folder.uri().rpartition("/")
+        return f"{parent}/{REPLACED}/{name}/{uuid.uuid4().hex}"
+
+    def _withdraw(self, load_ids: Iterable[str]) -> None:
+        """Set aside what a stopped attempt left of some loads. The next one need not touch the same dates."""
+        aside, above = self._new_aside(), "*/" * (len(columns_with(stored_schema(self.folder), PARTITION)) - 1)
+        for name in self.folder.matches(f"{above}{LOAD_ID}={{{','.join(load_ids)}}}"):
+            self.folder.move(name, f"{aside}/old/{name}")
+
+    def _finish_swap(self) -> None:
+        """Carry out the moves of a ``replace`` that are still open, one date after the other."""
+        with _SWAPPING:
+            if not self.folder.has(_SWAP):
+                return
+            swap = json.loads(self.folder.read_text(_SWAP))
+            old, new = Folder(self.spark, f"{swap['aside']}/old"), Table(self.spark, f"{swap['aside']}/new")
+            moves = [(name, self.folder, old) for name in swap["old"] if not old.has(name)]
+            moves += [(name, new.folder, self.folder) for name in new.load_folders()]
+            for name, source, target in sorted(moves, key=lambda move: move[0].partition("/")[0]):
+                source.move(name, f"{target.path}/{name}")
+            self._mark_finished(_SWAP, swap["load"])
+
+    def _mark_finished(self, marker: str, load_id: str) -> None:
+        self.folder.move(marker, f"{self.folder.path}/{_FINISHED}/{load_id}")
 
 
 class Warehouse:
@@ -269,14 +247,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.path = str(path or scratch_folder(spark)).rstrip("/")
-        self._tables: dict[str, Table] = {}
 
     @classmethod
     def new(cls, spark: SparkSession, path: str | None = None) -> Warehouse:
         """A warehouse that must be empty, for a job that would add all its rows to it once more."""
         warehouse = cls(spark, path)
-        folder = Folder(spark, warehouse.path)
-        if folder.has("") and folder.names(""):
+        if Folder(spark, warehouse.path).names():
             raise FileExistsError(f"{warehouse.path} is not empty")
         return warehouse
 
@@ -284,6 +260,9 @@ class Warehouse:
         """The table of this name, such as ``waf`` or ``logs.waf``, whether or not it exists yet."""
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a table name")
-        if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{name}")
-        return self._tables[name]
+        return Table(self.spark, f"{self.path}/{name}")
+
+    def table_names(self) -> list[str]:
+        """The names of the tables that exist."""
+        names = filter(_TABLE_NAME.fullmatch, Folder(self.spark, self.path).names())
+        return [name for name in names if self.table(name).exists()]

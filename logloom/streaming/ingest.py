@@ -20,14 +20,14 @@ from logloom.functions.sql import identifiers, literal
 from logloom.operators.dedupe import first_per_key
 from logloom.operators.frames import cached, summarize, union_all
 from logloom.operators.processing import Rule
-from logloom.plans.ingest.loading import load_feeds
+from logloom.plans.ingest.loading import load_feeds, typed_rows
 from logloom.plans.logs import Logs
 from logloom.plans.syslog.processor import Counts, all_results, store_processed
 from logloom.sources.http import POSITION
 from logloom.sources.replay import replay
 from logloom.storage.hours import append_by_hour, read_around
-from logloom.storage.quarantine import QUARANTINE, quarantine, rejected_by, split_rejects, unrouted
-from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
+from logloom.storage.quarantine import QUARANTINE, quarantine, rejected_by, told_apart, unrouted
+from logloom.storage.tables import Load, Table, Warehouse
 from logloom.streaming.sink import for_each_load, stream_names
 
 # Gateway events that agree in all of these, and have a request id, are one event posted again.
@@ -84,8 +84,7 @@ def start_distinct_gateway(
 
     def handle(batch: DataFrame, load: Load) -> None:
         records = logs.with_table("http_batches", batch).records(GATEWAY.name, with_unrouted=True)
-        with cached(normalize(records, GATEWAY, keep_rejects=True)) as rows:
-            events, rejected = split_rejects(rows)
+        with told_apart(normalize(records, GATEWAY, keep_rejects=True)) as (events, rejected):
             shares = rejected_by(GATEWAY.name) | unrouted(records.source)
             quarantine(warehouse, records.with_originals(rejected), load, shares)
             append_by_hour(table, _not_yet_written(events, table), load, "timestamp")
@@ -114,14 +113,14 @@ def stream_resume_waf(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse.new(spark, output_dir)
     run_again = replay_feeds(Logs(spark, data_dir), warehouse, [WAF])
     run_again()
-    return warehouse.table(WAF.name).read().drop(EVENT_DATE)
+    return typed_rows(warehouse, WAF)
 
 
 def stream_ingest_cdn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the CDN's real-time log as the stream that it is."""
     warehouse = Warehouse.new(spark, output_dir)
     replay_feeds(Logs(spark, data_dir), warehouse, [CDN])
-    return warehouse.table(CDN.name).read().drop(EVENT_DATE)
+    return typed_rows(warehouse, CDN)
 
 
 def _fan_out(logs: Logs, warehouse: Warehouse, source: str) -> DataFrame:

@@ -20,7 +20,7 @@ from logloom.session import run_together
 from logloom.sources.replay import replay
 from logloom.storage.folders import materialize
 from logloom.storage.hours import append_by_hour, read_around
-from logloom.storage.tables import EVENT_DATE, Load, Table, Warehouse
+from logloom.storage.tables import EVENT_DATE, Layout, Load, Table, Warehouse
 from logloom.streaming.sink import for_each_load
 
 PAIRS_TABLE = "request_pairs"
@@ -77,7 +77,7 @@ def start_pairing(
                 within_seconds,
             )
             # Pairs come first: once the batch is among the earlier rows, it would meet itself twice.
-            warehouse.table(PAIRS_TABLE).append(pairs, load, time_column="waf_time")
+            warehouse.table(PAIRS_TABLE).append(pairs, load, Layout("waf_time"))
             run_together(
                 warehouse.spark,
                 [

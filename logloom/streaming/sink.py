@@ -20,8 +20,7 @@ _STARTING = threading.Lock()
 
 def stream_names(warehouse: Warehouse) -> list[str]:
     """The names of the queries that keep their progress in the warehouse."""
-    root = Folder(warehouse.spark, warehouse.path)
-    return root.names(_CHECKPOINTS) if root.has(_CHECKPOINTS) else []
+    return Folder(warehouse.spark, warehouse.path).names(_CHECKPOINTS)
 
 
 def for_each_load(

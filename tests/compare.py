@@ -31,6 +31,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(frame: DataFrame, metric: str) -> int:
+    """Run a frame that scans files once and does not shuffle, and give one of the scan's metrics."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(metric).value()
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC)

@@ -1,10 +1,12 @@
-"""Stopping a job at the worst moment: after it has written a table's files, and before they count."""
+"""Stopping a job at the worst moments: after a table has its rows and before it knows so, or between two renames."""
 
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
+from itertools import count
 from unittest.mock import patch
 
+from logloom.storage.folders import Folder
 from logloom.storage.tables import Table
 
 
@@ -12,13 +14,25 @@ class Stop(Exception):
     """Stands in for a crash."""
 
 
-def stop_before_publishing(name: str) -> AbstractContextManager:
-    """While active, every attempt to publish to the table ``name`` raises ``Stop``."""
-    publish = Table.publish
+def stop_before_finishing(name: str) -> AbstractContextManager:
+    """While active, every attempt to mark a write to the table ``name`` as finished raises ``Stop``."""
+    finish = Table._mark_finished
 
-    def publish_others(table: Table, *args, **options) -> None:
+    def finish_others(table: Table, *args) -> None:
         if table.folder.path.endswith(f"/{name}"):
             raise Stop(name)
-        publish(table, *args, **options)
+        finish(table, *args)
 
-    return patch.object(Table, "publish", publish_others)
+    return patch.object(Table, "_mark_finished", finish_others)
+
+
+def stop_after_moves(allowed: int) -> AbstractContextManager:
+    """While active, so many files or folders can be renamed, and the next attempt raises ``Stop``."""
+    move, moves = Folder.move, count()
+
+    def limited(folder: Folder, *args) -> None:
+        if next(moves) >= allowed:
+            raise Stop(allowed)
+        move(folder, *args)
+
+    return patch.object(Folder, "move", limited)

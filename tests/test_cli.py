@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -41,7 +42,7 @@ def test_options_that_a_job_does_not_take_are_refused(options):
         main(["run", "waf_host_picker", "--input", "unused", *options])
 
 
-def test_ingest_stream_and_maintain_share_a_table(landing, warehouse, tmp_path, capsys):
+def test_ingest_stream_and_maintain_share_a_table(landing, warehouse, tmp_path):
     logs = landing(cdn_records=cdn_records(cdn_line(0), cdn_line(-86_400)))
     arriving = str(tmp_path / "arriving")
     logs.table("cdn_records").write.parquet(f"{arriving}/cdn_records.parquet")
@@ -50,7 +51,6 @@ def test_ingest_stream_and_maintain_share_a_table(landing, warehouse, tmp_path,
     main(["stream", "--input", arriving, *target, "--bytes-per-batch", "1000000"])
     assert warehouse.table("cdn").read().count() == 4
 
-    capsys.readouterr()
     main(["maintain", "cdn", "--warehouse", warehouse.path, "--keep-from", "2024-03-02", "--drop-repeats"])
     assert warehouse.table("cdn").read().count() == 1
-    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert len(list(Path(warehouse.path, "_replaced").rglob("*.parquet"))) == 4

@@ -1,80 +1,182 @@
-"""Folders that keep receiving log files. All their content is made up."""
+"""Folders and buckets that keep receiving log files. All their content, whole or damaged, is made up."""
 
 from __future__ import annotations
 
 import gzip
 import json
 import os
-from unittest.mock import Mock, patch
+import time
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from logloom.cli import main
 from logloom.feeds.cdn import CDN
 from logloom.feeds.waf import WAF
-from logloom.plans.ingest.folders import ingest_folder
-from logloom.sources.files import folder_lines, folder_records, list_files
-from logloom.sources.records import TEXT
-from tests.builders import at, cdn_line, millis
-from tests.stops import Stop, stop_before_publishing
-
-
-def test_every_text_file_is_loaded_once_whatever_its_name_and_age(spark, warehouse, tmp_path):
-    folder = tmp_path / "cdn"
-    (folder / "_day").mkdir(parents=True)
-    (folder / "_day" / ".a").write_text(f"{cdn_line(pop='A')}\r\n\n \n{cdn_line(timestamp='soon')}")
-    os.utime(folder / "_day" / ".a", (0, at(7).timestamp()))
-    with stop_before_publishing("cdn"), pytest.raises(Stop):
+from logloom.sources.files import LogFolder
+from logloom.streaming.bucket import ingest_outcomes, start_bucket
+from logloom.streaming.folders import FILE_OUTCOMES, file_report, ingest_folder, start_folder
+from tests.builders import ROUTES, at, cdn_line, envelope, iso, millis
+from tests.stops import stop_before_finishing
+
+
+def event(action: str, **options) -> str:
+    return json.dumps({"timestamp": millis(0), "action": action, "requestId": "own"}, **options)
+
+
+@pytest.fixture
+def folder(tmp_path) -> Path:
+    (tmp_path / "back up+é").mkdir()
+    return tmp_path / "back up+é"
+
+
+@pytest.fixture
+def land(folder, tmp_path):
+    """Makes a file appear whole."""
+
+    def write(name: str, content: str | bytes, modified: float | None = None) -> None:
+        upload = tmp_path / "upload"
+        upload.write_bytes(content.encode() if isinstance(content, str) else content)
+        if modified is not None:
+            os.utime(upload, (0, modified))
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        upload.rename(folder / name)
+
+    return write
+
+
+def quarantined(warehouse, *columns: str) -> list:
+    return sorted(warehouse.table("quarantine").read().select(*columns).collect())
+
+
+def test_a_folder_of_json_files(spark, folder, land, warehouse):
+    land("day=1/a b%20.log", f"{event('A')}\r\n\r\ncut {{\r\n{event('B')}")
+    land("pretty.json", event("C", indent=2))
+    land("packed.log.gz", gzip.compress(event("D").encode()))
+    land("empty.log", "")
+    rows = ingest_folder(spark, str(folder), WAF, warehouse.path)
+    assert sorted(rows.select("waf_action", "file_path", "piece_pos", "waf_requestid").collect()) == [
+        ("A", "day=1/a b%20.log", 0, "own"),
+        ("B", "day=1/a b%20.log", 2, "own"),
+        ("C", "pretty.json", 0, "own"),
+        ("D", "packed.log.gz", 0, "own"),
+    ]
+    rejects = quarantined(warehouse, "source_id", "piece_pos", "reason", "raw")
+    assert rejects == [("day=1/a b%20.log", 1, "bad_json", "cut {")]
+
+
+def test_every_text_file_is_loaded_once_whatever_its_name_and_age(spark, folder, land, warehouse):
+    land("_day/.a", f"{cdn_line(pop='A')}\r\n\n \n{cdn_line(timestamp='soon')}", at(7).timestamp())
+    land("new.log", "\n")
+    with stop_before_finishing("cdn"), pytest.raises(StreamingQueryException, match="Stop"):
         ingest_folder(spark, str(folder), CDN, warehouse.path)
 
-    (folder / "old.gz").write_bytes(gzip.compress(f"{cdn_line(pop='B')}\n".encode() * 2))
-    os.utime(folder / "old.gz", (0, 0))
+    land("old.gz", gzip.compress(f"{cdn_line(pop='B')}\n".encode() * 2), modified=0)
     main(["files", str(folder), "--feed", "cdn", "--warehouse", warehouse.path])
-    with patch("logloom.plans.ingest.folders.folder_lines", side_effect=AssertionError("read again")):
-        rows = ingest_folder(spark, str(folder), CDN, warehouse.path).read()
+    with patch.object(LogFolder, "scan", side_effect=AssertionError("read again")):
+        rows = ingest_folder(spark, str(folder), CDN, warehouse.path)
 
     assert sorted(rows.select("pop", "file_path", "piece_pos", "ingest_latency").collect()) == [
         ("A", "_day/.a", 0, 7),
         ("B", "old.gz", 0, None),
         ("B", "old.gz", 1, None),
     ]
-    assert sorted(warehouse.table("quarantine").read().select("source_id", "piece_pos", "reason", "raw").collect()) == [
+    assert quarantined(warehouse, "source_id", "piece_pos", "reason", "raw") == [
         ("_day/.a", 2, "bad_fields", " "),
         ("_day/.a", 3, "bad_time", cdn_line(timestamp="soon")),
     ]
 
 
-def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path):
-    lines = ["{" + "é" * (number % 40) + "\t" if number % 7 else "" for number in range(1, 300)]
-    (tmp_path / "large.tsv").write_text("\n".join(lines), encoding="utf-8")
-    records = folder_lines(spark, str(tmp_path), list_files(spark, str(tmp_path)), "files", bytes_per_task=1999)
-    found = records.frame.orderBy("record_id").select("piece_pos", TEXT).collect()
-    assert found == [(number, line) for number, line in enumerate(lines) if line]
-
-
-@pytest.mark.parametrize(("first_bytes", "between"), [(2**20 + 9, []), (2**20 - 1, []), (20, ["cut off"])])
-def test_json_lines_are_shared_by_tasks_however_they_begin(spark, tmp_path, first_bytes, between):
-    # Made-up events: a first one that fills a block, or a damaged line after each.
-    events = [json.dumps({"n": "x" * (size - 9)}) for size in (first_bytes, *[2**15] * 40)]
-    lines = [line for event in events for line in (event, *between)]
-    (tmp_path / "lines.log").write_text("\n".join(lines))
-    pretty = json.dumps({"list": list(map(json.loads, events))}, indent=1)
-    (tmp_path / "pretty.json.gz").write_bytes(gzip.compress(pretty.encode()))
-    records = folder_records(spark, str(tmp_path), list_files(spark, str(tmp_path)), "files", bytes_per_task=2**17)
-    rows = records.frame.selectExpr("file_path", "piece_pos", TEXT, "spark_partition_id() AS task").collect()
-    expected = [*(("lines.log", *line) for line in enumerate(lines)), ("pretty.json.gz", 0, pretty)]
-    assert sorted(row[:3] for row in rows) == expected
-    assert len({row.task for row in rows if row.file_path == "lines.log"}) > 3
-
-
-def test_a_continuous_run_takes_the_files_that_land_meanwhile(spark, warehouse, tmp_path):
-    folder = tmp_path / "waf"
-    folder.mkdir()
-
-    def land_then_stop(seconds: float) -> bool:
-        landed = (folder / "a.json").exists()
-        (folder / "a.json").write_text(json.dumps({"timestamp": millis(0), "action": "BLOCK"}, indent=2))
-        return landed
-
-    table = ingest_folder(spark, str(folder), WAF, warehouse.path, every_seconds=60, stop=Mock(wait=land_then_stop))
-    assert table.read().select("file_path", "waf_action").collect() == [("a.json", "BLOCK")]
+def test_no_name_is_passed_over_but_real_checksum_files_are(spark, folder, land, warehouse):
+    spark.sql(f"SELECT '{event('A')}'").write.text(str(folder / "spark"))
+    names = [f"spark/{file.name}" for file in folder.glob("spark/part-*")]
+    for more in (["a.log", "b.log", "_day/d.log"], [".a.log.crc", "_metadata", "e._COPYING_", "_x=1/12:00.log"]):
+        for name in more:
+            land(name, event("A"))
+        names += more
+        start_folder(str(folder), WAF, warehouse, files_per_batch=2).awaitTermination()
+        assert sorted(row.file_path for row in warehouse.table("waf").read().collect()) == sorted(names)
+    assert list(folder.glob("spark/.*.crc")) and quarantined(warehouse, "raw") == []
+
+
+def test_bad_files_are_quarantined_once_and_hold_up_no_other(spark, folder, land, warehouse, tmp_path):
+    whole = gzip.compress("\n".join(event(str(n)) for n in range(5000)).encode())
+    land("cut.log.gz", whole[: len(whole) // 2])
+    land("plain.gz", f"{event('A')}\n7")
+    land("vanishing.log", event("B"))
+    land("_vanishing.log", event("B"))
+    with patch.object(LogFolder, "scan", side_effect=OSError("Stop")), pytest.raises(StreamingQueryException):
+        ingest_folder(spark, str(folder), WAF, warehouse.path)
+
+    for name in ("vanishing.log", "_vanishing.log"):
+        (folder / name).rename(tmp_path / name)
+    land("resent.log", whole)
+    land("empty.gz", "")
+    for _ in range(2):
+        assert ingest_folder(spark, str(folder), WAF, warehouse.path).count() == 5001
+    assert sorted(file_report(warehouse, "waf_files", [WAF]).drop("problem").collect()) == [
+        ("_vanishing.log", "bad_file", 0, 0),
+        ("cut.log.gz", "bad_file", 0, 0),
+        ("empty.gz", "loaded", 0, 0),
+        ("plain.gz", "loaded", 1, 1),
+        ("resent.log", "loaded", 5000, 0),
+        ("vanishing.log", "bad_file", 0, 0),
+    ]
+    assert quarantined(warehouse, "file_path", "reason", "raw") == [
+        ("_vanishing.log", "bad_file", "vanished"),
+        ("cut.log.gz", "bad_file", "damaged gzip: Truncated compressed stream"),
+        ("plain.gz", "bad_json", "7"),
+        ("vanishing.log", "bad_file", "vanished"),
+    ]
+    assert (folder / "cut.log.gz").read_bytes() == whole[: len(whole) // 2]
+
+
+def test_a_continuous_run_takes_the_files_that_land_meanwhile(folder, land, warehouse):
+    query, outcomes = start_folder(str(folder), WAF, warehouse, "1 second"), warehouse.table(FILE_OUTCOMES)
+    try:
+        for done, name in enumerate([None, "a.json", ".hidden"]):
+            if name:
+                land(name, event("BLOCK", indent=2))
+            deadline = time.monotonic() + 120
+            while len(outcomes.input_loads()) <= done:
+                assert time.monotonic() < deadline and not query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert sorted(row.file_path for row in warehouse.table("waf").read().collect()) == [".hidden", "a.json"]
+
+
+def test_a_bucket_feeds_all_tables_and_outlives_a_stop(landing, folder, land, warehouse):
+    logs, request = landing(feed_routes=ROUTES), json.dumps([{"timestamp": iso(0)}, {}])
+    land("cdn_records/2024/03/a.gz", gzip.compress(f"{cdn_line()}\r\n\nshort\n{cdn_line(-1)}".encode()))
+    land("cdn_records/cut.gz", gzip.compress(cdn_line().encode())[:20])
+    land("deliveries/day=2/feed=waf/a", f"{envelope(event('A'), event('B'))}\n{{")
+    land("deliveries/feed=__HIVE_DEFAULT_PARTITION__/a", envelope(event("C")))
+    land("deliveries/feed=waf", envelope(event("D")))
+    land("http_batches/table_name=api/a", request)
+    land("notes.txt", "hello")
+    with stop_before_finishing("gateway"), pytest.raises(StreamingQueryException, match="Stop"):
+        start_bucket(str(folder), logs, warehouse).awaitTermination()
+
+    land("http_batches/table_name=trial%2Fa%3Db/transform_name=main/_b", request)
+    land("http_batches/table_name=trial%2Fa%3Db/transform_name=/c", request)
+    main(["bucket", str(folder), "--routes", logs.folder, "--warehouse", warehouse.path])
+    found = ingest_outcomes(logs, warehouse).selectExpr("source", "outcome", "feed", "day(event_date)", "row_count")
+    assert sorted(found.where("outcome = 'stored'").collect()) == [
+        ("cdn_records", "stored", "cdn", 1, 1),
+        ("cdn_records", "stored", "cdn", 2, 1),
+        ("deliveries", "stored", "waf", 2, 2),
+        ("http_batches", "stored", "gateway", 2, 2),
+    ]
+    assert quarantined(warehouse, "file_path", "reason", "raw") == [
+        ("cdn_records/2024/03/a.gz", "bad_fields", "short"),
+        ("cdn_records/cut.gz", "bad_file", "damaged gzip: Truncated compressed stream"),
+        ("deliveries/day=2/feed=waf/a", "bad_envelope", "{"),
+        ("deliveries/feed=__HIVE_DEFAULT_PARTITION__/a", "unrouted", envelope(event("C"))),
+        ("deliveries/feed=waf", "unrouted", envelope(event("D"))),
+        ("http_batches/table_name=api/a", "bad_time", request),
+        ("http_batches/table_name=trial%2Fa%3Db/transform_name=/c", "unrouted", request),
+        ("http_batches/table_name=trial%2Fa%3Db/transform_name=main/_b", "bad_time", request),
+        ("notes.txt", "unrouted", "hello"),
+    ]

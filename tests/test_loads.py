@@ -26,7 +26,7 @@ from logloom.sources.records import line_records
 from logloom.storage.tables import Load, Warehouse
 from tests.builders import ROUTES, at, batch, cdn_line, cdn_records, delivery, encoded, iso, millis, syslog_records
 from tests.compare import rows_of
-from tests.stops import Stop, stop_before_publishing
+from tests.stops import Stop, stop_before_finishing
 
 DAY = 86_400
 LINE = "Jan 5 01:02:03 web1 sshd[42]: hello"
@@ -41,7 +41,7 @@ def test_a_restarted_ingest_loses_and_repeats_nothing(spark, landing, warehouse)
         cdn_records=cdn_records(cdn_line(), "short"),
         deliveries=[delivery(1, "waf", waf_event("a"), waf_event("late", -DAY), {}), delivery(2, "other")],
     )
-    with stop_before_publishing("waf"), pytest.raises(Stop):
+    with stop_before_finishing("waf"), pytest.raises(Stop):
         ingest_all_feeds(spark, logs.folder, warehouse.path, ["cdn", "waf"])
     for spelling in (logs.folder, f"file:{logs.folder}/"):
         report = ingest_all_feeds(spark, spelling, warehouse.path, ["cdn", "waf"])
@@ -68,7 +68,7 @@ def test_a_task_that_dies_midway_costs_and_repeats_nothing(spark, landing, wareh
     assert table.read().count() == warehouse.table("quarantine").read().count() == 50
 
 
-def test_an_ingest_that_drops_records_publishes_nothing(spark, landing, warehouse):
+def test_an_ingest_that_drops_records_writes_nothing(spark, landing, warehouse):
     logs = landing(cdn_records=cdn_records(cdn_line(), cdn_line()))
     normalize = loading.normalize
     lossy = patch.object(loading, "normalize", lambda *args, **options: normalize(*args, **options).where("rand() > 1"))
@@ -79,7 +79,7 @@ def test_an_ingest_that_drops_records_publishes_nothing(spark, landing, warehous
 
 def test_several_tasks_share_a_load_and_each_date_gets_one_file(spark, sample, tmp_path):
     ingest_cdn(spark, sample, str(tmp_path))
-    files = list((tmp_path / CDN.name).glob("write=*/event_date=*/part-*.parquet"))
+    files = list((tmp_path / CDN.name).glob("event_date=*/load_id=*/part-*.parquet"))
     tasks = {file.name.split("-")[1] for file in files}
     assert len(files) == len({file.parent for file in files})
     assert len(tasks) > 2
@@ -113,7 +113,7 @@ def test_absurd_sizes_do_not_fail_a_report(spark, landing):
 def test_the_quarantine_is_divided_by_source_and_reason(spark, landing, warehouse):
     logs = landing(cdn_records=cdn_records(None), syslog_records=syslog_records("?"), http_batches=[batch(1)])
     quarantine_rejects(spark, logs.folder, warehouse.path)
-    assert set(warehouse.table("quarantine").version().partitions) == {
+    assert set(warehouse.table("quarantine").folder.matches("source=*/reason=*")) == {
         "source=cdn_records/reason=bad_fields",
         "source=http_batches/reason=unrouted",
         "source=syslog_records/reason=ProcessingFailed",
@@ -137,7 +137,7 @@ def test_the_processor_takes_a_callers_rule(landing, warehouse):
 def test_a_replay_can_stop_and_be_repeated(landing, warehouse):
     rows = syslog_records(LINE, f"<34>{LINE}", f"<192>{LINE}")
     store_processed(warehouse, landing(syslog_records=rows + rows[1:2]).table("syslog_records"), Load("in"))
-    with stop_before_publishing(FAILED_TABLE), pytest.raises(Stop):
+    with stop_before_finishing(FAILED_TABLE), pytest.raises(Stop):
         replay_failed(warehouse)
     for _ in range(2):
         replay_failed(warehouse)

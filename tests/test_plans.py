@@ -16,6 +16,7 @@ from logloom.plans.logs import Logs
 from logloom.plans.waf.dashboard import View, requests_by
 from logloom.plans.waf.saved_views import view_counts
 from logloom.sources.envelopes import delivery_records
+from logloom.storage.tables import Layout
 from tests.builders import at
 from tests.compare import plan_of
 
@@ -84,7 +85,7 @@ def test_rank_limits_apply_before_the_shuffle(spark, tiny, name):
 def test_a_panel_reads_only_its_dates_rows_and_columns(spark, tiny, warehouse, setting):
     setting("spark.sql.maxMetadataStringLength", "2000")
     table = warehouse.table("waf")
-    table.append(Logs(spark, tiny).table("waf_log"), time_column="timestamp")
+    table.append(Logs(spark, tiny).table("waf_log"), layout=Layout("timestamp"))
     plan = plan_of(requests_by(table.read(), View.two_days_to(at(0), request_method=["GET"]), "waf_action"))
     assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-02-29", plan)
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp.*EqualTo\(request_method,GET\)", plan)

@@ -13,10 +13,10 @@ from logloom.plans.ingest.loading import load_arrivals
 from logloom.plans.logs import Logs, MissingInput
 from logloom.plans.upkeep.reloads import reingest_changed_transform, reload_dates
 from logloom.statements import statement
-from logloom.storage.tables import Load
+from logloom.storage.tables import Layout, Load
 from tests.builders import ROUTES, at, batch, delivery, iso, millis
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.stops import Stop, stop_before_publishing
+from tests.stops import Stop, stop_before_finishing
 
 FIRST = date(2024, 3, 2)
 
@@ -27,7 +27,7 @@ def test_the_reloaded_table_matches_its_statement_apart_from_the_catch_all(spark
     assert_same_rows(reingest_changed_transform(spark, folder).drop("catch_all"), expected)
 
 
-def test_a_reload_swaps_its_dates_at_once_and_recovers_their_rejects(spark, landing, warehouse):
+def test_a_reload_swaps_whole_dates_and_recovers_their_rejects(spark, landing, warehouse):
     extras = {"zone": "z", "cache": {"age": "7", "tiers": ["a", {}, 1.5]}, "other": 1}
     times = {
         "earlier": iso(-1),
@@ -41,12 +41,13 @@ def test_a_reload_swaps_its_dates_at_once_and_recovers_their_rejects(spark, land
     folder = landing(deliveries=[delivery(1, "packager_egress", *events)]).folder
     table = warehouse.table("packager_egress")
     assert reingest_changed_transform(spark, folder, warehouse.path, first=date.max).count() == 2
-    before = table.version().partitions
+    before = table.folder.matches("event_date=2024-03-01/*/*")
 
-    with stop_before_publishing("packager_egress"), pytest.raises(Stop):
+    with stop_before_finishing("packager_egress"), pytest.raises(Stop):
         reingest_changed_transform(spark, folder, warehouse.path, first=FIRST)
-    assert table.version().partitions == before
-    with stop_before_publishing("quarantine"), pytest.raises(Stop):
+    versions = spark.read.parquet(table.folder.path).selectExpr("day(event_date)", "transform_version")
+    assert sorted(versions.collect()) == [(1, 1), (2, 2), (2, 2)]
+    with stop_before_finishing("quarantine"), pytest.raises(Stop):
         reingest_changed_transform(spark, folder, warehouse.path, first=FIRST)
 
     rows = reingest_changed_transform(spark, folder, warehouse.path, first=FIRST).orderBy("piece_pos")
@@ -57,7 +58,7 @@ def test_a_reload_swaps_its_dates_at_once_and_recovers_their_rejects(spark, land
         ("reloaded", 2, at(0), "z", 7, ["a", None, "1.5"], '{"other":1}'),
         ("recovered", 2, at(1800.001), "z", 7, ["a", None, "1.5"], '{"other":1}'),
     ]
-    assert table.version().partitions["event_date=2024-03-01"] == before["event_date=2024-03-01"]
+    assert table.folder.matches("event_date=2024-03-01/*/*") == before
     assert sorted(row.piece_pos for row in warehouse.table("quarantine").read().collect()) == [3, 4, 5]
 
 
@@ -86,8 +87,8 @@ def test_a_reload_quarantines_what_it_drops_and_leaves_new_files_to_the_ingest(s
 
 def test_a_table_with_rows_from_elsewhere_is_not_reloaded(spark, landing, warehouse):
     rows = spark.sql("SELECT current_timestamp() AS timestamp")
-    warehouse.table("packager_egress").append(rows, Load("a stream"), time_column="timestamp")
-    with pytest.raises(MissingInput, match="a stream"):
+    warehouse.table("packager_egress").append(rows, Load("a stream"), Layout("timestamp"))
+    with pytest.raises(MissingInput, match="not filled from"):
         reload_dates(landing(), warehouse, PACKAGER_EGRESS, FIRST)
 
 

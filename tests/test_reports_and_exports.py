@@ -21,7 +21,7 @@ from logloom.plans.waf.dashboard import waf_latest_logs
 from logloom.statements import statement
 from logloom.storage.tables import Warehouse
 from tests.builders import ROUTES, at, batch, cdn_line, cdn_records, entries, iso
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, scanned
 
 DAY = 86_400
 ONE_DAY = Period(at(0), at(DAY))
@@ -42,7 +42,7 @@ def test_reports_see_only_the_events_of_their_period(spark, landing, warehouse):
     days = {(row.report, row.event_date.day): (row.row_count, row.total) for row in summary}
     for report in ("cdn_traffic_hourly", "gateway_route_health"):
         assert [days.get((report, day)) for day in (1, 2, 3)] == [None, (1, 2), (1, 1)]
-    assert not any("2024-03-01" in file for file in Logs(spark, warehouse.path, ONE_DAY).rows(CDN).inputFiles())
+    assert scanned(Logs(spark, warehouse.path, ONE_DAY).rows(CDN), "numPartitions") == 2
 
     store_dictionaries(logs, warehouse)
     others = run_reports(warehouse, ONE_DAY, set(REPORTS) - {report for report, _ in days})

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import gzip
 import json
+from pathlib import Path
 
 import pytest
 
-from logloom.feeds.cdn import CDN
-from logloom.feeds.normalize import normalize
-from logloom.plans.ingest.feeds import ingest_waf_folder
+from logloom.plans.ingest.feeds import ingest_cdn
 from logloom.plans.ingest.raw import route_http_batches
 from logloom.sources.envelopes import POSITION, unwrap
-from logloom.sources.files import folder_lines, folder_records, list_files
-from logloom.sources.records import TEXT
 from logloom.sources.replay import portions
-from logloom.storage.arrivals import ChangedInput
-from tests.builders import ROUTES, at, batch, cdn_line, encoded, envelope, millis
+from logloom.storage.taken import ChangedInput
+from tests.builders import ROUTES, at, batch, cdn_line, cdn_records, encoded, envelope, millis, write_landing
 from tests.compare import rows_of
 
 
@@ -69,67 +65,17 @@ def test_routed_events_are_filed_apart_and_the_rest_quarantined(spark, landing,
         (3, "unrouted", None),
     ]
     folders = {"destination=api+main", "destination=api+spots", "destination=rejected"}
-    assert set(warehouse.table("posted_events").version().partitions) == folders
+    assert set(warehouse.table("posted_events").partitions()) == folders
     quarantined = warehouse.table("quarantine").read().select("source_id", "record_pos", "reason", "raw").collect()
     assert sorted(quarantined) == [("1", 1, "bad_json", batches[0]["body"]), ("3", None, "unrouted", "[{}]")]
 
 
-def test_a_folder_of_json_files(spark, tmp_path, warehouse):
-    def event(action: str, **options) -> str:
-        return json.dumps({"timestamp": millis(0), "action": action, "requestId": "own"}, **options)
-
-    folder = tmp_path / "back up+é"
-    (folder / "day=1").mkdir(parents=True)
-    (folder / "day=1" / "a b%20.log").write_bytes(f"{event('A')}\r\n\r\ncut {{\r\n{event('B')}".encode())
-    (folder / "pretty.json").write_text(event("C", indent=2))
-    (folder / "packed.log.gz").write_bytes(gzip.compress(event("D").encode()))
-    (folder / "empty.log").write_text("")
-
-    rows = ingest_waf_folder(spark, str(folder), warehouse.path)
-    assert sorted(rows.select("waf_action", "file_path", "piece_pos", "waf_requestid").collect()) == [
-        ("A", "day=1/a b%20.log", 0, "own"),
-        ("B", "day=1/a b%20.log", 2, "own"),
-        ("C", "pretty.json", 0, "own"),
-        ("D", "packed.log.gz", 0, "own"),
-    ]
-    quarantined = warehouse.table("quarantine").read().select("source_id", "piece_pos", "reason", "raw")
-    assert quarantined.collect() == [("day=1/a b%20.log", 1, "bad_json", "cut {")]
-
-
-def test_a_growing_folder_loses_no_file_whatever_its_name(spark, tmp_path, warehouse):
-    folder, names = tmp_path / "files", ["a.log", "_b.log", ".c.log", "_day/d.log", "late.log"]
-    (folder / "_day").mkdir(parents=True)
-    for present in (4, 5, 5):
-        for name in names[:present]:
-            (folder / name).write_text(json.dumps({"timestamp": millis(0)}))
-        rows = ingest_waf_folder(spark, str(folder), warehouse.path)
-        assert sorted(row.file_path for row in rows.collect()) == sorted(names[:present])
-    (folder / "a.log").write_text("rewritten")
-    with pytest.raises(ChangedInput, match="a.log"):
-        ingest_waf_folder(spark, str(folder), warehouse.path)
-
-
-def test_a_large_file_is_shared_by_tasks_and_keeps_its_positions(spark, tmp_path):
-    lines = [json.dumps({"n": "é" * (n % 40)}, ensure_ascii=False) for n in range(300)]
-    pretty = json.dumps({"list": [{"n": n} for n in range(300)]}, indent=1)
-    (tmp_path / "lines.log").write_bytes(
-        "".join(line + ("\n", "\r\n \n")[n % 2] for n, line in enumerate(lines)).encode()
-    )
-    (tmp_path / "pretty.json").write_text(pretty)
-    records = folder_records(spark, str(tmp_path), list_files(spark, str(tmp_path)), "files", bytes_per_task=997)
-    rows = records.frame.selectExpr("file_path", "piece_pos", TEXT, "spark_partition_id() AS task").collect()
-    assert sorted(row[:3] for row in rows) == [
-        *(("lines.log", *line) for line in enumerate(lines)), ("pretty.json", 0, pretty)
-    ]
-    assert len({row.task for row in rows}) > 5
-
-
-def test_cdn_lines_from_files(spark, tmp_path):
-    (tmp_path / "lines").mkdir()
-    (tmp_path / "lines" / "a.tsv").write_text(f"#Version: 1.0\n{cdn_line(1, pop='X')}\r\n{cdn_line(2, pop='Y')}\n")
-    folder = str(tmp_path / "lines")
-    rows = normalize(folder_lines(spark, folder, list_files(spark, folder), "files"), CDN.only(["pop"])).collect()
-    assert [row.pop for row in rows] == ["X", "Y"] and rows[0].record_id < rows[1].record_id
+def test_a_landing_file_that_changes_after_its_load_is_noticed(spark, landing, warehouse):
+    logs = landing(cdn_records=cdn_records(cdn_line()))
+    ingest_cdn(spark, logs.folder, warehouse.path)
+    write_landing(Path(logs.folder), {"cdn_records": cdn_records(cdn_line(), cdn_line(1))})
+    with pytest.raises(ChangedInput, match="cdn_records.parquet"):
+        ingest_cdn(spark, logs.folder, warehouse.path)
 
 
 def test_portions_hold_every_row_once(spark):

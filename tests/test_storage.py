@@ -1,72 +1,123 @@
-"""Tables take a load once, survive a stop at any point, and never lose a file."""
+"""Tables are plain Parquet folders that take a load once, survive a stop at any point, and never lose a file."""
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import duckdb
+import pyarrow.parquet
 import pytest
 
 from logloom.storage.folders import SHARED_FOLDER, materialize, scratch_folder
 from logloom.storage.hours import append_by_hour, read_around
 from logloom.storage.merge import maintain, merge_by_date
-from logloom.storage.tables import ConcurrentChange, Load, Table, Warehouse, folder_name
+from logloom.storage.tables import REPLACED, ConcurrentChange, Layout, Load, Table, Warehouse, folder_name
 from tests.builders import at
-from tests.compare import rows_of
-from tests.stops import Stop, stop_before_publishing
+from tests.compare import plan_of, rows_of, scanned
+from tests.stops import Stop, stop_after_moves, stop_before_finishing
 
 DAY = 86_400
+BY_TIME = Layout("t")
 
 
 @pytest.fixture
 def events(spark):
-    return lambda *rows: spark.createDataFrame([(key, at(seconds)) for key, seconds in rows], "key string, t timestamp")
+    def frame(*rows):
+        schema = pyarrow.schema({"key": pyarrow.string(), "t": pyarrow.timestamp("us", "UTC")})
+        return spark.createDataFrame(pyarrow.Table.from_pylist([{"key": k, "t": at(s)} for k, s in rows], schema))
+
+    return frame
 
 
 def files_in(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
-def test_a_load_is_taken_once_also_by_a_later_run(spark, events, warehouse):
-    for number in (0, 1, 2, 3, 4, 1, 4):
-        Warehouse(spark, warehouse.path).table("t").append(events(("a", 0)), Load("in", number), time_column="t")
-    assert warehouse.table("t").read().count() == warehouse.table("t").version().number == 5
+def keys_in(table: Table) -> list[str]:
+    """The table's keys, on which the library, Spark's plain reader, Arrow and DuckDB must all agree."""
+    folder, own = table.folder.path, sorted(row.key for row in table.read().collect())
+    assert sorted(row.key for row in table.spark.read.parquet(folder).collect()) == own
+    if own:
+        assert sorted(pyarrow.parquet.read_table(folder)["key"].to_pylist()) == own
+        assert sorted(key for (key,) in duckdb.sql(f"SELECT key FROM '{folder}/**/*.parquet'").fetchall()) == own
+    return own
+
+
+def test_a_load_is_taken_once_also_by_a_later_run_and_after_compaction(spark, events, warehouse):
+    for number in (0, 1, 2, 1, 2):
+        Warehouse(spark, warehouse.path).table("t").append(events((str(number), 0)), Load("in", number), BY_TIME)
+    table = warehouse.table("t")
+    maintain(table)
+    table.append(events(("0", 0)), Load("in", 0), BY_TIME)
+    assert keys_in(table) == ["0", "1", "2"]
 
 
-def test_a_stop_before_publishing_leaves_no_trace(events, warehouse):
+def test_a_stopped_load_is_replaced_by_its_next_attempt_even_on_other_dates(events, warehouse):
     table = warehouse.table("t")
-    table.append(events(("a", 0)), time_column="t")
-    with stop_before_publishing("t"), pytest.raises(Stop):
-        table.append(events(("b", 0)), Load("in"), time_column="t")
-    assert table.read().count() == len(table.unused_folders()) == 1
-    table.append(events(("b", 0)), Load("in"), time_column="t")
-    assert sorted(row.key for row in table.read().collect()) == ["a", "b"]
+    table.append(events(("a", 0)), layout=BY_TIME)
+    with stop_before_finishing("t"), pytest.raises(Stop):
+        table.append(events(("b", 0), ("gone", DAY)), Load("in"), BY_TIME)
+    maintain(table)
+    assert [row.key for row in table.read(finished_only=True).collect()] == ["a"]
+    table.append(events(("b", 0)), Load("in"), BY_TIME)
+    assert keys_in(table) == ["a", "b"]
+
+
+def test_a_late_load_writes_no_more_bookkeeping_than_an_early_one(events, warehouse):
+    def bookkeeping() -> set[tuple]:
+        files = (file for file in Path(warehouse.path).rglob("*") if file.is_file() and ".parquet" not in file.name)
+        return {(file, file.stat().st_mtime_ns, file.stat().st_size) for file in files}
 
+    table, written = warehouse.table("t"), []
+    for number in range(12):
+        before = bookkeeping()
+        table.append(events(("a", number * DAY)), Load("stream", number), BY_TIME)
+        written.append(sorted(size for *_, size in bookkeeping() - before))
+    assert written[1] == written[-1] and sum(written[-1]) < 20
 
-def test_new_columns_are_welcome_but_new_types_and_times_are_not(events, warehouse):
+
+def test_new_columns_are_welcome_but_new_types_and_times_are_not(spark, events, warehouse):
     table = warehouse.table("t")
-    table.append(events(("a", 0)), time_column="t")
-    table.append(events(("b", 0)).selectExpr("*", "1 AS extra"), time_column="t")
-    assert sorted(table.read().select("key", "extra").collect()) == [("a", None), ("b", 1)]
+    table.append(events(("a", 0)), layout=BY_TIME)
+    table.append(events(("b", DAY)).selectExpr("*", "1 AS extra"), layout=BY_TIME)
+    for rows in (table.read(), spark.read.parquet(table.folder.path)):
+        assert sorted(rows.select("key", "extra").collect()) == [("a", None), ("b", 1)]
     with pytest.raises(TypeError, match="extra"):
-        table.append(events(("c", 0)).selectExpr("*", "'1' AS extra"), time_column="t")
+        table.append(events(("c", 0)).selectExpr("*", "'1' AS extra"), layout=BY_TIME)
     with pytest.raises(ValueError, match="primary time"):
         table.append(events(("c", 0)))
+    assert keys_in(table) == ["a", "b"]
+
+
+def test_the_primary_time_is_column_metadata_even_without_rows(spark, events, warehouse):
+    table = warehouse.table("t")
+    table.append(events(), layout=BY_TIME)
+    assert spark.read.parquet(table.folder.path).schema["t"].metadata == {"primary_time": True}
+    assert keys_in(table) == []
+    warehouse.table("copy").append(table.read())
+    assert (table.layout().time_column, warehouse.table("copy").layout().time_column) == ("t", None)
 
 
-def test_a_time_range_reads_only_its_dates(spark, events, warehouse):
-    warehouse.table("db.t").append(events(*((str(day), day * DAY) for day in range(5))), time_column="t")
+def test_spark_prunes_the_dates_outside_a_time_range(spark, events, warehouse, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    warehouse.table("db.t").append(events(*((str(day), day * DAY) for day in range(5))), layout=BY_TIME)
     rows = Table(spark, f"{warehouse.path}/db.t").read_between(at(DAY + 1), at(3 * DAY))
+    assert scanned(rows, "numFiles") == 3
     assert sorted(row.key for row in rows.collect()) == ["2", "3"]
-    assert {Path(file).parent.name[-2:] for file in rows.inputFiles()} == {"03", "04", "05"}
+    assert re.search(r"\(1 paths\).*PartitionFilters: \[[^]]*>= 2024-03-03[^]]*<= 2024-03-05", plan_of(rows))
     assert warehouse.table("db.t").read_between(at(-9 * DAY), at(-8 * DAY)).count() == 0
 
 
-def test_the_number_of_files_follows_the_data_and_not_the_tasks(events, warehouse):
-    table = warehouse.table("t")
-    table.append(events(*((str(n), n % 8 * DAY) for n in range(2000))).repartition(32), time_column="t")
-    assert len(files_in(warehouse.path)) == 8
+def test_files_follow_the_data_and_not_the_tasks_and_are_in_time_order(events, warehouse):
+    rows = events(*((str(n % 2), n % 4 * DAY + n * 7919 % 5000) for n in range(2000))).repartition(32)
+    warehouse.table("t").append(rows, layout=Layout("t", ["key"]))
+    times = [pyarrow.parquet.ParquetFile(file).read()["t"].to_pylist() for file in files_in(warehouse.path)]
+    assert len(times) == 4 and all(some == sorted(some) for some in times)
 
 
 def test_different_texts_get_different_folders(spark):
@@ -99,47 +150,64 @@ def test_a_merge_rewrites_only_the_dates_it_touches(events, warehouse):
 
     table = warehouse.table("t")
     merge_by_date(table, events(("moves", 0), ("stays", DAY)), ["key"], "t", newest)
-    before = table.version().partitions
+    before = files_in(table.folder.path)
     merge_by_date(table, events(("moves", 2 * DAY)), ["key"], "t", newest)
-    after = table.version().partitions
-    assert sorted(after) == ["event_date=2024-03-03", "event_date=2024-03-04"]
-    assert after["event_date=2024-03-03"] == before["event_date=2024-03-03"]
+    after = files_in(table.folder.path)
+    assert sorted((file.parts[-3][-2:], file in before) for file in after) == [("03", True), ("04", False)]
+    assert keys_in(table) == ["moves", "stays"]
+
+
+def test_a_merge_that_stops_between_any_two_renames_counts_once(events, warehouse):
+    def add_up(rows):
+        return rows.groupBy("key", "t").sum("n").toDF("key", "t", "n")
+
+    table, changes = warehouse.table("t"), events(("a", 0), ("b", DAY)).selectExpr("*", "1L AS n")
+    merge_by_date(table, changes, ["key", "t"], "t", add_up, Load())
+    for moves in count():
+        try:
+            with stop_after_moves(moves):
+                merge_by_date(table, changes, ["key", "t"], "t", add_up, Load("in", moves))
+            break
+        except Stop:
+            assert [row.n for row in table.read().collect()] in ([moves + 1] * 2, [moves + 2] * 2)
+            merge_by_date(table, changes, ["key", "t"], "t", add_up, Load("in", moves))
+    assert moves >= 5 and [row.n for row in table.read().collect()] == [moves + 2] * 2
+    assert keys_in(table) == ["a", "b"]
 
 
 def test_a_rewrite_does_not_swallow_a_load_that_came_meanwhile(events, warehouse):
-    table = warehouse.table("t")
-    table.append(events(("a", 0)), time_column="t")
-    read = table.version()
-    rewritten = table.draft(table.read(), time_column="t")
-    table.append(events(("b", 0)), time_column="t")
-    with pytest.raises(ConcurrentChange):
-        table.publish(rewritten, replacing=read.partitions, based_on=read)
-    table.publish(rewritten, replacing=read.partitions)
-    with pytest.raises(ConcurrentChange):
-        table.publish(rewritten, replacing=read.partitions)
-    assert sorted(row.key for row in table.read().collect()) == ["a", "b"]
+    table, writer = warehouse.table("t"), Table._writer
+
+    def after_another_load(self, rows, shares, layout):
+        if not next(iter(shares)).startswith(Load.kind):
+            table.append(events(("meanwhile", 0)), layout=BY_TIME)
+        return writer(self, rows, shares, layout)
+
+    table.append(events(("a", 0)), layout=BY_TIME)
+    with patch.object(Table, "_writer", after_another_load):
+        maintain(table)
+        with pytest.raises(ConcurrentChange):
+            table.replace(table.partitions(), table.read())
+    assert keys_in(table) == ["a", "meanwhile", "meanwhile"]
 
 
 def test_maintenance(events, warehouse):
     table = warehouse.table("t")
     for _ in range(2):
-        table.append(events(("old", -DAY), ("a", 0), ("a", 1), (None, 0)), time_column="t")
-    written = files_in(warehouse.path)
-    with stop_before_publishing("t"), pytest.raises(Stop):
-        maintain(table, date(2024, 3, 2), drop_repeats=True)
-    assert table.read().count() == 8
+        table.append(events(("old", -DAY), ("a", 0), ("a", 1), (None, 0)), layout=BY_TIME)
+    written = {file.parts[-3:] for file in files_in(warehouse.path)}
+    with stop_after_moves(2), pytest.raises(Stop):
+        maintain(table)
+    assert (table.read().count(), len(files_in(table.folder.path))) == (8, 2)
 
-    maintain(table)
-    assert (table.read().count(), len(table.read().inputFiles())) == (8, 2)
     maintain(table, date(2024, 3, 2), drop_repeats=True)
-    assert (table.read().count(), len(table.read().inputFiles())) == (3, 1)
-    unused = {file for folder in table.unused_folders() for file in files_in(folder)}
-    assert written <= unused and len(files_in(warehouse.path) - unused) == 1
-    version = table.version()
+    kept = files_in(table.folder.path)
+    assert (table.read().count(), len(kept)) == (3, 1)
+    assert written <= {file.parts[-3:] for file in files_in(f"{warehouse.path}/{REPLACED}")}
     maintain(table, date(2024, 3, 2), drop_repeats=True)
-    assert table.version() == version
+    assert files_in(table.folder.path) == kept
     maintain(table, date(2024, 3, 3))
-    assert table.read().count() == 0
+    assert keys_in(table) == []
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, setting, tmp_path):

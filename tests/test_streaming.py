@@ -21,7 +21,7 @@ from logloom.streaming import ingest, pairing, summaries
 from tests.builders import at, write_landing
 from tests.compare import assert_same_rows, run_sql
 from tests.crowded import crowded_tables
-from tests.stops import stop_before_publishing
+from tests.stops import stop_before_finishing
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,7 @@ def run(spark, logs, tmp_path):
             for name in tables:
                 land(name, part)
             if part == 1:
-                with stop_before_publishing(crash_at), pytest.raises(StreamingQueryException, match="Stop"):
+                with stop_before_finishing(crash_at), pytest.raises(StreamingQueryException, match="Stop"):
                     start(*map(arriving.stream, tables)).awaitTermination()
             start(*map(arriving.stream, tables)).awaitTermination()
 
