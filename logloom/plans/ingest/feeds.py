@@ -92,9 +92,9 @@ def load_into_one_table(logs: Logs, warehouse: Warehouse, name: str, feeds: Sequ
         rows = normalize(records, feed, keep_rejects=True)
         parts.append(rows.selectExpr(*records.position, f"{literal(feed.name)} AS feed", rest))
     table, load = warehouse.table(name), logs.load
-    with told_apart(union_all(parts)) as (accepted, rejected):
-        quarantine(warehouse, rejected, load, rejected_by(*(feed.name for feed in feeds)))
-        table.append(accepted, load, Layout(feeds[0].primary.name))
+    with told_apart(union_all(parts)) as parsed:
+        quarantine(warehouse, parsed.rejected, load, rejected_by(*(feed.name for feed in feeds)))
+        table.append(parsed.accepted, load, Layout(feeds[0].primary.name))
     return table
 
 

@@ -41,13 +41,14 @@ def load_records(
     if table.has(load):
         log.info("%s already has %s", feed.name, load)
         return table
-    with told_apart(normalize(records, feed, keep_rejects=True)) as (accepted, rejected):
+    shares = rejected_by(feed.name) | (unrouted(records.source) if records.has_unrouted else {})
+    with told_apart(normalize(records, feed, keep_rejects=True)) as parsed:
         if tally:
-            _check_complete(accepted, rejected, records, feed, tally)
-        shares = rejected_by(feed.name) | (unrouted(records.source) if records.has_unrouted else {})
-        quarantine(warehouse, records.with_originals(rejected), load, shares)
-        rows, layout = for_storage(accepted, feed, records.kept)
-        table.append(rows, load, layout)
+            _check_complete(parsed, records, feed, tally)
+        rows, layout = for_storage(parsed.accepted, feed, records.kept)
+        table.append(
+            rows, load, layout, lambda: quarantine(warehouse, records.with_originals(parsed.rejected), load, shares)
+        )
     return table
 
 
@@ -62,9 +63,9 @@ def typed_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.table(feed.name).read().drop(EVENT_DATE, POSTED_TO, *feed.promoted)
 
 
-def _check_complete(accepted: DataFrame, rejected: DataFrame, records: Records, feed: Feed, tally: Tally) -> None:
-    events = accepted.where(f"coalesce({feed.each.position}, 0) = 0") if feed.each else accepted
-    found = events.select().union(rejected.select()).count()
+def _check_complete(parsed: Parsed, records: Records, feed: Feed, tally: Tally) -> None:
+    further_rows = parsed.accepted.where(f"{identifier(feed.each.position)} > 0").count() if feed.each else 0
+    found = parsed.n_accepted - further_rows + parsed.n_rejected
     # A tally misses rows if Spark never ran the source, and has too many if it ran some twice; a count settles it.
     if found != tally["records"] and found != (expected := records.frame.count()):
         raise LostRecords(f"{feed.name}: read {expected} records, but typed or rejected {found}")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds.syslog import prioritized_syslog_rule, syslog_rule
-from logloom.operators.frames import Tally, spread, summarize, union_all, with_columns
+from logloom.operators.frames import spread, summarize, union_all, with_columns
 from logloom.operators.processing import FAILED, OK, Rule, process_records
 from logloom.plans.logs import Logs
 from logloom.storage.folders import materialize
@@ -42,11 +43,10 @@ def store_processed(warehouse: Warehouse, records: DataFrame, load: Load, rule:
         return None
     original = f"struct({', '.join(records.columns)}, result)"
     results = with_columns(process_records(spread(records), rule), **{REJECT: f"if({_PASSED}, NULL, {original})"})
-    with told_apart(results) as (processed, failed):
-        warehouse.table(FAILED_TABLE).append(failed, load, _BY_ARRIVAL)
-        tally = Tally()
-        table.append(tally.watch(processed, rows="1"), load, _BY_ARRIVAL)
-        counts = Counts(tally["rows"], failed.count())
+    with told_apart(results) as parsed:
+        store_failed = partial(warehouse.table(FAILED_TABLE).append, parsed.rejected, load, _BY_ARRIVAL)
+        table.append(parsed.accepted, load, _BY_ARRIVAL, beside=store_failed)
+    counts = Counts(parsed.n_accepted, parsed.n_rejected)
     log.info("%s: %d records processed, %d failed", load, counts.processed, counts.failed)
     return counts
 

@@ -62,10 +62,9 @@ def backfill(warehouse: Warehouse, backup_files: DataFrame, load: Load) -> None:
     Rows without a request id cannot be matched and go to ``waf.unidentified``.
     """
     table = warehouse.table(WAF.name)
-    parsed = normalize(files.file_records(backup_files, "waf_files"), WAF, keep_rejects=True)
-    with told_apart(parsed) as (accepted, rejected):
-        quarantine(warehouse, rejected, load, rejected_by(WAF.name))
-        rows, layout = for_storage(accepted, WAF)
+    with told_apart(normalize(files.file_records(backup_files, "waf_files"), WAF, keep_rejects=True)) as parsed:
+        quarantine(warehouse, parsed.rejected, load, rejected_by(WAF.name))
+        rows, layout = for_storage(parsed.accepted, WAF)
         warehouse.table("waf.unidentified").append(rows.where("request_id IS NULL"), load, layout)
         candidates = first_per_key(rows.where("request_id IS NOT NULL"), ["request_id"], files.POSITION)
         known = table.read(finished_only=True).selectExpr("request_id").distinct()

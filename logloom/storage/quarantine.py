@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -47,10 +48,21 @@ def quarantine(warehouse: Warehouse, entries: DataFrame, load: Load, shares: Map
     warehouse.table(QUARANTINE).append_shares(entries, parts, QUARANTINE_LAYOUT)
 
 
+@dataclass(frozen=True)
+class Parsed:
+    """The accepted rows of some input, the content of the others' ``REJECT`` column, and how many each are."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    n_accepted: int
+    n_rejected: int
+
+
 @contextmanager
-def told_apart(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The accepted rows, and the content of the others' ``REJECT`` column. Within the block, both share one parse."""
+def told_apart(rows: DataFrame) -> Iterator[Parsed]:
+    """Compute rows that have a ``REJECT`` column once, and keep them for the length of the block."""
     # Spark caches a struct by copying its bytes, whereas it would encode every single column.
-    with cached(rows.selectExpr(f"struct(* EXCEPT ({REJECT})) AS _row", REJECT)) as boxed:
-        accepted, rejected = boxed.where(f"{REJECT} IS NULL"), boxed.where(f"{REJECT} IS NOT NULL")
-        yield accepted.select("_row.*"), rejected.select(f"{REJECT}.*")
+    boxed = rows.selectExpr(f"{REJECT} IS NULL AS _ok", f"struct(* EXCEPT ({REJECT})) AS _row", REJECT)
+    with cached(boxed):
+        (counts,) = boxed.selectExpr("count_if(_ok)", "count_if(NOT _ok)").collect()
+        yield Parsed(boxed.where("_ok").selectExpr("_row.*"), boxed.where("NOT _ok").selectExpr(f"{REJECT}.*"), *counts)

@@ -14,15 +14,17 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from logloom.functions.sql import identifier, literal, literals
 from logloom.functions.times import utc_date
 from logloom.operators.period import EVENT_DATE, Period
+from logloom.session import run_together
 from logloom.storage.folders import Folder, scratch_folder
 from logloom.storage.schemas import (
     BLOOM_FILTER,
@@ -42,6 +44,8 @@ _FINISHED, _UNFINISHED, _SWAP = "_loads", "_unfinished", "_swap.json"
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _SWAPPING = threading.RLock()
 
+Action = Callable[[], None]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -154,21 +158,28 @@ class Table:
         unfinished = set(self.folder.names(_UNFINISHED))
         return [folder for folder in folders if folder.rpartition("=")[2] not in unfinished]
 
-    def append(self, rows: DataFrame, load: Load | None = None, layout: Layout = Layout()) -> None:
-        """Add rows, unless ``load`` was taken before. They may bring new columns but no new types."""
-        self.append_shares(rows, {load or Load(): "true"}, layout)
+    def append(
+        self, rows: DataFrame, load: Load | None = None, layout: Layout = Layout(), beside: Action | None = None
+    ) -> None:
+        """Add rows, unless ``load`` was taken before. They may bring new columns but no new types.
 
-    def append_shares(self, rows: DataFrame, shares: Mapping[Load, str], layout: Layout) -> None:
+        Another write may run ``beside`` this one. The load then counts as taken only when both have succeeded.
+        """
+        self.append_shares(rows, {load or Load(): "true"}, layout, beside)
+
+    def append_shares(
+        self, rows: DataFrame, shares: Mapping[Load, str], layout: Layout, beside: Action | None = None
+    ) -> None:
         """``append`` several loads in one write. Each has the rows that meet its condition."""
         shares = {load.id: condition for load, condition in shares.items() if not self.has(load)}
         if not shares:
             return
-        writer = self._writer(rows, shares, layout)
+        writer = self._writer(rows, shares, layout).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if stopped := shares.keys() & self.folder.names(_UNFINISHED):
             self._withdraw(stopped)
         for load_id in shares.keys() - stopped:
             self.folder.write(f"{_UNFINISHED}/{load_id}", b"")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        run_together(self.spark, filter(None, [partial(writer.parquet, self.folder.path), beside]))
         for load_id in shares:
             self._mark_finished(f"{_UNFINISHED}/{load_id}", load_id)
 

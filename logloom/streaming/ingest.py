@@ -84,10 +84,10 @@ def start_distinct_gateway(
 
     def handle(batch: DataFrame, load: Load) -> None:
         records = logs.with_table("http_batches", batch).records(GATEWAY.name, with_unrouted=True)
-        with told_apart(normalize(records, GATEWAY, keep_rejects=True)) as (events, rejected):
+        with told_apart(normalize(records, GATEWAY, keep_rejects=True)) as parsed:
             shares = rejected_by(GATEWAY.name) | unrouted(records.source)
-            quarantine(warehouse, records.with_originals(rejected), load, shares)
-            append_by_hour(table, _not_yet_written(events, table), load, "timestamp")
+            quarantine(warehouse, records.with_originals(parsed.rejected), load, shares)
+            append_by_hour(table, _not_yet_written(parsed.accepted, table), load, "timestamp")
 
     return for_each_load(batches, warehouse, DISTINCT_GATEWAY_TABLE, handle, interval)
 
