@@ -1,16 +1,19 @@
 """The operators with their production settings, as jobs over a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars) and ``pages`` (page_id, url, html).
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
 
 import os
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.sql import literal, literals
+from logloom.llm.clustering import cluster_vectors, within_64_bits
 from logloom.llm.corpus import read_table
 from logloom.llm.credentials import RULES, find_secrets
 from logloom.llm.lines import repeated_lines
@@ -19,11 +22,13 @@ from logloom.llm.near_duplicates import near_duplicate_groups
 from logloom.llm.packing import pack_documents
 from logloom.llm.quality import judge_quality
 from logloom.llm.repeats import remove_repeats
+from logloom.llm.sharding import SIZE, shard_documents
 from logloom.llm.warc import index_pages, read_archives, write_archives
 from logloom.storage.folders import scratch_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
+SHARDS = 40
 
 TRAINING_MIX = Recipe(
     domains={f"src{number}": "books" if number < 7 else "manuals" for number in range(1, 10)},
@@ -97,3 +102,23 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed(f'filter(spans, span -> span.kind IN ({literals(strong)}))')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its cluster and squared distance, the inertias, and a digest of its centroid."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = cluster_vectors(embeddings, k=8, dimensions=64, rounds=10, scale=1024, seed=3)
+    digests = (sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids)
+    return found.assignments.selectExpr(
+        "*",
+        f"bigint(array({literals(map(within_64_bits, found.inertias))})[cluster]) AS cluster_inertia",
+        f"bigint({literal(within_64_bits(sum(found.inertias)))}) AS inertia",
+        f"string(array({literals(digests)})[cluster]) AS centroid_sha256",
+    )
+
+
+def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its size, checksum, shard and slot. Shards are balanced by bytes, so adding one moves any row."""
+    columns = ("doc_id", f"{SIZE} AS size", "crc32(coalesce(text, '')) AS text_crc32", "'bytes' AS law")
+    sharded = shard_documents(read_table(spark, data_dir, "documents"), SHARDS, columns)
+    return sharded.selectExpr("*", "int(NULL) AS grown_shard")

@@ -24,7 +24,7 @@ from logloom.llm.corpus import KEY, keyed
 from logloom.llm.groups import with_group
 from logloom.llm.warc_format import MAX_RECORD_BYTES, digest, encode_record, read_records
 from logloom.operators.frames import with_columns
-from logloom.sources.ranges import locate
+from logloom.sources.file_tasks import locate
 from logloom.storage.folders import Folder, materialize
 
 # The size of an archive that the standard recommends.
