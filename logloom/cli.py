@@ -204,7 +204,8 @@ def _bucket(options: argparse.Namespace) -> None:
     """Follow a bucket of raw lines, envelopes and posted batches into the tables of all feeds."""
     logs, feeds = _feeds(options)
     warehouse, declared = Warehouse(logs.spark, options.warehouse), feeds[len(FEEDS) :]
-    start_bucket(options.folder, logs, warehouse, declared, options.interval, options.files_per_batch).awaitTermination()
+    query = start_bucket(options.folder, logs, warehouse, declared, options.interval, options.files_per_batch)
+    query.awaitTermination()
 
 
 def _report(options: argparse.Namespace) -> None:

@@ -155,7 +155,7 @@ class Feed:
             if not column.sources or not all(self._can_read(column, source) for source in column.sources):
                 raise DeclarationError(f"column {column.name!r} cannot be read from {column.sources}")
         if taken := {name.lower() for name in self.promoted} & {EVENT_DATE, *map(str.lower, self.row_columns)}:
-            raise DeclarationError(f"feed {self.name!r} promotes values to columns that it has already: {sorted(taken)}")
+            raise DeclarationError(f"feed {self.name!r} promotes values to names that are taken: {sorted(taken)}")
         if unknown := set(self.indexed) - {*self.row_columns, *self.promoted}:
             raise DeclarationError(f"feed {self.name!r} indexes columns that it does not store: {sorted(unknown)}")
 

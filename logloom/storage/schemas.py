@@ -31,12 +31,8 @@ _WIDENING = threading.Lock()
 
 def with_roles(schema: StructType, roles: Mapping[str, Collection[str | None]]) -> StructType:
     """The schema with no other metadata than the ``roles``, each on the columns that it lists."""
-    return StructType(
-        [
-            StructField(column.name, column.dataType, True, {role: True for role in roles if column.name in roles[role]})
-            for column in schema
-        ]
-    )
+    held = {name: {role: True for role in roles if name in roles[role]} for name in schema.names}
+    return StructType([StructField(column.name, column.dataType, True, held[column.name]) for column in schema])
 
 
 def columns_with(schema: StructType, role: str) -> list[str]:

@@ -96,7 +96,8 @@ def start_bucket(
         files = files.selectExpr("*", f"if({_SOURCE} IN ({literals(_RAW_COLUMNS)}), {_SOURCE}, '{BUCKET}') AS source")
         sources = {source for (source,) in files.select("source").distinct().collect()}
         sources |= {logs.source_of_feed[feed.name] for feed in feeds if not warehouse.table(feed.name).exists()}
-        run_together(warehouse.spark, [partial(loaders[one], files.where(files.source == one), load) for one in sources])
+        loads = (partial(loaders[source], files.where(files.source == source), load) for source in sources)
+        run_together(warehouse.spark, loads)
 
     return follow_folder(folder, warehouse, BUCKET, load_files, interval, files_per_batch)
 

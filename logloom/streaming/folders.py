@@ -128,10 +128,14 @@ def ingest_folder(spark: SparkSession, folder: str, feed: Feed, output_dir: str
 
 
 def file_report(warehouse: Warehouse, source: str, feeds: Sequence[Feed]) -> DataFrame:
-    """Each file of a source with its ``outcome`` and ``problem``, and the ``stored`` and ``rejected`` rows that name it."""
+    """Each file of a source with its ``outcome`` and ``problem``, and how many rows are ``stored`` and ``rejected``.
+
+    The rows are counted by their relative ``file_path``, so folders that share a table should not share names.
+    """
     stored = [warehouse.table(feed.name).read().selectExpr(FILE_PATH, "true AS kept") for feed in feeds]
-    rejected = warehouse.table(QUARANTINE).read().where(f"reason != '{BAD_FILE}'").selectExpr(FILE_PATH, "false AS kept")
-    counts = summarize(union_all([*stored, rejected]), [FILE_PATH], stored="count_if(kept)", rejected="count_if(NOT kept)")
+    rejected = warehouse.table(QUARANTINE).read().where(f"reason != '{BAD_FILE}'")
+    rows = union_all([*stored, rejected.selectExpr(FILE_PATH, "false AS kept")])
+    counts = summarize(rows, [FILE_PATH], stored="count_if(kept)", rejected="count_if(NOT kept)")
     files = warehouse.table(FILE_OUTCOMES).read().where(f"source = {literal(source)}")
     return files.select(FILE_PATH, "outcome", "problem").join(counts, FILE_PATH, "left").fillna(0)
 

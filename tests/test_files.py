@@ -115,7 +115,8 @@ def test_a_large_file_is_shared_by_tasks_and_keeps_its_positions(landed, setting
     pretty = json.dumps({"list": [{"n": n} for n in range(300)]}, indent=1)
     content = "".join(line + ("\n", "\r\n \n")[n % 2] for n, line in enumerate(lines))
     rows = pieces_of(*landed({"lines.log": content, "pretty.json": pretty}))
-    assert [row[:3] for row in rows] == [*(("lines.log", *line) for line in enumerate(lines)), ("pretty.json", 0, pretty)]
+    by_line = [("lines.log", *line) for line in enumerate(lines)]
+    assert [row[:3] for row in rows] == [*by_line, ("pretty.json", 0, pretty)]
     assert len({row.task for row in rows}) > 5
 
 
