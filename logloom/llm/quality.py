@@ -21,10 +21,10 @@ FALSE_ALARMS = 1e-4
 # which most documents have no symbol and no repeated line would reject every document that has one.
 # In such a group, either kind of repetition alone rejects from about 46%, below ``MAX_REPEAT_PERCENT``.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.05,
+    "ln(word_chars / n_words)": 0.02,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_non_letters / word_chars))": 0.05,
-    "asin(sqrt(n_capitals / word_chars))": 0.05,
+    "asin(sqrt(n_capitals / word_chars))": 0.02,
     "asin(sqrt(n_dup_lines / n_lines))": 0.14,
     "asin(sqrt(n_repeat_words / n_words))": 0.14,
 }
@@ -47,7 +47,8 @@ def judge_quality(documents: DataFrame, false_alarms: float = FALSE_ALARMS) -> D
     rules, as null and empty texts do. The others get the robust ``distance`` of their ``FEATURES`` from those of
     their ``lang`` and ``source``, and are kept unless it is extreme. Null is a language and a source like any
     other, and a document alone in its group is kept. Ids may be null or repeat; repeated rows each count and
-    get the same verdict. Further columns are ignored, and an empty table gives no rows.
+    get the same verdict. A very long text is counted whole, by one task. Further columns are ignored, and an empty
+    table gives no rows.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return _verdicts(documents, false_alarms).select("doc_id", *counts, "base_failed", "kept", "distance")

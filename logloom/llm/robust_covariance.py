@@ -20,7 +20,6 @@ from logloom.storage.folders import materialize
 
 SUPPORT = 0.75
 
-_MAX_STEPS = 20
 _SETTLED_LOG_DET = 0.05
 _BINS_PER_LOG_UNIT = 32
 _NORMAL_IQR = 2 * NormalDist().inv_cdf(0.75)
@@ -29,16 +28,16 @@ _NORMAL_IQR = 2 * NormalDist().inv_cdf(0.75)
 def robust_distances(points: DataFrame, min_spreads: Sequence[float], support: float = SUPPORT) -> DataFrame:
     """Add ``distance``: the Mahalanobis distance of the array ``x`` from the estimate for its ``group``.
 
-    The squares of ``min_spreads`` are added to the variances. That keeps the estimate regular where most
-    points agree in a coordinate or a group is tiny. ``points`` is read once per step.
+    ``min_spreads`` are lower bounds on each coordinate's standard deviation, given the coordinates before it. They keep
+    the estimate regular where most points agree in a coordinate or a group is tiny. Every fit goes on until its own
+    determinant stops falling, so no group depends on another. ``points`` is read once per step.
     """
-    fits = materialize(_factorize(_starts(points, len(min_spreads)), min_spreads))
-    for step in range(_MAX_STEPS):
+    fits, moving = materialize(_factorize(_starts(points, len(min_spreads)), min_spreads)), True
+    while moving:
         tally = Tally()
-        fitted = _factorize(_concentrate(points, fits, len(min_spreads), support), min_spreads)
-        fits = materialize(tally.watch(fitted, moving=f"int(last_log_det - log_det > {_SETTLED_LOG_DET})"))
-        if step and not tally["moving"]:
-            break
+        fitted = _factorize(_concentrate(points, fits.where("moving"), len(min_spreads), support), min_spreads)
+        fits = materialize(tally.watch(fitted.union(fits.where("NOT moving")), moving="int(moving)"))
+        moving = tally["moving"]
     best = summarize(fits, ["group"], fit="min_by(struct(center, factor), struct(log_det, start))")
     return _with_distance(points, best.select("group", "fit.*"), len(min_spreads)).select(*points.columns, "distance")
 
@@ -73,7 +72,7 @@ def _starts(points: DataFrame, size: int) -> DataFrame:
     robust = {f"m{i}": f"q{i}[1]" for i in range(size)} | {
         f"c{i}_{j}": f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_IQR}, 2)" if i == j else "0" for i, j in _triangle(size)
     }
-    both = summary.selectExpr("*", "double(NULL) AS last_log_det", "explode(array('median', 'mean')) AS start")
+    both = summary.selectExpr("*", "0 AS step", "0D AS last_log_det", "explode(array('median', 'mean')) AS start")
     return with_columns(both, **{name: f"IF(start = 'median', {sql}, {name})" for name, sql in robust.items()})
 
 
@@ -86,7 +85,7 @@ def _concentrate(points: DataFrame, fits: DataFrame, size: int, support: float)
     terms = {f"m{i}": f"x[{i}]" for i in range(size)} | {f"c{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _triangle(size)}
     bins = summarize(
         _with_distance(points.select("group", "x"), fits, size),
-        ["group", "start", "log_det", f"floor(ln(distance + 1e-3) * {_BINS_PER_LOG_UNIT}) AS bin"],
+        ["group", "start", "step", "log_det", f"floor(ln(distance + 1e-3) * {_BINS_PER_LOG_UNIT}) AS bin"],
         n="count(*)",
         **{name: f"sum({term})" for name, term in terms.items()},
     )
@@ -95,6 +94,7 @@ def _concentrate(points: DataFrame, fits: DataFrame, size: int, support: float)
     means = summarize(
         with_columns(bins, share=f"least(1, greatest(0, double({wanted} - ({nearer})) / n))"),
         ["group", "start"],
+        step="max(step) + 1",
         last_log_det="max(log_det)",
         **{name: f"sum(share * {name}) / sum(share * n)" for name in terms},
     )
@@ -103,21 +103,22 @@ def _concentrate(points: DataFrame, fits: DataFrame, size: int, support: float)
 
 
 def _factorize(moments: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
-    """Each fit's ``center``, the rows of its Cholesky ``factor``, and the log of its determinant."""
+    """Each fit's ``center``, the rows of its Cholesky ``factor``, its log determinant, and if that is ``moving``."""
     size = len(min_spreads)
 
     def rest(i: int, j: int) -> str:
         return " - ".join([f"c{i}_{j}", *(f"l{i}_{k} * l{j}_{k}" for k in range(j))])
 
     for j, spread in enumerate(min_spreads):
-        moments = with_columns(moments, **{f"l{j}_{j}": f"sqrt({literal(spread**2)} + {rest(j, j)})"})
+        moments = with_columns(moments, **{f"l{j}_{j}": f"sqrt(greatest({literal(spread**2)}, {rest(j, j)}))"})
         moments = with_columns(moments, **{f"l{i}_{j}": f"({rest(i, j)}) / l{j}_{j}" for i in range(j + 1, size)})
     rows = (f"array({', '.join(f'l{i}_{j}' for j in range(i + 1))})" for i in range(size))
     return moments.selectExpr(
         "group",
         "start",
-        "last_log_det",
+        "step",
         f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in range(size))}) AS log_det",
+        f"step < 2 OR nanvl(last_log_det - log_det, 0) > {_SETTLED_LOG_DET} AS moving",
         f"array({', '.join(f'm{i}' for i in range(size))}) AS center",
         f"array({', '.join(rows)}) AS factor",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -90,6 +91,41 @@ def test_a_cluster_of_outliers_does_not_mask_itself(spark):
         assert abs(row["distance"] - true_distance) < 0.1 + 0.2 * true_distance
 
 
+def distances(spark, groups: dict[int, np.ndarray]) -> list[float]:
+    """Those of the points of group 0, in their order."""
+    points = [(group, n, x) for group, values in groups.items() for n, x in enumerate(values.tolist())]
+    scored = robust_distances(spark.createDataFrame(points, "group bigint, n int, x array<double>"), [0.01, 0.01])
+    return [row.distance for row in scored.where("group = 0").orderBy("n").collect()]
+
+
+def test_the_estimate_is_that_of_the_best_of_all_subsets(spark):
+    rng = np.random.default_rng(24)
+    points = np.vstack([rng.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], 12), rng.normal([6, -6], 2, (4, 2))])
+    best = min((points[list(some)] for some in combinations(range(16), 12)), key=lambda x: np.linalg.det(np.cov(x.T)))
+    offsets = points - best.mean(axis=0)
+    expected = np.sqrt((offsets * np.linalg.solve(np.cov(best.T), offsets.T).T).sum(axis=1))
+    # The two differ only by the factor that makes the estimate consistent for normal samples.
+    assert np.ptp(distances(spark, {0: points}) / expected) < 1e-9
+
+
+def test_a_group_is_fitted_the_same_whatever_other_groups_there_are(spark):
+    rng = np.random.default_rng(25)
+    own, slow = rng.normal(size=(300, 2)), np.exp(rng.normal(size=(500, 2)) * 6)
+    np.testing.assert_allclose(distances(spark, {0: own}), distances(spark, {0: own, 1: slow}), rtol=1e-9)
+
+
+def test_a_document_that_is_usual_in_every_single_statistic_can_be_an_outlier(spark):
+    rng = random.Random(26)
+
+    def text(word_length: int, capitals_percent: int) -> str:
+        words = ["".join(rng.choices("abcdefghij", k=word_length)) for _ in range(200)]
+        return " ".join(word.upper() if n < 2 * capitals_percent else word for n, word in enumerate(words))
+
+    # In this made-up source, longer words go with more capitals. The last text has short words and many.
+    texts = [text(4 + n % 7, 10 + 5 * (n % 7)) for n in range(70)] + [text(5, 35)]
+    assert [row.doc_id for row in judge_quality(documents(spark, enumerate(texts))).collect() if not row.kept] == [70]
+
+
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, sample):
     labelled = quality_report(spark, sample).join(read_table(spark, sample, "labels"), "doc_id")
     outcomes = Counter((row["quality"], row["kept"]) for row in rows_of(labelled.where("NOT base_failed")))
