@@ -22,7 +22,7 @@ from logloom.functions.sql import as_utc
 from logloom.llm.arrays import text_blocks
 from logloom.llm.corpus import KEY, keyed
 from logloom.llm.groups import with_group
-from logloom.llm.warc_format import MAX_RECORD_BYTES, digest, encode_record, read_records
+from logloom.llm.warc_format import digest, encode_record, read_records
 from logloom.operators.frames import with_columns
 from logloom.sources.file_tasks import locate
 from logloom.storage.folders import Folder, materialize
@@ -94,12 +94,13 @@ def write_archives(
     return materialize(records.mapInArrow(write, "file string, records bigint, bytes bigint"))
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, max_record_bytes: int | None = None) -> DataFrame:
     """A row per record of the ``.warc.gz`` files below ``folder``, each file read in sequence by one task.
 
     Besides ``record_type``, ``record_id`` and ``url``, a row has its ``file``, ``offset`` and ``compressed_bytes``, its
     ``headers``, ``http_headers`` and ``payload``. Lengths and digests are verified. A record that fails has a
-    ``problem``, and the reading goes on behind it.
+    ``problem``, and the reading goes on behind it. A record of any size is read whole, unless ``max_record_bytes`` is
+    set.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(folder)
     records = files.select("path").mapInArrow(
@@ -207,7 +208,7 @@ def _write_files(batches: Batches, folder: str, date: str, file_bytes: int, leve
         yield pa.record_batch({"file": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
 
 
-def _read_files(batches: Batches, max_record_bytes: int) -> Batches:
+def _read_files(batches: Batches, max_record_bytes: int | None) -> Batches:
     rows, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
         files, path = locate(uri)

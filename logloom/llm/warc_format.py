@@ -9,8 +9,6 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-MAX_RECORD_BYTES = 2**30
-
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _CHUNK_BYTES = 2**14
@@ -41,10 +39,11 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> by
     return zlib.compress(b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP_WINDOW)
 
 
-def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
+def read_records(stream: BinaryIO, max_record_bytes: int | None = None) -> Iterator[Record]:
     """Read an archive from start to end, holding one record at a time.
 
-    A member that cannot be inflated is reported as one record that reaches up to the next sound member.
+    A member that cannot be inflated is reported as one record that reaches up to the next sound member. So is one
+    beyond ``max_record_bytes``, if the caller sets that limit for archives that cannot be trusted.
     """
     offset, unread, damage = 0, b"", None
     while unread := unread or stream.read(_CHUNK_BYTES):
@@ -66,7 +65,7 @@ class _DamagedMember(Exception):
     """Carries the name of the problem."""
 
 
-def _inflate(stream: BinaryIO, chunk: bytes, limit: int) -> tuple[bytes, int, bytes]:
+def _inflate(stream: BinaryIO, chunk: bytes, limit: int | None) -> tuple[bytes, int, bytes]:
     """The content and compressed length of the member that starts with ``chunk``, and the bytes read past it."""
     inflater, parts, size, consumed = zlib.decompressobj(_GZIP_WINDOW), [], 0, 0
     while chunk:
@@ -75,7 +74,7 @@ def _inflate(stream: BinaryIO, chunk: bytes, limit: int) -> tuple[bytes, int, by
         except zlib.error as error:
             raise _DamagedMember("bad_gzip") from error
         size, consumed = size + len(parts[-1]), consumed + len(chunk)
-        if size > limit:
+        if limit is not None and size > limit:
             raise _DamagedMember("too_large")
         if inflater.eof:
             return b"".join(parts), consumed - len(inflater.unused_data), inflater.unused_data
