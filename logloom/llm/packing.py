@@ -34,8 +34,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, window: i
 
     A piece has ``doc_id``, the document's ids before it as ``start``, its ``length``, the ``doc_tokens`` of the whole
     document, and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone.
-    Every row is a document, also with a null or repeated id. Further columns are ignored, and an empty table
-    gives no rows.
+    Every row is a document, also with a null or repeated id, and a very long one just gives many pieces. Further
+    columns are ignored, and an empty table gives no rows.
     """
     folder, _, name = tokenizer_file.rpartition("/")
     definition = Folder(documents.sparkSession, folder or ".").read_text(name)
@@ -50,7 +50,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Sequences are numbered from 0 and filled from 0 without gaps. Only the histogram of lengths is collected.
     The plan made from it says which sequence the n-th piece of each size goes to, so pieces just have to be
-    numbered. Their other columns are stored, and shuffled only once.
+    numbered. Their other columns are stored, and shuffled only once. Pieces of one size are numbered by their place
+    in the input's partitions, so another partitioning may swap them.
     """
     sizes = min(window, _SIZES)
     size = f"IF(length BETWEEN 1 AND {window}, (length * {sizes} + {window - 1}) div {window}, NULL)"
@@ -84,13 +85,15 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """A row per ``sequence_id`` of ``pack_documents``: its padded ``ids`` and its pieces' ``lengths``."""
+    """A row per ``sequence_id`` of ``pack_documents``: its ``ids`` and its pieces' ``lengths``.
+
+    The ids are padded to the ``window``, unless their number is a power of two.
+    """
     pieces = summarize(packed, ["sequence_id"], pieces="sort_array(collect_list(struct(offset, length, ids)))")
     joined = "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"
     padding = f"X'{pad_id.to_bytes(4, 'little').hex()}'"
-    return pieces.selectExpr(
-        "sequence_id", f"rpad({joined}, {4 * window}, {padding}) AS ids", "pieces.length AS lengths"
-    )
+    sequences = pieces.selectExpr("sequence_id", f"{joined} AS ids", "pieces.length AS lengths")
+    return with_columns(sequences, ids=f"IF(bit_count(length(ids)) = 1, ids, rpad(ids, {4 * window}, {padding}))")
 
 
 def _slots(plan: Plan) -> pa.Table:

@@ -72,7 +72,24 @@ def test_every_id_lies_once_in_well_filled_sequences(spark, window):
     assert max(map(len, sequences.values())) <= 4 * window
     assert sum(piece["length"] for piece in pieces) > 0.98 * window * len(sequences)
     assembled = {row["sequence_id"]: row["ids"] for row in rows_of(assemble_sequences(packed, 0, window))}
-    assert assembled == {number: ids.ljust(4 * window, b"\0") for number, ids in sequences.items()}
+    padded = {n: ids if len(ids).bit_count() == 1 else ids.ljust(4 * window, b"\0") for n, ids in sequences.items()}
+    assert assembled == padded
+
+
+def test_a_sequence_of_a_power_of_two_is_not_padded(spark):
+    pieces = spark.range(1023, 1026).selectExpr(
+        "id AS sequence_id", "0 AS offset", "id AS length", "binary(repeat('abcd', int(id))) AS ids"
+    )
+    assert [len(row.ids) // 4 for row in sorted(assemble_sequences(pieces, 0).collect())] == [2048, 1024, 2048]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_plan_needs_hardly_more_windows_than_first_fit_decreasing(seed):
+    sizes = np.random.default_rng(seed).lognormal(3.5, 1, 3000).clip(1, 256).astype(int)
+    free = np.full(len(sizes), 256)
+    for size in sorted(sizes, reverse=True):
+        free[np.argmax(free >= size)] -= size
+    assert sum(count for _, count in plan_windows(np.bincount(sizes, minlength=257))) <= 1.01 * (free < 256).sum()
 
 
 def test_pieces_of_one_length_fill_their_windows(spark):
