@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from logloom.llm.arrays import group_blocks, runs, text_blocks
 from logloom.llm.collisions import PACKETS, bucket_count, pack, shared_keys
 from logloom.llm.components import roots
-from logloom.llm.corpus import KEY, NO_ID, boxed, finish_phase, keyed
+from logloom.llm.corpus import KEY, boxed, finish_phase, keyed
 from logloom.llm.groups import fetch, join_groups, tiles, with_group
 from logloom.llm.parity_sketch import Similarity, blocks, folded, shingle_sets
 from logloom.operators.frames import Tally, summarize, with_columns
@@ -43,10 +43,11 @@ def near_duplicate_groups(
 
     Similar texts are linked, and no link is missed. A null or blank text has no shingles and no links. Ids
     may repeat or be null; a component of null ids alone has a null ``component_id``. Repeated rows are
-    copies of each other. Further columns are ignored, and an empty table gives no rows.
+    copies of each other, and a very long text is compared by all its shingles. Further columns are ignored, and an
+    empty table gives no rows.
     """
     groups = _groups(documents, similarity, nodes_per_chunk)
-    return groups.selectExpr("doc_id", "n_shingles", f"nullif(first._id, {NO_ID}) AS component_id")
+    return groups.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,7 +55,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Texts without words all stay, but rows that agree in both id and text stay once.
     """
-    firsts = _groups(documents, similarity, NODES_PER_CHUNK).where("struct(_id, _hash) = first").select(KEY)
+    firsts = _groups(documents, similarity, NODES_PER_CHUNK).where("struct(_id, _hash) = first.key").select(KEY)
     return boxed(documents).join(firsts, KEY, "left_semi").dropDuplicates(KEY).select("_row.*")
 
 
@@ -82,7 +83,8 @@ def _groups(documents: DataFrame, similarity: Similarity, nodes_per_chunk: int)
     """The rows, each with the key of the ``first`` row of its component."""
     rows, candidates = _candidates(documents, similarity)
     labels = _connect(candidates, similarity, nodes_per_chunk)
-    nodes = with_group(_with_root(rows.where("row = node"), labels), ["root"], "node", first="min(struct(_id, _hash))")
+    first = "min(struct(doc_id IS NULL, struct(_id, _hash) AS key, doc_id))"
+    nodes = with_group(_with_root(rows.where("row = node"), labels), ["root"], "node", first=first)
     return join_groups(rows, nodes.select("node", "first"), ["node"], "row")
 
 
@@ -98,7 +100,7 @@ def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame
     numbered = with_columns(described, row="monotonically_increasing_id()")
     n_blocks = "aggregate(bands.n_blocks, 0L, (sum, n) -> sum + n)"
     numbered = materialize(tally.watch(numbered, n_rows="1", n_blocks=n_blocks))
-    copies = with_group(numbered, ["digest"], "row", node="min(struct(_id, row)).row", copies="count(*)")
+    copies = with_group(numbered, ["digest"], "row", node="min(struct(doc_id IS NULL, _id, row)).row", copies="count(*)")
     rows = materialize(with_columns(copies, node="IF(n_shingles > 0, node, row)").drop("digest"))
 
     buckets = bucket_count(documents.sparkSession, tally["n_blocks"])
