@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: filter, de-duplicate, mix and pack.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+Every stage takes texts of any length whole and turns an empty table into an empty one. All but the last pass further
+columns on unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,27 +24,39 @@ from logloom.storage.folders import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and outlying documents."""
+    """Drop short, repetitive and outlying documents. Null and empty texts go, and repeated rows share a verdict."""
     return drop_low_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that the corpus had before, and the documents of which nothing is left."""
+    """Remove lines that the corpus had before, and the documents of which nothing is left.
+
+    The least id keeps a line, null ids last. Null and empty texts stay, and rows equal in id and text become one.
+    """
     return drop_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that with the least id, null ids last.
+
+    Null and empty texts are copies of nothing, and rows equal in id and text become one.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out plentiful sources and repeat scarce ones. A document that is drawn twice gives two rows."""
+    """Thin out plentiful sources and repeat scarce ones. A document that is drawn twice gives two rows.
+
+    Null is a language and a source like any other. Null and empty texts are never drawn, and repeated rows together.
+    """
     return mix(docs, TRAINING_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place every piece with its ids in a sequence."""
+    """Tokenize, and place every piece with its ids in a sequence.
+
+    Every row is packed, whatever its id, and a null or empty text is the end id alone.
+    """
     return pack_documents(docs, default_tokenizer_file(), END_OF_DOCUMENT_ID)
 
 

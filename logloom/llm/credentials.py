@@ -64,7 +64,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     not complete each other, and a weak one that lies within a strong one is left out.
 
     Null and empty texts have no spans. Ids may be null or repeat, and repeated rows each get the same spans.
-    Further columns are ignored, and an empty table gives no rows.
+    A very long text is scanned whole. Further columns are ignored, and an empty table gives no rows.
     """
     candidates = materialize(_candidates(keyed(documents, "text"), rules))
     reported = candidates.where("strong").select(*KEY, "start", "rule", "end").union(_completed(candidates))

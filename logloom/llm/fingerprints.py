@@ -28,8 +28,8 @@ _LANE_NUMBERS = f"sequence(0, {LANES - 1})"
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Per input row, ``doc_id`` and the ``fingerprint`` of its text.
 
-    Null, empty and blank texts have the fingerprint zero. Ids may be null or repeat, further columns are
-    ignored, and an empty table gives no rows.
+    Null, empty and blank texts have the fingerprint zero, and a very long one counts with all its paragraphs. Ids may
+    be null or repeat, further columns are ignored, and an empty table gives no rows.
     """
     return documents.selectExpr("doc_id", f"{fingerprint('text')} AS fingerprint")
 

@@ -85,7 +85,8 @@ def repeated_lines(
     and to none below 10. Exact copies go at any length. Blank lines, null and empty texts stay as they are.
 
     Null ids come last, and different texts of one id are ordered by a hash. Rows that agree in both id and
-    text are one document and give one row. Further columns are ignored, and an empty table gives no rows.
+    text are one document and give one row. Very long texts and lines are compared whole. Further columns are ignored,
+    and an empty table gives no rows.
     """
     cleaned = _clean(documents.select("doc_id", "text"), max_edits, min_chars, lines_per_chunk)
     return cleaned.select("_row.doc_id", "n_lines", "removed_lines", "text")

@@ -60,8 +60,8 @@ def draw_mixture(documents: DataFrame, recipe: Recipe) -> DataFrame:
     within the budget. The result does not depend on the order or partitioning of the input.
 
     Documents without tokens, as with a null or empty text, are never drawn. Null is a language and a source like
-    any other. Ids may be null or repeat, and rows that agree in id and text are drawn together. Further columns
-    are ignored, and an empty table gives no rows.
+    any other. Ids may be null or repeat, and rows that agree in id and text are drawn together. A very long text
+    is drawn whole or not at all. Further columns are ignored, and an empty table gives no rows.
     """
     sized = materialize(_sized(documents, recipe, "doc_id"))
     drawn = _draw(sized, _plan(sized, recipe), recipe)

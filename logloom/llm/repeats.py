@@ -38,8 +38,8 @@ def remove_repeats(
 
     Gives a row per input row: ``doc_id``, ``n_bytes``, ``removed`` (the maximal byte ranges, from ``start``
     up to ``end``) and ``kept`` (the remaining bytes; a cut may fall inside a character). A null text is
-    empty. Ids may be null or repeat, and repeated rows are copies of each other like any others. Further
-    columns are ignored, and an empty table gives no rows.
+    empty. Ids may be null or repeat, and repeated rows are copies of each other like any others. A very long
+    text is parsed whole, by one task. Further columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 2 * GRAM:
         raise ValueError(f"min_bytes must be at least {2 * GRAM}")
