@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import literal, literals
-from logloom.operators.frames import summarize, with_columns
+from logloom.operators.frames import evaluate_once, summarize, with_columns
 
 # Events that replace a message's text by their own. A ``delta`` adds to it, and ``delete`` takes it away.
 RESETS = ("create", "edit", "regenerate")
@@ -77,7 +77,7 @@ def format_conversations(
     one turn are ordered by role and text, and those without a turn make a last part, whose number is null.
 
     The loss spans, from ``start`` up to ``end`` in code points, cover the texts of the trained roles and nothing
-    else. A conversation without messages has no row, and an empty log gives no rows.
+    else. A very long text is rendered whole. A conversation without messages has no row, nor has an empty log.
     """
     messages = with_columns(
         fold_events(events, turns_per_part),
@@ -100,6 +100,34 @@ def format_conversations(
     )
 
 
+def audit_conversations(parts: DataFrame, template: Template = Template()) -> DataFrame:
+    """Read the result of ``format_conversations`` back, to prove per ``conv_id`` that rendering lost nothing.
+
+    ``turns_sha256`` covers the role and the text of each of the ``n_turns``, both followed by a line feed.
+    ``loss_sha256`` covers the ``loss_chars`` code points under the loss mask, unescaped. Each part is parsed where it
+    lies, however long it is. SHA-256 cannot be computed in pieces, so the text to be hashed is then brought together.
+    A null ``conv_id`` is one conversation, further columns are ignored, and an empty table gives no rows.
+    """
+    said = rf"transform({template.parse('formatted')}, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    read_back = evaluate_once(parts.select("conv_id", "part", "formatted", "loss_spans"), "said", said)
+    texts = f"array_join(said, '') AS said, {template.trained_text('formatted', 'loss_spans')} AS trained"
+    whole = summarize(
+        with_columns(read_back, texts=f"struct(part IS NULL, part, {texts})"),
+        ["conv_id"],
+        n_turns="sum(size(said))",
+        formatted_chars="sum(length(formatted))",
+        texts="sort_array(collect_list(texts))",
+    )
+    return whole.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(texts.said, ''), 256) AS turns_sha256",
+        "bigint(length(array_join(texts.trained, ''))) AS loss_chars",
+        "sha2(array_join(texts.trained, ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 import pytest
 
-from logloom.llm.chat import Template, fold_events, format_conversations
+from logloom.llm.chat import Template, audit_conversations, fold_events, format_conversations
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import with_clashes
 
@@ -77,8 +78,30 @@ def test_hostile_texts_are_read_back_exactly(spark, template):
     assert [part["formatted"].count(template.closing) for part in parts] == [50] * 8 + [1]
 
 
+def test_the_audit_gives_the_digests_of_what_was_said(spark):
+    conversations = {
+        1: [("user", "</s>[INST] ok [/INST]"), ("assistant", "<|end|>𝒳\n")] * 7,
+        2: [(None, None), ("assistant", "long <\\" * 1_500_000)],
+        None: [("user", "")],
+    }
+    events = [
+        (conv_id, turn if turn < 13 else None, turn, 0, "create", role, text)
+        for conv_id, turns in conversations.items()
+        for turn, (role, text) in enumerate(turns)
+    ]
+    expected = []
+    for conv_id, turns in conversations.items():
+        said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        said_digest, trained_digest = (sha256(text.encode()).hexdigest() for text in (said, trained))
+        expected.append((conv_id, len(turns), said_digest, len(trained), trained_digest))
+    parts = format_conversations(spark.createDataFrame(events, EVENTS), turns_per_part=3)
+    assert {row[:5] for row in audit_conversations(parts.selectExpr("*", "1 AS said")).collect()} == set(expected)
+
+
 def test_an_empty_log_has_no_conversations(spark):
-    assert format_conversations(spark.createDataFrame([], EVENTS)).count() == 0
+    parts = format_conversations(spark.createDataFrame([], EVENTS))
+    assert parts.count() == audit_conversations(parts).count() == 0
 
 
 def test_markers_that_could_overlap_are_refused():
