@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logloom.functions.sql import let
-from logloom.llm.corpus import WORD
-from logloom.operators.frames import summarize
+from logloom.functions.sql import let, literals
+from logloom.llm.corpus import KEY, WORD, keyed
+from logloom.operators.frames import summarize, with_columns
 
 LANES = 64
 
@@ -23,6 +23,7 @@ _MODULUS = 2**32
 _HALF = 2**16
 _DIGITS = 8
 _LANE_NUMBERS = f"sequence(0, {LANES - 1})"
+_SLICES_PER_PARTITION = 8
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
@@ -34,6 +35,32 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("doc_id", f"{fingerprint('text')} AS fingerprint")
 
 
+def compare_neighbours(documents: DataFrame) -> DataFrame:
+    """Per input row: ``doc_id``, ``text``, ``fingerprint``, the ``next_text`` and the likeness to it, ``near_next``.
+
+    The next document is that with the next lower id; after the lowest comes the highest. Null ids count as highest,
+    equal ones are ordered by a hash, and null texts are returned empty. All else is as in ``fingerprint_documents``.
+    """
+    sliced = _sliced(keyed(documents, "doc_id", "coalesce(text, '') AS text")).repartition("slice")
+    paired = with_columns(
+        with_columns(sliced, fingerprint=fingerprint("text")),
+        next=f"lag(struct(text, fingerprint)) OVER (PARTITION BY slice ORDER BY visiting DESC, {', '.join(KEY)})",
+    )
+    near_next = likeness("fingerprint", "next.fingerprint")
+    return paired.where("visiting = 0").selectExpr(
+        "doc_id", "text", "fingerprint", "next.text AS next_text", f"{near_next} AS near_next"
+    )
+
+
+def compare_edits(revisions: DataFrame) -> DataFrame:
+    """Tell from an old ``fingerprint`` alone how much an ``edited`` text has changed; a null text is empty.
+
+    Adds or replaces ``edited_fingerprint`` and ``near_edited``, the likeness of the two.
+    """
+    printed = with_columns(revisions, edited_fingerprint=fingerprint("edited"))
+    return with_columns(printed, near_edited=likeness("fingerprint", "edited_fingerprint"))
+
+
 def update_fingerprints(fingerprints: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring rows of ``doc_id`` and ``fingerprint`` up to date without reading their texts.
 
@@ -69,6 +96,21 @@ def likeness(one: str, other: str) -> str:
     return f"IF({one} = {other}, 1D, greatest(0D, {let('pair', projections, share)}))"
 
 
+def _sliced(rows: DataFrame) -> DataFrame:
+    """Cut the order of the ids at even quantiles, into a fixed number of ``slice``s per shuffle partition.
+
+    A row at a cut is also ``visiting`` the slice above it, and the highest the lowest, so texts are shuffled once.
+    """
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = literals(step / slices for step in range(1, slices))
+    cuts = rows.selectExpr(f"array_union(percentile_approx(_id, array({shares})), array(max(_id)))").first()[0] or [0]
+    cut_ids = f"array({', '.join(f'{cut}L' for cut in cuts)})"
+    steps = literals(2**power for power in range(len(cuts).bit_length(), -1, -1))
+    home = f"aggregate(array({steps}), 0, (at, step) -> IF(get({cut_ids}, at + step - 1) < _id, at + step, at))"
+    visits = with_columns(rows, home=home).selectExpr("*", f"explode(sequence(0, int({cut_ids}[home] = _id))) visiting")
+    return with_columns(visits, slice=f"(home + visiting) % {len(cuts)}")
+
+
 def _vector(text: str) -> str:
     paragraphs = rf"filter(split(coalesce({text}, ''), '\n'), paragraph -> paragraph RLIKE {WORD})"
     seeds = f"transform({paragraphs}, paragraph -> unhex(sha2(paragraph, 256)))"

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import random
 
-from logloom.llm.fingerprints import fingerprint, fingerprint_documents, likeness, update_fingerprints
+from logloom.llm.fingerprints import (
+    compare_edits,
+    compare_neighbours,
+    fingerprint,
+    fingerprint_documents,
+    likeness,
+    update_fingerprints,
+)
 from tests.compare import assert_same_rows
 from tests.llm.made_up import WORD, documents, odd_rows, prose, with_clashes
 
@@ -25,6 +32,27 @@ def test_odd_rows_and_an_empty_table(spark):
     assert fingerprint_documents(documents(spark, [])).count() == 0
 
 
+def test_every_document_meets_the_one_with_the_next_lower_id(spark):
+    rng = random.Random(24)
+    ids = [None, *sorted(rng.sample(range(-1000, 1000), 300), reverse=True)]
+    texts = [rng.choice(["", "a\nb", "b\na", "c", "d\ne\nf"]) for _ in ids]
+    rows = [(doc_id, text or None) for doc_id, text in zip(ids, texts)]
+    found = {row.doc_id: row for row in compare_neighbours(with_clashes(documents(spark, rows))).collect()}
+    for doc_id, text, following in zip(ids, texts, texts[1:] + texts[:1]):
+        assert (found[doc_id].text, found[doc_id].next_text) == (text, following)
+        assert (found[doc_id].near_next == 1) == (sorted(text) == sorted(following))
+    assert compare_neighbours(documents(spark, odd_rows(rng))).where("next_text IS NOT NULL").count() == 11
+    assert compare_neighbours(documents(spark, [(1, "alone")])).first().next_text == "alone"
+    assert compare_neighbours(documents(spark, [])).count() == 0
+
+
+def test_edits_are_compared_with_the_old_fingerprint(spark):
+    edits = spark.createDataFrame(enumerate(["b\na\nc", "a\nb\nx", None]), "n int, edited string")
+    compared = compare_edits(edits.selectExpr("*", f"{fingerprint(r"'a\nb\nc'")} AS fingerprint")).orderBy("n")
+    moved, changed, emptied = (row.near_edited for row in compared.collect())
+    assert 1 == moved > changed > emptied == 0
+
+
 def test_updates_give_the_fingerprint_of_the_changed_text(spark):
     before = documents(spark, [(1, "a\nb\nb"), (2, "c"), (3, None), (4, "d"), (None, "e")])
     after = documents(spark, [(1, "y\nb\nz"), (2, ""), (3, "new"), (4, "d"), (None, "e")])
