@@ -56,8 +56,9 @@ def judge_quality(documents: DataFrame, false_alarms: float = FALSE_ALARMS) -> D
 
 def drop_low_quality(documents: DataFrame, false_alarms: float = FALSE_ALARMS) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = _verdicts(documents, false_alarms).where("NOT kept").select(KEY)
-    return without(boxed(documents, _JUDGED), materialize(rejected), KEY).select("_row.*")
+    # A filter on the unwritten verdicts would inline every step of the distance into one giant expression.
+    verdicts = materialize(_verdicts(documents, false_alarms).select(*KEY, "kept"))
+    return without(boxed(documents, _JUDGED), verdicts.where("NOT kept").select(KEY), KEY).select("_row.*")
 
 
 def _verdicts(documents: DataFrame, false_alarms: float) -> DataFrame:

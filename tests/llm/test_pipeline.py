@@ -8,17 +8,18 @@ from collections import Counter
 import corpus_pipeline
 from logloom.storage.folders import materialize
 from tests.compare import rows_of
-from tests.llm.made_up import DOCUMENTS, documents, odd_rows, prose
+from tests.llm.made_up import CLASHING_NAMES, DOCUMENTS, documents, odd_rows, prose, with_clashes
 
 
-def test_each_stage_decides_on_what_is_left(spark):
+def test_each_stage_decides_on_what_is_left(spark, setting):
+    setting("spark.sql.codegen.fallback", "false")
     rng = random.Random(21)
     footer, original = "All rights are reserved by nobody.", prose(rng, 200)
     clean = [(n, f"{prose(rng, 100)}\n{footer}", "en", "src0" if n < 50 else "src1") for n in range(60)]
     planted = [(100, original), (101, original), (102, f"{original} and some more"), (103, "too short")]
-    docs, results = documents(spark, [*clean, *planted, *odd_rows(rng)]), {}
+    docs, results = with_clashes(documents(spark, [*clean, *planted, *odd_rows(rng)])), {}
     for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == DOCUMENTS.names
+        assert docs.columns == [*DOCUMENTS.names, *CLASHING_NAMES]
         docs = materialize(stage(spark, docs, ""))
         results[name] = rows_of(docs)
     judged, cleaned, distinct, mixed, _ = (Counter(row["doc_id"] for row in rows) for rows in results.values())
