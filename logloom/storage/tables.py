@@ -199,9 +199,9 @@ class Table:
             self.folder.write(_SWAP, json.dumps({"aside": aside, "old": partitions, "load": load.id}).encode())
             self._finish_swap()
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of an undivided table."""
-        self.replace(self.load_folders(), rows, layout=Layout())
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole of a table that has no primary time."""
+        self.replace(self.load_folders(), rows, layout=Layout(partition_by=partition_by))
 
     def _writer(self, rows: DataFrame, shares: Mapping[str, str], layout: Layout) -> DataFrameWriter:
         """Rebalancing joins small partitions and splits large ones, so the number of files follows the data."""
