@@ -17,7 +17,7 @@ from logloom.plans.logs import Logs
 from logloom.session import run_together
 from logloom.sources.records import Records
 from logloom.storage.folders import materialize
-from logloom.storage.quarantine import quarantine, rejected_by, told_apart, unrouted
+from logloom.storage.quarantine import Parsed, quarantine, rejected_by, told_apart, unrouted
 from logloom.storage.tables import EVENT_DATE, Layout, Load, Table, Warehouse, folder_name
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def _check_complete(parsed: Parsed, records: Records, feed: Feed, tally: Tally)
     further_rows = parsed.accepted.where(f"{identifier(feed.each.position)} > 0").count() if feed.each else 0
     found = parsed.n_accepted - further_rows + parsed.n_rejected
     # A tally misses rows if Spark never ran the source, and has too many if it ran some twice; a count settles it.
-    if found != tally["records"] and found != (expected := records.frame.count()):
+    if (not found or found != tally["records"]) and found != (expected := records.frame.count()):
         raise LostRecords(f"{feed.name}: read {expected} records, but typed or rejected {found}")
     log.info("%s: all %d records are typed or rejected", feed.name, found)
 
