@@ -16,10 +16,12 @@ from logloom.feeds.declaration import Derived, Feed
 from logloom.feeds.normalize import normalize, quarantine_entry, quarantine_place
 from logloom.functions.sql import literal
 from logloom.operators.frames import cached
+from logloom.operators.lookup import lookup
 from logloom.operators.period import Period
 from logloom.plans.ingest.loading import for_storage, load_arrivals, typed_rows
 from logloom.plans.logs import Logs, MissingInput
-from logloom.sources.records import Records
+from logloom.sources.landing import ROW_IDS
+from logloom.sources.records import UNROUTED, Records
 from logloom.storage.folders import materialize, materialize_counted
 from logloom.storage.merge import date_partitions
 from logloom.storage.quarantine import BAD_TIME, QUARANTINE, QUARANTINE_LAYOUT
@@ -31,11 +33,14 @@ DEFAULT_FIRST_DATE = date(2024, 2, 29)
 _ENTRY_KEY = "struct(feed, source_id, record_pos, piece_pos) AS _key"
 
 
-def reload_dates(logs: Logs, warehouse: Warehouse, feed: Feed, first: date, last: date = date.max) -> Table:
+def reload_dates(
+    logs: Logs, warehouse: Warehouse, feed: Feed, first: date, last: date = date.max, *, keeps_times: bool = False
+) -> Table:
     """Make the dates from ``first`` to ``last`` of a feed's table hold what its changed declaration gives.
 
     Each date is swapped whole. Other dates are not rewritten, and read as null in new columns. Exactly the files
-    that the table has taken are read again, so that a later ingest still adds every new file once.
+    that the table has taken are read again, so that a later ingest still adds every new file once. If the change
+    ``keeps_times`` of the stored events, only the input behind those dates and behind the rejects is parsed.
 
     Events that now have a row leave the quarantine, and those that lose theirs enter it. The order of the steps
     lets a stop leave an event in both places but never in neither; running again completes the work.
@@ -44,12 +49,17 @@ def reload_dates(logs: Logs, warehouse: Warehouse, feed: Feed, first: date, last
     loads = set(table.input_loads())
     if not loads or loads != {Load(logs.load.name, number).id for number in range(len(loads))}:
         raise MissingInput(f"the table {feed.name} was not filled from {logs.load.name} alone")
-    records = logs.loaded_so_far(warehouse, logs.source_of_feed[feed.name], len(loads)).records(feed.name)
+    source, replaced = logs.source_of_feed[feed.name], date_partitions(table, first, last)
+    taken = logs.loaded_so_far(warehouse, source, len(loads))
+    if keeps_times:
+        rejected = _entries(quarantine, source).where(f"_key.feed = {literal(feed.name)} OR reason = '{UNROUTED}'")
+        needed = _input_behind(taken.table(source), ROW_IDS[source], table.read(replaced), rejected)
+        taken = taken.with_table(source, needed)
+    records = taken.records(feed.name)
     period = Period(datetime.combine(first, time.min), datetime.combine(last, time.max))
     rows, layout = for_storage(period.in_range(normalize(records, feed), feed.primary.name), feed, records.kept)
 
     key = f"struct({literal(feed.name)} AS feed, {quarantine_place(records)}) AS _key"
-    replaced = date_partitions(table, first, last)
     with cached(rows):
         lost = table.read(replaced).selectExpr(key).join(rows.selectExpr(key), "_key", "left_anti")
         _set_aside(quarantine, records, feed, lost)
@@ -60,6 +70,17 @@ def reload_dates(logs: Logs, warehouse: Warehouse, feed: Feed, first: date, last
     return table
 
 
+def _input_behind(raw: DataFrame, row_id: str, stored: DataFrame, rejected: DataFrame) -> DataFrame:
+    """At least the raw rows that gave some stored rows or quarantine entries.
+
+    Ids grow with the time of arrival, so a span of dates is covered by a range of ids, which needs no join.
+    """
+    least, greatest = stored.selectExpr(f"coalesce(min({row_id}), 1)", f"coalesce(max({row_id}), 0)").first()
+    in_range = f"({row_id} >= {least} AND {row_id} <= {greatest})"
+    rejected_ids = rejected.selectExpr(f"try_cast(_key.source_id AS bigint) AS {row_id}").distinct()
+    return raw.where(in_range).union(lookup(raw.where(f"NOT {in_range}"), rejected_ids, [row_id], "left_semi"))
+
+
 def _entries(quarantine: Table, source: str) -> DataFrame:
     return quarantine.read().where(f"source = {literal(source)}").selectExpr("reason", _ENTRY_KEY)
 
@@ -95,13 +116,15 @@ def reingest_changed_transform(
     """Store a feed as ``transform_version`` 1, then reload a span of dates with a changed declaration.
 
     Without ``changes`` this applies ``packager_egress_changes.json``, which accepts times with a UTC offset and
-    gives the zone and the cache's state columns of their own.
+    gives the zone and the cache's state columns of their own. It moves no stored event to another time; other changes
+    to the primary time may, and then all input is parsed again.
     """
+    keeps_times = changes is None
     if changes is None:
         changes = json.loads(files(__package__).joinpath("packager_egress_changes.json").read_text())
     logs, warehouse = Logs(spark, data_dir), Warehouse(spark, output_dir)
     original = replace(FEEDS[feed], columns=[Derived("transform_version", "1"), *FEEDS[feed].columns])
     revised = original.revised(changes)
     load_arrivals(logs, warehouse, [original])
-    reload_dates(logs, warehouse, revised, first, last)
+    reload_dates(logs, warehouse, revised, first, last, keeps_times=keeps_times or revised.primary == original.primary)
     return typed_rows(warehouse, revised)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -11,6 +12,7 @@ from logloom.feeds.gateway import GATEWAY
 from logloom.feeds.media import PACKAGER_EGRESS
 from logloom.plans.ingest.loading import load_arrivals
 from logloom.plans.logs import Logs, MissingInput
+from logloom.plans.upkeep import reloads
 from logloom.plans.upkeep.reloads import reingest_changed_transform, reload_dates
 from logloom.statements import statement
 from logloom.storage.tables import Layout, Load
@@ -85,6 +87,17 @@ def test_a_reload_quarantines_what_it_drops_and_leaves_new_files_to_the_ingest(s
     assert rejects.collect() == [(1, "bad_time", posted["body"])]
 
 
+def test_a_change_that_keeps_times_parses_only_the_input_of_its_dates_and_of_rejects(landing, warehouse):
+    times = [iso(-9), "2024-03-02T05:00:00+01:00", iso(-5), iso(0), iso(-1), iso(9), iso(90_000)]
+    logs = landing(deliveries=[delivery(n, "packager_egress", {"timestamp": time}) for n, time in enumerate(times)])
+    reingest_changed_transform(logs.spark, logs.folder, warehouse.path, first=date.max)
+    with patch.object(reloads, "normalize", wraps=reloads.normalize) as normalize:
+        with patch.object(reloads, "_release"):
+            rows = reingest_changed_transform(logs.spark, logs.folder, warehouse.path, first=FIRST, last=FIRST)
+    assert sorted(row.delivery_id for row in normalize.call_args.args[0].frame.collect()) == [1, 3, 4, 5]
+    assert [row.transform_version for row in rows.orderBy("delivery_id").collect()] == [1, 2, 1, 2, 1, 2, 1]
+
+
 def test_a_table_with_rows_from_elsewhere_is_not_reloaded(spark, landing, warehouse):
     rows = spark.sql("SELECT current_timestamp() AS timestamp")
     warehouse.table("packager_egress").append(rows, Load("a stream"), Layout("timestamp"))
