@@ -109,15 +109,19 @@ def maintain(table: Table, keep_from: date = date.min, *, drop_repeats: bool = F
     With ``drop_repeats``, rows equal in every column become one. Dates that took no load since they
     were last rewritten that way are left alone. Only the folders of finished loads are rewritten, so
     a stream may go on appending meanwhile, and may repeat a batch that was cut short.
+
+    A table without a primary time, such as the quarantine, cannot expire. Only its new loads are merged, unless
+    repeats are to be dropped.
     """
-    if table.layout().time_column is None:
+    has_dates = table.layout().time_column is not None
+    if not has_dates and (keep_from > date.min or not table.exists()):
         raise ValueError(f"there is no table with a primary time at {table.folder.path}")
     kind = f"{_COMPACTED}-distinct" if drop_repeats else _COMPACTED
-    kept, untidy = date_partitions(table, keep_from), []
-    expired = [name for name in table.partitions() if name < f"{EVENT_DATE}={keep_from}"]
-    for folders in (table.load_folders([name]) for name in kept):
-        if not all(f"{LOAD_ID}={kind}-" in folder for folder in folders):
-            untidy += folders
+    expired, untidy = [name for name in date_partitions(table) if name < f"{EVENT_DATE}={keep_from}"], []
+    for name in date_partitions(table, keep_from) if has_dates else [""]:
+        folders = table.load_folders([name])
+        if new := [folder for folder in folders if f"{LOAD_ID}={kind}-" not in folder]:
+            untidy += folders if has_dates or drop_repeats else new
     if expired or untidy:
         rows = table.read(untidy)
         table.replace([*expired, *untidy], rows.distinct() if drop_repeats else rows, Load(kind=kind))

@@ -210,6 +210,20 @@ def test_maintenance(events, warehouse):
     assert keys_in(table) == []
 
 
+def test_a_table_without_a_primary_time_is_compacted_but_cannot_expire(events, warehouse):
+    table, files = warehouse.table("t"), []
+    for _ in range(2):
+        for _ in range(2):
+            table.append(events(("a", 0), ("b", DAY)), layout=Layout(partition_by=["key"]))
+        maintain(table)
+        files.append(files_in(table.folder.path))
+    assert list(map(len, files)) == [2, 4] and files[0] < files[1] and keys_in(table) == sorted("ab" * 4)
+    with pytest.raises(ValueError, match="primary time"):
+        maintain(table, date(2024, 3, 3))
+    maintain(table, drop_repeats=True)
+    assert keys_in(table) == ["a", "b"]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, setting, tmp_path):
     setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     setting(SHARED_FOLDER, str(tmp_path))
