@@ -14,7 +14,7 @@ from logloom.feeds.normalize import normalize
 from logloom.functions.sql import identifier, literal
 from logloom.operators.frames import Tally, spread, summarize, union_all, with_columns
 from logloom.plans.logs import Logs
-from logloom.session import run_together
+from logloom.session import JOB_FAILURES, run_together
 from logloom.sources.records import Records
 from logloom.storage.folders import materialize
 from logloom.storage.quarantine import Parsed, quarantine, rejected_by, told_apart, unrouted
@@ -91,15 +91,28 @@ def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Lo
 
 
 def load_arrivals(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], *, check: bool = False) -> None:
-    """``load_feeds`` for every file of the landing folder that they have not taken yet."""
+    """``load_feeds`` for every file of the landing folder that they have not taken yet.
+
+    If a load fails, its files are inspected. Those that cannot be read are quarantined whole, and the others loaded.
+    """
+
+    def load_part(part: Logs, source: str, own: Sequence[Feed]) -> None:
+        pending = [feed for feed in own if not warehouse.table(feed.name).has(part.load)]
+        if source == "deliveries" and len(pending) > 2:
+            part = part.with_table(source, _sorted_by_feed(part))
+        load_feeds(part, warehouse, pending, part.load, check=check)
 
     def load_source(source: str) -> None:
         own = [feed for feed in feeds if logs.source_of_feed[feed.name] == source]
-        for part in logs.arrivals(warehouse, source, "+".join(sorted(feed.name for feed in own))):
-            pending = [feed for feed in own if not warehouse.table(feed.name).has(part.load)]
-            if source == "deliveries" and len(pending) > 2:
-                part = part.with_table(source, _sorted_by_feed(part))
-            load_feeds(part, warehouse, pending, part.load, check=check)
+        consumer = "+".join(sorted(feed.name for feed in own))
+        try:
+            for part in logs.arrivals(warehouse, source, consumer):
+                load_part(part, source, own)
+        except JOB_FAILURES:
+            if not (lost := logs.set_aside_unreadable(warehouse, source, consumer)):
+                raise
+            log.warning("%d files of %s are unreadable; loading the others", lost, source)
+            load_source(source)
 
     sources = {logs.source_of_feed[feed.name] for feed in feeds}
     run_together(logs.spark, [partial(load_source, source) for source in sources])

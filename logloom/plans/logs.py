@@ -18,12 +18,14 @@ from logloom.functions.sql import identifier, literal, literals
 from logloom.operators.frames import Tally
 from logloom.operators.period import ALL_TIME, Period
 from logloom.sources.envelopes import delivery_records
+from logloom.sources.files import LogFolder
 from logloom.sources.http import posted_records, reroute, route
 from logloom.sources.landing import Landing
-from logloom.sources.records import Records, line_records
-from logloom.storage.folders import Folder, materialize
+from logloom.sources.records import FILE_PATH, Records, line_records
+from logloom.storage.folders import Folder, materialize, materialize_counted
+from logloom.storage.quarantine import quarantine_files
 from logloom.storage.tables import EVENT_DATE, Load, Warehouse
-from logloom.storage.taken import TakenFiles
+from logloom.storage.taken import FileGroups
 
 # The landing tables that reports look values up in, and the tables that hold a warehouse's copies of them.
 DICTIONARIES = {name: f"dictionaries.{name}" for name in ("locations", "asn_ranges", "city_ranges")}
@@ -67,14 +69,34 @@ class Logs(Landing):
         if not self.has(name):
             yield self
             return
-        for number, files in TakenFiles(warehouse, f"{self.load.name}/{name}").groups(self.files(name), consumer):
+        for number, files in self._groups(warehouse, name).work_through(self.files(name), consumer):
             part = self.with_files(name, files)
             part.load = Load(self.load.name, number)
             yield part
 
     def loaded_so_far(self, warehouse: Warehouse, name: str, loads: int) -> Self:
         """The folder with only those files of a landing table that its first so many ``arrivals`` held."""
-        return self.with_files(name, TakenFiles(warehouse, f"{self.load.name}/{name}").paths(range(loads)))
+        return self.with_files(name, self._groups(warehouse, name).paths(range(loads)))
+
+    def set_aside_unreadable(self, warehouse: Warehouse, name: str, consumer: str) -> int:
+        """Quarantine the damaged and vanished files of the group at which ``consumer`` stopped, and count them.
+
+        They are left out of all later ``arrivals``, for every consumer.
+        """
+        groups = self._groups(warehouse, name)
+        if not (stopped_at := groups.unfinished(consumer)[:1]):
+            return 0
+        files = groups.files(stopped_at)
+        problems = LogFolder(self.spark, self.folder).inspect(files, parquet=True).where("problem IS NOT NULL")
+        unreadable, number = materialize_counted(files.join(problems, FILE_PATH))
+        if number:
+            load = Load(groups.folder, len(groups.unreadable.input_loads()))
+            quarantine_files(warehouse, unreadable, name, load)
+            groups.unreadable.append(unreadable, load)
+        return number
+
+    def _groups(self, warehouse: Warehouse, name: str) -> FileGroups:
+        return FileGroups(warehouse, f"{self.load.name}/{name}")
 
     def table(self, name: str) -> DataFrame:
         """A landing table. A warehouse offers its firewall table as ``waf_log``, and its copies of dictionaries."""

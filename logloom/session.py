@@ -6,11 +6,16 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# What an action raises when its Spark job fails.
+JOB_FAILURES = (PySparkException, Py4JJavaError)
+
 # Without this, Spark's variant parser refuses a JSON object that repeats a key.
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 

@@ -16,6 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark import cloudpickle
 
 # The task functions travel with the job, so executors need no copy of this package.
@@ -36,8 +37,14 @@ SIGNATURES = {
 }
 # How the checksum files start that Hadoop keeps beside those it writes to a local disk.
 _CHECKSUM_SIGNATURE = b"crc\0"
-_DECODING_ERROR = re.compile(r"Truncated compressed|\w+ (inflate|decompress\w*) failed")
+# How Arrow words the errors that lie in a file's bytes, and not in the store.
+_DECODING_ERROR = re.compile(
+    r"Truncated compressed|\w+ (inflate|decompress\w*) failed|Corrupt \w+ compressed"
+    r"|Parquet (magic bytes|file size)|Couldn't deserialize thrift|could not verify page integrity"
+)
+_PARQUET = "parquet"
 _BLOCK_BYTES = 2**20
+_BLOCK_ROWS = 1024
 
 
 def locate(uri: str) -> tuple[FileSystem, str]:
@@ -57,10 +64,11 @@ def list_entries(subfolders: Batches, folder: str, recursive: bool) -> Batches:
             yield from _batches(((entry.path[len(root) + 1 :], entry.size) for entry in found), ENTRIES)
 
 
-def inspect(files: Batches, folder: str) -> Batches:
+def inspect(files: Batches, folder: str, parquet: bool = False) -> Batches:
     """Tell each file's ``codec`` from its first bytes, and its ``problem`` if it cannot be read to the end.
 
-    Any other error may be passing, so it fails the task, which Spark then tries again.
+    With ``parquet``, every file must be of that format. Any other error may be passing, so it fails the task, which
+    Spark then tries again.
     """
     store, root = locate(folder)
 
@@ -71,15 +79,14 @@ def inspect(files: Batches, folder: str) -> Batches:
                 head = file.read(4)
             if head == _CHECKSUM_SIGNATURE and re.search(r"(^|/)\.[^/]+\.crc$", name):
                 return
-            if codec := next((codec for codec, start in SIGNATURES.items() if re.match(start, head)), None):
-                with store.open_input_stream(f"{root}/{name}", compression=codec) as file:
-                    while file.read(_BLOCK_BYTES):
-                        pass
+            codecs = (codec for codec, start in SIGNATURES.items() if re.match(start, head))
+            if codec := _PARQUET if parquet else next(codecs, None):
+                _decode_whole(store, f"{root}/{name}", codec)
         except FileNotFoundError:
             problem = "vanished"
         except PermissionError:
             problem = "permission denied"
-        except OSError as error:
+        except (OSError, pa.ArrowInvalid) as error:
             if not _DECODING_ERROR.match(str(error)):
                 raise
             problem = f"damaged {codec}: {error}"
@@ -89,6 +96,17 @@ def inspect(files: Batches, folder: str) -> Batches:
         yield from _batches((row for name in batch["file_path"].to_pylist() for row in findings(name)), INSPECTED)
 
 
+def _decode_whole(store: FileSystem, path: str, codec: str) -> None:
+    if codec == _PARQUET:
+        with store.open_input_file(path) as file:
+            for _ in ParquetFile(file, page_checksum_verification=True).iter_batches(_BLOCK_ROWS):
+                pass
+    else:
+        with store.open_input_stream(path, compression=codec) as file:
+            while file.read(_BLOCK_BYTES):
+                pass
+
+
 def read_blocks(files: Batches, folder: str, address_prefix: str) -> Batches:
     """Read inspected files from start to end, in blocks of whole ``lines`` without the last one's line feed."""
     store, root = locate(folder)

@@ -68,13 +68,13 @@ class LogFolder:
         files = self._in_tasks(dealt, partial(file_tasks.list_entries, recursive=True), file_tasks.ENTRIES)
         return files.where(f"size = 0 OR {_HIDDEN}").select(FILE_PATH)
 
-    def inspect(self, files: DataFrame) -> DataFrame:
+    def inspect(self, files: DataFrame, *, parquet: bool = False) -> DataFrame:
         """The files with the ``codec`` that their first bytes tell, and a ``problem`` if they cannot be read whole.
 
-        Hadoop's own checksum files drop out. Of a plain file only four bytes are read.
+        Hadoop's own checksum files drop out. Of a plain file only four bytes are read, unless it must be ``parquet``.
         """
         dealt = files.select(FILE_PATH).repartition(self._cores, FILE_PATH).distinct()
-        return self._in_tasks(dealt, file_tasks.inspect, file_tasks.INSPECTED)
+        return self._in_tasks(dealt, partial(file_tasks.inspect, parquet=parquet), file_tasks.INSPECTED)
 
     def scan(self, files: DataFrame) -> DataFrame:
         """The lines of the inspected files that have no problem, each with its file's ``address`` and split.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from logloom.functions.sql import literal
 from logloom.operators.frames import cached
-from logloom.sources.records import UNROUTED
+from logloom.sources.records import FILE_PATH, UNROUTED
 from logloom.storage.tables import Layout, Load, Warehouse
 
 QUARANTINE = "quarantine"
@@ -48,6 +48,18 @@ def quarantine(warehouse: Warehouse, entries: DataFrame, load: Load, shares: Map
     warehouse.table(QUARANTINE).append_shares(entries, parts, QUARANTINE_LAYOUT)
 
 
+def quarantine_files(warehouse: Warehouse, files: DataFrame, source: str, load: Load) -> None:
+    """Add one ``BAD_FILE`` entry for each of the files that has a ``problem``, which becomes its ``raw``."""
+    entries = files.where("problem IS NOT NULL").selectExpr(
+        f"{literal(source)} AS source",
+        f"{FILE_PATH} AS source_id",
+        f"'{BAD_FILE}' AS reason",
+        "problem AS raw",
+        FILE_PATH,
+    )
+    quarantine(warehouse, entries, load, {BAD_FILE: "true"})
+
+
 @dataclass(frozen=True)
 class Parsed:
     """The accepted rows of some input, the content of the others' ``REJECT`` column, and how many each are."""

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 
 from logloom.storage.tables import LOAD_ID, Load, Table, Warehouse
 
+LOADS_PER_FOLD = 100
+
+_IDENTITY = ["file_path", "size"]
+
 
 class ChangedInput(RuntimeError):
     """A file that was loaded before has changed, so its new rows cannot be told from its old ones."""
@@ -33,31 +37,59 @@ class TakenFiles:
         """The files of some loads."""
         return self.table.read(f"{LOAD_ID}={load.id}" for load in loads)
 
+    def fold(self) -> None:
+        """Merge the partitions of ``LOADS_PER_FOLD`` loads, none of which may come again, to keep the list quick."""
+        loose = [name for name in self.table.partitions() if name.startswith(f"{LOAD_ID}={Load.kind}-")]
+        if len(loose) >= LOADS_PER_FOLD:
+            finished = self.table.load_folders(loose)
+            self.table.replace(finished, self.table.read(finished))
+
+
+class FileGroups(TakenFiles):
+    """Files with their ``size``, in numbered groups that several jobs work through, each at its own pace.
+
+    The groups are the same for every consumer, so that jobs which share a table store a file once between them.
+    Files in the table ``unreadable`` count for no group, and are new again if they come with another size.
+    """
+
+    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+        super().__init__(warehouse, folder)
+        self.unreadable = Table(warehouse.spark, f"{self.table.folder.path}-unreadable")
+
+    def files(self, numbers: range) -> DataFrame:
+        """The files of some groups."""
+        return self._readable(self.of(*(Load(self.folder, number) for number in numbers)))
+
     def paths(self, numbers: range) -> list[str]:
-        """The files of some of the numbered ``groups``."""
-        files = self.of(*(Load(self.folder, number) for number in numbers))
-        return [path for (path,) in files.select("file_path").collect()]
+        """The names of those ``files``, which Spark's reader must be given."""
+        return [path for (path,) in self.files(numbers).select("file_path").collect()]
+
+    def unfinished(self, consumer: str) -> range:
+        """The numbers of the groups that a consumer has yet to finish."""
+        first = count = len(self.table.input_loads())
+        while first and not self.table.folder.has(_receipt(consumer, first - 1)):
+            first -= 1
+        return range(first, count)
 
-    def groups(self, listing: DataFrame, consumer: str) -> Iterator[tuple[int, list[str]]]:
-        """The numbered groups of files that ``consumer`` has not finished, oldest first.
+    def work_through(self, listing: DataFrame, consumer: str) -> Iterator[tuple[int, list[str]]]:
+        """Make the new files of a listing the next group, and give the ``unfinished`` groups, oldest first.
 
-        ``listing`` has the ``file_path`` and ``size`` of the files that are there now. The new ones become the next
-        group, which is the same for every consumer, so that jobs which share a table store a file once between them.
         A group counts as finished when the next is asked for.
         """
         count, new = len(self.table.input_loads()), self.new_among(listing)
         if not count or not new.isEmpty():
-            if count and (changed := new.join(self.table.read(finished_only=True), "file_path", "left_semi").first()):
+            if count and (changed := new.join(self.files(range(count)), "file_path", "left_semi").first()):
                 raise ChangedInput(f"{changed.file_path} has changed since it was loaded; land new rows as new files")
             self.table.append(new, Load(self.folder, count))
-            count += 1
-        first = count
-        while first and not self.table.folder.has(_receipt(consumer, first - 1)):
-            first -= 1
-        for number in range(first, count):
+        for number in self.unfinished(consumer):
             yield number, self.paths(range(number, number + 1))
             self.table.folder.write(_receipt(consumer, number), b"")
 
+    def _readable(self, files: DataFrame) -> DataFrame:
+        if not self.unreadable.exists():
+            return files
+        return files.join(self.unreadable.read(finished_only=True), _IDENTITY, "left_anti")
+
 
 def _receipt(consumer: str, number: int) -> str:
     return f"_receipts/{Load(consumer, number).id}"

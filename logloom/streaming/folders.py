@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +14,11 @@ from logloom.feeds.waf import WAF
 from logloom.functions.sql import literal, literals
 from logloom.operators.frames import cached, summarize, union_all
 from logloom.plans.ingest.loading import load_records, typed_rows
+from logloom.session import JOB_FAILURES
 from logloom.sources.files import FILES_PER_BATCH, LogFolder, delimited_records, json_records
 from logloom.sources.records import FILE_PATH
 from logloom.storage.folders import materialize
-from logloom.storage.quarantine import BAD_FILE, QUARANTINE, quarantine
+from logloom.storage.quarantine import BAD_FILE, QUARANTINE, quarantine_files
 from logloom.storage.tables import Load, Warehouse
 from logloom.storage.taken import TakenFiles
 from logloom.streaming.sink import for_each_load
@@ -60,8 +59,9 @@ def follow_folder(
                 taken.table.append(inspected, load)
         if not outcomes.has(load):
             files = _load_readable(folder, taken.of(load), load, load_files)
-            quarantine(warehouse, _bad_file_entries(files, source), load, {BAD_FILE: "true"})
+            quarantine_files(warehouse, files, source, load)
             outcomes.append(_outcomes(files, folder, source), load)
+        taken.fold()
 
     # A tick with every trigger starts a batch even if all that has landed is hidden from Spark's listing.
     ticks = folder.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
@@ -75,7 +75,7 @@ def _load_readable(folder: LogFolder, files: DataFrame, load: Load, load_files:
         try:
             load_files(files, load)
             return files
-        except (PySparkException, Py4JJavaError):
+        except JOB_FAILURES:
             again = materialize(folder.inspect(files.where("problem IS NULL")))
             if not (lost := again.where("problem IS NOT NULL").count()):
                 raise
@@ -83,16 +83,6 @@ def _load_readable(folder: LogFolder, files: DataFrame, load: Load, load_files:
             files = files.where("problem IS NOT NULL").unionByName(again)
 
 
-def _bad_file_entries(files: DataFrame, source: str) -> DataFrame:
-    return files.where("problem IS NOT NULL").selectExpr(
-        f"{literal(source)} AS source",
-        f"{FILE_PATH} AS source_id",
-        f"'{BAD_FILE}' AS reason",
-        "problem AS raw",
-        FILE_PATH,
-    )
-
-
 def _outcomes(files: DataFrame, folder: LogFolder, source: str) -> DataFrame:
     return files.selectExpr(
         f"{literal(folder.uri)} AS folder",

@@ -101,6 +101,15 @@ def test_no_name_is_passed_over_but_real_checksum_files_are(spark, folder, land,
     assert list(folder.glob("spark/.*.crc")) and quarantined(warehouse, "raw") == []
 
 
+def test_the_list_of_taken_files_is_folded_and_forgets_none(folder, land, warehouse, monkeypatch):
+    monkeypatch.setattr("logloom.storage.taken.LOADS_PER_FOLD", 2)
+    for name in (".a", ".b", ".c"):
+        land(name, event("A"))
+        start_folder(str(folder), WAF, warehouse).awaitTermination()
+    assert sorted(row.file_path for row in warehouse.table("waf").read().collect()) == [".a", ".b", ".c"]
+    assert len(list(Path(warehouse.path).glob("_taken_files/*/load_id=*"))) == 2
+
+
 def test_bad_files_are_quarantined_once_and_hold_up_no_other(spark, folder, land, warehouse, tmp_path):
     whole = gzip.compress("\n".join(event(str(n)) for n in range(5000)).encode())
     land("cut.log.gz", whole[: len(whole) // 2])

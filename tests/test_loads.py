@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from itertools import permutations
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -77,6 +78,35 @@ def test_an_ingest_that_drops_records_writes_nothing(spark, landing, warehouse):
     assert not warehouse.table("cdn").exists()
 
 
+def test_unreadable_landing_files_are_quarantined_once_and_hold_up_no_other(spark, landing, warehouse, tmp_path):
+    def parquet(pop: str) -> bytes:
+        return Path(landing(cdn_records=cdn_records(cdn_line(pop=pop))).path("cdn_records")).read_bytes()
+
+    def stored() -> list[str]:
+        return sorted(row.pop for row in ingest_cdn(spark, str(folder.parent), warehouse.path).collect())
+
+    folder = tmp_path / "growing" / "cdn_records.parquet"
+    folder.mkdir(parents=True)
+    (folder / "vanishing.parquet").write_bytes(parquet("V"))
+    with patch.object(loading, "load_feeds", side_effect=Stop), pytest.raises(Stop):
+        stored()
+    (folder / "vanishing.parquet").rename(tmp_path / "elsewhere")
+    # Files that are corrupted for the test: one is cut short, and one has a sound footer but a garbled first page.
+    (folder / "cut.parquet").write_bytes(parquet("C")[:200])
+    (folder / "garbled.parquet").write_bytes(b"PAR1" + b"\xff" * 40 + parquet("G")[44:])
+    (folder / "sound.parquet").write_bytes(parquet("S"))
+    assert stored() == stored() == ["S"]
+
+    (folder / "cut.parquet").write_bytes(parquet("C"))
+    assert stored() == ["C", "S"]
+    entries = warehouse.table("quarantine").read().selectExpr("file_path", "reason", "substring_index(raw, ':', 1)")
+    assert sorted(entries.collect()) == [
+        ("cdn_records.parquet/cut.parquet", "bad_file", "damaged parquet"),
+        ("cdn_records.parquet/garbled.parquet", "bad_file", "damaged parquet"),
+        ("cdn_records.parquet/vanishing.parquet", "bad_file", "vanished"),
+    ]
+
+
 def test_several_tasks_share_a_load_and_each_date_gets_one_file(spark, sample, tmp_path):
     ingest_cdn(spark, sample, str(tmp_path))
     files = list((tmp_path / CDN.name).glob("event_date=*/load_id=*/part-*.parquet"))
