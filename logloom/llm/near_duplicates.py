@@ -100,7 +100,8 @@ def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame
     numbered = with_columns(described, row="monotonically_increasing_id()")
     n_blocks = "aggregate(bands.n_blocks, 0L, (sum, n) -> sum + n)"
     numbered = materialize(tally.watch(numbered, n_rows="1", n_blocks=n_blocks))
-    copies = with_group(numbered, ["digest"], "row", node="min(struct(doc_id IS NULL, _id, row)).row", copies="count(*)")
+    least_row = "min(struct(doc_id IS NULL, _id, row)).row"
+    copies = with_group(numbered, ["digest"], "row", node=least_row, copies="count(*)")
     rows = materialize(with_columns(copies, node="IF(n_shingles > 0, node, row)").drop("digest"))
 
     buckets = bucket_count(documents.sparkSession, tally["n_blocks"])
