@@ -31,6 +31,10 @@ MIN_CHARS = 20
 LINES_PER_CHUNK = 512
 
 _PLACE = [*KEY, "line_no"]
+_TILED = ["tile", *_PLACE, "open", "line_chars", "text"]
+
+# Up to so many copies of the average crowded line cost less than a further pass over the lines.
+_COPIES_PER_LINE = 16
 
 # Added to the hash of a line where it probes, so that the least holder of a key is an indexed line if any is.
 _PROBE = 2**62
@@ -111,8 +115,7 @@ def _clean(documents: DataFrame, max_edits: int, min_chars: int, lines_per_chunk
         "lines", r"split(text, '\n')", "transform(wanted, line -> struct(line, lines[line.line_no] AS text))"
     )
     members = materialize(fetched.selectExpr(*KEY, f"inline({with_text})").select(*KEY, "line.*", "text"))
-    members = with_columns(members, line_chars="length(text)")
-    near = _verify(_refine(members, allowance, lines_per_chunk), allowance, lines_per_chunk)
+    near = _near_lines(with_columns(members, line_chars="length(text)"), allowance, lines_per_chunk)
 
     staying = summarize(
         with_columns(firsts.select(_PLACE), stays="true").union(with_columns(near, stays="false")),
@@ -150,16 +153,23 @@ def _cells(lines: DataFrame, n_lines: int, allowance: _Allowance) -> DataFrame:
     )
 
 
-def _refine(members: DataFrame, allowance: _Allowance, lines_per_chunk: int) -> DataFrame:
+def _near_lines(members: DataFrame, allowance: _Allowance, lines_per_chunk: int) -> DataFrame:
+    """The places of the lines that have an earlier near line in one of their cells."""
+    sized = with_group(members, ["cell"], "line_hash", size="count(*)")
+    crowded, n_crowded = materialize_counted(sized.where(f"size > {lines_per_chunk}").drop("size"))
+    tiled = with_columns(sized.where(f"size <= {lines_per_chunk}"), tile="cell", open="true").select(_TILED)
+    if not n_crowded:
+        return _verify(tiled, allowance)
+    settled, unsettled = _search_by_chunks(_refine(crowded, n_crowded, allowance), allowance, lines_per_chunk)
+    return settled.union(_verify(tiled.union(unsettled.select(_TILED)), allowance))
+
+
+def _refine(crowded: DataFrame, n_crowded: int, allowance: _Allowance) -> DataFrame:
     """Split the large cells that templates make, by joining their lines again on the part that varies.
 
     Taking off a prefix and a suffix that two lines share does not change their distance. ``line_chars`` remains
     the length of the whole line, which decides the edits allowed.
     """
-    sized = with_group(members, ["cell"], "line_hash", size="count(*)")
-    crowded, n_crowded = materialize_counted(sized.where(f"size > {lines_per_chunk}").drop("size"))
-    if not n_crowded:
-        return members
     framed = with_group(
         crowded,
         ["cell"],
@@ -174,8 +184,7 @@ def _refine(members: DataFrame, allowance: _Allowance, lines_per_chunk: int) ->
             *_PLACE, "line_chars", "cell AS scope", f"{varying} AS text", f"{_line_hash('cell, text')} AS line_hash"
         )
     )
-    finer = _cells(trimmed, n_crowded, allowance).join(trimmed, "line_hash")
-    return sized.where(f"size <= {lines_per_chunk}").select(members.columns).union(finer.select(members.columns))
+    return materialize(_cells(trimmed, n_crowded, allowance).join(trimmed, "line_hash").drop("scope"))
 
 
 def _line_hash(values: str) -> str:
@@ -188,12 +197,40 @@ def _common_prefix(text: str) -> str:
     return f"int(array_position(array_append({differ}, true), true) - 1)"
 
 
-def _verify(members: DataFrame, allowance: _Allowance, lines_per_chunk: int) -> DataFrame:
-    """The places of the lines that have an earlier near line in one of their cells."""
-    sized = with_group(members, ["cell"], "line_hash", chunks=f"ceil(count(*) / {lines_per_chunk})")
+def _search_by_chunks(members: DataFrame, allowance: _Allowance, lines_per_chunk: int) -> tuple[DataFrame, DataFrame]:
+    """For cells of any size: the places of some of the ``_near_lines``, and tiles in which all others are found.
+
+    A line is copied to a tile for each chunk of its cell. If that makes too many copies, it first meets only its own
+    chunk and its cell's earliest line. One match is enough, so this settles a large group of near copies in linear
+    time, and only the lines that are still open meet the other chunks.
+    """
+    place, chunks_for = f"struct({', '.join(_PLACE)})", f"ceil({{}} / {lines_per_chunk})".format
+    sized = with_group(members, ["cell"], "line_hash", chunks=chunks_for("count(*)"), earliest=f"min({place})")
+    sized, cells = with_columns(sized, open=f"{place} > earliest"), summarize(members, ["cell"], n="count(*)")
+    ((copies,),) = cells.selectExpr(f"coalesce(sum(double(n) * {chunks_for('n')}) / sum(n), 0)").collect()
+    if copies <= _COPIES_PER_LINE:
+        return sized.select(_PLACE).limit(0), tiles(sized, "line_hash % chunks", "chunks")
+
+    own = sized.selectExpr("*", "explode(IF(open, array(line_hash % chunks), sequence(0L, chunks - 1))) AS chunk")
+    settled = materialize(_verify(with_columns(own, tile="xxhash64(cell, chunk)"), allowance).distinct())
+
+    divided = sized.where("chunks > 1 AND open").join(with_columns(settled, settled="true"), _PLACE, "left")
+    laid_out = with_group(
+        with_columns(divided, open="settled IS NULL"),
+        ["cell"],
+        "line_hash",
+        having="open_chunks > 0",
+        open_chunks=chunks_for("count_if(open)"),
+        settled_chunks=chunks_for("count_if(NOT open)"),
+    )
+    chunk = "IF(open, line_hash % open_chunks, open_chunks + line_hash % settled_chunks)"
+    return settled.union(_verify(tiles(laid_out, chunk, "open_chunks + settled_chunks", "open_chunks"), allowance))
+
+
+def _verify(tiled: DataFrame, allowance: _Allowance) -> DataFrame:
+    """The places of the ``open`` lines that have an earlier near line in their ``tile``."""
     return (
-        tiles(sized, "line_hash % chunks", "chunks")
-        .select("tile", *_PLACE, "line_chars", "text")
+        tiled.select(_TILED)
         .repartition("tile")
         .sortWithinPartitions("tile", *_PLACE)
         .mapInArrow(partial(_find_near, allowance=allowance), "_id bigint, _hash bigint, line_no int")
@@ -221,9 +258,9 @@ def _list_segments(batches: Batches, allowance: _Allowance, buckets: int) -> Bat
 def _find_near(batches: Batches, allowance: _Allowance) -> Batches:
     for block in group_blocks(batches, "tile", 2**20):
         texts, allowed = block["text"].to_pylist(), allowance.edits(block["line_chars"].to_numpy()).tolist()
-        sketches, near = bigram_sketches(texts), np.zeros(len(texts), bool)
+        sketches, is_open, near = bigram_sketches(texts), block["open"].to_pylist(), np.zeros(len(texts), bool)
         for tile in runs(block["tile"].to_numpy()):
-            for line in range(tile.start + 1, tile.stop):
+            for line in (line for line in range(tile.start + 1, tile.stop) if is_open[line]):
                 flipped = np.bitwise_count(sketches[tile.start : line] ^ sketches[line])
                 likely = np.flatnonzero(flipped <= 4 * allowed[line])
                 earlier = tile.start + likely[np.argsort(flipped[likely])]

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logloom.llm import lines as line_dedup
 from logloom.llm.edit_distance import bigram_sketches, segment_keys, within_edits
 from logloom.llm.lines import drop_repeated_lines, repeated_lines
 from tests.compare import assert_same_rows
@@ -78,13 +79,34 @@ def test_short_lines_go_too_but_are_allowed_fewer_edits(spark):
     assert {row.doc_id: row.removed_lines for row in found} == {1: [5], 2: [0, 1, 2], 3: [1, 3]}
 
 
-def test_crowded_short_lines_are_allowed_the_edits_of_their_whole_length(spark):
+@pytest.mark.parametrize("copies_per_line", [1, 1000])
+def test_crowded_short_lines_are_allowed_the_edits_of_their_whole_length(spark, monkeypatch, copies_per_line):
+    monkeypatch.setattr(line_dedup, "_COPIES_PER_LINE", copies_per_line)
     rng = random.Random(22)
     lines = [mistyped(rng, "abcdefghijklmnopqrstuvw"[: rng.randint(1, 23)], rng.randint(0, 3)) for _ in range(400)]
     rows = [(doc_id, "\n".join(lines[doc_id::40])) for doc_id in range(40)]
     assert_same_rows(repeated_lines(documents(spark, rows), lines_per_chunk=6), by_all_pairs(rows, 2))
 
 
+def test_the_work_on_a_group_of_near_copies_grows_linearly(spark, monkeypatch):
+    compared, verify = [], line_dedup._verify
+
+    def counting(tiled, allowance):
+        compared[-1] += tiled.count()
+        return verify(tiled, allowance)
+
+    monkeypatch.setattr(line_dedup, "_verify", counting)
+    rng = random.Random(23)
+    original = prose(rng, 12)
+    for size in (500, 2000):
+        places = [rng.randrange(len(original)) for _ in range(size)]
+        rows = [(n, original[:at] + chr(0x4E00 + n) + original[at + 1 :]) for n, at in enumerate(places)]
+        compared.append(0)
+        found = repeated_lines(documents(spark, rows), lines_per_chunk=16)
+        assert [row.doc_id for row in found.where("text != ''").collect()] == [0]
+    assert compared[1] < 5 * compared[0]
+
+
 def test_documents_keep_their_columns_and_odd_rows_their_text(spark):
     line, odd = "All rights reserved by nobody.", odd_rows(random.Random(7))
     rows = [(2, f"a\n{line}!\nb"), (1, line), (3, f"{line}\n"), (None, f"c\n{line}"), *odd]
