@@ -18,7 +18,7 @@ from logloom.llm.lines import drop_repeated_lines
 from logloom.llm.mixing import mix
 from logloom.llm.near_duplicates import drop_near_duplicates
 from logloom.llm.packing import pack_documents
-from logloom.llm.quality import drop_low_quality
+from logloom.llm.quality import MIN_WORDS, drop_low_quality
 from logloom.session import build_session
 from logloom.storage.folders import materialize
 
@@ -29,11 +29,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that the corpus had before, and the documents of which nothing is left.
+    """Remove lines that the corpus had before, and the documents that this makes too short for the quality rules.
 
     The least id keeps a line, null ids last. Null and empty texts stay, and rows equal in id and text become one.
     """
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs, min_words=MIN_WORDS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.sql import let
+from logloom.functions.sql import let, literal
 from logloom.llm.arrays import group_blocks, mix, runs, text_blocks
 from logloom.llm.collisions import PACKETS, bucket_count, pack, shared_keys
 from logloom.llm.corpus import KEY, WORD, boxed, keyed
@@ -58,11 +58,12 @@ def drop_repeated_lines(
     max_edits: int = MAX_EDITS,
     min_chars: int = MIN_CHARS,
     lines_per_chunk: int = LINES_PER_CHUNK,
+    min_words: int = 1,
 ) -> DataFrame:
     """The documents without their ``repeated_lines``, with all their columns.
 
-    ``n_chars``, if there is such a column, is counted anew where the text changed. A document that had words
-    and loses them all is dropped.
+    ``n_chars``, if there is such a column, is counted anew where the text changed. A document that loses lines
+    and is left with fewer than ``min_words`` is dropped.
     """
     cleaned = _clean(documents, max_edits, min_chars, lines_per_chunk)
     changed = "size(removed_lines) > 0"
@@ -72,7 +73,8 @@ def drop_repeated_lines(
     row = F.col("_row")
     for name, value in renewed.items():
         row = row.withField(name, F.expr(value))
-    return cleaned.where(f"NOT {changed} OR text RLIKE {WORD}").select(row.alias("_row")).select("_row.*")
+    enough_words = literal(rf"\A(?:\s*+\S++){{{min_words}}}")
+    return cleaned.where(f"NOT {changed} OR text RLIKE {enough_words}").select(row.alias("_row")).select("_row.*")
 
 
 def repeated_lines(

@@ -116,5 +116,11 @@ def test_documents_keep_their_columns_and_odd_rows_their_text(spark):
     )
 
 
+def test_only_documents_that_lose_lines_are_held_to_a_number_of_words(spark):
+    rows = [(1, "shared"), (2, "shared\none two"), (3, "shared\n red\tgreen blue"), (4, "few"), (5, None)]
+    kept = drop_repeated_lines(documents(spark, rows), min_words=3)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4, 5]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert repeated_lines(documents(spark, [])).count() == 0
