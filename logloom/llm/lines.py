@@ -226,7 +226,7 @@ def _search_by_chunks(members: DataFrame, allowance: _Allowance, lines_per_chunk
         settled_chunks=chunks_for("count_if(NOT open)"),
     )
     chunk = "IF(open, line_hash % open_chunks, open_chunks + line_hash % settled_chunks)"
-    return settled.union(_verify(tiles(laid_out, chunk, "open_chunks + settled_chunks", "open_chunks"), allowance))
+    return settled, tiles(laid_out, chunk, "open_chunks + settled_chunks", "open_chunks")
 
 
 def _verify(tiled: DataFrame, allowance: _Allowance) -> DataFrame:
