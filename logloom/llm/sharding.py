@@ -93,7 +93,9 @@ def shard_documents(
     )
     units = sorted(summarize(ranged, ["range", "salt"], bytes="sum(size)", rows="count(*)").collect())
     places = _table(rows.sparkSession, _places(units, shards, total), "range", "salt", "shard", "first_slot")
-    placed = ranged.join(places, ["range", "salt"]).repartitionByRange("range", "salt")
+    # Without a count, Spark would merge tasks by their compressed bytes, and so gather the copies again.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / limits.task))
+    placed = ranged.join(places, ["range", "salt"]).repartitionByRange(tasks, "range", "salt")
     slot = "first_slot + row_number() OVER (PARTITION BY range, salt ORDER BY key, n) - 1"
     kept = (name for name in rows.select("row.*").columns if name.lower() not in ("shard", "slot"))
     return placed.selectExpr(*(f"row.{identifier(name)}" for name in kept), "int(shard) AS shard", f"{slot} AS slot")
