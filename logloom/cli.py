@@ -27,7 +27,7 @@ from logloom.storage.merge import maintain
 from logloom.storage.tables import Warehouse
 from logloom.streaming.bucket import start_bucket
 from logloom.streaming.folders import start_folder
-from logloom.streaming.ingest import start_feeds
+from logloom.streaming.ingest import start_landed_feeds
 
 # How the value of --set is read, by the annotation of the job's parameter. Any other is JSON.
 _READERS = {"str": str, "int": int, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
@@ -184,7 +184,7 @@ def _stream(options: argparse.Namespace) -> None:
     logs, feeds = _feeds(options)
     warehouse = Warehouse(logs.spark, options.warehouse)
     queries = [
-        start_feeds(logs.stream(source, options.bytes_per_batch), logs, warehouse, chosen, options.interval)
+        start_landed_feeds(logs, warehouse, chosen, options.interval, options.bytes_per_batch)
         for source in FEEDS_BY_SOURCE
         if (chosen := [feed for feed in feeds if logs.source_of_feed[feed.name] == source])
     ]

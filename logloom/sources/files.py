@@ -48,11 +48,15 @@ class LogFolder:
 
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the files that land, however old they are, but without those that are ``passed_over``."""
+        return self.landed_in("", maxFilesPerTrigger=files_per_batch).where(f"NOT {_HIDDEN}")
+
+    def landed_in(self, subfolder: str, **batch_limit: int) -> DataFrame:
+        """A stream of the files that Spark's file source finds in a subfolder. Their content is not read."""
         reader = self.spark.readStream.format("binaryFile").options(
-            recursiveFileLookup=True, ignoreMissingFiles=True, maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d"
+            recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="3650000d", **batch_limit
         )
-        found = reader.schema(_BINARY_FILES).load(without_globs(self.uri))
-        return found.selectExpr(f"substr(path, {len(self.uri) + 2}) AS {FILE_PATH}").where(f"NOT {_HIDDEN}")
+        found = reader.schema(_BINARY_FILES).load(without_globs(f"{self.uri}/{subfolder}".rstrip("/")))
+        return found.selectExpr(f"substr(path, {len(self.uri) + 2}) AS {FILE_PATH}")
 
     def passed_over(self) -> DataFrame:
         """The files that Spark's sources do not show: empty ones, and those with hidden names.

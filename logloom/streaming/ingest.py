@@ -28,6 +28,7 @@ from logloom.sources.replay import replay
 from logloom.storage.hours import append_by_hour, read_around
 from logloom.storage.quarantine import QUARANTINE, quarantine, rejected_by, told_apart, unrouted
 from logloom.storage.tables import Load, Table, Warehouse
+from logloom.streaming.landed import follow_table
 from logloom.streaming.sink import for_each_load, stream_names
 
 # Gateway events that agree in all of these, and have a request id, are one event posted again.
@@ -43,17 +44,41 @@ def start_feeds(
     ``logs`` supplies the static tables, such as the routes, and knows any declared feeds. The feeds share one
     checkpoint, so a feed that was streamed in other company is refused: it would store all old input again.
     """
+    handle = partial(_load_batch, logs, warehouse, feeds)
+    return for_each_load(raw, warehouse, _stream_name(warehouse, feeds), handle, interval)
+
+
+def start_landed_feeds(
+    logs: Logs,
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    interval: str | None = None,
+    bytes_per_batch: int | None = None,
+) -> StreamingQuery:
+    """``start_feeds`` on the files that arrive in the feeds' landing table, quarantining those that are unreadable.
+
+    It resumes the checkpoint of a ``start_feeds`` on that table's stream, also one that a damaged file has stopped.
+    """
+    name, handle = _stream_name(warehouse, feeds), partial(_load_batch, logs, warehouse, feeds)
+    return follow_table(logs, _source_of(logs, feeds), warehouse, name, handle, interval, bytes_per_batch)
+
+
+def _source_of(logs: Logs, feeds: Sequence[Feed]) -> str:
     (source,) = {logs.source_of_feed[feed.name] for feed in feeds}
+    return source
+
+
+def _stream_name(warehouse: Warehouse, feeds: Sequence[Feed]) -> str:
     names = sorted(feed.name for feed in feeds)
     for earlier in (name.split("+") for name in stream_names(warehouse)):
         if earlier != names and set(earlier) & set(names):
             raise ValueError(f"{earlier} are streamed together; resume just those, and stream further feeds apart")
+    return "+".join(names)
 
-    def handle(batch: DataFrame, load: Load) -> None:
-        with cached(batch) if len(feeds) > 1 else nullcontext():
-            load_feeds(logs.with_table(source, batch), warehouse, feeds, load)
 
-    return for_each_load(raw, warehouse, "+".join(names), handle, interval)
+def _load_batch(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], batch: DataFrame, load: Load) -> None:
+    with cached(batch) if len(feeds) > 1 else nullcontext():
+        load_feeds(logs.with_table(_source_of(logs, feeds), batch), warehouse, feeds, load)
 
 
 def start_syslog(
