@@ -30,8 +30,10 @@ FEATURES = {
 }
 
 _JUDGED = ("text", "lang", "source")
+_ORDINARY_RUN = literal(r"[\p{Ll}\x20\x09-\x0D]+")
+_CONTROL_SPACE = literal(r"[\x09-\x0D]")
 _SYMBOL = literal("[#*$%&|<>]")
-_NON_LETTER = literal(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]")
+_NON_LETTER = literal(r"[^\p{L}\p{M}]")
 _CAPITAL = literal(r"\p{Lu}")
 
 
@@ -79,15 +81,17 @@ def _statistics(documents: DataFrame) -> DataFrame:
     )
     parts = with_columns(
         texts,
-        words=f"regexp_extract_all(text, {WORD}, 0)",
+        words=f"array_remove(split(regexp_replace(text, {_CONTROL_SPACE}, ' '), ' '), '')",
+        # Few characters are left without white space and small letters, so counting their kinds is cheap.
+        unusual=f"regexp_replace(text, {_ORDINARY_RUN}, '')",
         lines=rf"filter(split(text, '\n'), line -> line RLIKE {WORD})",
     )
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(array_join(words, ''))",
-        "n_symbols": f"regexp_count(text, {_SYMBOL})",
-        "n_non_letters": f"regexp_count(text, {_NON_LETTER})",
-        "n_capitals": f"regexp_count(text, {_CAPITAL})",
+        "n_symbols": f"regexp_count(unusual, {_SYMBOL})",
+        "n_non_letters": f"regexp_count(unusual, {_NON_LETTER})",
+        "n_capitals": f"regexp_count(unusual, {_CAPITAL})",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _words_in_repeated_triples("words"),
@@ -98,9 +102,18 @@ def _statistics(documents: DataFrame) -> DataFrame:
 def _words_in_repeated_triples(words: str) -> str:
     """Sorting brings equal triples together. Each then adds the words that the one before it left uncovered."""
     triples = f"""sort_array(transform(
-        slice({words}, 1, greatest(size({words}) - 2, 0)),
-        (word, at) -> struct(concat_ws(' ', word, {words}[at + 1], {words}[at + 2]) AS triple, at)))"""
+        {_starts_of_colliding_triples(words)},
+        at -> struct(concat_ws(' ', {words}[at], {words}[at + 1], {words}[at + 2]) AS triple, at)))"""
     repeated = "(this, n) -> this.triple = get(triples, n - 1).triple OR this.triple = get(triples, n + 1).triple"
     starts = let("triples", triples, f"sort_array(filter(triples, {repeated}).at)")
     added = "transform(starts, (at, n) -> least(3, at - get(starts, n - 1)))"
     return let("starts", starts, f"aggregate({added}, 0, (sum, n) -> sum + n)")
+
+
+def _starts_of_colliding_triples(words: str) -> str:
+    """Only triples that share a hash can be equal. A 32-bit hash and its start are sorted as one number."""
+    keys = f"""sort_array(transform(
+        slice({words}, 1, greatest(size({words}) - 2, 0)),
+        (word, at) -> shiftleft(xxhash64(word, {words}[at + 1], {words}[at + 2]), 32) | at))"""
+    collides = " OR ".join(f"shiftright(key ^ get(keys, n {side} 1), 32) = 0" for side in "-+")
+    return let("keys", keys, f"transform(filter(keys, (key, n) -> {collides}), key -> int(key & {2**32 - 1}))")

@@ -6,12 +6,13 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unicodedata import category
 
 import numpy as np
 
 from logloom.llm.corpus import read_table
 from logloom.llm.jobs import quality_report
-from logloom.llm.quality import drop_low_quality, judge_quality
+from logloom.llm.quality import _statistics, drop_low_quality, judge_quality
 from logloom.llm.robust_covariance import robust_distances
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import WORD, documents, odd_rows, prose, with_clashes
@@ -46,6 +47,22 @@ def test_counts_and_base_rules(spark):
     assert verdicts.where("kept IS NULL OR kept AND base_failed").count() == 0
 
 
+def test_triples_that_only_share_a_hash_are_no_repeats(spark):
+    # About ten pairs among so many different triples have the same 32-bit hash.
+    text = " ".join(map(str, range(300_000))) + " 7 8 9"
+    assert _statistics(documents(spark, [(1, text)])).first().n_repeat_words == 6
+
+
+def test_kinds_of_characters_are_counted_in_any_script(spark):
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("aZéÉжЖßǅ漢𝐀𝐚😀7#.\u0301\xa0 \t\n", k=200)) for _ in range(20)]
+    kinds = [[category(character) for character in "".join(WORD.findall(text))] for text in texts]
+    counted = _statistics(documents(spark, list(enumerate(texts)))).select("doc_id", "n_non_letters", "n_capitals")
+    assert sorted(counted.collect()) == [
+        (number, sum(kind[0] not in "LM" for kind in own), own.count("Lu")) for number, own in enumerate(kinds)
+    ]
+
+
 def test_outliers_go_by_the_standard_of_their_own_group(spark):
     rng = random.Random(9)
 
