@@ -12,6 +12,8 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql.streaming import StreamingQuery
+
 from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
 from logloom.feeds.declaration import Feed
 from logloom.jobs import Job, all_jobs
@@ -26,6 +28,7 @@ from logloom.storage.catalog import DEFAULT_DATABASE, publish_tables
 from logloom.storage.merge import maintain
 from logloom.storage.tables import Warehouse
 from logloom.streaming.bucket import start_bucket
+from logloom.streaming.derived import DERIVATIONS, start_derived
 from logloom.streaming.folders import start_folder
 from logloom.streaming.ingest import start_landed_feeds
 
@@ -60,17 +63,19 @@ def _parser() -> argparse.ArgumentParser:
 
     repeated = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
     command(_list)
-    run, ingest, stream, files, bucket = map(command, (_run, _ingest, _stream, _files, _bucket))
+    run, ingest, stream, derive, files, bucket = map(command, (_run, _ingest, _stream, _derive, _files, _bucket))
     report, upkeep, publish = map(command, (_report, _maintain, _publish))
-    for sub in (run, ingest, stream):
+    for sub in (run, ingest, stream, derive):
         sub.add_argument("--input", required=True, help="the landing folder")
-    for sub in (run, ingest, stream, files, bucket, report, upkeep, publish):
+    for sub in (run, ingest, stream, derive, files, bucket, report, upkeep, publish):
         sub.add_argument("--warehouse", required=sub is not run, help="the folder of stored tables")
     for sub in (ingest, stream):
         sub.add_argument("--feeds", nargs="*", choices=FEEDS, default=list(FEEDS), metavar="FEED", help="default: all")
     for sub in (ingest, stream, bucket):
         sub.add_argument("--declare", help="a landing table, and the JSON file of a further feed in it", **repeated)
-    for sub in (stream, files, bucket):
+    for sub in (stream, derive):
+        sub.add_argument("--bytes-per-batch", type=int, help="the most that one micro-batch takes of a landing table")
+    for sub in (stream, derive, files, bucket):
         sub.add_argument("--interval", help="such as '1 minute'; without it, stop when everything is read")
     for sub in (files, bucket):
         sub.add_argument("folder", help="the folder that receives log files")
@@ -84,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--select", help="a value for one of the dashboard's selections", **repeated)
     run.add_argument("--set", help="any other parameter of the job; @FILE reads the value from a file", **repeated)
 
-    stream.add_argument("--bytes-per-batch", type=int, help="the most input that one micro-batch takes")
+    derive.add_argument("tables", nargs="+", choices=DERIVATIONS, metavar="TABLE", help="any of: %(choices)s")
 
     files.add_argument("--feed", required=True, help="the name of a built-in feed, or the JSON file of a declared one")
 
@@ -188,7 +193,20 @@ def _stream(options: argparse.Namespace) -> None:
         for source in FEEDS_BY_SOURCE
         if (chosen := [feed for feed in feeds if logs.source_of_feed[feed.name] == source])
     ]
-    # Waiting on each in turn raises any query's failure within seconds.
+    _await_all(queries)
+
+
+def _derive(options: argparse.Namespace) -> None:
+    """Keep summaries, de-duplicated and joined tables current from the files that arrive in a landing folder."""
+    logs = Logs(build_session(), options.input)
+    warehouse, names = Warehouse(logs.spark, options.warehouse), dict.fromkeys(options.tables)
+    if missing := {source for name in names for source in DERIVATIONS[name].sources if not logs.has(source)}:
+        raise UsageError(f"{logs.folder} lacks the landing tables {sorted(missing)}")
+    _await_all([start_derived(name, logs, warehouse, options.interval, options.bytes_per_batch) for name in names])
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Waiting on each in turn raises any query's failure within seconds."""
     while queries := [query for query in queries if not query.awaitTermination(1)]:
         pass
 

@@ -24,6 +24,7 @@ from logloom.storage.tables import EVENT_DATE, Layout, Load, Table, Warehouse
 
 LOCATION_BUCKETS = 8
 
+REQUESTS_TABLE = "gateway_requests"
 REQUEST_KEY = ("table_name", "requestId")
 REQUEST_FACTS = ("timestamp", "routePath", "statusCode", "durationMs")
 SUMMARY_KEY = ("bucket", "waf_action", "client_country_iso_code")
@@ -49,7 +50,7 @@ def merge_requests(warehouse: Warehouse, requests: DataFrame, load: Load) -> Non
     """Keep the latest version of each gateway request, and set rows without a request id aside."""
     rows = requests.selectExpr(*REQUEST_KEY, *POSITION, *REQUEST_FACTS, "received_at")
     changes = with_columns(rows.where("requestId IS NOT NULL"), versions="1L")
-    current, aside = warehouse.table("gateway_requests"), warehouse.table("gateway_requests.unidentified")
+    current, aside = warehouse.table(REQUESTS_TABLE), warehouse.table(f"{REQUESTS_TABLE}.unidentified")
     run_together(
         warehouse.spark,
         [
@@ -87,8 +88,8 @@ def upsert_location_dictionary(
 def upsert_gateway_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of the latest version of each gateway request, merging a day of posts at a time."""
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("gateway_requests")
-    for logs in Logs(spark, data_dir).arrivals(warehouse, "http_batches", "gateway_requests"):
+    table = warehouse.table(REQUESTS_TABLE)
+    for logs in Logs(spark, data_dir).arrivals(warehouse, "http_batches", REQUESTS_TABLE):
         rows = logs.rows(GATEWAY, "requestId", *REQUEST_FACTS)
         for load, requests in daily_loads(rows, logs.load):
             merge_requests(warehouse, requests, load)

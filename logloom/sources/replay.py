@@ -31,10 +31,17 @@ def replay(
     ``start`` takes one stream per table and starts a query that ends when it has caught up. So the job
     is stopped and resumed from its checkpoint between portions. Returns a function that runs it again.
     """
+    return replay_files(archive, tables, lambda arriving: start(*map(arriving.stream, tables)), steps)
+
+
+def replay_files(
+    archive: Landing, tables: Sequence[str], start: Callable[[Landing], StreamingQuery], steps: int = 2
+) -> Callable[[], None]:
+    """``replay`` for a job that follows files itself: ``start`` takes the folder in which they arrive."""
     arriving = Landing(archive.spark, scratch_folder(archive.spark))
 
     def catch_up() -> None:
-        start(*map(arriving.stream, tables)).awaitTermination()
+        start(arriving).awaitTermination()
 
     def land(name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(arriving.path(name))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each ``start_*`` function takes streaming DataFrames from any source, writes to a warehouse, and returns
+Each ``start_*`` function takes streaming DataFrames or a folder to follow, writes to a warehouse, and returns
 the running query. It runs until it has caught up, or for good if it is given an ``interval``. Stopped
 at any point and started again, it loses and repeats nothing, and no row is dropped for being late.
 

@@ -28,12 +28,13 @@ from logloom.sources.replay import replay
 from logloom.storage.hours import append_by_hour, read_around
 from logloom.storage.quarantine import QUARANTINE, quarantine, rejected_by, told_apart, unrouted
 from logloom.storage.tables import Load, Table, Warehouse
-from logloom.streaming.landed import follow_table
+from logloom.streaming.landed import follow_tables
 from logloom.streaming.sink import for_each_load, stream_names
 
 # Gateway events that agree in all of these, and have a request id, are one event posted again.
 GATEWAY_IDENTITY = ("table_name", "requestId", "timestamp", "routePath", "statusCode", "durationMs")
 DISTINCT_GATEWAY_TABLE = "gateway_distinct"
+SYSLOG_STREAM = "syslog"
 
 
 def start_feeds(
@@ -59,8 +60,12 @@ def start_landed_feeds(
 
     It resumes the checkpoint of a ``start_feeds`` on that table's stream, also one that a damaged file has stopped.
     """
-    name, handle = _stream_name(warehouse, feeds), partial(_load_batch, logs, warehouse, feeds)
-    return follow_table(logs, _source_of(logs, feeds), warehouse, name, handle, interval, bytes_per_batch)
+
+    def handle(arrived: Logs, load: Load) -> None:
+        _load_batch(logs, warehouse, feeds, arrived.table(source), load)
+
+    source = _source_of(logs, feeds)
+    return follow_tables(logs, [source], warehouse, _stream_name(warehouse, feeds), handle, interval, bytes_per_batch)
 
 
 def _source_of(logs: Logs, feeds: Sequence[Feed]) -> str:
@@ -95,7 +100,7 @@ def start_syslog(
         if counts and report:
             report(load, counts)
 
-    return for_each_load(records, warehouse, "syslog", handle, interval)
+    return for_each_load(records, warehouse, SYSLOG_STREAM, handle, interval)
 
 
 def start_distinct_gateway(
@@ -105,18 +110,23 @@ def start_distinct_gateway(
 
     The written table is the memory, in place of a state store that could never forget anything.
     """
-    table = warehouse.table(DISTINCT_GATEWAY_TABLE)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        records = logs.with_table("http_batches", batch).records(GATEWAY.name, with_unrouted=True)
-        with told_apart(normalize(records, GATEWAY, keep_rejects=True)) as parsed:
-            shares = rejected_by(GATEWAY.name) | unrouted(records.source)
-            quarantine(warehouse, records.with_originals(parsed.rejected), load, shares)
-            append_by_hour(table, _not_yet_written(parsed.accepted, table), load, "timestamp")
+        store_distinct_gateway(warehouse, logs.with_table("http_batches", batch), load)
 
     return for_each_load(batches, warehouse, DISTINCT_GATEWAY_TABLE, handle, interval)
 
 
+def store_distinct_gateway(warehouse: Warehouse, logs: Logs, load: Load) -> None:
+    """Append the posted gateway events that are not stored yet, and quarantine the rejected ones."""
+    table = warehouse.table(DISTINCT_GATEWAY_TABLE)
+    records = logs.records(GATEWAY.name, with_unrouted=True)
+    with told_apart(normalize(records, GATEWAY, keep_rejects=True)) as parsed:
+        shares = rejected_by(GATEWAY.name) | unrouted(records.source)
+        quarantine(warehouse, records.with_originals(parsed.rejected), load, shares)
+        append_by_hour(table, _not_yet_written(parsed.accepted, table), load, "timestamp")
+
+
 def _not_yet_written(events: DataFrame, table: Table) -> DataFrame:
     """The event time is part of an event's identity, so only the batch's own times are searched."""
     own_position = f"if(requestId IS NULL, struct({identifiers(POSITION)}), NULL)"

@@ -1,17 +1,19 @@
-"""Follows the Parquet files of a landing table, so that one which cannot be read holds up no other."""
+"""Follows the Parquet files of landing tables, so that one which cannot be read holds up no other."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.functions.sql import literal
+from logloom.operators.frames import union_all
+from logloom.plans.logs import Logs
 from logloom.session import JOB_FAILURES
 from logloom.sources.files import FILES_PER_BATCH, LogFolder
-from logloom.sources.landing import Landing
 from logloom.sources.records import FILE_PATH
 from logloom.storage.folders import materialize_counted
 from logloom.storage.quarantine import quarantine_files
@@ -22,16 +24,18 @@ from logloom.streaming.sink import for_each_load
 log = logging.getLogger(__name__)
 
 
-def follow_table(
-    landing: Landing,
-    source: str,
+def follow_tables(
+    landing: Logs,
+    sources: Sequence[str],
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[DataFrame, Load], None],
+    handle: Callable[[Logs, Load], None],
     interval: str | None = None,
     bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start the query ``name``, which hands the rows of every file of the table ``source`` to ``handle`` once.
+    """Start the query ``name``, which hands every file of the tables ``sources`` to ``handle`` once.
+
+    ``handle`` gets the landing folder with only the batch's files in those tables, of which some may then be empty.
 
     Sound files are read only by ``handle``. If that fails, the batch's files are inspected, each damaged or vanished
     one gives a ``bad_file`` entry in the quarantine, and the same load is tried without them. Both the files and
@@ -39,17 +43,21 @@ def follow_table(
     no file explains stops the query.
     """
     folder = LogFolder(landing.spark, landing.folder)
-    taken, unreadable = (TakenFiles(warehouse, f"{folder.uri}/{source}/{name}/{kind}") for kind in ("all", "bad"))
+    own = f"{folder.uri}/{'+'.join(sources)}/{name}"
+    taken, unreadable = (TakenFiles(warehouse, f"{own}/{kind}") for kind in ("all", "bad"))
+    subfolders = {source: f"{source}.parquet" for source in sources}
 
     def load_or_find_damage(files: DataFrame, load: Load) -> DataFrame | None:
-        paths = [path for (path,) in files.collect()]
+        paths, arrived = [path for (path,) in files.collect()], landing
         try:
-            handle(landing.with_files(source, paths).table(source), load)
+            for source, subfolder in subfolders.items():
+                arrived = arrived.with_files(source, [path for path in paths if path.startswith(subfolder)])
+            handle(arrived, load)
         except JOB_FAILURES:
             found, number = materialize_counted(folder.inspect(files, parquet=True).where("problem IS NOT NULL"))
             if not number:
                 raise
-            log.warning("%d files of %s are unreadable; loading the others", number, source)
+            log.warning("%d files for %s are unreadable; loading the others", number, name)
             return found
         return None
 
@@ -65,8 +73,11 @@ def follow_table(
                 if (found := load_or_find_damage(files, load)) is None:
                     return
                 unreadable.table.append(found, finding)
-            quarantine_files(warehouse, unreadable.of(finding), source, finding)
+            for source, subfolder in subfolders.items():
+                of_source = unreadable.of(finding).where(f"startswith({FILE_PATH}, {literal(subfolder)})")
+                quarantine_files(warehouse, of_source, source, finding.part(source))
             files = files.join(unreadable.of(finding), FILE_PATH, "left_anti")
 
     limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {"maxFilesPerTrigger": FILES_PER_BATCH}
-    return for_each_load(folder.landed_in(f"{source}.parquet", **limit), warehouse, name, handle_batch, interval)
+    arrivals = union_all(folder.landed_in(subfolder, **limit) for subfolder in subfolders.values())
+    return for_each_load(arrivals, warehouse, name, handle_batch, interval)

@@ -25,6 +25,11 @@ from logloom.streaming.sink import for_each_load
 
 PAIRS_TABLE = "request_pairs"
 PAIR = ("request_id", "waf_time", "cdn_time", "waf_action", "record_id", "response_status_code", "pop")
+# What pairs need of the CDN's feed, besides the time and the position.
+RESPONSE_COLUMNS = ("edge_request_id", "response_status_code", "pop")
+
+_DECISION = ("request_id", "waf_time", "waf_action")
+_RESPONSE = ("request_id", "cdn_time", "record_id", "response_status_code", "pop")
 
 
 def pair_up(decisions: DataFrame, responses: DataFrame, within_seconds: int) -> DataFrame:
@@ -61,41 +66,46 @@ def start_pairing(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each pair to a table in the batch that brings its later half."""
-    waf = waf_rows.selectExpr("request_id", "timestamp AS waf_time", "waf_action")
-    cdn = cdn_requests.selectExpr(
-        "edge_request_id AS request_id", "timestamp AS cdn_time", "record_id", "response_status_code", "pop"
-    )
-    seen_waf, seen_cdn = warehouse.table(f"{PAIRS_TABLE}.waf"), warehouse.table(f"{PAIRS_TABLE}.cdn")
-
-    def handle(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            decisions = batch.where("waf_time IS NOT NULL").selectExpr(*waf.columns)
-            responses = batch.where("cdn_time IS NOT NULL").selectExpr(*cdn.columns)
-            pairs = pair_up(
-                _with_earlier(decisions, seen_waf, responses, "cdn_time", within_seconds),
-                _with_earlier(responses, seen_cdn, decisions, "waf_time", within_seconds),
-                within_seconds,
-            )
-            # Pairs come first: once the batch is among the earlier rows, it would meet itself twice.
-            warehouse.table(PAIRS_TABLE).append(pairs, load, Layout("waf_time"))
-            run_together(
-                warehouse.spark,
-                [
-                    partial(append_by_hour, seen_waf, decisions, load, "waf_time"),
-                    partial(append_by_hour, seen_cdn, responses, load, "cdn_time"),
-                ],
-            )
-
-    both = union_all([waf, cdn]).where("request_id IS NOT NULL")
+    both = both_sides(waf_rows, cdn_requests)
+    handle = partial(append_pairs, warehouse, within_seconds=within_seconds)
     return for_each_load(both, warehouse, PAIRS_TABLE, handle, interval)
 
 
+def both_sides(waf_rows: DataFrame, cdn_requests: DataFrame) -> DataFrame:
+    """The decisions and responses that have a request id, each with nulls in the other side's columns."""
+    waf = with_columns(waf_rows, waf_time="timestamp").select(*_DECISION)
+    cdn = with_columns(cdn_requests, request_id="edge_request_id", cdn_time="timestamp").select(*_RESPONSE)
+    return union_all([waf, cdn]).where("request_id IS NOT NULL")
+
+
+def append_pairs(warehouse: Warehouse, both: DataFrame, load: Load, within_seconds: int = MINUTE) -> None:
+    """Append the pairs that a load of ``both_sides`` completes, and keep its rows for halves that come later."""
+    seen_waf, seen_cdn = warehouse.table(f"{PAIRS_TABLE}.waf"), warehouse.table(f"{PAIRS_TABLE}.cdn")
+    with cached(both):
+        decisions = both.where("waf_time IS NOT NULL").select(*_DECISION)
+        responses = both.where("cdn_time IS NOT NULL").select(*_RESPONSE)
+        pairs = pair_up(
+            _with_earlier(decisions, seen_waf, responses, "cdn_time", within_seconds),
+            _with_earlier(responses, seen_cdn, decisions, "waf_time", within_seconds),
+            within_seconds,
+        )
+        # Pairs come first: once the batch is among the earlier rows, it would meet itself twice.
+        warehouse.table(PAIRS_TABLE).append(pairs, load, Layout("waf_time"))
+        run_together(
+            warehouse.spark,
+            [
+                partial(append_by_hour, seen_waf, decisions, load, "waf_time"),
+                partial(append_by_hour, seen_cdn, responses, load, "cdn_time"),
+            ],
+        )
+
+
 def stream_join_waf_cdn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair firewall decisions with CDN responses, whichever arrives first and however late the other is."""
     logs, warehouse = Logs(spark, data_dir), Warehouse.new(spark, output_dir)
 
     def start(waf_rows: DataFrame, lines: DataFrame) -> StreamingQuery:
-        requests = logs.with_table("cdn_records", lines).rows(CDN, "edge_request_id", "response_status_code", "pop")
+        requests = logs.with_table("cdn_records", lines).rows(CDN, *RESPONSE_COLUMNS)
         return start_pairing(waf_rows, requests, warehouse)
 
     replay(logs, ["waf_log", "cdn_records"], start)

@@ -31,6 +31,14 @@ SPELLS_TABLE = "viewing_spells"
 COUNT_STATE_PARTS = 8
 SERIES_BUCKETS = 16
 
+# What newest points and viewing spells need of their feeds, besides the time and the position.
+POINT_COLUMNS = (*SERIES, "unit", "value")
+SPELL_COLUMNS = ("cmcd_session_id", "cmcd_buffer_starvation", "response_content_bytes")
+SPELL_GAP_SECONDS = 5 * MINUTE
+
+_COUNT_KEY = ("window_start", "window_end", "waf_action")
+_POINT = (*SERIES, "timestamp", "unit", "value", *POSITION)
+
 
 def start_action_counts(
     waf_rows: DataFrame,
@@ -44,42 +52,68 @@ def start_action_counts(
     The state is one number per window and action, so by default it is kept for good and any late row
     counts. With ``lateness``, such as ``"2 days"``, older windows are closed and forgotten.
     """
-    keys = ["window_start", "window_end", "waf_action"]
     if lateness:
         waf_rows = waf_rows.withWatermark("timestamp", lateness)
-    windows = summarize(waf_rows, [f"window(timestamp, '{window_seconds} seconds')", "waf_action"], requests="count(*)")
-    counts = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "waf_action", "requests")
+    counts = _action_counts(waf_rows, window_seconds)
 
     def newest(rows: DataFrame) -> DataFrame:
-        return summarize(rows, keys, requests="max(requests)")
+        return summarize(rows, _COUNT_KEY, requests="max(requests)")
 
     def handle(changed: DataFrame, _: Load) -> None:
         # Counts only grow, so merging a batch twice is harmless, and Spark needs it run to save its state.
-        merge_by_date(warehouse.table(ACTION_COUNTS_TABLE), changed, keys, "window_start", newest)
+        merge_by_date(warehouse.table(ACTION_COUNTS_TABLE), changed, _COUNT_KEY, "window_start", newest)
 
     with state_partitions(waf_rows.sparkSession, COUNT_STATE_PARTS):
         return for_each_load(counts, warehouse, ACTION_COUNTS_TABLE, handle, interval, output_mode="update")
 
 
+def add_action_counts(warehouse: Warehouse, waf_rows: DataFrame, load: Load, window_seconds: int = HOUR) -> None:
+    """Add a load's requests to the stored counts, once. The table is the only state."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return summarize(rows, _COUNT_KEY, requests="sum(requests)")
+
+    counts = _action_counts(waf_rows, window_seconds)
+    merge_by_date(warehouse.table(ACTION_COUNTS_TABLE), counts, _COUNT_KEY, "window_start", add_up, load)
+
+
+def _action_counts(waf_rows: DataFrame, window_seconds: int) -> DataFrame:
+    windows = summarize(waf_rows, [f"window(timestamp, '{window_seconds} seconds')", "waf_action"], requests="count(*)")
+    return windows.selectExpr("window.start AS window_start", "window.end AS window_end", "waf_action", "requests")
+
+
 def start_latest_points(points: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each metric series' newest point; an older point that arrives late changes nothing."""
-    newest = partial(latest_per_key, keys=SERIES, order_by=["timestamp", *POSITION])
 
     def handle(batch: DataFrame, _: Load) -> None:
-        merge_by_key(warehouse.table(LATEST_POINTS_TABLE), newest(batch), SERIES, newest, SERIES_BUCKETS)
+        merge_latest_points(warehouse, batch)
+
+    return for_each_load(points.selectExpr(*_POINT), warehouse, LATEST_POINTS_TABLE, handle, interval)
 
-    narrow = points.selectExpr(*SERIES, "timestamp", "unit", "value", *POSITION)
-    return for_each_load(narrow, warehouse, LATEST_POINTS_TABLE, handle, interval)
+
+def merge_latest_points(warehouse: Warehouse, points: DataFrame) -> None:
+    """Store the points that are the newest of their series. Merging the same points again changes nothing."""
+    newest = partial(latest_per_key, keys=SERIES, order_by=["timestamp", *POSITION])
+    changes = newest(points.selectExpr(*_POINT))
+    merge_by_key(warehouse.table(LATEST_POINTS_TABLE), changes, SERIES, newest, SERIES_BUCKETS)
 
 
 def start_viewing_spells(
-    requests: DataFrame, warehouse: Warehouse, gap_seconds: int = 5 * MINUTE, interval: str | None = None
+    requests: DataFrame, warehouse: Warehouse, gap_seconds: int = SPELL_GAP_SECONDS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each session's spells of continuous viewing, the open ones included.
 
     Spark's session windows need a watermark or else keep all sessions in their state. Here a batch is
     merged with the stored spells of its sessions, so a record of any age can still join two of them.
     """
+    handle = partial(merge_viewing_spells, warehouse, gap_seconds=gap_seconds)
+    return for_each_load(requests.where(IN_SESSION), warehouse, SPELLS_TABLE, handle, interval)
+
+
+def merge_viewing_spells(
+    warehouse: Warehouse, requests: DataFrame, load: Load, gap_seconds: int = SPELL_GAP_SECONDS
+) -> None:
+    """Merge a load of requests, which must all have a session, with the stored spells, once."""
     session = ["cmcd_session_id"]
     measures = {"requests": "count(*)", "stalls": "count_if(cmcd_buffer_starvation)", "bytes_sent": BYTES_SENT}
 
@@ -93,13 +127,10 @@ def start_viewing_spells(
             bytes_sent="if(count(bytes_sent) = count(*), try_sum(bytes_sent), NULL)",
         )
 
-    def handle(batch: DataFrame, load: Load) -> None:
-        pieces = spans(batch, session, gap_seconds, **measures).drop("slice")
-        # Spells are filed by the hour of their end, so those that ended long before the batch are never read.
-        reach = f"timestamp_seconds(unix_seconds(started_at) - {gap_seconds})"
-        merge_by_date(warehouse.table(SPELLS_TABLE), pieces, session, "ended_at", join_up, load, reach, hourly=True)
-
-    return for_each_load(requests.where(IN_SESSION), warehouse, SPELLS_TABLE, handle, interval)
+    pieces = spans(requests, session, gap_seconds, **measures).drop("slice")
+    # Spells are filed by the hour of their end, so those that ended long before the batch are never read.
+    reach = f"timestamp_seconds(unix_seconds(started_at) - {gap_seconds})"
+    merge_by_date(warehouse.table(SPELLS_TABLE), pieces, session, "ended_at", join_up, load, reach, hourly=True)
 
 
 def stream_waf_action_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +145,7 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     logs, warehouse = Logs(spark, data_dir), Warehouse.new(spark, output_dir)
 
     def start(deliveries: DataFrame) -> StreamingQuery:
-        points = logs.with_table("deliveries", deliveries).rows(ENCODER_METRICS, *SERIES, "unit", "value")
+        points = logs.with_table("deliveries", deliveries).rows(ENCODER_METRICS, *POINT_COLUMNS)
         return start_latest_points(points, warehouse)
 
     replay(logs, ["deliveries"], start)
@@ -126,8 +157,7 @@ def stream_playback_sessions(spark: SparkSession, data_dir: str, output_dir: str
     logs, warehouse = Logs(spark, data_dir), Warehouse.new(spark, output_dir)
 
     def start(lines: DataFrame) -> StreamingQuery:
-        columns = ("cmcd_session_id", "cmcd_buffer_starvation", "response_content_bytes")
-        return start_viewing_spells(logs.with_table("cdn_records", lines).rows(CDN, *columns), warehouse)
+        return start_viewing_spells(logs.with_table("cdn_records", lines).rows(CDN, *SPELL_COLUMNS), warehouse)
 
     replay(logs, ["cdn_records"], start)
     return warehouse.table(SPELLS_TABLE).read().drop(EVENT_HOUR, EVENT_DATE)

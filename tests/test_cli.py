@@ -42,6 +42,12 @@ def test_options_that_a_job_does_not_take_are_refused(options):
         main(["run", "waf_host_picker", "--input", "unused", *options])
 
 
+def test_derive_names_the_landing_tables_that_it_lacks(warehouse, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["derive", "request_pairs", "--input", str(tmp_path), "--warehouse", warehouse.path])
+    assert "['cdn_records', 'waf_log']" in capsys.readouterr().err
+
+
 def test_ingest_stream_and_maintain_share_a_table(landing, warehouse, tmp_path):
     logs = landing(cdn_records=cdn_records(cdn_line(0), cdn_line(-86_400)))
     arriving = str(tmp_path / "arriving")

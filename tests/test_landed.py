@@ -14,7 +14,7 @@ from logloom.feeds.waf import WAF
 from logloom.plans.logs import Logs
 from logloom.storage import taken
 from logloom.streaming.ingest import start_feeds, start_landed_feeds
-from logloom.streaming.landed import follow_table
+from logloom.streaming.landed import follow_tables
 from tests.builders import cdn_line, cdn_records, delivery, iso, millis
 from tests.stops import stop_before_finishing
 
@@ -110,10 +110,10 @@ def test_a_stream_of_rows_that_a_damaged_file_stopped_is_resumed(land, drain, ar
 
 
 def test_a_failure_that_no_file_explains_stops_the_stream(land, arriving, warehouse):
-    def fail(rows, load) -> None:
-        rows.selectExpr("raise_error('not the files')").collect()
+    def fail(arrived, load) -> None:
+        arrived.table("cdn_records").selectExpr("raise_error('not the files')").collect()
 
     land("sound")
     with pytest.raises(StreamingQueryException, match="not the files"):
-        follow_table(arriving, "cdn_records", warehouse, "failing", fail).awaitTermination()
+        follow_tables(arriving, ["cdn_records"], warehouse, "failing", fail).awaitTermination()
     assert not warehouse.table("quarantine").exists()
