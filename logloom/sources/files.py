@@ -6,9 +6,10 @@ those that Spark would pass over or misread.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ _CODEC_BY_NAME = f"""CASE WHEN endswith({FILE_PATH}, '.gz') THEN 'gzip' WHEN end
 _ORDINARY = f"NOT {_HIDDEN} AND codec <=> {_CODEC_BY_NAME}"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SPLIT = ["address", "split_start"]
+# What opening a file counts for when files are packed into tasks. Spark's 4 MiB fill a task with 32 tiny files.
+_OPEN_COST_BYTES = 2**17
 
 
 class LogFolder:
@@ -52,11 +55,11 @@ class LogFolder:
 
     def landed_in(self, subfolder: str, **batch_limit: int) -> DataFrame:
         """A stream of the files that Spark's file source finds in a subfolder. Their content is not read."""
-        reader = self.spark.readStream.format("binaryFile").options(
+        reader = self._reading.readStream.format("binaryFile").options(
             recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="3650000d", **batch_limit
         )
         found = reader.schema(_BINARY_FILES).load(without_globs(f"{self.uri}/{subfolder}".rstrip("/")))
-        return found.selectExpr(f"substr(path, {len(self.uri) + 2}) AS {FILE_PATH}")
+        return self._handed_over(found.selectExpr(f"substr(path, {len(self.uri) + 2}) AS {FILE_PATH}"))
 
     def passed_over(self) -> DataFrame:
         """The files that Spark's sources do not show: empty ones, and those with hidden names.
@@ -88,12 +91,13 @@ class LogFolder:
         sound = files.where("problem IS NULL")
         names = sound.selectExpr(f"if({_ORDINARY}, {FILE_PATH}, NULL)").distinct().collect()
         paths = [without_globs(f"{self.uri}/{name}") for (name,) in names if name]
-        lines = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        read = self._reading.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS address",
             "_metadata.file_block_start AS split_start",
             "_metadata.file_modification_time AS modified_at",
             "value AS line",
         )
+        lines = self._handed_over(read)
         if len(paths) == len(names):
             return lines
         others = sound.where(f"NOT ({_ORDINARY})").repartition(self._cores, FILE_PATH)
@@ -152,7 +156,7 @@ class LogFolder:
         earlier = "OVER (PARTITION BY address ORDER BY split_start)"
         filled_split = "if(pieces > 0, split_start, NULL)"
         path = "url_decode(replace(regexp_replace(address, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
-        return splits.selectExpr(
+        return splits.repartition(self._cores, "address").selectExpr(
             *_SPLIT,
             f"substr({path}, {len(self._root) + 2}) AS {FILE_PATH}",
             f"shiftrightunsigned(xxhash64({literal(self.uri)}, {path}), 2) AS first_id",
@@ -163,6 +167,32 @@ class LogFolder:
                 AND max_by(last_closing <=> first_piece + pieces - 1, {filled_split}) {file} AS may_be_one_object""",
         )
 
+    @cached_property
+    def _reading(self) -> SparkSession:
+        """A session with the caller's settings and, where the caller has made none, those that suit many small files.
+
+        By default Spark looks up each file of a batch in a task of its own, whose report to the driver is as large
+        as a small log file. File sources take these settings from the session that made them, and not as options.
+        """
+        session = self.spark.newSession()
+        suited = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * self._cores),
+            "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        }
+        for name, value in (suited | self.spark.conf.getAll).items() - session.conf.getAll.items():
+            if session.conf.isModifiable(name) or not name.startswith("spark."):
+                session.conf.set(name, value)
+        return session
+
+    def _handed_over(self, read: DataFrame) -> DataFrame:
+        """A frame of the reading session as one of the caller's, which then runs it and owns its streaming query."""
+        view, database = f"files_{uuid.uuid4().hex}", self.spark.conf.get("spark.sql.globalTempDatabase")
+        read.createGlobalTempView(view)
+        try:
+            return self.spark.table(f"{database}.{view}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
     def _in_tasks(self, files: DataFrame, work: Callable, result: pa.Schema) -> DataFrame:
         return files.mapInArrow(partial(work, folder=self.uri), from_arrow_schema(result))
 
