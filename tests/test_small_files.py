@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -39,6 +40,14 @@ def test_a_batch_is_not_looked_up_in_one_task_per_file(spark, tmp_path, warehous
     assert warehouse.table("waf").read().count() == count
 
 
+def test_damaged_and_misnamed_files_get_no_task_each(spark, tmp_path, warehouse):
+    packed = gzip.compress(EVENT)
+    for name, content in {"cut.gz": packed[:20], "whole.gz": packed, "packed.log": packed}.items():
+        count = land(spark, tmp_path / "logs", name, content)
+    assert most_tasks_to_load(tmp_path / "logs", warehouse) < count
+    assert [warehouse.table(name).read().count() for name in ("waf", "quarantine")] == [2 * count, count]
+
+
 def test_tiny_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
     count, settings = land(spark, tmp_path, ".log", EVENT, per_core=70), spark.conf.getAll
     files = spark.range(count).selectExpr("id || '.log' AS file_path", "string(NULL) AS codec", "NULL AS problem")
