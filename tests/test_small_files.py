@@ -48,6 +48,13 @@ def test_damaged_and_misnamed_files_get_no_task_each(spark, tmp_path, warehouse)
     assert [warehouse.table(name).read().count() for name in ("waf", "quarantine")] == [2 * count, count]
 
 
+def test_a_restart_on_a_grown_folder_needs_no_task_per_file(spark, tmp_path, warehouse):
+    for name in ("first.log", "second.log"):
+        count = land(spark, tmp_path / "logs", name, EVENT)
+        assert most_tasks_to_load(tmp_path / "logs", warehouse) < count
+    assert warehouse.table("waf").read().count() == 2 * count
+
+
 def test_tiny_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
     count, settings = land(spark, tmp_path, ".log", EVENT, per_core=70), spark.conf.getAll
     files = spark.range(count).selectExpr("id || '.log' AS file_path", "string(NULL) AS codec", "NULL AS problem")
