@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from pyspark.sql.types import StructField, StructType
 
 from logloom.functions.sql import identifier
 
+# How much text one task is given to parse. Its typed rows, which are kept in one block, take about twice as much.
+# Two shares are a little more than a split of a plain text file, which is thus never shuffled.
+TEXT_BYTES_PER_TASK = 72 * 2**20
+
 
 def with_columns(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns in one projection; every expression sees the input's columns."""
@@ -61,6 +66,21 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 0 < frame.rdd.getNumPartitions() < cores else frame
 
 
+def spread_by_size(frame: DataFrame, text: str, key: str) -> DataFrame:
+    """``spread``, to as many tasks as the column ``text`` calls for if a split has over twice a task's share of it.
+
+    Spark cuts files by their compressed size and never inside a row group, so a split can hold gigabytes of text.
+    The text is therefore measured. Rows are dealt by a hash of it and the ``key``, as dealing in turn would sort them.
+    """
+    sized = frame.selectExpr("spark_partition_id() AS split", f"octet_length({identifier(text)}) AS size")
+    splits = summarize(sized, ["split"], size="sum(size)")
+    ((total, largest),) = splits.selectExpr("sum(size)", "coalesce(max(size), 0)").collect()
+    if largest <= 2 * TEXT_BYTES_PER_TASK:
+        return spread(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores * ceil(total / TEXT_BYTES_PER_TASK / cores), identifier(key), identifier(text))
+
+
 class Tally:
     """Adds up numbers while an action runs, at no extra pass over the rows."""
 

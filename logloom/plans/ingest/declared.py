@@ -47,8 +47,9 @@ def ingest_declared_feed(
         declaration = json.loads(files(__package__).joinpath("waf_decisions.json").read_text())
     feed = Feed.from_dict(declaration)
     warehouse, landing = Warehouse(spark, output_dir), Logs(spark, data_dir)
-    for logs in landing.arrivals(warehouse, landing.source_of_feed.get(records_of, "deliveries"), feed.name):
-        load_records(warehouse, logs.records(records_of), feed, logs.load)
+    source = landing.source_of_feed.get(records_of, "deliveries")
+    for logs in landing.arrivals(warehouse, source, feed.name):
+        load_records(warehouse, logs.dealt_out(source).records(records_of), feed, logs.load)
     return typed_rows(warehouse, feed)
 
 

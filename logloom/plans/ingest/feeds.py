@@ -41,7 +41,7 @@ def ingest_waf_by_delivery_time(spark: SparkSession, data_dir: str, output_dir:
     """Fill a firewall table of its own by delivery time, for a firewall whose clock cannot be trusted."""
     warehouse, feed = Warehouse(spark, output_dir), WAF_BY_DELIVERY_TIME
     for logs in Logs(spark, data_dir).arrivals(warehouse, "deliveries", feed.name):
-        load_records(warehouse, logs.records(WAF.name), feed, logs.load)
+        load_records(warehouse, logs.dealt_out("deliveries").records(WAF.name), feed, logs.load)
     return typed_rows(warehouse, feed)
 
 
@@ -102,5 +102,5 @@ def union_packager_logs(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the packager's playback and upload requests together in the table ``packager``."""
     warehouse = Warehouse(spark, output_dir)
     for logs in Logs(spark, data_dir).arrivals(warehouse, "deliveries", "packager"):
-        load_into_one_table(logs, warehouse, "packager", [PACKAGER_EGRESS, PACKAGER_INGRESS])
+        load_into_one_table(logs.dealt_out("deliveries"), warehouse, "packager", [PACKAGER_EGRESS, PACKAGER_INGRESS])
     return warehouse.table("packager").read().drop(EVENT_DATE)

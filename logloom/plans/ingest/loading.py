@@ -12,7 +12,7 @@ from logloom.feeds import FEEDS, FEEDS_BY_SOURCE
 from logloom.feeds.declaration import Feed
 from logloom.feeds.normalize import normalize
 from logloom.functions.sql import identifier, literal
-from logloom.operators.frames import Tally, spread, summarize, union_all, with_columns
+from logloom.operators.frames import Tally, summarize, union_all, with_columns
 from logloom.plans.logs import Logs
 from logloom.session import JOB_FAILURES, run_together
 from logloom.sources.records import Records
@@ -80,7 +80,7 @@ def load_feeds(logs: Logs, warehouse: Warehouse, feeds: Sequence[Feed], load: Lo
     # One feed of each source picks up its unrouted input, which then needs no pass of its own.
     sweepers = {logs.source_of_feed[feed.name]: feed.name for feed in feeds}
     for source in sweepers:
-        logs = logs.with_table(source, spread(logs.table(source)))
+        logs = logs.dealt_out(source)
 
     def load_feed(feed: Feed) -> None:
         tally = Tally() if check else None

@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.entries import ENTRIES
+from logloom.operators.frames import spread_by_size
 from logloom.session import REPEATED_JSON_KEYS
 from logloom.storage.folders import Folder, without_globs
 
@@ -49,6 +50,8 @@ SCHEMAS = {
 
 # The unique ids of the raw tables that feeds read. They grow with the time of arrival.
 ROW_IDS = {"cdn_records": "record_id", "deliveries": "delivery_id", "http_batches": "batch_id"}
+# The columns that hold their text.
+RAW_TEXTS = {"cdn_records": "line", "deliveries": "body", "http_batches": "body"}
 
 
 class Landing:
@@ -72,6 +75,10 @@ class Landing:
         in_folder = {"basePath": self.path(name)} if any("/" in file for file in files) else {}
         return self.with_table(name, self.spark.read.schema(SCHEMAS[name]).options(**in_folder).parquet(*paths))
 
+    def dealt_out(self, name: str) -> Self:
+        """The same folder with a table of ``RAW_TEXTS`` in shares small enough for one task to parse and keep."""
+        return self.with_table(name, spread_by_size(self.table(name), RAW_TEXTS[name], ROW_IDS[name]))
+
     def files(self, name: str) -> DataFrame:
         """The relative ``file_path`` and the ``size`` of each of a table's files."""
         found = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
