@@ -8,6 +8,7 @@ import pytest
 
 from logloom.operators import frames
 from logloom.plans.ingest import loading
+from logloom.plans.ingest.feeds import ingest_cdn
 from tests import builders
 
 ROWS_PER_TASK = 20
@@ -41,6 +42,12 @@ def equal_lines(count: int) -> list[dict]:
     return builders.cdn_records(*[builders.cdn_line(client_ip="192.0.2.1", request_cookie=PADDING)] * count)
 
 
+def test_one_row_group_of_lines_is_parsed_in_shares(spark, landing, count, shares):
+    rows = ingest_cdn(spark, landing(cdn_records=equal_lines(count)).folder)
+    assert sorted(rows.select("record_id").collect()) == [(number,) for number in range(count)]
+    assert max(shares) <= 2 * ROWS_PER_TASK
+
+
 def test_envelopes_and_posts_are_parsed_in_shares(spark, landing, count, shares):
     delivered, posted = ({"timestamp": time, "note": PADDING} for time in (builders.millis(0), builders.iso(0)))
     logs = landing(
