@@ -9,6 +9,7 @@ import pytest
 from logloom.operators import frames
 from logloom.plans.ingest import loading
 from logloom.plans.ingest.feeds import ingest_cdn
+from logloom.plans.overview.scheduled import warehouse_reports_in_range
 from tests import builders
 
 ROWS_PER_TASK = 20
@@ -58,3 +59,9 @@ def test_envelopes_and_posts_are_parsed_in_shares(spark, landing, count, shares)
     report = loading.ingest_all_feeds(spark, logs.folder, feeds=["waf", "gateway"])
     assert sorted(report.select("feed", "row_count").collect()) == [("gateway", count), ("waf", count)]
     assert max(shares) <= 2 * ROWS_PER_TASK
+
+
+def test_the_report_run_stores_its_feeds_in_shares(spark, landing, count, shares):
+    report = warehouse_reports_in_range(spark, landing(cdn_records=equal_lines(count)).folder)
+    assert report.select("report", "row_count", "total").collect() == [("cdn_traffic_hourly", 1, 1)]
+    assert sum(shares) == count and max(shares) <= 2 * ROWS_PER_TASK
