@@ -10,6 +10,7 @@ from logloom.operators import frames
 from logloom.plans.ingest import loading
 from logloom.plans.ingest.feeds import ingest_cdn
 from logloom.plans.overview.scheduled import warehouse_reports_in_range
+from logloom.plans.upkeep import publishing
 from tests import builders
 
 ROWS_PER_TASK = 20
@@ -65,3 +66,9 @@ def test_the_report_run_stores_its_feeds_in_shares(spark, landing, count, shares
     report = warehouse_reports_in_range(spark, landing(cdn_records=equal_lines(count)).folder)
     assert report.select("report", "row_count", "total").collect() == [("cdn_traffic_hourly", 1, 1)]
     assert sum(shares) == count and max(shares) <= 2 * ROWS_PER_TASK
+
+
+def test_a_table_that_is_loaded_in_parts_gets_each_in_shares(spark, landing, warehouse, count, shares):
+    publishing._load_cdn_in_parts(spark, landing(cdn_records=equal_lines(2 * count)).folder, warehouse.path)
+    assert warehouse.table("cdn").read().count() == sum(shares) == 2 * count
+    assert max(shares) <= 2 * ROWS_PER_TASK
