@@ -48,6 +48,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     actions = list(actions)
     if len(actions) == 1:
         return [actions[0]()]
+
+    def in_session(action: Callable[[], T]) -> T:
+        # A new thread has no active session. Spark would file a cached plan under default settings there, not find it
+        # again under the session's, and so parse the input anew for every action.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
         return [future.result() for future in futures]

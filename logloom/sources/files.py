@@ -119,7 +119,7 @@ class LogFolder:
         numbered = self.scan(files).selectExpr(
             "*",
             "monotonically_increasing_id() AS _line",
-            f"if(btrim(line, {json.BLANKS}) = '', NULL, monotonically_increasing_id()) AS _piece",
+            f"if({_trimmed('line')} = '', NULL, monotonically_increasing_id()) AS _piece",
         )
         with cached(numbered), cached(self._splits(numbered)) as splits:
             yield lookup(numbered, splits, _SPLIT, "inner").selectExpr(
@@ -137,7 +137,7 @@ class LogFolder:
 
         Inside an object, punctuation joins every line to the next, and the first line does not close the object.
         """
-        filled = with_columns(numbered, text=f"nullif(btrim(line, {json.BLANKS}), '')")
+        filled = with_columns(numbered, text=f"if(_piece IS NULL, NULL, {_trimmed('line')})")
         # Lines that look like whole events are many and are told by their loose ends, so they skip the costly test.
         opens = f"startswith(text, '{{') AND (endswith(text, '}}') OR {json.open_braces('text')} > 0)"
         splits = summarize(
@@ -147,8 +147,8 @@ class LogFolder:
             pieces="count(_piece)",
             first_line="min(_line)",
             first_piece="min(_piece)",
-            loose_ends="count_if(right(text, 1) NOT IN ('{', '[', ',', ':')) "
-            "- count_if(left(text, 1) IN ('}', ']', ',', ':'))",
+            loose_ends=f"count_if(NOT {_any_of('endswith', 'text', '{[,:')}) "
+            f"- count_if({_any_of('startswith', 'text', '}],:')})",
             first_opening=f"min(if({opens}, _piece, NULL))",
             last_closing="max(if(endswith(text, '}'), _piece, NULL))",
         )
@@ -232,7 +232,8 @@ def delimited_records(lines: DataFrame, source: str) -> Records:
 
 def filled_lines(lines: DataFrame) -> DataFrame:
     """The lines without the CR of a CRLF ending, unless that leaves nothing."""
-    return with_columns(lines, line=r"trim(TRAILING '\r' FROM line)").where("line != ''")
+    bare = r"if(endswith(line, '\r'), trim(TRAILING '\r' FROM line), line)"
+    return with_columns(lines, line=bare).where("line != ''")
 
 
 def file_records(files: DataFrame, source: str) -> Records:
@@ -240,6 +241,16 @@ def file_records(files: DataFrame, source: str) -> Records:
     return _as_records(_pieces(files), source)
 
 
+def _any_of(test: str, text: str, characters: str) -> str:
+    return f"({' OR '.join(f'{test}({text}, {literal(character)})' for character in characters)})"
+
+
+def _trimmed(line: str) -> str:
+    """A line without blanks at its ends. Spark's trim walks the whole line, so only lines that need it go through."""
+    padded = " OR ".join(_any_of(test, line, " \t\r") for test in ("startswith", "endswith"))
+    return f"if({padded}, btrim({line}, {json.BLANKS}), {line})"
+
+
 def _pieces(files: DataFrame) -> DataFrame:
     return files.selectExpr(FILE_PATH, f"posexplode({json.split_payload('content')}) AS (piece_pos, piece)")
 
