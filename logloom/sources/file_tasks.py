@@ -1,7 +1,8 @@
 """What Spark's file sources cannot do, done inside tasks through ``pyarrow.fs``.
 
 They pass over empty files and over names that start with ``_`` or ``.``, choose the codec by the name, and either
-fail the whole job on a damaged file or silently keep its readable start.
+fail the whole job on a damaged file or silently keep its readable start. They also bring the status of every file
+to the driver, which for tiny files is a large part of their size.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 ENTRIES = pa.schema({"file_path": pa.string(), "size": pa.int64()})
-INSPECTED = pa.schema({"file_path": pa.string(), "codec": pa.string(), "problem": pa.string()})
+INSPECTED = pa.schema({"file_path": pa.string(), "codec": pa.string(), "problem": pa.string(), "tiny": pa.bool_()})
 BLOCKS = pa.schema({"address": pa.string(), "modified_ns": pa.int64(), "lines": pa.binary()})
 
 # How a file starts if it is compressed with one of these codecs.
@@ -43,6 +44,7 @@ _DECODING_ERROR = re.compile(
     r"|Parquet (magic bytes|file size)|Couldn't deserialize thrift|could not verify page integrity"
 )
 _PARQUET = "parquet"
+_TINY_BYTES = 2**15
 _BLOCK_BYTES = 2**20
 _BLOCK_ROWS = 1024
 
@@ -65,7 +67,7 @@ def list_entries(subfolders: Batches, folder: str, recursive: bool) -> Batches:
 
 
 def inspect(files: Batches, folder: str, parquet: bool = False) -> Batches:
-    """Tell each file's ``codec`` from its first bytes, and its ``problem`` if it cannot be read to the end.
+    """Tell a file's ``codec`` by its first bytes, its ``problem`` if it cannot be read whole, and if it is ``tiny``.
 
     With ``parquet``, every file must be of that format. Any other error may be passing, so it fails the task, which
     Spark then tries again.
@@ -73,10 +75,10 @@ def inspect(files: Batches, folder: str, parquet: bool = False) -> Batches:
     store, root = locate(folder)
 
     def findings(name: str) -> Iterator[tuple]:
-        codec = problem = None
+        codec = problem = tiny = None
         try:
-            with store.open_input_stream(f"{root}/{name}", compression=None) as file:
-                head = file.read(4)
+            with store.open_input_file(f"{root}/{name}") as file:
+                tiny, head = file.size() <= _TINY_BYTES, file.read(4)
             if head == _CHECKSUM_SIGNATURE and re.search(r"(^|/)\.[^/]+\.crc$", name):
                 return
             codecs = (codec for codec, start in SIGNATURES.items() if re.match(start, head))
@@ -90,7 +92,7 @@ def inspect(files: Batches, folder: str, parquet: bool = False) -> Batches:
             if not _DECODING_ERROR.match(str(error)):
                 raise
             problem = f"damaged {codec}: {error}"
-        yield name, codec, problem
+        yield name, codec, problem, tiny
 
     for batch in files:
         yield from _batches((row for name in batch["file_path"].to_pylist() for row in findings(name)), INSPECTED)

@@ -1,7 +1,7 @@
 """Log files in an object store: delimited lines, JSON lines, or one pretty-printed object each.
 
 Spark's file source finds the files and its text source reads them. ``file_tasks`` checks them first, and reads only
-those that Spark would pass over or misread.
+those that Spark would pass over or misread, and tiny ones where they come by the thousand.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from logloom.storage.folders import Folder, without_globs
 POSITION = (FILE_PATH, "piece_pos")
 
 FILES_PER_BATCH = 10_000
+# If a batch has more tiny files than this, tasks read them without the driver looking them up.
+MANY_TINY_FILES = 1_000
 
 # Paths that Spark's listing may leave out, or that Hadoop cannot open.
 _HIDDEN = f"""{FILE_PATH} RLIKE {literal(r"(^|/)[_.]|[.]_COPYING_(/|$)|:")}"""
@@ -55,7 +57,7 @@ class LogFolder:
 
     def landed_in(self, subfolder: str, **batch_limit: int) -> DataFrame:
         """A stream of the files that Spark's file source finds in a subfolder. Their content is not read."""
-        reader = self._reading.readStream.format("binaryFile").options(
+        reader = self._finding.readStream.format("binaryFile").options(
             recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="3650000d", **batch_limit
         )
         found = reader.schema(_BINARY_FILES).load(without_globs(f"{self.uri}/{subfolder}".rstrip("/")))
@@ -89,7 +91,9 @@ class LogFolder:
         Spark's reader must be given the names of the ordinary files, so pass no more than a batch of those.
         """
         sound = files.where("problem IS NULL")
-        names = sound.selectExpr(f"if({_ORDINARY}, {FILE_PATH}, NULL)").distinct().collect()
+        many_tiny = "tiny" in files.columns and sound.where("tiny").count() > MANY_TINY_FILES
+        ordinary = f"{_ORDINARY} AND tiny IS NOT TRUE" if many_tiny else _ORDINARY
+        names = sound.selectExpr(f"if({ordinary}, {FILE_PATH}, NULL)").distinct().collect()
         paths = [without_globs(f"{self.uri}/{name}") for (name,) in names if name]
         read = self._reading.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS address",
@@ -100,7 +104,7 @@ class LogFolder:
         lines = self._handed_over(read)
         if len(paths) == len(names):
             return lines
-        others = sound.where(f"NOT ({_ORDINARY})").repartition(self._cores, FILE_PATH)
+        others = sound.where(f"NOT ({ordinary})").repartition(self._cores, FILE_PATH)
         blocks = self._in_tasks(others, partial(file_tasks.read_blocks, address_prefix=self._root), file_tasks.BLOCKS)
         return lines.union(
             blocks.selectExpr(
@@ -167,8 +171,16 @@ class LogFolder:
                 AND max_by(last_closing <=> first_piece + pieces - 1, {filled_split}) {file} AS may_be_one_object""",
         )
 
+    @cached_property
+    def _finding(self) -> SparkSession:
+        """The session that only finds files. It reads none, so the driver need not be told where their blocks lie."""
+        return self._session_with({"spark.sql.sources.ignoreDataLocality": "true"})
+
     @cached_property
     def _reading(self) -> SparkSession:
+        return self._session_with({})
+
+    def _session_with(self, settings: dict[str, str]) -> SparkSession:
         """A session with the caller's settings and, where the caller has made none, those that suit many small files.
 
         By default Spark looks up each file of a batch in a task of its own, whose report to the driver is as large
@@ -178,6 +190,7 @@ class LogFolder:
         suited = {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * self._cores),
             "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+            **settings,
         }
         for name, value in (suited | self.spark.conf.getAll).items() - session.conf.getAll.items():
             if session.conf.isModifiable(name) or not name.startswith("spark."):
@@ -185,7 +198,7 @@ class LogFolder:
         return session
 
     def _handed_over(self, read: DataFrame) -> DataFrame:
-        """A frame of the reading session as one of the caller's, which then runs it and owns its streaming query."""
+        """A frame of such a session as one of the caller's, which then runs it and owns its streaming query."""
         view, database = f"files_{uuid.uuid4().hex}", self.spark.conf.get("spark.sql.globalTempDatabase")
         read.createGlobalTempView(view)
         try:
@@ -205,8 +218,10 @@ def json_records(lines: DataFrame, source: str) -> Records:
     by_line = lines.where("NOT may_be_one_object AND piece_pos IS NOT NULL").selectExpr(
         FILE_PATH, "int(piece_pos) AS piece_pos", f"btrim(line, {json.BLANKS}) AS piece"
     )
+    # Spark does not merge the last shuffle's partitions in a plan that is cached, so every batch would run them all.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     joined = summarize(
-        lines.where("may_be_one_object"),
+        lines.where("may_be_one_object").repartition(cores, FILE_PATH),
         [FILE_PATH],
         content=r"array_join(sort_array(collect_list(struct(line_pos, line))).line, '\n')",
     )

@@ -80,7 +80,7 @@ def _load_readable(folder: LogFolder, files: DataFrame, load: Load, load_files:
             if not (lost := again.where("problem IS NOT NULL").count()):
                 raise
             log.warning("%d files of %s became unreadable; loading the others", lost, folder.uri)
-            files = files.where("problem IS NOT NULL").unionByName(again)
+            files = union_all([files.where("problem IS NOT NULL"), again])
 
 
 def _outcomes(files: DataFrame, folder: LogFolder, source: str) -> DataFrame:

@@ -7,7 +7,9 @@ import json
 from pathlib import Path
 
 from logloom.feeds.waf import WAF
-from logloom.sources.files import LogFolder
+from logloom.operators.frames import cached
+from logloom.sources.files import LogFolder, json_records
+from logloom.storage.folders import materialize
 from logloom.storage.tables import Warehouse
 from logloom.streaming.folders import start_folder
 from tests.builders import millis
@@ -61,3 +63,34 @@ def test_tiny_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_pa
     lines = LogFolder(spark, str(tmp_path)).scan(files)
     assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert (lines.count(), spark.conf.getAll) == (count, settings)
+
+
+def inspected(spark, path: Path):
+    """A folder and all its files."""
+    folder, names = LogFolder(spark, str(path)), [(file.name,) for file in path.iterdir()]
+    return folder, materialize(folder.inspect(spark.createDataFrame(names, "file_path string")))
+
+
+def test_many_tiny_files_are_read_without_the_driver_looking_them_up(spark, tmp_path):
+    content = b"\xef\xbb\xbf" + EVENT + b"\r\n\n7"
+    for number in range(600):
+        (tmp_path / f"{number} é+.log").write_bytes(content)
+        (tmp_path / f"{number}.gz").write_bytes(gzip.compress(content + b"\n"))
+    (tmp_path / "cut.gz").write_bytes(gzip.compress(content)[:20])
+    (tmp_path / "large.log").write_bytes((EVENT + b"\n") * 5000)
+    folder, files = inspected(spark, tmp_path)
+    assert [Path(name).name for name in folder.scan(files).inputFiles() if tmp_path.name in name] == ["large.log"]
+    some = "startswith(file_path, '7')"
+    with folder.lines(files) as lines, folder.lines(files.where(some)) as read_by_spark:
+        assert lines.count() == 3 * 1200 + 5000
+        assert set(lines.where(some).collect()) == set(read_by_spark.collect())
+
+
+def test_pretty_printed_files_are_joined_in_few_tasks(spark, tmp_path, setting):
+    cores = spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", str(10 * cores))
+    count = land(spark, tmp_path, ".json", json.dumps(json.loads(EVENT), indent=1).encode(), per_core=1)
+    folder, files = inspected(spark, tmp_path)
+    with folder.lines(files) as lines, cached(json_records(lines, "files").frame) as records:
+        assert records.count() == count
+        assert records.rdd.getNumPartitions() <= 2 * cores
