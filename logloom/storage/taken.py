@@ -28,10 +28,13 @@ class TakenFiles:
         self.table = Table(warehouse.spark, f"{warehouse.path}/_taken_files/{Load(folder).id}")
 
     def new_among(self, listing: DataFrame) -> DataFrame:
-        """The listed files that no finished load has."""
+        """The listed files that no finished load has.
+
+        The list is never broadcast, as the name of every file so far would then pass the driver with each batch.
+        """
         if not self.table.exists():
             return listing
-        return listing.join(self.table.read(finished_only=True), listing.columns, "left_anti")
+        return listing.join(self.table.read(finished_only=True).hint("merge"), listing.columns, "left_anti")
 
     def of(self, *loads: Load) -> DataFrame:
         """The files of some loads."""

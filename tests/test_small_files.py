@@ -10,9 +10,11 @@ from logloom.feeds.waf import WAF
 from logloom.operators.frames import cached
 from logloom.sources.files import LogFolder, json_records
 from logloom.storage.folders import materialize
-from logloom.storage.tables import Warehouse
+from logloom.storage.tables import Load, Warehouse
+from logloom.storage.taken import TakenFiles
 from logloom.streaming.folders import start_folder
 from tests.builders import millis
+from tests.compare import plan_of
 
 EVENT = json.dumps({"timestamp": millis(0)}).encode()
 FILES_PER_CORE = 20
@@ -94,3 +96,11 @@ def test_pretty_printed_files_are_joined_in_few_tasks(spark, tmp_path, setting):
     with folder.lines(files) as lines, cached(json_records(lines, "files").frame) as records:
         assert records.count() == count
         assert records.rdd.getNumPartitions() <= 2 * cores
+
+
+def test_the_files_taken_so_far_do_not_pass_the_driver(spark, warehouse):
+    taken, files = TakenFiles(warehouse, "logs"), spark.range(100).selectExpr("id || '.log' AS file_path")
+    taken.table.append(files.where("file_path != '7.log'"), Load())
+    new = taken.new_among(files)
+    assert new.collect() == [("7.log",)]
+    assert "Broadcast" not in plan_of(new)
