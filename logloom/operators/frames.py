@@ -14,8 +14,10 @@ from pyspark.sql.types import StructField, StructType
 from logloom.functions.sql import identifier
 
 # How much text one task is given to parse. Its typed rows, which are kept in one block, take about twice as much.
-# Two shares are a little more than a split of a plain text file, which is thus never shuffled.
+# Two shares are a little more than a split of a plain text file, which is thus shuffled only if its lines are short.
 TEXT_BYTES_PER_TASK = 72 * 2**20
+# What a shorter or missing text counts for. Its typed row has a slot for every column all the same.
+_LEAST_TEXT_BYTES = 512
 
 
 def with_columns(frame: DataFrame, /, **columns: str) -> DataFrame:
@@ -72,7 +74,8 @@ def spread_by_size(frame: DataFrame, text: str, key: str) -> DataFrame:
     Spark cuts files by their compressed size and never inside a row group, so a split can hold gigabytes of text.
     The text is therefore measured. Rows are dealt by a hash of it and the ``key``, as dealing in turn would sort them.
     """
-    sized = frame.selectExpr("spark_partition_id() AS split", f"octet_length({identifier(text)}) AS size")
+    size = f"greatest(octet_length({identifier(text)}), {_LEAST_TEXT_BYTES})"
+    sized = frame.selectExpr("spark_partition_id() AS split", f"{size} AS size")
     splits = summarize(sized, ["split"], size="sum(size)")
     ((total, largest),) = splits.selectExpr("sum(size)", "coalesce(max(size), 0)").collect()
     if largest <= 2 * TEXT_BYTES_PER_TASK:

@@ -72,3 +72,11 @@ def test_a_table_that_is_loaded_in_parts_gets_each_in_shares(spark, landing, war
     publishing._load_cdn_in_parts(spark, landing(cdn_records=equal_lines(2 * count)).folder, warehouse.path)
     assert warehouse.table("cdn").read().count() == sum(shares) == 2 * count
     assert max(shares) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("line", ["string(NULL)", "''", "'short'"])
+def test_short_and_missing_lines_are_dealt_out_in_shares(spark, count, shares, line):
+    lines = spark.range(2 * count, numPartitions=1).selectExpr("id", f"{line} AS line")
+    dealt = frames.spread_by_size(lines, "line", "id").selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in dealt.groupBy("task").count().collect()]
+    assert sum(sizes) == 2 * count and max(sizes) <= 4 * ROWS_PER_TASK
