@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.feeds.syslog import prioritized_syslog_rule, syslog_rule
-from logloom.operators.frames import spread, summarize, union_all, with_columns
+from logloom.operators.frames import spread_by_size, summarize, union_all, with_columns
 from logloom.operators.processing import FAILED, OK, Rule, process_records
 from logloom.plans.logs import Logs
 from logloom.storage.folders import materialize
@@ -42,7 +42,8 @@ def store_processed(warehouse: Warehouse, records: DataFrame, load: Load, rule:
     if table.has(load):
         return None
     original = f"struct({', '.join(records.columns)}, result)"
-    results = with_columns(process_records(spread(records), rule), **{REJECT: f"if({_PASSED}, NULL, {original})"})
+    dealt = spread_by_size(records, "data", "record_id")
+    results = with_columns(process_records(dealt, rule), **{REJECT: f"if({_PASSED}, NULL, {original})"})
     with told_apart(results) as parsed:
         store_failed = partial(warehouse.table(FAILED_TABLE).append, parsed.rejected, load, _BY_ARRIVAL)
         table.append(parsed.accepted, load, _BY_ARRIVAL, beside=store_failed)

@@ -55,7 +55,7 @@ def reload_dates(
         rejected = _entries(quarantine, source).where(f"_key.feed = {literal(feed.name)} OR reason = '{UNROUTED}'")
         needed = _input_behind(taken.table(source), ROW_IDS[source], table.read(replaced), rejected)
         taken = taken.with_table(source, needed)
-    records = taken.records(feed.name)
+    records = taken.dealt_out(source).records(feed.name)
     period = Period(datetime.combine(first, time.min), datetime.combine(last, time.max))
     rows, layout = for_storage(period.in_range(normalize(records, feed), feed.primary.name), feed, records.kept)
 

@@ -11,7 +11,7 @@ from logloom.feeds.normalize import normalize
 from logloom.feeds.waf import WAF
 from logloom.functions.sql import identifier, literal
 from logloom.operators.dedupe import first_per_key
-from logloom.operators.frames import summarize, union_all, with_columns
+from logloom.operators.frames import spread_by_size, summarize, union_all, with_columns
 from logloom.plans.ingest.loading import for_storage, load_arrivals
 from logloom.plans.logs import Logs
 from logloom.session import run_together
@@ -62,7 +62,8 @@ def backfill(warehouse: Warehouse, backup_files: DataFrame, load: Load) -> None:
     Rows without a request id cannot be matched and go to ``waf.unidentified``.
     """
     table = warehouse.table(WAF.name)
-    with told_apart(normalize(files.file_records(backup_files, "waf_files"), WAF, keep_rejects=True)) as parsed:
+    records = files.file_records(spread_by_size(backup_files, "content", "file_path"), "waf_files")
+    with told_apart(normalize(records, WAF, keep_rejects=True)) as parsed:
         quarantine(warehouse, parsed.rejected, load, rejected_by(WAF.name))
         rows, layout = for_storage(parsed.accepted, WAF)
         warehouse.table("waf.unidentified").append(rows.where("request_id IS NULL"), load, layout)

@@ -120,7 +120,7 @@ def start_distinct_gateway(
 def store_distinct_gateway(warehouse: Warehouse, logs: Logs, load: Load) -> None:
     """Append the posted gateway events that are not stored yet, and quarantine the rejected ones."""
     table = warehouse.table(DISTINCT_GATEWAY_TABLE)
-    records = logs.records(GATEWAY.name, with_unrouted=True)
+    records = logs.dealt_out("http_batches").records(GATEWAY.name, with_unrouted=True)
     with told_apart(normalize(records, GATEWAY, keep_rejects=True)) as parsed:
         shares = rejected_by(GATEWAY.name) | unrouted(records.source)
         quarantine(warehouse, records.with_originals(parsed.rejected), load, shares)

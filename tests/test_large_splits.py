@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import json
 from contextlib import contextmanager
 
 import pytest
@@ -10,7 +12,11 @@ from logloom.operators import frames
 from logloom.plans.ingest import loading
 from logloom.plans.ingest.feeds import ingest_cdn
 from logloom.plans.overview.scheduled import warehouse_reports_in_range
-from logloom.plans.upkeep import publishing
+from logloom.plans.syslog import processor
+from logloom.plans.upkeep import publishing, reloads, retention
+from logloom.storage import quarantine
+from logloom.storage.tables import Load
+from logloom.streaming.ingest import store_distinct_gateway
 from tests import builders
 
 ROWS_PER_TASK = 20
@@ -80,3 +86,48 @@ def test_short_and_missing_lines_are_dealt_out_in_shares(spark, count, shares, l
     dealt = frames.spread_by_size(lines, "line", "id").selectExpr("spark_partition_id() AS task")
     sizes = [size for _, size in dealt.groupBy("task").count().collect()]
     assert sum(sizes) == 2 * count and max(sizes) <= 4 * ROWS_PER_TASK
+
+
+@pytest.fixture
+def kept(monkeypatch) -> list[list[int]]:
+    """Makes a task's share small, and gathers the rows per task of every frame that a load or reload keeps."""
+    found = []
+
+    @contextmanager
+    def watched(rows):
+        with frames.cached(rows):
+            tasks = rows.selectExpr("spark_partition_id() AS task")
+            found.append([size for _, size in tasks.groupBy("task").count().collect()])
+            yield rows
+
+    monkeypatch.setattr(frames, "TEXT_BYTES_PER_TASK", ROWS_PER_TASK * len(PADDING))
+    for module in (quarantine, reloads):
+        monkeypatch.setattr(module, "cached", watched)
+    return found
+
+
+def test_a_reload_keeps_its_rows_in_shares(spark, landing, count, kept):
+    event = {"timestamp": builders.iso(0), "note": PADDING}
+    logs = landing(deliveries=[builders.delivery(number, "packager_egress", event) for number in range(count)])
+    assert reloads.reingest_changed_transform(spark, logs.folder).count() == sum(kept[-1]) == count
+    assert max(kept[-1]) <= 2 * ROWS_PER_TASK
+
+
+def test_a_backfill_keeps_its_rows_in_shares(spark, landing, count, kept):
+    file = {"modified_at": builders.at(0), "content": json.dumps({"timestamp": builders.millis(0), "note": PADDING})}
+    logs = landing(waf_files=[{"file_path": f"{number}.log", **file} for number in range(count)])
+    retention.backfill_waf_from_files(spark, logs.folder)
+    assert sum(kept[-1]) == count and max(kept[-1]) <= 2 * ROWS_PER_TASK
+
+
+def test_posts_are_kept_in_shares_while_their_retries_are_dropped(landing, warehouse, count, kept):
+    posts = [builders.batch(number, {"timestamp": builders.iso(0), "note": PADDING}) for number in range(count)]
+    store_distinct_gateway(warehouse, landing(http_batches=posts, feed_routes=builders.ROUTES), Load())
+    assert sum(kept[-1]) == count and max(kept[-1]) <= 2 * ROWS_PER_TASK
+
+
+def test_syslog_records_are_kept_in_shares(landing, warehouse, count, kept):
+    record = {"batch_id": 0, "arrived_at": builders.at(0), "data": base64.b64encode(PADDING.encode()).decode()}
+    logs = landing(syslog_records=[{"record_id": str(number), **record} for number in range(count)])
+    processor.store_processed(warehouse, logs.table("syslog_records"), Load())
+    assert sum(kept[-1]) == count and max(kept[-1]) <= 2 * ROWS_PER_TASK
